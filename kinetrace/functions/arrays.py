@@ -1,8 +1,5 @@
 """Expressions on class probabilities and feature sequences."""
 
-import json
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,8 +27,3 @@ def pad_sequence(sequence: ColumnOrName, length: int, width: int) -> Column:
     """A list of rows in single precision, followed by rows of ``width`` zeros up to ``length`` rows."""
     zeros = F.array_repeat(F.lit(0.0).cast("float"), width)
     return F.concat(as_column(sequence).cast("array<array<float>>"), F.array_repeat(zeros, length - F.size(sequence)))
-
-
-def pick(numbers: Sequence[int], place: ColumnOrName) -> Column:
-    """The entry of a Python list at a zero-based place. The list enters the plan as a single literal."""
-    return F.get(F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>"), as_column(place))

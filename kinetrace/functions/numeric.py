@@ -10,16 +10,23 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# The default seed of every random draw.
+SEED = 42
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
 
 
+def is_finite(value: ColumnOrName) -> Column:
+    """False for NaN and infinities. Spark orders NaN above infinity, so one test finds all three."""
+    return F.abs(value) < inf
+
+
 def finite(value: ColumnOrName) -> Column:
-    """Null in place of NaN and infinities. Spark orders NaN above infinity, so one test finds all three."""
-    value = as_column(value)
-    return F.when(F.abs(value) < inf, value)
+    """Null in place of NaN and infinities."""
+    return F.when(is_finite(value), as_column(value))
 
 
 def finite_or_zero(value: ColumnOrName) -> Column:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf',((?:"{_QUOTED_TEXT}"?)?[^,]*)'
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_DECIMAL = rf"{_MANTISSA}(?:[eE][+-]?[0-9]++)?"
+_EXPONENT = "(?:[eE][+-]?[0-9]++)"
+_DECIMAL = f"{_MANTISSA}{_EXPONENT}?"
+_ZERO = f"[-+.0]+{_EXPONENT}?"
 
 
 def _is(text: Column, pattern: str) -> Column:
@@ -44,23 +46,26 @@ def is_integer(text: Column) -> Column:
     return _is(text, "[+-]?[0-9]+") & text.try_cast("bigint").isNotNull()
 
 
+def is_whole_number(text: Column, bits: int) -> Column:
+    """True for ``3``, ``3.0`` or ``0.3e1`` if the value fits a signed integer of ``bits`` bits."""
+    value = text.try_cast("decimal(38,18)")
+    # The last test catches fractions too small for the decimal to hold.
+    fits = (value % 1 == 0) & value.between(-(2 ** (bits - 1)), 2 ** (bits - 1) - 1) & ((value != 0) | _is(text, _ZERO))
+    return (
+        F.when(_is(text, r"[+-]?[0-9]{1,9}+(?:\.0*)?"), True)
+        .when(_is(text, rf"[+-]?[0-9]*+(?:\.0*)?|{_MANTISSA}{_EXPONENT}"), F.coalesce(fits, F.lit(False)))
+        .otherwise(False)
+    )
+
+
 def parse_measure(text: Column) -> Column:
     """The value of a field that passed ``is_measure``; null if it is blank."""
-    return F.nanvl(text.try_cast("double"), F.lit(None).cast("double"))
+    return F.when(~is_blank(text), text.try_cast("double"))
 
 
 def parse_whole_number(text: Column) -> Column:
-    """The value of ``3``, ``3.0`` or ``0.3e1``; null for fractions, other text and values beyond 64 bits."""
-    places = F.length(F.regexp_extract(text, r"\.([0-9]*[1-9])", 1))
-    spare_zeros = F.length(F.regexp_extract(text, r"[1-9](0*)(?:\.0*)?[eE]", 1))
-    needed_exponent = F.when(places > 0, places).otherwise(-spare_zeros)
-    exponent = F.regexp_extract(text, "[eE](.*)", 1).try_cast("double")
-    return (
-        F.when(_is(text, r"[+-]?[0-9]++(?:\.0*)?"), F.substring_index(text, ".", 1).try_cast("bigint"))
-        .when(~_is(text, _DECIMAL), None)
-        .when(_is(text, "[-+.0]+(?:[eE].*)?"), 0)
-        .when(exponent >= needed_exponent, text.try_cast("decimal(38,0)").try_cast("bigint"))
-    )
+    """The value of a field that passed ``is_whole_number``."""
+    return text.try_cast("decimal(38,0)")
 
 
 def parse_track_id(piece: Column) -> Column:

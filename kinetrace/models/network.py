@@ -1,91 +1,88 @@
-"""The arithmetic of the recurrent classifier: an LSTM layer, a rectified layer and one output.
+"""The arithmetic that a task applies to one batch of windows, shaped (window, row, feature).
 
-These functions see one batch of windows, shaped (window, row, feature). Sharing the data
-among tasks and combining their results is left to Spark.
+Every network ends in a rectified layer and one output. Networks trained here feed that head with
+the whole window at once. Networks trained elsewhere may put an LSTM layer in front of it.
 """
 
 import numpy as np
 
 Weights = dict[str, np.ndarray]
+Shapes = dict[str, tuple[int, int]]
 
+DENSE_UNITS = 32
+
+# The layer sizes of the recurrent turn detector.
 LSTM_UNITS = 32
-DENSE_UNITS = 16
+RECURRENT_DENSE_UNITS = 16
+
+# Small enough for the LSTM's activations to stay in the processor's cache.
+_CHUNK_WINDOWS = 256
+_LARGEST_INPUT = 1e30
 
 
-def tensor_shapes(n_features: int) -> dict[str, tuple[int, int]]:
-    """The network's matrices. LSTM columns come in four blocks: input, forget, candidate and output."""
+def _head_shapes(n_inputs: int, n_units: int) -> Shapes:
     return {
-        "lstm_kernel": (n_features, 4 * LSTM_UNITS),
-        "lstm_recurrent": (LSTM_UNITS, 4 * LSTM_UNITS),
-        "lstm_bias": (1, 4 * LSTM_UNITS),
-        "dense_kernel": (LSTM_UNITS, DENSE_UNITS),
-        "dense_bias": (1, DENSE_UNITS),
-        "out_kernel": (DENSE_UNITS, 1),
+        "dense_kernel": (n_inputs, n_units),
+        "dense_bias": (1, n_units),
+        "out_kernel": (n_units, 1),
         "out_bias": (1, 1),
     }
 
 
-def initial_weights(n_features: int, seed: int) -> Weights:
-    """Glorot-uniform kernels and zero biases."""
-    random = np.random.default_rng(seed)
-    return {
-        name: np.zeros(shape) if name.endswith("bias") else random.uniform(-1, 1, shape) * np.sqrt(6 / sum(shape))
-        for name, shape in tensor_shapes(n_features).items()
-    }
+def dense_shapes(n_features: int, length: int) -> Shapes:
+    """The matrices of a network that sees a whole window at once."""
+    return _head_shapes(n_features * length, DENSE_UNITS)
+
+
+def recurrent_shapes(n_features: int) -> Shapes:
+    """The matrices of a recurrent network. LSTM columns come in four blocks: input, forget, candidate, output."""
+    heights = {"lstm_kernel": n_features, "lstm_recurrent": LSTM_UNITS, "lstm_bias": 1}
+    layer = {name: (height, 4 * LSTM_UNITS) for name, height in heights.items()}
+    return layer | _head_shapes(LSTM_UNITS, RECURRENT_DENSE_UNITS)
+
+
+def damped(windows: np.ndarray) -> np.ndarray:
+    """Each window as one row, with large values shrunk to about their logarithm so that spikes cannot dominate."""
+    n_windows, length, n_features = windows.shape
+    return np.arcsinh(np.clip(windows, -_LARGEST_INPUT, _LARGEST_INPUT)).reshape(n_windows, length * n_features)
 
 
-def _gate(values: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * values) + 0.5
-
-
-def _forward(weights: Weights, windows: np.ndarray, tape: list | None = None):
-    """Activations are laid out (unit, window), which keeps each gate's values together in memory."""
-    hidden = cell = np.zeros((LSTM_UNITS, len(windows)), windows.dtype)
-    for row in np.ascontiguousarray(windows.transpose(1, 2, 0)):
-        mixed = weights["lstm_kernel"].T @ row + weights["lstm_recurrent"].T @ hidden + weights["lstm_bias"].T
-        admit, keep, candidate, emit = mixed.reshape(4, LSTM_UNITS, len(windows))
-        admit, keep, candidate, emit = _gate(admit), _gate(keep), np.tanh(candidate), _gate(emit)
-        next_cell = keep * cell + admit * candidate
-        squashed = np.tanh(next_cell)
-        if tape is not None:
-            tape.append((row, hidden, cell, admit, keep, candidate, emit, squashed))
-        hidden, cell = emit * squashed, next_cell
-    dense = np.maximum(weights["dense_kernel"].T @ hidden + weights["dense_bias"].T, 0)
-    logit = (weights["out_kernel"] * dense).sum(axis=0) + weights["out_bias"][0]
-    return np.exp(-np.logaddexp(0, -logit)), dense, hidden
-
-
-def predict(weights: Weights, windows: np.ndarray, chunk: int = 256) -> np.ndarray:
-    """Each window's probability of class 1, worked out in chunks that fit the processor's cache."""
-    starts = range(0, max(len(windows), 1), chunk)
-    return np.concatenate([_forward(weights, windows[start : start + chunk])[0] for start in starts])
-
-
-def loss_gradient(weights: Weights, windows: np.ndarray, labels: np.ndarray, emphasis: np.ndarray) -> Weights:
-    """The gradient of the mean cross-entropy, in which each window counts ``emphasis`` times."""
-    tape = []
-    probability, dense, hidden = _forward(weights, windows, tape)
-    d_logit = ((probability - labels) * emphasis / len(labels))[None, :]
-    d_dense = weights["out_kernel"] * d_logit * (dense > 0)
-    gradient = {name: np.zeros_like(tensor) for name, tensor in weights.items()} | {
-        "out_kernel": dense @ d_logit.T,
-        "out_bias": d_logit.sum(keepdims=True),
-        "dense_kernel": hidden @ d_dense.T,
-        "dense_bias": d_dense.sum(axis=1)[None, :],
+def lstm_output(weights: Weights, windows: np.ndarray) -> np.ndarray:
+    """The LSTM's output after each window's last row, starting from a state of zeros."""
+    # sigmoid(z) = (tanh(z / 2) + 1) / 2, so one tanh serves all four blocks.
+    halves = np.repeat([0.5, 0.5, 1.0, 0.5], LSTM_UNITS)
+    stacked = (np.vstack([weights["lstm_recurrent"], weights["lstm_kernel"], weights["lstm_bias"]]) * halves).T
+    outputs = np.empty((len(windows), LSTM_UNITS))
+    for start in range(0, len(windows), _CHUNK_WINDOWS):
+        chunk = windows[start : start + _CHUNK_WINDOWS]
+        hidden, cell, ones = *np.zeros((2, LSTM_UNITS, len(chunk))), np.ones(len(chunk))
+        for row in chunk.transpose(1, 2, 0):
+            admit, keep, candidate, emit = np.tanh(stacked @ np.vstack([hidden, row, ones])).reshape(4, *cell.shape)
+            cell = ((keep + 1) * cell + (admit + 1) * candidate) * 0.5
+            hidden = (emit + 1) * np.tanh(cell) * 0.5
+        outputs[start : start + len(chunk)] = hidden.T
+    return outputs
+
+
+def _forward(weights: Weights, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    hidden = np.maximum(inputs @ weights["dense_kernel"] + weights["dense_bias"], 0)
+    logit = (hidden * weights["out_kernel"].T).sum(axis=1) + weights["out_bias"][0]
+    return np.exp(-np.logaddexp(0, -logit)), hidden
+
+
+def probability(weights: Weights, inputs: np.ndarray) -> np.ndarray:
+    """The head's probability of class 1 for each row of ``inputs``."""
+    return _forward(weights, inputs)[0]
+
+
+def loss_gradient(weights: Weights, inputs: np.ndarray, labels: np.ndarray, emphasis: np.ndarray) -> Weights:
+    """The gradient of the head's mean cross-entropy, in which each row counts ``emphasis`` times."""
+    scores, hidden = _forward(weights, inputs)
+    at_output = ((scores - labels) * emphasis / len(labels))[:, None]
+    at_hidden = at_output * weights["out_kernel"].T * (hidden > 0)
+    return {
+        "dense_kernel": inputs.T @ at_hidden,
+        "dense_bias": at_hidden.sum(axis=0, keepdims=True),
+        "out_kernel": hidden.T @ at_output,
+        "out_bias": at_output.sum(keepdims=True),
     }
-    d_hidden, d_cell = weights["dense_kernel"] @ d_dense, 0
-    for row, hidden, cell, admit, keep, candidate, emit, squashed in reversed(tape):
-        d_cell = d_cell + d_hidden * emit * (1 - squashed**2)
-        d_mixed = np.concatenate(
-            [
-                d_cell * candidate * admit * (1 - admit),
-                d_cell * cell * keep * (1 - keep),
-                d_cell * admit * (1 - candidate**2),
-                d_hidden * squashed * emit * (1 - emit),
-            ]
-        )
-        gradient["lstm_kernel"] += row @ d_mixed.T
-        gradient["lstm_recurrent"] += hidden @ d_mixed.T
-        gradient["lstm_bias"] += d_mixed.sum(axis=1)
-        d_hidden, d_cell = weights["lstm_recurrent"] @ d_mixed, d_cell * keep
-    return gradient

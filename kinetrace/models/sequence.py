@@ -1,4 +1,4 @@
-"""A recurrent classifier of fixed-length windows, applied to batch or streaming DataFrames."""
+"""A neural classifier of fixed-length windows, applied to batch or streaming DataFrames."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.functions.arrays import predicted_class
+from kinetrace.functions.numeric import finite_or_zero
 from kinetrace.models import network
 from kinetrace.operators.features import WINDOW_FEATURES
 from kinetrace.operators.sequences import WINDOW_LENGTH, sliding_windows
@@ -20,23 +21,19 @@ from kinetrace.sources.tables import small_table
 WEIGHT_SCHEMA = "tensor_name string, row_no int, col_no int, weight double"
 
 
-def network_input(flat_windows: pa.Array, shape: tuple[int, int], damped: bool) -> np.ndarray:
-    """Flattened windows as one array with null as 0. Damping shrinks large values to about their square root."""
-    values = flat_windows.flatten().fill_null(0).to_numpy().reshape(len(flat_windows), *shape)
-    return values / np.sqrt(1 + np.abs(values)) if damped else values
+def window_array(flat_windows: pa.Array, shape: tuple[int, int]) -> np.ndarray:
+    """Flattened windows as one array of (window, row, feature), with null as 0."""
+    return flat_windows.flatten().fill_null(0).to_numpy().reshape(len(flat_windows), *shape)
 
 
 @dataclass(frozen=True)
 class SequenceModel:
-    """Scores windows of ``length`` rows of ``features``.
-
-    Models trained here damp their input, so that spikes cannot saturate the network.
-    """
+    """Scores windows of ``length`` rows of ``features``. Only a ``recurrent`` model can take other lengths too."""
 
     weights: network.Weights
     features: tuple[str, ...]
     length: int
-    damped: bool
+    recurrent: bool
 
     def windows(self) -> Step:
         """The step that cuts this model's input from tracks."""
@@ -44,11 +41,13 @@ class SequenceModel:
 
     def probability(self) -> Column:
         """The probability of class 1 for the window in the ``features`` column."""
-        weights, shape, damped = self.weights, (self.length, len(self.features)), self.damped
+        weights, shape, recurrent = self.weights, (self.length, len(self.features)), self.recurrent
 
         @F.arrow_udf("double")
         def window_score(flat_windows: pa.Array) -> pa.Array:
-            return pa.array(network.predict(weights, network_input(flat_windows, shape, damped)))
+            windows = window_array(flat_windows, shape)
+            inputs = network.lstm_output(weights, windows) if recurrent else network.damped(windows)
+            return pa.array(network.probability(weights, inputs))
 
         return window_score(F.flatten("features").cast("array<double>"))
 
@@ -70,22 +69,22 @@ class SequenceModel:
         cells: DataFrame,
         features: Sequence[str] = WINDOW_FEATURES,
         length: int = WINDOW_LENGTH,
-        damped: bool = False,
+        recurrent: bool = True,
     ) -> "SequenceModel":
         """The model with the given matrix cells. Absent and non-finite cells are 0.
 
         Only cells inside the network's matrices are fetched, and a table without any is refused.
         """
-        shapes = network.tensor_shapes(len(features))
+        shapes = network.recurrent_shapes(len(features)) if recurrent else network.dense_shapes(len(features), length)
         inside = [
             (F.col("tensor_name") == name) & F.col("row_no").between(0, rows - 1) & F.col("col_no").between(0, cols - 1)
             for name, (rows, cols) in shapes.items()
         ]
-        found = cells.where(reduce(or_, inside)).select("tensor_name", "row_no", "col_no", "weight").collect()
+        wanted = cells.where(reduce(or_, inside)).select("tensor_name", "row_no", "col_no", finite_or_zero("weight"))
+        found = wanted.collect()
         if not found:
             raise ValueError("the weight table holds no cell of the network")
         weights = {name: np.zeros(shape) for name, shape in shapes.items()}
         for name, row_no, col_no, weight in found:
             weights[name][row_no, col_no] = weight
-        finite_weights = {name: np.where(np.isfinite(tensor), tensor, 0.0) for name, tensor in weights.items()}
-        return cls(finite_weights, tuple(features), length, damped)
+        return cls(weights, tuple(features), length, recurrent)

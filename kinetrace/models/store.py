@@ -5,7 +5,7 @@ with its kind, feature list and window length. The card is written last.
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from kinetrace.models.sequence import WEIGHT_SCHEMA, SequenceModel
 from kinetrace.models.trees import TreeModel
@@ -15,23 +15,23 @@ from kinetrace.sources.tables import small_table, write_parquet
 
 Model = SequenceModel | TreeModel
 
-_CARD_SCHEMA = "kind string, features array<string>, window_length int, n_classes int, damped boolean, scaled boolean"
+_CARD_SCHEMA = "kind string, features array<string>, window_length int, n_classes int, scaled boolean"
 
 
 def save_model(spark: SparkSession, model: Model, path: str, scaler: Scaler | None = None) -> None:
     """Write all that scoring needs into the folder ``path``."""
     if isinstance(model, SequenceModel):
         write_parquet(model.weight_table(spark), f"{path}/weights")
-        card = ("sequence", list(model.features), model.length, 2, model.damped)
+        card = ("recurrent" if model.recurrent else "dense", list(model.features), model.length, 2)
     else:
         model.ensemble.write().overwrite().save(f"{path}/ensemble")
-        card = ("trees", list(model.features), 1, model.n_classes, False)
+        card = ("trees", list(model.features), 1, model.n_classes)
     if scaler:
         scaler.save(spark, f"{path}/scaler")
     small_table(spark, [(*card, scaler is not None)], _CARD_SCHEMA).write.json(f"{path}/card", mode="overwrite")
 
 
-def _card(spark: SparkSession, path: str):
+def _card(spark: SparkSession, path: str) -> Row:
     if not is_complete(spark, f"{path}/card"):
         raise FileNotFoundError(f"no saved model at {path}")
     return spark.read.json(f"{path}/card", _CARD_SCHEMA).first()
@@ -45,7 +45,7 @@ def load_model(spark: SparkSession, path: str) -> Model:
     if card.kind == "trees":
         return TreeModel(PipelineModel.load(f"{path}/ensemble"), tuple(card.features), card.n_classes)
     cells = spark.read.schema(WEIGHT_SCHEMA).parquet(f"{path}/weights")
-    return SequenceModel.from_weight_table(cells, card.features, card.window_length, card.damped)
+    return SequenceModel.from_weight_table(cells, card.features, card.window_length, card.kind == "recurrent")
 
 
 def load_sequence_model(spark: SparkSession, path: str) -> SequenceModel:
@@ -58,4 +58,6 @@ def load_sequence_model(spark: SparkSession, path: str) -> SequenceModel:
 
 def load_model_scaler(spark: SparkSession, path: str) -> Scaler | None:
     """The scaler that new data must pass before the saved model sees it, if any."""
-    return Scaler.load(spark, f"{path}/scaler") if _card(spark, path).scaled else None
+    if path.endswith(".parquet") or not _card(spark, path).scaled:
+        return None
+    return Scaler.load(spark, f"{path}/scaler")

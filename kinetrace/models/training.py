@@ -1,15 +1,15 @@
-"""Data-parallel training of the recurrent classifier, with early stopping.
+"""Data-parallel training of the window classifier, with class weights and early stopping.
 
-Windows are shuffled once into shards. In an epoch every shard improves its own copy of the
-weights, and Spark averages the copies (iterative parameter mixing; McDonald et al., 2010). The
-same pass measures the weights it started from, so an epoch reads the data exactly once, and
+MLlib's perceptron takes no class weights and has no epochs to validate, so it cannot do this job.
+Here the windows are shuffled once into shards. In an epoch every shard improves its own copy of
+the weights, and Spark averages the copies (iterative parameter mixing; McDonald et al., 2010).
+The same pass measures the weights it started from, so an epoch reads the data exactly once, and
 only a few thousand numbers leave each task.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from math import ceil
+from math import ceil, prod
 from typing import NamedTuple
 
 import numpy as np
@@ -18,18 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.functions.arrays import DECISION_THRESHOLD
-from kinetrace.functions.numeric import seeded_hash
+from kinetrace.functions.numeric import SEED, seeded_hash
 from kinetrace.models import network
-from kinetrace.models.sequence import SequenceModel, network_input
+from kinetrace.models.sequence import SequenceModel, window_array
 from kinetrace.operators.metrics import EPSILON
-from kinetrace.operators.splits import SEED, TRAIN, VALIDATION, in_split
+from kinetrace.operators.splits import TRAIN, VALIDATION, in_split
 from kinetrace.sources.storage import cached
 from kinetrace.sources.tables import small_table
 
 MIN_SHARD_WINDOWS = 2_000
-MAX_SHARD_WINDOWS = 250_000
-UPDATES_PER_EPOCH = 100
-MIN_BATCH, MAX_BATCH = 16, 512
+MAX_SHARD_BYTES = 64 * 1024 * 1024
+
+UPDATES_PER_EPOCH = 200
+MIN_BATCH, MAX_BATCH = 16, 1024
 
 HISTORY_SCHEMA = (
     "epoch int, n_train bigint, n_validation bigint, train_loss double, train_accuracy double, "
@@ -39,7 +40,10 @@ HISTORY_SCHEMA = (
 
 @dataclass(frozen=True)
 class Schedule:
-    """Training ends after ``epochs``, or once ``patience`` epochs in a row bring no lower validation loss."""
+    """Training ends after ``epochs``, or once ``patience`` epochs in a row bring no lower validation loss.
+
+    Every such epoch also halves the learning rate.
+    """
 
     epochs: int = 10
     patience: int = 3
@@ -54,9 +58,9 @@ class Schedule:
 class Fit(NamedTuple):
     """The unweighted mean cross-entropy and the accuracy on one set of windows."""
 
-    n_windows: int
-    loss: float | None
-    accuracy: float | None
+    n_windows: int = 0
+    loss: float | None = None
+    accuracy: float | None = None
 
 
 def train_sequence_model(
@@ -67,15 +71,13 @@ def train_sequence_model(
     ``windows`` has key columns, ``features``, ``label``, ``weight`` and ``split``. Only train
     windows are learned from. If none validates, the training loss stands in.
     """
-    run_pass = partial(_run_pass, shape=(length, len(features)), seed=schedule.seed)
-    shards, batch_size = _shards(windows.where(in_split(TRAIN, VALIDATION)), schedule.seed)
-    weights, rate = network.initial_weights(len(features), schedule.seed), schedule.learning_rate
+    weights, rate = _initial_weights(network.dense_shapes(len(features), length), schedule.seed), schedule.learning_rate
     history, losses = [], []
-    with cached(shards):
-        weights, _, _ = run_pass(shards, weights, batch_size, rate, epoch=0)
+    with cached(_shards(windows, (length, len(features)), schedule.seed)) as shards:
+        weights, _, _ = _run_pass(shards, weights, rate, (schedule.seed, 0))
         for epoch in range(1, schedule.epochs + 1):
-            is_last = epoch == schedule.epochs
-            improved, train, validation = run_pass(shards, weights, batch_size, 0 if is_last else rate, epoch)
+            rate = rate if epoch < schedule.epochs else 0
+            improved, train, validation = _run_pass(shards, weights, rate, (schedule.seed, epoch))
             history.append((epoch, train.n_windows, validation.n_windows, *train[1:], *validation[1:]))
             losses.append(validation.loss or train.loss or 0.0)
             best_epoch = 1 + losses.index(min(losses))
@@ -87,80 +89,105 @@ def train_sequence_model(
                 rate /= 2
             weights = improved
     curve = small_table(windows.sparkSession, [(*row, row[0] == best_epoch) for row in history], HISTORY_SCHEMA)
-    return SequenceModel(best_weights, tuple(features), length, damped=True), curve
+    return SequenceModel(best_weights, tuple(features), length, recurrent=False), curve
+
+
+def _initial_weights(shapes: network.Shapes, seed: int) -> network.Weights:
+    """Glorot-uniform kernels and zero biases."""
+    random = np.random.default_rng(seed)
+    return {
+        name: np.zeros(shape) if name.endswith("bias") else random.uniform(-1, 1, shape) * np.sqrt(6 / sum(shape))
+        for name, shape in shapes.items()
+    }
+
 
+def _shards(windows: DataFrame, shape: tuple[int, int], seed: int) -> DataFrame:
+    """Deal the windows evenly into shards, in a repeatable random order.
 
-def _shards(windows: DataFrame, seed: int) -> tuple[DataFrame, int]:
-    """Deal the windows into equally sized shards in a repeatable random order, and pick a batch size."""
-    n_windows = windows.count()
-    n_cores = windows.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(1, min(n_cores, n_windows // MIN_SHARD_WINDOWS), ceil(n_windows / MAX_SHARD_WINDOWS))
+    Each Arrow batch is packed into one binary ``matrix``, so the epochs convert no single values.
+    Its rows hold the label, the weight, 1 for a train window, and then the network's inputs.
+    """
+    windows = windows.where(in_split(TRAIN, VALIDATION))
+    n_windows, n_cores = windows.count(), windows.sparkSession.sparkContext.defaultParallelism
+    n_bytes = n_windows * prod(shape) * np.float32().itemsize
+    n_shards = max(1, min(n_cores, n_windows // MIN_SHARD_WINDOWS), ceil(n_bytes / MAX_SHARD_BYTES))
     dealt = windows.select(
         seeded_hash(seed, [name for name in windows.columns if name != "features"]).alias("draw"),
-        F.flatten("features").cast("array<float>").alias("features"),
-        F.col("label").cast("float"),
-        F.col("weight").cast("float"),
+        "label",
+        "weight",
         in_split(TRAIN).alias("is_train"),
+        F.flatten("features").cast("array<float>").alias("features"),
     )
-    batch_size = min(max(n_windows // n_shards // UPDATES_PER_EPOCH, MIN_BATCH), MAX_BATCH)
-    return dealt.repartition(n_shards, "draw").sortWithinPartitions("draw").drop("draw"), batch_size
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs = network.damped(window_array(batch["features"], shape))
+            leading = [np.asarray(batch[name], np.float32) for name in ("label", "weight", "is_train")]
+            yield pa.record_batch({"matrix": [np.column_stack([*leading, inputs]).tobytes()]})
+
+    return dealt.repartition(n_shards, "draw").sortWithinPartitions("draw").mapInArrow(pack, "matrix binary")
 
 
 def _run_pass(
-    shards: DataFrame, weights: network.Weights, batch_size: int, rate: float, epoch: int, shape: tuple, seed: int
+    shards: DataFrame, weights: network.Weights, rate: float, seed: Sequence[int]
 ) -> tuple[network.Weights, Fit, Fit]:
-    """Measure the weights that ``epoch`` epochs have left, and train them once more unless ``rate`` is 0."""
+    """The weights after one more epoch, and how the given ones fit the train and the validation windows."""
 
     def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frozen = {name: tensor.astype(np.float32) for name, tensor in weights.items()}
-        learner, random = _Adam(frozen, rate), np.random.default_rng([seed, epoch])
-        sums = {TRAIN: np.zeros(3), VALIDATION: np.zeros(3), "learned_from": np.zeros(1)}
-        for batch in batches:
-            windows = network_input(batch["features"], shape, damped=True)
-            labels, emphasis, is_train = (np.asarray(batch[name]) for name in ("label", "weight", "is_train"))
-            if epoch:
-                outcomes = _outcomes(network.predict(frozen, windows), labels)
-                sums[TRAIN] += outcomes[is_train].sum(axis=0)
-                sums[VALIDATION] += outcomes[~is_train].sum(axis=0)
-            order = random.permutation(np.flatnonzero(is_train)) if rate else []
-            sums["learned_from"] += len(order)
-            for start in range(0, len(order), batch_size):
-                picked = order[start : start + batch_size]
-                learner.step(network.loss_gradient(learner.weights, windows[picked], labels[picked], emphasis[picked]))
-        sums |= {name: tensor.ravel() * sums["learned_from"] for name, tensor in learner.weights.items()}
+        packed = b"".join(matrix.as_buffer() for batch in batches for matrix in batch["matrix"])
+        examples = np.frombuffer(packed, np.float32).reshape(-1, 3 + len(weights["dense_kernel"]))
+        labels, emphasis, is_train, inputs = examples[:, 0], examples[:, 1], examples[:, 2] == 1, examples[:, 3:]
+        own = {name: tensor.astype(np.float32) for name, tensor in weights.items()}
+
+        scores = network.probability(own, inputs)
+        sides = {TRAIN: is_train, VALIDATION: ~is_train}
+        sums = {side: _tally(scores[picked], labels[picked]) for side, picked in sides.items()}
+        if rate and is_train.any():
+            order = np.random.default_rng(seed).permutation(np.flatnonzero(is_train))
+            own = _descend(own, rate, inputs, labels, emphasis, order)
+            sums |= {name: tensor.ravel().astype(float) * len(order) for name, tensor in own.items()}
         yield pa.record_batch({"name": list(sums), "values": list(sums.values())})
 
-    cells = shards.mapInArrow(on_shard, "name string, values array<double>").select("name", F.posexplode("values"))
-    summed = cells.groupBy("name", "pos").agg(F.sum("col").alias("total")).toArrow().sort_by("pos").to_pandas()
-    totals = {name: group.to_numpy() for name, group in summed.groupby("name")["total"]}
-
-    def fit(split: str) -> Fit:
-        count, loss, correct = totals.get(split, np.zeros(3))
-        return Fit(int(count), loss / count, correct / count) if count else Fit(0, None, None)
-
-    if any(totals.get("learned_from", ())):
-        weights = {name: totals[name].reshape(old.shape) / totals["learned_from"] for name, old in weights.items()}
-    return weights, fit(TRAIN), fit(VALIDATION)
-
-
-def _outcomes(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Per window: 1, its cross-entropy, and whether it was classified correctly."""
-    true_probability = np.where(labels == 1, scores, 1 - scores.astype(np.float64))
-    loss = -np.log(np.clip(true_probability, EPSILON, 1 - EPSILON))
-    return np.column_stack([np.ones(len(labels)), loss, (scores > DECISION_THRESHOLD) == labels])
-
-
-class _Adam:
-    """One shard's copy of the weights under the Adam update rule (Kingma and Ba, 2015)."""
-
-    def __init__(self, weights: network.Weights, rate: float):
-        self.weights, self.rate, self.steps = dict(weights), rate, 0
-        self.mean, self.square = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
-
-    def step(self, gradient: network.Weights) -> None:
-        self.steps += 1
-        size = self.rate * (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-        for name, slope in gradient.items():
-            self.mean[name] = 0.9 * self.mean[name] + 0.1 * slope
-            self.square[name] = 0.999 * self.square[name] + 0.001 * slope**2
-            self.weights[name] = self.weights[name] - size * self.mean[name] / (np.sqrt(self.square[name]) + EPSILON)
+    totals = _sum_by_name(shards.mapInArrow(on_shard, "name string, values array<double>"))
+    train, validation = (_fit(*totals.get(side, (0, 0, 0))) for side in (TRAIN, VALIDATION))
+    if rate and train.n_windows:
+        return {name: totals[name].reshape(old.shape) / train.n_windows for name, old in weights.items()}, train, validation
+    return weights, train, validation
+
+
+def _sum_by_name(vectors: DataFrame) -> dict[str, np.ndarray]:
+    """Add up the shards' vectors entry by entry, so that no task receives all of them."""
+    sums = vectors.select("name", F.posexplode("values")).groupBy("name", "pos").agg(F.sum("col").alias("total"))
+    in_order = sums.toArrow().sort_by("pos").to_pandas()
+    return {name: entries.to_numpy() for name, entries in in_order.groupby("name")["total"]}
+
+
+def _tally(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The number of windows, their summed cross-entropy, and how many were classified correctly."""
+    true_probability = np.where(labels == 1, scores, 1 - scores.astype(float))
+    loss = -np.log(np.clip(true_probability, EPSILON, 1 - EPSILON)).sum()
+    return np.array([len(labels), loss, ((scores > DECISION_THRESHOLD) == labels).sum()])
+
+
+def _fit(count: float, loss: float, correct: float) -> Fit:
+    return Fit(int(count), loss / count, correct / count) if count else Fit()
+
+
+def _descend(
+    weights: network.Weights,
+    rate: float,
+    inputs: np.ndarray,
+    labels: np.ndarray,
+    emphasis: np.ndarray,
+    order: np.ndarray,
+) -> network.Weights:
+    """One sweep of mini-batch updates over a shard, under the Adam rule (Kingma and Ba, 2015)."""
+    batch_size = min(max(len(order) // UPDATES_PER_EPOCH, MIN_BATCH), MAX_BATCH)
+    weights, mean, square = dict(weights), dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
+    for step, picked in enumerate(np.array_split(order, ceil(len(order) / batch_size)), 1):
+        size = rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        for name, slope in network.loss_gradient(weights, inputs[picked], labels[picked], emphasis[picked]).items():
+            mean[name] = 0.9 * mean[name] + 0.1 * slope
+            square[name] = 0.999 * square[name] + 0.001 * slope**2
+            weights[name] = weights[name] - size * mean[name] / (np.sqrt(square[name]) + EPSILON)
+    return weights

@@ -11,15 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.functions.arrays import likeliest_class, predicted_class
-from kinetrace.functions.numeric import finite_or_zero, seeded_hash
-from kinetrace.operators.splits import SEED
-from kinetrace.sources.storage import cached
+from kinetrace.functions.numeric import SEED, finite_or_zero, seeded_hash
+from kinetrace.sources.storage import cached, shared_folder
 
 N_BOOSTED_TREES = 100
 BOOSTING_DEPTH = 6
 BOOSTING_RATE = 0.1
-# Turns lie in the outermost percent of heading changes, so splits must be able to fall there.
-BOOSTING_BINS = 256
 
 N_FOREST_TREES = 50
 FOREST_DEPTH = 6
@@ -31,7 +28,8 @@ _COLUMNS = {"featuresCol": "_vector", "labelCol": "label", "weightCol": "weight"
 
 
 def _vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.array([finite_or_zero(name) for name in features])).alias("_vector")
+    values = F.array([F.col(name).cast("double") for name in features])
+    return array_to_vector(F.transform(values, finite_or_zero)).alias("_vector")
 
 
 @dataclass(frozen=True)
@@ -58,9 +56,7 @@ def train_boosted_trees(
     rows: DataFrame, features: Sequence[str], n_trees: int = N_BOOSTED_TREES, seed: int = SEED
 ) -> TreeModel:
     """A binary classifier from rows with key columns, ``label`` and ``weight``."""
-    learner = GBTClassifier(
-        maxIter=n_trees, maxDepth=BOOSTING_DEPTH, stepSize=BOOSTING_RATE, maxBins=BOOSTING_BINS, seed=seed, **_COLUMNS
-    )
+    learner = GBTClassifier(maxIter=n_trees, maxDepth=BOOSTING_DEPTH, stepSize=BOOSTING_RATE, seed=seed, **_COLUMNS)
     return _fit(learner, rows, features, 2, seed)
 
 
@@ -87,5 +83,7 @@ def _fit(learner: Estimator, rows: DataFrame, features: Sequence[str], n_classes
         F.col("label").cast("double").alias("label", metadata=classes),
         "weight",
     )
+    # Boosting cuts its growing lineage with checkpoints, for which the context needs a folder.
+    shared_folder(rows.sparkSession)
     with cached(dealt.repartition(n_tasks, "draw").sortWithinPartitions("draw")) as examples:
         return TreeModel(PipelineModel([learner.fit(examples)]), tuple(features), n_classes)

@@ -5,12 +5,12 @@ from functools import reduce
 from math import inf
 from operator import or_
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kinetrace.functions.numeric import clip, finite, is_missing
+from kinetrace.functions.numeric import all_present, finite, is_missing
 from kinetrace.operators.tracks import RECORDED_TRACKS, ROW_NO, Step, TrackSpec, along_tracks
-from kinetrace.schemas import NEIGHBOUR_IDS
+from kinetrace.schemas import ARRIVAL_ORDER, FRAME_KEY, NEIGHBOUR_IDS
 
 LARGEST_MAGNITUDE = 1e300
 
@@ -28,7 +28,7 @@ def distinct_filled_rows(rows: DataFrame) -> DataFrame:
 def truncate_ids(rows: DataFrame, columns: Sequence[str] = NEIGHBOUR_IDS) -> DataFrame:
     """Cut ids that arrived as floats toward zero. One that fits no 64-bit integer means "none", or 0."""
 
-    def fits(name: str):
+    def fits(name: str) -> Column:
         return (F.col(name) >= -(2.0**63)) & (F.col(name) < 2.0**63)
 
     return rows.withColumns({name: F.when(fits(name), F.col(name).cast("bigint")).otherwise(0) for name in columns})
@@ -62,9 +62,10 @@ def blank_non_finite(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def replace_infinities(rows: DataFrame, columns: Sequence[str], replacement: float = 0.0) -> DataFrame:
     """Replace infinities and cap huge magnitudes, so that scaling cannot overflow. NaN becomes null."""
 
-    def sanitized(name: str):
-        capped = clip(F.col(name), -LARGEST_MAGNITUDE, LARGEST_MAGNITUDE)
-        return F.when(F.isnan(name), None).when(F.abs(name) == inf, replacement).otherwise(capped)
+    def sanitized(name: str) -> Column:
+        value, size = F.col(name), F.abs(name)
+        capped = F.signum(value) * LARGEST_MAGNITUDE
+        return F.when(size <= LARGEST_MAGNITUDE, value).when(size < inf, capped).when(size == inf, replacement)
 
     return rows.withColumns({name: sanitized(name) for name in columns})
 
@@ -74,6 +75,16 @@ def single_precision(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("float") for name, kind in rows.dtypes if kind == "double"})
 
 
+def latest_versions(messages: DataFrame) -> DataFrame:
+    """The last live message to arrive for each frame, whole. Messages that lack a key are left out.
+
+    Spark keeps only each task's newest version of a frame before it shuffles.
+    """
+    newest_first = Window.partitionBy(*FRAME_KEY).orderBy(*map(F.desc, ARRIVAL_ORDER))
+    versions = messages.where(all_present(FRAME_KEY)).withColumn("_age", F.row_number().over(newest_first))
+    return versions.where(F.col("_age") == 1).drop("_age")
+
+
 def keep_long_tracks(frames: DataFrame, min_rows: int, spec: TrackSpec = RECORDED_TRACKS) -> DataFrame:
     """The distinct rows of the tracks that have at least ``min_rows`` of them."""
 

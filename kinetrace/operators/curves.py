@@ -9,23 +9,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinetrace.functions.arrays import DECISION_THRESHOLD
+from kinetrace.functions.arrays import DECISION_THRESHOLD, predicted_class
 from kinetrace.operators.metrics import BY_MODEL, precision_recall_f1, rows_where
-from kinetrace.operators.ordering import rank_rows, running_sum, with_running
-from kinetrace.operators.quantiles import SKETCH_ACCURACY
-from kinetrace.operators.skew import attach
-from kinetrace.sources.storage import stored
+from kinetrace.operators.ordering import RANGE, in_ranges, number_rows, running_sum, with_running
 
 CURVE_STEPS = 100
 SKETCH_POINTS = 2_000
+SKETCH_ACCURACY = 5_000
 
 
 def threshold_counts(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
-    """The ``positives`` and ``negatives`` at each distinct score: all that the exact curves need."""
+    """A stored table of the ``positives`` and ``negatives`` at each distinct score: all that the exact curves need."""
     counts = scored.groupBy(*by, F.col("score").alias("threshold")).agg(
         F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")
     )
-    return stored(counts, "threshold-counts")
+    return in_ranges(counts, [*by, F.desc("threshold")])
+
+
+def confusion_from_thresholds(counts: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
+    """The confusion counts that the threshold counts imply, without another pass over the scores."""
+    labels = F.posexplode(F.array("negatives", "positives")).alias("label", "n_rows")
+    cells = counts.select(*by, labels, predicted_class("threshold").alias("prediction")).where(F.col("n_rows") > 0)
+    return cells.groupBy(*by, "label", "prediction").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def _accumulated(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -35,8 +40,7 @@ def _accumulated(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         "true_positives": running_sum("positives"),
         "false_positives": running_sum("negatives"),
     }
-    descending = counts.withColumns({"point_no": F.lit(1), "_descending": -F.col("threshold")})
-    return with_running(descending, by, ["_descending"], totals)
+    return with_running(counts.withColumn("point_no", F.lit(1)), by, [F.desc("threshold")], totals, F.col(RANGE))
 
 
 def _class_sizes() -> list[Column]:
@@ -45,9 +49,11 @@ def _class_sizes() -> list[Column]:
 
 def _curve(counts: DataFrame, by: Sequence[str], origin: dict[str, Column], rates: dict[str, Column]) -> DataFrame:
     """One point per threshold, and point 0 for a threshold that no row reaches."""
-    sizes = counts.groupBy(*by).agg(*_class_sizes())
-    points = attach(_accumulated(counts, by), sizes, by).withColumns(rates)
-    origins = sizes.withColumns({"point_no": F.lit(0), "threshold": F.lit(None), **origin})
+    # Every range gets its own copy of the class sizes, so that the join has no hot key.
+    whole_group = {name: F.sum(name).over(Window.partitionBy(*by)) for name in ("n_positive", "n_negative")}
+    sizes = counts.groupBy(*by, RANGE).agg(*_class_sizes()).withColumns(whole_group)
+    points = _accumulated(counts, by).join(sizes, [*by, RANGE]).withColumns(rates)
+    origins = sizes.drop(RANGE).distinct().withColumns({"point_no": F.lit(0), "threshold": F.lit(None), **origin})
     columns = [*by, "point_no", "threshold", *rates]
     return points.select(columns).unionByName(origins.select(columns))
 
@@ -98,9 +104,8 @@ def compare_models(counts: DataFrame, model: str = "model_name") -> DataFrame:
         *precision_recall_f1(hits, hits + false_alarms, F.sum("positives")),
         _area(),
     )
-    best_first = stored(summary, "model-summary").withColumn("_shortfall", F.coalesce(-F.col("auc"), F.lit(1.0)))
-    ranked = rank_rows(best_first, ["_shortfall", model]).numbered("model_rank")
-    return ranked.withColumn("model_rank", (F.col("model_rank") + 1).cast("int")).drop("_shortfall")
+    ranked = number_rows(summary, [F.desc_nulls_last("auc"), model], "model_rank", start=1)
+    return ranked.withColumn("model_rank", F.col("model_rank").cast("int"))
 
 
 def sketched_roc_curve(scored: DataFrame, by: Sequence[str] = BY_MODEL, steps: int = CURVE_STEPS) -> DataFrame:

@@ -1,14 +1,17 @@
 """Lane-change labels and per-vehicle views of highway recordings.
 
-Labels are plain aggregates, which combine before the shuffle, so no task needs a whole vehicle.
+Labels and profiles are plain aggregates, which combine before the shuffle, so no task needs all
+the rows of a vehicle. A table of labels has one row per vehicle and the column ``lane_change``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.functions.numeric import finite, finite_or_zero
-from kinetrace.operators.ordering import running_sum, with_running
-from kinetrace.operators.skew import attach
+from kinetrace.functions.arrays import pad_sequence
+from kinetrace.functions.numeric import finite_or_zero
+from kinetrace.operators.cleaning import blank_non_finite
+from kinetrace.operators.ordering import number_rows
+from kinetrace.operators.skew import attach, take_census
 from kinetrace.schemas import FRAME_KEY, HIGHWAY_MOTION, TRACK_KEY
 from kinetrace.sources.storage import stored
 
@@ -18,37 +21,45 @@ N_DIRECTIONS = 3
 # Lanes numbered below the central reservation carry traffic one way, those above it the other.
 CENTRAL_RESERVATION = 3.5
 
+PROFILE_FEATURES = (
+    *[f"{name}_{statistic}" for name in HIGHWAY_MOTION for statistic in ("mean", "std", "range", "drift")],
+    "sideways_drift",
+    "sideways_speed",
+)
 
-def _by_frame(value: Column) -> Column:
-    return F.when(value.isNotNull(), F.struct("frame", value.alias("value")))
 
+def lane_directions(highway: DataFrame, central_reservation: float = CENTRAL_RESERVATION) -> DataFrame:
+    """Each vehicle's ``first_lane`` and ``last_lane``, and which way it moved between them.
 
-def first_lane() -> Column:
-    """Aggregate: the lane of the earliest row that has one, the lowest if that frame has several."""
-    return F.min(_by_frame(F.col("lane_id")))["value"]
-
-
-def last_lane() -> Column:
-    """Aggregate: the lane of the latest row that has one, the highest if that frame has several."""
-    return F.max(_by_frame(F.col("lane_id")))["value"]
+    An excursion is no change. Of two lanes given for one frame, the lower counts as the earlier.
+    """
+    stays = highway.groupBy(*TRACK_KEY, "lane_id").agg(F.min("frame").alias("entered"), F.max("frame").alias("left"))
+    has_lane = F.col("lane_id").isNotNull()
+    ends = stays.groupBy(*TRACK_KEY).agg(
+        F.min_by("lane_id", F.when(has_lane, F.struct("entered", "lane_id"))).alias("first_lane"),
+        F.max_by("lane_id", F.when(has_lane, F.struct("left", "lane_id"))).alias("last_lane"),
+    )
+    first, last = F.col("first_lane"), F.col("last_lane")
+    leftward = F.when(first < central_reservation, last < first).otherwise(last > first)
+    direction = F.when(first.eqNullSafe(last), KEPT_LANE).when(leftward, RIGHT_TO_LEFT).otherwise(LEFT_TO_RIGHT)
+    return ends.withColumn("lane_change", direction)
 
 
-def change_direction(central_reservation: float = CENTRAL_RESERVATION) -> Column:
-    """Aggregate: which way the vehicle moved between its first and last lane. An excursion is no change."""
-    first, last = first_lane(), last_lane()
-    leftward = F.when(first < central_reservation, last < first).otherwise(last > first)
-    return F.when(first.eqNullSafe(last), KEPT_LANE).when(leftward, RIGHT_TO_LEFT).otherwise(LEFT_TO_RIGHT)
+def lane_changers(highway: DataFrame) -> DataFrame:
+    """Each vehicle's ``n_lanes``, and 1 if that is more than one, so that excursions count."""
+    counts = highway.groupBy(*TRACK_KEY).agg(F.count_distinct("lane_id").alias("n_lanes"))
+    return counts.withColumn("lane_change", (F.col("n_lanes") > 1).cast("int"))
 
 
-def any_change() -> Column:
-    """Aggregate: 1 if the vehicle was seen in more than one lane, excursions included, else 0."""
-    return (~F.min("lane_id").eqNullSafe(F.max("lane_id"))).cast("int")
+def label_frames(highway: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every row's keys and motion with its vehicle's label. Columns that betray the lane are dropped."""
+    lookup = stored(labels.select(*TRACK_KEY, "lane_change"), "lane-labels")
+    return attach(highway, lookup, TRACK_KEY).select(*FRAME_KEY, *HIGHWAY_MOTION, "lane_change")
 
 
-def label_frames(highway: DataFrame, label: Column) -> DataFrame:
-    """Every row's keys and motion with its vehicle's ``lane_change``; columns that betray the lane are dropped."""
-    labels = stored(highway.groupBy(*TRACK_KEY).agg(label.alias("lane_change")), "lane-labels")
-    return attach(highway.select(*FRAME_KEY, *HIGHWAY_MOTION), labels, TRACK_KEY)
+def label_vehicles(vehicles: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``label`` to a table with one row per vehicle."""
+    return vehicles.join(labels.select(*TRACK_KEY, F.col("lane_change").alias("label")), list(TRACK_KEY))
 
 
 def vehicle_register(highway: DataFrame) -> DataFrame:
@@ -56,12 +67,10 @@ def vehicle_register(highway: DataFrame) -> DataFrame:
 
     The merged id is the track id plus the number of vehicles in all earlier recordings.
     """
-    vehicles = stored(highway.groupBy(*TRACK_KEY).agg(any_change().alias("lane_change")), "vehicles")
-    recordings = vehicles.groupBy("recording_id").count()
-    totals = with_running(recordings, [], ["recording_id"], {"so_far": running_sum("count")})
-    offsets = stored(totals.select("recording_id", (F.col("so_far") - F.col("count")).alias("earlier")), "offsets")
-    merged_id = (F.col("track_id") + F.col("earlier")).alias("merged_id")
-    return attach(vehicles, offsets, ["recording_id"]).select(*TRACK_KEY, merged_id, "lane_change")
+    vehicles = number_rows(lane_changers(highway), TRACK_KEY, "position")
+    offsets = vehicles.groupBy("recording_id").agg(F.min("position").alias("n_earlier"))
+    merged_id = (F.col("track_id") + F.col("n_earlier")).alias("merged_id")
+    return stored(attach(vehicles, offsets, ["recording_id"]).select(*TRACK_KEY, merged_id, "lane_change"), "register")
 
 
 def merge_recordings(highway: DataFrame, register: DataFrame) -> DataFrame:
@@ -74,38 +83,45 @@ def shared_merged_ids(register: DataFrame) -> DataFrame:
     return register.groupBy("merged_id").agg(F.count("*").alias("n_vehicles")).where(F.col("n_vehicles") > 1)
 
 
-def vehicle_sequences(highway: DataFrame, label: Column) -> DataFrame:
-    """One row per vehicle: ``features`` lists its motion frame by frame, with missing values as 0.
+def vehicle_sequences(highway: DataFrame) -> DataFrame:
+    """One row per vehicle: ``features`` lists its motion over its ``n_frames`` frames, with missing values as 0.
 
     Rival rows of a frame are reduced to the least one before anything is gathered, so a task
     holds no more of a vehicle than its own result row. Models use ``vehicle_profiles`` instead.
     """
-    motion = F.array([finite_or_zero(name) for name in HIGHWAY_MOTION])
-    frames = highway.groupBy(*FRAME_KEY).agg(
-        F.min(motion).alias("motion"), F.array_distinct(F.array(F.min("lane_id"), F.max("lane_id"))).alias("lanes")
-    )
-    # Both labels depend only on each frame's lowest and highest lane.
-    lanes = frames.select("*", F.posexplode("lanes").alias("lane_no", "lane_id"))
-    steps = F.sort_array(F.collect_list(F.when(F.col("lane_no") == 0, F.struct("frame", "motion"))))
-    vehicles = lanes.groupBy(*TRACK_KEY).agg(steps["motion"].alias("features"), label.alias("label"))
-    return vehicles.select(*TRACK_KEY, F.size("features").alias("n_frames"), "features", "label")
-
-
-def _pooled_motion() -> dict[str, Column]:
-    pooled = {}
-    for name in HIGHWAY_MOTION:
-        value = finite(name)
-        pooled[f"{name}_mean"] = F.avg(value)
-        pooled[f"{name}_std"] = F.stddev_pop(value)
-        pooled[f"{name}_range"] = F.max(value) - F.min(value)
-        pooled[f"{name}_shift"] = F.max(_by_frame(value))["value"] - F.min(_by_frame(value))["value"]
+    rows = highway.select(*FRAME_KEY, F.array([finite_or_zero(name) for name in HIGHWAY_MOTION]).alias("motion"))
+    if not take_census(rows, TRACK_KEY).is_skewed:
+        # One shuffle then serves both aggregations.
+        rows = rows.repartition(*TRACK_KEY)
+    frames = rows.groupBy(*FRAME_KEY).agg(F.min("motion").alias("motion"))
+    in_order = F.sort_array(F.collect_list(F.struct("frame", "motion")))["motion"]
+    return frames.groupBy(*TRACK_KEY).agg(F.count("*").cast("int").alias("n_frames"), in_order.alias("features"))
+
+
+def padded_sequences(highway: DataFrame) -> DataFrame:
+    """``vehicle_sequences`` in single precision, each filled up with zero rows to the length of the longest."""
+    lengths = highway.groupBy(*TRACK_KEY).agg(F.count_distinct("frame").alias("n_frames"))
+    longest = lengths.agg(F.max("n_frames")).first()[0] or 0
+    return vehicle_sequences(highway).withColumn("features", pad_sequence("features", longest, len(HIGHWAY_MOTION)))
+
+
+def _pooled(name: str) -> dict[str, Column]:
+    """``drift`` is the change along a fitted line, which one bad frame at either end cannot upset."""
+    duration = F.max("frame").cast("double") - F.min("frame")
+    return {
+        f"{name}_mean": F.avg(name),
+        f"{name}_std": F.stddev_pop(name),
+        f"{name}_range": F.max(name) - F.min(name),
+        f"{name}_drift": F.regr_slope(name, "frame") * duration,
+    }
+
+
+def vehicle_profiles(highway: DataFrame) -> DataFrame:
+    """One row per vehicle with the ``PROFILE_FEATURES``, pooled from its motion alone."""
+    pooled = [value.alias(feature) for name in HIGHWAY_MOTION for feature, value in _pooled(name).items()]
+    profiles = blank_non_finite(highway, HIGHWAY_MOTION).groupBy(*TRACK_KEY).agg(*pooled)
     # Seen from the vehicle, so that both carriageways look alike.
-    travel = F.signum(pooled["x_velocity_mean"])
-    return pooled | {"sideways_shift": travel * pooled["y_shift"], "sideways_speed": travel * pooled["y_velocity_mean"]}
-
-
-def vehicle_profiles(highway: DataFrame, label: Column) -> tuple[DataFrame, list[str]]:
-    """One fixed-width row per vehicle, pooled from its motion alone, and the names of the pooled columns."""
-    pooled = _pooled_motion()
-    aggregates = [value.alias(name) for name, value in pooled.items()]
-    return stored(highway.groupBy(*TRACK_KEY).agg(label.alias("label"), *aggregates), "profiles"), list(pooled)
+    travel = F.signum("x_velocity_mean")
+    return profiles.withColumns(
+        {"sideways_drift": travel * F.col("y_drift"), "sideways_speed": travel * F.col("y_velocity_mean")}
+    )

@@ -1,0 +1,104 @@
+"""Approximate nearest neighbours, at a cost that grows in step with the number of points.
+
+A pass gives every point an address, the list of its nearest random pivots (Esuli, 2012). Sorting
+by address brings near points together, and each page of that order is searched on its own. Pages
+are equally large whatever the data looks like. Passes repeat with new pivots until the matches
+of some probe points, whose true neighbours are known, are good enough.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from kinetrace.functions.numeric import SEED
+from kinetrace.operators.neighbours import nearest_neighbours
+from kinetrace.operators.ordering import number_rows
+from kinetrace.operators.points import (
+    N_NEIGHBOURS,
+    best_matches,
+    closest,
+    matches,
+    matches_type,
+    matrix,
+    neighbour_rows,
+    sample_points,
+)
+from kinetrace.sources.storage import stored
+
+# With this many probes the measured share of true matches is within about 0.015 of the real one.
+N_PROBES = 1_000
+TARGET_RECALL = 0.95
+
+PAGE_POINTS = 1_024
+MAX_PASSES = 16
+
+# Six pivot numbers below 1,024 fit one 64-bit address.
+MAX_PIVOTS = 1_024
+ADDRESS_LENGTH = 6
+
+_ROUNDING = 1e-9
+
+
+def near_neighbours(
+    points: DataFrame, k: int = N_NEIGHBOURS, recall: float = TARGET_RECALL, page_points: int = PAGE_POINTS
+) -> DataFrame:
+    """For each point, ``k`` other points, of which about the share ``recall`` or more are among its ``k`` nearest.
+
+    If ``MAX_PASSES`` passes do not get there, the exact search takes over.
+    """
+    n_points = points.count()
+    n_pages = max(n_points // max(page_points, k + 1), 1)
+    probes = F.broadcast(_true_reach(points, n_points, k))
+    best = None
+    for pass_no in range(1, MAX_PASSES + 1):
+        found = _search_pages(_paged(points, n_points, n_pages, SEED + pass_no), k)
+        best = stored(best_matches(found if best is None else found.unionByName(best), k), "near-matches")
+        is_true = F.col("distance") <= F.col("reach") + _ROUNDING
+        reached = best.join(probes, "id").select(F.inline("matches"), "reach").agg(F.avg(is_true.cast("int"))).first()[0]
+        if reached is None or reached >= recall:
+            return neighbour_rows(best)
+    return nearest_neighbours(points, k)
+
+
+def _true_reach(points: DataFrame, n_points: int, k: int) -> DataFrame:
+    """For at most ``N_PROBES`` points, the distance to the last of their ``k`` nearest, from one scan."""
+    probes = sample_points(points, n_points, N_PROBES, SEED)
+    ids, vectors = probes["id"].combine_chunks(), matrix(probes["vector"])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, distances = closest(vectors, matrix(batch["vector"]), k + 1)
+            yield pa.record_batch({"id": ids, "distances": distances.tolist()})
+
+    schema = f"id {points.schema['id'].dataType.simpleString()}, distances array<double>"
+    distances = points.mapInArrow(scan, schema).select("id", F.explode("distances").alias("distance"))
+    # A probe finds itself first.
+    nearest = distances.withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("distance")))
+    return stored(nearest.where(F.col("place") <= k + 1).groupBy("id").agg(F.max("distance").alias("reach")), "probes")
+
+
+def _paged(points: DataFrame, n_points: int, n_pages: int, seed: int) -> DataFrame:
+    """Add ``page``, cutting the order of addresses into equal parts."""
+    pivots = matrix(sample_points(points, n_points, min(2 * n_pages, MAX_PIVOTS), seed)["vector"])
+
+    @F.arrow_udf("bigint")
+    def address(vectors: pa.Array) -> pa.Array:
+        places, distances = closest(matrix(vectors), pivots, ADDRESS_LENGTH)
+        furthest_first = np.take_along_axis(places, np.argsort(-distances, axis=1), axis=1)
+        return pa.array(furthest_first @ MAX_PIVOTS ** np.arange(places.shape[1]))
+
+    numbered = number_rows(points.withColumn("address", address("vector")), ["address", "draw"], "position")
+    return numbered.withColumn("page", F.floor(F.col("position") / max(n_points, 1) * n_pages))
+
+
+def _search_pages(paged: DataFrame, k: int) -> DataFrame:
+    def search(page: pa.Table) -> pa.Table:
+        page = page.sort_by("position")
+        vectors = matrix(page["vector"])
+        return pa.table({"id": page["id"], "matches": matches(page["id"], *closest(vectors, vectors, k, skip_self=True))})
+
+    schema = paged.select("id", F.lit(None).cast(matches_type(paged)).alias("matches")).schema
+    return paged.groupBy("page").applyInArrow(search, schema)

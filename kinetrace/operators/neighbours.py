@@ -1,4 +1,4 @@
-"""Nearest neighbours by Euclidean distance, without comparing all pairs.
+"""Exact nearest neighbours by Euclidean distance, without comparing all pairs.
 
 Points are grouped into cells around sampled pivots (Lu et al., 2012). A point first searches its
 own cell, which bounds how far away its neighbours can be, and then visits only the cells whose
@@ -6,173 +6,110 @@ border lies within that bound. A crowded cell is split into pages and its visito
 so no task holds more than one page and one party, and only the nearest few matches leave a task.
 """
 
-from collections.abc import Iterator, Sequence
-from math import ceil, isqrt
+from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.functions.arrays import pick
-from kinetrace.functions.numeric import seeded_fraction, seeded_hash
-from kinetrace.operators.splits import SEED
+from kinetrace.functions.numeric import SEED
+from kinetrace.operators.points import (
+    N_NEIGHBOURS,
+    best_matches,
+    closest,
+    matches,
+    matches_type,
+    matrix,
+    neighbour_rows,
+    sample_points,
+    squared_distances,
+)
 from kinetrace.sources.storage import stored
 
-N_NEIGHBOURS = 5
+# Bounds the broadcast pivots and the broadcast tables with one row per cell.
 MAX_CELLS = 16_384
 PAGE_POINTS = 8_192
 
-# The approximate search skips cells whose border lies beyond this share of the bound. In many
-# dimensions such a cell seldom holds a neighbour, and a miss is at most 2.5 times too far away.
-APPROXIMATE_REACH = 0.4
 
-_CHUNK = 256
-
-
-def nearest_neighbours(
-    rows: DataFrame,
-    key: Sequence[str],
-    vector: Column,
-    k: int = N_NEIGHBOURS,
-    *,
-    exact: bool = True,
-    page_points: int = PAGE_POINTS,
-) -> DataFrame:
-    """For each row, its ``k`` nearest other rows, or all if there are fewer.
-
-    Returns the key, ``neighbour_rank`` from 1, the neighbour's key prefixed ``neighbour_``, and ``distance``.
-    """
-    points = rows.select(F.struct(*key).alias("id"), vector.alias("vector"), seeded_hash(SEED, key).alias("draw"))
-    pivots = rows.sparkSession.sparkContext.broadcast(_sample_pivots(points))
+def nearest_neighbours(points: DataFrame, k: int = N_NEIGHBOURS, page_points: int = PAGE_POINTS) -> DataFrame:
+    """For each point, its ``k`` nearest other points, or all if there are fewer."""
+    n_points = points.count()
+    sample = sample_points(points, n_points, min(isqrt(n_points) // 2 + 1, MAX_CELLS), SEED)
+    pivots = points.sparkSession.sparkContext.broadcast(np.unique(matrix(sample["vector"]), axis=0))
 
     @F.arrow_udf("int")
     def nearest_pivot(vectors: pa.Array) -> pa.Array:
-        return pa.array(_closest(_matrix(vectors), pivots.value, 1)[0].ravel(), pa.int32())
+        return pa.array(closest(matrix(vectors), pivots.value, 1)[0].ravel(), pa.int32())
 
     members = stored(points.withColumn("cell", nearest_pivot("vector")), "cell-members")
-    n_pages = _parts_per_cell(members.select("cell"), page_points)
-    members = members.withColumn("page", F.pmod("draw", n_pages))
-
-    at_home = stored(_search_own_page(members, pivots, k, 1.0 if exact else APPROXIMATE_REACH), "home-search")
-    found = at_home.select("id", "matches").unionByName(_search_other_pages(at_home, members, n_pages, k, page_points))
-
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour"))
-    ranked = found.select("id", F.inline("matches")).withColumn("neighbour_rank", rank)
-    neighbour_key = [F.col("neighbour")[name].alias(f"neighbour_{name}") for name in key]
-    return ranked.where(F.col("neighbour_rank") <= k).select("id.*", "neighbour_rank", *neighbour_key, "distance")
-
-
-def _sample_pivots(points: DataFrame) -> np.ndarray:
-    n_points = points.count()
-    if n_points == 0:
-        return np.empty((0, 0))
-    n_cells = min(isqrt(n_points) // 2 + 1, MAX_CELLS)
-    chance = seeded_fraction(SEED, ["draw"])
-    drawn = points.where(chance < (2 * n_cells + 50) / n_points).orderBy(chance).limit(n_cells)
-    return np.unique(np.array([row.vector for row in drawn.select("vector").collect()]), axis=0)
-
+    pages = _parts_per_cell(members, page_points, "n_pages")
+    members = members.join(pages, "cell").withColumn("page", F.pmod("draw", "n_pages")).drop("n_pages")
 
-def _parts_per_cell(rows: DataFrame, part_size: int) -> Column:
-    """Into how many parts the rows of a row's ``cell`` must be dealt to keep each within ``part_size``."""
-    sizes = dict(rows.groupBy("cell").count().collect())
-    return pick([ceil(sizes.get(cell, 0) / part_size) for cell in range(max(sizes, default=0) + 1)], "cell")
+    at_home = stored(_search_own_page(members, pivots, k), "home-search")
+    abroad = _search_other_pages(at_home, members, pages, k, page_points)
+    return neighbour_rows(best_matches(at_home.select("id", "matches").unionByName(abroad), k))
 
 
-def _matches_type(members: DataFrame) -> str:
-    return f"array<struct<neighbour: {members.schema['id'].dataType.simpleString()}, distance: double>>"
+def _parts_per_cell(rows: DataFrame, part_size: int, name: str) -> DataFrame:
+    """Into how many parts each cell's rows must be dealt to keep a part within ``part_size``."""
+    return F.broadcast(rows.groupBy("cell").agg(F.ceil(F.count("*") / part_size).alias(name)))
 
 
-def _search_own_page(members: DataFrame, pivots: Broadcast, k: int, reach: float) -> DataFrame:
+def _search_own_page(members: DataFrame, pivots: Broadcast, k: int) -> DataFrame:
     """Add each point's ``matches`` within its page, and the cells that it still has to visit."""
 
     def search(page: pa.Table) -> pa.Table:
         page = page.sort_by("draw")
-        vectors = _matrix(page["vector"])
-        places, distances = _closest(vectors, vectors, k, skip_self=True)
+        vectors = matrix(page["vector"])
+        places, distances = closest(vectors, vectors, k, skip_self=True)
         bounds = distances.max(axis=1) if distances.shape[1] == k else np.full(len(page), np.inf)
-        visits = _cells_within(vectors, bounds, pivots.value, page["cell"][0].as_py(), k, reach)
-        page = page.append_column("matches", _matches(page["id"], places, distances))
+        visits = _cells_within(vectors, bounds, pivots.value, page["cell"][0].as_py(), k)
+        page = page.append_column("matches", matches(page["id"], places, distances))
         return page.append_column("visits", pa.array(visits, pa.list_(pa.int32())))
 
-    result = members.withColumns(
-        {"matches": F.lit(None).cast(_matches_type(members)), "visits": F.lit(None).cast("array<int>")}
-    )
-    return members.groupBy("cell", "page").applyInArrow(search, result.schema)
+    added = {"matches": F.lit(None).cast(matches_type(members)), "visits": F.lit(None).cast("array<int>")}
+    return members.groupBy("cell", "page").applyInArrow(search, members.withColumns(added).schema)
 
 
-def _search_other_pages(at_home: DataFrame, members: DataFrame, n_pages: Column, k: int, party_size: int) -> DataFrame:
+def _search_other_pages(at_home: DataFrame, members: DataFrame, pages: DataFrame, k: int, party_size: int) -> DataFrame:
     """Each point's ``matches`` in every page that it visits."""
-    visitors = at_home.select(
-        "id", "vector", "draw", F.struct("cell", "page").alias("home"), F.explode("visits").alias("cell")
-    )
-    n_parties = _parts_per_cell(visitors.select("cell"), party_size)
+    home = F.struct("cell", "page").alias("home")
+    visits = at_home.select("id", "vector", "draw", home, F.explode("visits").alias("cell"))
+    parties = _parts_per_cell(visits, party_size, "n_parties")
     visitors = (
-        visitors.where(n_pages > 0)
-        .withColumn("page", F.explode(F.sequence(F.lit(0), n_pages - 1)))
+        visits.join(pages, "cell")
+        .join(parties, "cell")
+        .withColumn("page", F.explode(F.sequence(F.lit(0), F.col("n_pages") - 1)))
         .where(F.struct("cell", "page") != F.col("home"))
-        .select("id", "vector", "cell", "page", F.pmod(F.xxhash64("draw"), n_parties).alias("party"))
+        .select("id", "vector", "cell", "page", F.pmod(F.xxhash64("draw"), "n_parties").alias("party"))
     )
-    hosts = members.where(n_parties > 0).withColumn("party", F.explode(F.sequence(F.lit(0), n_parties - 1)))
+    party = F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1)).alias("party")
+    hosts = members.join(parties, "cell").select("id", "vector", "draw", "cell", "page", party)
 
-    def search(party: pa.Table, page: pa.Table) -> pa.Table:
+    def search(guests: pa.Table, page: pa.Table) -> pa.Table:
         page = page.sort_by("draw")
-        places, distances = _closest(_matrix(party["vector"]), _matrix(page["vector"]), k)
-        return pa.table({"id": party["id"], "matches": _matches(page["id"], places, distances)})
+        places, distances = closest(matrix(guests["vector"]), matrix(page["vector"]), k)
+        return pa.table({"id": guests["id"], "matches": matches(page["id"], places, distances)})
 
     meeting = ("cell", "page", "party")
     schema = at_home.select("id", "matches").schema
     return visitors.groupBy(*meeting).cogroup(hosts.groupBy(*meeting)).applyInArrow(search, schema)
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values = pc.list_flatten(vectors).to_numpy()
-    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
-
-
-def _squared_distances(queries: np.ndarray, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Chunks of the distance matrix, worked out around the targets' middle to limit rounding."""
-    middle = targets.mean(axis=0)
-    targets = targets - middle
-    lengths = (targets**2).sum(axis=1)
-    for start in range(0, len(queries), _CHUNK):
-        chunk = queries[start : start + _CHUNK] - middle
-        yield slice(start, start + len(chunk)), (chunk**2).sum(axis=1)[:, None] + lengths - 2 * chunk @ targets.T
-
-
-def _closest(queries: np.ndarray, targets: np.ndarray, k: int, skip_self: bool = False):
-    """The places of each query's ``k`` closest targets, in no order, and their distances."""
-    k = min(k, len(targets) - skip_self)
-    places, distances = np.zeros((len(queries), k), int), np.zeros((len(queries), k))
-    for rows, squares in _squared_distances(queries, targets) if k else ():
-        if skip_self:
-            np.fill_diagonal(squares[:, rows], np.inf)
-        places[rows] = np.argpartition(squares, k - 1, axis=1)[:, :k]
-        distances[rows] = np.linalg.norm(queries[rows, None] - targets[places[rows]], axis=2)
-    return places, distances
-
-
-def _cells_within(
-    vectors: np.ndarray, bounds: np.ndarray, pivots: np.ndarray, home: int, k: int, reach: float
-) -> Iterator[np.ndarray]:
+def _cells_within(vectors: np.ndarray, bounds: np.ndarray, pivots: np.ndarray, home: int, k: int) -> Iterator[np.ndarray]:
     """For each point of cell ``home``, the cells whose border with it is nearer than the point's bound.
 
     A point that already has ``k`` identical twins has bound 0 and visits nothing.
     """
     gaps = np.linalg.norm(pivots - pivots[home], axis=1)
     gaps[home] = 1.0
-    for rows, squares in _squared_distances(vectors, pivots):
+    for rows, squares in squared_distances(vectors, pivots):
         bound = bounds[rows]
         if len(pivots) > k:
             # Pivots are points too, and at most one of them is this point.
             bound = np.minimum(bound, np.sqrt(np.abs(np.partition(squares, k, axis=1)[:, k])))
         borders = (squares - squares[:, [home]]) / (2 * gaps)
-        yield from map(np.flatnonzero, borders < reach * bound[:, None])
-
-
-def _matches(ids: pa.ChunkedArray, places: np.ndarray, distances: np.ndarray) -> pa.Array:
-    fields = [ids.take(places.ravel()).combine_chunks(), pa.array(distances.ravel())]
-    offsets = np.arange(len(places) + 1, dtype=np.int32) * places.shape[1]
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["neighbour", "distance"]))
+        yield from map(np.flatnonzero, borders < bound[:, None])

@@ -1,130 +1,98 @@
-"""Positions and running aggregates over more rows than one task can sort.
+"""Positions, cuts and running aggregates over more rows than one task can sort.
 
-The sort order is cut into ranges at sampled keys. Each range is sorted by its own task and
-starts from the totals of the ranges before it. The sample decides only how the work is
-shared, never the result.
+Samples decide only how the work is shared or narrowed down. Every result is exact.
 """
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
-from math import ceil
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from kinetrace.functions.arrays import pick
-from kinetrace.operators.skew import Census, max_group_rows
+from kinetrace.sources.storage import stored
+from kinetrace.sources.tables import small_table
 
-MAX_RANGES = 32_768
-SAMPLES_PER_RANGE = 20
-RANGES_PER_GROUP = 8
+RANGE = "_range"
 
-_RANGE = "_range"
+# A search fetches about this many keys per step. The margin is four standard errors of a place among them.
+SAMPLE_KEYS = 20_000
+SAMPLE_MARGIN = 500
 
+_BLOCK = "_block"
 
-def range_number(rows: DataFrame, order: Sequence[str], n_ranges: int, n_rows: int) -> Column:
-    """Numbers from 0 to below ``n_ranges`` that never fall along ``order`` and share the rows about evenly."""
-    if n_ranges < 2 or n_rows == 0:
-        return F.lit(0)
-    keys = rows.select(*order)
-    sample = keys.sample(min(1.0, n_ranges * SAMPLES_PER_RANGE / n_rows), seed=0)
-    points = json.loads(sample.agg(F.to_json(F.sort_array(F.collect_list(F.struct(*order))))).first()[0])
-    if not points:
-        return F.lit(0)
-    bounds = [points[len(points) * place // n_ranges] for place in range(1, n_ranges)]
-    return _count_bounds_reached(F.struct(*order), bounds, keys.schema)
 
+def _sorted_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Equal rows are told apart by the task that read them, so even a great many are spread over ranges."""
+    spread = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
+    return spread.sortWithinPartitions(*order).withColumn(RANGE, F.spark_partition_id())
 
-def _count_bounds_reached(key: Column, bounds: list[dict], key_type: StructType) -> Column:
-    """Binary search as one expression: each level of the search tree adds one bit to the count."""
-    steps = [2**power for power in reversed(range(len(bounds).bit_length()))]
-    levels = [bounds[step - 1 :: 2 * step] for step in steps]
-    return F.aggregate(
-        F.from_json(F.lit(json.dumps(levels)), ArrayType(ArrayType(key_type))),
-        F.lit(0),
-        lambda node, level: 2 * node + F.when(key >= F.get(level, node), 1).otherwise(0),
-    )
 
+def in_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """A stored copy of ``rows`` in which ``RANGE`` numbers similarly sized stretches of ``order``.
 
-def _task_ranges(rows: DataFrame, order: Sequence[str]) -> Column:
-    n_rows = rows.count()
-    wanted = ceil(RANGES_PER_GROUP * n_rows / max_group_rows(rows.sparkSession))
-    return range_number(rows, order, min(wanted, MAX_RANGES), n_rows)
+    There is at most one range per shuffle partition. Storing fixes the cuts, which Spark
+    would otherwise draw anew for every action.
+    """
+    return stored(_sorted_ranges(rows, order), "ranges")
 
 
-@dataclass(frozen=True)
-class Ranking:
-    """A table's rows in one total order. ``starts[r]`` is the position at which range ``r`` begins."""
-
-    rows: DataFrame
-    order: tuple[str, ...]
-    range_of: Column
-    starts: list[int]
-
-    @property
-    def n_rows(self) -> int:
-        return self.starts[-1]
-
-    def numbered(self, name: str, start: int = 0, end: int | None = None) -> DataFrame:
-        """The rows at positions ``start`` to before ``end``, with their zero-based position as ``name``.
-
-        Ranges outside the slice are dropped before the shuffle.
-        """
-        end = self.n_rows if end is None else end
-        rows = self.rows.withColumn(_RANGE, self.range_of)
-        if start > 0 or end < self.n_rows:
-            first = sum(following <= start for following in self.starts[1:])
-            last = sum(own < end for own in self.starts) - 1
-            rows = rows.where(F.col(_RANGE).between(first, last))
-        within = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*self.order))
-        rows = rows.withColumn(name, pick(self.starts, _RANGE) + within - 1).drop(_RANGE)
-        return rows.where((F.col(name) >= start) & (F.col(name) < end))
-
-    def numbered_copies(self, name: str) -> DataFrame:
-        """Like ``numbered``, for a table in which rows with equal keys are copies of each other.
-
-        Copies travel as one counted row, and a great many are unfolded by several tasks.
-        """
-        others = [F.first(column).alias(column) for column in self.rows.columns if column not in self.order]
-        folded = self.rows.groupBy(*self.order).agg(F.count("*").alias("_copies"), *others)
-        earlier = Window.partitionBy(_RANGE).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
-        spans = folded.withColumn(_RANGE, self.range_of)
-        spans = spans.withColumn("_last", pick(self.starts, _RANGE) + F.sum("_copies").over(earlier) - 1)
-        first, last = F.col("_last") - F.col("_copies") + 1, F.col("_last")
-
-        piece = max(max_group_rows(self.rows.sparkSession), RANGES_PER_GROUP * self.n_rows // MAX_RANGES)
-        if any(end - start > piece for start, end in zip(self.starts, self.starts[1:])):
-            spans = spans.withColumn("_first", F.explode(F.sequence(first, last, F.lit(piece))))
-            spans = spans.repartition(ceil(self.n_rows / piece), "_first")
-            first, last = F.col("_first"), F.least(F.col("_first") + piece - 1, last)
-        return spans.select(*self.rows.columns, F.explode(F.sequence(first, last)).alias(name))
-
-    def precedes(self, position: int) -> Column:
-        """A test that holds for the rows before ``position``. Keys must be unique.
-
-        It compares with the key at that position, so a table can be split without sorting it.
-        """
-        if not 0 < position < self.n_rows:
-            return F.lit(position > 0)
-        cut = self.numbered("_position", position, position + 1).select(*self.order)
-        key = [F.lit(value).cast(field.dataType).alias(field.name) for field, value in zip(cut.schema, cut.first())]
-        return F.struct(*self.order) < F.struct(*key)
-
-
-def rank_rows(rows: DataFrame, order: Sequence[str]) -> Ranking:
-    """Measure the ascending order of ``rows`` in three passes over the order columns; store costly input first."""
-    range_of = _task_ranges(rows, order)
-    sizes = dict(rows.select(range_of.alias(_RANGE)).groupBy(_RANGE).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0)
-    return Ranking(rows, tuple(order), range_of, list(starts))
+def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, start: int = 0) -> DataFrame:
+    """Add each row's position in ``order`` as ``name``, counting from ``start``.
+
+    Every range is numbered by its own task and then shifted by the sizes of the ranges before it.
+    """
+    ranged = stored(_sorted_ranges(rows, order).withColumn(name, F.monotonically_increasing_id()), "numbered")
+    shifts = []
+    for number, lowest, size in sorted(ranged.groupBy(RANGE).agg(F.min(name), F.count("*")).collect()):
+        shifts.append((number, start - lowest))
+        start += size
+    one_per_range = F.broadcast(small_table(rows.sparkSession, shifts, f"{RANGE} int, _shift bigint"))
+    return ranged.join(one_per_range, RANGE).withColumn(name, F.col(name) + F.col("_shift")).drop(RANGE, "_shift")
+
+
+def before_position(keys: DataFrame, position: int, n_keys: int) -> Column:
+    """A test that holds for the first ``position`` of ``n_keys`` distinct keys, ordered by all their columns.
+
+    The test compares with the key at that position, so a table can be cut without sorting it.
+    That key is found by bracketing it between two sampled keys, which discards about 95% of the
+    candidates per step (Floyd and Rivest, 1975).
+    """
+    if not 0 < position < n_keys:
+        return F.lit(position > 0)
+    while n_keys > SAMPLE_KEYS:
+        expected = position * SAMPLE_KEYS // n_keys
+        sample = keys.sample(SAMPLE_KEYS / n_keys, seed=n_keys)
+        below, not_above = _before_places(sample, expected - SAMPLE_MARGIN, expected + SAMPLE_MARGIN)
+        n_below, n_not_above = keys.agg(F.count_if(below), F.count_if(not_above)).first()
+        if position < n_below:
+            keys, n_keys = keys.where(below), n_below
+        elif position < n_not_above:
+            keys, position, n_keys = keys.where(~below & not_above), position - n_below, n_not_above - n_below
+        else:
+            keys, position, n_keys = keys.where(~not_above), position - n_not_above, n_keys - n_not_above
+        if n_keys > SAMPLE_KEYS:
+            keys = stored(keys, "candidates")
+    return _before_places(keys, position)[0]
+
+
+def _before_places(few_keys: DataFrame, *places: int) -> list[Column]:
+    ordered = few_keys.toArrow().sort_by([(name, "ascending") for name in few_keys.columns])
+    picked = ordered.take([min(max(place, 0), len(ordered) - 1) for place in places])
+    return [_sorts_before(key) for key in picked.to_pylist()]
+
+
+def _sorts_before(key: Mapping[str, Any]) -> Column:
+    """Spelled out column by column, because a comparison of structs is not pushed down to a scan."""
+    test = F.lit(False)
+    for name, value in reversed(key.items()):
+        test = (F.col(name) < value) | ((F.col(name) == value) & test)
+    return test
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``column`` over a group's rows so far, and the way two partial results combine."""
+    """An aggregate of ``column``, and the way to combine its results over two stretches of rows."""
 
     column: str
     aggregate: Callable[[str], Column]
@@ -144,30 +112,31 @@ def running_max(column: str) -> Running:
 def with_running(
     rows: DataFrame,
     group: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[str | Column],
     aggregates: Mapping[str, Running],
-    census: Census | None = None,
+    block: Column | None = None,
 ) -> DataFrame:
-    """Add running aggregates along ``order`` within groups of any size. Group columns must not be null.
+    """Add running aggregates along ``order`` within each group.
 
-    Given a census that found no hot group, this is one plain window.
+    Without ``block`` this is a plain window. For groups too large for one task, ``block`` numbers
+    stretches of the order, and each stretch starts from the totals of those before it. Group
+    columns and blocks must not be null.
     """
 
-    def so_far(*partition: str):
+    def so_far(partition: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
-    if census is not None and not census.is_skewed:
-        return rows.withColumns({name: a.aggregate(a.column).over(so_far(*group)) for name, a in aggregates.items()})
+    if block is None:
+        return rows.withColumns({name: a.aggregate(a.column).over(so_far(group)) for name, a in aggregates.items()})
 
-    part = [*group, _RANGE]
-    ranged = rows.withColumn(_RANGE, F.coalesce(_task_ranges(rows, [*group, *order]), F.lit(0)))
-    totals = ranged.groupBy(*part).agg(*[a.aggregate(a.column).alias(name) for name, a in aggregates.items()])
-    # A group has at most MAX_RANGES rows in this window.
-    before = Window.partitionBy(*group).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(*part, *[a.aggregate(n).over(before).alias(f"_before_{n}") for n, a in aggregates.items()])
+    part = [*group, _BLOCK]
+    blocked = rows.withColumn(_BLOCK, block)
+    totals = blocked.groupBy(*part).agg(*[a.aggregate(a.column).alias(name) for name, a in aggregates.items()])
+    earlier = Window.partitionBy(*group).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = [a.aggregate(name).over(earlier).alias(f"_before_{name}") for name, a in aggregates.items()]
     results = {
-        name: a.combine(F.col(f"_before_{name}"), a.aggregate(a.column).over(so_far(*part)))
+        name: a.combine(F.col(f"_before_{name}"), a.aggregate(a.column).over(so_far(part)))
         for name, a in aggregates.items()
     }
     added = [name for name in aggregates if name not in rows.columns]
-    return ranged.join(carried, part).withColumns(results).select(*rows.columns, *added)
+    return blocked.join(totals.select(*part, *carried), part).withColumns(results).select(*rows.columns, *added)

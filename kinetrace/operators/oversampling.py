@@ -6,14 +6,15 @@ Whole blocks are interpolated, so that a synthetic block is still a plausible pi
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.functions.numeric import seeded_fraction, seeded_hash
-from kinetrace.operators.neighbours import N_NEIGHBOURS, nearest_neighbours
-from kinetrace.operators.ordering import rank_rows
+from kinetrace.functions.numeric import SEED, seeded_fraction, seeded_hash
+from kinetrace.operators.near_neighbours import near_neighbours
+from kinetrace.operators.neighbours import nearest_neighbours
+from kinetrace.operators.ordering import number_rows
+from kinetrace.operators.points import N_NEIGHBOURS, as_points
 from kinetrace.operators.sequences import BLOCK_KEY
-from kinetrace.operators.splits import SEED
 from kinetrace.operators.weights import count_classes
 from kinetrace.session import run_together
 from kinetrace.sources.storage import stored
@@ -42,7 +43,8 @@ def block_neighbours(
     blocks: DataFrame, key: Sequence[str] = BLOCK_KEY, k: int = N_NEIGHBOURS, *, exact: bool = True
 ) -> DataFrame:
     """Each block's nearest blocks, comparing all of their ``features``."""
-    return nearest_neighbours(blocks, key, F.flatten("features"), k, exact=exact)
+    search = nearest_neighbours if exact else near_neighbours
+    return search(as_points(blocks, key, F.flatten("features")), k)
 
 
 def synthetic_blocks(
@@ -57,12 +59,12 @@ def synthetic_blocks(
     minority = find_minority(blocks)
     pool = minority.blocks.select(*key, "features")
     neighbours, sources = run_together(
-        spark, lambda: block_neighbours(pool, key, k, exact=exact), lambda: rank_rows(pool, key).numbered("source_no")
+        spark, lambda: block_neighbours(pool, key, k, exact=exact), lambda: number_rows(pool, key, "source_no")
     )
     neighbour_key = [f"neighbour_{name}" for name in key]
     segments = neighbours.join(pool.toDF(*neighbour_key, "towards"), neighbour_key).join(sources, list(key))
 
-    def draw(purpose: str, n_choices: int):
+    def draw(purpose: str, n_choices: int) -> Column:
         return F.pmod(seeded_hash(seed, [F.lit(purpose), "sample_no"]), max(n_choices, 1))
 
     n_samples = minority.shortfall if minority.size > 1 else 0

@@ -1,0 +1,89 @@
+"""Rows as points in space: what the exact and the approximate neighbour search share.
+
+A table of points has an ``id``, a ``vector`` and a repeatable random ``draw``. A search gives each
+point ``matches``, a list of (distance, neighbour). The NumPy helpers see one bounded page at a time.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from kinetrace.functions.numeric import SEED, seeded_fraction, seeded_hash
+from kinetrace.sources.storage import stored
+
+N_NEIGHBOURS = 5
+
+_CHUNK = 256
+
+
+def as_points(rows: DataFrame, key: Sequence[str], vector: Column) -> DataFrame:
+    """A stored table of points. Vectors are equally long lists of finite doubles."""
+    points = rows.select(F.struct(*key).alias("id"), vector.alias("vector"), seeded_hash(SEED, key).alias("draw"))
+    return stored(points, "points")
+
+
+def sample_points(points: DataFrame, n_points: int, size: int, seed: int) -> pa.Table:
+    """At most ``size`` random points, the same however the table is stored."""
+    chance = seeded_fraction(seed, ["draw"])
+    return points.where(chance * n_points < 2 * size + 50).orderBy(chance).limit(size).toArrow()
+
+
+def matches_type(points: DataFrame) -> str:
+    """The type of the ``matches`` column."""
+    return f"array<struct<distance: double, neighbour: {points.schema['id'].dataType.simpleString()}>>"
+
+
+def best_matches(found: DataFrame, k: int) -> DataFrame:
+    """Each point's ``k`` nearest distinct matches, nearest first, from one short list per page it met."""
+    candidates = F.array_distinct(F.sort_array(F.flatten(F.collect_list("matches"))))
+    return found.groupBy("id").agg(F.slice(candidates, 1, k).alias("matches"))
+
+
+def neighbour_rows(best: DataFrame) -> DataFrame:
+    """The key, ``neighbour_rank`` from 1, the neighbour's key prefixed ``neighbour_``, and ``distance``."""
+    key = best.schema["id"].dataType.names
+    neighbour_key = [F.col("match.neighbour")[name].alias(f"neighbour_{name}") for name in key]
+    ranked = best.select("id", F.posexplode("matches").alias("place", "match"))
+    return ranked.select("id.*", (F.col("place") + 1).alias("neighbour_rank"), *neighbour_key, "match.distance")
+
+
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of vectors as one array with a row per point."""
+    values = pc.list_flatten(vectors).to_numpy()
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+
+
+def squared_distances(queries: np.ndarray, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Chunks of the distance matrix, worked out around the targets' middle to limit rounding."""
+    middle = np.median(targets, axis=0)
+    targets = targets - middle
+    lengths = (targets**2).sum(axis=1)
+    for start in range(0, len(queries), _CHUNK):
+        chunk = queries[start : start + _CHUNK] - middle
+        squares = (-2 * chunk) @ targets.T
+        squares += lengths
+        squares += (chunk**2).sum(axis=1)[:, None]
+        yield slice(start, start + len(chunk)), squares
+
+
+def closest(queries: np.ndarray, targets: np.ndarray, k: int, skip_self: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each query's ``k`` closest targets, in no order, and their distances."""
+    k = min(k, len(targets) - skip_self)
+    places, distances = np.zeros((len(queries), k), int), np.zeros((len(queries), k))
+    for rows, squares in squared_distances(queries, targets) if k else ():
+        if skip_self:
+            np.fill_diagonal(squares[:, rows], np.inf)
+        places[rows] = np.argpartition(squares, k - 1, axis=1)[:, :k]
+        distances[rows] = np.linalg.norm(queries[rows, None] - targets[places[rows]], axis=2)
+    return places, distances
+
+
+def matches(ids: pa.ChunkedArray, places: np.ndarray, distances: np.ndarray) -> pa.Array:
+    """The result of ``closest`` as a ``matches`` column."""
+    fields = [pa.array(distances.ravel()), ids.take(places.ravel()).combine_chunks()]
+    offsets = np.arange(len(places) + 1, dtype=np.int32) * places.shape[1]
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["distance", "neighbour"]))

@@ -8,11 +8,12 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.functions.numeric import f_upper_tail, finite, is_missing
+from kinetrace.functions.numeric import f_upper_tail, finite, is_finite, is_missing
 from kinetrace.operators.cleaning import blank_non_finite
-from kinetrace.operators.quantiles import quantiles, sketched_quantiles
+from kinetrace.operators.quantiles import quantiles
 from kinetrace.operators.turns import TURN_LABELS
 from kinetrace.schemas import TRACK_KEY, URBAN_MEASURES
+from kinetrace.sources.storage import stored
 from kinetrace.sources.tables import small_table
 
 NUMERIC_COLUMNS = ("frame", "track_lifetime", *URBAN_MEASURES)
@@ -32,9 +33,8 @@ def _row_per_column(rows: DataFrame, aggregates: Mapping[str, Mapping[str, Colum
     return rows.agg(F.array(records).alias("records")).select(F.inline("records"))
 
 
-def _long_values(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    values = rows.select(label, *[finite(name).cast("double").alias(name) for name in columns])
-    return values.unpivot(label, list(columns), "column_name", "value")
+def _finite_doubles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.withColumns({name: finite(F.col(name).cast("double")) for name in columns})
 
 
 def recording_overview(frames: DataFrame) -> DataFrame:
@@ -53,24 +53,23 @@ def missing_counts(rows: DataFrame) -> DataFrame:
 
 
 def describe_columns(rows: DataFrame, columns: Sequence[str], *, exact: bool = True) -> DataFrame:
-    """Count, mean, sample deviation, extremes and quartiles per column; one pass if quartiles may be approximate."""
-    known = quantiles(rows, columns) if exact else None
+    """Count, mean, sample deviation, extremes and quartiles per column. Only the quartiles can be inexact."""
+    quartiles = quantiles(rows, columns, exact=exact)
 
     def statistics(name: str) -> dict[str, Column]:
-        value = finite(name).cast("double")
-        quartiles = F.lit(known[name]).cast("array<double>") if exact else sketched_quantiles(name)
+        p25, p50, p75 = (F.lit(value).cast("double") for value in quartiles[name] or [None] * 3)
         return {
-            "n_values": F.count(value),
-            "mean": F.avg(value),
-            "std": F.stddev_samp(value),
-            "min": F.min(value),
-            "p25": quartiles[0],
-            "p50": quartiles[1],
-            "p75": quartiles[2],
-            "max": F.max(value),
+            "n_values": F.count(name),
+            "mean": F.avg(name),
+            "std": F.stddev_samp(name),
+            "min": F.min(name),
+            "p25": p25,
+            "p50": p50,
+            "p75": p75,
+            "max": F.max(name),
         }
 
-    return _row_per_column(rows, {name: statistics(name) for name in columns})
+    return _row_per_column(_finite_doubles(rows, columns), {name: statistics(name) for name in columns})
 
 
 def _label_counts(label: str, classes: Sequence[str]) -> list[Column]:
@@ -94,9 +93,9 @@ def label_distribution(rows: DataFrame, label: str = "turn_label", classes: Sequ
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for every ordered pair of columns, over the rows that have both values."""
     pairs = list(combinations_with_replacement(columns, 2))
-    values = blank_non_finite(rows.select([F.col(name).cast("double") for name in columns]), columns)
-    cells = F.array([F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs])
-    complete = values.select(F.posexplode(cells).alias("pair", "cell")).select("pair", "cell.*").dropna()
+    firsts, seconds = (F.array([F.col(name).cast("double") for name in side]) for side in zip(*pairs))
+    values = rows.withColumn("seconds", seconds).select(F.posexplode(firsts).alias("pair", "a"), "seconds")
+    complete = values.withColumn("b", F.get("seconds", F.col("pair"))).where(is_finite("a") & is_finite("b"))
 
     # Rounding can leave a constant column a tiny variance, so look at the extremes.
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
@@ -112,7 +111,8 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _group_moments(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     return (
-        _long_values(rows, columns, label)
+        _finite_doubles(rows, columns)
+        .unpivot(label, list(columns), "column_name", "value")
         .groupBy("column_name", label)
         .agg(
             F.count("value").alias("n_values"),
@@ -150,20 +150,27 @@ def anova_by_label(rows: DataFrame, columns: Sequence[str], label: str = "turn_l
     return tests.withColumn("p_value", f_upper_tail(F.col("f_statistic"), freedom_between, freedom_within))
 
 
+def _sturges_bins(n_values: int) -> int:
+    """One more than the binary logarithm, rounded up."""
+    return (n_values - 1).bit_length() + 1
+
+
 def histograms_by_label(rows: DataFrame, bins: Mapping[str, int | None], label: str = "turn_label") -> DataFrame:
     """Counts per label in equal-width bins that all labels share. None bins a column by Sturges' rule."""
-    extents = rows.agg(*[F.struct(F.count(v), F.min(v), F.max(v)) for v in map(finite, bins)]).first()
-    axes = small_table(
-        rows.sparkSession,
-        [(name, bins[name] or (n - 1).bit_length() + 1, low, high) for name, (n, low, high) in zip(bins, extents)],
-        "column_name string, n_bins int, low double, high double",
-    )
-    values = _long_values(rows, list(bins), label).dropna(subset="value").join(F.broadcast(axes), "column_name")
+    extents = _finite_doubles(rows, list(bins)).agg(*[F.struct(F.count(c), F.min(c), F.max(c)) for c in bins]).first()
+    axes = [
+        (number, name, bins[name] or _sturges_bins(n_values), low, high)
+        for number, (name, (n_values, low, high)) in enumerate(zip(bins, extents))
+    ]
+    schema = "column int, column_name string, n_bins int, low double, high double"
+    one_per_column = F.broadcast(small_table(rows.sparkSession, axes, schema))
+
+    values = rows.select(label, F.posexplode(F.array(*bins)).alias("column", "value")).where(is_finite("value"))
     n_bins, low, width = F.col("n_bins"), F.col("low"), F.col("high") - F.col("low")
     place = F.coalesce(F.try_divide(n_bins * (F.col("value") - low), width), F.lit(0.0))
-    binned = values.withColumn("bin", F.least(place, n_bins - 1.0).cast("int"))
-    counts = binned.groupBy("column_name", "bin", label).agg(F.count("*").alias("n_rows"))
-    return counts.join(F.broadcast(axes), "column_name").select(
+    binned = values.join(one_per_column, "column").withColumn("bin", F.least(place, n_bins - 1.0).cast("int"))
+    counts = binned.groupBy("column", "bin", label).agg(F.count("*").alias("n_rows"))
+    return counts.join(one_per_column, "column").select(
         "column_name",
         "bin",
         label,
@@ -182,13 +189,15 @@ def labels_over_time(
     classes: Sequence[str] = TURN_LABELS,
 ) -> DataFrame:
     """Label counts in frame ranges of about equal row count. A bin includes its upper edge, so no frame is split."""
+    per_frame = stored(label_crosstab(rows, "frame", label, classes), "labels-per-frame")
     fractions = [Fraction(edge, n_bins) for edge in range(n_bins + 1)]
-    edges = quantiles(rows, ["frame"], fractions, exact=exact)["frame"] or []
+    n_rows = sum(F.col(name) for name in classes)
+    edges = quantiles(per_frame, ["frame"], fractions, exact=exact, frequency=n_rows)["frame"] or []
     bins = small_table(
         rows.sparkSession, zip(range(n_bins), edges, edges[1:]), "bin int, lower_edge double, upper_edge double"
     )
-    edges_passed = sum(((F.col("frame") > edge).cast("int") for edge in edges[1:-1]), F.lit(0))
-    counts = label_crosstab(rows.withColumn("bin", edges_passed), "bin", label, classes)
+    edges_passed = F.size(F.filter(F.lit(edges[1:-1]).cast("array<double>"), lambda edge: edge < F.col("frame")))
+    counts = per_frame.groupBy(edges_passed.alias("bin")).agg(*[F.sum(name).alias(name) for name in classes])
     return bins.join(counts, "bin", "left").na.fill(0, list(classes))
 
 

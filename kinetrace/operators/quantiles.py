@@ -1,8 +1,10 @@
 """Exact and approximate quantiles of many columns at once.
 
-Spark's exact ``percentile`` gathers every distinct value in one task. Here the values are
-counted into ordered cells instead, and each further pass splits only the cells that hold a
-wanted position. Two passes settle millions of values and three settle a trillion.
+Spark's ``percentile`` gathers every distinct value in one task, and ``percentile_approx`` merges
+every task's sketch in one. Here the values are counted into ordered cells instead, and each
+further pass splits only the cells that hold a wanted position. Exact quantiles take two passes
+over millions of values and about three over a trillion. Approximate ones stop as soon as a cell
+is small enough, which is after one or two passes at any size.
 """
 
 from collections import defaultdict
@@ -13,65 +15,77 @@ from math import ceil, floor
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from kinetrace.functions.numeric import finite
+from kinetrace.functions.numeric import is_finite
 from kinetrace.sources.tables import small_table
 
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 
-# An approximate quantile is off by at most this fraction's inverse of the row count.
-SKETCH_ACCURACY = 5_000
+# The rank of an approximate quantile is off by at most this share of the values.
+RANK_TOLERANCE = Fraction(1, 1000)
 
 CELLS_PER_OCTAVE = 64
 CELLS_PER_SPLIT = 65_536
 
+# Just below the binary logarithm of the smallest positive double.
 _LOWEST_OCTAVE = -1075
 
 
-def sketched_quantiles(column: str, fractions: Sequence[Fraction] = QUARTILES) -> Column:
-    """Aggregate: approximate quantiles of the column's finite values, in one pass."""
-    return F.percentile_approx(finite(column).cast("double"), [float(q) for q in fractions], SKETCH_ACCURACY)
-
-
 def quantiles(
-    rows: DataFrame, columns: Sequence[str], fractions: Sequence[Fraction] = QUARTILES, *, exact: bool = True
+    rows: DataFrame,
+    columns: Sequence[str],
+    fractions: Sequence[Fraction] = QUARTILES,
+    *,
+    exact: bool = True,
+    frequency: Column | None = None,
 ) -> dict[str, list[float] | None]:
     """Each column's quantiles over its finite values; None for a column without any.
 
     An exact quantile ``q`` of ``n`` values interpolates linearly at sorted position ``q * (n - 1)``.
+    ``frequency`` says how many values each row of a pre-aggregated table stands for.
     """
-    if not exact:
-        return rows.agg(*[sketched_quantiles(name, fractions).alias(name) for name in columns]).first().asDict()
-
-    values = rows.select(F.posexplode(F.array([F.col(c).cast("double") for c in columns])).alias("column", "value"))
-    values = values.where(finite("value").isNotNull())
+    values = rows.select(
+        F.posexplode(F.array([F.col(name).cast("double") for name in columns])).alias("column", "value"),
+        (F.lit(1) if frequency is None else frequency).alias("frequency"),
+    ).where(is_finite("value"))
     cells = _first_cells(values, fractions)
     counts = {cell.column: cell.total for cell in cells}
+
+    def is_settled(cell: Row) -> bool:
+        return cell.low == cell.high or (not exact and cell.n - 1 <= RANK_TOLERANCE * (counts[cell.column] - 1))
+
     value_at = {}
     while cells:
-        value_at |= {(cell.column, cell.position): cell.low for cell in cells if cell.low == cell.high}
-        cells = _split_cells(values, [cell for cell in cells if cell.low != cell.high])
+        for cell in filter(is_settled, cells):
+            share = Fraction(cell.position - cell.start, cell.n)
+            value_at[cell.column, cell.position] = _between(cell.low, cell.high, share)
+        cells = _split_cells(values, [cell for cell in cells if not is_settled(cell)])
 
-    def interpolated(column: int, fraction: Fraction) -> float:
+    def quantile(column: int, fraction: Fraction) -> float:
         position = fraction * (counts[column] - 1)
-        below, above = value_at[column, floor(position)], value_at[column, ceil(position)]
-        return float(Fraction(below) + (Fraction(above) - Fraction(below)) * (position % 1))
+        return _between(value_at[column, floor(position)], value_at[column, ceil(position)], position % 1)
 
     return {
-        name: [interpolated(column, fraction) for fraction in fractions] if column in counts else None
+        name: [quantile(column, fraction) for fraction in fractions] if column in counts else None
         for column, name in enumerate(columns)
     }
 
 
+def _between(low: float, high: float, share: Fraction) -> float:
+    """Interpolate in exact arithmetic, which can neither overflow nor leave the range."""
+    return float(Fraction(low) + (Fraction(high) - Fraction(low)) * share)
+
+
 def _first_cells(values: DataFrame, fractions: Sequence[Fraction]) -> list[Row]:
     """Logarithmic cells, which need no knowledge of a column's range and shrug off outliers."""
     octaves = F.log2(F.abs("value")) - _LOWEST_OCTAVE
-    cell = F.coalesce(F.signum("value") * F.floor(octaves * CELLS_PER_OCTAVE), F.lit(0.0))
+    cell = F.coalesce(F.floor(F.signum("value") * octaves * CELLS_PER_OCTAVE), F.lit(0))
     positions = [
         F.expr(f"((total - 1) * {q.numerator} + {upward}) div {q.denominator}")
         for q in fractions
         for upward in (0, q.denominator - 1)
     ]
-    return _cells_at(values.withColumn("start", F.lit(0)), cell, F.array(positions))
+    cells = _count_by_cell(values.withColumn("start", F.lit(0)), cell)
+    return _cells_holding(cells, F.array(positions))
 
 
 def _split_cells(values: DataFrame, cells: Sequence[Row]) -> list[Row]:
@@ -92,25 +106,20 @@ def _split_cells(values: DataFrame, cells: Sequence[Row]) -> list[Row]:
     inside = values.join(parents, "column").where(F.col("value").between(F.col("least"), F.col("most")))
     part = F.floor((F.col("value") - F.col("least")) / (F.col("most") - F.col("least")) * CELLS_PER_SPLIT)
     cell = F.when(F.col("size") <= CELLS_PER_SPLIT, F.col("value")).otherwise(part)
-    return _cells_at(inside, cell, F.col("positions"), parents)
-
+    return _cells_holding(_count_by_cell(inside, cell).join(parents, ["column", "start"]), F.col("positions"))
 
-def _cells_at(values: DataFrame, cell: Column, positions: Column, parents: DataFrame | None = None) -> list[Row]:
-    """Count values by cell and fetch one row per wanted position: the cell that holds it.
 
-    ``start`` is the sorted position at which a value's parent cell begins.
-    """
-    cells = values.groupBy("column", "start", cell.alias("cell")).agg(
-        F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
+def _count_by_cell(values: DataFrame, cell: Column) -> DataFrame:
+    """``start`` names a value's parent cell by the sorted position at which it begins."""
+    return values.groupBy("column", "start", cell.alias("cell")).agg(
+        F.sum("frequency").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    if parents is not None:
-        cells = cells.join(parents, ["column", "start"])
+
+
+def _cells_holding(cells: DataFrame, positions: Column) -> list[Row]:
+    """One row per wanted position: the cell that holds it, now with its own ``start``."""
     siblings = Window.partitionBy("column", "start")
-    cells = cells.withColumns(
-        {
-            "total": F.sum("n").over(siblings),
-            "start": F.col("start") + F.sum("n").over(siblings.orderBy("cell")) - F.col("n"),
-        }
-    )
+    own_start = F.col("start") + F.sum("n").over(siblings.orderBy("cell")) - F.col("n")
+    cells = cells.withColumns({"total": F.sum("n").over(siblings), "start": own_start})
     held = F.filter(F.array_distinct(positions), lambda p: (p >= F.col("start")) & (p < F.col("start") + F.col("n")))
     return cells.select("column", "total", "start", "n", "low", "high", F.explode(held).alias("position")).collect()

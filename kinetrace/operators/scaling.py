@@ -1,16 +1,16 @@
-"""Feature scalers: fitted on one table, applied to any other, saved in between.
+"""Feature scalers: fitted on the finite values of one table, applied to any other, saved in between.
 
 MLlib's scalers are not used because they take sample deviations and quantiles without
 interpolation, map a constant column to 0.5, and cannot keep a null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from kinetrace.functions.numeric import finite
+from kinetrace.operators.cleaning import blank_non_finite
 from kinetrace.operators.quantiles import quantiles
 from kinetrace.sources.tables import read_csv, small_table, write_csv
 
@@ -25,12 +25,9 @@ class Scaler:
     statistics: Mapping[str, tuple[float | None, float | None]]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Scale the fitted columns in place. Non-finite values become null."""
+        """Scale the fitted columns in place. Null, NaN and infinities stay what they are."""
         return rows.withColumns(
-            {
-                name: (finite(name).cast("double") - F.lit(centre)) / F.lit(spread)
-                for name, (centre, spread) in self.statistics.items()
-            }
+            {name: (F.col(name).cast("double") - centre) / spread for name, (centre, spread) in self.statistics.items()}
         )
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -47,9 +44,15 @@ class Scaler:
         return cls({name: (centre, spread) for name, centre, spread in read_csv(spark, path, _SCHEMA).collect()})
 
 
+def _summarise(rows: DataFrame, columns: Sequence[str], *aggregates: Callable[[str], Column]) -> Row:
+    """For each column, the list of the aggregates over its finite values."""
+    lists = [F.array([aggregate(name) for aggregate in aggregates]) for name in columns]
+    return blank_non_finite(rows, columns).agg(*lists).first()
+
+
 def fit_standard_scaler(rows: DataFrame, columns: Sequence[str]) -> Scaler:
     """Mean and population deviation. A constant column is only centred."""
-    summaries = [F.array(F.avg(v), F.stddev_pop(v), F.min(v), F.max(v)) for v in map(finite, columns)]
+    summaries = _summarise(rows, columns, F.avg, F.stddev_pop, F.min, F.max)
 
     def fit(mean: float | None, deviation: float, low: float, high: float):
         if mean is None:
@@ -57,12 +60,12 @@ def fit_standard_scaler(rows: DataFrame, columns: Sequence[str]) -> Scaler:
         # Rounding can leave a constant column a tiny deviation, so look at the extremes.
         return (low, 1.0) if low == high else (mean, deviation or 1.0)
 
-    return Scaler({name: fit(*summary) for name, summary in zip(columns, rows.agg(*summaries).first())})
+    return Scaler({name: fit(*summary) for name, summary in zip(columns, summaries)})
 
 
 def fit_minmax_scaler(rows: DataFrame, columns: Sequence[str]) -> Scaler:
     """Lowest value and range, which map the fitted rows onto 0 to 1. A constant column becomes 0."""
-    extremes = rows.agg(*[F.array(F.min(v), F.max(v)) for v in map(finite, columns)]).first()
+    extremes = _summarise(rows, columns, F.min, F.max)
     fits = [_UNFITTED if low is None else (low, (high - low) or 1.0) for low, high in extremes]
     return Scaler(dict(zip(columns, fits)))
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.sources.storage import stored
@@ -25,24 +25,27 @@ def max_broadcast_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Census:
-    """How a table's rows are spread over a key. ``hot_keys`` is None when no key is oversized."""
+    """The oversized keys of a table. ``hot_keys`` is None when it has none."""
 
     key: tuple[str, ...]
-    n_rows: int
-    n_keys: int
     hot_keys: DataFrame | None
 
     @property
     def is_skewed(self) -> bool:
+        """Whether any key has too many rows for one task."""
         return self.hot_keys is not None
 
     def hot(self, rows: DataFrame) -> DataFrame:
         """The rows of oversized keys, picked without a shuffle."""
-        return rows.join(F.broadcast(self.hot_keys), list(self.key), "left_semi")
+        return rows.join(F.broadcast(self.hot_keys), list(self.key), "left_semi").select(rows.columns)
 
     def ordinary(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys, picked without a shuffle."""
-        return rows.join(F.broadcast(self.hot_keys), list(self.key), "left_anti")
+        return rows.join(F.broadcast(self.hot_keys), list(self.key), "left_anti").select(rows.columns)
+
+    def blocks_of(self, counter: str) -> Column | None:
+        """Stretches of an integer column that are short enough for one task, or None if no key needs them."""
+        return F.floor(F.col(counter) / max_group_rows(self.hot_keys.sparkSession)) if self.is_skewed else None
 
 
 def take_census(rows: DataFrame, key: Sequence[str]) -> Census:
@@ -52,14 +55,14 @@ def take_census(rows: DataFrame, key: Sequence[str]) -> Census:
     the table. So there are fewer than ``MAX_HOT_KEYS`` of them, and they can be broadcast.
     """
     sizes = rows.groupBy(*key).count()
-    n_rows, n_keys, largest = (n or 0 for n in sizes.agg(F.sum("count"), F.count("*"), F.max("count")).first())
+    n_rows, largest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
     limit = max(max_group_rows(rows.sparkSession), n_rows // MAX_HOT_KEYS)
     hot_keys = stored(sizes.where(F.col("count") > limit).drop("count"), "hot-keys") if largest > limit else None
-    return Census(tuple(key), n_rows, n_keys, hot_keys)
+    return Census(tuple(key), hot_keys)
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a narrow lookup table, with one row per key, onto ``rows``.
+    """Join a narrow lookup table, with one row per key, onto ``rows``. The lookup is counted first.
 
     A small lookup is broadcast. A large one is joined by shuffle, except that the rows of
     hot keys stay where they are and only their share of the lookup is broadcast.

@@ -12,14 +12,13 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.functions.numeric import seeded_hash
-from kinetrace.operators.ordering import Ranking, rank_rows
+from kinetrace.functions.numeric import SEED, seeded_hash
+from kinetrace.operators.ordering import before_position, number_rows
 from kinetrace.session import run_together
 from kinetrace.sources.storage import stored
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
-SEED = 42
 HELD_OUT_SHARE = 0.2
 TIME_ORDER = ("frame", "recording_id", "track_id")
 
@@ -63,29 +62,40 @@ def _split_name(is_train: Column, is_before_test: Column) -> Column:
     return F.when(is_train, TRAIN).when(is_before_test, VALIDATION).otherwise(TEST)
 
 
-def _split_along(ranking: Ranking, test_share: float, validation_share: float) -> Column:
-    cuts = _cuts(ranking.n_rows, test_share, validation_share)
-    tests = run_together(ranking.rows.sparkSession, *[partial(ranking.precedes, cut) for cut in sorted(set(cuts))])
-    return _split_name(tests[0], tests[-1])
-
-
 def ordered_split(
     rows: DataFrame, order: Sequence[str], test_share: float = HELD_OUT_SHARE, validation_share: float = 0.0
 ) -> Column:
     """The split that tests on the last rows in ``order`` and validates on the last of the others.
 
-    ``order`` must be unique among ``rows``. The result applies to any table with those columns.
+    ``order`` must be unique among ``rows``, whose order columns are read a few times. The result
+    applies to any table with those columns.
     """
-    return _split_along(rank_rows(rows.select(*order), order), test_share, validation_share)
+    keys = rows.select(*order)
+    n_keys = keys.count()
+    cuts = sorted(set(_cuts(n_keys, test_share, validation_share)))
+    tests = run_together(rows.sparkSession, *[partial(before_position, keys, cut, n_keys) for cut in cuts])
+    return _split_name(tests[0], tests[-1])
 
 
 def numbered_split(
     rows: DataFrame, order: Sequence[str], test_share: float = HELD_OUT_SHARE, validation_share: float = 0.0
 ) -> DataFrame:
-    """Add the ``split`` of ``ordered_split`` together with each row's zero-based ``row_position``."""
-    ranking = rank_rows(rows, order)
-    before = [F.col("row_position") < cut for cut in _cuts(ranking.n_rows, test_share, validation_share)]
-    return ranking.numbered("row_position").withColumn("split", _split_name(*before))
+    """Add each row's zero-based ``row_position`` and the ``split`` that ``ordered_split`` would give it."""
+    numbered = number_rows(rows, order, "row_position")
+    before = [F.col("row_position") < cut for cut in _cuts(numbered.count(), test_share, validation_share)]
+    return numbered.withColumn("split", _split_name(*before))
+
+
+def slice_rows(rows: DataFrame, order: Sequence[str], start: int | None = None, end: int | None = None) -> DataFrame:
+    """The rows at positions ``start`` to before ``end``, by default the last fifth, with their ``row_position``.
+
+    Rows equal in ``order`` count once. Only the slice itself is sorted.
+    """
+    keys = stored(rows.select(*order).distinct(), "keys")
+    n_keys = keys.count()
+    start, end = n_kept(n_keys) if start is None else max(start, 0), n_keys if end is None else end
+    inside = rows.where(before_position(keys, end, n_keys) & ~before_position(keys, start, n_keys))
+    return number_rows(inside.dropDuplicates(list(order)), order, "row_position", start)
 
 
 def random_split(

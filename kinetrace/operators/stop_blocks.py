@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.operators.cleaning import fill_missing
+from kinetrace.operators.cleaning import blank_non_finite, fill_missing
 from kinetrace.operators.scaling import Scaler, fit_standard_scaler
 from kinetrace.operators.sequences import BLOCK_KEY, WINDOW_LENGTH, blocks
 from kinetrace.operators.splits import HELD_OUT_SHARE, TEST, TIME_ORDER, TRAIN, in_split, ordered_split
@@ -17,8 +17,9 @@ STOP_WEIGHT = 10.0
 
 
 def labelled_motion(frames: DataFrame, annotations: DataFrame) -> DataFrame:
-    """A stored table of the distinct frames' keys, motion columns and stop ``label``."""
-    labelled = distinct_stop_frames(frames.select(*FRAME_KEY, *URBAN_MOTION), annotations)
+    """A stored table of the distinct frames' keys, finite motion values and stop ``label``."""
+    motion = blank_non_finite(frames.select(*FRAME_KEY, *URBAN_MOTION), URBAN_MOTION)
+    labelled = distinct_stop_frames(motion, annotations)
     return stored(labelled.withColumnRenamed(STOP_FLAG, "label"), "stop-frames")
 
 

@@ -76,6 +76,7 @@ def _sweep(events: DataFrame, census: Census) -> DataFrame:
     Unlike a range join, this never pairs each of a track's frames with each of its spans.
     """
     events = events.withColumn("_is_frame", F.col("_end").isNull())
-    swept = with_running(events, TRACK_KEY, ["frame", "_is_frame"], {"_end": running_max("_end")}, census)
+    furthest = {"_end": running_max("_end")}
+    swept = with_running(events, TRACK_KEY, ["frame", "_is_frame"], furthest, census.blocks_of("frame"))
     flag = F.when(F.col("_end") >= F.col("frame"), 1).otherwise(0)
     return swept.where("_is_frame").withColumn(STOP_FLAG, flag).drop("_end", "_is_frame")

@@ -11,10 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kinetrace.operators.ordering import running_sum, with_running
+from kinetrace.operators.ordering import number_rows
 from kinetrace.operators.skew import Census, max_group_rows, take_census
 from kinetrace.schemas import TRACK_KEY
-from kinetrace.sources.storage import stored
 
 ROW_NO = "_row_no"
 
@@ -23,17 +22,26 @@ _SECTION = "_section"
 
 @dataclass(frozen=True)
 class TrackSpec:
-    """The columns that name a track and order its rows. Rows equal in all of them are copies."""
+    """The columns that name a track and order its rows. None is null, and rows equal in all are copies."""
 
     key: tuple[str, ...] = TRACK_KEY
     order: tuple[str, ...] = ("frame",)
 
+    @property
+    def row_key(self) -> list[str]:
+        """The columns that name one row."""
+        return [*self.key, *self.order]
+
     def window(self, *within: str) -> WindowSpec:
+        """A track's rows in order, or those of them that agree in the further columns."""
         return Window.partitionBy(*self.key, *within).orderBy(*self.order)
 
 
 RECORDED_TRACKS = TrackSpec()
 
+# A recording can be delivered in two files and a record can repeat within a file, and both stay apart.
+DELIVERED_TRACKS = TrackSpec(key=("file_name", *TRACK_KEY), order=("frame", "line_no"))
+
 
 @dataclass(frozen=True)
 class Step:
@@ -60,28 +68,32 @@ def numbered_rows(name: str = "row_no") -> Step:
 def along_tracks(
     frames: DataFrame, *steps: Step, spec: TrackSpec = RECORDED_TRACKS, census: Census | None = None
 ) -> DataFrame:
-    """Keep one of each set of copies and apply the steps to every track in order."""
+    """Keep one of each set of copies and apply the steps to every track in order.
+
+    Unless given a census, this first runs a job over the key columns to find oversized tracks.
+    """
     census = census or take_census(frames, spec.key)
-    if census.is_skewed:
-        size = max(max_group_rows(frames.sparkSession), total_reach(steps))
-        sections = _overlapping_sections(census.hot(frames), spec, size, total_reach(steps))
-        window = spec.window(_SECTION)
-        rows = _without_copies(census.ordinary(frames).unionByName(sections, allowMissingColumns=True), spec, window)
-        rows = rows.withColumn(ROW_NO, F.coalesce(ROW_NO, F.row_number().over(window) - 1))
-    else:
+    if not census.is_skewed:
         window = spec.window()
-        rows = _without_copies(frames, spec, window)
-        rows = rows.withColumn(ROW_NO, F.row_number().over(window).cast("bigint") - 1)
+        rows = _without_copies(frames, window).withColumn(ROW_NO, F.row_number().over(window).cast("bigint") - 1)
+        return _apply(steps, rows, window).drop(ROW_NO)
 
+    size = max(max_group_rows(frames.sparkSession), total_reach(steps))
+    sections = _overlapping_sections(census.hot(frames), spec, size, total_reach(steps))
+    window = spec.window(_SECTION)
+    rows = _without_copies(census.ordinary(frames).unionByName(sections, allowMissingColumns=True), window)
+    rows = rows.withColumn(ROW_NO, F.coalesce(ROW_NO, F.row_number().over(window) - 1))
+    is_borrowed = F.col(_SECTION).isNotNull() & (F.col(_SECTION) != F.floor(F.col(ROW_NO) / size))
+    return _apply(steps, rows, window).where(~is_borrowed).drop(ROW_NO, _SECTION)
+
+
+def _apply(steps: Sequence[Step], rows: DataFrame, window: WindowSpec) -> DataFrame:
     for step in steps:
         rows = step.apply(rows, window)
+    return rows
 
-    if census.is_skewed:
-        rows = rows.where(F.col(_SECTION).isNull() | (F.col(_SECTION) == F.floor(F.col(ROW_NO) / size)))
-    return rows.drop(ROW_NO, _SECTION)
 
-
-def _without_copies(rows: DataFrame, spec: TrackSpec, window: WindowSpec) -> DataFrame:
+def _without_copies(rows: DataFrame, window: WindowSpec) -> DataFrame:
     """Copies are adjacent once sorted, so dropping them needs no shuffle of its own."""
     is_first = F.rank().over(window) == F.row_number().over(window)
     return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
@@ -89,8 +101,10 @@ def _without_copies(rows: DataFrame, spec: TrackSpec, window: WindowSpec) -> Dat
 
 def _overlapping_sections(frames: DataFrame, spec: TrackSpec, size: int, reach: int) -> DataFrame:
     """Number each track's distinct rows, and repeat those near a cut in the section beyond it."""
-    distinct = stored(frames.dropDuplicates([*spec.key, *spec.order]), "long-tracks").withColumn(ROW_NO, F.lit(1))
-    counted = with_running(distinct, spec.key, spec.order, {ROW_NO: running_sum(ROW_NO)})
     row_no = F.col(ROW_NO)
+    keys = number_rows(frames.select(spec.row_key).distinct(), spec.row_key, ROW_NO)
+    one_per_hot_track = F.broadcast(keys.groupBy(*spec.key).agg(F.min(ROW_NO).alias("_first")))
+    keys = keys.join(one_per_hot_track, list(spec.key)).withColumn(ROW_NO, row_no - F.col("_first")).drop("_first")
+
     sections = F.sequence(F.floor(F.greatest(row_no - reach, F.lit(0)) / size), F.floor((row_no + reach) / size))
-    return counted.withColumn(ROW_NO, row_no - 1).withColumn(_SECTION, F.explode(sections))
+    return frames.dropDuplicates(spec.row_key).join(keys, spec.row_key).withColumn(_SECTION, F.explode(sections))

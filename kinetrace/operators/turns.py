@@ -16,15 +16,17 @@ TURN_THRESHOLD = 10.0
 SMOOTHED_TURN_THRESHOLD = 2.0
 
 
-def heading_change(*, wrap: bool = False) -> Step:
+def heading_change(*, wrap: bool = False, absolute: bool = False) -> Step:
     """Add ``heading_change``; 0 on a first row or next to a missing heading.
 
-    Unless wrapped, 359 followed by 1 is a change of -358 rather than 2.
+    Unless wrapped, 359 followed by 1 is a change of -358 rather than 2. An ``absolute`` change
+    no longer tells left from right.
     """
 
     def apply(rows: DataFrame, track: WindowSpec) -> DataFrame:
         rows = rows.withColumn("heading_change", difference(finite("heading"), track))
-        return rows.withColumn("heading_change", wrap_degrees(F.col("heading_change"))) if wrap else rows
+        change = wrap_degrees(F.col("heading_change")) if wrap else F.col("heading_change")
+        return rows.withColumn("heading_change", F.abs(change) if absolute else change)
 
     return Step(apply, reach=1)
 
@@ -68,7 +70,8 @@ def number_turn_segments(
     """Add ``in_turn``, and ``turn_segment`` counting each track's alternating straight and turning runs from 1."""
     census = take_census(frames, spec.key)
     rows = along_tracks(frames, heading_change(), turn_labels(threshold), _segment_starts(), spec=spec, census=census)
-    rows = with_running(rows, spec.key, spec.order, {"turn_segment": running_sum("starts_segment")}, census)
+    segments = {"turn_segment": running_sum("starts_segment")}
+    rows = with_running(rows, spec.key, spec.order, segments, census.blocks_of(spec.order[0]))
     return rows.withColumn("in_turn", F.col("turn_binary") == 1).drop("starts_segment")
 
 

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.operators import features
-from kinetrace.operators.cleaning import fill_missing
+from kinetrace.operators.cleaning import blank_non_finite, fill_missing
 from kinetrace.operators.profiling import describe_columns
 from kinetrace.operators.scaling import Scaler, fit_robust_scaler, fit_standard_scaler, scaler_from_quartiles
 from kinetrace.operators.splits import TEST, TRAIN, in_split, recording_split
-from kinetrace.operators.tracks import RECORDED_TRACKS, TrackSpec, along_tracks
+from kinetrace.operators.tracks import DELIVERED_TRACKS, RECORDED_TRACKS, TrackSpec, along_tracks
 from kinetrace.operators.turns import heading_change
-from kinetrace.plans.ingest import IMPORTED_SCHEMA
-from kinetrace.schemas import FRAME_KEY, URBAN_MEASURES, URBAN_MOTION
+from kinetrace.schemas import FRAME_KEY, IMPORTED_SCHEMA, LABELLED_SCHEMA, URBAN_MEASURES, URBAN_MOTION, URBAN_SCHEMA
 from kinetrace.session import run_together
-from kinetrace.sources.deliveries import DELIVERED_TRACKS
 from kinetrace.sources.storage import is_complete, stored
 from kinetrace.sources.tables import (
     Paths,
+    column_names,
     read_csv,
+    read_table,
     read_urban_tracks,
     small_table,
     union_recordings,
@@ -46,23 +46,30 @@ def engineer_turn_features(
     return _engineer_split_frames(frames, RECORDED_TRACKS, rolling_size, output_path)
 
 
-def engineer_imported_features(
+def engineer_saved_tables(
     spark: SparkSession, train_path: str, test_path: str, output_path: str, *, rolling_size: int = features.ROLLING_SIZE
 ) -> DataFrame:
-    """Build the 28 smoothed turn features from the train and test tables that an import saved.
+    """Build the 28 smoothed turn features from frames that were saved as a train and a test table.
 
-    Writes the CSV tables ``train``, ``test``, ``feature_list`` and ``scaler``.
+    The tables may come from an import, or hold urban frames with or without turn labels. Saved
+    labels are kept. Writes the CSV tables ``train``, ``test``, ``feature_list`` and ``scaler``.
     """
+    columns = column_names(spark, train_path)
+    if "file_name" in columns:
+        schema, spec = IMPORTED_SCHEMA, DELIVERED_TRACKS
+    else:
+        schema, spec = LABELLED_SCHEMA if "turn_binary" in columns else URBAN_SCHEMA, RECORDED_TRACKS
     sides = {TRAIN: train_path, TEST: test_path}
-    tables = [read_csv(spark, path, IMPORTED_SCHEMA).withColumn("split", F.lit(side)) for side, path in sides.items()]
-    widened = {name: F.col(name).cast("double") for name in (*URBAN_MEASURES, "heading_change")}
-    frames = union_recordings(tables).withColumns(widened)
-    return _engineer_split_frames(frames, DELIVERED_TRACKS, rolling_size, output_path)
+    frames = union_recordings(read_table(spark, sides[side], schema).withColumn("split", F.lit(side)) for side in sides)
+    frames = frames.withColumns({name: F.col(name).cast("double") for name, kind in frames.dtypes if kind == "float"})
+    return _engineer_split_frames(frames, spec, rolling_size, output_path)
 
 
 def _engineer_split_frames(frames: DataFrame, spec: TrackSpec, rolling_size: int, output_path: str) -> DataFrame:
-    columns = [*spec.key, *spec.order, "split", "turn_binary", *features.TURN_FEATURES]
-    unscaled = stored(features.turn_features(frames, rolling_size, spec).select(columns), "features")
+    columns = [*spec.row_key, "split", "turn_binary", *features.TURN_FEATURES]
+    # A track that lies on both sides is treated as two, so that no test row reaches a train row.
+    sided = TrackSpec((*spec.key, "split"), spec.order)
+    unscaled = stored(features.turn_features(frames, rolling_size, sided).select(columns), "features")
     scaler = fit_robust_scaler(unscaled.where(in_split(TRAIN)), features.TURN_FEATURES)
     scaled = scaler.transform(unscaled)
     sides = {side: scaled.where(in_split(side)) for side in (TRAIN, TEST)}
@@ -83,11 +90,10 @@ def has_engineered_tables(spark: SparkSession, path: str) -> bool:
 def read_engineered(
     spark: SparkSession, path: str, spec: TrackSpec = RECORDED_TRACKS, sides: Sequence[str] = (TRAIN, TEST)
 ) -> DataFrame:
-    """The engineered rows saved below ``path``, copied once into a columnar table for the passes to come."""
-    columns = [f"{name} {_KEY_TYPES.get(name, 'bigint')}" for name in (*spec.key, *spec.order)]
+    """The engineered rows that a feature job saved below ``path``."""
+    columns = [f"{name} {_KEY_TYPES.get(name, 'bigint')}" for name in spec.row_key]
     columns += ["split string", "turn_binary int", *[f"{name} double" for name in features.TURN_FEATURES]]
-    tables = [read_csv(spark, f"{path}/{side}", ", ".join(columns)) for side in sides]
-    return stored(union_recordings(tables), "engineered")
+    return union_recordings(read_csv(spark, f"{path}/{side}", ", ".join(columns)) for side in sides)
 
 
 def scaled_unsmoothed_features(frames: DataFrame, rolling_size: int = features.ROLLING_SIZE) -> tuple[DataFrame, Scaler]:
@@ -131,7 +137,7 @@ def robust_scale(
 
 
 def _split_by_recording(frames: DataFrame, columns: Sequence[str], test_recordings: Sequence[int] | None) -> DataFrame:
-    distinct = stored(along_tracks(frames.select(*FRAME_KEY, *columns)), "distinct-frames")
+    distinct = stored(along_tracks(blank_non_finite(frames, columns).select(*FRAME_KEY, *columns)), "distinct-frames")
     return recording_split(distinct, test_recordings).select(*FRAME_KEY, "split", *columns)
 
 

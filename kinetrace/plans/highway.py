@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinetrace.functions.numeric import SEED
 from kinetrace.models.store import save_model
 from kinetrace.models.trees import train_forest
 from kinetrace.operators import lanes
 from kinetrace.operators.cleaning import clean_tracks
-from kinetrace.operators.splits import HELD_OUT_SHARE, SEED, TEST, TRAIN, VALIDATION, in_split, random_split, train_or_test
+from kinetrace.operators.splits import HELD_OUT_SHARE, TEST, TRAIN, VALIDATION, in_split, random_split, train_or_test
 from kinetrace.operators.weights import weight_of
 from kinetrace.plans.reports import CLASS_REPORTS, by_model, write_reports
 from kinetrace.schemas import TRACK_KEY
 from kinetrace.session import run_together
-from kinetrace.sources.storage import is_complete
+from kinetrace.sources.storage import is_complete, stored
 from kinetrace.sources.tables import Paths, read_highway_tracks, write_csv, write_parquet
 
 DIRECTION_WEIGHTS = (1.0, 2.0, 2.0)
@@ -54,7 +55,8 @@ def lane_direction_classifier(
     Writes ``model``, every vehicle's ``scores``, and reports below ``validation`` and ``test``.
     """
     highway = read_highway_tracks(spark, input_path)
-    scored = _classify_vehicles(highway, lanes.change_direction(), lanes.N_DIRECTIONS, class_weights, seed, output_path)
+    labels = lanes.lane_directions(highway)
+    scored = _classify_vehicles(highway, labels, lanes.N_DIRECTIONS, class_weights, seed, output_path)
     shares = [F.col("probabilities")[place].alias(f"p{place}") for place in range(lanes.N_DIRECTIONS)]
     return scored.select(*TRACK_KEY, F.col("label").alias("lane_change"), train_or_test(), *shares, "prediction")
 
@@ -64,29 +66,33 @@ def lane_change_classifier(
     input_path: Paths,
     output_path: str,
     *,
+    merged_path: str | None = None,
     class_weights: Sequence[float] = CHANGE_WEIGHTS,
     seed: int = SEED,
 ) -> DataFrame:
     """Learn from a vehicle's motion whether it changed lane at all.
 
-    Starts from the table ``merged`` if an earlier merge left one in the output folder. Writes
-    ``model``, every vehicle's ``scores``, and reports below ``validation`` and ``test``.
+    Starts from the merged table at ``merged_path``, by default ``<output_path>/merged``, if it exists.
+    Writes ``model``, every vehicle's ``scores``, and reports below ``validation`` and ``test``.
     """
-    if is_complete(spark, f"{output_path}/merged"):
-        frames, label = spark.read.parquet(f"{output_path}/merged"), F.max("lane_change")
+    merged_path = merged_path or f"{output_path}/merged"
+    if is_complete(spark, merged_path):
+        frames = spark.read.parquet(merged_path)
+        labels = frames.select(*TRACK_KEY, "lane_change").distinct()
     else:
-        frames, label = read_highway_tracks(spark, input_path), lanes.any_change()
-    scored = _classify_vehicles(frames, label, 2, class_weights, seed, output_path)
+        frames = read_highway_tracks(spark, input_path)
+        labels = lanes.lane_changers(frames)
+    scored = _classify_vehicles(frames, labels, 2, class_weights, seed, output_path)
     return scored.select(*TRACK_KEY, train_or_test(), "label", "score", "prediction")
 
 
 def _classify_vehicles(
-    frames: DataFrame, label: Column, n_classes: int, class_weights: Sequence[float], seed: int, output_path: str
+    frames: DataFrame, labels: DataFrame, n_classes: int, class_weights: Sequence[float], seed: int, output_path: str
 ) -> DataFrame:
     if len(class_weights) != n_classes:
         raise ValueError(f"expected {n_classes} class weights, got {len(class_weights)}")
-    spark = frames.sparkSession
-    profiles, features = lanes.vehicle_profiles(frames, label)
+    spark, features = frames.sparkSession, lanes.PROFILE_FEATURES
+    profiles = stored(lanes.label_vehicles(lanes.vehicle_profiles(frames), labels), "profiles")
     vehicles = random_split(profiles, TRACK_KEY, validation_share=HELD_OUT_SHARE, seed=seed)
     training = vehicles.where(in_split(TRAIN)).withColumn("weight", weight_of(dict(enumerate(class_weights))))
     model = train_forest(training, features, n_classes, seed)

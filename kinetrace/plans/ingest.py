@@ -1,25 +1,20 @@
 """Jobs that take in delivered CSV recordings, and the typed snapshot of an archive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from kinetrace.functions.numeric import SEED
 from kinetrace.operators import profiling
 from kinetrace.operators.cleaning import blank_non_finite, single_precision
-from kinetrace.operators.splits import HELD_OUT_SHARE, SEED, TEST, TRAIN, in_split, random_split
+from kinetrace.operators.splits import HELD_OUT_SHARE, TEST, TRAIN, in_split, random_split
+from kinetrace.operators.tracks import DELIVERED_TRACKS
 from kinetrace.operators.turns import TURN_THRESHOLD, label_turns
-from kinetrace.schemas import URBAN_MEASURES
+from kinetrace.schemas import IMPORTED_SCHEMA, URBAN_MEASURES
 from kinetrace.session import run_together
-from kinetrace.sources.deliveries import DELIVERED_TRACKS, infer_schemas, load_delivery
+from kinetrace.sources.deliveries import infer_schemas, load_delivery
 from kinetrace.sources.lines import TRACK_FILES, read_lines
 from kinetrace.sources.storage import stored
 from kinetrace.sources.tables import Paths, read_snapshot, read_urban_tracks, write_csv, write_csv_tables, write_snapshot
 
-IMPORTED_SCHEMA = (
-    "file_name string, line_no bigint, file_id string, recording_id bigint, track_id bigint, frame int, "
-    f"track_lifetime int, {', '.join(f'{name} float' for name in URBAN_MEASURES)}, "
-    "heading_change float, turn_label string, turn_binary int, split string"
-)
-
 
 def validate_track_files(spark: SparkSession, input_path: Paths, *, pattern: str = TRACK_FILES) -> DataFrame:
     """Say of each delivered file whether it can be loaded, and if not, why and from which line."""
@@ -59,7 +54,7 @@ def import_track_files(
     records = stored(blank_non_finite(records, ["heading"]), "records")
     tracks = random_split(records, DELIVERED_TRACKS.key, test_share, seed=seed)
     labelled = single_precision(label_turns(tracks, threshold, spec=DELIVERED_TRACKS))
-    rows = stored(labelled.select(StructType.fromDDL(IMPORTED_SCHEMA).names), "imported")
+    rows = stored(labelled.select(IMPORTED_SCHEMA.names), "imported")
 
     tables = {
         TRAIN: rows.where(in_split(TRAIN)),

@@ -10,13 +10,9 @@ from kinetrace.operators import curves, metrics
 from kinetrace.session import run_together
 from kinetrace.sources.tables import Paths, read_binary_scores, write_csv
 
-# Each report by the name of its subfolder: first those made from scored rows, then from threshold counts.
-_FROM_SCORES = {
-    "confusion_matrix": lambda scored: metrics.confusion_matrix(metrics.confusion_counts(scored)),
-    "class_report": lambda scored: metrics.classification_report(metrics.confusion_counts(scored)),
-    "accuracy_and_loss": metrics.accuracy_and_loss,
-    "metrics": metrics.multiclass_metrics,
-}
+# Each report by the name of its subfolder, grouped by what it is made from.
+_FROM_SCORES = {"accuracy_and_loss": metrics.accuracy_and_loss, "metrics": metrics.multiclass_metrics}
+_FROM_CONFUSION = {"confusion_matrix": metrics.confusion_matrix, "class_report": metrics.classification_report}
 _FROM_THRESHOLDS = {
     "roc_curve": curves.roc_curve,
     "roc_auc": curves.roc_auc,
@@ -35,12 +31,14 @@ def by_model(scored: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def write_reports(scored: DataFrame, folder: str, *names: str) -> dict[str, DataFrame]:
-    """Write the named reports on stored scores as CSV tables below ``folder``, all at once."""
+    """Write the named reports on scored rows as CSV tables below ``folder``, all at once."""
     thresholds = curves.threshold_counts(scored) if _FROM_THRESHOLDS.keys() & names else None
+    confusion = metrics.confusion_counts(scored) if thresholds is None else curves.confusion_from_thresholds(thresholds)
+    sources = ((_FROM_SCORES, scored), (_FROM_CONFUSION, confusion), (_FROM_THRESHOLDS, thresholds))
+    reports = {name: partial(make, source) for makers, source in sources for name, make in makers.items()}
 
     def write(name: str) -> DataFrame:
-        report = _FROM_SCORES[name](scored) if name in _FROM_SCORES else _FROM_THRESHOLDS[name](thresholds)
-        return write_csv(report, f"{folder}/{name}")
+        return write_csv(reports[name](), f"{folder}/{name}")
 
     return dict(zip(names, run_together(scored.sparkSession, *[partial(write, name) for name in names])))
 

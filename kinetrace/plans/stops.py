@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinetrace.functions.numeric import SEED
 from kinetrace.models.store import save_model
 from kinetrace.models.training import Schedule, train_sequence_model
 from kinetrace.operators import stops
 from kinetrace.operators.oversampling import balanced_blocks, synthetic_blocks
 from kinetrace.operators.scaling import Scaler, fit_standard_scaler
 from kinetrace.operators.sequences import BLOCK_KEY, WINDOW_LENGTH
-from kinetrace.operators.splits import HELD_OUT_SHARE, SEED, TEST, TRAIN, in_split, ordered_split, recording_split
+from kinetrace.operators.splits import HELD_OUT_SHARE, TEST, TRAIN, in_split, ordered_split, recording_split
 from kinetrace.operators.stop_blocks import STOP_WEIGHT, labelled_motion, stop_training_set
 from kinetrace.operators.weights import balanced_weights, count_classes, weight_of
 from kinetrace.plans.reports import CLASS_REPORTS, ROC_REPORTS, by_model, write_reports
@@ -46,8 +47,8 @@ def label_pedestrian_stops(
 ) -> DataFrame:
     """Turn hand-marked spans into a per-frame stop flag.
 
-    Writes one CSV folder per recording below ``labelled``, and the annotation entries that mark
-    nothing below ``unusable_annotations``. A run replaces only the recordings that it covers.
+    Writes one CSV folder per recording below ``labelled``, and likewise the annotation entries
+    that mark nothing below ``unusable_annotations``. A run replaces only the recordings that it covers.
     """
     frames, annotations = _read_inputs(spark, tracks_path, annotations_path)
     if recordings is not None:
@@ -57,11 +58,19 @@ def label_pedestrian_stops(
     run_together(
         spark,
         lambda: replace_recordings_csv(labelled, f"{output_path}/labelled"),
-        lambda: write_csv(stops.unusable_entries(annotations, frames), f"{output_path}/unusable_annotations"),
+        lambda: replace_recordings_csv(_annotation_report(frames, annotations), f"{output_path}/unusable_annotations"),
     )
     return labelled
 
 
+def _annotation_report(frames: DataFrame, annotations: DataFrame) -> DataFrame:
+    """A faultless recording gets one row with the problem ``none``, which replaces any earlier findings."""
+    unusable = stops.unusable_entries(annotations, frames)
+    faulty = unusable.select("recording_id").distinct()
+    faultless = frames.select("recording_id").distinct().join(faulty, "recording_id", "left_anti")
+    return unusable.unionByName(faultless.withColumn("problem", F.lit("none")), allowMissingColumns=True)
+
+
 def oversample_stop_blocks(
     spark: SparkSession,
     tracks_path: Paths,

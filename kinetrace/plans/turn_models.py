@@ -6,8 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinetrace.functions.numeric import SEED
 from kinetrace.models.sequence import SequenceModel
-from kinetrace.models.store import Model, load_sequence_model, save_model
+from kinetrace.models.store import Model, save_model
 from kinetrace.models.training import Schedule, train_sequence_model
 from kinetrace.models.trees import N_BOOSTED_TREES, train_boosted_trees
 from kinetrace.operators.features import (
@@ -28,7 +29,6 @@ from kinetrace.operators.sequences import (
 )
 from kinetrace.operators.splits import (
     HELD_OUT_SHARE,
-    SEED,
     TEST,
     TRAIN,
     VALIDATION,
@@ -48,19 +48,17 @@ from kinetrace.plans.features import (
     scaled_unsmoothed_features,
 )
 from kinetrace.plans.reports import CLASS_REPORTS, ROC_REPORTS, by_model, write_reports
-from kinetrace.schemas import FRAME_KEY, LIVE_SCHEMA, TRACK_KEY, URBAN_MOTION
+from kinetrace.schemas import FRAME_KEY, TRACK_KEY, URBAN_MOTION
 from kinetrace.session import run_together
 from kinetrace.sources.storage import stored
 from kinetrace.sources.tables import (
     Paths,
-    read_table,
     read_urban_tracks,
     small_table,
     write_csv,
     write_csv_tables,
     write_parquet,
 )
-from kinetrace.streaming.latest import latest_versions
 
 ENGINEERED_SCHEDULE = Schedule(epochs=20, patience=5)
 ORDERED_SCHEDULE = Schedule(epochs=10, patience=3)
@@ -83,7 +81,7 @@ def train_turn_models(
     """
     features_path = features_path or f"{output_path}/features"
     if has_engineered_tables(spark, features_path):
-        rows = read_engineered(spark, features_path)
+        rows = stored(read_engineered(spark, features_path), "engineered")
     else:
         rows = engineer_turn_features(spark, input_path, features_path)
     rows = rows.withColumnRenamed("turn_binary", "label")
@@ -181,7 +179,7 @@ def turn_window_classifier(
     frames = read_urban_tracks(spark, input_path)
     windows = stored(turn_windows(frames, window_length), "turn-windows")
     windows = random_split(windows, TRACK_KEY, validation_share=HELD_OUT_SHARE, seed=seed)
-    model, history = _train_unweighted(windows, window_length)
+    model, history = train_on_turn_windows(windows, window_length)
 
     scored = model.score(windows.select(*WINDOW_KEY, "split", "features", "label"))
     scored = write_parquet(by_model({"sequence": scored}), f"{output_path}/scores")
@@ -195,28 +193,6 @@ def turn_window_classifier(
     return scored.drop("model_name").withColumn("split", train_or_test())
 
 
-def score_with_reloaded_model(spark: SparkSession, archive_path: Paths, live_path: Paths, output_path: str) -> DataFrame:
-    """Train on the archive, save the ``model``, and score newly received frames from the saved files alone.
-
-    ``score_before_save`` is the unsaved model's score, as a check that nothing was lost on the way.
-    """
-    archive = stored(turn_windows(read_urban_tracks(spark, archive_path)), "turn-windows")
-    trained, _ = _train_unweighted(archive.withColumn("split", F.lit(TRAIN)), WINDOW_LENGTH)
-    save_model(spark, trained, f"{output_path}/model")
-
-    reloaded = load_sequence_model(spark, f"{output_path}/model")
-    received = stored(latest_versions(read_table(spark, live_path, LIVE_SCHEMA)), "received-frames")
-    windows = turn_windows(received, reloaded.length).withColumn("score_before_save", trained.probability())
-    return reloaded.score(windows).select(*WINDOW_KEY, "label", "score", "prediction", "score_before_save")
-
-
-def score_turn_windows(spark: SparkSession, model_path: str, input_path: Paths) -> DataFrame:
-    """Score every window of an archive with a saved sequence model or a table of weights."""
-    model = load_sequence_model(spark, model_path)
-    windows = along_tracks(read_urban_tracks(spark, input_path), heading_change(), model.windows())
-    return model.score(windows.withColumnRenamed("frame", "end_frame").select(*WINDOW_KEY, "features"))
-
-
 def hold_out_validation(rows: DataFrame, spec: TrackSpec = RECORDED_TRACKS) -> DataFrame:
     """Mark a random fifth of the tracks as ``validation`` and the others as ``train``.
 
@@ -234,11 +210,12 @@ def train_on_tracks(
 ) -> tuple[SequenceModel, DataFrame]:
     """Train a sequence model on every window of rows that have a ``label`` and a ``split``."""
     windows = along_tracks(rows, sliding_windows(features), spec=spec)
-    windows = windows.select(*spec.key, *spec.order, "split", "features", "label")
-    return train_sequence_model(windows.withColumn("weight", weight_of(class_weights)), features, WINDOW_LENGTH, schedule)
+    windows = windows.select(*spec.row_key, "split", "features", "label", weight_of(class_weights).alias("weight"))
+    return train_sequence_model(windows, features, WINDOW_LENGTH, schedule)
 
 
-def _train_unweighted(windows: DataFrame, length: int) -> tuple[SequenceModel, DataFrame]:
+def train_on_turn_windows(windows: DataFrame, length: int = WINDOW_LENGTH) -> tuple[SequenceModel, DataFrame]:
+    """Train a sequence model, without class weights, on turn windows that have a ``split``."""
     return train_sequence_model(windows.withColumn("weight", F.lit(1.0)), WINDOW_FEATURES, length, WINDOW_SCHEDULE)
 
 

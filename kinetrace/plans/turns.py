@@ -1,22 +1,12 @@
 """Jobs that label and profile turns in an archive of urban recordings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from kinetrace.operators import profiling, turns
-from kinetrace.schemas import URBAN_SCHEMA
+from kinetrace.schemas import LABELLED_SCHEMA
 from kinetrace.sources.storage import stored
 from kinetrace.sources.tables import Paths, read_table, read_urban_tracks, write_csv_tables
 
-LABELLED_SCHEMA = StructType(
-    [
-        *URBAN_SCHEMA.fields,
-        StructField("heading_change", DoubleType()),
-        StructField("turn_label", StringType()),
-        StructField("turn_binary", IntegerType()),
-    ]
-)
-
 
 def label_turns(
     spark: SparkSession,

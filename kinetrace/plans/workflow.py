@@ -8,19 +8,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kinetrace.models.store import load_sequence_model, save_model
 from kinetrace.operators.features import TURN_FEATURES
 from kinetrace.operators.scaling import Scaler
 from kinetrace.operators.sequences import WINDOW_LENGTH
 from kinetrace.operators.splits import TEST, TRAIN, in_split
-from kinetrace.operators.tracks import along_tracks, numbered_rows
+from kinetrace.operators.tracks import DELIVERED_TRACKS, along_tracks, numbered_rows
 from kinetrace.operators.weights import balanced_weights, count_classes
-from kinetrace.plans.features import engineer_imported_features, read_engineered
+from kinetrace.plans.features import engineer_saved_tables, read_engineered
 from kinetrace.plans.ingest import import_track_files
 from kinetrace.plans.turn_models import ENGINEERED_SCHEDULE, hold_out_validation, train_on_tracks
 from kinetrace.session import run_together
-from kinetrace.sources.deliveries import DELIVERED_TRACKS
 from kinetrace.sources.storage import is_complete, scratch_path, stored
 from kinetrace.sources.tables import Paths, read_csv, small_table, write_csv, write_parquet
 from kinetrace.streaming.batches import read_batches
@@ -71,11 +71,11 @@ def _write_progress(spark: SparkSession, output_path: str, n_finished: int) -> N
 
 def _engineer(spark: SparkSession, output_path: str) -> None:
     processed = f"{output_path}/processed"
-    engineer_imported_features(spark, f"{processed}/{TRAIN}", f"{processed}/{TEST}", f"{output_path}/engineered")
+    engineer_saved_tables(spark, f"{processed}/{TRAIN}", f"{processed}/{TEST}", f"{output_path}/engineered")
 
 
 def _train(spark: SparkSession, output_path: str) -> None:
-    rows = read_engineered(spark, f"{output_path}/engineered", DELIVERED_TRACKS, [TRAIN])
+    rows = stored(read_engineered(spark, f"{output_path}/engineered", DELIVERED_TRACKS, [TRAIN]), "engineered")
     rows = hold_out_validation(rows.withColumnRenamed("turn_binary", "label"), DELIVERED_TRACKS)
     weights = balanced_weights(count_classes(rows))
     model, history = train_on_tracks(rows, TURN_FEATURES, weights, ENGINEERED_SCHEDULE, DELIVERED_TRACKS)
@@ -95,7 +95,7 @@ def _monitor(spark: SparkSession, output_path: str) -> None:
     rows = stored(_numbered(spark, output_path, TEST), "test-rows")
     running = scratch_path(spark, "monitor")
 
-    def start(inbox: str):
+    def start(inbox: str) -> StreamingQuery:
         feed = watch_folder(spark, inbox, rows.schema)
         return monitor_engineered_rows(model, feed, DELIVERED_TRACKS.key, "row_no", running, interval=None)
 

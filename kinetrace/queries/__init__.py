@@ -4,3 +4,16 @@ Each takes a session and that folder and returns a DataFrame; what a job writes
 scratch folder. The ``*_SQL`` constant beside a query states its result in plain DuckDB SQL over
 views of the same tables, and the tests hold the query to it.
 """
+
+TOPICS = (
+    "deliveries",
+    "evaluation",
+    "features",
+    "frames",
+    "highway",
+    "live",
+    "profiling",
+    "stops",
+    "turn_models",
+    "turns",
+)

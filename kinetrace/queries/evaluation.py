@@ -14,9 +14,10 @@ def _binary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.usable_binary_scores(read_binary_scores(spark, table_path(data_dir, "binary_scores")))
 
 
+# DuckDB may settle the range test from Parquet statistics, which overlook NaN.
 _BINARY = """
 SELECT DISTINCT *, (score > 0.5)::INT AS prediction, if(true_label = 1, score, 1 - score) AS p
-FROM binary_scores WHERE true_label IN (0, 1) AND score BETWEEN 0 AND 1
+FROM binary_scores WHERE true_label IN (0, 1) AND score BETWEEN 0 AND 1 AND NOT isnan(score)
 """
 
 

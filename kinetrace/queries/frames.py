@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kinetrace.operators import cleaning, splits
-from kinetrace.operators.ordering import rank_rows
+from kinetrace.operators.ordering import number_rows
 from kinetrace.operators.sequences import WINDOW_LENGTH
-from kinetrace.operators.tracks import along_tracks
 from kinetrace.plans import ingest
 from kinetrace.queries.sql_parts import DISTINCT_FRAMES, FRAME, TRACK, each
 from kinetrace.queries.tables import urban_path, urban_tracks
 from kinetrace.schemas import FRAME_KEY, TRACK_KEY, URBAN_MEASURES, URBAN_SCHEMA
-from kinetrace.sources.storage import scratch_path, stored
+from kinetrace.sources.storage import scratch_path
 
 
 def snapshot_urban_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +42,8 @@ DROP_SHORT_TRACKS_SQL = f"SELECT * FROM ({DISTINCT_FRAMES}) QUALIFY count(*) OVE
 
 def order_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row, repeats included, with its position in recording, track and frame order."""
-    ranking = rank_rows(urban_tracks(spark, data_dir), FRAME_KEY)
-    return ranking.numbered_copies("row_position").select("row_position", *URBAN_SCHEMA.names)
+    numbered = number_rows(urban_tracks(spark, data_dir), FRAME_KEY, "row_position")
+    return numbered.select("row_position", *URBAN_SCHEMA.names)
 
 
 ORDER_FRAMES_SQL = f"SELECT row_number() OVER (ORDER BY {FRAME}) - 1 AS row_position, * FROM urban_tracks"
@@ -52,9 +51,8 @@ ORDER_FRAMES_SQL = f"SELECT row_number() OVER (ORDER BY {FRAME}) - 1 AS row_posi
 
 def slice_frames(spark: SparkSession, data_dir: str, start: int | None = None, end: int | None = None) -> DataFrame:
     """The distinct frames at a range of positions, by default the last fifth."""
-    ranking = rank_rows(stored(along_tracks(urban_tracks(spark, data_dir)), "distinct-frames"), FRAME_KEY)
-    start = splits.n_kept(ranking.n_rows) if start is None else start
-    return ranking.numbered("row_position", start, end).select("row_position", *URBAN_SCHEMA.names)
+    sliced = splits.slice_rows(urban_tracks(spark, data_dir), FRAME_KEY, start, end)
+    return sliced.select("row_position", *URBAN_SCHEMA.names)
 
 
 SLICE_FRAMES_SQL = f"""
@@ -65,7 +63,7 @@ QUALIFY row_position >= 4 * count(*) OVER () // 5
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct frames in time order, split into 64% train, 16% validation and 20% test."""
-    keys = stored(urban_tracks(spark, data_dir).select(*FRAME_KEY).distinct(), "frame-keys")
+    keys = urban_tracks(spark, data_dir).select(*FRAME_KEY).distinct()
     return splits.numbered_split(keys, splits.TIME_ORDER, validation_share=splits.HELD_OUT_SHARE)
 
 

@@ -1,9 +1,8 @@
 """Queries on highway recordings: cleaning, lane-change labels, vehicle sequences and classifiers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kinetrace.functions.arrays import one_hot, pad_sequence
+from kinetrace.functions.arrays import one_hot
 from kinetrace.operators import cleaning, lanes
 from kinetrace.operators.scaling import fit_minmax_scaler
 from kinetrace.plans import highway as jobs
@@ -51,7 +50,8 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     highway = highway_tracks(spark, data_dir)
     # Repeats cannot move an extreme, so the fit skips the shuffle that removes them.
     scaler = fit_minmax_scaler(cleaning.fill_missing(highway), HIGHWAY_RATES)
-    return scaler.transform(cleaning.distinct_filled_rows(highway)).select(*FRAME_KEY, *HIGHWAY_RATES)
+    rates = cleaning.distinct_filled_rows(highway).select(*FRAME_KEY, *HIGHWAY_RATES)
+    return scaler.transform(cleaning.blank_non_finite(rates, HIGHWAY_RATES))
 
 
 MINMAX_SCALE_SQL = f"""
@@ -63,12 +63,7 @@ FROM (SELECT {FRAME}, {each("CASE WHEN isfinite(#) THEN # END AS #", HIGHWAY_RAT
 
 def lane_change_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's first and last lane, and whether it kept its lane (0), moved left (1) or right (2)."""
-    vehicles = highway_tracks(spark, data_dir).groupBy(*TRACK_KEY)
-    return vehicles.agg(
-        lanes.first_lane().alias("first_lane"),
-        lanes.last_lane().alias("last_lane"),
-        lanes.change_direction().alias("lane_change"),
-    )
+    return lanes.lane_directions(highway_tracks(spark, data_dir))
 
 
 LANE_CHANGE_DIRECTION_SQL = f"""
@@ -84,8 +79,7 @@ FROM highway_tracks GROUP BY {TRACK}
 
 def lane_change_any(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's number of lanes, and whether that is more than one."""
-    used = highway_tracks(spark, data_dir).select(*TRACK_KEY, "lane_id").distinct()
-    return used.groupBy(*TRACK_KEY).agg(F.count("lane_id").alias("n_lanes"), lanes.any_change().alias("lane_change"))
+    return lanes.lane_changers(highway_tracks(spark, data_dir))
 
 
 LANE_CHANGE_ANY_SQL = f"""
@@ -96,8 +90,8 @@ FROM highway_tracks GROUP BY {TRACK}
 
 def lane_labelled_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's motion with its vehicle's lane-change direction."""
-    labelled = lanes.label_frames(highway_tracks(spark, data_dir), lanes.change_direction())
-    return labelled.select(*FRAME_KEY, *HIGHWAY_MOTION, "lane_change")
+    highway = highway_tracks(spark, data_dir)
+    return lanes.label_frames(highway, lanes.lane_directions(highway))
 
 
 LANE_LABELLED_FRAMES_SQL = f"""
@@ -126,7 +120,8 @@ SHARED_MERGED_IDS_SQL = f"SELECT merged_id, count(*) AS n_vehicles FROM ({_REGIS
 
 def track_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's motion as one sequence, with its binary lane-change label."""
-    return lanes.vehicle_sequences(highway_tracks(spark, data_dir), lanes.any_change())
+    highway = highway_tracks(spark, data_dir)
+    return lanes.label_vehicles(lanes.vehicle_sequences(highway), lanes.lane_changers(highway))
 
 
 _SEQUENCES = f"""
@@ -144,14 +139,8 @@ SELECT {TRACK}, n_frames, features, lane_change AS label FROM ({_SEQUENCES}) JOI
 def padded_track_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's motion padded with zeros to the longest vehicle's, with its one-hot direction."""
     highway = highway_tracks(spark, data_dir)
-    lengths = highway.groupBy(*TRACK_KEY).agg(F.count_distinct("frame").alias("n_frames"))
-    longest = lengths.agg(F.max("n_frames")).first()[0] or 0
-    return lanes.vehicle_sequences(highway, lanes.change_direction()).select(
-        *TRACK_KEY,
-        "n_frames",
-        pad_sequence("features", longest, len(HIGHWAY_MOTION)).alias("features"),
-        one_hot("label", lanes.N_DIRECTIONS).alias("one_hot"),
-    )
+    vehicles = lanes.label_vehicles(lanes.padded_sequences(highway), lanes.lane_directions(highway))
+    return vehicles.withColumn("one_hot", one_hot("label", lanes.N_DIRECTIONS)).drop("label")
 
 
 PADDED_TRACK_TENSORS_SQL = f"""

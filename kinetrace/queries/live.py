@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kinetrace.queries.sql_parts import ALONG_TRACK, FRAME, TRACK, TURN_LABEL, finite
 from kinetrace.queries.tables import table_path
-from kinetrace.schemas import LIVE_SCHEMA
+from kinetrace.schemas import ARRIVAL_ORDER, LIVE_SCHEMA
 from kinetrace.sources.storage import scratch_path
 from kinetrace.sources.tables import read_table
-from kinetrace.streaming import latest, monitor, turns
+from kinetrace.streaming import history, latest, monitor, turns
 from kinetrace.streaming.batches import read_batches
-from kinetrace.streaming.feeds import ARRIVAL_ORDER, replay
+from kinetrace.streaming.feeds import replay
 
 
 def _play(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *model_path: str) -> str:
@@ -79,5 +79,5 @@ def monitor_turn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_poll_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored turn detector's running confusion counts and accuracy at every five-second poll."""
-    output = _play(spark, data_dir, monitor.monitor_poll_history, table_path(data_dir, "turn_model_weights"))
-    return spark.read.parquet(f"{output}/history")
+    output = _play(spark, data_dir, history.monitor_poll_history, table_path(data_dir, "turn_model_weights"))
+    return history.read_poll_history(spark, output)

@@ -1,7 +1,5 @@
 """Queries that profile the urban frames and their turn labels."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kinetrace.operators import profiling
@@ -17,10 +15,6 @@ _LABEL_COUNTS = each("count(*) FILTER (turn_label = '#') AS #", TURN_LABELS)
 _WITH_LABELLED = f"WITH labelled AS MATERIALIZED ({LABELLED_FRAMES})"
 
 
-def _stored_labels(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    return stored(label_turns(urban_tracks(spark, data_dir)).select("turn_label", *columns), "labelled")
-
-
 def recording_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and tracks of each recording and of all together."""
     return profiling.recording_overview(urban_tracks(spark, data_dir))
@@ -134,7 +128,8 @@ GROUP BY column_name
 def histograms_by_turn_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames per turn label in equal-width bins of heading change and of seven motion measures."""
     bins = {"heading_change": profiling.HEADING_CHANGE_BINS} | dict.fromkeys(MAP_MOTION)
-    return profiling.histograms_by_label(_stored_labels(spark, data_dir, list(bins)), bins)
+    labelled = label_turns(urban_tracks(spark, data_dir)).select("turn_label", *bins)
+    return profiling.histograms_by_label(stored(labelled, "labelled"), bins)
 
 
 HISTOGRAMS_BY_TURN_LABEL_SQL = f"""
@@ -153,7 +148,7 @@ FROM binned GROUP BY ALL
 
 def turn_labels_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn labels counted in twenty time bins of about equal row count."""
-    return profiling.labels_over_time(_stored_labels(spark, data_dir, ["frame"]))
+    return profiling.labels_over_time(label_turns(urban_tracks(spark, data_dir)))
 
 
 TURN_LABELS_OVER_TIME_SQL = f"""
@@ -171,7 +166,7 @@ FROM bins LEFT JOIN labelled ON (frame > lower_edge OR bin = 0) AND frame <= upp
 
 def turn_labels_over_time_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn labels counted exactly in twenty time bins whose edges are approximate."""
-    return profiling.labels_over_time(_stored_labels(spark, data_dir, ["frame"]), exact=False)
+    return profiling.labels_over_time(label_turns(urban_tracks(spark, data_dir)), exact=False)
 
 
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:

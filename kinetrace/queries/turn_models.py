@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinetrace.plans import scoring
 from kinetrace.plans import turn_models as jobs
 from kinetrace.queries.tables import table_path, urban_path
 from kinetrace.sources.storage import scratch_path
@@ -30,9 +31,9 @@ def turn_window_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_reloaded_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows of the received frames, scored by a model trained on the archive, saved and reloaded."""
     live = table_path(data_dir, "live_frames")
-    return jobs.score_with_reloaded_model(spark, urban_path(data_dir), live, scratch_path(spark, "reloaded-model"))
+    return scoring.score_with_reloaded_model(spark, urban_path(data_dir), live, scratch_path(spark, "reloaded-model"))
 
 
 def score_turn_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window of the archive, scored by the turn detector whose weights the data folder holds."""
-    return jobs.score_turn_windows(spark, table_path(data_dir, "turn_model_weights"), urban_path(data_dir))
+    return scoring.score_turn_windows(spark, table_path(data_dir, "turn_model_weights"), urban_path(data_dir))

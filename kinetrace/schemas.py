@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     ArrayType,
     DataType,
     DoubleType,
+    FloatType,
     IntegerType,
     LongType,
     StringType,
@@ -14,6 +15,7 @@ from pyspark.sql.types import (
 
 TRACK_KEY = ("recording_id", "track_id")
 FRAME_KEY = (*TRACK_KEY, "frame")
+ARRIVAL_ORDER = ("received_at", "message_id")
 
 URBAN_MOTION = (
     "x_center",
@@ -48,10 +50,21 @@ def _fields(data_type: DataType, *names: str) -> list[StructField]:
     return [StructField(name, data_type) for name in names]
 
 
-URBAN_SCHEMA = StructType(
-    _fields(LongType(), *TRACK_KEY)
-    + _fields(IntegerType(), "frame", "track_lifetime")
-    + _fields(DoubleType(), *URBAN_MEASURES)
+_URBAN_COUNTERS = _fields(LongType(), *TRACK_KEY) + _fields(IntegerType(), "frame", "track_lifetime")
+_TURN_LABEL = _fields(StringType(), "turn_label") + _fields(IntegerType(), "turn_binary")
+
+URBAN_SCHEMA = StructType(_URBAN_COUNTERS + _fields(DoubleType(), *URBAN_MEASURES))
+
+# Urban frames as the turn-labelling job saves them.
+LABELLED_SCHEMA = StructType(URBAN_SCHEMA.fields + _fields(DoubleType(), "heading_change") + _TURN_LABEL)
+
+# Delivered records as the import job saves them.
+IMPORTED_SCHEMA = StructType(
+    [StructField("file_name", StringType()), StructField("line_no", LongType()), StructField("file_id", StringType())]
+    + _URBAN_COUNTERS
+    + _fields(FloatType(), *URBAN_MEASURES, "heading_change")
+    + _TURN_LABEL
+    + _fields(StringType(), "split")
 )
 
 HIGHWAY_SCHEMA = StructType(

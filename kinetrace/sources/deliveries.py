@@ -10,21 +10,17 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import LongType, StructField
 
-from kinetrace.functions.text import csv_fields, is_blank, is_integer, is_measure, parse_measure, parse_whole_number
+from kinetrace.functions import text
 from kinetrace.operators.skew import attach
-from kinetrace.operators.tracks import TrackSpec
-from kinetrace.schemas import TRACK_KEY, URBAN_MEASURES, URBAN_SCHEMA, header_name
+from kinetrace.schemas import URBAN_MEASURES, URBAN_SCHEMA, header_name
 from kinetrace.sources.storage import stored
 
 OK, EMPTY, BAD_HEADER, BAD_RECORD = "ok", "empty", "bad_header", "bad_record"
 
 REQUIRED_HEADERS = ("recordingId", "trackId", "frame", "trackLifetime", "heading")
 
-# A recording can be delivered twice and a record can repeat, and both stay apart.
-DELIVERED_TRACKS = TrackSpec(key=("file_name", *TRACK_KEY), order=("frame", "line_no"))
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -62,12 +58,11 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     layouts = _layouts(lines)
     absent = F.array_repeat(F.lit(""), F.col("n_fields") - F.size("fields"))
     own_fields = F.slice(F.concat("fields", absent), 1, F.col("n_fields"))
-    values = _records(lines, layouts).select("file_name", F.posexplode(own_fields).alias("place", "text"))
-    text = F.col("text")
-    seen = values.groupBy("file_name", "place").agg(
-        F.when(F.bool_and(is_integer(text)), "bigint").when(F.bool_and(is_measure(text)), "double").alias("kind"),
-        F.count_if(is_blank(text)).alias("n_missing"),
-    )
+    values = _records(lines, layouts).select("file_name", F.posexplode(own_fields).alias("place", "field"))
+    field = F.col("field")
+    kind = F.when(F.bool_and(text.is_integer(field)), "bigint").when(F.bool_and(text.is_measure(field)), "double")
+    n_missing = F.count_if(text.is_blank(field))
+    seen = values.groupBy("file_name", "place").agg(kind.alias("kind"), n_missing.alias("n_missing"))
     columns = layouts.select("file_name", F.posexplode("header").alias("place", "column_name"))
     return columns.join(seen, ["file_name", "place"], "left").select(
         "file_name",
@@ -85,7 +80,7 @@ def _layouts(lines: DataFrame) -> DataFrame:
         F.min(filled_line_no).alias("header_line"), F.min_by("line_text", filled_line_no).alias("header")
     )
     places = F.array([F.array_position("header", header_name(name)).cast("int") - 1 for name in URBAN_SCHEMA.names])
-    headers = firsts.withColumn("header", csv_fields(F.col("header")))
+    headers = firsts.withColumn("header", text.csv_fields(F.col("header")))
     return stored(headers.withColumns({"n_fields": F.size("header"), "places": places}), "layouts")
 
 
@@ -95,23 +90,25 @@ def _records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     records = attach(lines.where(F.col("line_text") != ""), lookup, ["file_name"])
     records = records.where(F.col("line_no") > F.col("header_line"))
     texts = {name: F.get("fields", F.col("places")[number]) for number, name in enumerate(URBAN_SCHEMA.names)}
-    return records.withColumn("fields", csv_fields(F.col("line_text"))).withColumns(texts)
+    return records.withColumn("fields", text.csv_fields(F.col("line_text"))).withColumns(texts)
 
 
 def _value(field: StructField) -> Column:
-    text = F.col(field.name)
-    return parse_measure(text) if field.name in URBAN_MEASURES else parse_whole_number(text).try_cast(field.dataType)
+    parse = text.parse_measure if field.name in URBAN_MEASURES else text.parse_whole_number
+    return parse(F.col(field.name)).try_cast(field.dataType)
+
+
+def _is_valid(field: StructField) -> Column:
+    if field.name in URBAN_MEASURES:
+        return text.is_measure(F.col(field.name))
+    return text.is_whole_number(F.col(field.name), bits=64 if field.dataType == LongType() else 32)
 
 
 def _judge(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     header_checks = [F.array_contains("header", name) for name in REQUIRED_HEADERS]
     has_sound_header = reduce(and_, header_checks, F.size(F.array_distinct("header")) == F.col("n_fields"))
 
-    value_checks = [
-        is_measure(F.col(field.name)) if field.name in URBAN_MEASURES else _value(field).isNotNull()
-        for field in URBAN_SCHEMA
-    ]
-    is_sound = reduce(and_, value_checks, F.size("fields") <= F.col("n_fields"))
+    is_sound = reduce(and_, map(_is_valid, URBAN_SCHEMA), F.size("fields") <= F.col("n_fields"))
     findings = _records(lines, layouts).groupBy("file_name").agg(
         F.count("*").alias("n_records"), F.min(F.when(~is_sound, F.col("line_no"))).alias("first_bad_line")
     )

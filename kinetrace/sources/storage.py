@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,13 +50,23 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def _shared_folder(spark: SparkSession) -> str:
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """One temporary folder per process, which Python removes on exit."""
+    return tempfile.TemporaryDirectory(prefix="kinetrace-", ignore_cleanup_errors=True)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints, made known to its Spark context if need be.
+
+    Only a local session may leave it unset, and then gets a temporary folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="kinetrace-")
+        folder = _local_folder().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -63,7 +74,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path in the shared folder."""
-    return f"{_scope.get() or _shared_folder(spark)}/kinetrace-{name}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or shared_folder(spark)}/kinetrace-{name}-{uuid.uuid4().hex}"
 
 
 @contextmanager

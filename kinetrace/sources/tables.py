@@ -47,14 +47,27 @@ def read_table(spark: SparkSession, paths: Paths, schema: StructType) -> DataFra
     CSV files under one path must share a header, or the read fails; give other layouts
     as further paths. Files without a recording column take the first number in their name.
     """
-    tables = []
-    for path in [paths] if isinstance(paths, str) else paths:
-        if path.endswith(".csv") or exists(spark, f"{path}/*.csv"):
-            text = spark.read.csv(path, enforceSchema=False, pathGlobFilter="*.csv", **_CSV_DIALECT)
-            tables.append(text.select([_bind(field, text.columns).alias(field.name) for field in schema]))
-        else:
-            tables.append(spark.read.schema(schema).parquet(path))
-    return union_recordings(tables)
+
+    def read(path: str) -> DataFrame:
+        if not _is_csv(spark, path):
+            return spark.read.schema(schema).parquet(path)
+        text = _read_csv_text(spark, path)
+        return text.select([_bind(field, text.columns).alias(field.name) for field in schema])
+
+    return union_recordings(map(read, [paths] if isinstance(paths, str) else paths))
+
+
+def column_names(spark: SparkSession, path: str) -> list[str]:
+    """The columns of a Parquet table, or the header of CSV files."""
+    return (_read_csv_text(spark, path) if _is_csv(spark, path) else spark.read.parquet(path)).columns
+
+
+def _is_csv(spark: SparkSession, path: str) -> bool:
+    return path.endswith(".csv") or exists(spark, f"{path}/*.csv") or exists(spark, f"{path}/recording=*/*.csv")
+
+
+def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.csv(path, enforceSchema=False, pathGlobFilter="*.csv", **_CSV_DIALECT)
 
 
 def _bind(field: StructField, header: Sequence[str]) -> Column:

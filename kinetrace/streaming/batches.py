@@ -1,7 +1,7 @@
-"""Running a stream batch by batch into tables, exactly once.
+"""Running a stream batch by batch into Parquet tables, exactly once.
 
-Spark hands a batch over again if it stopped before recording it as done. Every batch therefore
-writes to a subfolder of its own, and a second attempt simply replaces the first.
+Spark hands a batch over again if it stopped before recording it as done. So every write here
+gives the same result however often it is repeated, and wherever an earlier attempt broke off.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,8 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from kinetrace.sources.storage import cached, scratch_scope
+from kinetrace.sources.storage import cached, exists, is_complete, make_folder, scratch_scope
 from kinetrace.sources.tables import write_parquet
 
 POLL_SECONDS = 5.0
@@ -34,7 +35,7 @@ def start_batches(stream: DataFrame, handle: BatchHandler, output_path: str, int
 
 
 def append_batch(rows: DataFrame, table_path: str, batch_id: int) -> DataFrame:
-    """Add one batch's rows to a table, and return them as stored."""
+    """Add one batch's rows to a table, in a subfolder of their own, and return them as stored."""
     return write_parquet(rows, f"{table_path}/batch={batch_id}")
 
 
@@ -46,8 +47,30 @@ def read_batches(spark: SparkSession, table_path: str) -> DataFrame:
 def add_to_totals(counts: DataFrame, key: Sequence[str], totals_path: str, batch_id: int) -> DataFrame:
     """The sums per key of a batch's counts and all earlier ones. Only the previous totals are read."""
     if batch_id > 0:
-        counts = counts.unionByName(
-            counts.sparkSession.read.schema(counts.schema).parquet(f"{totals_path}/batch={batch_id - 1}")
-        )
+        previous = counts.sparkSession.read.schema(counts.schema).parquet(f"{totals_path}/batch={batch_id - 1}")
+        counts = counts.unionByName(previous)
     sums = [F.sum(name).alias(name) for name in counts.columns if name not in key]
     return append_batch(counts.groupBy(*key).agg(*sums), totals_path, batch_id)
+
+
+def read_partitioned(spark: SparkSession, table_path: str, schema: StructType | str) -> DataFrame:
+    """A table that ``replace_partitions`` keeps. It has no rows before the first batch."""
+    make_folder(spark, table_path)
+    return spark.read.schema(schema).parquet(table_path)
+
+
+def replace_partitions(rows: DataFrame, partition: str, table_path: str, batch_id: int) -> None:
+    """Make ``rows``, which may be computed from the table itself, the new content of the partitions they fall in.
+
+    They are first written to ``<table_path>-pending``. If the job stops while they replace the old
+    partitions, the repeated batch finds them there, so nothing is lost or merged twice.
+    """
+    spark, pending = rows.sparkSession, f"{table_path}-pending"
+    staged_path = f"{pending}/batch={batch_id}"
+    if not (is_complete(spark, pending) and exists(spark, staged_path)):
+        writer = rows.withColumn("batch", F.lit(batch_id)).write.partitionBy("batch")
+        writer.option("partitionOverwriteMode", "static").parquet(pending, mode="overwrite")
+    if exists(spark, staged_path):
+        staged = spark.read.schema(rows.schema).parquet(staged_path)
+        writer = staged.hint("rebalance", partition).write.partitionBy(partition)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(table_path, mode="overwrite")

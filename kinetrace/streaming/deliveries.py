@@ -9,6 +9,7 @@ from kinetrace.session import run_together
 from kinetrace.sources.deliveries import load_delivery
 from kinetrace.sources.lines import LINE_SCHEMA, TRACK_FILES, matching_files, number_lines, with_origin
 from kinetrace.sources.storage import empty_files
+from kinetrace.sources.tables import small_table
 from kinetrace.streaming.batches import POLL_SECONDS, append_batch, read_batches, start_batches
 
 
@@ -36,7 +37,8 @@ def stream_track_files(
 
     def load_scanned(scanned: DataFrame, batch_id: int) -> None:
         # A file of no bytes starts a batch but adds no row to it.
-        load(number_lines(scanned, empty_files(spark, f"{input_path}/{pattern}")), batch_id)
+        empty = empty_files(spark, f"{input_path}/{pattern}")
+        load(number_lines(scanned, _not_yet_reported(spark, empty, output_path, batch_id)), batch_id)
 
     if input_path.endswith(".parquet"):
         # Only as a wildcard pattern can a single file be the source of a stream.
@@ -46,9 +48,17 @@ def stream_track_files(
     return start_batches(with_origin(text), load_scanned, output_path, interval)
 
 
+def _not_yet_reported(spark: SparkSession, names: list[str], output_path: str, batch_id: int) -> list[str]:
+    if not names or batch_id == 0:
+        return names
+    earlier = spark.read.parquet(f"{output_path}/verdicts").where(F.col("batch") < batch_id)
+    listed = small_table(spark, [(name,) for name in names], "file_name string")
+    return [row.file_name for row in listed.join(earlier, "file_name", "left_anti").collect()]
+
+
 def loaded_files(spark: SparkSession, output_path: str) -> DataFrame:
     """Every file seen so far, with its status and the rows and tracks that it has in ``records``."""
     tracks = read_batches(spark, f"{output_path}/records").groupBy("file_name", *TRACK_KEY).count()
     loaded = tracks.groupBy("file_name").agg(F.sum("count").alias("n_loaded"), F.count("*").alias("n_tracks"))
-    verdicts = read_batches(spark, f"{output_path}/verdicts").select("file_name", "status").distinct()
+    verdicts = read_batches(spark, f"{output_path}/verdicts").select("file_name", "status")
     return verdicts.join(loaded, "file_name", "left").na.fill(0)

@@ -4,18 +4,19 @@ from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from kinetrace.operators.ordering import range_number
 from kinetrace.sources.storage import exists, make_folder, move, scratch_path
 
-ARRIVAL_ORDER = ("received_at", "message_id")
-
 # Limits on one batch, and with it on what a single busy track can bring to a task.
-MAX_BATCH_BYTES = 512 * 1024 * 1024
+MAX_BATCH_BYTES = 256 * 1024 * 1024
 MAX_INSTALMENT_ROWS = 2_000_000
 
+# Small row groups let many tasks share the single file of an instalment.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 def watch_folder(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """The rows of Parquet or CSV files as they appear below ``path``, oldest file first.
@@ -37,7 +38,7 @@ def watch_folder(spark: SparkSession, path: str, schema: StructType, file_format
 def replay(
     archive: DataFrame, order: Sequence[str], start: Callable[[str], StreamingQuery], min_instalments: int = 2
 ) -> None:
-    """Feed a stored table, in whatever order it lies, to a streaming job in ascending ``order``.
+    """Feed a stored table to a streaming job in ascending ``order``, as when a log is backfilled.
 
     ``start`` is given the folder to watch and must stop once it has caught up. It is started
     again after each instalment and resumes from its checkpoint.
@@ -51,10 +52,10 @@ def replay(
         start(inbox).awaitTermination()
         return
 
-    n_instalments = max(min_instalments, ceil(n_rows / MAX_INSTALMENT_ROWS))
-    dealt = archive.withColumn("instalment", range_number(archive, order, n_instalments, n_rows))
     # One file per instalment, which no batch boundary can cut.
-    dealt.repartition(n_instalments, "instalment").write.partitionBy("instalment").parquet(f"{folder}/waiting")
+    n_instalments = max(min_instalments, ceil(n_rows / MAX_INSTALMENT_ROWS))
+    dealt = archive.repartitionByRange(n_instalments, *order).withColumn("instalment", F.spark_partition_id())
+    dealt.write.partitionBy("instalment").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{folder}/waiting")
     make_folder(spark, inbox)
     for number in range(n_instalments):
         waiting = f"{folder}/waiting/instalment={number}"

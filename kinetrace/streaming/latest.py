@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinetrace.functions.numeric import all_present
+from kinetrace.operators.cleaning import latest_versions
 from kinetrace.schemas import FRAME_KEY, LIVE_SCHEMA, URBAN_SCHEMA
 from kinetrace.session import run_together
-from kinetrace.sources.storage import exists, is_complete, make_folder
-from kinetrace.streaming.batches import POLL_SECONDS, append_batch, start_batches
-from kinetrace.streaming.feeds import ARRIVAL_ORDER, watch_folder
+from kinetrace.streaming.batches import POLL_SECONDS, append_batch, read_partitioned, replace_partitions, start_batches
+from kinetrace.streaming.feeds import watch_folder
 
 MAX_LISTED_RECORDINGS = 10_000
 
@@ -38,36 +38,17 @@ def stream_latest_frames(
     return start_batches(watch_folder(spark, input_path, LIVE_SCHEMA, file_format), handle, output_path, interval)
 
 
-def latest_versions(messages: DataFrame) -> DataFrame:
-    """The last message to arrive for each frame, whole. Messages that lack a key are left out."""
-    details = [name for name in messages.columns if name not in FRAME_KEY]
-    latest = F.max_by(F.struct(*details), F.struct(*ARRIVAL_ORDER)).alias("latest")
-    return messages.where(all_present(FRAME_KEY)).groupBy(*FRAME_KEY).agg(latest).select(*FRAME_KEY, "latest.*")
-
-
 def read_latest_frames(spark: SparkSession, output_path: str) -> DataFrame:
     """The table that ``stream_latest_frames`` keeps below ``output_path``."""
-    table = spark.read.schema(LIVE_SCHEMA).parquet(f"{output_path}/frames")
+    table = read_partitioned(spark, f"{output_path}/frames", LIVE_SCHEMA)
     return table.select(*URBAN_SCHEMA.names, "message_id", "received_at")
 
 
 def upsert_frames(messages: DataFrame, output_path: str, batch_id: int) -> None:
-    """Merge one batch into the table, rewriting only the recordings that it mentions.
-
-    The merged recordings are first written to ``pending``. If the job stops while they replace
-    the old ones, the repeated batch finds them there and nothing is lost.
-    """
-    spark, table, pending = messages.sparkSession, f"{output_path}/frames", f"{output_path}/pending"
-    merged_path = f"{pending}/batch={batch_id}"
-    make_folder(spark, table)
-    if not (is_complete(spark, pending) and exists(spark, merged_path)):
-        current = _of_same_recordings(read_latest_frames(spark, output_path), messages)
-        merged = latest_versions(current.unionByName(messages)).withColumn("batch", F.lit(batch_id))
-        merged.write.partitionBy("batch").option("partitionOverwriteMode", "static").parquet(pending, mode="overwrite")
-    if exists(spark, merged_path):
-        merged = spark.read.schema(LIVE_SCHEMA).parquet(merged_path).hint("rebalance", "recording_id")
-        writer = merged.write.partitionBy("recording_id").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(table, mode="overwrite")
+    """Merge one batch into the table, rewriting only the recordings that it mentions."""
+    current = _of_same_recordings(read_latest_frames(messages.sparkSession, output_path), messages)
+    merged = latest_versions(current.unionByName(messages))
+    replace_partitions(merged, "recording_id", f"{output_path}/frames", batch_id)
 
 
 def _of_same_recordings(table: DataFrame, messages: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from kinetrace.models.sequence import SequenceModel
 from kinetrace.models.store import load_sequence_model
 from kinetrace.operators.metrics import class_metrics, confusion_counts, confusion_matrix, rows_where
-from kinetrace.operators.ordering import running_sum, with_running
 from kinetrace.schemas import LIVE_SCHEMA
 from kinetrace.session import run_together
 from kinetrace.sources.tables import write_parquet
@@ -24,9 +23,6 @@ from kinetrace.streaming.feeds import watch_folder
 from kinetrace.streaming.tracks import TrackFollower
 from kinetrace.streaming.turns import start_scoring
 
-# The cells of a binary confusion matrix as (label, prediction).
-OUTCOMES = {"true_negatives": (0, 0), "false_positives": (0, 1), "false_negatives": (1, 0), "true_positives": (1, 1)}
-
 
 def monitor_turn_model(
     spark: SparkSession,
@@ -41,37 +37,17 @@ def monitor_turn_model(
     """Score a live feed with a saved sequence model and keep a report over everything seen.
 
     Publishes ``report`` and ``confusion_matrix`` after each batch. Does not start without a
-    model. Windows are as long as the model's own unless ``window_length`` says otherwise.
+    model. Windows are as long as the model's own; a recurrent model takes any ``window_length``.
     """
     model = load_sequence_model(spark, model_path)
-    model = replace(model, length=window_length or model.length)
+    if window_length not in (None, model.length):
+        if not model.recurrent:
+            raise ValueError(f"the model at {model_path} only takes windows of {model.length} rows")
+        model = replace(model, length=window_length)
     feed = watch_folder(spark, input_path, LIVE_SCHEMA, file_format)
     return start_scoring(model, feed, partial(_publish_report, output_path), output_path, interval)
 
 
-def monitor_poll_history(
-    spark: SparkSession,
-    model_path: str,
-    input_path: str,
-    output_path: str,
-    *,
-    poll_seconds: float = POLL_SECONDS,
-    file_format: str = "parquet",
-    interval: float | None = POLL_SECONDS,
-) -> StreamingQuery:
-    """Keep ``history``: the running confusion counts and accuracy at every poll that saw a window.
-
-    A window belongs to the first poll after its last row was received, whenever it is processed.
-    """
-    model = load_sequence_model(spark, model_path)
-
-    def handle(scored: DataFrame, batch_id: int) -> None:
-        polls = add_to_totals(outcomes_per_poll(scored, poll_seconds), ["poll_time"], f"{output_path}/polls", batch_id)
-        write_parquet(running_outcomes(polls), f"{output_path}/history")
-
-    return start_scoring(model, watch_folder(spark, input_path, LIVE_SCHEMA, file_format), handle, output_path, interval)
-
-
 def monitor_engineered_rows(
     model: SequenceModel, feed: DataFrame, key: Sequence[str], position: str, output_path: str, interval: float | None
 ) -> StreamingQuery:
@@ -82,7 +58,8 @@ def monitor_engineered_rows(
     follower = TrackFollower([model.windows()], [*model.features, "turn_binary"], key, position, arrival=[position])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        windows = follower.advance(batch).select(*key, position, "features", F.col("turn_binary").alias("label"))
+        label = F.col("turn_binary").cast("int").alias("label")
+        windows = follower.advance(batch).select(*key, position, "features", label)
         _publish_report(output_path, append_batch(model.score(windows), f"{output_path}/scores", batch_id), batch_id)
 
     return start_batches(follower.admit(feed), handle, output_path, interval)
@@ -103,22 +80,3 @@ def binary_report(counts: DataFrame) -> DataFrame:
     line = [rows_where(is_own & (F.col("prediction") == value)).alias(f"predicted_{value}") for value in (0, 1)]
     report = class_metrics(counts, (), *line)
     return report.select("class_label", "support", "predicted_0", "predicted_1", "precision", "recall", "f1")
-
-
-def outcomes_per_poll(scored: DataFrame, poll_seconds: float = POLL_SECONDS) -> DataFrame:
-    """The confusion counts of the windows that each poll would find new."""
-    counts = [
-        F.count_if((F.col("label") == label) & (F.col("prediction") == prediction)).alias(name)
-        for name, (label, prediction) in OUTCOMES.items()
-    ]
-    poll_time = F.window("received_at", f"{poll_seconds} seconds")["end"].alias("poll_time")
-    return scored.select(poll_time, "label", "prediction").groupBy("poll_time").agg(*counts)
-
-
-def running_outcomes(polls: DataFrame) -> DataFrame:
-    """Per poll: its new windows, and the confusion counts and accuracy up to and including it."""
-    total = sum(F.col(name) for name in OUTCOMES)
-    sums = {name: running_sum(name) for name in OUTCOMES}
-    history = with_running(polls.withColumn("n_new", total), [], ["poll_time"], sums)
-    accuracy = (F.col("true_negatives") + F.col("true_positives")) / total
-    return history.select("poll_time", "n_new", *OUTCOMES, accuracy.alias("accuracy"))

@@ -3,12 +3,14 @@
 The state store remembers each track's last few rows. Whenever a track gets new rows, the
 remembered ones are handed on with them, and the batch is then an ordinary set of tracks. So the
 stream runs the very same steps as the batch jobs, and batch boundaries cannot change a result.
+
+Only the admission of a batch's rows is tied to the task that holds their state, and the batch
+size limits how many those are. The steps and any scoring spread a busy track over many tasks.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +19,21 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from kinetrace.functions.numeric import all_present
 from kinetrace.operators.tracks import Step, TrackSpec, along_tracks, total_reach
-from kinetrace.schemas import TRACK_KEY
-from kinetrace.streaming.feeds import ARRIVAL_ORDER
+from kinetrace.schemas import ARRIVAL_ORDER, TRACK_KEY
 
 ACCEPTED, REMEMBERED, LATE, UNKEYED = "accepted", "remembered", "late", "unkeyed"
 
+# Tracks with neighbouring ids share a state entry, because each entry costs a call into Python.
+BUNDLE_BITS = 6
+
 
 @dataclass(frozen=True)
 class TrackFollower:
-    """Applies steps to a stream. They may look back but not ahead, and read only the numeric ``columns``.
+    """Applies steps to a stream. They may look back but not ahead, and read only ``columns``, as doubles.
 
     Rows are taken in ``arrival`` order. A row is accepted if it has its keys and its ``position``
     exceeds all earlier ones of its track, so late, resent and corrected frames are dropped.
+    The last column of ``key`` is an integer.
     """
 
     steps: Sequence[Step]
@@ -39,17 +44,20 @@ class TrackFollower:
 
     def admit(self, feed: DataFrame) -> DataFrame:
         """The stream with each row's ``role``, plus the remembered rows of the tracks that moved on."""
-        feed = feed.select(*dict.fromkeys([*self.key, self.position, *self.arrival, *self.columns]))
-        is_keyed = all_present([*self.key, self.position])
+        values = [F.col(name).cast("double") for name in dict.fromkeys(self.columns)]
+        feed = feed.select(*dict.fromkeys([*self.key, self.position, *self.arrival]), *values)
+        is_keyed = all_present([*self.key, self.position, *self.arrival])
         # Timestamps cross into pandas as integers, where no time zone can shift them.
         clocks = [name for name, kind in feed.dtypes if kind == "timestamp"]
         keyed = feed.where(is_keyed).withColumns({name: F.unix_micros(name) for name in clocks})
 
-        memory = StructType([StructField(f.name, ArrayType(f.dataType)) for f in keyed.schema if f.name not in self.key])
-        update = _admission(self.key, self.position, self.arrival, memory.names, max(total_reach(self.steps), 1))
-        output = keyed.withColumn("role", F.lit(ACCEPTED)).schema
-        judged = keyed.groupBy(*self.key).applyInPandasWithState(
-            update, output, memory, "append", GroupStateTimeout.NoTimeout
+        bundles = keyed.withColumn("bundle", F.shiftright(self.key[-1], BUNDLE_BITS)).groupBy(*self.key[:-1], "bundle")
+        judged = bundles.applyInPandasWithState(
+            self._admission(keyed.columns),
+            outputStructType=keyed.withColumn("role", F.lit(ACCEPTED)).schema,
+            stateStructType=StructType([StructField(field.name, ArrayType(field.dataType)) for field in keyed.schema]),
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
         judged = judged.withColumns({name: F.timestamp_micros(name) for name in clocks})
         return judged.unionByName(feed.where(~is_keyed).withColumn("role", F.lit(UNKEYED)))
@@ -60,33 +68,26 @@ class TrackFollower:
         rows = along_tracks(known, *self.steps, spec=TrackSpec(tuple(self.key), (self.position,)))
         return rows.where(F.col("role") == ACCEPTED).drop("role")
 
+    def _admission(self, columns: list[str]) -> Callable[..., Iterator[pd.DataFrame]]:
+        track, position, arrival = self.key[-1], self.position, list(self.arrival)
+        depth = max(total_reach(self.steps), 1)
+
+        def update(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            rows = fresh = pd.concat(chunks)[columns].sort_values(arrival, ignore_index=True).assign(role=ACCEPTED)
+            if state.exists:
+                remembered = pd.DataFrame(dict(zip(columns, state.get))).assign(role=REMEMBERED)
+                rows = pd.concat([remembered, fresh], ignore_index=True)
+            furthest = rows[[track]].assign(furthest=rows.groupby(track)[position].cummax())
+            is_late = furthest.duplicated()
+            rows.loc[is_late, "role"] = LATE
+
+            latest = rows[~is_late].groupby(track).tail(depth)
+            state.update(tuple(latest[name].tolist() for name in columns))
+            yield rows[rows[track].isin(fresh[track])]
+
+        return update
+
 
 def intake_counts(batch: DataFrame) -> DataFrame:
     """How many of a batch's rows were accepted, and how many were dropped as late or unkeyed."""
     return batch.agg(*[F.count_if(F.col("role") == role).alias(f"n_{role}") for role in (ACCEPTED, LATE, UNKEYED)])
-
-
-def _admission(key: Sequence[str], position: str, arrival: Sequence[str], remembered: Sequence[str], depth: int):
-    def update(track: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        earlier = dict(zip(remembered, state.get)) if state.exists else None
-        leaders = None
-        # Chunks come in no order, but a row that is late among some rows is late among all,
-        # so only the rows still in the lead are held from one chunk to the next.
-        for chunk in chunks:
-            rows = chunk if leaders is None else pd.concat([leaders, chunk])
-            rows = rows.take(np.lexsort([rows[name] for name in reversed(arrival)]))
-            positions = rows[position].to_numpy(np.int64)
-            start = earlier[position][-1] if earlier else positions[0] - 1
-            leads = positions > np.maximum.accumulate(np.append(start, positions[:-1]))
-            if not leads.all():
-                yield rows[~leads].assign(role=LATE)
-            leaders = rows[leads]
-        if leaders.empty:
-            return
-        if earlier:
-            yield pd.DataFrame(dict(zip(key, track)) | earlier | {"role": REMEMBERED})
-        yield leaders.assign(role=ACCEPTED)
-        latest = leaders.tail(depth)
-        state.update(tuple([*(earlier[name] if earlier else ()), *latest[name].tolist()][-depth:] for name in remembered))
-
-    return update
