@@ -96,6 +96,7 @@ OPTION_HELP = {
     "n_trees": "the number of boosted trees",
     "name": "the query's name; a wrong one lists them all",
     "output_path": "the folder below which results are written",
+    "patience": "stop after this many epochs without a lower validation loss",
     "pattern": "names of the files to take; * and ? are wildcards",
     "poll_seconds": "seconds of arrival time that one history row covers",
     "recordings": "process only these recordings",

@@ -21,7 +21,7 @@ def as_column(value: ColumnOrName) -> Column:
 
 def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and infinities. Spark orders NaN above infinity, so one test finds all three."""
-    return F.abs(value) < inf
+    return F.abs(as_column(value).cast("double")) < inf
 
 
 def finite(value: ColumnOrName) -> Column:

@@ -56,7 +56,7 @@ def quantiles(
     value_at = {}
     while cells:
         for cell in filter(is_settled, cells):
-            share = Fraction(cell.position - cell.start, cell.n)
+            share = Fraction(cell.position - cell.start, max(cell.n - 1, 1))
             value_at[cell.column, cell.position] = _between(cell.low, cell.high, share)
         cells = _split_cells(values, [cell for cell in cells if not is_settled(cell)])
 

@@ -6,7 +6,7 @@ from kinetrace.operators import profiling
 from kinetrace.operators.profiling import COMPARED_BY_LABEL, MAP_MOTION, NUMERIC_COLUMNS
 from kinetrace.operators.turns import TURN_LABELS, label_turns
 from kinetrace.plans import turns as jobs
-from kinetrace.queries.sql_parts import LABELLED_FRAMES, TRACK, each, finite, long_values
+from kinetrace.queries.sql_parts import LABELLED_FRAMES, TRACK, each, finite, long_values, with_every_column
 from kinetrace.queries.tables import urban_path, urban_tracks
 from kinetrace.schemas import URBAN_SCHEMA
 from kinetrace.sources.storage import stored
@@ -45,9 +45,10 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _STATISTICS = """avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min, quantile_cont(value, 0.25) AS p25,
     quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75, max(value) AS max"""
+_NUMERIC_VALUES = with_every_column(long_values("urban_tracks", NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 DESCRIBE_COLUMNS_SQL = f"""
 SELECT column_name, count(value) AS n_values, {_STATISTICS}
-FROM (SELECT column_name, {finite(["value"])} FROM ({long_values("urban_tracks", NUMERIC_COLUMNS)}))
+FROM (SELECT column_name, {finite(["value"])} FROM ({_NUMERIC_VALUES}))
 GROUP BY column_name
 """
 
@@ -120,7 +121,7 @@ SELECT column_name, count(value) AS n_values, count(DISTINCT turn_label) FILTER
 FROM (
     SELECT *, avg(value) OVER (PARTITION BY column_name, turn_label) AS group_mean,
         avg(value) OVER (PARTITION BY column_name) AS grand_mean
-    FROM ({_COMPARED}))
+    FROM ({with_every_column(_COMPARED, COMPARED_BY_LABEL)}))
 GROUP BY column_name
 """
 
@@ -174,11 +175,14 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.profile_report(spark, urban_path(data_dir))
 
 
+_PROFILED = (*NUMERIC_COLUMNS, "heading_change")
 PROFILE_REPORT_SQL = f"""
 {_WITH_LABELLED},
-measured AS ({long_values("labelled", [*NUMERIC_COLUMNS, "heading_change"])}),
+measured AS ({long_values("labelled", _PROFILED)}),
 size AS (SELECT count(*) AS n_rows, count(DISTINCT ({TRACK})) AS n_tracks FROM labelled),
-described AS (SELECT column_name, count(value)::DOUBLE AS count, {_STATISTICS} FROM measured GROUP BY column_name)
+described AS (
+    SELECT column_name, count(value)::DOUBLE AS count, {_STATISTICS}
+    FROM ({with_every_column("FROM measured", _PROFILED)}) GROUP BY column_name)
 SELECT 'overview' AS section, '' AS column_name, '' AS turn_label, statistic, value::DOUBLE AS value
 FROM size UNPIVOT (value FOR statistic IN (n_rows, n_tracks))
 UNION ALL SELECT 'describe', column_name, '', statistic, value

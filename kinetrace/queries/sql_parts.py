@@ -29,6 +29,11 @@ def long_values(source: str, columns: Iterable[str], kept: str = "") -> str:
     return each(f"SELECT '#' AS column_name, #::DOUBLE AS value, {kept} FROM {source}", columns, " UNION ALL ")
 
 
+def with_every_column(values: str, columns: Iterable[str]) -> str:
+    """Long values plus one null per column, so that a column without rows still forms a group."""
+    return f"({values}) UNION ALL BY NAME SELECT unnest({list(columns)}) AS column_name"
+
+
 DISTINCT_FRAMES = f"SELECT DISTINCT ON ({FRAME}) * FROM urban_tracks"
 FINITE_FRAMES = f"SELECT * REPLACE ({finite(URBAN_MEASURES)}) FROM ({DISTINCT_FRAMES})"
 LABELLED_FRAMES = f"""

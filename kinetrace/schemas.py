@@ -58,9 +58,14 @@ URBAN_SCHEMA = StructType(_URBAN_COUNTERS + _fields(DoubleType(), *URBAN_MEASURE
 # Urban frames as the turn-labelling job saves them.
 LABELLED_SCHEMA = StructType(URBAN_SCHEMA.fields + _fields(DoubleType(), "heading_change") + _TURN_LABEL)
 
+# The text of delivered files, one row per line.
+_LINE_KEY = _fields(StringType(), "file_name") + _fields(LongType(), "line_no")
+LINE_SCHEMA = StructType(_LINE_KEY + _fields(StringType(), "line_text"))
+
 # Delivered records as the import job saves them.
 IMPORTED_SCHEMA = StructType(
-    [StructField("file_name", StringType()), StructField("line_no", LongType()), StructField("file_id", StringType())]
+    _LINE_KEY
+    + _fields(StringType(), "file_id")
     + _URBAN_COUNTERS
     + _fields(FloatType(), *URBAN_MEASURES, "heading_change")
     + _TURN_LABEL

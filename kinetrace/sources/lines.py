@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinetrace.operators.skew import attach
+from kinetrace.schemas import LINE_SCHEMA
 from kinetrace.sources.storage import stored
 from kinetrace.sources.tables import Paths, small_table
 
 TRACK_FILES = "*tracks.csv"
-LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 
 _GLOB_TO_LIKE = str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_"})
 

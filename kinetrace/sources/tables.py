@@ -163,8 +163,8 @@ def read_snapshot(spark: SparkSession, path: str, recordings: Sequence[int] | No
     return rows.drop("recording")
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few computed values, such as fitted statistics or a learning curve."""
-    schema = StructType.fromDDL(ddl)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

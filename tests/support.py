@@ -1,9 +1,10 @@
 """Comparing results, and building small tables for tests."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -76,8 +77,24 @@ def settings(spark: SparkSession, values: dict[str, object]):
 
 
 def as_if_huge(spark: SparkSession, group_rows: int = 40):
-    """Limits so low that small tables take the routes meant for hot keys and large lookups."""
-    return settings(spark, {GROUP_ROWS_SETTING: group_rows, BROADCAST_ROWS_SETTING: 0})
+    """Limits so low that small tables take the routes meant for hot keys, large lookups and many ranges."""
+    limits = {GROUP_ROWS_SETTING: group_rows, BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    return settings(spark, limits | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
+    """Write text files from their lines, without a final line end, and return the folder."""
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("\n".join(lines))
+    return str(folder)
 
 
 def arrow_rows(rows: Iterable[dict], schema: StructType) -> pa.Table:
@@ -114,3 +131,19 @@ def area_under_roc(scored: pd.DataFrame) -> float:
     positive = (scored["label"] == 1).to_numpy()
     ranks = scored["score"].rank().to_numpy()
     return (ranks[positive].sum() - np.arange(1, positive.sum() + 1).sum()) / positive.sum() / (~positive).sum()
+
+
+def detector_scores(data_dir: str, windows: Sequence) -> np.ndarray:
+    """The recurrent turn detector's output by the textbook LSTM equations, with null inputs as 0."""
+    cells = pq.read_table(f"{data_dir}/turn_model_weights.parquet").to_pandas()
+    w = {name: t.pivot(index="row_no", columns="col_no", values="weight").values for name, t in cells.groupby("tensor_name")}
+
+    def sigmoid(values: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(values, -700, 700)))
+
+    hidden = cell = np.zeros((len(windows), 32))
+    for row in np.nan_to_num(np.array(windows, float)).transpose(1, 0, 2):
+        i, f, g, o = np.hsplit(row @ w["lstm_kernel"] + hidden @ w["lstm_recurrent"] + w["lstm_bias"], 4)
+        cell = sigmoid(f) * cell + sigmoid(i) * np.tanh(g)
+        hidden = sigmoid(o) * np.tanh(cell)
+    return sigmoid(np.maximum(0, hidden @ w["dense_kernel"] + w["dense_bias"]) @ w["out_kernel"] + w["out_bias"])[:, 0]
