@@ -87,7 +87,7 @@ OPTION_HELP = {
     "exact": "search neighbours exactly; switch off for very large minorities",
     "features_path": "where the engineered tables are, or are to be built",
     "file_format": "format of the arriving files: parquet or csv",
-    "input_path": "a Parquet table, or a file, folder or wildcard pattern of CSV files",
+    "input_path": "a Parquet table, or a file, folder or pattern of CSV files; for a stream, the folder to watch",
     "interval": "seconds between polls",
     "labelled": "the input is a table that label_turns saved",
     "live_path": "logged live messages to score",

@@ -151,7 +151,7 @@ def _run_pass(
     totals = _sum_by_name(shards.mapInArrow(on_shard, "name string, values array<double>"))
     train, validation = (_fit(*totals.get(side, (0, 0, 0))) for side in (TRAIN, VALIDATION))
     if rate and train.n_windows:
-        return {name: totals[name].reshape(old.shape) / train.n_windows for name, old in weights.items()}, train, validation
+        weights = {name: totals[name].reshape(old.shape) / train.n_windows for name, old in weights.items()}
     return weights, train, validation
 
 

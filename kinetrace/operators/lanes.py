@@ -11,7 +11,7 @@ from kinetrace.functions.arrays import pad_sequence
 from kinetrace.functions.numeric import finite_or_zero
 from kinetrace.operators.cleaning import blank_non_finite
 from kinetrace.operators.ordering import number_rows
-from kinetrace.operators.skew import attach, take_census
+from kinetrace.operators.skew import attach, find_hot_keys
 from kinetrace.schemas import FRAME_KEY, HIGHWAY_MOTION, TRACK_KEY
 from kinetrace.sources.storage import stored
 
@@ -90,7 +90,7 @@ def vehicle_sequences(highway: DataFrame) -> DataFrame:
     holds no more of a vehicle than its own result row. Models use ``vehicle_profiles`` instead.
     """
     rows = highway.select(*FRAME_KEY, F.array([finite_or_zero(name) for name in HIGHWAY_MOTION]).alias("motion"))
-    if not take_census(rows, TRACK_KEY).is_skewed:
+    if find_hot_keys(rows, TRACK_KEY) is None:
         # One shuffle then serves both aggregations.
         rows = rows.repartition(*TRACK_KEY)
     frames = rows.groupBy(*FRAME_KEY).agg(F.min("motion").alias("motion"))

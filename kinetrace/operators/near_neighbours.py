@@ -51,14 +51,12 @@ def near_neighbours(
     """
     n_points = points.count()
     n_pages = max(n_points // max(page_points, k + 1), 1)
-    probes = F.broadcast(_true_reach(points, n_points, k))
+    probes = _true_reach(points, n_points, k)
     best = None
     for pass_no in range(1, MAX_PASSES + 1):
         found = _search_pages(_paged(points, n_points, n_pages, SEED + pass_no), k)
         best = stored(best_matches(found if best is None else found.unionByName(best), k), "near-matches")
-        is_true = F.col("distance") <= F.col("reach") + _ROUNDING
-        reached = best.join(probes, "id").select(F.inline("matches"), "reach").agg(F.avg(is_true.cast("int"))).first()[0]
-        if reached is None or reached >= recall:
+        if _measured_recall(best, probes) >= recall:
             return neighbour_rows(best)
     return nearest_neighbours(points, k)
 
@@ -80,6 +78,13 @@ def _true_reach(points: DataFrame, n_points: int, k: int) -> DataFrame:
     return stored(nearest.where(F.col("place") <= k + 1).groupBy("id").agg(F.max("distance").alias("reach")), "probes")
 
 
+def _measured_recall(best: DataFrame, probes: DataFrame) -> float:
+    """The share of the probes' matches that lie within their true reach."""
+    probed = best.join(F.broadcast(probes), "id").select(F.inline("matches"), "reach")
+    is_missed = F.col("distance") > F.col("reach") + _ROUNDING
+    return 1 - (probed.agg(F.avg(is_missed.cast("int"))).first()[0] or 0)
+
+
 def _paged(points: DataFrame, n_points: int, n_pages: int, seed: int) -> DataFrame:
     """Add ``page``, cutting the order of addresses into equal parts."""
     pivots = matrix(sample_points(points, n_points, min(2 * n_pages, MAX_PIVOTS), seed)["vector"])
@@ -98,7 +103,8 @@ def _search_pages(paged: DataFrame, k: int) -> DataFrame:
     def search(page: pa.Table) -> pa.Table:
         page = page.sort_by("position")
         vectors = matrix(page["vector"])
-        return pa.table({"id": page["id"], "matches": matches(page["id"], *closest(vectors, vectors, k, skip_self=True))})
+        places, distances = closest(vectors, vectors, k, skip_self=True)
+        return pa.table({"id": page["id"], "matches": matches(page["id"], places, distances)})
 
     schema = paged.select("id", F.lit(None).cast(matches_type(paged)).alias("matches")).schema
     return paged.groupBy("page").applyInArrow(search, schema)

@@ -99,7 +99,9 @@ def _search_other_pages(at_home: DataFrame, members: DataFrame, pages: DataFrame
     return visitors.groupBy(*meeting).cogroup(hosts.groupBy(*meeting)).applyInArrow(search, schema)
 
 
-def _cells_within(vectors: np.ndarray, bounds: np.ndarray, pivots: np.ndarray, home: int, k: int) -> Iterator[np.ndarray]:
+def _cells_within(
+    vectors: np.ndarray, bounds: np.ndarray, pivots: np.ndarray, home: int, k: int
+) -> Iterator[np.ndarray]:
     """For each point of cell ``home``, the cells whose border with it is nearer than the point's bound.
 
     A point that already has ``k`` identical twins has bound 0 and visits nothing.

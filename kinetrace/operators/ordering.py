@@ -19,7 +19,7 @@ RANGE = "_range"
 SAMPLE_KEYS = 20_000
 SAMPLE_MARGIN = 500
 
-_BLOCK = "_block"
+_STRETCH = "_stretch"
 
 
 def _sorted_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
@@ -114,29 +114,29 @@ def with_running(
     group: Sequence[str],
     order: Sequence[str | Column],
     aggregates: Mapping[str, Running],
-    block: Column | None = None,
+    stretch: Column | None = None,
 ) -> DataFrame:
     """Add running aggregates along ``order`` within each group.
 
-    Without ``block`` this is a plain window. For groups too large for one task, ``block`` numbers
-    stretches of the order, and each stretch starts from the totals of those before it. Group
-    columns and blocks must not be null.
+    Without ``stretch`` this is a plain window. For groups too large for one task, ``stretch`` numbers
+    consecutive parts of the order, and each part starts from the totals of those before it. Neither
+    it nor a group column may be null.
     """
 
     def so_far(partition: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
-    if block is None:
+    if stretch is None:
         return rows.withColumns({name: a.aggregate(a.column).over(so_far(group)) for name, a in aggregates.items()})
 
-    part = [*group, _BLOCK]
-    blocked = rows.withColumn(_BLOCK, block)
-    totals = blocked.groupBy(*part).agg(*[a.aggregate(a.column).alias(name) for name, a in aggregates.items()])
-    earlier = Window.partitionBy(*group).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    part = [*group, _STRETCH]
+    cut = rows.withColumn(_STRETCH, stretch)
+    totals = cut.groupBy(*part).agg(*[a.aggregate(a.column).alias(name) for name, a in aggregates.items()])
+    earlier = Window.partitionBy(*group).orderBy(_STRETCH).rowsBetween(Window.unboundedPreceding, -1)
     carried = [a.aggregate(name).over(earlier).alias(f"_before_{name}") for name, a in aggregates.items()]
     results = {
         name: a.combine(F.col(f"_before_{name}"), a.aggregate(a.column).over(so_far(part)))
         for name, a in aggregates.items()
     }
     added = [name for name in aggregates if name not in rows.columns]
-    return blocked.join(totals.select(*part, *carried), part).withColumns(results).select(*rows.columns, *added)
+    return cut.join(totals.select(*part, *carried), part).withColumns(results).select(*rows.columns, *added)

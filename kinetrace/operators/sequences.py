@@ -25,7 +25,9 @@ def _ends_window(row_no: str, length: int, stride: int) -> Column:
     return (start >= 0) & (start % stride == 0)
 
 
-def sliding_windows(features: Sequence[str], length: int = WINDOW_LENGTH, stride: int = 1, *, as_is: bool = False) -> Step:
+def sliding_windows(
+    features: Sequence[str], length: int = WINDOW_LENGTH, stride: int = 1, *, as_is: bool = False
+) -> Step:
     """Keep the rows that end a window, and add its values as ``features``, oldest row first.
 
     Non-finite values become null unless taken ``as_is``. All other columns are those of the last row.

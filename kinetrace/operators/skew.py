@@ -1,7 +1,6 @@
-"""Finding keys with too many rows for one task, and joining around them."""
+"""Finding keys with too many rows for one task, and giving them a route of their own."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,8 @@ GROUP_ROWS_SETTING = "spark.kinetrace.maxGroupRows"
 BROADCAST_ROWS_SETTING = "spark.kinetrace.maxBroadcastRows"
 MAX_HOT_KEYS = 200_000
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The number of rows above which one key is spread over several tasks."""
@@ -23,33 +24,13 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, "500000"))
 
 
-@dataclass(frozen=True)
-class Census:
-    """The oversized keys of a table. ``hot_keys`` is None when it has none."""
-
-    key: tuple[str, ...]
-    hot_keys: DataFrame | None
-
-    @property
-    def is_skewed(self) -> bool:
-        """Whether any key has too many rows for one task."""
-        return self.hot_keys is not None
-
-    def hot(self, rows: DataFrame) -> DataFrame:
-        """The rows of oversized keys, picked without a shuffle."""
-        return rows.join(F.broadcast(self.hot_keys), list(self.key), "left_semi").select(rows.columns)
-
-    def ordinary(self, rows: DataFrame) -> DataFrame:
-        """The rows of all other keys, picked without a shuffle."""
-        return rows.join(F.broadcast(self.hot_keys), list(self.key), "left_anti").select(rows.columns)
-
-    def blocks_of(self, counter: str) -> Column | None:
-        """Stretches of an integer column that are short enough for one task, or None if no key needs them."""
-        return F.floor(F.col(counter) / max_group_rows(self.hot_keys.sparkSession)) if self.is_skewed else None
+def stretch_of(rows: DataFrame, counter: str) -> Column:
+    """Numbers stretches of an integer column that hold few enough distinct values for one task."""
+    return F.floor(F.col(counter) / max_group_rows(rows.sparkSession))
 
 
-def take_census(rows: DataFrame, key: Sequence[str]) -> Census:
-    """Count rows per key in one pre-aggregated pass over the key columns.
+def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The oversized keys, if any, from a pre-aggregated pass over the key columns.
 
     A hot key holds more than ``max_group_rows`` rows and more than 1/``MAX_HOT_KEYS`` of
     the table. So there are fewer than ``MAX_HOT_KEYS`` of them, and they can be broadcast.
@@ -57,8 +38,23 @@ def take_census(rows: DataFrame, key: Sequence[str]) -> Census:
     sizes = rows.groupBy(*key).count()
     n_rows, largest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
     limit = max(max_group_rows(rows.sparkSession), n_rows // MAX_HOT_KEYS)
-    hot_keys = stored(sizes.where(F.col("count") > limit).drop("count"), "hot-keys") if largest > limit else None
-    return Census(tuple(key), hot_keys)
+    return stored(sizes.where(F.col("count") > limit).drop("count"), "hot-keys") if largest > limit else None
+
+
+def _pick(rows: DataFrame, hot_keys: DataFrame, how: str) -> DataFrame:
+    return rows.join(F.broadcast(hot_keys), hot_keys.columns, how).select(rows.columns)
+
+
+def route_by_size(rows: DataFrame, key: Sequence[str], *, ordinary: Transform, hot: Transform) -> DataFrame:
+    """Apply ``hot`` to the rows of oversized keys and ``ordinary`` to all others, and stack the results.
+
+    The two must compute the same thing. Only hot keys pay for being split, and a table without
+    any gets the ordinary plan alone. Looking for them runs a job at once.
+    """
+    hot_keys = find_hot_keys(rows, key)
+    if hot_keys is None:
+        return ordinary(rows)
+    return ordinary(_pick(rows, hot_keys, "left_anti")).unionByName(hot(_pick(rows, hot_keys, "left_semi")))
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -70,8 +66,8 @@ def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "i
     on = list(key)
     if lookup.count() <= max_broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(lookup), on, how)
-    census = take_census(rows, key)
-    if not census.is_skewed:
+    hot_keys = find_hot_keys(rows, key)
+    if hot_keys is None:
         return rows.join(lookup, on, how)
-    in_place = census.hot(rows).join(F.broadcast(census.hot(lookup)), on, how)
-    return census.ordinary(rows).join(lookup, on, how).unionByName(in_place)
+    in_place = _pick(rows, hot_keys, "left_semi").join(F.broadcast(_pick(lookup, hot_keys, "left_semi")), on, how)
+    return _pick(rows, hot_keys, "left_anti").join(lookup, on, how).unionByName(in_place)

@@ -1,12 +1,12 @@
 """Per-frame labels for waiting at a pedestrian, from hand-marked frame spans."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.functions.text import parse_track_id
 from kinetrace.operators.ordering import running_max, with_running
-from kinetrace.operators.skew import Census, attach, take_census
-from kinetrace.operators.tracks import Step, along_tracks
+from kinetrace.operators.skew import attach, route_by_size, stretch_of
+from kinetrace.operators.tracks import Step, along_sections, along_whole_tracks
 from kinetrace.schemas import FRAME_KEY, TRACK_KEY
 from kinetrace.sources.storage import stored
 
@@ -36,47 +36,54 @@ def unusable_entries(annotations: DataFrame, frames: DataFrame | None = None) ->
         .when(F.col("initial_frame").isNull() | F.col("ending_frame").isNull(), "missing_bound")
         .when(F.col("initial_frame") > F.col("ending_frame"), "reversed_bounds")
     )
+    entries = entries.withColumn("problem", problem)
+    faulty = entries.where(F.col("problem").isNotNull())
     if frames is not None:
-        tracks = frames.select(*TRACK_KEY).distinct().withColumn("_is_known", F.lit(True))
-        entries = attach(entries, tracks, TRACK_KEY, "left")
-        problem = problem.when(F.col("_is_known").isNull(), "unknown_track")
-    report = entries.select("recording_id", "entry", "initial_frame", "ending_frame", problem.alias("problem"))
-    return report.where(F.col("problem").isNotNull())
+        tracks = stored(frames.select(*TRACK_KEY).distinct(), "tracks")
+        unknown = attach(entries.where(F.col("problem").isNull()), tracks, TRACK_KEY, "left_anti")
+        faulty = faulty.unionByName(unknown.withColumn("problem", F.lit("unknown_track")))
+    return faulty.select("recording_id", "entry", "initial_frame", "ending_frame", "problem")
 
 
 def label_stops(frames: DataFrame, annotations: DataFrame) -> DataFrame:
     """Every row, repeats included, with ``stopped_before_pedestrian``: 1 inside any span of its track."""
-    return _flag_frames(frames, annotations)[0]
+
+    def by_lookup(events: DataFrame) -> DataFrame:
+        # No sort order can spread the copies of a row, so sweep distinct keys and join back.
+        swept = _sweep(events.select(*FRAME_KEY, "_end").distinct(), stretch_of(events, "frame"))
+        stopped = stored(swept.where(F.col(STOP_FLAG) == 1), "stopped-frames")
+        own_frames = events.where(F.col("_end").isNull()).drop("_end")
+        return attach(own_frames, stopped, FRAME_KEY, "left").na.fill({STOP_FLAG: 0})
+
+    return route_by_size(_events(frames, annotations), TRACK_KEY, ordinary=_sweep, hot=by_lookup)
 
 
 def distinct_stop_frames(frames: DataFrame, annotations: DataFrame, *steps: Step) -> DataFrame:
     """The distinct frames with their stop flag. Labelling and the further steps share one shuffle."""
-    flagged, census = _flag_frames(frames, annotations)
-    return along_tracks(flagged, *steps, census=census)
 
+    def whole(events: DataFrame) -> DataFrame:
+        return along_whole_tracks(_sweep(events), *steps)
+
+    def in_stretches(events: DataFrame) -> DataFrame:
+        swept = _sweep(events.dropDuplicates([*FRAME_KEY, "_end"]), stretch_of(events, "frame"))
+        return along_sections(stored(swept, "long-tracks"), *steps) if steps else swept
 
-def _flag_frames(frames: DataFrame, annotations: DataFrame) -> tuple[DataFrame, Census]:
+    return route_by_size(_events(frames, annotations), TRACK_KEY, ordinary=whole, hot=in_stretches)
+
+
+def _events(frames: DataFrame, annotations: DataFrame) -> DataFrame:
+    """The frames, plus one row at the first frame of every span, which alone has an ``_end``."""
     spans = expand_annotations(annotations).where(F.col("initial_frame") <= F.col("ending_frame"))
     openings = spans.select(*TRACK_KEY, F.col("initial_frame").alias("frame"), F.col("ending_frame").alias("_end"))
-    events = frames.unionByName(openings, allowMissingColumns=True)
-    census = take_census(events, TRACK_KEY)
-    if not census.is_skewed:
-        return _sweep(events, census), census
-
-    # Copies of a row cannot be told apart by any sort order, so sweep distinct keys and join back.
-    keys = stored(events.select(*FRAME_KEY, "_end").distinct(), "stop-events")
-    stopped = stored(_sweep(keys, census).where(F.col(STOP_FLAG) == 1), "stopped-frames")
-    flagged = attach(frames, stopped, FRAME_KEY, "left").na.fill({STOP_FLAG: 0})
-    return flagged.select(*frames.columns, STOP_FLAG), census
+    return frames.unionByName(openings, allowMissingColumns=True)
 
 
-def _sweep(events: DataFrame, census: Census) -> DataFrame:
+def _sweep(events: DataFrame, stretch: Column | None = None) -> DataFrame:
     """Sort span openings in among the frames; a frame is covered if the furthest end so far reaches it.
 
     Unlike a range join, this never pairs each of a track's frames with each of its spans.
     """
     events = events.withColumn("_is_frame", F.col("_end").isNull())
-    furthest = {"_end": running_max("_end")}
-    swept = with_running(events, TRACK_KEY, ["frame", "_is_frame"], furthest, census.blocks_of("frame"))
+    swept = with_running(events, TRACK_KEY, ["frame", "_is_frame"], {"_end": running_max("_end")}, stretch)
     flag = F.when(F.col("_end") >= F.col("frame"), 1).otherwise(0)
     return swept.where("_is_frame").withColumn(STOP_FLAG, flag).drop("_end", "_is_frame")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kinetrace.operators.ordering import number_rows
-from kinetrace.operators.skew import Census, max_group_rows, take_census
+from kinetrace.operators.skew import max_group_rows, route_by_size
 from kinetrace.schemas import TRACK_KEY
 
 ROW_NO = "_row_no"
@@ -65,26 +65,40 @@ def numbered_rows(name: str = "row_no") -> Step:
     return Step(lambda rows, _: rows.withColumn(name, F.col(ROW_NO)))
 
 
-def along_tracks(
-    frames: DataFrame, *steps: Step, spec: TrackSpec = RECORDED_TRACKS, census: Census | None = None
-) -> DataFrame:
+def along_tracks(frames: DataFrame, *steps: Step, spec: TrackSpec = RECORDED_TRACKS) -> DataFrame:
     """Keep one of each set of copies and apply the steps to every track in order.
 
-    Unless given a census, this first runs a job over the key columns to find oversized tracks.
+    This first runs a job over the key columns, to find tracks that are too long for one task.
     """
-    census = census or take_census(frames, spec.key)
-    if not census.is_skewed:
-        window = spec.window()
-        rows = _without_copies(frames, window).withColumn(ROW_NO, F.row_number().over(window).cast("bigint") - 1)
-        return _apply(steps, rows, window).drop(ROW_NO)
-
-    size = max(max_group_rows(frames.sparkSession), total_reach(steps))
-    sections = _overlapping_sections(census.hot(frames), spec, size, total_reach(steps))
-    window = spec.window(_SECTION)
-    rows = _without_copies(census.ordinary(frames).unionByName(sections, allowMissingColumns=True), window)
-    rows = rows.withColumn(ROW_NO, F.coalesce(ROW_NO, F.row_number().over(window) - 1))
-    is_borrowed = F.col(_SECTION).isNotNull() & (F.col(_SECTION) != F.floor(F.col(ROW_NO) / size))
-    return _apply(steps, rows, window).where(~is_borrowed).drop(ROW_NO, _SECTION)
+    return route_by_size(
+        frames,
+        spec.key,
+        ordinary=lambda rows: along_whole_tracks(rows, *steps, spec=spec),
+        hot=lambda rows: along_sections(rows, *steps, spec=spec),
+    )
+
+
+def along_whole_tracks(frames: DataFrame, *steps: Step, spec: TrackSpec = RECORDED_TRACKS) -> DataFrame:
+    """``along_tracks`` for tracks that are known to fit a task."""
+    window = spec.window()
+    # Copies are adjacent once sorted, so dropping them needs no shuffle of its own.
+    is_first = F.rank().over(window) == F.row_number().over(window)
+    rows = frames.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+    rows = rows.withColumn(ROW_NO, F.row_number().over(window).cast("bigint") - 1)
+    return _apply(steps, rows, window).drop(ROW_NO)
+
+
+def along_sections(frames: DataFrame, *steps: Step, spec: TrackSpec = RECORDED_TRACKS) -> DataFrame:
+    """``along_tracks`` for the hot tracks of a table. Rows near a cut are lent to the section beyond it."""
+    distinct = frames.dropDuplicates(spec.row_key)
+    if not steps:
+        return distinct
+    reach, row_no = total_reach(steps), F.col(ROW_NO)
+    size = max(max_group_rows(frames.sparkSession), reach)
+    sections = F.sequence(F.floor(F.greatest(row_no - reach, F.lit(0)) / size), F.floor((row_no + reach) / size))
+    rows = distinct.join(_row_numbers(frames, spec), spec.row_key).withColumn(_SECTION, F.explode(sections))
+    is_own = F.col(_SECTION) == F.floor(row_no / size)
+    return _apply(steps, rows, spec.window(_SECTION)).where(is_own).drop(ROW_NO, _SECTION)
 
 
 def _apply(steps: Sequence[Step], rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -93,18 +107,9 @@ def _apply(steps: Sequence[Step], rows: DataFrame, window: WindowSpec) -> DataFr
     return rows
 
 
-def _without_copies(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    """Copies are adjacent once sorted, so dropping them needs no shuffle of its own."""
-    is_first = F.rank().over(window) == F.row_number().over(window)
-    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
-
-
-def _overlapping_sections(frames: DataFrame, spec: TrackSpec, size: int, reach: int) -> DataFrame:
-    """Number each track's distinct rows, and repeat those near a cut in the section beyond it."""
-    row_no = F.col(ROW_NO)
+def _row_numbers(frames: DataFrame, spec: TrackSpec) -> DataFrame:
+    """The distinct row keys with their ``ROW_NO``, from a sort that all tasks share."""
     keys = number_rows(frames.select(spec.row_key).distinct(), spec.row_key, ROW_NO)
     one_per_hot_track = F.broadcast(keys.groupBy(*spec.key).agg(F.min(ROW_NO).alias("_first")))
-    keys = keys.join(one_per_hot_track, list(spec.key)).withColumn(ROW_NO, row_no - F.col("_first")).drop("_first")
-
-    sections = F.sequence(F.floor(F.greatest(row_no - reach, F.lit(0)) / size), F.floor((row_no + reach) / size))
-    return frames.dropDuplicates(spec.row_key).join(keys, spec.row_key).withColumn(_SECTION, F.explode(sections))
+    row_no = (F.col(ROW_NO) - F.col("_first")).alias(ROW_NO)
+    return keys.join(one_per_hot_track, list(spec.key)).select(*spec.row_key, row_no)

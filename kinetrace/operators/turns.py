@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from kinetrace.functions.numeric import difference, finite, wrap_degrees
 from kinetrace.operators.ordering import running_sum, with_running
-from kinetrace.operators.skew import take_census
-from kinetrace.operators.tracks import RECORDED_TRACKS, Step, TrackSpec, along_tracks
+from kinetrace.operators.skew import route_by_size, stretch_of
+from kinetrace.operators.tracks import (
+    RECORDED_TRACKS,
+    Step,
+    TrackSpec,
+    along_sections,
+    along_tracks,
+    along_whole_tracks,
+)
 
 LEFT, RIGHT, STRAIGHT = "left_turn", "right_turn", "straight"
 TURN_LABELS = (LEFT, RIGHT, STRAIGHT)
@@ -68,10 +75,17 @@ def number_turn_segments(
     frames: DataFrame, threshold: float = TURN_THRESHOLD, spec: TrackSpec = RECORDED_TRACKS
 ) -> DataFrame:
     """Add ``in_turn``, and ``turn_segment`` counting each track's alternating straight and turning runs from 1."""
-    census = take_census(frames, spec.key)
-    rows = along_tracks(frames, heading_change(), turn_labels(threshold), _segment_starts(), spec=spec, census=census)
-    segments = {"turn_segment": running_sum("starts_segment")}
-    rows = with_running(rows, spec.key, spec.order, segments, census.blocks_of(spec.order[0]))
+    steps = heading_change(), turn_labels(threshold), _segment_starts()
+    count = {"turn_segment": running_sum("starts_segment")}
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return with_running(along_whole_tracks(rows, *steps, spec=spec), spec.key, spec.order, count)
+
+    def in_stretches(rows: DataFrame) -> DataFrame:
+        stretch = stretch_of(rows, spec.order[0])
+        return with_running(along_sections(rows, *steps, spec=spec), spec.key, spec.order, count, stretch)
+
+    rows = route_by_size(frames, spec.key, ordinary=whole, hot=in_stretches)
     return rows.withColumn("in_turn", F.col("turn_binary") == 1).drop("starts_segment")
 
 

@@ -96,7 +96,9 @@ def read_engineered(
     return union_recordings(read_csv(spark, f"{path}/{side}", ", ".join(columns)) for side in sides)
 
 
-def scaled_unsmoothed_features(frames: DataFrame, rolling_size: int = features.ROLLING_SIZE) -> tuple[DataFrame, Scaler]:
+def scaled_unsmoothed_features(
+    frames: DataFrame, rolling_size: int = features.ROLLING_SIZE
+) -> tuple[DataFrame, Scaler]:
     """The 21 unsmoothed features, robustly scaled over all rows, with missing values at the median."""
     columns = [*FRAME_KEY, "turn_binary", *features.UNSMOOTHED_FEATURES]
     unscaled = stored(features.unsmoothed_features(frames, rolling_size).select(columns), "features")

@@ -8,12 +8,19 @@ from kinetrace.operators.cleaning import blank_non_finite, single_precision
 from kinetrace.operators.splits import HELD_OUT_SHARE, TEST, TRAIN, in_split, random_split
 from kinetrace.operators.tracks import DELIVERED_TRACKS
 from kinetrace.operators.turns import TURN_THRESHOLD, label_turns
-from kinetrace.schemas import IMPORTED_SCHEMA, URBAN_MEASURES
+from kinetrace.schemas import IMPORTED_SCHEMA
 from kinetrace.session import run_together
 from kinetrace.sources.deliveries import infer_schemas, load_delivery
 from kinetrace.sources.lines import TRACK_FILES, read_lines
 from kinetrace.sources.storage import stored
-from kinetrace.sources.tables import Paths, read_snapshot, read_urban_tracks, write_csv, write_csv_tables, write_snapshot
+from kinetrace.sources.tables import (
+    Paths,
+    read_snapshot,
+    read_urban_tracks,
+    write_csv,
+    write_csv_tables,
+    write_snapshot,
+)
 
 
 def validate_track_files(spark: SparkSession, input_path: Paths, *, pattern: str = TRACK_FILES) -> DataFrame:

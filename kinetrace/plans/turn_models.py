@@ -162,8 +162,9 @@ def turn_leakage_check(
     seen = seen.withColumn("weight", weight_of(positive_weights(count_classes(seen))))
 
     feature_sets = {"without_heading": URBAN_MOTION, "with_heading": (*URBAN_MOTION, *HEADING_FEATURES)}
-    fitted = run_together(spark, *[partial(train_boosted_trees, seen, names, n_trees) for names in feature_sets.values()])
-    tested = _write_scores(dict(zip(feature_sets, fitted)), rows.where(in_split(TEST)), output_path)
+    trainings = [partial(train_boosted_trees, seen, names, n_trees) for names in feature_sets.values()]
+    models = dict(zip(feature_sets, run_together(spark, *trainings)))
+    tested = _write_scores(models, rows.where(in_split(TEST)), output_path)
     write_reports(tested, f"{output_path}/test", "comparison")
     return tested.drop("split").withColumnRenamed("model_name", "feature_set")
 

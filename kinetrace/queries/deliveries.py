@@ -47,12 +47,14 @@ records AS (
 verdicts AS (
     SELECT file_name,
         CASE WHEN header IS NULL THEN 'empty'
-            WHEN list_unique(header) < len(header) OR NOT list_has_all(header, {list(REQUIRED_HEADERS)}) THEN 'bad_header'
+            WHEN list_unique(header) < len(header) OR NOT list_has_all(header, {list(REQUIRED_HEADERS)})
+                THEN 'bad_header'
             WHEN bad_line IS NOT NULL THEN 'bad_record' ELSE 'ok' END AS status,
         coalesce(n, 0) AS n_records, CASE WHEN status = 'bad_record' THEN bad_line END AS first_bad_line
     FROM (SELECT DISTINCT file_name FROM lines)
     LEFT JOIN headers USING (file_name)
-    LEFT JOIN (SELECT file_name, count(*) AS n, min(line_no) FILTER (NOT is_sound) AS bad_line FROM records GROUP BY ALL)
+    LEFT JOIN (
+        SELECT file_name, count(*) AS n, min(line_no) FILTER (NOT is_sound) AS bad_line FROM records GROUP BY ALL)
         USING (file_name)),
 loaded AS (
     SELECT file_name, line_no, split_part(file_name, '.', 1) AS file_id, {", ".join([*_WHOLE_TYPES, *URBAN_MEASURES])}
@@ -85,7 +87,9 @@ INFER_FILE_SCHEMAS_SQL = f"""
 {_WITH_FILES},
 cells AS (
     SELECT c.*, line_no, nullif(nullif(fields[column_no], ''), 'NaN') AS text
-    FROM (SELECT file_name, generate_subscripts(header, 1)::INT AS column_no, unnest(header) AS column_name FROM headers) c
+    FROM (
+        SELECT file_name, generate_subscripts(header, 1)::INT AS column_no, unnest(header) AS column_name
+        FROM headers) c
     LEFT JOIN records USING (file_name))
 SELECT file_name, column_no, column_name,
     CASE WHEN count(line_no) = 0 THEN 'string'

@@ -41,7 +41,8 @@ def _square(scored: str) -> str:
     WITH scored AS ({scored}),
     classes AS (SELECT DISTINCT model_name, unnest([true_label, prediction]) AS class FROM scored),
     cells AS (
-        SELECT model_name, a.class AS true_label, b.class AS prediction FROM classes a JOIN classes b USING (model_name))
+        SELECT model_name, a.class AS true_label, b.class AS prediction
+        FROM classes a JOIN classes b USING (model_name))
     SELECT cells.*, count(sample_id) AS n_rows
     FROM cells LEFT JOIN scored USING (model_name, true_label, prediction) GROUP BY ALL
     """
@@ -114,7 +115,8 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _POINTS = f"""
-SELECT model_name, threshold, pos, neg, row_number() OVER w - 1 AS point_no, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+SELECT model_name, threshold, pos, neg, row_number() OVER w - 1 AS point_no,
+    sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
     nullif(sum(pos) OVER m, 0) AS all_pos, nullif(sum(neg) OVER m, 0) AS all_neg
 FROM (
     SELECT model_name, score AS threshold, sum(true_label) AS pos, sum(1 - true_label) AS neg

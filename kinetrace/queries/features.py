@@ -3,18 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kinetrace.operators import features
 from kinetrace.operators.cleaning import single_precision
-from kinetrace.operators.sequences import sliding_windows
+from kinetrace.operators.sequences import WINDOW_KEY, sliding_windows
 from kinetrace.operators.tracks import along_tracks
 from kinetrace.operators.turns import heading_change
 from kinetrace.plans import features as jobs
 from kinetrace.queries.frames import SANITIZE_NON_FINITE_SQL
 from kinetrace.queries.sql_parts import ALONG_TRACK, FINITE_FRAMES, FRAME, LABELLED_FRAMES, RECORDING_SPLIT, TRACK, each
 from kinetrace.queries.tables import urban_path, urban_tracks
-from kinetrace.schemas import FRAME_KEY, TRACK_KEY, URBAN_MEASURES, URBAN_MOTION
+from kinetrace.schemas import FRAME_KEY, URBAN_MEASURES, URBAN_MOTION
 from kinetrace.sources.storage import scratch_path
 
 
@@ -105,7 +104,9 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _SPLIT_FRAMES = f"SELECT *, {RECORDING_SPLIT} FROM ({FINITE_FRAMES})"
-STANDARD_SCALE_SQL = _scaled(_SPLIT_FRAMES, f"{FRAME}, split", URBAN_MOTION, "avg(#)", "stddev_pop(#)", "split = 'train'")
+STANDARD_SCALE_SQL = _scaled(
+    _SPLIT_FRAMES, f"{FRAME}, split", URBAN_MOTION, "avg(#)", "stddev_pop(#)", "split = 'train'"
+)
 
 
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +163,8 @@ def engineered_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ten-row window of the 21 scaled features in single precision, labelled by its last row."""
     scaled, _ = jobs.scaled_unsmoothed_features(urban_tracks(spark, data_dir))
     windows = along_tracks(single_precision(scaled), sliding_windows(features.UNSMOOTHED_FEATURES, as_is=True))
-    return windows.select(*TRACK_KEY, F.col("frame").alias("end_frame"), "features", F.col("turn_binary").alias("label"))
+    windows = windows.withColumnsRenamed({"frame": "end_frame", "turn_binary": "label"})
+    return windows.select(*WINDOW_KEY, "features", "label")
 
 
 ENGINEERED_WINDOWS_SQL = f"""

@@ -8,7 +8,7 @@ from kinetrace.operators.scaling import fit_minmax_scaler
 from kinetrace.plans import highway as jobs
 from kinetrace.queries.sql_parts import FRAME, TRACK, each
 from kinetrace.queries.tables import highway_tracks, table_path
-from kinetrace.schemas import FRAME_KEY, HIGHWAY_MOTION, HIGHWAY_RATES, HIGHWAY_SCHEMA, NEIGHBOUR_IDS, TRACK_KEY
+from kinetrace.schemas import FRAME_KEY, HIGHWAY_MOTION, HIGHWAY_RATES, HIGHWAY_SCHEMA, NEIGHBOUR_IDS
 from kinetrace.sources.storage import scratch_path
 
 _DOUBLES = [field.name for field in HIGHWAY_SCHEMA if field.dataType.typeName() == "double"]
@@ -132,7 +132,8 @@ FROM (
 GROUP BY ALL
 """
 TRACK_SEQUENCES_SQL = f"""
-SELECT {TRACK}, n_frames, features, lane_change AS label FROM ({_SEQUENCES}) JOIN ({LANE_CHANGE_ANY_SQL}) USING ({TRACK})
+SELECT {TRACK}, n_frames, features, lane_change AS label
+FROM ({_SEQUENCES}) JOIN ({LANE_CHANGE_ANY_SQL}) USING ({TRACK})
 """
 
 
@@ -159,4 +160,5 @@ def lane_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lane_change_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle's probability of having changed lane, learned from motion."""
-    return jobs.lane_change_classifier(spark, table_path(data_dir, "highway_tracks"), scratch_path(spark, "lane-change"))
+    highway = table_path(data_dir, "highway_tracks")
+    return jobs.lane_change_classifier(spark, highway, scratch_path(spark, "lane-change"))

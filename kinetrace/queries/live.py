@@ -59,7 +59,8 @@ def stream_turn_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_TURN_WINDOWS_SQL = f"""
-SELECT {TRACK}, frame AS end_frame, list([x_velocity, y_velocity, heading_change]) OVER (w ROWS 9 PRECEDING) AS features,
+SELECT {TRACK}, frame AS end_frame,
+    list([x_velocity, y_velocity, heading_change]) OVER (w ROWS 9 PRECEDING) AS features,
     (abs(heading_change) > 10)::INT AS label
 FROM ({_ACCEPTED}) {ALONG_TRACK} QUALIFY row_number() OVER w >= 10
 """

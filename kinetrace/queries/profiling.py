@@ -187,7 +187,8 @@ SELECT 'overview' AS section, '' AS column_name, '' AS turn_label, statistic, va
 FROM size UNPIVOT (value FOR statistic IN (n_rows, n_tracks))
 UNION ALL SELECT 'describe', column_name, '', statistic, value
 FROM described UNPIVOT INCLUDE NULLS (value FOR statistic IN (count, mean, std, min, p25, p50, p75, max))
-UNION ALL SELECT 'missing', column_name, '', 'n_missing', count(*) FROM measured WHERE value IS NULL GROUP BY column_name
+UNION ALL SELECT 'missing', column_name, '', 'n_missing', count(*)
+FROM measured WHERE value IS NULL GROUP BY column_name
 UNION ALL SELECT 'by_label', column_name, turn_label, statistic, value
 FROM ({STATISTICS_BY_TURN_LABEL_SQL}) UNPIVOT INCLUDE NULLS (value FOR statistic IN (mean, std))
 UNION ALL SELECT 'anova', column_name, '', statistic, value

@@ -11,6 +11,7 @@ from kinetrace.sources.lines import LINE_SCHEMA, TRACK_FILES, matching_files, nu
 from kinetrace.sources.storage import empty_files
 from kinetrace.sources.tables import small_table
 from kinetrace.streaming.batches import POLL_SECONDS, append_batch, read_batches, start_batches
+from kinetrace.streaming.feeds import WATCH_OPTIONS
 
 
 def stream_track_files(
@@ -40,11 +41,12 @@ def stream_track_files(
         empty = empty_files(spark, f"{input_path}/{pattern}")
         load(number_lines(scanned, _not_yet_reported(spark, empty, output_path, batch_id)), batch_id)
 
+    reader = spark.readStream.options(**WATCH_OPTIONS)
     if input_path.endswith(".parquet"):
         # Only as a wildcard pattern can a single file be the source of a stream.
-        lines = spark.readStream.schema(LINE_SCHEMA).parquet(input_path.removesuffix("parquet") + "{parquet}")
+        lines = reader.schema(LINE_SCHEMA).parquet(input_path.removesuffix("parquet") + "{parquet}")
         return start_batches(matching_files(lines, pattern), load, output_path, interval)
-    text = spark.readStream.option("ignoreMissingFiles", True).text(input_path, pathGlobFilter=pattern)
+    text = reader.text(input_path, pathGlobFilter=pattern)
     return start_batches(with_origin(text), load_scanned, output_path, interval)
 
 

@@ -14,6 +14,9 @@ from kinetrace.sources.storage import exists, make_folder, move, scratch_path
 MAX_BATCH_BYTES = 256 * 1024 * 1024
 MAX_INSTALMENT_ROWS = 2_000_000
 
+# By default Spark silently skips a file that was last changed a week before the newest one.
+WATCH_OPTIONS = {"maxFileAge": "36500d", "ignoreMissingFiles": True}
+
 # Small row groups let many tasks share the single file of an instalment.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
 
@@ -24,15 +27,10 @@ def watch_folder(spark: SparkSession, path: str, schema: StructType, file_format
     Files must appear whole. One that cannot be read is logged and skipped, and in CSV files a
     value that cannot be parsed becomes null.
     """
-    options = {
-        "recursiveFileLookup": True,
-        "maxBytesPerTrigger": MAX_BATCH_BYTES,
-        "ignoreCorruptFiles": True,
-        "ignoreMissingFiles": True,
-    }
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BATCH_BYTES, "ignoreCorruptFiles": True}
     if file_format == "csv":
         options |= {"header": True, "enforceSchema": False, "positiveInf": "inf", "negativeInf": "-inf"}
-    return spark.readStream.load(path, file_format, schema, **options)
+    return spark.readStream.load(path, file_format, schema, **WATCH_OPTIONS, **options)
 
 
 def replay(

@@ -77,7 +77,7 @@ def extend_history(polls: DataFrame, table_path: str, batch_id: int) -> None:
     affected = history.where(is_affected).select(polls.columns).unionByName(polls)
     merged = affected.groupBy("day", "poll_time").agg(*[F.sum(name).alias(name) for name in _NEW])
     sums = {name: running_sum(f"new_{name}") for name in OUTCOMES}
-    running = with_running(merged, [], ["poll_time"], sums, block=F.col("day"))
+    running = with_running(merged, [], ["poll_time"], sums, stretch=F.col("day"))
     running = running.withColumns({name: F.col(name) + (carried[name] or 0) for name in OUTCOMES})
 
     accuracy = (F.col("true_negatives") + F.col("true_positives")) / sum(map(F.col, OUTCOMES))

@@ -135,8 +135,8 @@ def area_under_roc(scored: pd.DataFrame) -> float:
 
 def detector_scores(data_dir: str, windows: Sequence) -> np.ndarray:
     """The recurrent turn detector's output by the textbook LSTM equations, with null inputs as 0."""
-    cells = pq.read_table(f"{data_dir}/turn_model_weights.parquet").to_pandas()
-    w = {name: t.pivot(index="row_no", columns="col_no", values="weight").values for name, t in cells.groupby("tensor_name")}
+    tensors = pq.read_table(f"{data_dir}/turn_model_weights.parquet").to_pandas().groupby("tensor_name")
+    w = {name: cells.pivot(index="row_no", columns="col_no", values="weight").to_numpy() for name, cells in tensors}
 
     def sigmoid(values: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(values, -700, 700)))

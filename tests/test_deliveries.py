@@ -1,5 +1,7 @@
 """Checking, loading and importing folders of delivered CSV files."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +122,9 @@ def test_watched_folder_loads_each_file_once_across_restarts(spark, tmp_path, od
     names = list(DELIVERED_FILES)
     for arrivals in (names[3:], names[2:3], names[:2], []):
         inbox = write_files(tmp_path / "inbox", {name: DELIVERED_FILES[name] for name in arrivals})
+        if names[0] in arrivals:
+            # This file was written years before it is delivered.
+            os.utime(f"{inbox}/{names[0]}", (1e9, 1e9))
         stream_track_files(spark, inbox, output, interval=None).awaitTermination()
     assert_same_rows(loaded_files(spark, output), run_sql(queries.STREAM_TRACK_FILES_SQL, odd_dir))
     assert_same_rows(read_batches(spark, f"{output}/records"), run_sql(queries.READ_TRACK_FILES_SQL, odd_dir))

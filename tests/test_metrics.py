@@ -17,7 +17,7 @@ from tests.support import area_under_roc, assert_same_rows, run_sql
 
 @pytest.fixture
 def tied(spark):
-    log = [(number, "m", label, score) for number, (label, score) in enumerate([(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9)])]
+    log = [(1, "m", 0, 0.1), (2, "m", 0, 0.5), (3, "m", 1, 0.5), (4, "m", 1, 0.9)]
     return metrics.usable_binary_scores(spark.createDataFrame(log, BINARY_SCORE_SCHEMA))
 
 
@@ -46,7 +46,7 @@ def best_rate(scored: pd.DataFrame, allowed: float) -> float:
     """The highest true positive rate among the thresholds whose false positive rate is allowed."""
     thresholds = np.unique(scored["score"])
     negatives, positives = (np.sort(scored["score"][scored["label"] == label]) for label in (0, 1))
-    false_rates, true_rates = (1 - np.searchsorted(scores, thresholds) / len(scores) for scores in (negatives, positives))
+    false_rates, true_rates = (1 - np.searchsorted(side, thresholds) / len(side) for side in (negatives, positives))
     return true_rates[false_rates <= allowed].max(initial=0)
 
 
@@ -59,7 +59,8 @@ def test_sketched_curve_stays_close_to_the_exact_one(spark):
     logs["few"] = pd.DataFrame({"model_name": "few", "label": [0, 1, 0, 1, 0], "score": [0.1, 0.2, 0.3, 0.4, 0.4]})
     one_sided = logs["few"].assign(model_name="one-sided", label=1)
 
-    found = curves.sketched_roc_curve(spark.createDataFrame(pa.table(pd.concat([*logs.values(), one_sided])))).toPandas()
+    scored = spark.createDataFrame(pa.table(pd.concat([*logs.values(), one_sided])))
+    found = curves.sketched_roc_curve(scored).toPandas()
     assert set(found["model_name"]) == set(logs)
     for name, curve in found.sort_values("step").groupby("model_name"):
         assert list(curve["step"]) == list(range(101))

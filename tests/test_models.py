@@ -43,6 +43,14 @@ def test_gradient_matches_finite_differences():
         assert loss(name, nudge) - loss(name, -nudge) == pytest.approx(2 * np.sum(slope * nudge), rel=1e-4)
 
 
+def test_equal_inputs_get_equal_scores_wherever_they_stand_in_a_batch():
+    random = np.random.default_rng(0)
+    weights = {name: random.normal(size=shape) for name, shape in network.dense_shapes(10, 1).items()}
+    for row in random.normal(size=(20, 10)):
+        scores = np.concatenate([network.probability(weights, np.tile(row, (size, 1))) for size in (1, 7, 1001)])
+        np.testing.assert_allclose(scores, scores[0], rtol=1e-12)
+
+
 def test_recurrent_detector_matches_the_textbook_equations(spark, data_dir):
     rows = run_sql(f"{LABELLED_FRAMES} ORDER BY 1, 2, 3", data_dir).to_pandas()
     tracks = rows.fillna(0).groupby(["recording_id", "track_id"])[["x_velocity", "y_velocity", "heading_change"]]

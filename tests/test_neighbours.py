@@ -41,7 +41,8 @@ def checked_distances(found, vectors: np.ndarray) -> np.ndarray:
     rows = found.orderBy("no", "neighbour_rank").toPandas()
     assert not rows.duplicated(["no", "neighbour_no"]).any()
     assert (rows["no"] != rows["neighbour_no"]).all()
-    np.testing.assert_allclose(rows["distance"], np.linalg.norm(vectors[rows["no"]] - vectors[rows["neighbour_no"]], axis=1))
+    offsets = vectors[rows["no"]] - vectors[rows["neighbour_no"]]
+    np.testing.assert_allclose(rows["distance"], np.linalg.norm(offsets, axis=1))
     return rows["distance"].to_numpy().reshape(len(vectors), -1)
 
 
@@ -110,7 +111,8 @@ def test_stop_blocks_find_their_neighbours(spark, data_dir, stop_vectors, query,
 
 
 def test_oversampling_balances_with_blocks_between_neighbours(spark, data_dir, output, training_blocks, stop_vectors):
-    made = oversample_stop_blocks(spark, urban_path(data_dir), table_path(data_dir, "stop_annotations"), output).collect()
+    annotations = table_path(data_dir, "stop_annotations")
+    made = oversample_stop_blocks(spark, urban_path(data_dir), annotations, output).collect()
     n_majority = len(training_blocks) - len(stop_vectors)
     assert sorted(row.sample_no for row in made) == list(range(1, n_majority - len(stop_vectors) + 1))
 

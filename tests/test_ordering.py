@@ -40,11 +40,11 @@ def test_cut_falls_exactly_at_the_position(keys, monkeypatch, position, margin):
     assert sorted(before.collect()) == sorted(keys.collect())[:position]
 
 
-def test_running_aggregates_carry_across_blocks(spark):
+def test_running_aggregates_carry_across_stretches(spark):
     rows = spark.range(200).selectExpr("id % 3 AS track", "id AS frame", "if(id % 50 < 30, NULL, id % 17) AS value")
     aggregates = {"total": running_sum("value"), "peak": running_max("value")}
-    blocked = with_running(rows, ["track"], ["frame"], aggregates, block=F.floor(F.col("frame") / 20))
-    assert_same_rows(blocked, with_running(rows, ["track"], ["frame"], aggregates))
+    carried = with_running(rows, ["track"], ["frame"], aggregates, stretch=F.floor(F.col("frame") / 20))
+    assert_same_rows(carried, with_running(rows, ["track"], ["frame"], aggregates))
 
 
 def test_adjacent_slices_cover_the_table_once(keys):

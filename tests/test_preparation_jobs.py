@@ -51,9 +51,8 @@ def test_stop_labelling_pairs_files_and_replaces_only_its_recordings(spark, tmp_
     header = "trackId,initial_frame,ending_frame"
 
     def written(recording_id: int) -> tuple[list[int], list[str]]:
-        labelled, report = (
-            read_csv(spark, f"{output}/{name}/recording={recording_id}") for name in ("labelled", "unusable_annotations")
-        )
+        labelled = read_csv(spark, f"{output}/labelled/recording={recording_id}")
+        report = read_csv(spark, f"{output}/unusable_annotations/recording={recording_id}")
         return column(labelled, STOP_FLAG), column(report, "problem", ["problem"])
 
     first = {"marks20.csv": [header, '"1, 2",2,3', "1,3,4", "9,1,1"], "marks21.csv": [header, "2,5,1", "x,1,5"]}

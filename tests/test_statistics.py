@@ -127,4 +127,5 @@ def test_approximate_scaler_scales_with_the_quartiles_it_returns(spark, data_dir
         assert saved.statistics[name] == (quartiles[1], spread) == (quartiles[1], (quartiles[2] - quartiles[0]) or 1)
         for value, fraction in zip(quartiles, QUARTILES):
             assert_near_rank(value, raw[name].to_numpy(), float(fraction))
-        np.testing.assert_allclose(np.array(column(scaled, name), float), (raw[name] - quartiles[1]) / spread, atol=1e-9)
+        expected = (raw[name] - quartiles[1]) / spread
+        np.testing.assert_allclose(np.array(column(scaled, name), float), expected, atol=1e-9)

@@ -179,7 +179,8 @@ def test_polling_monitor_outlives_empty_short_and_unreadable_input(spark, detect
 
 
 def test_feed_of_csv_files(spark, inbox, output):
-    rows = [f"{n},2031-03-01T00:00:0{n}Z,1,1,{n},{n},{heading}" + "," * 10 for n, heading in enumerate([0, 15, "inf", 9])]
+    headings = [0, 15, "inf", 9]
+    rows = [f"{n},2031-03-01T00:00:0{n}Z,1,1,{n},{n},{heading}" + "," * 10 for n, heading in enumerate(headings)]
     write_files(Path(inbox), {"feed.csv": [",".join(LIVE_SCHEMA.names), *rows]})
     turns.stream_turn_labels(spark, inbox, output, file_format="csv", interval=None).awaitTermination()
     assert column(read_batches(spark, f"{output}/labels"), "heading_change") == [0, 15, 0, 0]

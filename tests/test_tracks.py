@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kinetrace.operators import features, turns
 from kinetrace.operators.sequences import blocks, sliding_windows, turn_windows
-from kinetrace.operators.skew import attach, take_census
+from kinetrace.operators.skew import attach, find_hot_keys
 from kinetrace.operators.tracks import Step, TrackSpec, along_tracks
 from kinetrace.queries.tables import urban_tracks
 from kinetrace.schemas import TRACK_KEY
@@ -90,7 +90,8 @@ def test_windows_at_stride_two(spark):
 def test_blocks_take_their_first_rows_label_and_drop_the_remainder(spark):
     rows = frames(spark, track(heading=[1, 2, nan, 4, 5], track_lifetime=[1, 0, 0, 1, 1]))
     cut = along_tracks(rows, blocks(["heading"], "track_lifetime", length=2))
-    assert sorted(cut.select("start_frame", "features", "label").collect()) == [(0, [[1], [2]], 1), (2, [[None], [4]], 0)]
+    found = cut.select("start_frame", "features", "label").collect()
+    assert sorted(found) == [(0, [[1], [2]], 1), (2, [[None], [4]], 0)]
 
 
 def test_windows_need_a_length():
@@ -117,10 +118,10 @@ def test_sections_shorter_than_the_reach_still_give_whole_windows(spark):
     assert_same_rows(sectioned, turn_windows(rows))
 
 
-def test_census_names_only_the_oversized_keys(spark, odd_dir):
-    assert not take_census(urban_tracks(spark, odd_dir), TRACK_KEY).is_skewed
+def test_only_oversized_keys_are_hot(spark, odd_dir):
+    assert find_hot_keys(urban_tracks(spark, odd_dir), TRACK_KEY) is None
     with as_if_huge(spark, group_rows=100):
-        hot_keys = take_census(urban_tracks(spark, odd_dir), TRACK_KEY).hot_keys
+        hot_keys = find_hot_keys(urban_tracks(spark, odd_dir), TRACK_KEY)
     assert sorted(hot_keys.collect()) == [(1, 100), (2**40 + 1, 6)]
 
 
