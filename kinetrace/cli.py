@@ -5,6 +5,7 @@ A job's paths and options are those of its Python function, and its help text is
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from importlib import import_module
@@ -74,6 +75,7 @@ JOBS = (
     live_turns.stream_turn_windows,
     live_turns.stream_window_scores,
     monitor.monitor_turn_model,
+    monitor.monitor_engineered_features,
     history.monitor_poll_history,
     query,
 )
@@ -158,6 +160,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, print the start of its result, and clear away its scratch tables."""
     options = vars(build_parser().parse_args(arguments))
     job, n_shown, save_path = options.pop("job"), options.pop("show", 0), options.pop("save", None)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session()
     try:
         with scratch_scope(spark):

@@ -7,6 +7,7 @@ The same pass measures the weights it started from, so an epoch reads the data e
 only a few thousand numbers leave each task.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil, prod
@@ -14,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.functions.arrays import DECISION_THRESHOLD
@@ -23,11 +24,15 @@ from kinetrace.models import network
 from kinetrace.models.sequence import SequenceModel, window_array
 from kinetrace.operators.metrics import EPSILON
 from kinetrace.operators.splits import TRAIN, VALIDATION, in_split
+from kinetrace.operators.tracks import TrackSpec
 from kinetrace.sources.storage import cached
 from kinetrace.sources.tables import small_table
 
+logger = logging.getLogger(__name__)
+
 MIN_SHARD_WINDOWS = 2_000
 MAX_SHARD_BYTES = 64 * 1024 * 1024
+RUN_WINDOWS = 32
 
 UPDATES_PER_EPOCH = 200
 MIN_BATCH, MAX_BATCH = 16, 1024
@@ -64,21 +69,27 @@ class Fit(NamedTuple):
 
 
 def train_sequence_model(
-    windows: DataFrame, features: Sequence[str], length: int, schedule: Schedule = Schedule()
+    windows: DataFrame,
+    features: Sequence[str],
+    length: int,
+    schedule: Schedule = Schedule(),
+    overlapping: TrackSpec | None = None,
 ) -> tuple[SequenceModel, DataFrame]:
     """The model of the epoch that validated best, and one row of loss and accuracy per epoch.
 
     ``windows`` has key columns, ``features``, ``label``, ``weight`` and ``split``. Only train
-    windows are learned from. If none validates, the training loss stands in.
+    windows are learned from. If none validates, the training loss stands in. For windows that
+    slide along tracks, naming these as ``overlapping`` makes the shuffle and the cache much smaller.
     """
     weights, rate = _initial_weights(network.dense_shapes(len(features), length), schedule.seed), schedule.learning_rate
     history, losses = [], []
-    with cached(_shards(windows, (length, len(features)), schedule.seed)) as shards:
+    with cached(_shards(windows, (length, len(features)), schedule.seed, overlapping)) as shards:
         weights, _, _ = _run_pass(shards, weights, rate, (schedule.seed, 0))
         for epoch in range(1, schedule.epochs + 1):
             rate = rate if epoch < schedule.epochs else 0
             improved, train, validation = _run_pass(shards, weights, rate, (schedule.seed, epoch))
             history.append((epoch, train.n_windows, validation.n_windows, *train[1:], *validation[1:]))
+            logger.info("epoch %d: training loss %s, validation loss %s", epoch, train.loss, validation.loss)
             losses.append(validation.loss or train.loss or 0.0)
             best_epoch = 1 + losses.index(min(losses))
             if best_epoch == epoch:
@@ -101,31 +112,37 @@ def _initial_weights(shapes: network.Shapes, seed: int) -> network.Weights:
     }
 
 
-def _shards(windows: DataFrame, shape: tuple[int, int], seed: int) -> DataFrame:
+def _shards(windows: DataFrame, shape: tuple[int, int], seed: int, overlapping: TrackSpec | None) -> DataFrame:
     """Deal the windows evenly into shards, in a repeatable random order.
 
-    Each Arrow batch is packed into one binary ``matrix``, so the epochs convert no single values.
+    Each Arrow batch is packed into one compressed ``matrix``, so the epochs convert no single values.
     Its rows hold the label, the weight, 1 for a train window, and then the network's inputs.
     """
     windows = windows.where(in_split(TRAIN, VALIDATION))
     n_windows, n_cores = windows.count(), windows.sparkSession.sparkContext.defaultParallelism
     n_bytes = n_windows * prod(shape) * np.float32().itemsize
     n_shards = max(1, min(n_cores, n_windows // MIN_SHARD_WINDOWS), ceil(n_bytes / MAX_SHARD_BYTES))
-    dealt = windows.select(
-        seeded_hash(seed, [name for name in windows.columns if name != "features"]).alias("draw"),
-        "label",
-        "weight",
-        in_split(TRAIN).alias("is_train"),
-        F.flatten("features").cast("array<float>").alias("features"),
-    )
+    draw, order = _dealing_order(windows, seed, overlapping)
+    flat = F.flatten("features").cast("array<float>")
+    dealt = windows.withColumns({"draw": draw, "is_train": in_split(TRAIN), "features": flat})
+    dealt = dealt.repartition(n_shards, "draw").sortWithinPartitions("draw", *order)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             inputs = network.damped(window_array(batch["features"], shape))
             leading = [np.asarray(batch[name], np.float32) for name in ("label", "weight", "is_train")]
-            yield pa.record_batch({"matrix": [np.column_stack([*leading, inputs]).tobytes()]})
+            matrix = np.column_stack([*leading, inputs]).tobytes()
+            yield pa.record_batch({"matrix": [pa.compress(matrix, asbytes=True)], "n_bytes": [len(matrix)]})
+
+    return dealt.select("label", "weight", "is_train", "features").mapInArrow(pack, "matrix binary, n_bytes bigint")
+
 
-    return dealt.repartition(n_shards, "draw").sortWithinPartitions("draw").mapInArrow(pack, "matrix binary")
+def _dealing_order(windows: DataFrame, seed: int, overlapping: TrackSpec | None) -> tuple[Column, Sequence[str]]:
+    """Overlapping windows travel in short runs, in which the values that they share compress away."""
+    if overlapping is None:
+        return seeded_hash(seed, [name for name in windows.columns if name != "features"]), []
+    run = F.floor(F.col(overlapping.order[-1]) / RUN_WINDOWS)
+    return seeded_hash(seed, [*overlapping.key, run]), overlapping.order
 
 
 def _run_pass(
@@ -134,7 +151,8 @@ def _run_pass(
     """The weights after one more epoch, and how the given ones fit the train and the validation windows."""
 
     def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = b"".join(matrix.as_buffer() for batch in batches for matrix in batch["matrix"])
+        pieces = (piece for batch in batches for piece in batch.to_pylist())
+        packed = b"".join(pa.decompress(piece["matrix"], piece["n_bytes"]) for piece in pieces)
         examples = np.frombuffer(packed, np.float32).reshape(-1, 3 + len(weights["dense_kernel"]))
         labels, emphasis, is_train, inputs = examples[:, 0], examples[:, 1], examples[:, 2] == 1, examples[:, 3:]
         own = {name: tensor.astype(np.float32) for name, tensor in weights.items()}

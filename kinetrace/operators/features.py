@@ -7,12 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from kinetrace.functions.numeric import clip, difference, finite
 from kinetrace.operators.cleaning import blank_non_finite, replace_infinities
 from kinetrace.operators.tracks import RECORDED_TRACKS, Step, TrackSpec, along_tracks
 from kinetrace.operators.turns import heading_change, turn_labels
-from kinetrace.schemas import URBAN_MEASURES
+from kinetrace.schemas import IMPORTED_SCHEMA, URBAN_MEASURES
 
 # Caps that keep tracking spikes out of the features, and the floor under their divisors.
 MAX_VELOCITY = 100.0
@@ -50,6 +51,12 @@ TURN_FEATURES = ("track_lifetime", *URBAN_MEASURES, "heading_change", *_DERIVED)
 UNSMOOTHED_FEATURES = ("heading", "heading_change", *BODY_MOTION, *_DERIVED)
 
 
+def engineered_schema(spec: TrackSpec = RECORDED_TRACKS) -> StructType:
+    """The columns of a saved table of ``TURN_FEATURES``."""
+    leading = [IMPORTED_SCHEMA[name] for name in (*spec.row_key, "split", "turn_binary")]
+    return StructType(leading + [StructField(name, DoubleType()) for name in TURN_FEATURES])
+
+
 def _length(x: str, y: str) -> Column:
     return F.sqrt(finite(x) * F.col(x) + finite(y) * F.col(y))
 

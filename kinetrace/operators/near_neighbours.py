@@ -6,6 +6,7 @@ are equally large whatever the data looks like. Passes repeat with new pivots un
 of some probe points, whose true neighbours are known, are good enough.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,12 +29,15 @@ from kinetrace.operators.points import (
 )
 from kinetrace.sources.storage import stored
 
+logger = logging.getLogger(__name__)
+
 # With this many probes the measured share of true matches is within about 0.015 of the real one.
 N_PROBES = 1_000
 TARGET_RECALL = 0.95
 
-PAGE_POINTS = 1_024
-MAX_PASSES = 16
+# Larger pages need fewer passes. They grow with the data, as an eighth of it, between these sizes.
+MIN_PAGE_POINTS, MAX_PAGE_POINTS = 1_024, 8_192
+MAX_PASSES = 32
 
 # Six pivot numbers below 1,024 fit one 64-bit address.
 MAX_PIVOTS = 1_024
@@ -43,20 +47,23 @@ _ROUNDING = 1e-9
 
 
 def near_neighbours(
-    points: DataFrame, k: int = N_NEIGHBOURS, recall: float = TARGET_RECALL, page_points: int = PAGE_POINTS
+    points: DataFrame, k: int = N_NEIGHBOURS, recall: float = TARGET_RECALL, page_points: int | None = None
 ) -> DataFrame:
     """For each point, ``k`` other points, of which about the share ``recall`` or more are among its ``k`` nearest.
 
     If ``MAX_PASSES`` passes do not get there, the exact search takes over.
     """
     n_points = points.count()
+    page_points = page_points or min(max(n_points // 8, MIN_PAGE_POINTS), MAX_PAGE_POINTS)
     n_pages = max(n_points // max(page_points, k + 1), 1)
     probes = _true_reach(points, n_points, k)
     best = None
     for pass_no in range(1, MAX_PASSES + 1):
         found = _search_pages(_paged(points, n_points, n_pages, SEED + pass_no), k)
         best = stored(best_matches(found if best is None else found.unionByName(best), k), "near-matches")
-        if _measured_recall(best, probes) >= recall:
+        reached = _measured_recall(best, probes)
+        logger.info("pass %d: %.1f%% of the probes' matches are true neighbours", pass_no, 100 * reached)
+        if reached >= recall:
             return neighbour_rows(best)
     return nearest_neighbours(points, k)
 

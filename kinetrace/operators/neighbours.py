@@ -37,7 +37,7 @@ PAGE_POINTS = 8_192
 def nearest_neighbours(points: DataFrame, k: int = N_NEIGHBOURS, page_points: int = PAGE_POINTS) -> DataFrame:
     """For each point, its ``k`` nearest other points, or all if there are fewer."""
     n_points = points.count()
-    sample = sample_points(points, n_points, min(isqrt(n_points) // 2 + 1, MAX_CELLS), SEED)
+    sample = sample_points(points, n_points, min(isqrt(n_points) // 4 + 1, MAX_CELLS), SEED)
     pivots = points.sparkSession.sparkContext.broadcast(np.unique(matrix(sample["vector"]), axis=0))
 
     @F.arrow_udf("int")

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from kinetrace.functions.numeric import f_upper_tail, finite, is_finite, is_missing
 from kinetrace.operators.cleaning import blank_non_finite
+from kinetrace.operators.columns import finite_values, summarise_columns
 from kinetrace.operators.quantiles import quantiles
 from kinetrace.operators.turns import TURN_LABELS
 from kinetrace.schemas import TRACK_KEY, URBAN_MEASURES
+from kinetrace.session import run_together
 from kinetrace.sources.storage import stored
 from kinetrace.sources.tables import small_table
 
@@ -24,19 +26,6 @@ HEADING_CHANGE_BINS = 50
 TIME_BINS = 20
 
 
-def _row_per_column(rows: DataFrame, aggregates: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    """Aggregate all columns in one pass, then turn the single result row on its side."""
-    records = [
-        F.struct(F.lit(name).alias("column_name"), *[value.alias(field) for field, value in fields.items()])
-        for name, fields in aggregates.items()
-    ]
-    return rows.agg(F.array(records).alias("records")).select(F.inline("records"))
-
-
-def _finite_doubles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.withColumns({name: finite(F.col(name).cast("double")) for name in columns})
-
-
 def recording_overview(frames: DataFrame) -> DataFrame:
     """Rows and tracks per recording, and one row for all recordings."""
     tracks = frames.groupBy(*TRACK_KEY).count()
@@ -48,28 +37,22 @@ def recording_overview(frames: DataFrame) -> DataFrame:
 def missing_counts(rows: DataFrame) -> DataFrame:
     """The number of nulls and NaNs in each column that has any."""
     tests = {name: is_missing(name) if kind in ("float", "double") else F.isnull(name) for name, kind in rows.dtypes}
-    counts = _row_per_column(rows, {name: {"n_missing": F.count_if(test)} for name, test in tests.items()})
-    return counts.where(F.col("n_missing") > 0)
+    counts = rows.agg(*[F.count_if(test).alias(name) for name, test in tests.items()])
+    return counts.unpivot([], rows.columns, "column_name", "n_missing").where(F.col("n_missing") > 0)
 
 
 def describe_columns(rows: DataFrame, columns: Sequence[str], *, exact: bool = True) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles per column. Only the quartiles can be inexact."""
-    quartiles = quantiles(rows, columns, exact=exact)
-
-    def statistics(name: str) -> dict[str, Column]:
-        p25, p50, p75 = (F.lit(value).cast("double") for value in quartiles[name] or [None] * 3)
-        return {
-            "n_values": F.count(name),
-            "mean": F.avg(name),
-            "std": F.stddev_samp(name),
-            "min": F.min(name),
-            "p25": p25,
-            "p50": p50,
-            "p75": p75,
-            "max": F.max(name),
-        }
-
-    return _row_per_column(_finite_doubles(rows, columns), {name: statistics(name) for name in columns})
+    spark = rows.sparkSession
+    summaries, quartiles = run_together(
+        spark, lambda: summarise_columns(rows, columns), lambda: quantiles(rows, columns, exact=exact)
+    )
+    described = [
+        (name, of.n_values, of.mean, of.sample_std, of.low, *(quartiles[name] or [None] * 3), of.high)
+        for name, of in summaries.items()
+    ]
+    statistics = [f"{name} double" for name in ("mean", "std", "min", "p25", "p50", "p75", "max")]
+    return small_table(spark, described, ", ".join(["column_name string", "n_values bigint", *statistics]))
 
 
 def _label_counts(label: str, classes: Sequence[str]) -> list[Column]:
@@ -111,7 +94,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _group_moments(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     return (
-        _finite_doubles(rows, columns)
+        rows.withColumns({name: finite(name).cast("double") for name in columns})
         .unpivot(label, list(columns), "column_name", "value")
         .groupBy("column_name", label)
         .agg(
@@ -157,15 +140,14 @@ def _sturges_bins(n_values: int) -> int:
 
 def histograms_by_label(rows: DataFrame, bins: Mapping[str, int | None], label: str = "turn_label") -> DataFrame:
     """Counts per label in equal-width bins that all labels share. None bins a column by Sturges' rule."""
-    extents = _finite_doubles(rows, list(bins)).agg(*[F.struct(F.count(c), F.min(c), F.max(c)) for c in bins]).first()
     axes = [
-        (number, name, bins[name] or _sturges_bins(n_values), low, high)
-        for number, (name, (n_values, low, high)) in enumerate(zip(bins, extents))
+        (number, name, bins[name] or _sturges_bins(summary.n_values), summary.low, summary.high)
+        for number, (name, summary) in enumerate(summarise_columns(rows, list(bins)).items())
     ]
     schema = "column int, column_name string, n_bins int, low double, high double"
     one_per_column = F.broadcast(small_table(rows.sparkSession, axes, schema))
 
-    values = rows.select(label, F.posexplode(F.array(*bins)).alias("column", "value")).where(is_finite("value"))
+    values = finite_values(rows, list(bins), label)
     n_bins, low, width = F.col("n_bins"), F.col("low"), F.col("high") - F.col("low")
     place = F.coalesce(F.try_divide(n_bins * (F.col("value") - low), width), F.lit(0.0))
     binned = values.join(one_per_column, "column").withColumn("bin", F.least(place, n_bins - 1.0).cast("int"))

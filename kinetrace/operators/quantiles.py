@@ -15,7 +15,7 @@ from math import ceil, floor
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from kinetrace.functions.numeric import is_finite
+from kinetrace.operators.columns import finite_values
 from kinetrace.sources.tables import small_table
 
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
@@ -43,10 +43,7 @@ def quantiles(
     An exact quantile ``q`` of ``n`` values interpolates linearly at sorted position ``q * (n - 1)``.
     ``frequency`` says how many values each row of a pre-aggregated table stands for.
     """
-    values = rows.select(
-        F.posexplode(F.array([F.col(name).cast("double") for name in columns])).alias("column", "value"),
-        (F.lit(1) if frequency is None else frequency).alias("frequency"),
-    ).where(is_finite("value"))
+    values = finite_values(rows, columns, (F.lit(1) if frequency is None else frequency).alias("frequency"))
     cells = _first_cells(values, fractions)
     counts = {cell.column: cell.total for cell in cells}
 

@@ -7,10 +7,10 @@ interpolation, map a constant column to 0.5, and cannot keep a null.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinetrace.operators.cleaning import blank_non_finite
+from kinetrace.operators.columns import Summary, summarise_columns
 from kinetrace.operators.quantiles import quantiles
 from kinetrace.sources.tables import read_csv, small_table, write_csv
 
@@ -44,30 +44,23 @@ class Scaler:
         return cls({name: (centre, spread) for name, centre, spread in read_csv(spark, path, _SCHEMA).collect()})
 
 
-def _summarise(rows: DataFrame, columns: Sequence[str], *aggregates: Callable[[str], Column]) -> Row:
-    """For each column, the list of the aggregates over its finite values."""
-    lists = [F.array([aggregate(name) for aggregate in aggregates]) for name in columns]
-    return blank_non_finite(rows, columns).agg(*lists).first()
-
-
 def fit_standard_scaler(rows: DataFrame, columns: Sequence[str]) -> Scaler:
     """Mean and population deviation. A constant column is only centred."""
-    summaries = _summarise(rows, columns, F.avg, F.stddev_pop, F.min, F.max)
-
-    def fit(mean: float | None, deviation: float, low: float, high: float):
-        if mean is None:
-            return _UNFITTED
-        # Rounding can leave a constant column a tiny deviation, so look at the extremes.
-        return (low, 1.0) if low == high else (mean, deviation or 1.0)
-
-    return Scaler({name: fit(*summary) for name, summary in zip(columns, summaries)})
+    return _fit_summaries(rows, columns, lambda summary: (summary.mean, summary.population_std or 1.0))
 
 
 def fit_minmax_scaler(rows: DataFrame, columns: Sequence[str]) -> Scaler:
     """Lowest value and range, which map the fitted rows onto 0 to 1. A constant column becomes 0."""
-    extremes = _summarise(rows, columns, F.min, F.max)
-    fits = [_UNFITTED if low is None else (low, (high - low) or 1.0) for low, high in extremes]
-    return Scaler(dict(zip(columns, fits)))
+    return _fit_summaries(rows, columns, lambda summary: (summary.low, summary.high - summary.low))
+
+
+def _fit_summaries(rows: DataFrame, columns: Sequence[str], fit: Callable[[Summary], tuple[float, float]]) -> Scaler:
+    statistics = dict.fromkeys(columns, _UNFITTED)
+    for name, summary in summarise_columns(rows, columns).items():
+        if summary.n_values:
+            # Rounding can leave a constant column a tiny deviation, so look at the extremes.
+            statistics[name] = (summary.low, 1.0) if summary.low == summary.high else fit(summary)
+    return Scaler(statistics)
 
 
 def fit_robust_scaler(rows: DataFrame, columns: Sequence[str], *, exact: bool = True) -> Scaler:

@@ -1,5 +1,6 @@
 """Finding keys with too many rows for one task, and giving them a route of their own."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from kinetrace.sources.storage import stored
 
+logger = logging.getLogger(__name__)
+
 GROUP_ROWS_SETTING = "spark.kinetrace.maxGroupRows"
 BROADCAST_ROWS_SETTING = "spark.kinetrace.maxBroadcastRows"
 MAX_HOT_KEYS = 200_000
@@ -38,7 +41,10 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     sizes = rows.groupBy(*key).count()
     n_rows, largest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
     limit = max(max_group_rows(rows.sparkSession), n_rows // MAX_HOT_KEYS)
-    return stored(sizes.where(F.col("count") > limit).drop("count"), "hot-keys") if largest > limit else None
+    if largest <= limit:
+        return None
+    logger.info("splitting keys of %s that have over %d rows; the largest has %d", list(key), limit, largest)
+    return stored(sizes.where(F.col("count") > limit).drop("count"), "hot-keys")
 
 
 def _pick(rows: DataFrame, hot_keys: DataFrame, how: str) -> DataFrame:

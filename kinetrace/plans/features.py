@@ -27,8 +27,6 @@ from kinetrace.sources.tables import (
     write_parquet,
 )
 
-_KEY_TYPES = {"file_name": "string", "frame": "int"}
-
 
 def engineer_turn_features(
     spark: SparkSession,
@@ -66,7 +64,7 @@ def engineer_saved_tables(
 
 
 def _engineer_split_frames(frames: DataFrame, spec: TrackSpec, rolling_size: int, output_path: str) -> DataFrame:
-    columns = [*spec.row_key, "split", "turn_binary", *features.TURN_FEATURES]
+    columns = features.engineered_schema(spec).names
     # A track that lies on both sides is treated as two, so that no test row reaches a train row.
     sided = TrackSpec((*spec.key, "split"), spec.order)
     unscaled = stored(features.turn_features(frames, rolling_size, sided).select(columns), "features")
@@ -91,9 +89,7 @@ def read_engineered(
     spark: SparkSession, path: str, spec: TrackSpec = RECORDED_TRACKS, sides: Sequence[str] = (TRAIN, TEST)
 ) -> DataFrame:
     """The engineered rows that a feature job saved below ``path``."""
-    columns = [f"{name} {_KEY_TYPES.get(name, 'bigint')}" for name in spec.row_key]
-    columns += ["split string", "turn_binary int", *[f"{name} double" for name in features.TURN_FEATURES]]
-    return union_recordings(read_csv(spark, f"{path}/{side}", ", ".join(columns)) for side in sides)
+    return union_recordings(read_csv(spark, f"{path}/{side}", features.engineered_schema(spec)) for side in sides)
 
 
 def scaled_unsmoothed_features(

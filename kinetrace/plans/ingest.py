@@ -57,11 +57,9 @@ def import_track_files(
     Writes the CSV tables ``train`` and ``test``, with ``rejected_files``, ``column_statistics``,
     ``missing_counts``, ``label_counts`` and ``label_counts_by_file`` beside them.
     """
-    records = single_precision(read_track_files(spark, input_path, output_path, pattern=pattern))
-    records = stored(blank_non_finite(records, ["heading"]), "records")
-    tracks = random_split(records, DELIVERED_TRACKS.key, test_share, seed=seed)
-    labelled = single_precision(label_turns(tracks, threshold, spec=DELIVERED_TRACKS))
-    rows = stored(labelled.select(IMPORTED_SCHEMA.names), "imported")
+    records = read_track_files(spark, input_path, output_path, pattern=pattern)
+    labelled = stored(label_records(records, threshold), "labelled")
+    rows = random_split(labelled, DELIVERED_TRACKS.key, test_share, seed=seed).select(IMPORTED_SCHEMA.names)
 
     tables = {
         TRAIN: rows.where(in_split(TRAIN)),
@@ -79,6 +77,12 @@ def import_track_files(
     return rows
 
 
+def label_records(records: DataFrame, threshold: float = TURN_THRESHOLD) -> DataFrame:
+    """Delivered records in single precision with their turn labels. Their text is parsed only once."""
+    parsed = stored(blank_non_finite(single_precision(records), ["heading"]), "records")
+    return single_precision(label_turns(parsed, threshold, spec=DELIVERED_TRACKS))
+
+
 def snapshot_urban_tracks(spark: SparkSession, input_path: Paths, output_path: str) -> DataFrame:
     """Save the frames in single precision as the Parquet table ``snapshot``, one folder per recording."""
     write_snapshot(single_precision(read_urban_tracks(spark, input_path)), f"{output_path}/snapshot")

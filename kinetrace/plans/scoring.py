@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from kinetrace.models.sequence import SequenceModel
 from kinetrace.models.store import load_model, load_model_scaler, load_sequence_model, save_model
 from kinetrace.operators.cleaning import latest_versions
-from kinetrace.operators.features import TURN_FEATURES, turn_features, unsmoothed_features
+from kinetrace.operators.features import (
+    TURN_FEATURES,
+    UNSMOOTHED_FEATURES,
+    WINDOW_FEATURES,
+    turn_features,
+    unsmoothed_features,
+)
 from kinetrace.operators.sequences import WINDOW_KEY, turn_windows
 from kinetrace.operators.splits import TRAIN
 from kinetrace.operators.tracks import along_tracks
@@ -16,6 +22,8 @@ from kinetrace.schemas import FRAME_KEY, LIVE_SCHEMA
 from kinetrace.sources.storage import stored
 from kinetrace.sources.tables import Paths, read_table, read_urban_tracks
 
+_ENGINEERING = {TURN_FEATURES: turn_features, UNSMOOTHED_FEATURES: unsmoothed_features}
+
 
 def score_turn_windows(spark: SparkSession, model_path: str, input_path: Paths) -> DataFrame:
     """Score every window of an archive with a saved turn model or a table of recurrent weights.
@@ -25,13 +33,15 @@ def score_turn_windows(spark: SparkSession, model_path: str, input_path: Paths)
     """
     model, scaler = load_model(spark, model_path), load_model_scaler(spark, model_path)
     frames = read_urban_tracks(spark, input_path)
-    if scaler is None:
+    if model.features == WINDOW_FEATURES:
         inputs = along_tracks(frames, heading_change(), model.windows())
-    else:
-        engineer = turn_features if model.features == TURN_FEATURES else unsmoothed_features
-        inputs = scaler.transform(stored(engineer(frames).select(*FRAME_KEY, *model.features), "features"))
+    elif model.features in _ENGINEERING:
+        engineered = _ENGINEERING[model.features](frames).select(*FRAME_KEY, *model.features)
+        inputs = scaler.transform(stored(engineered, "features"))
         if isinstance(model, SequenceModel):
             inputs = along_tracks(inputs, model.windows())
+    else:
+        raise ValueError(f"the model at {model_path} is not a turn model")
     return model.score(inputs.withColumnRenamed("frame", "end_frame")).select(*WINDOW_KEY, "score", "prediction")
 
 

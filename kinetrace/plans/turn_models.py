@@ -212,7 +212,7 @@ def train_on_tracks(
     """Train a sequence model on every window of rows that have a ``label`` and a ``split``."""
     windows = along_tracks(rows, sliding_windows(features), spec=spec)
     windows = windows.select(*spec.row_key, "split", "features", "label", weight_of(class_weights).alias("weight"))
-    return train_sequence_model(windows, features, WINDOW_LENGTH, schedule)
+    return train_sequence_model(windows, features, WINDOW_LENGTH, schedule, overlapping=spec)
 
 
 def train_on_turn_windows(windows: DataFrame, length: int = WINDOW_LENGTH) -> tuple[SequenceModel, DataFrame]:

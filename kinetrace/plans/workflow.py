@@ -4,6 +4,7 @@ Each stage reads only what the stages before it wrote below the output folder. `
 records how many stages are finished, so a stopped run continues with the next one.
 """
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from kinetrace.streaming.batches import read_batches
 from kinetrace.streaming.feeds import replay, watch_folder
 from kinetrace.streaming.monitor import monitor_engineered_rows
 
+logger = logging.getLogger(__name__)
+
 STAGES = ("import", "engineer", "train", "monitor")
 
 _PROGRESS_SCHEMA = "n_finished_stages int"
@@ -54,6 +57,7 @@ def turn_workflow(
     for name in STAGES[n_finished:] if stage is None else [stage]:
         if STAGES.index(name) < n_finished:
             _write_progress(spark, output_path, STAGES.index(name))
+        logger.info("running stage %s", name)
         actions[name]()
         n_finished = STAGES.index(name) + 1
         _write_progress(spark, output_path, n_finished)

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinetrace.operators.profiling import label_crosstab
 from kinetrace.plans import ingest
 from kinetrace.plans.workflow import turn_workflow
-from kinetrace.queries.sql_parts import FRAME, TRACK, TURN_LABEL
+from kinetrace.queries.sql_parts import FRAME, LABEL_COUNTS, TRACK, TURN_LABEL
 from kinetrace.queries.tables import table_path
 from kinetrace.schemas import FRAME_KEY, URBAN_MEASURES, header_name
-from kinetrace.sources.deliveries import REQUIRED_HEADERS
+from kinetrace.sources.deliveries import REQUIRED_HEADERS, load_delivery
+from kinetrace.sources.lines import read_lines
 from kinetrace.sources.storage import scratch_path
 from kinetrace.streaming import deliveries as watching
 
@@ -122,6 +124,16 @@ FROM (
 """
 
 
+def turn_labels_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sound files' records counted by turn label, to spot a delivery that differs from the rest."""
+    records = load_delivery(read_lines(spark, _lines_path(data_dir))).records
+    labelled = ingest.label_records(records.select("file_name", "line_no", "file_id", *FRAME_KEY, "heading"))
+    return label_crosstab(labelled, "file_id")
+
+
+TURN_LABELS_BY_FILE_SQL = f"SELECT file_id, {LABEL_COUNTS} FROM ({IMPORTED_TURN_LABELS_SQL}) GROUP BY file_id"
+
+
 def stream_track_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's status, rows and tracks after the delivery has been loaded as a stream."""
     output = scratch_path(spark, "watched-delivery")

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinetrace.operators import profiling
 from kinetrace.operators.profiling import COMPARED_BY_LABEL, MAP_MOTION, NUMERIC_COLUMNS
-from kinetrace.operators.turns import TURN_LABELS, label_turns
+from kinetrace.operators.turns import label_turns
 from kinetrace.plans import turns as jobs
-from kinetrace.queries.sql_parts import LABELLED_FRAMES, TRACK, each, finite, long_values, with_every_column
+from kinetrace.queries.sql_parts import LABEL_COUNTS, LABELLED_FRAMES, TRACK, finite, long_values, with_every_column
 from kinetrace.queries.tables import urban_path, urban_tracks
 from kinetrace.schemas import URBAN_SCHEMA
 from kinetrace.sources.storage import stored
 
-_LABEL_COUNTS = each("count(*) FILTER (turn_label = '#') AS #", TURN_LABELS)
 _WITH_LABELLED = f"WITH labelled AS MATERIALIZED ({LABELLED_FRAMES})"
 
 
@@ -90,7 +89,7 @@ def turn_label_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.label_crosstab(label_turns(urban_tracks(spark, data_dir)), "recording_id")
 
 
-TURN_LABEL_CROSSTAB_SQL = f"SELECT recording_id, {_LABEL_COUNTS} FROM ({LABELLED_FRAMES}) GROUP BY recording_id"
+TURN_LABEL_CROSSTAB_SQL = f"SELECT recording_id, {LABEL_COUNTS} FROM ({LABELLED_FRAMES}) GROUP BY recording_id"
 
 
 def statistics_by_turn_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +159,7 @@ edges AS (
     SELECT bin, a.frame + (b.frame - a.frame) * (twentieths % 20) / 20 AS edge
     FROM places JOIN sorted a ON a.place = twentieths // 20 JOIN sorted b ON b.place = (twentieths + 19) // 20),
 bins AS (SELECT bin, edge AS lower_edge, lead(edge) OVER (ORDER BY bin) AS upper_edge FROM edges QUALIFY bin < 20)
-SELECT bins.*, {_LABEL_COUNTS}
+SELECT bins.*, {LABEL_COUNTS}
 FROM bins LEFT JOIN labelled ON (frame > lower_edge OR bin = 0) AND frame <= upper_edge GROUP BY ALL
 """
 

@@ -34,6 +34,7 @@ def with_every_column(values: str, columns: Iterable[str]) -> str:
     return f"({values}) UNION ALL BY NAME SELECT unnest({list(columns)}) AS column_name"
 
 
+LABEL_COUNTS = each("count(*) FILTER (turn_label = '#') AS #", ("left_turn", "right_turn", "straight"))
 DISTINCT_FRAMES = f"SELECT DISTINCT ON ({FRAME}) * FROM urban_tracks"
 FINITE_FRAMES = f"SELECT * REPLACE ({finite(URBAN_MEASURES)}) FROM ({DISTINCT_FRAMES})"
 LABELLED_FRAMES = f"""

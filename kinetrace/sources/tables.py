@@ -114,7 +114,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the CSV table at ``path``, and return it as it reads back."""
-    rows.write.csv(path, mode="overwrite", **_CSV_DIALECT)
+    # A ``small_table`` is easier to read as one file.
+    files = rows.coalesce(1) if rows.isLocal() else rows
+    files.write.csv(path, mode="overwrite", **_CSV_DIALECT)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 

@@ -21,13 +21,19 @@ WATCH_OPTIONS = {"maxFileAge": "36500d", "ignoreMissingFiles": True}
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
-def watch_folder(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+def watch_folder(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", *, skip_unreadable: bool = False
+) -> DataFrame:
     """The rows of Parquet or CSV files as they appear below ``path``, oldest file first.
 
-    Files must appear whole. One that cannot be read is logged and skipped, and in CSV files a
-    value that cannot be parsed becomes null.
+    Files must appear whole. One that cannot be read stops the stream, so that no rows are lost
+    unnoticed, unless it is to be logged and skipped. A CSV value that cannot be parsed becomes null.
     """
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BATCH_BYTES, "ignoreCorruptFiles": True}
+    options = {
+        "recursiveFileLookup": True,
+        "maxBytesPerTrigger": MAX_BATCH_BYTES,
+        "ignoreCorruptFiles": skip_unreadable,
+    }
     if file_format == "csv":
         options |= {"header": True, "enforceSchema": False, "positiveInf": "inf", "negativeInf": "-inf"}
     return spark.readStream.load(path, file_format, schema, **WATCH_OPTIONS, **options)

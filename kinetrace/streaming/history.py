@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kinetrace.models.store import load_sequence_model
 from kinetrace.operators.ordering import running_sum, with_running
 from kinetrace.schemas import LIVE_SCHEMA
 from kinetrace.sources.storage import stored
 from kinetrace.streaming.batches import POLL_SECONDS, read_partitioned, replace_partitions
 from kinetrace.streaming.feeds import watch_folder
-from kinetrace.streaming.turns import start_scoring
+from kinetrace.streaming.turns import load_live_model, start_scoring
 
 # The cells of a binary confusion matrix as (label, prediction).
 OUTCOMES = {"true_negatives": (0, 0), "false_positives": (0, 1), "false_negatives": (1, 0), "true_positives": (1, 1)}
@@ -41,12 +40,12 @@ def monitor_poll_history(
     A window belongs to the first poll after its last row was received, whenever it is processed.
     So a backfill gives the same history as a live run, and shows when the model began to slip.
     """
-    model = load_sequence_model(spark, model_path)
+    model = load_live_model(spark, model_path)
 
     def handle(scored: DataFrame, batch_id: int) -> None:
         extend_history(outcomes_per_poll(scored, poll_seconds), f"{output_path}/history", batch_id)
 
-    feed = watch_folder(spark, input_path, LIVE_SCHEMA, file_format)
+    feed = watch_folder(spark, input_path, LIVE_SCHEMA, file_format, skip_unreadable=True)
     return start_scoring(model, feed, handle, output_path, interval)
 
 

@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinetrace.models.sequence import SequenceModel
-from kinetrace.models.store import load_sequence_model
+from kinetrace.models.store import Model, load_model
+from kinetrace.operators.features import TURN_FEATURES, engineered_schema
 from kinetrace.operators.metrics import class_metrics, confusion_counts, confusion_matrix, rows_where
-from kinetrace.schemas import LIVE_SCHEMA
+from kinetrace.schemas import LIVE_SCHEMA, TRACK_KEY
 from kinetrace.session import run_together
 from kinetrace.sources.tables import write_parquet
 from kinetrace.streaming.batches import POLL_SECONDS, add_to_totals, append_batch, start_batches
 from kinetrace.streaming.feeds import watch_folder
 from kinetrace.streaming.tracks import TrackFollower
-from kinetrace.streaming.turns import start_scoring
+from kinetrace.streaming.turns import load_live_model, start_scoring
 
 
 def monitor_turn_model(
@@ -39,28 +40,40 @@ def monitor_turn_model(
     Publishes ``report`` and ``confusion_matrix`` after each batch. Does not start without a
     model. Windows are as long as the model's own; a recurrent model takes any ``window_length``.
     """
-    model = load_sequence_model(spark, model_path)
+    model = load_live_model(spark, model_path)
     if window_length not in (None, model.length):
         if not model.recurrent:
             raise ValueError(f"the model at {model_path} only takes windows of {model.length} rows")
         model = replace(model, length=window_length)
-    feed = watch_folder(spark, input_path, LIVE_SCHEMA, file_format)
+    feed = watch_folder(spark, input_path, LIVE_SCHEMA, file_format, skip_unreadable=True)
     return start_scoring(model, feed, partial(_publish_report, output_path), output_path, interval)
 
 
-def monitor_engineered_rows(
-    model: SequenceModel, feed: DataFrame, key: Sequence[str], position: str, output_path: str, interval: float | None
+def monitor_engineered_features(
+    spark: SparkSession, model_path: str, input_path: str, output_path: str, *, interval: float | None = POLL_SECONDS
 ) -> StreamingQuery:
-    """Monitor a stream whose rows already hold the model's features and ``turn_binary``.
+    """Watch a folder of engineered CSV files and keep a report on a model that was trained on such features.
 
-    Publishes the same tables as ``monitor_turn_model`` and appends every window to ``scores``.
+    Publishes ``report`` and ``confusion_matrix`` after each batch, and appends to ``scores``.
     """
-    follower = TrackFollower([model.windows()], [*model.features, "turn_binary"], key, position, arrival=[position])
+    model = load_model(spark, model_path)
+    if model.features != TURN_FEATURES:
+        raise ValueError(f"the model at {model_path} was not trained on the smoothed turn features")
+    feed = watch_folder(spark, input_path, engineered_schema(), "csv", skip_unreadable=True)
+    return monitor_engineered_rows(model, feed, TRACK_KEY, "frame", output_path, interval)
+
+
+def monitor_engineered_rows(
+    model: Model, feed: DataFrame, key: Sequence[str], position: str, output_path: str, interval: float | None
+) -> StreamingQuery:
+    """Monitor any stream whose rows already hold the model's features and ``turn_binary``."""
+    steps = [model.windows()] if isinstance(model, SequenceModel) else []
+    follower = TrackFollower(steps, [*model.features, "turn_binary"], key, position, arrival=[position])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = F.col("turn_binary").cast("int").alias("label")
-        windows = follower.advance(batch).select(*key, position, "features", label)
-        _publish_report(output_path, append_batch(model.score(windows), f"{output_path}/scores", batch_id), batch_id)
+        scored = model.score(follower.advance(batch)).select(*key, position, label, "score", "prediction")
+        _publish_report(output_path, append_batch(scored, f"{output_path}/scores", batch_id), batch_id)
 
     return start_batches(follower.admit(feed), handle, output_path, interval)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kinetrace.models.sequence import SequenceModel
-from kinetrace.models.store import load_sequence_model
+from kinetrace.models.store import load_model, load_model_scaler
 from kinetrace.operators.features import WINDOW_FEATURES
 from kinetrace.operators.sequences import WINDOW_KEY, WINDOW_LENGTH, sliding_windows
 from kinetrace.operators.turns import TURN_THRESHOLD, heading_change, turn_labels
@@ -76,7 +76,7 @@ def stream_window_scores(
     interval: float | None = POLL_SECONDS,
 ) -> StreamingQuery:
     """Score each new window with a saved model and append it, with its label, to ``scores``."""
-    model = load_sequence_model(spark, model_path)
+    model = load_live_model(spark, model_path)
 
     def handle(scored: DataFrame, batch_id: int) -> None:
         append_batch(scored, f"{output_path}/scores", batch_id)
@@ -85,6 +85,15 @@ def stream_window_scores(
     return start_scoring(model, feed, handle, output_path, interval)
 
 
+def load_live_model(spark: SparkSession, path: str) -> SequenceModel:
+    """A saved sequence model that can score raw live frames."""
+    model = load_model(spark, path)
+    takes_frames = isinstance(model, SequenceModel) and set(model.features) <= {*LIVE_SCHEMA.names, "heading_change"}
+    if not takes_frames or load_model_scaler(spark, path):
+        raise ValueError(f"the model at {path} needs engineered features, which live frames do not carry")
+    return model
+
+
 def start_scoring(
     model: SequenceModel, feed: DataFrame, handle: BatchHandler, output_path: str, interval: float | None
 ) -> StreamingQuery:
@@ -105,8 +114,6 @@ def _start_windows(
     interval: float | None,
 ) -> StreamingQuery:
     measured = [name for name in features if name != "heading_change"]
-    if unknown := sorted(set(measured) - set(feed.columns)):
-        raise ValueError(f"live frames do not carry the features {unknown}")
     steps = [heading_change(), turn_labels(), sliding_windows(features, length)]
     follower = TrackFollower(steps, ["heading", *measured])
 

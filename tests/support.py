@@ -1,7 +1,6 @@
 """Comparing results, and building small tables for tests."""
 
 import io
-import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -11,6 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,20 +34,23 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def _sort_key(value):
-    if value is None or value != value:
-        return (value is None, True, 0)
-    if isinstance(value, (list, tuple)):
-        return (False, False, [_sort_key(entry) for entry in value])
-    return (False, False, float(f"{value:.6g}") if isinstance(value, float) else value)
+def _sorted(table: pa.Table) -> pa.Table:
+    """Exact columns decide the order first, then coarsened floats, so that rounding cannot reorder rows."""
+    exact = {f.name: table[f.name] for f in table.schema if not (pa.types.is_floating(f.type) or f.type.num_fields)}
+    coarse = {f.name: pc.round(table[f.name].cast("double"), 5) for f in table.schema if pa.types.is_floating(f.type)}
+    keys = pa.table(exact | coarse)
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
-def _is_close(a, b, tolerance: float) -> bool:
-    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
-        return len(a) == len(b) and (a == b or all(_is_close(x, y, tolerance) for x, y in zip(a, b)))
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))
-    return a == b
+def _assert_same_values(name: str, found: pa.ChunkedArray, wanted: pa.ChunkedArray, tolerance: float) -> None:
+    assert found.is_null().equals(wanted.is_null()), f"the nulls of {name} differ"
+    if pa.types.is_list(found.type):
+        assert pc.list_value_length(found).equals(pc.list_value_length(wanted)), f"the lengths of {name} differ"
+        _assert_same_values(name, pc.list_flatten(found), pc.list_flatten(wanted), tolerance)
+    elif pa.types.is_floating(found.type):
+        np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), tolerance, tolerance, err_msg=name)
+    else:
+        assert found.equals(wanted), f"the values of {name} differ"
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
@@ -55,12 +58,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    exact_first = sorted(actual.schema, key=lambda f: pa.types.is_floating(f.type) or pa.types.is_list(f.type))
-    names = [field.name for field in exact_first]
-    found, wanted = (sorted(zip(*[t[name].to_pylist() for name in names]), key=_sort_key) for t in (actual, expected))
-    for row, other in zip(found, wanted):
-        differing = {name: (a, b) for name, a, b in zip(names, row, other) if not _is_close(a, b, tolerance)}
-        assert not differing, f"{differing} in the row starting {row[:4]}"
+    # Arrow refuses a cast that would change an integer's value.
+    comparable = pa.table({f.name: expected[f.name].cast(_plain(f.type)) for f in actual.schema})
+    found, wanted = _sorted(actual), _sorted(comparable)
+    for name in actual.column_names:
+        _assert_same_values(name, found[name], wanted[name], tolerance)
+
+
+def _plain(kind: pa.DataType) -> pa.DataType:
+    return pa.list_(_plain(kind.value_type)) if pa.types.is_list(kind) else kind
 
 
 @contextmanager

@@ -118,6 +118,13 @@ def test_import_replaces_its_tables_and_reports(spark, folder, output):
     assert report("column_statistics", "max")["frame"] == 89
 
 
+def test_a_table_of_lines_in_many_parts_streams_like_a_folder(spark, odd_dir, tmp_path):
+    spark.read.parquet(f"{odd_dir}/track_file_lines.parquet").repartition(5).write.parquet(
+        f"{tmp_path}/track_file_lines.parquet"
+    )
+    assert_same_rows(queries.stream_track_files(spark, str(tmp_path)), run_sql(queries.STREAM_TRACK_FILES_SQL, odd_dir))
+
+
 def test_watched_folder_loads_each_file_once_across_restarts(spark, tmp_path, odd_dir, output):
     names = list(DELIVERED_FILES)
     for arrivals in (names[3:], names[2:3], names[:2], []):

@@ -15,6 +15,8 @@ from kinetrace.queries import turn_models as turn_model_queries
 from kinetrace.queries.tables import table_path, urban_path
 from kinetrace.queries.turns import LABEL_TURNS_SQL, TURN_WINDOWS_SQL
 from kinetrace.sources.tables import read_csv
+from kinetrace.streaming import monitor
+from kinetrace.streaming.batches import read_batches
 from tests.support import area_under_roc, assert_same_rows, run_sql
 
 # Enough to learn from, and a tenth of the time that the full ensembles take.
@@ -128,7 +130,14 @@ def test_turn_models_start_from_saved_features_and_save_the_better_one(spark, da
     assert_both_models(spark, scored, f"{FRAME_LABELS} WHERE {HELD_OUT}", data_dir, output)
     assert load_model(spark, f"{output}/model").features == TURN_FEATURES
     best = max(read_csv(spark, f"{output}/validation/comparison").collect(), key=lambda row: row.auc)
-    assert_saved_model_agrees(spark, scored.where(scored.model_name == best.model_name), data_dir, output)
+    scored = scored.where(scored.model_name == best.model_name)
+    assert_saved_model_agrees(spark, scored, data_dir, output)
+
+    paths = f"{output}/model", f"{output}/features/test", f"{output}/monitor"
+    monitor.monitor_engineered_features(spark, *paths, interval=None).awaitTermination()
+    assert_same_rows(read_batches(spark, f"{output}/monitor/scores"), scored.drop("model_name"))
+    with pytest.raises(ValueError, match="needs engineered features"):
+        monitor.monitor_turn_model(spark, *paths)
 
 
 def test_turn_models_on_the_last_fifth(spark, data_dir, output):
