@@ -66,6 +66,7 @@ JOBS = (
     turn_models.turn_leakage_check,
     turn_models.turn_window_classifier,
     scoring.score_turn_windows,
+    scoring.score_received_frames,
     scoring.score_with_reloaded_model,
     reports.compare_models,
     workflow.turn_workflow,
@@ -167,13 +168,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
         with scratch_scope(spark):
             result = job(spark, **options)
             if isinstance(result, StreamingQuery):
-                result.awaitTermination()
+                _follow(result)
             elif result is not None:
                 _deliver(result, n_shown, save_path)
     except (ValueError, FileNotFoundError) as error:
         sys.exit(f"kinetrace: {error}")
 
 
+def _follow(stream: StreamingQuery) -> None:
+    try:
+        stream.awaitTermination()
+    except KeyboardInterrupt:
+        stream.stop()
+
+
 def _deliver(result: DataFrame, n_shown: int, save_path: str | None) -> None:
     if save_path:
         result.write.parquet(save_path)

@@ -42,9 +42,10 @@ def recurrent_shapes(n_features: int) -> Shapes:
 
 
 def damped(windows: np.ndarray) -> np.ndarray:
-    """Each window as one row, with large values shrunk to about their logarithm so that spikes cannot dominate."""
+    """Each window as one row, with NaN as 0 and large values shrunk to about their logarithm, to tame spikes."""
     n_windows, length, n_features = windows.shape
-    return np.arcsinh(np.clip(windows, -_LARGEST_INPUT, _LARGEST_INPUT)).reshape(n_windows, length * n_features)
+    bounded = np.nan_to_num(np.clip(windows, -_LARGEST_INPUT, _LARGEST_INPUT), copy=False)
+    return np.arcsinh(bounded).reshape(n_windows, length * n_features)
 
 
 def lstm_output(weights: Weights, windows: np.ndarray) -> np.ndarray:

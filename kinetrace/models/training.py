@@ -9,7 +9,7 @@ only a few thousand numbers leave each task.
 
 import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil, prod
 from typing import NamedTuple
 
@@ -47,12 +47,14 @@ HISTORY_SCHEMA = (
 class Schedule:
     """Training ends after ``epochs``, or once ``patience`` epochs in a row bring no lower validation loss.
 
-    Every such epoch also halves the learning rate.
+    Every such epoch also halves the learning rate. ``l1_penalty`` pulls the weights of the inputs
+    toward 0, which helps when only a few of many inputs matter.
     """
 
     epochs: int = 10
     patience: int = 3
     learning_rate: float = 0.01
+    l1_penalty: float = 0.0
     seed: int = SEED
 
     def __post_init__(self):
@@ -68,6 +70,15 @@ class Fit(NamedTuple):
     accuracy: float | None = None
 
 
+class _Examples(NamedTuple):
+    inputs: np.ndarray
+    labels: np.ndarray
+    emphasis: np.ndarray
+
+    def take(self, picked: np.ndarray) -> "_Examples":
+        return _Examples(*(values[picked] for values in self))
+
+
 def train_sequence_model(
     windows: DataFrame,
     features: Sequence[str],
@@ -81,15 +92,14 @@ def train_sequence_model(
     windows are learned from. If none validates, the training loss stands in. For windows that
     slide along tracks, naming these as ``overlapping`` makes the shuffle and the cache much smaller.
     """
-    weights, rate = _initial_weights(network.dense_shapes(len(features), length), schedule.seed), schedule.learning_rate
+    weights = _initial_weights(network.dense_shapes(len(features), length), schedule.seed)
     history, losses = [], []
     with cached(_shards(windows, (length, len(features)), schedule.seed, overlapping)) as shards:
-        weights, _, _ = _run_pass(shards, weights, rate, (schedule.seed, 0))
+        weights, _, _ = _run_pass(shards, weights, schedule, 0)
         for epoch in range(1, schedule.epochs + 1):
-            rate = rate if epoch < schedule.epochs else 0
-            improved, train, validation = _run_pass(shards, weights, rate, (schedule.seed, epoch))
-            history.append((epoch, train.n_windows, validation.n_windows, *train[1:], *validation[1:]))
+            improved, train, validation = _run_pass(shards, weights, schedule, epoch)
             logger.info("epoch %d: training loss %s, validation loss %s", epoch, train.loss, validation.loss)
+            history.append((epoch, train.n_windows, validation.n_windows, *train[1:], *validation[1:]))
             losses.append(validation.loss or train.loss or 0.0)
             best_epoch = 1 + losses.index(min(losses))
             if best_epoch == epoch:
@@ -97,7 +107,7 @@ def train_sequence_model(
             elif epoch - best_epoch >= schedule.patience:
                 break
             else:
-                rate /= 2
+                schedule = replace(schedule, learning_rate=schedule.learning_rate / 2)
             weights = improved
     curve = small_table(windows.sparkSession, [(*row, row[0] == best_epoch) for row in history], HISTORY_SCHEMA)
     return SequenceModel(best_weights, tuple(features), length, recurrent=False), curve
@@ -146,33 +156,37 @@ def _dealing_order(windows: DataFrame, seed: int, overlapping: TrackSpec | None)
 
 
 def _run_pass(
-    shards: DataFrame, weights: network.Weights, rate: float, seed: Sequence[int]
+    shards: DataFrame, weights: network.Weights, schedule: Schedule, n_epochs_done: int
 ) -> tuple[network.Weights, Fit, Fit]:
-    """The weights after one more epoch, and how the given ones fit the train and the validation windows."""
+    """The weights after the next epoch, if one is due, and how the given ones fit the train and validation windows."""
+    is_due = n_epochs_done < schedule.epochs
 
     def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for batch in batches for piece in batch.to_pylist())
-        packed = b"".join(pa.decompress(piece["matrix"], piece["n_bytes"]) for piece in pieces)
-        examples = np.frombuffer(packed, np.float32).reshape(-1, 3 + len(weights["dense_kernel"]))
-        labels, emphasis, is_train, inputs = examples[:, 0], examples[:, 1], examples[:, 2] == 1, examples[:, 3:]
         own = {name: tensor.astype(np.float32) for name, tensor in weights.items()}
-
-        scores = network.probability(own, inputs)
-        sides = {TRAIN: is_train, VALIDATION: ~is_train}
-        sums = {side: _tally(scores[picked], labels[picked]) for side, picked in sides.items()}
-        if rate and is_train.any():
-            order = np.random.default_rng(seed).permutation(np.flatnonzero(is_train))
-            own = _descend(own, rate, inputs, labels, emphasis, order)
-            sums |= {name: tensor.ravel().astype(float) * len(order) for name, tensor in own.items()}
+        sides = _unpack(batches, n_inputs=len(own["dense_kernel"]))
+        sums = {side: _tally(network.probability(own, of.inputs), of.labels) for side, of in sides.items()}
+        n_train = len(sides[TRAIN].labels)
+        if is_due and n_train:
+            own = _descend(own, sides[TRAIN], schedule, np.random.default_rng([schedule.seed, n_epochs_done]))
+            sums |= {name: tensor.ravel().astype(float) * n_train for name, tensor in own.items()}
         yield pa.record_batch({"name": list(sums), "values": list(sums.values())})
 
     totals = _sum_by_name(shards.mapInArrow(on_shard, "name string, values array<double>"))
     train, validation = (_fit(*totals.get(side, (0, 0, 0))) for side in (TRAIN, VALIDATION))
-    if rate and train.n_windows:
+    if is_due and train.n_windows:
         weights = {name: totals[name].reshape(old.shape) / train.n_windows for name, old in weights.items()}
     return weights, train, validation
 
 
+def _unpack(batches: Iterator[pa.RecordBatch], n_inputs: int) -> dict[str, _Examples]:
+    """One shard's train and validation examples."""
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    packed = b"".join(pa.decompress(piece["matrix"], piece["n_bytes"]) for piece in pieces)
+    matrix = np.frombuffer(packed, np.float32).reshape(-1, 3 + n_inputs)
+    examples, is_train = _Examples(inputs=matrix[:, 3:], labels=matrix[:, 0], emphasis=matrix[:, 1]), matrix[:, 2] == 1
+    return {TRAIN: examples.take(is_train), VALIDATION: examples.take(~is_train)}
+
+
 def _sum_by_name(vectors: DataFrame) -> dict[str, np.ndarray]:
     """Add up the shards' vectors entry by entry, so that no task receives all of them."""
     sums = vectors.select("name", F.posexplode("values")).groupBy("name", "pos").agg(F.sum("col").alias("total"))
@@ -192,19 +206,17 @@ def _fit(count: float, loss: float, correct: float) -> Fit:
 
 
 def _descend(
-    weights: network.Weights,
-    rate: float,
-    inputs: np.ndarray,
-    labels: np.ndarray,
-    emphasis: np.ndarray,
-    order: np.ndarray,
+    weights: network.Weights, examples: _Examples, schedule: Schedule, random: np.random.Generator
 ) -> network.Weights:
     """One sweep of mini-batch updates over a shard, under the Adam rule (Kingma and Ba, 2015)."""
+    order = random.permutation(len(examples.labels))
     batch_size = min(max(len(order) // UPDATES_PER_EPOCH, MIN_BATCH), MAX_BATCH)
     weights, mean, square = dict(weights), dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
     for step, picked in enumerate(np.array_split(order, ceil(len(order) / batch_size)), 1):
-        size = rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        for name, slope in network.loss_gradient(weights, inputs[picked], labels[picked], emphasis[picked]).items():
+        gradient = network.loss_gradient(weights, *examples.take(picked))
+        gradient["dense_kernel"] += schedule.l1_penalty * np.sign(weights["dense_kernel"])
+        size = schedule.learning_rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        for name, slope in gradient.items():
             mean[name] = 0.9 * mean[name] + 0.1 * slope
             square[name] = 0.999 * square[name] + 0.001 * slope**2
             weights[name] = weights[name] - size * mean[name] / (np.sqrt(square[name]) + EPSILON)

@@ -17,6 +17,8 @@ from kinetrace.sources.storage import cached, shared_folder
 N_BOOSTED_TREES = 100
 BOOSTING_DEPTH = 6
 BOOSTING_RATE = 0.1
+# Turns lie in the thin tails of the heading changes, which MLlib's 32 bins resolve too coarsely.
+BOOSTING_BINS = 64
 
 N_FOREST_TREES = 50
 FOREST_DEPTH = 6
@@ -56,7 +58,9 @@ def train_boosted_trees(
     rows: DataFrame, features: Sequence[str], n_trees: int = N_BOOSTED_TREES, seed: int = SEED
 ) -> TreeModel:
     """A binary classifier from rows with key columns, ``label`` and ``weight``."""
-    learner = GBTClassifier(maxIter=n_trees, maxDepth=BOOSTING_DEPTH, stepSize=BOOSTING_RATE, seed=seed, **_COLUMNS)
+    learner = GBTClassifier(
+        maxIter=n_trees, maxDepth=BOOSTING_DEPTH, stepSize=BOOSTING_RATE, maxBins=BOOSTING_BINS, seed=seed, **_COLUMNS
+    )
     return _fit(learner, rows, features, 2, seed)
 
 

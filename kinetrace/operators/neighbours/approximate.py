@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinetrace.functions.numeric import SEED
-from kinetrace.operators.neighbours import nearest_neighbours
-from kinetrace.operators.ordering import number_rows
-from kinetrace.operators.points import (
+from kinetrace.operators.neighbours.exact import nearest_neighbours
+from kinetrace.operators.neighbours.points import (
     N_NEIGHBOURS,
     best_matches,
     closest,
@@ -27,6 +26,7 @@ from kinetrace.operators.points import (
     neighbour_rows,
     sample_points,
 )
+from kinetrace.operators.ordering import number_rows
 from kinetrace.sources.storage import stored
 
 logger = logging.getLogger(__name__)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.functions.numeric import SEED
-from kinetrace.operators.points import (
+from kinetrace.operators.neighbours.points import (
     N_NEIGHBOURS,
     best_matches,
     closest,

@@ -6,20 +6,20 @@ Whole blocks are interpolated, so that a synthetic block is still a plausible pi
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.functions.numeric import SEED, seeded_fraction, seeded_hash
-from kinetrace.operators.near_neighbours import near_neighbours
-from kinetrace.operators.neighbours import nearest_neighbours
+from kinetrace.operators.neighbours.approximate import near_neighbours
+from kinetrace.operators.neighbours.exact import nearest_neighbours
+from kinetrace.operators.neighbours.points import N_NEIGHBOURS, as_points
 from kinetrace.operators.ordering import number_rows
-from kinetrace.operators.points import N_NEIGHBOURS, as_points
 from kinetrace.operators.sequences import BLOCK_KEY
 from kinetrace.operators.weights import count_classes
 from kinetrace.session import run_together
-from kinetrace.sources.storage import stored
 
-SAMPLES_PER_TASK = 1_000_000
+SAMPLES_PER_TASK = 250_000
+MAX_BROADCAST_SEGMENTS = 20_000
 
 
 @dataclass(frozen=True)
@@ -55,33 +55,24 @@ def synthetic_blocks(
     Each lies a random ``fraction`` of the way from a random source to one of its ``k`` nearest
     neighbours. All draws are hashes of ``sample_no``, so they repeat on every run.
     """
-    spark = blocks.sparkSession
     minority = find_minority(blocks)
+    neighbour_key = [f"neighbour_{name}" for name in key]
     pool = minority.blocks.select(*key, "features")
     neighbours, sources = run_together(
-        spark, lambda: block_neighbours(pool, key, k, exact=exact), lambda: number_rows(pool, key, "source_no")
+        blocks.sparkSession,
+        lambda: block_neighbours(pool, key, k, exact=exact),
+        lambda: number_rows(pool, key, "source_no"),
     )
-    neighbour_key = [f"neighbour_{name}" for name in key]
     segments = neighbours.join(pool.toDF(*neighbour_key, "towards"), neighbour_key).join(sources, list(key))
+    # Draws fall evenly on the segments, so the join can have hot keys only if the segments are few.
+    if minority.size * k <= MAX_BROADCAST_SEGMENTS:
+        segments = F.broadcast(segments)
 
-    def draw(purpose: str, n_choices: int) -> Column:
-        return F.pmod(seeded_hash(seed, [F.lit(purpose), "sample_no"]), max(n_choices, 1))
-
-    n_samples = minority.shortfall if minority.size > 1 else 0
-    samples = spark.range(1, n_samples + 1, numPartitions=n_samples // SAMPLES_PER_TASK + 1).toDF("sample_no")
-    samples = samples.withColumns(
-        {
-            "source_no": draw("source", minority.size),
-            "neighbour_rank": draw("neighbour", min(k, minority.size - 1)) + 1,
-            "fraction": seeded_fraction(seed, ["sample_no"]),
-        }
-    )
-
-    def between(source_row, neighbour_row):
+    def between(source_row: Column, neighbour_row: Column) -> Column:
         return F.zip_with(source_row, neighbour_row, lambda a, b: a + F.col("fraction") * (b - a))
 
-    # Draws fall evenly on the segments, and Spark broadcasts a stored table that has only a few.
-    return samples.join(stored(segments, "segments"), ["source_no", "neighbour_rank"]).select(
+    samples = _draw_samples(blocks.sparkSession, minority, k, seed)
+    return samples.join(segments, ["source_no", "neighbour_rank"]).select(
         "sample_no",
         F.lit(minority.label).alias("label"),
         *[F.col(name).alias(f"source_{name}") for name in key],
@@ -91,6 +82,22 @@ def synthetic_blocks(
     )
 
 
+def _draw_samples(spark: SparkSession, minority: Minority, k: int, seed: int) -> DataFrame:
+    """One row per block to make, with its ``source_no``, ``neighbour_rank`` and ``fraction``."""
+
+    def choose(purpose: str, n_choices: int) -> Column:
+        return F.pmod(seeded_hash(seed, [F.lit(purpose), "sample_no"]), max(n_choices, 1))
+
+    n_samples = minority.shortfall if minority.size > 1 else 0
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_samples // SAMPLES_PER_TASK)
+    draws = {
+        "source_no": choose("source", minority.size),
+        "neighbour_rank": choose("neighbour", min(k, minority.size - 1)) + 1,
+        "fraction": seeded_fraction(seed, ["sample_no"]),
+    }
+    return spark.range(1, n_samples + 1, numPartitions=n_tasks).toDF("sample_no").withColumns(draws)
+
+
 def balanced_blocks(blocks: DataFrame, synthetic: DataFrame) -> DataFrame:
     """The original blocks unchanged, plus the synthetic ones, which alone have a ``sample_no``."""
     return blocks.unionByName(synthetic.select("sample_no", "features", "label"), allowMissingColumns=True)

@@ -45,6 +45,15 @@ def score_turn_windows(spark: SparkSession, model_path: str, input_path: Paths)
     return model.score(inputs.withColumnRenamed("frame", "end_frame")).select(*WINDOW_KEY, "score", "prediction")
 
 
+def score_received_frames(spark: SparkSession, model_path: str, live_path: Paths) -> DataFrame:
+    """Score the labelled turn windows of logged live messages with a saved window classifier.
+
+    Unlike a stream, this can wait for late frames and corrections, so each frame's last version counts.
+    """
+    model = load_sequence_model(spark, model_path)
+    return model.score(_received_windows(spark, live_path, model))
+
+
 def score_with_reloaded_model(
     spark: SparkSession, archive_path: Paths, live_path: Paths, output_path: str
 ) -> DataFrame:
@@ -57,6 +66,12 @@ def score_with_reloaded_model(
     save_model(spark, trained, f"{output_path}/model")
 
     reloaded = load_sequence_model(spark, f"{output_path}/model")
-    received = stored(latest_versions(read_table(spark, live_path, LIVE_SCHEMA)), "received-frames")
-    windows = turn_windows(received, reloaded.length).withColumn("score_before_save", trained.probability())
+    windows = _received_windows(spark, live_path, reloaded).withColumn("score_before_save", trained.probability())
     return reloaded.score(windows).select(*WINDOW_KEY, "label", "score", "prediction", "score_before_save")
+
+
+def _received_windows(spark: SparkSession, live_path: Paths, model: SequenceModel) -> DataFrame:
+    if model.features != WINDOW_FEATURES:
+        raise ValueError(f"turn windows hold {WINDOW_FEATURES}, but the model takes {model.features}")
+    received = stored(latest_versions(read_table(spark, live_path, LIVE_SCHEMA)), "received-frames")
+    return turn_windows(received, model.length)

@@ -1,4 +1,4 @@
-"""Jobs that train, evaluate, save and apply turn classifiers."""
+"""Jobs that train, evaluate and save turn classifiers."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -60,8 +60,11 @@ from kinetrace.sources.tables import (
     write_parquet,
 )
 
-ENGINEERED_SCHEDULE = Schedule(epochs=20, patience=5)
-ORDERED_SCHEDULE = Schedule(epochs=10, patience=3)
+# Windows of engineered features have hundreds of inputs, of which few bear on the last row's label.
+ENGINEERED_L1_PENALTY = 0.003
+
+ENGINEERED_SCHEDULE = Schedule(epochs=20, patience=5, l1_penalty=ENGINEERED_L1_PENALTY)
+ORDERED_SCHEDULE = Schedule(epochs=10, patience=3, l1_penalty=ENGINEERED_L1_PENALTY)
 WINDOW_SCHEDULE = Schedule(epochs=10, patience=10)
 
 

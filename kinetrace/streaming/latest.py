@@ -8,7 +8,14 @@ from kinetrace.functions.numeric import all_present
 from kinetrace.operators.cleaning import latest_versions
 from kinetrace.schemas import FRAME_KEY, LIVE_SCHEMA, URBAN_SCHEMA
 from kinetrace.session import run_together
-from kinetrace.streaming.batches import POLL_SECONDS, append_batch, read_partitioned, replace_partitions, start_batches
+from kinetrace.streaming.batches import (
+    POLL_SECONDS,
+    append_batch,
+    read_batches,
+    read_partitioned,
+    replace_partitions,
+    start_batches,
+)
 from kinetrace.streaming.feeds import watch_folder
 
 MAX_LISTED_RECORDINGS = 10_000
@@ -44,6 +51,11 @@ def read_latest_frames(spark: SparkSession, output_path: str) -> DataFrame:
     return table.select(*URBAN_SCHEMA.names, "message_id", "received_at")
 
 
+def read_unkeyed_messages(spark: SparkSession, output_path: str) -> DataFrame:
+    """The messages that were set aside for lacking a key, each once however often it was delivered."""
+    return read_batches(spark, f"{output_path}/unkeyed").distinct()
+
+
 def upsert_frames(messages: DataFrame, output_path: str, batch_id: int) -> None:
     """Merge one batch into the table, rewriting only the recordings that it mentions."""
     current = _of_same_recordings(read_latest_frames(messages.sparkSession, output_path), messages)

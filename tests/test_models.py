@@ -23,7 +23,7 @@ def noisy_windows(spark, n_windows: int = 6000, flip_validation: bool = False):
     values = random.normal(size=(n_windows, 3, 2))
     is_validation = np.arange(n_windows) % 5 == 0
     labels = (np.abs(values[:, -1, 0]) + random.normal(0, 0.3, n_windows) > 1.3) ^ (is_validation & flip_validation)
-    values[::500, 0, 1] = 1e300
+    values[::500, 0, 1], values[1::500, 0, 1] = 1e300, np.nan
     columns = {"no": np.arange(n_windows), "features": values.tolist(), "label": labels.astype(np.int32)}
     table = pa.table(columns | {"split": np.where(is_validation, "validation", "train")})
     return spark.createDataFrame(table).withColumn("weight", F.lit(1.0))

@@ -7,11 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kinetrace.operators import near_neighbours as approximate
-from kinetrace.operators.near_neighbours import near_neighbours
-from kinetrace.operators.neighbours import nearest_neighbours
+from kinetrace.operators.neighbours import approximate
+from kinetrace.operators.neighbours.approximate import near_neighbours
+from kinetrace.operators.neighbours.exact import nearest_neighbours
+from kinetrace.operators.neighbours.points import as_points
 from kinetrace.operators.oversampling import find_minority, synthetic_blocks
-from kinetrace.operators.points import as_points
 from kinetrace.operators.sequences import BLOCK_KEY
 from kinetrace.plans.stops import oversample_stop_blocks
 from kinetrace.queries import stops as stop_queries

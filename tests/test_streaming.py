@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from kinetrace.queries import live
 from kinetrace.queries.tables import table_path
-from kinetrace.schemas import LIVE_SCHEMA
+from kinetrace.schemas import FRAME_KEY, LIVE_SCHEMA
 from kinetrace.streaming import history, latest, monitor, turns
 from kinetrace.streaming.batches import read_batches
 from tests.support import assert_same_rows, column, detector_scores, run_sql, track, write_files, write_rows
@@ -122,6 +122,18 @@ def test_latest_frames_survive_a_crash(spark, odd_dir, inbox, output, monkeypatc
     pq.write_table(pq.read_table(f"{inbox}/0.parquet"), f"{inbox}/0-again.parquet")
     start().awaitTermination()
     assert_same_rows(latest.read_latest_frames(spark, output), expected)
+    assert latest.read_unkeyed_messages(spark, output).count() == 3
+
+
+def test_an_upsert_that_lost_a_partition_halfway_is_repaired_by_its_retry(spark, odd_dir, output):
+    log = spark.read.parquet(table_path(odd_dir, "live_frames")).dropna(subset=FRAME_KEY)
+    early, late = log.where("message_id < 60"), log.where("message_id >= 60")
+    latest.upsert_frames(early, output, batch_id=0)
+    latest.upsert_frames(late, output, batch_id=1)
+    # As if the job had stopped after clearing a recording's folder and before refilling it.
+    log.limit(0).drop("recording_id").write.parquet(f"{output}/frames/recording_id=1", mode="overwrite")
+    latest.upsert_frames(late, output, batch_id=1)
+    assert_same_rows(latest.read_latest_frames(spark, output), run_sql(live.STREAM_LATEST_FRAMES_SQL, odd_dir))
 
 
 def test_monitor_counts_no_window_twice(spark, odd_dir, data_dir, detector, inbox, output, monkeypatch):

@@ -11,7 +11,7 @@ from kinetrace.operators.features import TURN_FEATURES, UNSMOOTHED_FEATURES
 from kinetrace.plans import features, highway, scoring, stops, turn_models
 from kinetrace.queries import highway as highway_queries
 from kinetrace.queries import stops as stop_queries
-from kinetrace.queries import turn_models as turn_model_queries
+from kinetrace.queries.live import STREAM_LATEST_FRAMES_SQL
 from kinetrace.queries.tables import table_path, urban_path
 from kinetrace.queries.turns import LABEL_TURNS_SQL, TURN_WINDOWS_SQL
 from kinetrace.sources.tables import read_csv
@@ -174,7 +174,12 @@ def test_turn_window_classifier(spark, data_dir, output):
     assert_saved_model_agrees(spark, scored, data_dir, output)
 
 
-def test_reloaded_model_scores_received_frames(spark, data_dir):
-    windows = turn_model_queries.score_with_reloaded_model(spark, data_dir).toPandas()
+def test_reloaded_model_scores_received_frames(spark, data_dir, output):
+    live = table_path(data_dir, "live_frames")
+    scored = scoring.score_with_reloaded_model(spark, urban_path(data_dir), live, output)
+    sql = f"WITH urban_tracks AS ({STREAM_LATEST_FRAMES_SQL}) SELECT * EXCLUDE (features) FROM ({TURN_WINDOWS_SQL})"
+    assert_covers(scored, sql, data_dir)
+    assert_same_rows(scoring.score_received_frames(spark, f"{output}/model", live), scored.drop("score_before_save"))
+    windows = scored.toPandas()
     assert_skilful(windows, 0.9)
     np.testing.assert_allclose(windows["score"], windows["score_before_save"], atol=1e-12)
