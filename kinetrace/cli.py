@@ -23,16 +23,24 @@ from kinetrace.streaming import deliveries, history, latest, monitor
 from kinetrace.streaming import turns as live_turns
 
 
-def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
-    """Run a ready-made query on a folder of standard tables."""
-    known = {}
+def _ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    found = {}
     for topic in queries.TOPICS:
         module = import_module(f"{queries.__name__}.{topic}")
-        functions = inspect.getmembers(module, inspect.isfunction)
-        known |= {n: f for n, f in functions if f.__module__ == module.__name__ and not n.startswith("_")}
-    if name not in known:
-        raise ValueError(f"there is no query {name!r}; choose from {', '.join(sorted(known))}")
-    return known[name](spark, data_dir)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                found[name] = function
+    return found
+
+
+QUERIES = _ready_made_queries()
+
+
+def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run a ready-made query on a folder of standard tables."""
+    if name not in QUERIES:
+        raise ValueError(f"there is no query {name!r}; choose from {', '.join(sorted(QUERIES))}")
+    return QUERIES[name](spark, data_dir)
 
 
 JOBS = (
@@ -97,7 +105,7 @@ OPTION_HELP = {
     "merged_path": "a merged table to start from, if it exists",
     "model_path": "a saved model's folder, or a .parquet table of recurrent weights",
     "n_trees": "the number of boosted trees",
-    "name": "the query's name; a wrong one lists them all",
+    "name": "one of the queries listed below",
     "output_path": "the folder below which results are written",
     "patience": "stop after this many epochs without a lower validation loss",
     "pattern": "names of the files to take; * and ? are wildcards",
@@ -154,6 +162,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__, help=text.splitlines()[0], description=text, formatter_class=layout)
         command.set_defaults(job=job)
         _add_arguments(command, job)
+        if job is query:
+            command.epilog = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in QUERIES.items())
     return parser
 
 

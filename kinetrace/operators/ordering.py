@@ -15,6 +15,9 @@ from kinetrace.sources.tables import small_table
 
 RANGE = "_range"
 
+# A stored range has at most two to this power of rows.
+RANGE_BITS = 15
+
 # A search fetches about this many keys per step. The margin is four standard errors of a place among them.
 SAMPLE_KEYS = 20_000
 SAMPLE_MARGIN = 500
@@ -22,33 +25,34 @@ SAMPLE_MARGIN = 500
 _STRETCH = "_stretch"
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Equal rows are told apart by the task that read them, so even a great many are spread over ranges."""
+def _sorted(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Equal rows are told apart by the task that read them, so even a great many are spread over tasks."""
     spread = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
-    return spread.sortWithinPartitions(*order).withColumn(RANGE, F.spark_partition_id())
+    return spread.sortWithinPartitions(*order)
 
 
 def in_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """A stored copy of ``rows`` in which ``RANGE`` numbers similarly sized stretches of ``order``.
+    """A stored copy of ``rows`` in which ``RANGE`` names short consecutive parts of ``order`` in rising numbers.
 
-    There is at most one range per shuffle partition. Storing fixes the cuts, which Spark
-    would otherwise draw anew for every action.
+    Storing fixes the cuts, which Spark would otherwise draw anew for every action.
     """
-    return stored(_sorted_ranges(rows, order), "ranges")
+    part = F.shiftright(F.monotonically_increasing_id(), RANGE_BITS)
+    return stored(_sorted(rows, order).withColumn(RANGE, part), "ranges")
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, start: int = 0) -> DataFrame:
     """Add each row's position in ``order`` as ``name``, counting from ``start``.
 
-    Every range is numbered by its own task and then shifted by the sizes of the ranges before it.
+    Every task numbers its share of the sorted rows, which is then shifted by the sizes of the shares before it.
     """
-    ranged = stored(_sorted_ranges(rows, order).withColumn(name, F.monotonically_increasing_id()), "numbered")
+    marks = {"_task": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    marked = stored(_sorted(rows, order).withColumns(marks), "numbered")
     shifts = []
-    for number, lowest, size in sorted(ranged.groupBy(RANGE).agg(F.min(name), F.count("*")).collect()):
-        shifts.append((number, start - lowest))
+    for task, lowest, size in sorted(marked.groupBy("_task").agg(F.min(name), F.count("*")).collect()):
+        shifts.append((task, start - lowest))
         start += size
-    one_per_range = F.broadcast(small_table(rows.sparkSession, shifts, f"{RANGE} int, _shift bigint"))
-    return ranged.join(one_per_range, RANGE).withColumn(name, F.col(name) + F.col("_shift")).drop(RANGE, "_shift")
+    one_per_task = F.broadcast(small_table(rows.sparkSession, shifts, "_task int, _shift bigint"))
+    return marked.join(one_per_task, "_task").withColumn(name, F.col(name) + F.col("_shift")).drop("_task", "_shift")
 
 
 def before_position(keys: DataFrame, position: int, n_keys: int) -> Column:

@@ -140,7 +140,7 @@ def _split_by_recording(frames: DataFrame, columns: Sequence[str], test_recordin
 
 
 def robust_scale_approx(spark: SparkSession, input_path: Paths, output_path: str) -> DataFrame:
-    """Fit the robust scaler of the kinematic features in one pass, and return its approximate quartiles.
+    """Fit the robust scaler of the kinematic features with approximate quartiles, and return these.
 
     Writes the ``scaler`` and the Parquet table ``scaled``.
     """

@@ -65,7 +65,11 @@ loaded AS (
 
 
 def validate_track_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each delivered file can be loaded, and if not, why."""
+    """Whether each delivered file can be loaded, and if not, why.
+
+    The status is ``empty`` without a header, ``bad_header`` if a name repeats or a required one is absent,
+    ``bad_record`` if a line has too many fields or a value of the wrong kind, and otherwise ``ok``.
+    """
     return ingest.validate_track_files(spark, _lines_path(data_dir))
 
 

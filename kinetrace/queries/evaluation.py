@@ -1,4 +1,7 @@
-"""Queries that evaluate the models in the score logs."""
+"""Queries that evaluate the models in the score logs.
+
+A logged row counts once, and only if its label is a class and its probabilities lie from 0 to 1.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -158,7 +161,11 @@ GROUP BY model_name
 
 
 def roc_curve_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each binary model's ROC curve in 101 points, with an approximate area."""
+    """Each binary model's ROC curve in 101 points, with an approximate area.
+
+    The exact curve has a point per distinct score. This one can be plotted at any size and is within 0.001 of
+    it.
+    """
     return curves.sketched_roc_curve(_binary(spark, data_dir))
 
 

@@ -85,7 +85,10 @@ WINDOW nearby AS (PARTITION BY {TRACK} ORDER BY frame ROWS BETWEEN 2 PRECEDING A
 
 
 def smooth_kinematics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Speed, acceleration magnitude, heading-change rate and angular velocity after a five-point filter."""
+    """Speed, acceleration magnitude, heading-change rate and angular velocity after a five-point filter.
+
+    The filter damps tracking jitter but keeps peaks. It can overshoot, so results may be negative.
+    """
     rows = along_tracks(urban_tracks(spark, data_dir), heading_change(), features.kinematics(), features.smoothing())
     return rows.select(*FRAME_KEY, *features.SMOOTHED_COLUMNS)
 
@@ -110,7 +113,10 @@ STANDARD_SCALE_SQL = _scaled(
 
 
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measures scaled by the exact median and quartile range of the training recordings."""
+    """The measures scaled by the exact median and quartile range of the training recordings.
+
+    Unlike a mean and deviation, these hardly move when the tracker produces a spike.
+    """
     return jobs.robust_scale(spark, urban_path(data_dir), scratch_path(spark, "robust-scale"))
 
 
@@ -118,7 +124,10 @@ ROBUST_SCALE_SQL = _robustly_scaled(_SPLIT_FRAMES, f"{FRAME}, split", URBAN_MEAS
 
 
 def robust_scale_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate quartiles and spread of each kinematic feature."""
+    """The approximate quartiles and spread of each kinematic feature.
+
+    A quartile's rank may be off by 0.1% of the values. The job also saves the scaler and the scaled rows.
+    """
     return jobs.robust_scale_approx(spark, urban_path(data_dir), scratch_path(spark, "robust-scale"))
 
 

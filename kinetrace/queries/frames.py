@@ -24,7 +24,7 @@ FROM urban_tracks
 
 
 def sanitize_non_finite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frames with infinities as 0, NaN as null and huge magnitudes capped."""
+    """The frames with infinities as 0, NaN as null and huge magnitudes capped, so that scaling is safe."""
     return cleaning.replace_infinities(urban_tracks(spark, data_dir), URBAN_MEASURES)
 
 
@@ -62,7 +62,10 @@ QUALIFY row_position >= 4 * count(*) OVER () // 5
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct frames in time order, split into 64% train, 16% validation and 20% test."""
+    """The distinct frames in time order, split into 64% train, 16% validation and 20% test.
+
+    Testing on the latest frames shows how a model does on what comes after its training data.
+    """
     keys = urban_tracks(spark, data_dir).select(*FRAME_KEY).distinct()
     return splits.numbered_split(keys, splits.TIME_ORDER, validation_share=splits.HELD_OUT_SHARE)
 
@@ -77,7 +80,10 @@ FROM (
 
 
 def random_split_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct frames, of which exactly a fifth, the same on every run, is drawn for testing."""
+    """The distinct frames, of which exactly a fifth, the same on every run, is drawn for testing.
+
+    Neighbouring frames land on both sides. For models that see windows, use ``random_split_tracks``.
+    """
     return splits.split_units(urban_tracks(spark, data_dir), FRAME_KEY)
 
 

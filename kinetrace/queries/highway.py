@@ -89,7 +89,10 @@ FROM highway_tracks GROUP BY {TRACK}
 
 
 def lane_labelled_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row's motion with its vehicle's lane-change direction."""
+    """Every row's motion with its vehicle's lane-change direction.
+
+    Lanes, neighbours and gaps are left out, because a model could read the answer from them.
+    """
     highway = highway_tracks(spark, data_dir)
     return lanes.label_frames(highway, lanes.lane_directions(highway))
 
@@ -138,7 +141,10 @@ FROM ({_SEQUENCES}) JOIN ({LANE_CHANGE_ANY_SQL}) USING ({TRACK})
 
 
 def padded_track_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's motion padded with zeros to the longest vehicle's, with its one-hot direction."""
+    """Each vehicle's motion padded with zeros to the longest vehicle's, with its one-hot direction.
+
+    This is the fixed shape that sequence learners outside Spark expect. Its size follows the longest vehicle.
+    """
     highway = highway_tracks(spark, data_dir)
     vehicles = lanes.label_vehicles(lanes.padded_sequences(highway), lanes.lane_directions(highway))
     return vehicles.withColumn("one_hot", one_hot("label", lanes.N_DIRECTIONS)).drop("label")

@@ -46,7 +46,10 @@ QUALIFY row_number() OVER (PARTITION BY {FRAME} ORDER BY received_at DESC, messa
 
 
 def stream_turn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The turn label of every frame that arrived in order."""
+    """The turn label of every frame that arrived in order.
+
+    A label cannot be taken back, so late, resent and corrected frames are dropped and counted.
+    """
     return read_batches(spark, f"{_play(spark, data_dir, turns.stream_turn_labels)}/labels")
 
 

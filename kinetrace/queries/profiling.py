@@ -38,7 +38,10 @@ WHERE value IS NULL OR isnan(value) GROUP BY column_name
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of every numeric column."""
+    """Count, mean, deviation, extremes and exact quartiles of every numeric column.
+
+    This profiles the table as delivered, so repeated rows all count.
+    """
     return profiling.describe_columns(urban_tracks(spark, data_dir), NUMERIC_COLUMNS)
 
 
@@ -53,12 +56,18 @@ GROUP BY column_name
 
 
 def describe_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same profile in a single pass, with approximate quartiles."""
+    """The profile of every numeric column, with quartiles whose rank may be off by 0.1% of the values.
+
+    On very large tables this saves the passes that pin the quartiles down. All other figures are exact.
+    """
     return profiling.describe_columns(urban_tracks(spark, data_dir), NUMERIC_COLUMNS, exact=False)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairwise correlations of position, heading, velocity and acceleration."""
+    """The pairwise correlations of position, heading, velocity and acceleration.
+
+    Each pair uses the rows that have both values, so a gap in a third column costs nothing.
+    """
     return profiling.correlation_matrix(urban_tracks(spark, data_dir), MAP_MOTION)
 
 
@@ -74,7 +83,7 @@ CORRELATION_MATRIX_SQL = " UNION ALL ".join(
 
 
 def turn_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count and share of each turn label."""
+    """The count and share of each turn label, which shows how much training must offset the imbalance."""
     return profiling.label_distribution(label_turns(urban_tracks(spark, data_dir)))
 
 
@@ -106,7 +115,10 @@ FROM ({_COMPARED}) GROUP BY ALL
 
 
 def anova_by_turn_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly heading change and the body-frame velocities differ between turn labels."""
+    """How strongly heading change and the body-frame velocities differ between turn labels.
+
+    A large F statistic marks a column that separates the labels and is worth giving to a model.
+    """
     return profiling.anova_by_label(label_turns(urban_tracks(spark, data_dir)), COMPARED_BY_LABEL)
 
 
@@ -165,7 +177,7 @@ FROM bins LEFT JOIN labelled ON (frame > lower_edge OR bin = 0) AND frame <= upp
 
 
 def turn_labels_over_time_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn labels counted exactly in twenty time bins whose edges are approximate."""
+    """Turn labels counted exactly in twenty time bins whose edges may be off by 0.1% of the rows."""
     return profiling.labels_over_time(label_turns(urban_tracks(spark, data_dir)), exact=False)
 
 

@@ -68,7 +68,10 @@ SELECT DISTINCT {FRAME}, {finite(URBAN_MOTION)}, stopped_before_pedestrian AS la
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct frame's stop label with its balanced, positive-only and fixed class weight."""
+    """Every distinct frame's stop label with its balanced, positive-only and fixed class weight.
+
+    Stops are rare, and without weights a model does well by never predicting one.
+    """
     frames, annotations = _tables(spark, data_dir)
     labelled = stops.distinct_stop_frames(frames.select(*FRAME_KEY), annotations)
     labelled = stored(labelled.withColumnRenamed(stops.STOP_FLAG, "label"), "stop-labels")
@@ -136,12 +139,18 @@ def _minority_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_block_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each minority training block's five nearest minority blocks."""
+    """Each minority training block's five nearest minority blocks.
+
+    Oversampling interpolates between such neighbours. Blocks held out for testing play no part.
+    """
     return block_neighbours(_minority_blocks(spark, data_dir))
 
 
 def stop_block_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near minority blocks for each, found with less work; nearly all are among the nearest."""
+    """Five near minority blocks for each, about 95% of them among the true nearest.
+
+    The work grows in step with the number of blocks, whereas that of the exact search grows faster.
+    """
     return block_neighbours(_minority_blocks(spark, data_dir), exact=False)
 
 

@@ -28,6 +28,7 @@ Paths = str | Sequence[str]
 
 # Header names that are not simply the camel-case form of their column.
 _OTHER_HEADERS = {"track_id": "id", "track_ids": "trackId"}
+_REQUIRED_COLUMNS = ("track_id", "track_ids", "frame", "message_id", "received_at", "sample_id", "model_name")
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -41,18 +42,22 @@ def union_recordings(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
-def read_table(spark: SparkSession, paths: Paths, schema: StructType) -> DataFrame:
+def read_table(spark: SparkSession, paths: Paths, schema: StructType, *, lenient: bool = False) -> DataFrame:
     """The columns of ``schema`` from Parquet or CSV input.
 
     CSV files under one path must share a header, or the read fails; give other layouts
     as further paths. Files without a recording column take the first number in their name.
+    A value that cannot be parsed also fails the read, or becomes null if ``lenient``.
     """
 
+    def parse(text: Column, field: StructField) -> Column:
+        return text.try_cast(field.dataType) if lenient else text.cast(field.dataType)
+
     def read(path: str) -> DataFrame:
         if not _is_csv(spark, path):
             return spark.read.schema(schema).parquet(path)
         text = _read_csv_text(spark, path)
-        return text.select([_bind(field, text.columns).alias(field.name) for field in schema])
+        return text.select([parse(_text_of(field, text.columns), field).alias(field.name) for field in schema])
 
     return union_recordings(map(read, [paths] if isinstance(paths, str) else paths))
 
@@ -70,16 +75,19 @@ def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, enforceSchema=False, pathGlobFilter="*.csv", **_CSV_DIALECT)
 
 
-def _bind(field: StructField, header: Sequence[str]) -> Column:
+def _text_of(field: StructField, header: Sequence[str]) -> Column:
+    """A column's text under whichever spelling the header uses. Integers may have been written as ``3.0``."""
     spellings = (field.name, header_name(field.name), _OTHER_HEADERS.get(field.name))
     name = next((spelling for spelling in spellings if spelling in header), None)
-    if name is None and field.name == "recording_id":
+    if name is not None:
+        is_integer = isinstance(field.dataType, IntegralType)
+        return F.nullif(F.regexp_replace(name, r"\.\d*$", ""), F.lit("NaN")) if is_integer else F.col(name)
+    if field.name == "recording_id":
+        # File names are URL-encoded, and the digits of an escape are no number.
         return F.regexp_extract("_metadata.file_name", r"(?:%..|\D)*+(\d+)", 1).cast(field.dataType)
-    if name is None:
-        return F.lit(None).cast(field.dataType)
-    if isinstance(field.dataType, IntegralType):
-        return F.nullif(F.regexp_replace(name, r"\.\d*$", ""), F.lit("NaN")).cast(field.dataType)
-    return F.col(name).cast(field.dataType)
+    if field.name in _REQUIRED_COLUMNS:
+        raise ValueError(f"the header {','.join(header)} has no column for {field.name}")
+    return F.lit(None)
 
 
 def read_urban_tracks(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -93,8 +101,8 @@ def read_highway_tracks(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def read_stop_annotations(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Hand-marked frame spans in which the listed tracks wait for a pedestrian."""
-    return read_table(spark, paths, ANNOTATION_SCHEMA)
+    """Hand-marked frame spans in which the listed tracks wait for a pedestrian. A mistyped bound is null."""
+    return read_table(spark, paths, ANNOTATION_SCHEMA, lenient=True)
 
 
 def read_binary_scores(spark: SparkSession, paths: Paths) -> DataFrame:

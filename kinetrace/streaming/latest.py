@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from kinetrace.functions.numeric import all_present
 from kinetrace.operators.cleaning import latest_versions
@@ -18,7 +19,12 @@ from kinetrace.streaming.batches import (
 )
 from kinetrace.streaming.feeds import watch_folder
 
-MAX_LISTED_RECORDINGS = 10_000
+# A partition holds up to 1,024 consecutive tracks of one recording. Ids rise with time, so a batch
+# touches only the newest partitions even of a huge recording.
+PARTITION_BITS = 10
+MAX_LISTED_PARTITIONS = 10_000
+
+_TABLE_SCHEMA = StructType([*LIVE_SCHEMA, StructField("tracks", StringType())])
 
 
 def stream_latest_frames(
@@ -47,7 +53,7 @@ def stream_latest_frames(
 
 def read_latest_frames(spark: SparkSession, output_path: str) -> DataFrame:
     """The table that ``stream_latest_frames`` keeps below ``output_path``."""
-    table = read_partitioned(spark, f"{output_path}/frames", LIVE_SCHEMA)
+    table = read_partitioned(spark, f"{output_path}/frames", _TABLE_SCHEMA)
     return table.select(*URBAN_SCHEMA.names, "message_id", "received_at")
 
 
@@ -57,16 +63,18 @@ def read_unkeyed_messages(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def upsert_frames(messages: DataFrame, output_path: str, batch_id: int) -> None:
-    """Merge one batch into the table, rewriting only the recordings that it mentions."""
-    current = _of_same_recordings(read_latest_frames(messages.sparkSession, output_path), messages)
-    merged = latest_versions(current.unionByName(messages))
-    replace_partitions(merged, "recording_id", f"{output_path}/frames", batch_id)
-
-
-def _of_same_recordings(table: DataFrame, messages: DataFrame) -> DataFrame:
-    """A short list of recordings lets Spark skip the folders of all others."""
-    recordings = messages.select("recording_id").distinct()
-    listed = [row.recording_id for row in recordings.take(MAX_LISTED_RECORDINGS + 1)]
-    if len(listed) <= MAX_LISTED_RECORDINGS:
-        return table.where(F.col("recording_id").isin(listed))
-    return table.join(recordings, "recording_id", "left_semi")
+    """Merge one batch into the table, rewriting only the partitions that it touches."""
+    path = f"{output_path}/frames"
+    partition = F.concat_ws("_", "recording_id", F.shiftright("track_id", PARTITION_BITS))
+    messages = messages.withColumn("tracks", partition)
+    current = _in_same_partitions(read_partitioned(messages.sparkSession, path, _TABLE_SCHEMA), messages)
+    replace_partitions(latest_versions(current.unionByName(messages)), "tracks", path, batch_id)
+
+
+def _in_same_partitions(table: DataFrame, messages: DataFrame) -> DataFrame:
+    """A short list of partitions lets Spark skip the folders of all others."""
+    touched = messages.select("tracks").distinct()
+    listed = [row.tracks for row in touched.take(MAX_LISTED_PARTITIONS + 1)]
+    if len(listed) <= MAX_LISTED_PARTITIONS:
+        return table.where(F.col("tracks").isin(listed))
+    return table.join(touched, "tracks", "left_semi")

@@ -30,6 +30,14 @@ def test_tied_scores_count_half_in_the_area(tied):
     assert curves.roc_auc(curves.threshold_counts(tied)).first().auc == 0.875
 
 
+def test_area_over_many_ranges_matches_the_rank_formula(spark):
+    scored = spark.range(150_000).selectExpr("'m' AS model_name", "sin(id) / 2 + 0.5 AS score")
+    scored = scored.selectExpr("*", "int(score + cos(1e6 * score) > 1) AS label")
+    counts = curves.threshold_counts(scored)
+    assert counts.select(RANGE).distinct().count() > 4
+    assert curves.roc_auc(counts).first().auc == pytest.approx(area_under_roc(scored.toArrow().to_pandas()), abs=1e-12)
+
+
 def test_area_survives_trillions_of_rows(spark):
     schema = f"model_name string, threshold double, positives bigint, negatives bigint, {RANGE} int"
     counts = spark.createDataFrame([("m", 0.9, 3 * 10**12, 10**12, 0), ("m", 0.1, 10**12, 3 * 10**12, 1)], schema)

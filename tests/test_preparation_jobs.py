@@ -55,9 +55,12 @@ def test_stop_labelling_pairs_files_and_replaces_only_its_recordings(spark, tmp_
         report = read_csv(spark, f"{output}/unusable_annotations/recording={recording_id}")
         return column(labelled, STOP_FLAG), column(report, "problem", ["problem"])
 
-    first = {"marks20.csv": [header, '"1, 2",2,3', "1,3,4", "9,1,1"], "marks21.csv": [header, "2,5,1", "x,1,5"]}
+    first = {
+        "marks20.csv": [header, '"1, 2",2,3', "1,3,4", "9,1,1"],
+        "marks21.csv": [header, "2,5,1", "x,1,5", "1,start,5"],
+    }
     stops.label_pedestrian_stops(spark, tracks, write_files(tmp_path / "first", first), output)
-    assert written(21) == ([0] * 10, ["not_an_id", "reversed_bounds"])
+    assert written(21) == ([0] * 10, ["missing_bound", "not_an_id", "reversed_bounds"])
 
     corrected = write_files(tmp_path / "corrected", {"marks21.csv": [header, "2,1,5"]})
     stops.label_pedestrian_stops(spark, tracks, corrected, output, recordings=[21])

@@ -33,9 +33,11 @@ WITH_OTHER_ROUTES = (
     "read_track_files",
     "roc_curve",
     "sequence_overview",
+    "stop_blocks",
     "stop_training_set",
     "stream_turn_windows",
     "track_sequences",
+    "turn_labels_by_file",
     "turn_segments",
     "turn_windows",
     "unusable_annotations",

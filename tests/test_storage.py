@@ -53,6 +53,11 @@ def test_a_reordered_file_cannot_swap_columns_unnoticed(spark, tmp_path):
         tables.read_urban_tracks(spark, folder).collect()
 
 
+def test_a_file_without_track_ids_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="no column for track_id"):
+        tables.read_urban_tracks(spark, write_files(tmp_path, {"1.csv": ["frame,heading", "3,1"]}))
+
+
 def test_snapshot_is_replaced_and_reads_one_recording_alone(spark, data_dir, odd_dir, output):
     snapshot_urban_tracks(spark, urban_path(data_dir), output)
     snapshot = snapshot_urban_tracks(spark, urban_path(odd_dir), output)

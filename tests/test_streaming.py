@@ -130,8 +130,9 @@ def test_an_upsert_that_lost_a_partition_halfway_is_repaired_by_its_retry(spark,
     early, late = log.where("message_id < 60"), log.where("message_id >= 60")
     latest.upsert_frames(early, output, batch_id=0)
     latest.upsert_frames(late, output, batch_id=1)
-    # As if the job had stopped after clearing a recording's folder and before refilling it.
-    log.limit(0).drop("recording_id").write.parquet(f"{output}/frames/recording_id=1", mode="overwrite")
+    # As if the job had stopped after clearing a partition's folder and before refilling it.
+    log.limit(0).write.parquet(f"{output}/frames/tracks=1_0", mode="overwrite")
+    assert latest.read_latest_frames(spark, output).where("recording_id = 1").isEmpty()
     latest.upsert_frames(late, output, batch_id=1)
     assert_same_rows(latest.read_latest_frames(spark, output), run_sql(live.STREAM_LATEST_FRAMES_SQL, odd_dir))
 
