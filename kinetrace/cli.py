@@ -101,6 +101,7 @@ OPTION_HELP = {
     "input_path": "a Parquet table, or a file, folder or pattern of CSV files; for a stream, the folder to watch",
     "interval": "seconds between polls",
     "labelled": "the input is a table that label_turns saved",
+    "learning_rate": "the window model's initial step size",
     "live_path": "logged live messages to score",
     "merged_path": "a merged table to start from, if it exists",
     "model_path": "a saved model's folder, or a .parquet table of recurrent weights",
@@ -139,10 +140,11 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         name, default, options = parameter.name, parameter.default, _value_options(parameter.annotation)
+        text = OPTION_HELP.get(name, name.replace("_", " "))
         if default is inspect.Parameter.empty:
-            parser.add_argument(name, help=OPTION_HELP[name], **options)
+            parser.add_argument(name, help=text, **options)
         else:
-            text = OPTION_HELP[name] + ("" if default is None else " (default: %(default)s)")
+            text += "" if default is None else " (default: %(default)s)"
             parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=text, **options)
         if name == "interval":
             once = "work off what has arrived, then stop"

@@ -1,6 +1,7 @@
 """Jobs that train, evaluate and save turn classifiers."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,9 @@ def train_turn_models(
     *,
     features_path: str | None = None,
     n_trees: int = N_BOOSTED_TREES,
+    window_length: int = WINDOW_LENGTH,
+    epochs: int = ENGINEERED_SCHEDULE.epochs,
+    learning_rate: float = ENGINEERED_SCHEDULE.learning_rate,
 ) -> DataFrame:
     """Train boosted trees and a sequence model on the 28 engineered features, and save the better one.
 
@@ -92,10 +96,11 @@ def train_turn_models(
     counts = count_classes(seen)
 
     for_trees = seen.where(in_split(TRAIN)).withColumn("weight", weight_of(positive_weights(counts)))
+    schedule = replace(ENGINEERED_SCHEDULE, epochs=epochs, learning_rate=learning_rate)
     trees, (sequence, history) = run_together(
         spark,
         lambda: train_boosted_trees(for_trees, TURN_FEATURES, n_trees),
-        lambda: train_on_tracks(seen, TURN_FEATURES, balanced_weights(counts), ENGINEERED_SCHEDULE),
+        lambda: train_on_tracks(seen, TURN_FEATURES, balanced_weights(counts), schedule, length=window_length),
     )
     models = {"trees": trees, "sequence": sequence}
     held_out = seen.where(in_split(VALIDATION)).unionByName(rows.where(in_split(TEST)))
@@ -118,7 +123,12 @@ def train_turn_models(
 
 
 def train_turn_models_ordered(
-    spark: SparkSession, input_path: Paths, output_path: str, *, n_trees: int = N_BOOSTED_TREES
+    spark: SparkSession,
+    input_path: Paths,
+    output_path: str,
+    *,
+    n_trees: int = N_BOOSTED_TREES,
+    window_length: int = WINDOW_LENGTH,
 ) -> DataFrame:
     """Train both turn models on the 21 unsmoothed features, and test on the last fifth in recording order.
 
@@ -127,12 +137,12 @@ def train_turn_models_ordered(
     rows, scaler = scaled_unsmoothed_features(read_urban_tracks(spark, input_path))
     rows = rows.withColumn("split", ordered_split(rows, FRAME_KEY)).withColumnRenamed("turn_binary", "label")
     seen = rows.where(in_split(TRAIN))
-    weights = positive_weights(count_classes(seen))
+    validated, weights = hold_out_validation(seen), positive_weights(count_classes(seen))
 
     trees, (sequence, history) = run_together(
         spark,
         lambda: train_boosted_trees(seen.withColumn("weight", weight_of(weights)), UNSMOOTHED_FEATURES, n_trees),
-        lambda: train_on_tracks(hold_out_validation(seen), UNSMOOTHED_FEATURES, weights, ORDERED_SCHEDULE),
+        lambda: train_on_tracks(validated, UNSMOOTHED_FEATURES, weights, ORDERED_SCHEDULE, length=window_length),
     )
     tested = _write_scores({"trees": trees, "sequence": sequence}, rows.where(in_split(TEST)), output_path)
     weight_table = small_table(spark, weights.items(), "label int, weight double")
@@ -211,11 +221,12 @@ def train_on_tracks(
     class_weights: Mapping[int, float],
     schedule: Schedule,
     spec: TrackSpec = RECORDED_TRACKS,
+    length: int = WINDOW_LENGTH,
 ) -> tuple[SequenceModel, DataFrame]:
     """Train a sequence model on every window of rows that have a ``label`` and a ``split``."""
-    windows = along_tracks(rows, sliding_windows(features), spec=spec)
+    windows = along_tracks(rows, sliding_windows(features, length), spec=spec)
     windows = windows.select(*spec.row_key, "split", "features", "label", weight_of(class_weights).alias("weight"))
-    return train_sequence_model(windows, features, WINDOW_LENGTH, schedule, overlapping=spec)
+    return train_sequence_model(windows, features, length, schedule, overlapping=spec)
 
 
 def train_on_turn_windows(windows: DataFrame, length: int = WINDOW_LENGTH) -> tuple[SequenceModel, DataFrame]:

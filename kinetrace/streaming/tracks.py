@@ -33,7 +33,8 @@ class TrackFollower:
 
     Rows are taken in ``arrival`` order. A row is accepted if it has its keys and its ``position``
     exceeds all earlier ones of its track, so late, resent and corrected frames are dropped.
-    The last column of ``key`` is an integer.
+    The last column of ``key`` is an integer. Rows are numbered from the oldest remembered one,
+    so windows must slide by one row.
     """
 
     steps: Sequence[Step]

@@ -1,5 +1,6 @@
 """The command line."""
 
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,7 @@ def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([job.__name__, "--help"])
     assert job.__doc__.split()[0] in capsys.readouterr().out
+    assert set(signature(job).parameters) - {"spark"} <= set(cli.OPTION_HELP)
 
 
 def test_options_get_the_types_of_their_parameters():
