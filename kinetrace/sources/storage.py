@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -94,17 +94,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read from there.
+def stored(rows: DataFrame, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, with these writer options, and read from there.
 
     Unlike a cache, the table outlives lost executors, lets later passes read only
     the columns they need, and tells the optimizer its true size.
     """
     path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_result(spark: SparkSession, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and delete the scratch tables that it made on the way."""
+    path = scratch_path(spark, name)
+    with scratch_scope(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor storage for the length of a block."""
