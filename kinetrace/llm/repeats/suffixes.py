@@ -1,0 +1,151 @@
+"""Sorting the suffixes of many strings at once, column by column (Bauer, Cox and Rosone, 2013; Cox et al., 2016).
+
+The strings are read from right to left. Each step puts one more symbol of every string in front, and derives
+from the Burrows-Wheeler transform so far where the new suffixes belong and how long their common prefixes are.
+
+The strings are aligned on their anchors, and a symbol is a byte together with its column (as in Durbin, 2014).
+So the suffixes of one step form one segment of the transform. A step reads only the previous segment and
+appends its own to the index files, instead of rewriting them, and the whole construction takes linear time.
+"""
+
+from collections.abc import Iterable, Iterator
+from itertools import islice, pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from kinetrace.llm.batches import flat_bytes, run_starts
+from kinetrace.sources.storage import stored
+
+# A collection has one row that says where its strings come from, and then one row for each segment.
+_INDEX = pa.schema(
+    {
+        "collection": pa.int64(),
+        "doc_ids": pa.list_(pa.int64()),
+        "anchors": pa.list_(pa.int32()),
+        "column": pa.int32(),
+        "bwt": pa.binary(),
+        "lcp": pa.binary(),
+        "strings": pa.binary(),
+    }
+)
+
+# Small row groups let a reader pass over the wide rows with little memory.
+_INDEX_FILES = {"parquet.block.size": "8388608", "parquet.enable.dictionary": "false", "compression": "zstd"}
+
+# Stands in the transform before a string's first byte. UTF-8 never uses it, and the sorting does not rely on that.
+END_MARKER = 0xFF
+
+
+class Segment(NamedTuple):
+    """The sorted suffixes that begin ``column`` bytes before their strings' anchors.
+
+    For each suffix: the byte before it, its common prefix with the suffix above, and the string that it belongs to.
+    """
+
+    column: int
+    bwt: np.ndarray
+    lcp: np.ndarray
+    strings: np.ndarray
+
+
+def sort_suffixes(data: np.ndarray, offsets: np.ndarray, leads: np.ndarray) -> Iterator[Segment]:
+    """The segments of non-empty strings that lie end to end, with their anchors ``leads`` bytes from their starts."""
+    anchors = offsets[:-1] + leads
+    ends = anchors - offsets[1:]
+    strings, lcp = np.empty(0, np.int64), np.empty(0, np.int32)
+    for column in range(ends.min(), leads.max() + 1):
+        # A string joins with its empty suffix, which sorts first.
+        joining = np.flatnonzero(ends == column)
+        strings, lcp = np.concatenate([joining, strings]), np.concatenate([np.zeros(len(joining), np.int32), lcp])
+        goes_on = leads[strings] > column
+        bwt = np.where(goes_on, data[anchors[strings] - column - 1], END_MARKER)
+        yield Segment(column, bwt, lcp, strings)
+
+        # The last-to-first mapping: by the new symbol, and among equal symbols in the order so far.
+        rows = np.flatnonzero(goes_on)
+        rows = rows[np.argsort(bwt[rows], kind="stable")]
+        # Two new neighbours with one symbol share it, and the least common prefix of the rows between them.
+        between = np.minimum.reduceat(np.append(lcp, np.int32(0)), rows + 1)
+        symbols, strings, lcp = bwt[rows], strings[rows], np.zeros(len(rows), np.int32)
+        lcp[1:] = (between[:-1] + 1) * (symbols[1:] == symbols[:-1])
+
+
+def write_index(fragments: DataFrame, window: int) -> DataFrame:
+    """Sort each ``collection`` of fragments in a task, and stream its segments to files in the shared folder.
+
+    Segments to the right of the anchors hold only suffixes shorter than a window, and are not kept.
+    """
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = pa.Table.from_batches(batches)
+        number, leads = members["collection"][0].as_py(), members["lead"].to_numpy()
+        origins = {"doc_ids": members["doc_id"].to_numpy(), "anchors": members["start"].to_numpy() + leads}
+        yield pa.RecordBatch.from_pylist([{"collection": number, **origins}], _INDEX)
+        rows = (
+            {
+                "collection": number,
+                "column": segment.column,
+                "bwt": segment.bwt.tobytes(),
+                "lcp": _packed(segment.lcp),
+                "strings": _packed(segment.strings),
+            }
+            for segment in sort_suffixes(*flat_bytes(members["bytes"].combine_chunks()), leads)
+            if segment.column >= 0 and len(segment.strings)
+        )
+        while some := list(islice(rows, 32)):
+            yield pa.RecordBatch.from_pylist(some, _INDEX)
+
+    collections = fragments.select("collection", "doc_id", "start", "lead", "bytes").groupBy("collection")
+    return stored(collections.applyInArrow(build, from_arrow_schema(_INDEX)), "suffix-index", _INDEX_FILES)
+
+
+def repeated_windows(index: DataFrame, window: int) -> DataFrame:
+    """Read the index files once, for the spans ``(doc_id, start, end)`` of windows that equal a neighbour."""
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            collections = batch["collection"].to_numpy()
+            for first, stop in pairwise([*run_starts(collections), len(batch)]):
+                string, low, high = _repeated_runs(batch[first:stop].to_pylist(), window)
+                columns = [np.full(len(string), collections[first]), string, low, high]
+                yield pa.record_batch(columns, ["collection", "string", "low", "high"])
+
+    segments = index.where(F.col("column").isNotNull()).select("collection", "column", "lcp", "strings")
+    runs = segments.mapInArrow(scan, "collection long, string int, low int, high int")
+    origins = index.where(F.col("column").isNull()).select(
+        "collection", F.posexplode(F.arrays_zip("doc_ids", "anchors")).alias("string", "origin")
+    )
+    anchor = F.col("origin.anchors")
+    return runs.join(origins, ["collection", "string"]).select(
+        F.col("origin.doc_ids").alias("doc_id"),
+        (anchor - F.col("high")).alias("start"),
+        (anchor - F.col("low") + window).alias("end"),
+    )
+
+
+def _repeated_runs(segments: list[dict], window: int) -> np.ndarray:
+    """Three rows: the string, lowest column and highest column of each run of repeated windows."""
+    stride, cells = window + 1, []
+    for segment in segments:
+        repeats = _unpacked(segment["lcp"]) >= window
+        repeats[:-1] |= repeats[1:]
+        cells.append(_unpacked(segment["strings"])[repeats].astype(np.int64) * stride + segment["column"])
+    cells = np.sort(np.concatenate(cells))
+    starts = run_starts(cells - np.arange(len(cells)))
+    lasts = np.append(starts, len(cells))[1:] - 1
+    return np.stack([cells[starts] // stride, cells[starts] % stride, cells[lasts] % stride]).astype(np.int32)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers in the narrowest unsigned type that holds them, followed by that type's width."""
+    narrow = numbers.astype(np.min_scalar_type(numbers.max()))
+    return narrow.tobytes() + bytes([narrow.itemsize])
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed[:-1], f"u{packed[-1]}")
