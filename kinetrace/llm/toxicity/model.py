@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,26 +21,32 @@ DEFAULT_THRESHOLD = 0.3
 # A passage is significant if a clean text of the same length holds one as strong with less than this chance.
 SIGNIFICANCE = 0.01
 
-STEM_CHARS = 5
+STEM_CHARS = (4, 6)
 
 _VERDICT_TYPE = "struct<score: double, passages: array<struct<start: int, end: int, log_odds: double, p_value: double>>>"
 
 
 def tokens_of(words: Words) -> np.ndarray:
-    """Two rows of hashes: each word in lower case, and its stem, which speaks for rare forms of a known word."""
+    """Rows of hashes for the spellings: in lower case, and as stems, which speak for rare forms of a known word."""
 
-    def stems(spellings: pa.Array) -> pa.Array:
-        return pc.binary_join_element_wise(pc.utf8_slice_codeunits(pc.utf8_lower(spellings), 0, STEM_CHARS), "-", "")
+    def stems(size: int, spellings: pa.Array) -> pa.Array:
+        return pc.binary_join_element_wise(pc.utf8_slice_codeunits(pc.utf8_lower(spellings), 0, size), str(size), "-")
 
-    return np.stack([words.hashes(pc.utf8_lower), words.hashes(stems)])
+    forms = [pc.utf8_lower, *(partial(stems, size) for size in STEM_CHARS)]
+    return np.stack(list(map(words.spelling_hashes, forms)))
+
+
+def sightings(occurrences: np.ndarray) -> np.ndarray:
+    """How much a token's occurrences in one text count: one, and one more for every doubling."""
+    return np.frexp(occurrences)[1].astype(np.int64)
 
 
 class WordOdds(NamedTuple):
-    """How counts of toxic and clean documents that hold a token become its score.
+    """How a token's sightings in toxic and in clean documents become its score.
 
     The Dirichlet prior adds ``prior`` sightings to every token, shared between the classes as all tokens are, so a
     rare token starts at even odds. Only log-odds beyond ``margin`` count, or a language that is merely more common
-    among toxic documents would add up over a long text. Any other word costs ``gap``, which ends a passage.
+    among toxic documents would add up over a long text. Every word also costs ``gap``, which ends a passage.
     """
 
     toxic_share: float
@@ -52,8 +59,8 @@ class WordOdds(NamedTuple):
         return (toxic / self.toxic_share + self.prior) / (clean / (1 - self.toxic_share) + self.prior)
 
     def scores(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-        """Scores in steps of 1/1024. Their sums are exact, so a result does not depend on the rest of its batch."""
-        return np.round(1024 * np.maximum(np.log(self.odds(toxic, clean)) - self.margin, -self.gap)) / 1024
+        """The tokens' log-odds beyond the margin."""
+        return np.maximum(np.log(self.odds(toxic, clean)) - self.margin, 0)
 
 
 def evidence(texts: np.ndarray, surprise: np.ndarray, n_texts: int) -> np.ndarray:
@@ -63,6 +70,18 @@ def evidence(texts: np.ndarray, surprise: np.ndarray, n_texts: int) -> np.ndarra
     return np.log1p(total)
 
 
+class ProbabilityCurve(NamedTuple):
+    """A logistic curve over the evidence, above a ``floor`` for the toxic texts that show none."""
+
+    floor: float = 0.0
+    slope: float = 0.0
+    intercept: float = -5.0
+
+    def at(self, points: np.ndarray) -> np.ndarray:
+        """The probability that a text with this evidence is toxic."""
+        return self.floor + (1 - self.floor) / (1 + np.exp(-self.intercept - self.slope * points))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The tokens that point to toxicity, the law of chance segments, and the curve from evidence to probability."""
@@ -72,29 +91,32 @@ class ToxicityModel:
     clean_counts: np.ndarray
     odds: WordOdds
     law: ExtremeValueLaw = ExtremeValueLaw(1.0, 1.0)
-    slope: float = 0.0
-    intercept: float = 0.0
+    curve: ProbabilityCurve = ProbabilityCurve()
 
     def word_scores(self, words: Words, own_label: np.ndarray | None = None) -> np.ndarray:
-        """The better score of each word's two tokens. With ``own_label``, its text is first taken out of the counts."""
-        entries = positions_in(self.tokens, tokens_of(words).ravel()).reshape(2, -1)
-
-        def scores(less_toxic: int, less_clean: int) -> np.ndarray:
-            # Unknown tokens have position -1, and find counts of zero there.
-            toxic = np.append(self.toxic_counts - less_toxic, 0).clip(0)
-            clean = np.append(self.clean_counts - less_clean, 0).clip(0)
-            return self.odds.scores(toxic, clean)[entries].max(axis=0)
-
-        if own_label is None:
-            return scores(0, 0)
-        return np.where(np.repeat(own_label, np.diff(words.offsets)), scores(1, 0), scores(0, 1))
+        """Each word's summed token scores less the gap. With ``own_label``, its text is first taken out of the counts.
+
+        Scores come in steps of 1/1024. Their sums are exact, so a result does not depend on the rest of its batch.
+        """
+        tokens = tokens_of(words)
+        entries = words.per_word(positions_in(self.tokens, tokens.ravel()).reshape(tokens.shape))
+        form, word = np.nonzero(entries >= 0)
+        entry = entries[form, word]
+        toxic, clean = self.toxic_counts[entry], self.clean_counts[entry]
+        if own_label is not None:
+            text = words.text_numbers()[word]
+            _, pair, occurrences = np.unique(text * len(self.tokens) + entry, return_inverse=True, return_counts=True)
+            own = sightings(occurrences)[pair]
+            toxic, clean = toxic - own * own_label[text], clean - own * ~own_label[text]
+        scores = np.bincount(word, self.odds.scores(toxic, clean), len(words.starts)) - self.odds.gap
+        return np.round(1024 * scores) / 1024
 
     def judge(self, texts: pa.Array) -> pa.Array:
         """The score and the significant passages of each valid UTF-8 text."""
         words = bare_words(texts)
         found = maximal_segments(self.word_scores(words), words.offsets)
         surprise = self.law.surprise(found.score, np.diff(words.offsets)[found.text])
-        score = 1 / (1 + np.exp(-self.intercept - self.slope * evidence(found.text, surprise, len(texts))))
+        score = self.curve.at(evidence(found.text, surprise, len(texts)))
 
         significant = surprise > -np.log(SIGNIFICANCE)
         owner, first, stop, log_odds = (column[significant] for column in found)

@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.llm.batches import balanced_batches, list_array
+from kinetrace.llm.batches import balanced_batches, list_array, run_starts
 from kinetrace.llm.relations import valid_text
-from kinetrace.llm.toxicity.model import ToxicityModel, WordOdds, evidence, tokens_of
+from kinetrace.llm.toxicity.model import ProbabilityCurve, ToxicityModel, WordOdds, evidence, sightings, tokens_of
 from kinetrace.llm.toxicity.segments import ExtremeValueLaw, maximal_segments
 from kinetrace.llm.words import bare_words, shingle_sets
 from kinetrace.operators.skew import attach
@@ -20,9 +20,6 @@ from kinetrace.sources.storage import scratch_scope, stored
 
 Batches = Iterable[pa.RecordBatch]
 
-# The log-odds of every text where no toxic example was seen.
-_NO_EVIDENCE = -5.0
-
 
 def fit_toxicity(
     docs: DataFrame,
@@ -30,8 +27,8 @@ def fit_toxicity(
     *,
     max_fit_docs: int = 50_000,
     max_tokens: int = 200_000,
-    prior: float = 8.0,
-    margin: float = 1.25,
+    prior: float = 6.0,
+    margin: float = 1.5,
     gap: float = 0.02,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1. Only texts become inputs.
@@ -49,11 +46,11 @@ def fit_toxicity(
         n_toxic, n_clean = (total or 0 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
         odds = WordOdds((n_toxic + 1) / (n_toxic + n_clean + 2), prior, margin, gap)
         # Calibration leaves one document out at a time, so it needs the tokens that are telling without one.
-        best_odds = odds.odds(F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0)))
-        telling = counts.where(best_odds > math.exp(margin - gap)).orderBy(best_odds.desc(), "token")
+        best_odds = odds.odds(F.col("toxic"), F.col("clean") - F.col("most_in_one"))
+        telling = counts.where(best_odds > math.exp(margin)).orderBy(best_odds.desc(), "token")
         table = telling.limit(max_tokens).toArrow()
         model = ToxicityModel(*(table[name].to_numpy() for name in ("token", "toxic", "clean")), odds)
-        return _calibrated(model, examples) if n_toxic else replace(model, intercept=_NO_EVIDENCE)
+        return _calibrated(model, examples) if n_toxic else model
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_fit_docs: int) -> DataFrame:
@@ -74,21 +71,22 @@ def _examples(docs: DataFrame, labels: DataFrame, max_fit_docs: int) -> DataFram
 
 
 def _token_counts(examples: DataFrame) -> DataFrame:
-    """How many toxic and clean examples hold each token."""
+    """Each token's sightings in toxic and in clean examples, and the most in any one clean example."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in balanced_batches(batches):
             words = bare_words(batch["text"])
-            texts = np.repeat(np.arange(len(batch)), np.diff(words.offsets))
-            sightings = pa.table({"token": tokens_of(words).ravel(), "text": np.tile(texts, 2)})
-            held = sightings.group_by(["token", "text"], use_threads=False).aggregate([])
-            labelled = held.append_column("toxic", batch["toxic"].take(held["text"].combine_chunks()).cast(pa.int64()))
-            sums = labelled.group_by("token", use_threads=False).aggregate([("toxic", "sum"), ("toxic", "count")])
-            yield from sums.select(["token", "toxic_sum", "toxic_count"]).to_batches()
+            spelled = tokens_of(words)
+            tokens, numbers = np.unique(spelled, return_inverse=True)
+            pairs = words.per_word(numbers.reshape(spelled.shape)) * len(batch) + words.text_numbers()
+            pairs, occurrences = np.unique(pairs, return_counts=True)
+            starts, seen = run_starts(pairs // len(batch)), sightings(occurrences)
+            toxic = seen * batch["toxic"].to_numpy(zero_copy_only=False)[pairs % len(batch)]
+            totals = [np.add.reduceat(toxic, starts), *(by.reduceat(seen - toxic, starts) for by in (np.add, np.maximum))]
+            yield pa.record_batch([tokens, *totals], ["token", "toxic", "clean", "most_in_one"])
 
-    partial = examples.mapInArrow(count, "token long, toxic_sum long, toxic_count long")
-    clean = F.col("toxic_count") - F.col("toxic_sum")
-    return partial.groupBy("token").agg(F.sum("toxic_sum").alias("toxic"), F.sum(clean).alias("clean"))
+    partial = examples.mapInArrow(count, "token long, toxic long, clean long, most_in_one long")
+    return partial.groupBy("token").agg(F.sum("toxic"), F.sum("clean"), F.max("most_in_one")).toDF(*partial.columns)
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
@@ -115,19 +113,19 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
 
     points = scored.mapInArrow(weigh, "toxic boolean, evidence double").toArrow()
     points = points.sort_by([("evidence", "ascending"), ("toxic", "ascending")])
-    slope, intercept = _platt_curve(points["evidence"].to_numpy(), points["toxic"].to_numpy())
-    return replace(model, law=law, slope=slope, intercept=intercept)
+    return replace(model, law=law, curve=_platt_curve(points["evidence"].to_numpy(), points["toxic"].to_numpy()))
 
 
-def _platt_curve(points: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """A rising logistic curve through the labels, which are softened so that it exists for separable ones too."""
-    n_toxic = toxic.sum()
-    targets = np.where(toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (len(toxic) - n_toxic + 2))
-    inputs, curve = np.column_stack([points, np.ones(len(points))]), np.zeros(2)
+def _platt_curve(points: np.ndarray, toxic: np.ndarray) -> ProbabilityCurve:
+    """A rising curve through the labels, which are softened so that it exists for separable ones too (Platt, 1999)."""
+    is_silent = toxic & (points == 0)
+    floor = is_silent.sum() / ((points == 0).sum() + 1)
+    points, toxic = points[~is_silent], toxic[~is_silent]
+    targets = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
+    inputs, line = np.column_stack([points, np.ones(len(points))]), np.zeros(2)
     for _ in range(50):
-        fitted = 1 / (1 + np.exp(-inputs @ curve))
+        fitted = 1 / (1 + np.exp(-inputs @ line))
         curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + 1e-3 * np.eye(2)
         step = np.linalg.solve(curvature, inputs.T @ (targets - fitted))
-        curve += step / max(1.0, np.abs(step).max() / 2)
-    slope, intercept = curve.tolist()
-    return (slope, intercept) if slope > 0 else (0.0, math.log(targets.mean() / (1 - targets.mean())))
+        line += step / max(1.0, np.abs(step).max() / 2)
+    return ProbabilityCurve(floor, *line) if line[0] > 0 else ProbabilityCurve(floor)

@@ -26,11 +26,23 @@ class Words(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
 
-    def hashes(self, normalise: Callable[[pa.Array], pa.Array]) -> np.ndarray:
-        """Each word's hash. Every distinct spelling is normalised and hashed only once."""
+    def spelling_hashes(self, normalise: Callable[[pa.Array], pa.Array]) -> np.ndarray:
+        """The hash of each distinct spelling in its normal form."""
         distinct = normalise(self.spellings.dictionary.view(pa.string())).view(pa.binary())
         hashes = map(xxhash.xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False))
-        return np.fromiter(hashes, np.uint64, len(distinct)).view(np.int64)[self.spellings.indices.to_numpy()]
+        return np.fromiter(hashes, np.uint64, len(distinct)).view(np.int64)
+
+    def per_word(self, of_spellings: np.ndarray) -> np.ndarray:
+        """Spread values of the distinct spellings, along the last axis, to the words."""
+        return of_spellings.take(self.spellings.indices.to_numpy(), axis=-1)
+
+    def hashes(self, normalise: Callable[[pa.Array], pa.Array]) -> np.ndarray:
+        """Each word's hash."""
+        return self.per_word(self.spelling_hashes(normalise))
+
+    def text_numbers(self) -> np.ndarray:
+        """The text that each word lies in."""
+        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
