@@ -8,6 +8,7 @@ of some probe points, whose true neighbours are known, are good enough.
 
 import logging
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinetrace.functions.numeric import SEED
-from kinetrace.operators.neighbours.exact import nearest_neighbours
 from kinetrace.operators.neighbours.points import (
     N_NEIGHBOURS,
     best_matches,
@@ -35,8 +35,8 @@ logger = logging.getLogger(__name__)
 N_PROBES = 1_000
 TARGET_RECALL = 0.95
 
-# Larger pages need fewer passes. They grow with the data, as an eighth of it, between these sizes.
-MIN_PAGE_POINTS, MAX_PAGE_POINTS = 1_024, 8_192
+# Larger pages need fewer passes, and each takes longer.
+PAGE_POINTS = 1_024
 MAX_PASSES = 32
 
 # Six pivot numbers below 1,024 fit one 64-bit address.
@@ -47,15 +47,14 @@ _ROUNDING = 1e-9
 
 
 def near_neighbours(
-    points: DataFrame, k: int = N_NEIGHBOURS, recall: float = TARGET_RECALL, page_points: int | None = None
+    points: DataFrame, k: int = N_NEIGHBOURS, recall: float = TARGET_RECALL, page_points: int = PAGE_POINTS
 ) -> DataFrame:
     """For each point, ``k`` other points, of which about the share ``recall`` or more are among its ``k`` nearest.
 
-    If ``MAX_PASSES`` passes do not get there, the exact search takes over.
+    No task sees more than ``page_points`` points at once. It is an error if ``MAX_PASSES`` passes do not get there.
     """
     n_points = points.count()
-    page_points = page_points or min(max(n_points // 8, MIN_PAGE_POINTS), MAX_PAGE_POINTS)
-    n_pages = max(n_points // max(page_points, k + 1), 1)
+    n_pages = max(ceil(n_points / max(page_points, 2 * (k + 1))), 1)
     probes = _true_reach(points, n_points, k)
     best = None
     for pass_no in range(1, MAX_PASSES + 1):
@@ -65,7 +64,7 @@ def near_neighbours(
         logger.info("pass %d: %.1f%% of the probes' matches are true neighbours", pass_no, 100 * reached)
         if reached >= recall:
             return neighbour_rows(best)
-    return nearest_neighbours(points, k)
+    raise ValueError(f"{MAX_PASSES} passes gave a recall of only {reached:.3f}; use larger pages or the exact search")
 
 
 def _true_reach(points: DataFrame, n_points: int, k: int) -> DataFrame:

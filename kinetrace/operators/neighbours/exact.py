@@ -1,9 +1,9 @@
 """Exact nearest neighbours by Euclidean distance, without comparing all pairs.
 
-Points are grouped into cells around sampled pivots (Lu et al., 2012). A point first searches its
-own cell, which bounds how far away its neighbours can be, and then visits only the cells whose
-border lies within that bound. A crowded cell is split into pages and its visitors into parties,
-so no task holds more than one page and one party, and only the nearest few matches leave a task.
+Points are grouped into cells around k-means pivots (Lu et al., 2012). A point first searches its few nearest
+cells, which bounds how far away its neighbours can be, and then only the cells that reach within that bound.
+Cells get finer as the data grows, so the share of pairs that is compared falls. A crowded cell is split into
+pages and its visitors into parties, so no task holds more than one page and one party.
 """
 
 from collections.abc import Iterator
@@ -11,8 +11,7 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.functions.numeric import SEED
@@ -28,90 +27,104 @@ from kinetrace.operators.neighbours.points import (
     squared_distances,
 )
 from kinetrace.sources.storage import stored
+from kinetrace.sources.tables import small_table
 
-# Bounds the broadcast pivots and the broadcast tables with one row per cell.
+# These bound the broadcast pivots and tables with one row per cell, and the sample that pivots are fitted to.
 MAX_CELLS = 16_384
+MAX_PIVOT_SAMPLE = 100_000
+PIVOT_REFINEMENTS = 6
+
+FIRST_VISITS = 3
 PAGE_POINTS = 8_192
 
+# Rounding must not make a cell look further away than it is.
+_SLACK = 1 + 1e-9
+
 
 def nearest_neighbours(points: DataFrame, k: int = N_NEIGHBOURS, page_points: int = PAGE_POINTS) -> DataFrame:
     """For each point, its ``k`` nearest other points, or all if there are fewer."""
-    n_points = points.count()
-    sample = sample_points(points, n_points, min(isqrt(n_points) // 4 + 1, MAX_CELLS), SEED)
-    pivots = points.sparkSession.sparkContext.broadcast(np.unique(matrix(sample["vector"]), axis=0))
-
-    @F.arrow_udf("int")
-    def nearest_pivot(vectors: pa.Array) -> pa.Array:
-        return pa.array(closest(matrix(vectors), pivots.value, 1)[0].ravel(), pa.int32())
-
-    members = stored(points.withColumn("cell", nearest_pivot("vector")), "cell-members")
-    pages = _parts_per_cell(members, page_points, "n_pages")
-    members = members.join(pages, "cell").withColumn("page", F.pmod("draw", "n_pages")).drop("n_pages")
-
-    at_home = stored(_search_own_page(members, pivots, k), "home-search")
-    abroad = _search_other_pages(at_home, members, pages, k, page_points)
-    return neighbour_rows(best_matches(at_home.select("id", "matches").unionByName(abroad), k))
-
-
-def _parts_per_cell(rows: DataFrame, part_size: int, name: str) -> DataFrame:
-    """Into how many parts each cell's rows must be dealt to keep a part within ``part_size``."""
-    return F.broadcast(rows.groupBy("cell").agg(F.ceil(F.count("*") / part_size).alias(name)))
-
-
-def _search_own_page(members: DataFrame, pivots: Broadcast, k: int) -> DataFrame:
-    """Add each point's ``matches`` within its page, and the cells that it still has to visit."""
-
-    def search(page: pa.Table) -> pa.Table:
-        page = page.sort_by("draw")
-        vectors = matrix(page["vector"])
-        places, distances = closest(vectors, vectors, k, skip_self=True)
-        bounds = distances.max(axis=1) if distances.shape[1] == k else np.full(len(page), np.inf)
-        visits = _cells_within(vectors, bounds, pivots.value, page["cell"][0].as_py(), k)
-        page = page.append_column("matches", matches(page["id"], places, distances))
-        return page.append_column("visits", pa.array(visits, pa.list_(pa.int32())))
-
-    added = {"matches": F.lit(None).cast(matches_type(members)), "visits": F.lit(None).cast("array<int>")}
-    return members.groupBy("cell", "page").applyInArrow(search, members.withColumns(added).schema)
-
-
-def _search_other_pages(at_home: DataFrame, members: DataFrame, pages: DataFrame, k: int, party_size: int) -> DataFrame:
-    """Each point's ``matches`` in every page that it visits."""
-    home = F.struct("cell", "page").alias("home")
-    visits = at_home.select("id", "vector", "draw", home, F.explode("visits").alias("cell"))
-    parties = _parts_per_cell(visits, party_size, "n_parties")
-    visitors = (
-        visits.join(pages, "cell")
-        .join(parties, "cell")
-        .withColumn("page", F.explode(F.sequence(F.lit(0), F.col("n_pages") - 1)))
-        .where(F.struct("cell", "page") != F.col("home"))
-        .select("id", "vector", "cell", "page", F.pmod(F.xxhash64("draw"), "n_parties").alias("party"))
-    )
-    party = F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1)).alias("party")
-    hosts = members.join(parties, "cell").select("id", "vector", "draw", "cell", "page", party)
-
-    def search(guests: pa.Table, page: pa.Table) -> pa.Table:
-        page = page.sort_by("draw")
-        places, distances = closest(matrix(guests["vector"]), matrix(page["vector"]), k)
-        return pa.table({"id": guests["id"], "matches": matches(page["id"], places, distances)})
-
-    meeting = ("cell", "page", "party")
-    schema = at_home.select("id", "matches").schema
-    return visitors.groupBy(*meeting).cogroup(hosts.groupBy(*meeting)).applyInArrow(search, schema)
-
-
-def _cells_within(
-    vectors: np.ndarray, bounds: np.ndarray, pivots: np.ndarray, home: int, k: int
+    spark, n_points = points.sparkSession, points.count()
+    pivots = spark.sparkContext.broadcast(fit_pivots(points, n_points))
+
+    @F.arrow_udf("struct<near: array<int>, gap: double>")
+    def locate(vectors: pa.Array) -> pa.Array:
+        cells, distances = closest(matrix(vectors), pivots.value, FIRST_VISITS)
+        near = pa.array(list(np.take_along_axis(cells, np.argsort(distances, axis=1), axis=1)), pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([near, distances.min(axis=1)], ["near", "gap"])
+
+    located = points.withColumn("place", locate("vector")).select(*points.columns, "place.*")
+    members = stored(located.withColumn("cell", F.col("near")[0]), "cell-members")
+    extents = members.groupBy("cell").agg(F.ceil(F.count("*") / page_points), F.max("gap")).collect()
+    pages = F.broadcast(small_table(spark, [extent[:2] for extent in extents], "cell int, n_pages bigint"))
+    radii = np.full(len(pivots.value), -np.inf)
+    for cell, _, radius in extents:
+        radii[cell] = radius
+
+    @F.arrow_udf("array<int>")
+    def reachable(vectors: pa.Array, bounds: pa.Array) -> pa.Array:
+        return pa.array(cells_within(matrix(vectors), bounds.to_numpy(), pivots.value, radii), pa.list_(pa.int32()))
+
+    def visits(guests: DataFrame, cells: Column) -> DataFrame:
+        return guests.select("id", "vector", "draw", "near", F.explode(cells).alias("cell")).join(pages, "cell")
+
+    own_page = F.pmod("draw", "n_pages")
+    hosts = members.join(pages, "cell").withColumn("page", own_page)
+    first = _search(visits(members, F.col("near")).withColumn("page", own_page), hosts, k, page_points)
+    bound = F.coalesce(F.get("matches", k - 1)["distance"], F.lit(np.inf))
+    matched = members.join(best_matches(first, k), "id")
+    bounded = stored(matched.withColumn("cells", reachable("vector", bound)), "bounds")
+
+    others = visits(bounded, F.col("cells")).withColumn("page", F.explode(F.sequence(F.lit(0), F.col("n_pages") - 1)))
+    unseen = others.where(~F.array_contains("near", F.col("cell")) | (F.col("page") != own_page))
+    found = bounded.select("id", "matches").unionByName(_search(unseen, hosts, k, page_points))
+    return neighbour_rows(best_matches(found, k))
+
+
+def fit_pivots(points: DataFrame, n_points: int) -> np.ndarray:
+    """About the square root of ``n_points`` sampled points, each moved to the middle of the sample around it."""
+    n_cells = min(isqrt(n_points) + 1, MAX_CELLS)
+    sample = matrix(sample_points(points, n_points, min(32 * n_cells, MAX_PIVOT_SAMPLE), SEED)["vector"])
+    pivots = np.unique(sample[:n_cells], axis=0)
+    for _ in range(PIVOT_REFINEMENTS if len(sample) else 0):
+        cells, sums = closest(sample, pivots, 1)[0].ravel(), np.zeros_like(pivots)
+        np.add.at(sums, cells, sample)
+        used, sizes = np.unique(cells, return_counts=True)
+        pivots = np.unique(sums[used] / sizes[:, None], axis=0)
+    return pivots
+
+
+def cells_within(
+    vectors: np.ndarray, bounds: np.ndarray, pivots: np.ndarray, radii: np.ndarray
 ) -> Iterator[np.ndarray]:
-    """For each point of cell ``home``, the cells whose border with it is nearer than the point's bound.
+    """For each point, the cells that may hold a point nearer than its bound.
 
-    A point that already has ``k`` identical twins has bound 0 and visits nothing.
+    A cell's points lie within its radius, and beyond its border with the point's own cell.
+    A point that already has enough identical twins has bound 0 and reaches nothing.
     """
-    gaps = np.linalg.norm(pivots - pivots[home], axis=1)
-    gaps[home] = 1.0
     for rows, squares in squared_distances(vectors, pivots):
-        bound = bounds[rows]
-        if len(pivots) > k:
-            # Pivots are points too, and at most one of them is this point.
-            bound = np.minimum(bound, np.sqrt(np.abs(np.partition(squares, k, axis=1)[:, k])))
-        borders = (squares - squares[:, [home]]) / (2 * gaps)
-        yield from map(np.flatnonzero, borders < bound[:, None])
+        homes = pivots[squares.argmin(axis=1)]
+        gaps = np.sqrt(np.abs(np.vstack([own for _, own in squared_distances(homes, pivots)])))
+        to_border = (squares - squares.min(axis=1, keepdims=True)) / (2 * np.where(gaps > 0, gaps, np.inf))
+        to_ball = np.sqrt(np.abs(squares)) - radii
+        yield from map(np.flatnonzero, np.maximum(to_border, to_ball) < _SLACK * bounds[rows, None])
+
+
+def _search(visits: DataFrame, hosts: DataFrame, k: int, party_size: int) -> DataFrame:
+    """Each visitor's ``matches`` among the other points of the page that it visits."""
+    n_parties = F.ceil(F.count("*") / F.max("n_pages") / party_size).alias("n_parties")
+    parties = F.broadcast(visits.groupBy("cell").agg(n_parties))
+    meeting = ("cell", "page", "party")
+    guests = visits.join(parties, "cell").withColumn("party", F.pmod(F.xxhash64("draw"), "n_parties"))
+    hosts = hosts.join(parties, "cell").withColumn("party", F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1)))
+
+    def search(party: pa.Table, page: pa.Table) -> pa.Table:
+        party, page = party if len(page) else party[:0], page.sort_by("draw")
+        places, distances = closest(matrix(party["vector"]), matrix(page["vector"]), k + 1)
+        return pa.table({"id": party["id"], "matches": matches(page["id"], places, distances)})
+
+    # Both sides come from one table, so each needs columns of its own.
+    names = ("id", "vector", "draw", *meeting)
+    guests, hosts = (side.select([F.col(n).alias(n) for n in names]).groupBy(*meeting) for side in (guests, hosts))
+    schema = visits.select("id", F.lit(None).cast(matches_type(visits)).alias("matches")).schema
+    found = guests.cogroup(hosts).applyInArrow(search, schema)
+    return found.withColumn("matches", F.filter("matches", lambda match: match["neighbour"] != F.col("id")))

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from kinetrace.operators.neighbours import approximate
 from kinetrace.operators.neighbours.approximate import near_neighbours
-from kinetrace.operators.neighbours.exact import nearest_neighbours
-from kinetrace.operators.neighbours.points import as_points
+from kinetrace.operators.neighbours.exact import cells_within, fit_pivots, nearest_neighbours
+from kinetrace.operators.neighbours.points import as_points, closest
 from kinetrace.operators.oversampling import find_minority, synthetic_blocks
 from kinetrace.operators.sequences import BLOCK_KEY
 from kinetrace.plans.stops import oversample_stop_blocks
 from kinetrace.queries import stops as stop_queries
 from kinetrace.queries.tables import table_path, urban_path
-from tests.support import as_if_huge, assert_same_rows, run_sql
+from tests.support import as_if_huge, assert_same_rows, data_folder, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +33,7 @@ def points_of(spark, vectors: np.ndarray, n_partitions: int = 3):
 
 
 def true_distances(vectors: np.ndarray, k: int = 5) -> np.ndarray:
-    return np.sort(np.linalg.norm(vectors[:, None] - vectors, axis=2), axis=1)[:, 1 : k + 1]
+    return np.array([np.sort(np.linalg.norm(vectors - vector, axis=1))[1 : k + 1] for vector in vectors])
 
 
 def checked_distances(found, vectors: np.ndarray) -> np.ndarray:
@@ -61,10 +61,34 @@ def test_approximate_search_finds_most_neighbours_however_points_are_stored(spar
         assert_same_rows(near_neighbours(points_of(spark, cloud, n_partitions=7), page_points=100), found)
 
 
-def test_exact_search_takes_over_when_passes_run_out(spark, cloud, monkeypatch):
+def test_a_recall_that_the_passes_cannot_reach_is_an_error(spark, cloud, monkeypatch):
     monkeypatch.setattr(approximate, "MAX_PASSES", 1)
-    found = near_neighbours(points_of(spark, cloud), page_points=10)
-    np.testing.assert_allclose(checked_distances(found, cloud), true_distances(cloud))
+    with pytest.raises(ValueError, match="recall of only"):
+        near_neighbours(points_of(spark, cloud), page_points=10)
+
+
+@pytest.fixture(scope="module")
+def real_blocks():
+    """Some 1,500 stop blocks of 100 values each, in random order."""
+    blocks = stop_queries.STOP_TRAINING_SET_SQL
+    sql = f"SELECT flatten(features) FROM ({blocks}) WHERE label = 1 AND split <> 'test' ORDER BY 1"
+    return np.random.default_rng(0).permutation(run_sql(sql, data_folder("sf0.1"))[0].to_pylist())
+
+
+def test_approximate_search_over_many_pages_of_real_blocks(spark, real_blocks):
+    distances = checked_distances(near_neighbours(points_of(spark, real_blocks), page_points=200), real_blocks)
+    assert (distances <= true_distances(real_blocks)[:, -1:] + 1e-9).mean() >= 0.9
+
+
+def test_the_share_of_compared_pairs_falls_as_the_data_grows(spark, real_blocks):
+    def share(vectors: np.ndarray) -> float:
+        pivots = fit_pivots(points_of(spark, vectors), len(vectors))
+        cells, gaps = (found.ravel() for found in closest(vectors, pivots, 1))
+        radii = np.array([gaps[cells == cell].max(initial=-np.inf) for cell in range(len(pivots))])
+        visited = cells_within(vectors, true_distances(vectors)[:, -1], pivots, radii)
+        return np.mean([np.isin(cells, own).mean() for own in visited])
+
+    assert share(real_blocks) < min(0.2, 0.7 * share(real_blocks[:400]))
 
 
 @pytest.mark.parametrize("search", [nearest_neighbours, near_neighbours])
@@ -110,9 +134,10 @@ def test_stop_blocks_find_their_neighbours(spark, data_dir, stop_vectors, query,
     assert np.isclose(found.reshape(expected.shape), expected).mean() >= recall
 
 
-def test_oversampling_balances_with_blocks_between_neighbours(spark, data_dir, output, training_blocks, stop_vectors):
+@pytest.mark.parametrize("exact", [True, False])
+def test_oversampling_balances_between_neighbours(spark, data_dir, output, training_blocks, stop_vectors, exact):
     annotations = table_path(data_dir, "stop_annotations")
-    made = oversample_stop_blocks(spark, urban_path(data_dir), annotations, output).collect()
+    made = oversample_stop_blocks(spark, urban_path(data_dir), annotations, output, exact=exact).collect()
     n_majority = len(training_blocks) - len(stop_vectors)
     assert sorted(row.sample_no for row in made) == list(range(1, n_majority - len(stop_vectors) + 1))
 
