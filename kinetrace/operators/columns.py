@@ -4,7 +4,7 @@ The values are laid out one per row and grouped by column number. Dozens of aggr
 side would give the same result, but their generated code is too long for the JVM to run well.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from kinetrace.functions.numeric import ColumnOrName, is_finite
 
+_SAFE_TO_SQUARE = 1e100
+
 
 class Summary(NamedTuple):
     """A column's finite values in a few numbers; None where there are too few values."""
@@ -31,8 +33,17 @@ def finite_values(rows: DataFrame, columns: Sequence[str], *kept: ColumnOrName)
 
 
 def summarise_columns(rows: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
-    """Each column's summary."""
-    aggregates = [aggregate("value") for aggregate in (F.count, F.avg, F.stddev_samp, F.stddev_pop, F.min, F.max)]
+    """Each column's summary. Columns so large that their squares could overflow are read again in larger units."""
+    summaries = _summarise(rows, dict.fromkeys(columns, 1.0))
+    largest = {name: max(-found.low, found.high) for name, found in summaries.items() if found.n_values}
+    units = {name: size for name, size in largest.items() if size > _SAFE_TO_SQUARE}
+    return summaries | _summarise(rows, units) if units else summaries
+
+
+def _summarise(rows: DataFrame, units: Mapping[str, float]) -> dict[str, Summary]:
+    columns, unit = list(units), F.lit(list(units.values()))[F.col("column")]
+    moments = [moment(F.col("value") / unit) * unit for moment in (F.avg, F.stddev_samp, F.stddev_pop)]
+    aggregates = [F.count("value"), *moments, F.min("value"), F.max("value")]
     summaries = dict.fromkeys(columns, Summary())
     for number, *statistics in finite_values(rows, columns).groupBy("column").agg(*aggregates).collect():
         summaries[columns[number]] = Summary(*statistics)

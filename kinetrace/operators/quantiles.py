@@ -43,8 +43,8 @@ def quantiles(
     An exact quantile ``q`` of ``n`` values interpolates linearly at sorted position ``q * (n - 1)``.
     ``frequency`` says how many values each row of a pre-aggregated table stands for.
     """
-    values = finite_values(rows, columns, (F.lit(1) if frequency is None else frequency).alias("frequency"))
-    cells = _first_cells(values, fractions)
+    frequency = (F.lit(1) if frequency is None else frequency).alias("frequency")
+    cells = _first_cells(finite_values(rows, columns, frequency), fractions)
     counts = {cell.column: cell.total for cell in cells}
 
     def is_settled(cell: Row) -> bool:
@@ -55,7 +55,8 @@ def quantiles(
         for cell in filter(is_settled, cells):
             share = Fraction(cell.position - cell.start, max(cell.n - 1, 1))
             value_at[cell.column, cell.position] = _between(cell.low, cell.high, share)
-        cells = _split_cells(values, [cell for cell in cells if not is_settled(cell)])
+        cells = [cell for cell in cells if not is_settled(cell)]
+        cells = cells and _split_cells(_values_in(rows, columns, cells, frequency), cells)
 
     def quantile(column: int, fraction: Fraction) -> float:
         position = fraction * (counts[column] - 1)
@@ -85,10 +86,20 @@ def _first_cells(values: DataFrame, fractions: Sequence[Fraction]) -> list[Row]:
     return _cells_holding(cells, F.array(positions))
 
 
+def _values_in(rows: DataFrame, columns: Sequence[str], cells: Sequence[Row], frequency: Column) -> DataFrame:
+    """The values in these cells. Other columns are not read, and rows without such a value are not laid out."""
+    tests = defaultdict(set)
+    for cell in cells:
+        tests[cell.column].add(f"double(`{columns[cell.column]}`) BETWEEN {cell.low!r}D AND {cell.high!r}D")
+    inside = [f"if({' OR '.join(sorted(own))}, double(`{columns[column]}`), NULL)" for column, own in tests.items()]
+    picked = rows.select(frequency, F.expr(f"array({', '.join(inside)})").alias("values"))
+    values = picked.select("frequency", F.posexplode(F.when(F.array_max("values").isNotNull(), F.col("values"))))
+    column = F.lit(list(tests))[F.col("pos")].alias("column")
+    return values.where(F.col("col").isNotNull()).select("frequency", column, F.col("col").alias("value"))
+
+
 def _split_cells(values: DataFrame, cells: Sequence[Row]) -> list[Row]:
     """Split cells into equal parts, or into single values once they hold few enough."""
-    if not cells:
-        return []
     wanted = defaultdict(list)
     for cell in cells:
         wanted[cell.column, cell.start, cell.n, cell.low, cell.high].append(cell.position)

@@ -10,7 +10,7 @@ from kinetrace.operators.ordering import RANGE
 from kinetrace.plans import reports
 from kinetrace.queries import evaluation
 from kinetrace.queries.tables import table_path
-from kinetrace.schemas import BINARY_SCORE_SCHEMA
+from kinetrace.schemas import BINARY_SCORE_SCHEMA, CLASS_SCORE_SCHEMA
 from kinetrace.sources.tables import read_csv
 from tests.support import area_under_roc, assert_same_rows, run_sql
 
@@ -83,3 +83,18 @@ def test_comparison_writes_each_models_reports(spark, odd_dir, output):
     reports.compare_models(spark, table_path(odd_dir, "binary_scores"), output)
     assert_same_rows(read_csv(spark, f"{output}/confusion_matrix"), run_sql(evaluation.CONFUSION_MATRIX_SQL, odd_dir))
     assert_same_rows(read_csv(spark, f"{output}/class_report"), run_sql(evaluation.CLASSIFICATION_REPORT_SQL, odd_dir))
+
+
+def test_multiclass_metrics_of_three_worked_rows(spark):
+    log = [(1, "m", 0, [0.8, 0.1, 0.1]), (2, "m", 1, [0.4, 0.4, 0.2]), (3, "m", 2, [0.0, 1.0, 0.0]), (4, "m", 3, [1.0])]
+    scored = metrics.usable_class_scores(spark.createDataFrame(log, CLASS_SCORE_SCHEMA))
+    found = metrics.multiclass_metrics(scored).first()
+    assert found[1:] == pytest.approx((3, 1 / 3, -np.log([0.8, 0.4, 1e-7]).mean(), 1 / 2, 1 / 3, 0.4), rel=1e-6)
+
+
+def test_the_approximate_roc_query_has_101_rising_points_and_nearly_the_exact_area(spark, data_dir):
+    areas = {row.model_name: row.auc for row in evaluation.roc_auc(spark, data_dir).collect()}
+    for name, curve in evaluation.roc_curve_approx(spark, data_dir).orderBy("step").toPandas().groupby("model_name"):
+        assert curve["step"].tolist() == list(range(101)) and curve["true_positive_rate"].is_monotonic_increasing
+        assert curve["auc"].to_numpy() == pytest.approx(areas.pop(name), abs=0.002)
+    assert not areas

@@ -1,13 +1,15 @@
 """Positions, cuts, running aggregates and the splits built on them."""
 
 from collections import Counter
+from math import ceil
 
 import pytest
 from pyspark.sql import functions as F
 
 from kinetrace.operators import ordering, splits
 from kinetrace.operators.ordering import RANGE, running_max, running_sum, with_running
-from tests.support import as_if_huge, assert_same_rows, column
+from kinetrace.queries.frames import random_split_frames, random_split_tracks
+from tests.support import as_if_huge, assert_same_rows, column, run_sql
 
 
 @pytest.fixture
@@ -85,3 +87,16 @@ def test_named_recordings_replace_the_default_hold_out(spark):
     recordings = spark.range(4, 8).toDF("recording_id")
     assert column(splits.recording_split(recordings), "split", ["recording_id"]) == ["train", "test", "test", "train"]
     assert column(splits.recording_split(recordings, [7]), "split", ["recording_id"]) == ["train"] * 3 + ["test"]
+
+
+def test_the_random_split_queries_hold_out_exact_fifths(spark, data_dir):
+    track = "recording_id, track_id"
+    sql = f"SELECT count(DISTINCT ({track}, frame)), count(DISTINCT ({track})) FROM urban_tracks"
+    n_frames, n_tracks = run_sql(sql, data_dir).to_pylist()[0].values()
+    by_frame, by_track = (
+        dict(query(spark, data_dir).groupBy("split").count().collect())
+        for query in (random_split_frames, random_split_tracks)
+    )
+    assert by_frame == {"test": ceil(n_frames / 5), "train": 4 * n_frames // 5}
+    n_seen = 4 * n_tracks // 5
+    assert by_track == {"test": ceil(n_tracks / 5), "validation": ceil(n_seen / 5), "train": 4 * n_seen // 5}

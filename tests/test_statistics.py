@@ -129,3 +129,29 @@ def test_approximate_scaler_scales_with_the_quartiles_it_returns(spark, data_dir
             assert_near_rank(value, raw[name].to_numpy(), float(fraction))
         expected = (raw[name] - quartiles[1]) / spread
         np.testing.assert_allclose(np.array(column(scaled, name), float), expected, atol=1e-9)
+
+
+def test_one_huge_value_does_not_flatten_a_standardised_column(spark):
+    rows = frames(spark, track(x_center=[0.0, 0.0, 0.0, 0.0, 1e200]))
+    scaled = scaling.fit_standard_scaler(rows, ["x_center"]).transform(rows)
+    assert column(scaled, "x_center") == pytest.approx([-0.5, -0.5, -0.5, -0.5, 2])
+
+
+def test_correlations_use_the_rows_that_have_both_values(spark):
+    rows = frames(spark, track(x_center=[1.0, 2.0, 3.0, 9.0], y_center=[1.0, 3.0, 2.0, inf], heading=[5.0] * 4))
+    matrix = profiling.correlation_matrix(rows, ["x_center", "y_center", "heading"])
+    found = {(a, b): tuple(rest) for a, b, *rest in matrix.collect()}
+    assert len(found) == 9
+    assert found["x_center", "y_center"] == found["y_center", "x_center"] == pytest.approx((3, 0.5))
+    assert found["x_center", "x_center"] == pytest.approx((4, 1))
+    assert found["x_center", "heading"] == (4, None)
+
+
+def test_labels_share_their_bins_and_the_highest_value_lies_in_the_last(spark):
+    values = [(0.0, "straight"), (1.9, "straight"), (2.0, "left_turn"), (6.0, "straight"), (None, "left_turn")]
+    found = profiling.histograms_by_label(spark.createDataFrame(values, "x double, turn_label string"), {"x": None})
+    assert sorted(found.collect()) == [
+        ("x", 0, "straight", 0, 2, 2),
+        ("x", 1, "left_turn", 2, 4, 1),
+        ("x", 2, "straight", 4, 6, 1),
+    ]
