@@ -60,6 +60,8 @@ JOBS = (
     stops.stop_classifier_oversampled,
     stops.stop_classifier_by_recording,
     stops.stop_training_history,
+    stops.train_stop_classifiers,
+    stops.stop_workflow,
     turns.label_turns,
     turns.turn_summary,
     turns.profile_report,
@@ -71,6 +73,7 @@ JOBS = (
     features.engineer_features_unsmoothed,
     turn_models.train_turn_models,
     turn_models.train_turn_models_ordered,
+    turn_models.train_on_saved_features,
     turn_models.turn_leakage_check,
     turn_models.turn_window_classifier,
     scoring.score_turn_windows,
@@ -78,12 +81,16 @@ JOBS = (
     scoring.score_with_reloaded_model,
     reports.compare_models,
     workflow.turn_workflow,
+    workflow.train_turn_models_from_files,
+    workflow.saved_table_workflow,
     deliveries.stream_track_files,
     latest.stream_latest_frames,
     live_turns.stream_turn_labels,
+    live_turns.stream_turn_features,
     live_turns.stream_turn_windows,
     live_turns.stream_window_scores,
     monitor.monitor_turn_model,
+    monitor.monitor_track_files,
     monitor.monitor_engineered_features,
     history.monitor_poll_history,
     query,
@@ -93,6 +100,7 @@ OPTION_HELP = {
     "annotations_path": "stop annotations: a Parquet table or CSV files",
     "archive_path": "urban frames to learn from",
     "class_weights": "one weight per class, in class order",
+    "classifiers": f"which to train, of {', '.join(stops.CLASSIFIERS)}",
     "data_dir": "a folder that holds the standard tables as <table>.parquet",
     "epochs": "the most epochs to train for",
     "exact": "search neighbours exactly; switch off for very large minorities",
@@ -101,8 +109,10 @@ OPTION_HELP = {
     "input_path": "a Parquet table, or a file, folder or pattern of CSV files; for a stream, the folder to watch",
     "interval": "seconds between polls",
     "labelled": "the input is a table that label_turns saved",
-    "learning_rate": "the window model's initial step size",
+    "labelled_path": "frames with their stop flag, as label_pedestrian_stops saved them",
+    "learning_rate": "the window model's step size",
     "live_path": "logged live messages to score",
+    "max_fit_rows": "fit each model to a sample of about this many rows at most; all rows are still scored",
     "merged_path": "a merged table to start from, if it exists",
     "model_path": "a saved model's folder, or a .parquet table of recurrent weights",
     "n_trees": "the number of boosted trees",
@@ -113,8 +123,10 @@ OPTION_HELP = {
     "poll_seconds": "seconds of arrival time that one history row covers",
     "recordings": "process only these recordings",
     "rolling_size": "rows in the window of the rolling statistics",
+    "scaler_path": "the scaler that engineer_features_unsmoothed saved",
+    "score_all": "also score the training rows",
     "seed": "seed of the random draws",
-    "stage": f"run only this stage: {', '.join(workflow.STAGES)}",
+    "stage": "run only the stage of this name",
     "stop_weight": "weight of a stop block against 1 for the others",
     "test_path": "the saved test table",
     "test_recordings": "recordings to hold out, instead of those whose id ends in 0, 5 or 6",

@@ -58,11 +58,6 @@ def is_whole_number(text: Column, bits: int) -> Column:
     )
 
 
-def parse_measure(text: Column) -> Column:
-    """The value of a field that passed ``is_measure``; null if it is blank."""
-    return F.when(~is_blank(text), text.try_cast("double"))
-
-
 def parse_whole_number(text: Column) -> Column:
     """The value of a field that passed ``is_whole_number``."""
     return text.try_cast("decimal(38,0)")

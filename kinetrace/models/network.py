@@ -1,53 +1,31 @@
-"""The arithmetic that a task applies to one batch of windows, shaped (window, row, feature).
-
-Every network ends in a rectified layer and one output. Networks trained here feed that head with
-the whole window at once. Networks trained elsewhere may put an LSTM layer in front of it.
-"""
+"""The forward pass of the recurrent turn detector over one batch of windows, shaped (window, row, feature)."""
 
 import numpy as np
 
 Weights = dict[str, np.ndarray]
 Shapes = dict[str, tuple[int, int]]
 
-DENSE_UNITS = 32
-
 # The layer sizes of the recurrent turn detector.
 LSTM_UNITS = 32
-RECURRENT_DENSE_UNITS = 16
+DENSE_UNITS = 16
 
 # Small enough for the LSTM's activations to stay in the processor's cache.
 _CHUNK_WINDOWS = 256
-_LARGEST_INPUT = 1e30
 
 
-def _head_shapes(n_inputs: int, n_units: int) -> Shapes:
+def recurrent_shapes(n_features: int) -> Shapes:
+    """The network's matrices. LSTM columns come in four blocks: input, forget, candidate, output."""
     return {
-        "dense_kernel": (n_inputs, n_units),
-        "dense_bias": (1, n_units),
-        "out_kernel": (n_units, 1),
+        "lstm_kernel": (n_features, 4 * LSTM_UNITS),
+        "lstm_recurrent": (LSTM_UNITS, 4 * LSTM_UNITS),
+        "lstm_bias": (1, 4 * LSTM_UNITS),
+        "dense_kernel": (LSTM_UNITS, DENSE_UNITS),
+        "dense_bias": (1, DENSE_UNITS),
+        "out_kernel": (DENSE_UNITS, 1),
         "out_bias": (1, 1),
     }
 
 
-def dense_shapes(n_features: int, length: int) -> Shapes:
-    """The matrices of a network that sees a whole window at once."""
-    return _head_shapes(n_features * length, DENSE_UNITS)
-
-
-def recurrent_shapes(n_features: int) -> Shapes:
-    """The matrices of a recurrent network. LSTM columns come in four blocks: input, forget, candidate, output."""
-    heights = {"lstm_kernel": n_features, "lstm_recurrent": LSTM_UNITS, "lstm_bias": 1}
-    layer = {name: (height, 4 * LSTM_UNITS) for name, height in heights.items()}
-    return layer | _head_shapes(LSTM_UNITS, RECURRENT_DENSE_UNITS)
-
-
-def damped(windows: np.ndarray) -> np.ndarray:
-    """Each window as one row, with NaN as 0 and large values shrunk to about their logarithm, to tame spikes."""
-    n_windows, length, n_features = windows.shape
-    bounded = np.nan_to_num(np.clip(windows, -_LARGEST_INPUT, _LARGEST_INPUT), copy=False)
-    return np.arcsinh(bounded).reshape(n_windows, length * n_features)
-
-
 def lstm_output(weights: Weights, windows: np.ndarray) -> np.ndarray:
     """The LSTM's output after each window's last row, starting from a state of zeros."""
     # sigmoid(z) = (tanh(z / 2) + 1) / 2, so one tanh serves all four blocks.
@@ -65,25 +43,8 @@ def lstm_output(weights: Weights, windows: np.ndarray) -> np.ndarray:
     return outputs
 
 
-def _forward(weights: Weights, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def probability(weights: Weights, inputs: np.ndarray) -> np.ndarray:
+    """The probability of class 1 for each row of the LSTM's output."""
     hidden = np.maximum(inputs @ weights["dense_kernel"] + weights["dense_bias"], 0)
     logit = (hidden * weights["out_kernel"].T).sum(axis=1) + weights["out_bias"][0]
-    return np.exp(-np.logaddexp(0, -logit)), hidden
-
-
-def probability(weights: Weights, inputs: np.ndarray) -> np.ndarray:
-    """The head's probability of class 1 for each row of ``inputs``."""
-    return _forward(weights, inputs)[0]
-
-
-def loss_gradient(weights: Weights, inputs: np.ndarray, labels: np.ndarray, emphasis: np.ndarray) -> Weights:
-    """The gradient of the head's mean cross-entropy, in which each row counts ``emphasis`` times."""
-    scores, hidden = _forward(weights, inputs)
-    at_output = ((scores - labels) * emphasis / len(labels))[:, None]
-    at_hidden = at_output * weights["out_kernel"].T * (hidden > 0)
-    return {
-        "dense_kernel": inputs.T @ at_hidden,
-        "dense_bias": at_hidden.sum(axis=0, keepdims=True),
-        "out_kernel": hidden.T @ at_output,
-        "out_bias": at_output.sum(keepdims=True),
-    }
+    return np.exp(-np.logaddexp(0, -logit))

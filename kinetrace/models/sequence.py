@@ -1,18 +1,22 @@
-"""A neural classifier of fixed-length windows, applied to batch or streaming DataFrames."""
+"""Classifiers of fixed-length windows: boosted trees trained here, and a recurrent network trained elsewhere."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.functions.arrays import predicted_class
 from kinetrace.functions.numeric import finite_or_zero
 from kinetrace.models import network
+from kinetrace.models.trees import as_vector
 from kinetrace.operators.features import WINDOW_FEATURES
 from kinetrace.operators.sequences import WINDOW_LENGTH, sliding_windows
 from kinetrace.operators.tracks import Step
@@ -21,40 +25,67 @@ from kinetrace.sources.tables import small_table
 WEIGHT_SCHEMA = "tensor_name string, row_no int, col_no int, weight double"
 
 
-def window_array(flat_windows: pa.Array, shape: tuple[int, int]) -> np.ndarray:
-    """Flattened windows as one array of (window, row, feature), with null as 0."""
-    return flat_windows.flatten().fill_null(0).to_numpy().reshape(len(flat_windows), *shape)
+def window_vector() -> Column:
+    """The window in the ``features`` column as a learner's input, oldest row first."""
+    return as_vector(F.flatten("features"))
 
 
 @dataclass(frozen=True)
-class SequenceModel:
-    """Scores windows of ``length`` rows of ``features``. Only a ``recurrent`` model can take other lengths too."""
+class SequenceModel(ABC):
+    """Scores windows of ``length`` rows of ``features``. Missing values count as 0."""
 
-    weights: network.Weights
     features: tuple[str, ...]
     length: int
-    recurrent: bool
+
+    @abstractmethod
+    def with_probability(self, windows: DataFrame, name: str) -> DataFrame:
+        """Add the probability of class 1 for the window in the ``features`` column."""
 
     def windows(self) -> Step:
         """The step that cuts this model's input from tracks."""
         return sliding_windows(self.features, self.length)
 
-    def probability(self) -> Column:
-        """The probability of class 1 for the window in the ``features`` column."""
-        weights, shape, recurrent = self.weights, (self.length, len(self.features)), self.recurrent
+    def score(self, windows: DataFrame) -> DataFrame:
+        """Replace ``features`` by ``score`` and ``prediction``."""
+        scored = self.with_probability(windows, "score").drop("features")
+        return scored.withColumn("prediction", predicted_class("score"))
+
+    def with_length(self, length: int) -> "SequenceModel":
+        """The same model for windows of this length, if it can take them."""
+        if length != self.length:
+            raise ValueError(f"this model only takes windows of {self.length} rows")
+        return self
+
+
+@dataclass(frozen=True)
+class BoostedWindowModel(SequenceModel):
+    """Gradient-boosted trees that see a whole window at once."""
+
+    ensemble: GBTClassificationModel
+
+    def with_probability(self, windows: DataFrame, name: str) -> DataFrame:
+        scored = self.ensemble.transform(windows.select("*", window_vector()))
+        return scored.select(*windows.columns, vector_to_array("probability")[1].alias(name))
+
+
+@dataclass(frozen=True)
+class RecurrentModel(SequenceModel):
+    """An LSTM layer followed by a rectified layer and one output. It takes windows of any length."""
+
+    weights: network.Weights
+
+    def with_probability(self, windows: DataFrame, name: str) -> DataFrame:
+        weights, shape = self.weights, (self.length, len(self.features))
 
         @F.arrow_udf("double")
         def window_score(flat_windows: pa.Array) -> pa.Array:
-            windows = window_array(flat_windows, shape)
-            inputs = network.lstm_output(weights, windows) if recurrent else network.damped(windows)
-            return pa.array(network.probability(weights, inputs))
+            values = flat_windows.flatten().fill_null(0).to_numpy().reshape(len(flat_windows), *shape)
+            return pa.array(network.probability(weights, network.lstm_output(weights, values)))
 
-        return window_score(F.flatten("features").cast("array<double>"))
+        return windows.withColumn(name, window_score(F.flatten("features").cast("array<double>")))
 
-    def score(self, windows: DataFrame) -> DataFrame:
-        """Replace ``features`` by ``score`` and ``prediction``."""
-        scored = windows.withColumn("score", self.probability()).drop("features")
-        return scored.withColumn("prediction", predicted_class("score"))
+    def with_length(self, length: int) -> "RecurrentModel":
+        return replace(self, length=length)
 
     def weight_table(self, spark: SparkSession) -> DataFrame:
         """One row per matrix cell."""
@@ -69,22 +100,23 @@ class SequenceModel:
         cells: DataFrame,
         features: Sequence[str] = WINDOW_FEATURES,
         length: int = WINDOW_LENGTH,
-        recurrent: bool = True,
-    ) -> "SequenceModel":
+        *,
+        allow_blank: bool = False,
+    ) -> "RecurrentModel":
         """The model with the given matrix cells. Absent and non-finite cells are 0.
 
-        Only cells inside the network's matrices are fetched, and a table without any is refused.
+        Only cells inside the network's matrices are fetched. A table without any is refused, unless ``allow_blank``.
         """
-        shapes = network.recurrent_shapes(len(features)) if recurrent else network.dense_shapes(len(features), length)
+        shapes = network.recurrent_shapes(len(features))
         inside = [
             (F.col("tensor_name") == name) & F.col("row_no").between(0, rows - 1) & F.col("col_no").between(0, cols - 1)
             for name, (rows, cols) in shapes.items()
         ]
         wanted = cells.where(reduce(or_, inside)).select("tensor_name", "row_no", "col_no", finite_or_zero("weight"))
         found = wanted.collect()
-        if not found:
+        if not found and not allow_blank:
             raise ValueError("the weight table holds no cell of the network")
         weights = {name: np.zeros(shape) for name, shape in shapes.items()}
         for name, row_no, col_no, weight in found:
             weights[name][row_no, col_no] = weight
-        return cls(weights, tuple(features), length, recurrent)
+        return cls(tuple(features), length, weights)

@@ -5,9 +5,10 @@ with its kind, feature list and window length. The card is written last.
 """
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import Row, SparkSession
 
-from kinetrace.models.sequence import WEIGHT_SCHEMA, SequenceModel
+from kinetrace.models.sequence import WEIGHT_SCHEMA, BoostedWindowModel, RecurrentModel, SequenceModel
 from kinetrace.models.trees import TreeModel
 from kinetrace.operators.scaling import Scaler
 from kinetrace.sources.storage import exists, is_complete
@@ -20,12 +21,14 @@ _CARD_SCHEMA = "kind string, features array<string>, window_length int, n_classe
 
 def save_model(spark: SparkSession, model: Model, path: str, scaler: Scaler | None = None) -> None:
     """Write all that scoring needs into the folder ``path``."""
-    if isinstance(model, SequenceModel):
+    if isinstance(model, RecurrentModel):
         write_parquet(model.weight_table(spark), f"{path}/weights")
-        card = ("recurrent" if model.recurrent else "dense", list(model.features), model.length, 2)
+        card = ("recurrent", list(model.features), model.length, 2)
     else:
         model.ensemble.write().overwrite().save(f"{path}/ensemble")
-        card = ("trees", list(model.features), 1, model.n_classes)
+        is_windowed = isinstance(model, BoostedWindowModel)
+        kind, length, n_classes = ("window_trees", model.length, 2) if is_windowed else ("trees", 1, model.n_classes)
+        card = (kind, list(model.features), length, n_classes)
     if scaler:
         scaler.save(spark, f"{path}/scaler")
     small_table(spark, [(*card, scaler is not None)], _CARD_SCHEMA).write.json(f"{path}/card", mode="overwrite")
@@ -37,15 +40,23 @@ def _card(spark: SparkSession, path: str) -> Row:
     return spark.read.json(f"{path}/card", _CARD_SCHEMA).first()
 
 
-def load_model(spark: SparkSession, path: str) -> Model:
-    """A saved model, or the turn detector in a ``.parquet`` table of weights that were trained elsewhere."""
+def load_model(spark: SparkSession, path: str, *, allow_blank: bool = False) -> Model:
+    """A saved model, or the turn detector in a ``.parquet`` table of weights that were trained elsewhere.
+
+    Such a table without any weight is no model, unless ``allow_blank`` makes it one of zeros.
+    """
+    weights = spark.read.schema(WEIGHT_SCHEMA)
     if path.endswith(".parquet") and exists(spark, path):
-        return SequenceModel.from_weight_table(spark.read.schema(WEIGHT_SCHEMA).parquet(path))
+        return RecurrentModel.from_weight_table(weights.parquet(path), allow_blank=allow_blank)
     card = _card(spark, path)
+    features = tuple(card.features)
     if card.kind == "trees":
-        return TreeModel(PipelineModel.load(f"{path}/ensemble"), tuple(card.features), card.n_classes)
-    cells = spark.read.schema(WEIGHT_SCHEMA).parquet(f"{path}/weights")
-    return SequenceModel.from_weight_table(cells, card.features, card.window_length, card.kind == "recurrent")
+        return TreeModel(PipelineModel.load(f"{path}/ensemble"), features, card.n_classes)
+    if card.kind == "window_trees":
+        return BoostedWindowModel(features, card.window_length, GBTClassificationModel.load(f"{path}/ensemble"))
+    if card.kind == "recurrent":
+        return RecurrentModel.from_weight_table(weights.parquet(f"{path}/weights"), features, card.window_length)
+    raise ValueError(f"the model at {path} is of the unknown kind {card.kind!r}; train it again")
 
 
 def load_sequence_model(spark: SparkSession, path: str) -> SequenceModel:

@@ -1,41 +1,29 @@
-"""Data-parallel training of the window classifier, with class weights and early stopping.
+"""Training the window classifier with class weights and early stopping.
 
-MLlib's perceptron takes no class weights and has no epochs to validate, so it cannot do this job.
-Here the windows are shuffled once into shards. In an epoch every shard improves its own copy of
-the weights, and Spark averages the copies (iterative parameter mixing; McDonald et al., 2010).
-The same pass measures the weights it started from, so an epoch reads the data exactly once, and
-only a few thousand numbers leave each task.
+The learner is MLlib's gradient boosting on the flattened window, and an epoch is one boosting round. A round
+never changes the trees before it, so the model after any epoch is a prefix of the ensemble. One pass over all
+windows measures every prefix, and the stopping rule then says how many of the trees are kept.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from math import ceil, prod
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinetrace.functions.arrays import DECISION_THRESHOLD
-from kinetrace.functions.numeric import SEED, seeded_hash
-from kinetrace.models import network
-from kinetrace.models.sequence import SequenceModel, window_array
-from kinetrace.operators.metrics import EPSILON
+from kinetrace.functions.numeric import SEED
+from kinetrace.models.sequence import BoostedWindowModel, window_vector
+from kinetrace.models.trees import BOOSTING_BINS, LEARNER_COLUMNS, MAX_FIT_ROWS, fit_learner
 from kinetrace.operators.splits import TRAIN, VALIDATION, in_split
-from kinetrace.operators.tracks import TrackSpec
-from kinetrace.sources.storage import cached
 from kinetrace.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
-MIN_SHARD_WINDOWS = 2_000
-MAX_SHARD_BYTES = 64 * 1024 * 1024
-RUN_WINDOWS = 32
-
-UPDATES_PER_EPOCH = 200
-MIN_BATCH, MAX_BATCH = 16, 1024
+TREE_DEPTH = 4
 
 HISTORY_SCHEMA = (
     "epoch int, n_train bigint, n_validation bigint, train_loss double, train_accuracy double, "
@@ -47,14 +35,13 @@ HISTORY_SCHEMA = (
 class Schedule:
     """Training ends after ``epochs``, or once ``patience`` epochs in a row bring no lower validation loss.
 
-    Every such epoch also halves the learning rate. ``l1_penalty`` pulls the weights of the inputs
-    toward 0, which helps when only a few of many inputs matter.
+    The trees are fitted to at most about ``max_fit_rows`` train windows. Loss and accuracy cover all windows.
     """
 
     epochs: int = 10
     patience: int = 3
-    learning_rate: float = 0.01
-    l1_penalty: float = 0.0
+    learning_rate: float = 0.3
+    max_fit_rows: int = MAX_FIT_ROWS
     seed: int = SEED
 
     def __post_init__(self):
@@ -70,154 +57,50 @@ class Fit(NamedTuple):
     accuracy: float | None = None
 
 
-class _Examples(NamedTuple):
-    inputs: np.ndarray
-    labels: np.ndarray
-    emphasis: np.ndarray
-
-    def take(self, picked: np.ndarray) -> "_Examples":
-        return _Examples(*(values[picked] for values in self))
-
-
 def train_sequence_model(
-    windows: DataFrame,
-    features: Sequence[str],
-    length: int,
-    schedule: Schedule = Schedule(),
-    overlapping: TrackSpec | None = None,
-) -> tuple[SequenceModel, DataFrame]:
+    windows: DataFrame, features: Sequence[str], length: int, schedule: Schedule = Schedule()
+) -> tuple[BoostedWindowModel, DataFrame]:
     """The model of the epoch that validated best, and one row of loss and accuracy per epoch.
 
     ``windows`` has key columns, ``features``, ``label``, ``weight`` and ``split``. Only train
-    windows are learned from. If none validates, the training loss stands in. For windows that
-    slide along tracks, naming these as ``overlapping`` makes the shuffle and the cache much smaller.
-    """
-    weights = _initial_weights(network.dense_shapes(len(features), length), schedule.seed)
-    history, losses = [], []
-    with cached(_shards(windows, (length, len(features)), schedule.seed, overlapping)) as shards:
-        weights, _, _ = _run_pass(shards, weights, schedule, 0)
-        for epoch in range(1, schedule.epochs + 1):
-            improved, train, validation = _run_pass(shards, weights, schedule, epoch)
-            logger.info("epoch %d: training loss %s, validation loss %s", epoch, train.loss, validation.loss)
-            history.append((epoch, train.n_windows, validation.n_windows, *train[1:], *validation[1:]))
-            losses.append(validation.loss or train.loss or 0.0)
-            best_epoch = 1 + losses.index(min(losses))
-            if best_epoch == epoch:
-                best_weights = weights
-            elif epoch - best_epoch >= schedule.patience:
-                break
-            else:
-                schedule = replace(schedule, learning_rate=schedule.learning_rate / 2)
-            weights = improved
-    curve = small_table(windows.sparkSession, [(*row, row[0] == best_epoch) for row in history], HISTORY_SCHEMA)
-    return SequenceModel(best_weights, tuple(features), length, recurrent=False), curve
-
-
-def _initial_weights(shapes: network.Shapes, seed: int) -> network.Weights:
-    """Glorot-uniform kernels and zero biases."""
-    random = np.random.default_rng(seed)
-    return {
-        name: np.zeros(shape) if name.endswith("bias") else random.uniform(-1, 1, shape) * np.sqrt(6 / sum(shape))
-        for name, shape in shapes.items()
-    }
-
-
-def _shards(windows: DataFrame, shape: tuple[int, int], seed: int, overlapping: TrackSpec | None) -> DataFrame:
-    """Deal the windows evenly into shards, in a repeatable random order.
-
-    Each Arrow batch is packed into one compressed ``matrix``, so the epochs convert no single values.
-    Its rows hold the label, the weight, 1 for a train window, and then the network's inputs.
+    windows are learned from. If none validates, the training loss stands in.
     """
-    windows = windows.where(in_split(TRAIN, VALIDATION))
-    n_windows, n_cores = windows.count(), windows.sparkSession.sparkContext.defaultParallelism
-    n_bytes = n_windows * prod(shape) * np.float32().itemsize
-    n_shards = max(1, min(n_cores, n_windows // MIN_SHARD_WINDOWS), ceil(n_bytes / MAX_SHARD_BYTES))
-    draw, order = _dealing_order(windows, seed, overlapping)
-    flat = F.flatten("features").cast("array<float>")
-    dealt = windows.withColumns({"draw": draw, "is_train": in_split(TRAIN), "features": flat})
-    dealt = dealt.repartition(n_shards, "draw").sortWithinPartitions("draw", *order)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            inputs = network.damped(window_array(batch["features"], shape))
-            leading = [np.asarray(batch[name], np.float32) for name in ("label", "weight", "is_train")]
-            matrix = np.column_stack([*leading, inputs]).tobytes()
-            yield pa.record_batch({"matrix": [pa.compress(matrix, asbytes=True)], "n_bytes": [len(matrix)]})
-
-    return dealt.select("label", "weight", "is_train", "features").mapInArrow(pack, "matrix binary, n_bytes bigint")
-
-
-def _dealing_order(windows: DataFrame, seed: int, overlapping: TrackSpec | None) -> tuple[Column, Sequence[str]]:
-    """Overlapping windows travel in short runs, in which the values that they share compress away."""
-    if overlapping is None:
-        return seeded_hash(seed, [name for name in windows.columns if name != "features"]), []
-    run = F.floor(F.col(overlapping.order[-1]) / RUN_WINDOWS)
-    return seeded_hash(seed, [*overlapping.key, run]), overlapping.order
-
-
-def _run_pass(
-    shards: DataFrame, weights: network.Weights, schedule: Schedule, n_epochs_done: int
-) -> tuple[network.Weights, Fit, Fit]:
-    """The weights after the next epoch, if one is due, and how the given ones fit the train and validation windows."""
-    is_due = n_epochs_done < schedule.epochs
-
-    def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = {name: tensor.astype(np.float32) for name, tensor in weights.items()}
-        sides = _unpack(batches, n_inputs=len(own["dense_kernel"]))
-        sums = {side: _tally(network.probability(own, of.inputs), of.labels) for side, of in sides.items()}
-        n_train = len(sides[TRAIN].labels)
-        if is_due and n_train:
-            own = _descend(own, sides[TRAIN], schedule, np.random.default_rng([schedule.seed, n_epochs_done]))
-            sums |= {name: tensor.ravel().astype(float) * n_train for name, tensor in own.items()}
-        yield pa.record_batch({"name": list(sums), "values": list(sums.values())})
-
-    totals = _sum_by_name(shards.mapInArrow(on_shard, "name string, values array<double>"))
-    train, validation = (_fit(*totals.get(side, (0, 0, 0))) for side in (TRAIN, VALIDATION))
-    if is_due and train.n_windows:
-        weights = {name: totals[name].reshape(old.shape) / train.n_windows for name, old in weights.items()}
-    return weights, train, validation
-
-
-def _unpack(batches: Iterator[pa.RecordBatch], n_inputs: int) -> dict[str, _Examples]:
-    """One shard's train and validation examples."""
-    pieces = (piece for batch in batches for piece in batch.to_pylist())
-    packed = b"".join(pa.decompress(piece["matrix"], piece["n_bytes"]) for piece in pieces)
-    matrix = np.frombuffer(packed, np.float32).reshape(-1, 3 + n_inputs)
-    examples, is_train = _Examples(inputs=matrix[:, 3:], labels=matrix[:, 0], emphasis=matrix[:, 1]), matrix[:, 2] == 1
-    return {TRAIN: examples.take(is_train), VALIDATION: examples.take(~is_train)}
-
-
-def _sum_by_name(vectors: DataFrame) -> dict[str, np.ndarray]:
-    """Add up the shards' vectors entry by entry, so that no task receives all of them."""
-    sums = vectors.select("name", F.posexplode("values")).groupBy("name", "pos").agg(F.sum("col").alias("total"))
-    in_order = sums.toArrow().sort_by("pos").to_pandas()
-    return {name: entries.to_numpy() for name, entries in in_order.groupby("name")["total"]}
-
-
-def _tally(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The number of windows, their summed cross-entropy, and how many were classified correctly."""
-    true_probability = np.where(labels == 1, scores, 1 - scores.astype(float))
-    loss = -np.log(np.clip(true_probability, EPSILON, 1 - EPSILON)).sum()
-    return np.array([len(labels), loss, ((scores > DECISION_THRESHOLD) == labels).sum()])
-
-
-def _fit(count: float, loss: float, correct: float) -> Fit:
-    return Fit(int(count), loss / count, correct / count) if count else Fit()
-
-
-def _descend(
-    weights: network.Weights, examples: _Examples, schedule: Schedule, random: np.random.Generator
-) -> network.Weights:
-    """One sweep of mini-batch updates over a shard, under the Adam rule (Kingma and Ba, 2015)."""
-    order = random.permutation(len(examples.labels))
-    batch_size = min(max(len(order) // UPDATES_PER_EPOCH, MIN_BATCH), MAX_BATCH)
-    weights, mean, square = dict(weights), dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
-    for step, picked in enumerate(np.array_split(order, ceil(len(order) / batch_size)), 1):
-        gradient = network.loss_gradient(weights, *examples.take(picked))
-        gradient["dense_kernel"] += schedule.l1_penalty * np.sign(weights["dense_kernel"])
-        size = schedule.learning_rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        for name, slope in gradient.items():
-            mean[name] = 0.9 * mean[name] + 0.1 * slope
-            square[name] = 0.999 * square[name] + 0.001 * slope**2
-            weights[name] = weights[name] - size * mean[name] / (np.sqrt(square[name]) + EPSILON)
-    return weights
+    spark = windows.sparkSession
+    examples = windows.where(in_split(TRAIN, VALIDATION)).select("*", window_vector()).drop("features")
+    shape = {"maxIter": schedule.epochs, "maxDepth": TREE_DEPTH, "maxBins": BOOSTING_BINS}
+    learner = GBTClassifier(stepSize=schedule.learning_rate, seed=schedule.seed, **shape, **LEARNER_COLUMNS)
+    ensemble = fit_learner(learner, examples.where(in_split(TRAIN)), length * len(features), 2, schedule.max_fit_rows)
+
+    fits, history, losses = _fit_per_epoch(ensemble, examples), [], []
+    for epoch in range(1, schedule.epochs + 1):
+        train, validation = (fits.get((side, epoch), Fit()) for side in (TRAIN, VALIDATION))
+        logger.info("epoch %d: training loss %s, validation loss %s", epoch, train.loss, validation.loss)
+        history.append((epoch, train.n_windows, validation.n_windows, *train[1:], *validation[1:]))
+        losses.append(validation.loss or train.loss or 0.0)
+        best_epoch = 1 + losses.index(min(losses))
+        if epoch - best_epoch >= schedule.patience:
+            break
+    curve = small_table(spark, [(*row, row[0] == best_epoch) for row in history], HISTORY_SCHEMA)
+    return BoostedWindowModel(tuple(features), length, _first_trees(spark, ensemble, best_epoch)), curve
+
+
+def _fit_per_epoch(ensemble: GBTClassificationModel, examples: DataFrame) -> dict[tuple[str, int], Fit]:
+    """How each prefix of the ensemble fits each split."""
+    votes = []
+    for number, (tree, weight) in enumerate(zip(ensemble.trees, ensemble.treeWeights)):
+        examples = tree.setFeaturesCol("_vector").setPredictionCol(f"_tree{number}").transform(examples)
+        votes.append(weight * F.col(f"_tree{number}"))
+    margins = examples.select("split", "label", F.posexplode(F.array(*accumulate(votes))).alias("place", "margin"))
+    # The log-odds of class 1 are twice the margin.
+    loss = F.log1p(F.exp(-2 * F.col("margin") * (2 * F.col("label") - 1)))
+    is_right = (F.col("margin") > 0) == (F.col("label") == 1)
+    # Sums differ in their last bits from run to run, which must not pass for progress.
+    fits = margins.groupBy("split", "place").agg(F.count("*"), F.round(F.avg(loss), 10), F.avg(is_right.cast("int")))
+    return {(side, place + 1): Fit(*fit) for side, place, *fit in fits.collect()}
+
+
+def _first_trees(spark: SparkSession, ensemble: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """A shorter ensemble. Only the JVM class has a constructor for it."""
+    fitted, make = ensemble._java_obj, spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    shorter = GBTClassificationModel(make(ensemble.uid, fitted.trees()[:count], fitted.treeWeights()[:count]))
+    return shorter.setFeaturesCol(ensemble.getFeaturesCol()).setPredictionCol(ensemble.getPredictionCol())

@@ -1,37 +1,48 @@
-"""Tree ensembles from MLlib on single rows: boosted trees for frames, a forest for vehicles."""
+"""Tree ensembles from MLlib on single rows: boosted trees for frames, a forest for vehicles.
 
-from collections.abc import Sequence
+Trees take one pass per level, hundreds in all. So they are fitted to a sample of bounded
+size, while class weights, scores and metrics always cover every row.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.functions.arrays import likeliest_class, predicted_class
-from kinetrace.functions.numeric import SEED, finite_or_zero, seeded_hash
+from kinetrace.functions.numeric import SEED, finite_or_zero, seeded_fraction
+from kinetrace.operators.weights import count_classes, weight_of
 from kinetrace.sources.storage import cached, shared_folder
 
+MAX_FIT_ROWS = 50_000
+TASK_ROWS = 12_500
+
 N_BOOSTED_TREES = 100
 BOOSTING_DEPTH = 6
 BOOSTING_RATE = 0.1
 # Turns lie in the thin tails of the heading changes, which MLlib's 32 bins resolve too coarsely.
 BOOSTING_BINS = 64
+# On few rows the first tree would be flawless, and all later ones would merely repeat it.
+BOOSTING_VARIETY = {"featureSubsetStrategy": "0.5", "minInstancesPerNode": 5}
 
 N_FOREST_TREES = 50
 FOREST_DEPTH = 6
 
-MIN_TASK_ROWS = 20_000
-MAX_TASK_ROWS = 1_000_000
+LEARNER_COLUMNS = {"featuresCol": "_vector", "labelCol": "label", "weightCol": "weight", "predictionCol": "_class"}
+
 
-_COLUMNS = {"featuresCol": "_vector", "labelCol": "label", "weightCol": "weight", "predictionCol": "_class"}
+def as_vector(values: Column) -> Column:
+    """A list of numbers as a learner's input, with 0 for missing and non-finite ones."""
+    return array_to_vector(F.transform(values.cast("array<double>"), finite_or_zero)).alias("_vector")
 
 
 def _vector(features: Sequence[str]) -> Column:
-    values = F.array([F.col(name).cast("double") for name in features])
-    return array_to_vector(F.transform(values, finite_or_zero)).alias("_vector")
+    return as_vector(F.array([F.col(name).cast("double") for name in features]))
 
 
 @dataclass(frozen=True)
@@ -55,39 +66,76 @@ class TreeModel:
 
 
 def train_boosted_trees(
-    rows: DataFrame, features: Sequence[str], n_trees: int = N_BOOSTED_TREES, seed: int = SEED
+    rows: DataFrame,
+    features: Sequence[str],
+    n_trees: int = N_BOOSTED_TREES,
+    max_fit_rows: int = MAX_FIT_ROWS,
+    seed: int = SEED,
+) -> TreeModel:
+    """A binary classifier from rows with key columns, ``label`` and ``weight``. See ``fit_learner``."""
+    shape = {"maxIter": n_trees, "maxDepth": BOOSTING_DEPTH, "stepSize": BOOSTING_RATE, "maxBins": BOOSTING_BINS}
+    learner = GBTClassifier(seed=seed, **shape, **BOOSTING_VARIETY, **LEARNER_COLUMNS)
+    return _tree_model(learner, rows, features, 2, max_fit_rows)
+
+
+def train_forest(
+    rows: DataFrame,
+    features: Sequence[str],
+    n_classes: int,
+    seed: int = SEED,
+    max_fit_rows: int = MAX_FIT_ROWS,
+    *,
+    allow_empty: bool = False,
 ) -> TreeModel:
-    """A binary classifier from rows with key columns, ``label`` and ``weight``."""
-    learner = GBTClassifier(
-        maxIter=n_trees, maxDepth=BOOSTING_DEPTH, stepSize=BOOSTING_RATE, maxBins=BOOSTING_BINS, seed=seed, **_COLUMNS
-    )
-    return _fit(learner, rows, features, 2, seed)
-
-
-def train_forest(rows: DataFrame, features: Sequence[str], n_classes: int, seed: int = SEED) -> TreeModel:
     """A classifier of ``n_classes`` classes from rows with key columns, ``label`` and ``weight``."""
+    if not allow_empty and rows.isEmpty():
+        raise ValueError("there are no rows to learn from")
     learner = RandomForestClassifier(
-        numTrees=N_FOREST_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="onethird", seed=seed, **_COLUMNS
+        numTrees=N_FOREST_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="onethird", seed=seed, **LEARNER_COLUMNS
     )
-    return _fit(learner, rows, features, n_classes, seed)
+    return _tree_model(learner, rows, features, n_classes, max_fit_rows)
 
 
-def _fit(learner: Estimator, rows: DataFrame, features: Sequence[str], n_classes: int, seed: int) -> TreeModel:
-    """Trees take a pass per level, so rows are first dealt evenly, and repeatably, into cached tasks."""
-    n_rows = rows.count()
-    if n_rows == 0:
-        raise ValueError("there are no rows to learn from")
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, min(n_cores, n_rows // MIN_TASK_ROWS), ceil(n_rows / MAX_TASK_ROWS))
+def _tree_model(
+    learner: Estimator, rows: DataFrame, features: Sequence[str], n_classes: int, max_fit_rows: int
+) -> TreeModel:
+    examples = rows.select(*(name for name in rows.columns if name not in features), _vector(features))
+    fitted = fit_learner(learner, examples, len(features), n_classes, max_fit_rows)
+    return TreeModel(PipelineModel([fitted]), tuple(features), n_classes)
+
+
+def sampling_rates(counts: Mapping[int, int], max_rows: int) -> dict[int, float]:
+    """The share of each class in a sample of ``max_rows``: equal parts, and what a rare class leaves to the others."""
+    rates = {}
+    for label in sorted(counts, key=counts.get):
+        rates[label] = min(1.0, max_rows / (len(counts) - len(rates)) / counts[label])
+        max_rows -= rates[label] * counts[label]
+    return rates
+
+
+def fit_learner(learner: Estimator, examples: DataFrame, width: int, n_classes: int, max_fit_rows: int) -> Transformer:
+    """Fit to examples that have key columns, a ``_vector`` of ``width`` values, a ``label`` and a ``weight``.
+
+    About ``max_fit_rows`` of them at most are drawn, by a hash of their keys. Each stands for those of its class
+    that were not drawn, so the classes keep their total weights. The sample is dealt to tasks in a way that depends
+    neither on the cluster nor on how the rows were stored. Without any example, all classes come out equally likely.
+    """
+    if max_fit_rows < 1:
+        raise ValueError("max_fit_rows must be at least 1")
+    spark, counts = examples.sparkSession, count_classes(examples)
+    rate = weight_of(sampling_rates(counts, max_fit_rows))
+    draw = seeded_fraction(learner.getSeed(), [F.lit("fit"), *examples.drop("_vector", "weight").columns])
     # Stating the classes saves a pass, and keeps a class that the rows happen to lack.
     classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-    dealt = rows.select(
-        seeded_hash(seed, [name for name in rows.columns if name not in features]).alias("draw"),
-        _vector(features),
-        F.col("label").cast("double").alias("label", metadata=classes),
-        "weight",
-    )
+    label = F.col("label").cast("double").alias("label", metadata=classes)
+    weight = (F.col("weight") / rate).alias("weight")
+    sample = examples.where(draw < rate).select(draw.alias("draw"), "_vector", label, weight)
+    n_tasks = max(1, ceil(min(sum(counts.values()), max_fit_rows) / TASK_ROWS))
     # Boosting cuts its growing lineage with checkpoints, for which the context needs a folder.
-    shared_folder(rows.sparkSession)
-    with cached(dealt.repartition(n_tasks, "draw").sortWithinPartitions("draw")) as examples:
-        return TreeModel(PipelineModel([learner.fit(examples)]), tuple(features), n_classes)
+    shared_folder(spark)
+    with cached(sample.repartition(n_tasks, "draw").sortWithinPartitions("draw")) as dealt:
+        if dealt.count():
+            return learner.fit(dealt)
+    one_per_class = spark.range(n_classes, numPartitions=1).toDF("label")
+    zeros = as_vector(F.array_repeat(F.lit(0), width))
+    return learner.fit(one_per_class.select(zeros, label, F.lit(1.0).alias("weight")))

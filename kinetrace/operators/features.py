@@ -13,7 +13,7 @@ from kinetrace.functions.numeric import clip, difference, finite
 from kinetrace.operators.cleaning import blank_non_finite, replace_infinities
 from kinetrace.operators.tracks import RECORDED_TRACKS, Step, TrackSpec, along_tracks
 from kinetrace.operators.turns import heading_change, turn_labels
-from kinetrace.schemas import IMPORTED_SCHEMA, URBAN_MEASURES
+from kinetrace.schemas import FRAME_KEY, IMPORTED_SCHEMA, URBAN_MEASURES
 
 # Caps that keep tracking spikes out of the features, and the floor under their divisors.
 MAX_VELOCITY = 100.0
@@ -30,6 +30,7 @@ SMOOTHING_WEIGHTS = (-3, 12, 17, 12, -3)
 ROLLING_SIZE = 5
 ROLLING_INPUTS = ("heading_change", "total_velocity", "angular_velocity")
 
+KINEMATIC_INPUTS = ("heading", "x_velocity", "y_velocity", "x_acceleration", "y_acceleration")
 KINEMATIC_FEATURES = (
     "heading_change",
     "total_velocity",
@@ -45,16 +46,25 @@ HEADING_FEATURES = ("heading_change", "heading_change_rate", "turning_radius", "
 BODY_MOTION = ("lon_velocity", "lat_velocity", "lon_acceleration", "lat_acceleration")
 
 # The input sets of the turn models.
+WINDOW_INPUTS = ("x_velocity", "y_velocity", "heading")
 WINDOW_FEATURES = ("x_velocity", "y_velocity", "heading_change")
 _DERIVED = (*KINEMATIC_FEATURES[1:], "curvature", *ROLLING_FEATURES)
 TURN_FEATURES = ("track_lifetime", *URBAN_MEASURES, "heading_change", *_DERIVED)
 UNSMOOTHED_FEATURES = ("heading", "heading_change", *BODY_MOTION, *_DERIVED)
 
 
+def feature_schema(leading: Sequence[str], features: Sequence[str]) -> StructType:
+    """The columns of a table of features that begins with these keys and labels."""
+    values = [StructField(name, DoubleType()) for name in features]
+    return StructType([IMPORTED_SCHEMA[name] for name in leading] + values)
+
+
+UNSMOOTHED_SCHEMA = feature_schema([*FRAME_KEY, "turn_binary"], UNSMOOTHED_FEATURES)
+
+
 def engineered_schema(spec: TrackSpec = RECORDED_TRACKS) -> StructType:
     """The columns of a saved table of ``TURN_FEATURES``."""
-    leading = [IMPORTED_SCHEMA[name] for name in (*spec.row_key, "split", "turn_binary")]
-    return StructType(leading + [StructField(name, DoubleType()) for name in TURN_FEATURES])
+    return feature_schema([*spec.row_key, "split", "turn_binary"], TURN_FEATURES)
 
 
 def _length(x: str, y: str) -> Column:
@@ -150,9 +160,9 @@ def smoothing(columns: Sequence[str] = SMOOTHED_COLUMNS) -> Step:
     return Step(apply, reach=reach)
 
 
-def _feature_steps(frames: DataFrame, rolling_size: int) -> list[Step]:
-    """Frames that were labelled before keep their labels, whatever threshold made them."""
-    labelling = [] if "turn_binary" in frames.columns else [heading_change(), turn_labels()]
+def feature_steps(rolling_size: int = ROLLING_SIZE, columns: Sequence[str] = ()) -> list[Step]:
+    """The steps to the unsmoothed features. Labels among the frames' ``columns`` stay, whatever their threshold."""
+    labelling = [] if "turn_binary" in columns else [heading_change(), turn_labels()]
     return [*labelling, kinematics(), path_curvature(), rolling_statistics(size=rolling_size)]
 
 
@@ -161,7 +171,7 @@ def turn_features(frames: DataFrame, rolling_size: int = ROLLING_SIZE, spec: Tra
 
     Smoothing comes last, so the radius and the rolling statistics see unsmoothed values.
     """
-    rows = along_tracks(frames, *_feature_steps(frames, rolling_size), smoothing(), spec=spec)
+    rows = along_tracks(frames, *feature_steps(rolling_size, frames.columns), smoothing(), spec=spec)
     return blank_non_finite(rows, URBAN_MEASURES)
 
 
@@ -169,5 +179,9 @@ def unsmoothed_features(
     frames: DataFrame, rolling_size: int = ROLLING_SIZE, spec: TrackSpec = RECORDED_TRACKS
 ) -> DataFrame:
     """The distinct frames with ``turn_binary`` and the unscaled ``UNSMOOTHED_FEATURES``, none of them infinite."""
-    rows = along_tracks(frames, *_feature_steps(frames, rolling_size), spec=spec)
+    return without_infinite_features(along_tracks(frames, *feature_steps(rolling_size, frames.columns), spec=spec))
+
+
+def without_infinite_features(rows: DataFrame) -> DataFrame:
+    """Replace infinities in the measures that serve as unsmoothed features. The derived ones have none."""
     return replace_infinities(rows, ("heading", *BODY_MOTION))

@@ -9,7 +9,7 @@ from kinetrace.functions.numeric import finite
 from kinetrace.operators.features import WINDOW_FEATURES
 from kinetrace.operators.tracks import ROW_NO, Step, along_tracks, numbered_rows
 from kinetrace.operators.turns import heading_change, smoothed_turn_flags
-from kinetrace.schemas import TRACK_KEY
+from kinetrace.schemas import FRAME_KEY, TRACK_KEY
 
 WINDOW_LENGTH = 10
 TURN_WINDOW_STRIDE = 2
@@ -26,18 +26,27 @@ def _ends_window(row_no: str, length: int, stride: int) -> Column:
 
 
 def sliding_windows(
-    features: Sequence[str], length: int = WINDOW_LENGTH, stride: int = 1, *, as_is: bool = False
+    features: Sequence[str],
+    length: int = WINDOW_LENGTH,
+    stride: int = 1,
+    *,
+    as_is: bool = False,
+    all_rows: bool = False,
 ) -> Step:
     """Keep the rows that end a window, and add its values as ``features``, oldest row first.
 
     Non-finite values become null unless taken ``as_is``. All other columns are those of the last row.
+    With ``all_rows`` the rows that end no window stay too, and have null ``features``.
     """
     ends_window = _ends_window(ROW_NO, length, stride)
 
     def apply(rows: DataFrame, track: WindowSpec) -> DataFrame:
         rows = rows.withColumn("features", F.array([name if as_is else finite(name) for name in features]))
         window = F.collect_list("features").over(track.rowsBetween(1 - length, 0))
-        return rows.withColumn("features", window).where(ends_window)
+        rows = rows.withColumn("features", window)
+        if all_rows:
+            return rows.withColumn("features", F.when(ends_window, F.col("features")))
+        return rows.where(ends_window)
 
     return Step(apply, reach=length - 1)
 
@@ -54,18 +63,34 @@ def blocks(features: Sequence[str], label: str, length: int = WINDOW_LENGTH) ->
     return Step(apply, reach=windows.reach)
 
 
+def flagged_frames(frames: DataFrame, length: int = WINDOW_LENGTH, stride: int = TURN_WINDOW_STRIDE) -> DataFrame:
+    """Each distinct frame's ``row_no`` and smoothed turn flag, with the ``features`` of the window that it ends."""
+    windows = sliding_windows(WINDOW_FEATURES, length, stride, all_rows=True)
+    rows = along_tracks(frames, heading_change(), smoothed_turn_flags(), numbered_rows(), windows)
+    return rows.select(*FRAME_KEY, "row_no", "is_turning", "features")
+
+
+def windows_of(flagged: DataFrame) -> DataFrame:
+    """The windows among ``flagged_frames``, labelled by their last row's flag."""
+    windows = flagged.where(F.col("features").isNotNull())
+    renamed = windows.withColumnsRenamed({"frame": "end_frame", "is_turning": "label"})
+    return renamed.select(*WINDOW_KEY, "features", "label")
+
+
 def turn_windows(frames: DataFrame, length: int = WINDOW_LENGTH, stride: int = TURN_WINDOW_STRIDE) -> DataFrame:
     """Windows of velocity and heading change, labelled by their last row's smoothed turn flag."""
-    steps = heading_change(), smoothed_turn_flags(), sliding_windows(WINDOW_FEATURES, length, stride)
-    windows = along_tracks(frames, *steps).withColumnsRenamed({"frame": "end_frame", "is_turning": "label"})
-    return windows.select(*WINDOW_KEY, "features", "label")
+    return windows_of(flagged_frames(frames, length, stride))
 
 
 def turn_window_overview(frames: DataFrame, length: int = WINDOW_LENGTH, stride: int = TURN_WINDOW_STRIDE) -> DataFrame:
     """One row with the size and class balance that ``turn_windows`` would have, without building a window."""
-    rows = along_tracks(frames, heading_change(), smoothed_turn_flags(), numbered_rows())
+    return overview_of(flagged_frames(frames, length, stride), length, stride)
+
+
+def overview_of(flagged: DataFrame, length: int = WINDOW_LENGTH, stride: int = TURN_WINDOW_STRIDE) -> DataFrame:
+    """``turn_window_overview`` from ``flagged_frames``."""
     row_no, turning, window = F.col("row_no"), F.col("is_turning") == 1, _ends_window("row_no", length, stride)
-    counts = rows.agg(
+    counts = flagged.agg(
         F.count_if(row_no == 0).alias("n_tracks"),
         F.count_if(row_no == length - 1).alias("n_long_tracks"),
         F.coalesce(F.max(row_no) + 1, F.lit(0)).alias("longest_track"),

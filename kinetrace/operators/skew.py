@@ -57,7 +57,11 @@ def route_by_size(rows: DataFrame, key: Sequence[str], *, ordinary: Transform, h
     The two must compute the same thing. Only hot keys pay for being split, and a table without
     any gets the ordinary plan alone. Looking for them runs a job at once.
     """
-    hot_keys = find_hot_keys(rows, key)
+    return route_around(rows, find_hot_keys(rows, key), ordinary=ordinary, hot=hot)
+
+
+def route_around(rows: DataFrame, hot_keys: DataFrame | None, *, ordinary: Transform, hot: Transform) -> DataFrame:
+    """``route_by_size`` for hot keys that have been found already."""
     if hot_keys is None:
         return ordinary(rows)
     return ordinary(_pick(rows, hot_keys, "left_anti")).unionByName(hot(_pick(rows, hot_keys, "left_semi")))

@@ -16,22 +16,27 @@ from kinetrace.sources.storage import stored
 STOP_WEIGHT = 10.0
 
 
-def labelled_motion(frames: DataFrame, annotations: DataFrame) -> DataFrame:
-    """A stored table of the distinct frames' keys, finite motion values and stop ``label``."""
-    motion = blank_non_finite(frames.select(*FRAME_KEY, *URBAN_MOTION), URBAN_MOTION)
-    labelled = distinct_stop_frames(motion, annotations)
+def labelled_motion(frames: DataFrame, annotations: DataFrame | None = None) -> DataFrame:
+    """A stored table of the distinct frames' keys, finite motion values and stop ``label``.
+
+    Without ``annotations`` the frames already carry their stop flag, which is taken as it stands.
+    """
+    motion = blank_non_finite(frames, URBAN_MOTION)
+    if annotations is None:
+        labelled = along_tracks(motion.select(*FRAME_KEY, *URBAN_MOTION, STOP_FLAG))
+    else:
+        labelled = distinct_stop_frames(motion.select(*FRAME_KEY, *URBAN_MOTION), annotations)
     return stored(labelled.withColumnRenamed(STOP_FLAG, "label"), "stop-frames")
 
 
 def stop_training_set(
-    frames: DataFrame, annotations: DataFrame, length: int = WINDOW_LENGTH, stop_weight: float = STOP_WEIGHT
+    labelled: DataFrame, length: int = WINDOW_LENGTH, stop_weight: float = STOP_WEIGHT
 ) -> tuple[DataFrame, Scaler]:
-    """Standardised, weighted blocks with a ``split`` by time, and the scaler that standardised them.
+    """Standardised, weighted blocks of ``labelled_motion`` with a ``split`` by time, and their scaler.
 
     The latest fifth of the frames is set aside for testing before anything is fitted or cut, so
     no statistic and no block mixes the two sides. The latest fifth of the other blocks validates.
     """
-    labelled = labelled_motion(frames, annotations)
     sided = labelled.withColumn("split", ordered_split(labelled, TIME_ORDER))
     scaler = fit_standard_scaler(sided.where(in_split(TRAIN)), URBAN_MOTION)
     scaled = fill_missing(scaler.transform(sided), URBAN_MOTION)

@@ -43,6 +43,11 @@ RECORDED_TRACKS = TrackSpec()
 DELIVERED_TRACKS = TrackSpec(key=("file_name", *TRACK_KEY), order=("frame", "line_no"))
 
 
+def tracks_of(columns: Sequence[str]) -> TrackSpec:
+    """How a table with these columns names its tracks: an import's rows also carry their file."""
+    return DELIVERED_TRACKS if "file_name" in columns else RECORDED_TRACKS
+
+
 @dataclass(frozen=True)
 class Step:
     """A calculation over a track's window that looks at most ``reach`` rows to either side.

@@ -10,7 +10,7 @@ from kinetrace.operators.cleaning import blank_non_finite, fill_missing
 from kinetrace.operators.profiling import describe_columns
 from kinetrace.operators.scaling import Scaler, fit_robust_scaler, fit_standard_scaler, scaler_from_quartiles
 from kinetrace.operators.splits import TEST, TRAIN, in_split, recording_split
-from kinetrace.operators.tracks import DELIVERED_TRACKS, RECORDED_TRACKS, TrackSpec, along_tracks
+from kinetrace.operators.tracks import TrackSpec, along_tracks, tracks_of
 from kinetrace.operators.turns import heading_change
 from kinetrace.schemas import FRAME_KEY, IMPORTED_SCHEMA, LABELLED_SCHEMA, URBAN_MEASURES, URBAN_MOTION, URBAN_SCHEMA
 from kinetrace.session import run_together
@@ -18,7 +18,6 @@ from kinetrace.sources.storage import is_complete, stored
 from kinetrace.sources.tables import (
     Paths,
     column_names,
-    read_csv,
     read_table,
     read_urban_tracks,
     small_table,
@@ -40,8 +39,8 @@ def engineer_turn_features(
 
     Writes the CSV tables ``train``, ``test``, ``feature_list`` and ``scaler``.
     """
-    frames = recording_split(read_urban_tracks(spark, input_path), test_recordings)
-    return _engineer_split_frames(frames, RECORDED_TRACKS, rolling_size, output_path)
+    frames = recording_split(read_urban_tracks(spark, input_path, URBAN_SCHEMA.names), test_recordings)
+    return _engineer_split_frames(frames, rolling_size, output_path)
 
 
 def engineer_saved_tables(
@@ -53,17 +52,17 @@ def engineer_saved_tables(
     labels are kept. Writes the CSV tables ``train``, ``test``, ``feature_list`` and ``scaler``.
     """
     columns = column_names(spark, train_path)
-    if "file_name" in columns:
-        schema, spec = IMPORTED_SCHEMA, DELIVERED_TRACKS
-    else:
-        schema, spec = LABELLED_SCHEMA if "turn_binary" in columns else URBAN_SCHEMA, RECORDED_TRACKS
-    sides = {TRAIN: train_path, TEST: test_path}
-    frames = union_recordings(read_table(spark, sides[side], schema).withColumn("split", F.lit(side)) for side in sides)
+    of_archive = LABELLED_SCHEMA if "turn_binary" in columns else URBAN_SCHEMA
+    schema = IMPORTED_SCHEMA if "file_name" in columns else of_archive
+    needed = set(schema.names) - {"file_id", "turn_label", "split"}
+    sides = {TRAIN: read_table(spark, train_path, schema, needed), TEST: read_table(spark, test_path, schema, needed)}
+    frames = union_recordings(rows.withColumn("split", F.lit(side)) for side, rows in sides.items())
     frames = frames.withColumns({name: F.col(name).cast("double") for name, kind in frames.dtypes if kind == "float"})
-    return _engineer_split_frames(frames, spec, rolling_size, output_path)
+    return _engineer_split_frames(frames, rolling_size, output_path)
 
 
-def _engineer_split_frames(frames: DataFrame, spec: TrackSpec, rolling_size: int, output_path: str) -> DataFrame:
+def _engineer_split_frames(frames: DataFrame, rolling_size: int, output_path: str) -> DataFrame:
+    spec = tracks_of(frames.columns)
     columns = features.engineered_schema(spec).names
     # A track that lies on both sides is treated as two, so that no test row reaches a train row.
     sided = TrackSpec((*spec.key, "split"), spec.order)
@@ -85,11 +84,10 @@ def has_engineered_tables(spark: SparkSession, path: str) -> bool:
     return all(is_complete(spark, f"{path}/{name}") for name in (TRAIN, TEST, "scaler"))
 
 
-def read_engineered(
-    spark: SparkSession, path: str, spec: TrackSpec = RECORDED_TRACKS, sides: Sequence[str] = (TRAIN, TEST)
-) -> DataFrame:
-    """The engineered rows that a feature job saved below ``path``."""
-    return union_recordings(read_csv(spark, f"{path}/{side}", features.engineered_schema(spec)) for side in sides)
+def read_engineered(spark: SparkSession, path: str, sides: Sequence[str] = (TRAIN, TEST)) -> DataFrame:
+    """The engineered rows that a feature job saved below ``path``, from an archive or from an import."""
+    schema = features.engineered_schema(tracks_of(column_names(spark, f"{path}/{sides[0]}")))
+    return read_table(spark, [f"{path}/{side}" for side in sides], schema, schema.names)
 
 
 def scaled_unsmoothed_features(
@@ -103,13 +101,21 @@ def scaled_unsmoothed_features(
 
 
 def engineer_features_unsmoothed(
-    spark: SparkSession, input_path: Paths, output_path: str, *, rolling_size: int = features.ROLLING_SIZE
+    spark: SparkSession,
+    input_path: Paths,
+    output_path: str,
+    *,
+    rolling_size: int = features.ROLLING_SIZE,
+    labelled: bool = False,
 ) -> DataFrame:
     """Build the 21 unsmoothed turn features, free of missing and infinite values.
 
+    With ``labelled``, the input is a table that ``label_turns`` saved, and its labels are kept.
     Writes the CSV tables ``features``, ``feature_list`` and ``scaler``.
     """
-    scaled, scaler = scaled_unsmoothed_features(read_urban_tracks(spark, input_path), rolling_size)
+    needed = (*URBAN_MEASURES, "heading_change", "turn_binary")
+    frames = read_table(spark, input_path, LABELLED_SCHEMA if labelled else URBAN_SCHEMA, needed)
+    scaled, scaler = scaled_unsmoothed_features(frames, rolling_size)
     write_csv_tables(output_path, {"features": scaled} | _descriptions(spark, scaler))
     return scaled
 
@@ -118,7 +124,7 @@ def standard_scale(
     spark: SparkSession, input_path: Paths, output_path: str, *, test_recordings: Sequence[int] | None = None
 ) -> DataFrame:
     """Standardise the ten motion columns on the training recordings, and save the ``scaler``."""
-    frames = _split_by_recording(read_urban_tracks(spark, input_path), URBAN_MOTION, test_recordings)
+    frames = _split_by_recording(spark, input_path, URBAN_MOTION, test_recordings)
     scaler = fit_standard_scaler(frames.where(in_split(TRAIN)), URBAN_MOTION)
     scaler.save(spark, f"{output_path}/scaler")
     return scaler.transform(frames)
@@ -128,13 +134,16 @@ def robust_scale(
     spark: SparkSession, input_path: Paths, output_path: str, *, test_recordings: Sequence[int] | None = None
 ) -> DataFrame:
     """Scale the eleven measures by the training recordings' median and quartile range, and save the ``scaler``."""
-    frames = _split_by_recording(read_urban_tracks(spark, input_path), URBAN_MEASURES, test_recordings)
+    frames = _split_by_recording(spark, input_path, URBAN_MEASURES, test_recordings)
     scaler = fit_robust_scaler(frames.where(in_split(TRAIN)), URBAN_MEASURES)
     scaler.save(spark, f"{output_path}/scaler")
     return scaler.transform(frames)
 
 
-def _split_by_recording(frames: DataFrame, columns: Sequence[str], test_recordings: Sequence[int] | None) -> DataFrame:
+def _split_by_recording(
+    spark: SparkSession, input_path: Paths, columns: Sequence[str], test_recordings: Sequence[int] | None
+) -> DataFrame:
+    frames = read_urban_tracks(spark, input_path, columns)
     distinct = stored(along_tracks(blank_non_finite(frames, columns).select(*FRAME_KEY, *columns)), "distinct-frames")
     return recording_split(distinct, test_recordings).select(*FRAME_KEY, "split", *columns)
 
@@ -145,7 +154,8 @@ def robust_scale_approx(spark: SparkSession, input_path: Paths, output_path: str
     Writes the ``scaler`` and the Parquet table ``scaled``.
     """
     names = features.KINEMATIC_FEATURES
-    rows = along_tracks(read_urban_tracks(spark, input_path), heading_change(), features.kinematics())
+    frames = read_urban_tracks(spark, input_path, features.KINEMATIC_INPUTS)
+    rows = along_tracks(frames, heading_change(), features.kinematics())
     rows = stored(rows.select(*FRAME_KEY, *names), "kinematics")
     fits = describe_columns(rows, names, exact=False).select("column_name", "n_values", "p25", "p50", "p75").collect()
     scaler = scaler_from_quartiles({name: quartiles if n_values else None for name, n_values, *quartiles in fits})

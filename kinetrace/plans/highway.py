@@ -13,7 +13,7 @@ from kinetrace.operators.cleaning import clean_tracks
 from kinetrace.operators.splits import HELD_OUT_SHARE, TEST, TRAIN, VALIDATION, in_split, random_split, train_or_test
 from kinetrace.operators.weights import weight_of
 from kinetrace.plans.reports import CLASS_REPORTS, by_model, write_reports
-from kinetrace.schemas import TRACK_KEY
+from kinetrace.schemas import HIGHWAY_MOTION, TRACK_KEY
 from kinetrace.session import run_together
 from kinetrace.sources.storage import is_complete, stored
 from kinetrace.sources.tables import Paths, read_highway_tracks, write_csv, write_parquet
@@ -21,6 +21,8 @@ from kinetrace.sources.tables import Paths, read_highway_tracks, write_csv, writ
 DIRECTION_WEIGHTS = (1.0, 2.0, 2.0)
 CHANGE_WEIGHTS = (1.0, 2.0)
 
+_CLASSIFIER_INPUTS = ("lane_id", *HIGHWAY_MOTION)
+
 
 def clean_highway_tracks(spark: SparkSession, input_path: Paths, output_path: str) -> DataFrame:
     """Fill missing values, remove repeated rows and make ids integers. Writes the CSV table ``cleaned``."""
@@ -32,7 +34,7 @@ def merge_highway_recordings(spark: SparkSession, input_path: Paths, output_path
 
     Writes the Parquet table ``merged``, and lists the ids that several vehicles got in ``shared_ids``.
     """
-    highway = read_highway_tracks(spark, input_path)
+    highway = read_highway_tracks(spark, input_path, ["lane_id"])
     register = lanes.vehicle_register(highway)
     merged, _ = run_together(
         spark,
@@ -54,7 +56,7 @@ def lane_direction_classifier(
 
     Writes ``model``, every vehicle's ``scores``, and reports below ``validation`` and ``test``.
     """
-    highway = read_highway_tracks(spark, input_path)
+    highway = read_highway_tracks(spark, input_path, _CLASSIFIER_INPUTS)
     labels = lanes.lane_directions(highway)
     scored = _classify_vehicles(highway, labels, lanes.N_DIRECTIONS, class_weights, seed, output_path)
     shares = [F.col("probabilities")[place].alias(f"p{place}") for place in range(lanes.N_DIRECTIONS)]
@@ -80,7 +82,7 @@ def lane_change_classifier(
         frames = spark.read.parquet(merged_path)
         labels = frames.select(*TRACK_KEY, "lane_change").distinct()
     else:
-        frames = read_highway_tracks(spark, input_path)
+        frames = read_highway_tracks(spark, input_path, _CLASSIFIER_INPUTS)
         labels = lanes.lane_changers(frames)
     scored = _classify_vehicles(frames, labels, 2, class_weights, seed, output_path)
     return scored.select(*TRACK_KEY, train_or_test(), "label", "score", "prediction")
@@ -94,8 +96,11 @@ def _classify_vehicles(
     spark, features = frames.sparkSession, lanes.PROFILE_FEATURES
     profiles = stored(lanes.label_vehicles(lanes.vehicle_profiles(frames), labels), "profiles")
     vehicles = random_split(profiles, TRACK_KEY, validation_share=HELD_OUT_SHARE, seed=seed)
+    if vehicles.where(in_split(TRAIN)).isEmpty():
+        # The only training vehicle cannot be spared for validation.
+        vehicles = vehicles.withColumn("split", train_or_test())
     training = vehicles.where(in_split(TRAIN)).withColumn("weight", weight_of(dict(enumerate(class_weights))))
-    model = train_forest(training, features, n_classes, seed)
+    model = train_forest(training, features, n_classes, seed, allow_empty=True)
 
     classified = model.score(vehicles) if n_classes == 2 else model.classify(vehicles)
     scored = write_parquet(by_model({"forest": classified.drop(*features)}), f"{output_path}/scores")

@@ -10,6 +10,7 @@ from kinetrace.operators.features import (
     TURN_FEATURES,
     UNSMOOTHED_FEATURES,
     WINDOW_FEATURES,
+    WINDOW_INPUTS,
     turn_features,
     unsmoothed_features,
 )
@@ -18,7 +19,7 @@ from kinetrace.operators.splits import TRAIN
 from kinetrace.operators.tracks import along_tracks
 from kinetrace.operators.turns import heading_change
 from kinetrace.plans.turn_models import train_on_turn_windows
-from kinetrace.schemas import FRAME_KEY, LIVE_SCHEMA
+from kinetrace.schemas import FRAME_KEY, LIVE_SCHEMA, URBAN_MEASURES
 from kinetrace.sources.storage import stored
 from kinetrace.sources.tables import Paths, read_table, read_urban_tracks
 
@@ -31,11 +32,11 @@ def score_turn_windows(spark: SparkSession, model_path: str, input_path: Paths)
     A model that was trained on engineered features gets them, at the default rolling size and
     scaled as they were in training. For tree models a window is a single frame.
     """
-    model, scaler = load_model(spark, model_path), load_model_scaler(spark, model_path)
-    frames = read_urban_tracks(spark, input_path)
+    model, scaler = load_model(spark, model_path, allow_blank=True), load_model_scaler(spark, model_path)
     if model.features == WINDOW_FEATURES:
-        inputs = along_tracks(frames, heading_change(), model.windows())
+        inputs = along_tracks(read_urban_tracks(spark, input_path, WINDOW_INPUTS), heading_change(), model.windows())
     elif model.features in _ENGINEERING:
+        frames = read_urban_tracks(spark, input_path, (*URBAN_MEASURES, *model.features))
         engineered = _ENGINEERING[model.features](frames).select(*FRAME_KEY, *model.features)
         inputs = scaler.transform(stored(engineered, "features"))
         if isinstance(model, SequenceModel):
@@ -61,17 +62,17 @@ def score_with_reloaded_model(
 
     ``score_before_save`` is the unsaved model's score, as a check that nothing was lost on the way.
     """
-    archive = stored(turn_windows(read_urban_tracks(spark, archive_path)), "turn-windows")
+    archive = stored(turn_windows(read_urban_tracks(spark, archive_path, WINDOW_INPUTS)), "turn-windows")
     trained, _ = train_on_turn_windows(archive.withColumn("split", F.lit(TRAIN)))
     save_model(spark, trained, f"{output_path}/model")
 
     reloaded = load_sequence_model(spark, f"{output_path}/model")
-    windows = _received_windows(spark, live_path, reloaded).withColumn("score_before_save", trained.probability())
+    windows = trained.with_probability(_received_windows(spark, live_path, reloaded), "score_before_save")
     return reloaded.score(windows).select(*WINDOW_KEY, "label", "score", "prediction", "score_before_save")
 
 
 def _received_windows(spark: SparkSession, live_path: Paths, model: SequenceModel) -> DataFrame:
     if model.features != WINDOW_FEATURES:
         raise ValueError(f"turn windows hold {WINDOW_FEATURES}, but the model takes {model.features}")
-    received = stored(latest_versions(read_table(spark, live_path, LIVE_SCHEMA)), "received-frames")
+    received = stored(latest_versions(read_table(spark, live_path, LIVE_SCHEMA, WINDOW_INPUTS)), "received-frames")
     return turn_windows(received, model.length)

@@ -1,9 +1,11 @@
 """Pedestrian-stop jobs: labelling, balancing, and three classifiers."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kinetrace.functions.numeric import SEED
 from kinetrace.models.store import save_model
@@ -16,11 +18,13 @@ from kinetrace.operators.splits import HELD_OUT_SHARE, TEST, TRAIN, in_split, or
 from kinetrace.operators.stop_blocks import STOP_WEIGHT, labelled_motion, stop_training_set
 from kinetrace.operators.weights import balanced_weights, count_classes, weight_of
 from kinetrace.plans.reports import CLASS_REPORTS, ROC_REPORTS, by_model, write_reports
-from kinetrace.schemas import FRAME_KEY, URBAN_MOTION
+from kinetrace.schemas import FRAME_KEY, URBAN_MOTION, URBAN_SCHEMA
 from kinetrace.session import run_together
+from kinetrace.sources.storage import stored
 from kinetrace.sources.tables import (
     Paths,
     read_stop_annotations,
+    read_table,
     read_urban_tracks,
     replace_recordings_csv,
     write_csv,
@@ -29,6 +33,8 @@ from kinetrace.sources.tables import (
 
 STOP_SCHEDULE = Schedule(epochs=10, patience=3)
 
+CLASSIFIERS = ("weighted", "oversampled", "by_recording")
+
 
 def expand_annotations(spark: SparkSession, annotations_path: Paths, output_path: str) -> DataFrame:
     """Give every annotated track id a span of its own, and list faulty entries in ``unusable_annotations``."""
@@ -50,11 +56,11 @@ def label_pedestrian_stops(
     Writes one CSV folder per recording below ``labelled``, and likewise the annotation entries
     that mark nothing below ``unusable_annotations``. A run replaces only the recordings that it covers.
     """
-    frames, annotations = _read_inputs(spark, tracks_path, annotations_path)
+    frames, annotations = read_urban_tracks(spark, tracks_path), read_stop_annotations(spark, annotations_path)
     if recordings is not None:
         is_wanted = F.col("recording_id").isin(list(recordings))
         frames, annotations = frames.where(is_wanted), annotations.where(is_wanted)
-    labelled = stops.label_stops(frames, annotations)
+    labelled = stored(stops.label_stops(frames, annotations), "stop-labels")
     run_together(
         spark,
         lambda: replace_recordings_csv(labelled, f"{output_path}/labelled"),
@@ -84,7 +90,7 @@ def oversample_stop_blocks(
 
     Writes the Parquet tables ``synthetic``, which says how each block was made, and ``balanced``.
     """
-    blocks, _ = stop_training_set(*_read_inputs(spark, tracks_path, annotations_path))
+    blocks, _ = stop_training_set(_read_labelled(spark, tracks_path, annotations_path))
     training = blocks.where(~in_split(TEST)).select(*BLOCK_KEY, "features", "label")
     synthetic = write_parquet(synthetic_blocks(training, seed=seed, exact=exact), f"{output_path}/synthetic")
     write_parquet(balanced_blocks(training, synthetic), f"{output_path}/balanced")
@@ -103,8 +109,7 @@ def stop_classifier_weighted(
 
     Writes ``model``, the learning curves in ``history``, the test ``scores``, and reports below ``test``.
     """
-    blocks, scaler = stop_training_set(*_read_inputs(spark, tracks_path, annotations_path), stop_weight=stop_weight)
-    return _train_and_test(blocks, BLOCK_KEY, WINDOW_LENGTH, scaler, output_path)
+    return _weighted(_read_labelled(spark, tracks_path, annotations_path), output_path, stop_weight)
 
 
 def stop_classifier_oversampled(
@@ -121,10 +126,7 @@ def stop_classifier_oversampled(
     Only train blocks are interpolated, so validation and test blocks are real and unseen.
     Writes ``model``, the learning curves in ``history``, the test ``scores``, and reports below ``test``.
     """
-    blocks, scaler = stop_training_set(*_read_inputs(spark, tracks_path, annotations_path))
-    synthetic = synthetic_blocks(blocks.where(in_split(TRAIN)), seed=seed, exact=exact)
-    examples = balanced_blocks(blocks, synthetic).na.fill({"split": TRAIN}).withColumn("weight", F.lit(1.0))
-    return _train_and_test(examples, BLOCK_KEY, WINDOW_LENGTH, scaler, output_path)
+    return _oversampled(_read_labelled(spark, tracks_path, annotations_path), output_path, exact, seed)
 
 
 def stop_classifier_by_recording(
@@ -139,12 +141,39 @@ def stop_classifier_by_recording(
 
     Writes ``model``, the learning curves in ``history``, the test ``scores``, and reports below ``test``.
     """
-    frames = recording_split(labelled_motion(*_read_inputs(spark, tracks_path, annotations_path)), test_recordings)
-    seen = frames.where(in_split(TRAIN))
-    validated = ordered_split(seen, FRAME_KEY, test_share=0, validation_share=HELD_OUT_SHARE)
-    frames = frames.withColumn("split", F.when(in_split(TRAIN), validated).otherwise(TEST))
-    examples, scaler = _single_frame_examples(frames, seen)
-    return _train_and_test(examples, FRAME_KEY, 1, scaler, output_path, "precision_recall_curve")
+    return _by_recording(_read_labelled(spark, tracks_path, annotations_path), output_path, test_recordings)
+
+
+def train_stop_classifiers(
+    spark: SparkSession, labelled_path: Paths, output_path: str, *, classifiers: Sequence[str] = CLASSIFIERS
+) -> DataFrame:
+    """Train and test stop classifiers on frames that were saved with their stop flag, without any annotations.
+
+    Each writes, below a folder of its name, what its own job writes. Returns all test scores,
+    a block under its first frame.
+    """
+    trainers = dict(zip(CLASSIFIERS, (_weighted, _oversampled, _by_recording)))
+    if unknown := set(classifiers) - set(trainers):
+        raise ValueError(f"there is no stop classifier {unknown.pop()!r}; choose from {', '.join(trainers)}")
+    schema = StructType(list(URBAN_SCHEMA)).add(stops.STOP_FLAG, "integer")
+    labelled = labelled_motion(read_table(spark, labelled_path, schema, (*FRAME_KEY, *URBAN_MOTION, stops.STOP_FLAG)))
+    scores = run_together(spark, *[partial(trainers[name], labelled, f"{output_path}/{name}") for name in classifiers])
+    return by_model({name: rows.withColumnRenamed("start_frame", "frame") for name, rows in zip(classifiers, scores)})
+
+
+def stop_workflow(
+    spark: SparkSession, tracks_path: Paths, annotations_path: Paths, output_path: str, *, stage: str | None = None
+) -> DataFrame | None:
+    """Label pedestrian stops once, and train and test all three classifiers from the saved files alone.
+
+    The stages are label, weighted, oversampled and by_recording. Runs all of them, or only the named one.
+    """
+    if stage in (None, "label"):
+        label_pedestrian_stops(spark, tracks_path, annotations_path, output_path)
+    if stage == "label":
+        return None
+    classifiers = CLASSIFIERS if stage is None else [stage]
+    return train_stop_classifiers(spark, f"{output_path}/labelled", output_path, classifiers=classifiers)
 
 
 def stop_training_history(
@@ -156,14 +185,36 @@ def stop_training_history(
     patience: int = STOP_SCHEDULE.patience,
 ) -> DataFrame:
     """The learning curves of the single-frame classifier, validated on the last fifth of the frames."""
-    frames = labelled_motion(*_read_inputs(spark, tracks_path, annotations_path))
+    frames = _read_labelled(spark, tracks_path, annotations_path)
     frames = frames.withColumn("split", ordered_split(frames, FRAME_KEY, test_share=0, validation_share=HELD_OUT_SHARE))
     examples, _ = _single_frame_examples(frames, frames.where(in_split(TRAIN)))
     return train_sequence_model(examples, URBAN_MOTION, 1, Schedule(epochs, patience))[1]
 
 
-def _read_inputs(spark: SparkSession, tracks_path: Paths, annotations_path: Paths) -> tuple[DataFrame, DataFrame]:
-    return read_urban_tracks(spark, tracks_path), read_stop_annotations(spark, annotations_path)
+def _read_labelled(spark: SparkSession, tracks_path: Paths, annotations_path: Paths) -> DataFrame:
+    frames = read_urban_tracks(spark, tracks_path, URBAN_MOTION)
+    return labelled_motion(frames, read_stop_annotations(spark, annotations_path))
+
+
+def _weighted(labelled: DataFrame, output_path: str, stop_weight: float = STOP_WEIGHT) -> DataFrame:
+    blocks, scaler = stop_training_set(labelled, stop_weight=stop_weight)
+    return _train_and_test(blocks, BLOCK_KEY, WINDOW_LENGTH, scaler, output_path)
+
+
+def _oversampled(labelled: DataFrame, output_path: str, exact: bool = True, seed: int = SEED) -> DataFrame:
+    blocks, scaler = stop_training_set(labelled)
+    synthetic = synthetic_blocks(blocks.where(in_split(TRAIN)), seed=seed, exact=exact)
+    examples = balanced_blocks(blocks, synthetic).na.fill({"split": TRAIN}).withColumn("weight", F.lit(1.0))
+    return _train_and_test(stored(examples, "balanced-blocks"), BLOCK_KEY, WINDOW_LENGTH, scaler, output_path)
+
+
+def _by_recording(labelled: DataFrame, output_path: str, test_recordings: Sequence[int] | None = None) -> DataFrame:
+    frames = recording_split(labelled, test_recordings)
+    seen = frames.where(in_split(TRAIN))
+    validated = ordered_split(seen, FRAME_KEY, test_share=0, validation_share=HELD_OUT_SHARE)
+    frames = frames.withColumn("split", F.when(in_split(TRAIN), validated).otherwise(TEST))
+    examples, scaler = _single_frame_examples(frames, seen)
+    return _train_and_test(examples, FRAME_KEY, 1, scaler, output_path, "precision_recall_curve")
 
 
 def _single_frame_examples(frames: DataFrame, fitted_on: DataFrame) -> tuple[DataFrame, Scaler]:

@@ -11,12 +11,14 @@ from kinetrace.functions.numeric import SEED
 from kinetrace.models.sequence import SequenceModel
 from kinetrace.models.store import Model, save_model
 from kinetrace.models.training import Schedule, train_sequence_model
-from kinetrace.models.trees import N_BOOSTED_TREES, train_boosted_trees
+from kinetrace.models.trees import MAX_FIT_ROWS, N_BOOSTED_TREES, train_boosted_trees
 from kinetrace.operators.features import (
     HEADING_FEATURES,
     TURN_FEATURES,
     UNSMOOTHED_FEATURES,
+    UNSMOOTHED_SCHEMA,
     WINDOW_FEATURES,
+    WINDOW_INPUTS,
     kinematics,
 )
 from kinetrace.operators.profiling import recording_overview
@@ -24,9 +26,10 @@ from kinetrace.operators.scaling import Scaler
 from kinetrace.operators.sequences import (
     WINDOW_KEY,
     WINDOW_LENGTH,
+    flagged_frames,
+    overview_of,
     sliding_windows,
-    turn_window_overview,
-    turn_windows,
+    windows_of,
 )
 from kinetrace.operators.splits import (
     HELD_OUT_SHARE,
@@ -39,7 +42,7 @@ from kinetrace.operators.splits import (
     recording_split,
     train_or_test,
 )
-from kinetrace.operators.tracks import RECORDED_TRACKS, TrackSpec, along_tracks
+from kinetrace.operators.tracks import along_tracks, tracks_of
 from kinetrace.operators.turns import heading_change, turn_labels
 from kinetrace.operators.weights import balanced_weights, count_classes, positive_weights, weight_of
 from kinetrace.plans.features import (
@@ -49,11 +52,12 @@ from kinetrace.plans.features import (
     scaled_unsmoothed_features,
 )
 from kinetrace.plans.reports import CLASS_REPORTS, ROC_REPORTS, by_model, write_reports
-from kinetrace.schemas import FRAME_KEY, TRACK_KEY, URBAN_MOTION
+from kinetrace.schemas import FRAME_KEY, TRACK_KEY, URBAN_MEASURES, URBAN_MOTION
 from kinetrace.session import run_together
 from kinetrace.sources.storage import stored
 from kinetrace.sources.tables import (
     Paths,
+    read_table,
     read_urban_tracks,
     small_table,
     write_csv,
@@ -61,11 +65,8 @@ from kinetrace.sources.tables import (
     write_parquet,
 )
 
-# Windows of engineered features have hundreds of inputs, of which few bear on the last row's label.
-ENGINEERED_L1_PENALTY = 0.003
-
-ENGINEERED_SCHEDULE = Schedule(epochs=20, patience=5, l1_penalty=ENGINEERED_L1_PENALTY)
-ORDERED_SCHEDULE = Schedule(epochs=10, patience=3, l1_penalty=ENGINEERED_L1_PENALTY)
+ENGINEERED_SCHEDULE = Schedule(epochs=20, patience=5)
+ORDERED_SCHEDULE = Schedule(epochs=10, patience=3)
 WINDOW_SCHEDULE = Schedule(epochs=10, patience=10)
 
 
@@ -76,15 +77,18 @@ def train_turn_models(
     *,
     features_path: str | None = None,
     n_trees: int = N_BOOSTED_TREES,
+    max_fit_rows: int = MAX_FIT_ROWS,
     window_length: int = WINDOW_LENGTH,
     epochs: int = ENGINEERED_SCHEDULE.epochs,
     learning_rate: float = ENGINEERED_SCHEDULE.learning_rate,
+    score_all: bool = False,
 ) -> DataFrame:
     """Train boosted trees and a sequence model on the 28 engineered features, and save the better one.
 
     Starts from the engineered tables in ``features_path``, by default ``<output_path>/features``, and
     builds them there if they are absent. The larger ROC area on the validation tracks decides. Writes
-    ``model``, ``history``, ``scores``, and reports below ``validation`` and ``test``.
+    ``model``, ``history``, ``scores``, and reports below ``validation`` and ``test``. Returns the test
+    scores, or with ``score_all`` those of the training rows too.
     """
     features_path = features_path or f"{output_path}/features"
     if has_engineered_tables(spark, features_path):
@@ -96,30 +100,30 @@ def train_turn_models(
     counts = count_classes(seen)
 
     for_trees = seen.where(in_split(TRAIN)).withColumn("weight", weight_of(positive_weights(counts)))
-    schedule = replace(ENGINEERED_SCHEDULE, epochs=epochs, learning_rate=learning_rate)
+    schedule = replace(ENGINEERED_SCHEDULE, epochs=epochs, learning_rate=learning_rate, max_fit_rows=max_fit_rows)
     trees, (sequence, history) = run_together(
         spark,
-        lambda: train_boosted_trees(for_trees, TURN_FEATURES, n_trees),
+        lambda: train_boosted_trees(for_trees, TURN_FEATURES, n_trees, max_fit_rows),
         lambda: train_on_tracks(seen, TURN_FEATURES, balanced_weights(counts), schedule, length=window_length),
     )
     models = {"trees": trees, "sequence": sequence}
-    held_out = seen.where(in_split(VALIDATION)).unionByName(rows.where(in_split(TEST)))
-    scored = _write_scores(models, held_out, output_path)
+    wanted = (seen if score_all else seen.where(in_split(VALIDATION))).unionByName(rows.where(in_split(TEST)))
+    scored = _write_scores(models, wanted, output_path)
     tested = scored.where(in_split(TEST))
 
     def save_best() -> None:
         reports = write_reports(scored.where(in_split(VALIDATION)), f"{output_path}/validation", "comparison")
         best = reports["comparison"].where(F.col("model_rank") == 1).first()
         scaler = Scaler.load(spark, f"{features_path}/scaler")
-        save_model(spark, models[best.model_name], f"{output_path}/model", scaler)
+        save_model(spark, models[best.model_name if best else "trees"], f"{output_path}/model", scaler)
 
     run_together(
         spark,
         save_best,
         lambda: write_csv(history, f"{output_path}/history"),
-        lambda: write_reports(tested, f"{output_path}/test", *CLASS_REPORTS, *ROC_REPORTS),
+        lambda: write_reports(tested, f"{output_path}/test", "comparison", *CLASS_REPORTS, *ROC_REPORTS),
     )
-    return tested.drop("split")
+    return scored.withColumn("split", train_or_test()) if score_all else tested.drop("split")
 
 
 def train_turn_models_ordered(
@@ -128,23 +132,50 @@ def train_turn_models_ordered(
     output_path: str,
     *,
     n_trees: int = N_BOOSTED_TREES,
+    max_fit_rows: int = MAX_FIT_ROWS,
     window_length: int = WINDOW_LENGTH,
 ) -> DataFrame:
     """Train both turn models on the 21 unsmoothed features, and test on the last fifth in recording order.
 
     Writes the sequence ``model``, ``class_weights``, ``history``, ``scores``, and reports below ``test``.
+    With no trees, only the sequence model is trained.
     """
-    rows, scaler = scaled_unsmoothed_features(read_urban_tracks(spark, input_path))
+    rows, scaler = scaled_unsmoothed_features(read_urban_tracks(spark, input_path, URBAN_MEASURES))
+    return _train_in_order(rows, scaler, output_path, n_trees, max_fit_rows, window_length)
+
+
+def train_on_saved_features(
+    spark: SparkSession,
+    features_path: str,
+    output_path: str,
+    *,
+    n_trees: int = N_BOOSTED_TREES,
+    max_fit_rows: int = MAX_FIT_ROWS,
+    window_length: int = WINDOW_LENGTH,
+) -> DataFrame:
+    """Do what ``train_turn_models_ordered`` does, from the tables that ``engineer_features_unsmoothed`` saved."""
+    saved = read_table(spark, f"{features_path}/features", UNSMOOTHED_SCHEMA, UNSMOOTHED_SCHEMA.names)
+    rows = stored(saved, "features")
+    scaler = Scaler.load(spark, f"{features_path}/scaler")
+    return _train_in_order(rows, scaler, output_path, n_trees, max_fit_rows, window_length)
+
+
+def _train_in_order(
+    rows: DataFrame, scaler: Scaler, output_path: str, n_trees: int, max_fit_rows: int, window_length: int
+) -> DataFrame:
+    spark, schedule = rows.sparkSession, replace(ORDERED_SCHEDULE, max_fit_rows=max_fit_rows)
     rows = rows.withColumn("split", ordered_split(rows, FRAME_KEY)).withColumnRenamed("turn_binary", "label")
     seen = rows.where(in_split(TRAIN))
-    validated, weights = hold_out_validation(seen), positive_weights(count_classes(seen))
+    weights = positive_weights(count_classes(seen))
+    for_trees = seen.withColumn("weight", weight_of(weights))
 
     trees, (sequence, history) = run_together(
         spark,
-        lambda: train_boosted_trees(seen.withColumn("weight", weight_of(weights)), UNSMOOTHED_FEATURES, n_trees),
-        lambda: train_on_tracks(validated, UNSMOOTHED_FEATURES, weights, ORDERED_SCHEDULE, length=window_length),
+        lambda: train_boosted_trees(for_trees, UNSMOOTHED_FEATURES, n_trees, max_fit_rows) if n_trees else None,
+        lambda: train_on_tracks(hold_out_validation(seen), UNSMOOTHED_FEATURES, weights, schedule, window_length),
     )
-    tested = _write_scores({"trees": trees, "sequence": sequence}, rows.where(in_split(TEST)), output_path)
+    models = {"trees": trees, "sequence": sequence} if trees else {"sequence": sequence}
+    tested = _write_scores(models, rows.where(in_split(TEST)), output_path)
     weight_table = small_table(spark, weights.items(), "label int, weight double")
     run_together(
         spark,
@@ -162,20 +193,22 @@ def turn_leakage_check(
     *,
     test_recordings: Sequence[int] | None = None,
     n_trees: int = N_BOOSTED_TREES,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Train boosted trees with and without heading-derived inputs.
 
     The label is a threshold on heading change, so the gap between the two shows how much of
     the skill is the label's own definition. Writes ``scores`` and ``test/comparison``.
     """
-    rows = along_tracks(read_urban_tracks(spark, input_path), heading_change(), turn_labels(), kinematics())
+    frames = read_urban_tracks(spark, input_path, URBAN_MEASURES)
+    rows = along_tracks(frames, heading_change(), turn_labels(), kinematics())
     rows = rows.select(*FRAME_KEY, F.col("turn_binary").alias("label"), *URBAN_MOTION, *HEADING_FEATURES)
     rows = recording_split(stored(rows, "kinematics"), test_recordings)
     seen = rows.where(in_split(TRAIN))
     seen = seen.withColumn("weight", weight_of(positive_weights(count_classes(seen))))
 
     feature_sets = {"without_heading": URBAN_MOTION, "with_heading": (*URBAN_MOTION, *HEADING_FEATURES)}
-    trainings = [partial(train_boosted_trees, seen, names, n_trees) for names in feature_sets.values()]
+    trainings = [partial(train_boosted_trees, seen, names, n_trees, max_fit_rows) for names in feature_sets.values()]
     models = dict(zip(feature_sets, run_together(spark, *trainings)))
     tested = _write_scores(models, rows.where(in_split(TEST)), output_path)
     write_reports(tested, f"{output_path}/test", "comparison")
@@ -190,9 +223,9 @@ def turn_window_classifier(
     Whole tracks are held out, because overlapping windows on both sides of a split would flatter
     the test. Writes ``model``, ``history``, ``recordings``, ``overview``, ``scores``, and reports below ``test``.
     """
-    frames = read_urban_tracks(spark, input_path)
-    windows = stored(turn_windows(frames, window_length), "turn-windows")
-    windows = random_split(windows, TRACK_KEY, validation_share=HELD_OUT_SHARE, seed=seed)
+    frames = read_urban_tracks(spark, input_path, WINDOW_INPUTS)
+    flagged = stored(flagged_frames(frames, window_length), "flagged-frames")
+    windows = random_split(windows_of(flagged), TRACK_KEY, validation_share=HELD_OUT_SHARE, seed=seed)
     model, history = train_on_turn_windows(windows, window_length)
 
     scored = model.score(windows.select(*WINDOW_KEY, "split", "features", "label"))
@@ -201,18 +234,18 @@ def turn_window_classifier(
         spark,
         lambda: save_model(spark, model, f"{output_path}/model"),
         lambda: write_csv_tables(output_path, {"history": history, "recordings": recording_overview(frames)}),
-        lambda: write_csv(turn_window_overview(frames, window_length), f"{output_path}/overview"),
+        lambda: write_csv(overview_of(flagged, window_length), f"{output_path}/overview"),
         lambda: write_reports(scored.where(in_split(TEST)), f"{output_path}/test", *CLASS_REPORTS),
     )
     return scored.drop("model_name").withColumn("split", train_or_test())
 
 
-def hold_out_validation(rows: DataFrame, spec: TrackSpec = RECORDED_TRACKS) -> DataFrame:
+def hold_out_validation(rows: DataFrame) -> DataFrame:
     """Mark a random fifth of the tracks as ``validation`` and the others as ``train``.
 
     The seed differs from the test split's, so the two draws are independent.
     """
-    return random_split(rows, spec.key, test_share=0, validation_share=HELD_OUT_SHARE, seed=SEED + 1)
+    return random_split(rows, tracks_of(rows.columns).key, test_share=0, validation_share=HELD_OUT_SHARE, seed=SEED + 1)
 
 
 def train_on_tracks(
@@ -220,13 +253,13 @@ def train_on_tracks(
     features: Sequence[str],
     class_weights: Mapping[int, float],
     schedule: Schedule,
-    spec: TrackSpec = RECORDED_TRACKS,
     length: int = WINDOW_LENGTH,
 ) -> tuple[SequenceModel, DataFrame]:
     """Train a sequence model on every window of rows that have a ``label`` and a ``split``."""
+    spec = tracks_of(rows.columns)
     windows = along_tracks(rows, sliding_windows(features, length), spec=spec)
     windows = windows.select(*spec.row_key, "split", "features", "label", weight_of(class_weights).alias("weight"))
-    return train_sequence_model(windows, features, length, schedule, overlapping=spec)
+    return train_sequence_model(windows, features, length, schedule)
 
 
 def train_on_turn_windows(windows: DataFrame, length: int = WINDOW_LENGTH) -> tuple[SequenceModel, DataFrame]:
@@ -236,9 +269,10 @@ def train_on_turn_windows(windows: DataFrame, length: int = WINDOW_LENGTH) -> tu
 
 def _write_scores(models: Mapping[str, Model], rows: DataFrame, output_path: str) -> DataFrame:
     """Score single rows with tree models, and the window that each row ends with sequence models."""
+    spec = tracks_of(rows.columns)
 
     def scores(model: Model) -> DataFrame:
-        inputs = along_tracks(rows, model.windows()) if isinstance(model, SequenceModel) else rows
-        return model.score(inputs).select(*FRAME_KEY, "split", "label", "score", "prediction")
+        inputs = along_tracks(rows, model.windows(), spec=spec) if isinstance(model, SequenceModel) else rows
+        return model.score(inputs).select(*spec.row_key, "split", "label", "score", "prediction")
 
     return write_parquet(by_model({name: scores(model) for name, model in models.items()}), f"{output_path}/scores")

@@ -20,7 +20,7 @@ def label_turns(
 
     Writes the CSV tables ``labelled``, ``label_shares`` and ``recordings``, which also has the total.
     """
-    labelled = stored(turns.label_turns(read_urban_tracks(spark, input_path), threshold, wrap=wrap), "labelled")
+    labelled = stored(turns.label_turns(_read_frames(spark, input_path), threshold, wrap=wrap), "labelled")
     reports = {
         "label_shares": profiling.label_distribution(labelled),
         "recordings": profiling.recording_overview(labelled),
@@ -31,7 +31,7 @@ def label_turns(
 
 def turn_summary(spark: SparkSession, input_path: Paths, *, threshold: float = turns.TURN_THRESHOLD) -> DataFrame:
     """Count each recording's left-turn frames, right-turn frames and segments."""
-    return turns.summarise_turns(read_urban_tracks(spark, input_path), threshold)
+    return turns.summarise_turns(_read_frames(spark, input_path), threshold)
 
 
 def profile_report(spark: SparkSession, input_path: Paths, *, labelled: bool = False) -> DataFrame:
@@ -40,7 +40,11 @@ def profile_report(spark: SparkSession, input_path: Paths, *, labelled: bool = F
     With ``labelled``, the input is a table that ``label_turns`` saved, and its labels are used.
     """
     if labelled:
-        frames = read_table(spark, input_path, LABELLED_SCHEMA)
+        frames = read_table(spark, input_path, LABELLED_SCHEMA, ("heading_change", "turn_label"))
     else:
-        frames = turns.label_turns(read_urban_tracks(spark, input_path))
+        frames = turns.label_turns(_read_frames(spark, input_path))
     return profiling.profile_report(stored(frames, "labelled"))
+
+
+def _read_frames(spark: SparkSession, input_path: Paths) -> DataFrame:
+    return read_urban_tracks(spark, input_path, needed=["heading"])

@@ -1,38 +1,40 @@
-"""The turn workflow as one restartable job: import, engineer, train, monitor.
+"""The turn workflows as restartable jobs.
 
-Each stage reads only what the stages before it wrote below the output folder. ``progress``
-records how many stages are finished, so a stopped run continues with the next one.
+Each stage reads only what the stages before it wrote below the output folder. ``progress`` records how many
+stages are finished and for which input, so a stopped run continues with the next one, and a run on
+changed input or with other settings starts afresh.
 """
 
 import logging
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from kinetrace.models.store import load_sequence_model, save_model
+from kinetrace.models.store import save_model
+from kinetrace.models.trees import MAX_FIT_ROWS, N_BOOSTED_TREES
 from kinetrace.operators.features import TURN_FEATURES
 from kinetrace.operators.scaling import Scaler
 from kinetrace.operators.sequences import WINDOW_LENGTH
 from kinetrace.operators.splits import TEST, TRAIN, in_split
 from kinetrace.operators.tracks import DELIVERED_TRACKS, along_tracks, numbered_rows
+from kinetrace.operators.turns import TURN_THRESHOLD
 from kinetrace.operators.weights import balanced_weights, count_classes
-from kinetrace.plans.features import engineer_saved_tables, read_engineered
+from kinetrace.plans import turn_models
+from kinetrace.plans.features import engineer_features_unsmoothed, engineer_saved_tables, read_engineered
 from kinetrace.plans.ingest import import_track_files
-from kinetrace.plans.turn_models import ENGINEERED_SCHEDULE, hold_out_validation, train_on_tracks
+from kinetrace.plans.turns import label_turns
+from kinetrace.schemas import FRAME_KEY
 from kinetrace.session import run_together
-from kinetrace.sources.storage import is_complete, scratch_path, stored
+from kinetrace.sources.storage import exists, is_complete, scratch_path, stored
 from kinetrace.sources.tables import Paths, read_csv, small_table, write_csv, write_parquet
 from kinetrace.streaming.batches import read_batches
-from kinetrace.streaming.feeds import replay, watch_folder
-from kinetrace.streaming.monitor import monitor_engineered_rows
+from kinetrace.streaming.monitor import monitor_engineered_features
 
 logger = logging.getLogger(__name__)
 
-STAGES = ("import", "engineer", "train", "monitor")
-
-_PROGRESS_SCHEMA = "n_finished_stages int"
+_PROGRESS_SCHEMA = "n_finished_stages int, input string, settings string"
 
 
 def turn_workflow(
@@ -40,37 +42,105 @@ def turn_workflow(
 ) -> DataFrame | None:
     """Take delivered CSV files to a saved turn model and a report on how it does on the test tracks.
 
-    Runs all unfinished stages, or only the named one, after which the stages behind it count as
-    unfinished. Writes ``processed``, ``engineered``, ``model``, ``history`` and ``monitor``. Once
-    the last stage is done, returns each track's window, turn and hit counts.
+    The stages are import, engineer, train and monitor. Runs all unfinished ones, or only the named one, after
+    which those behind it count as unfinished. Writes ``processed``, ``engineered``, ``model``, ``history``
+    and ``monitor``. Once the last stage is done, returns each track's window, turn and hit counts.
     """
-    actions = {
+    stages = {
         "import": lambda: import_track_files(spark, input_path, f"{output_path}/processed"),
         "engineer": lambda: _engineer(spark, output_path),
         "train": lambda: _train(spark, output_path),
         "monitor": lambda: _monitor(spark, output_path),
     }
-    n_finished = _read_progress(spark, output_path)
-    if stage is not None and stage not in STAGES[: n_finished + 1]:
-        raise ValueError(f"cannot run stage {stage!r}; the stages that can run now are {STAGES[: n_finished + 1]}")
+    return _track_outcomes(spark, output_path) if _run(spark, stages, stage, input_path, output_path) else None
+
+
+def train_turn_models_from_files(
+    spark: SparkSession,
+    input_path: Paths,
+    output_path: str,
+    *,
+    n_trees: int = N_BOOSTED_TREES,
+    max_fit_rows: int = MAX_FIT_ROWS,
+) -> DataFrame:
+    """Take delivered CSV files to boosted trees and a sequence model, compare them, and save the better one.
 
-    for name in STAGES[n_finished:] if stage is None else [stage]:
-        if STAGES.index(name) < n_finished:
-            _write_progress(spark, output_path, STAGES.index(name))
-        logger.info("running stage %s", name)
-        actions[name]()
-        n_finished = STAGES.index(name) + 1
-        _write_progress(spark, output_path, n_finished)
-    return _track_outcomes(spark, output_path) if n_finished == len(STAGES) else None
+    Writes ``processed`` and ``engineered``, and then all that ``train_turn_models`` writes. Returns both
+    models' scores for the train and the test records.
+    """
+    import_track_files(spark, input_path, f"{output_path}/processed")
+    _engineer(spark, output_path)
+    options = {"features_path": f"{output_path}/engineered", "n_trees": n_trees, "max_fit_rows": max_fit_rows}
+    scored = turn_models.train_turn_models(spark, input_path, output_path, score_all=True, **options)
+    return scored.select("model_name", "file_name", "line_no", *FRAME_KEY, "split", "label", "score", "prediction")
+
+
+def saved_table_workflow(
+    spark: SparkSession,
+    input_path: Paths,
+    output_path: str,
+    *,
+    threshold: float = TURN_THRESHOLD,
+    n_trees: int = N_BOOSTED_TREES,
+    max_fit_rows: int = MAX_FIT_ROWS,
+    stage: str | None = None,
+) -> DataFrame | None:
+    """Label turns at a chosen threshold, build the 21 features from the saved labels, and train on the saved features.
 
+    The stages are label, engineer and train, and write below ``labels``, ``engineered`` and ``models``. Runs all
+    unfinished ones, or only the named one. Once the last is done, returns both models' test scores.
+    """
+    labels, engineered, models = (f"{output_path}/{name}" for name in ("labels", "engineered", "models"))
+    sizes = {"n_trees": n_trees, "max_fit_rows": max_fit_rows}
+    stages = {
+        "label": lambda: label_turns(spark, input_path, labels, threshold=threshold),
+        "engineer": lambda: engineer_features_unsmoothed(spark, f"{labels}/labelled", engineered, labelled=True),
+        "train": lambda: turn_models.train_on_saved_features(spark, engineered, models, **sizes),
+    }
+    is_done = _run(spark, stages, stage, input_path, output_path, f"{float(threshold)} {n_trees} {max_fit_rows}")
+    return spark.read.parquet(f"{models}/scores").drop("split") if is_done else None
 
-def _read_progress(spark: SparkSession, output_path: str) -> int:
-    path = f"{output_path}/progress"
-    return read_csv(spark, path, _PROGRESS_SCHEMA).first()[0] if is_complete(spark, path) else 0
 
+def _run(
+    spark: SparkSession,
+    stages: Mapping[str, Callable[[], object]],
+    only: str | None,
+    input_path: Paths,
+    output_path: str,
+    settings: str | None = None,
+) -> bool:
+    """Run the unfinished stages, or ``only`` one, and say whether all are finished now.
 
-def _write_progress(spark: SparkSession, output_path: str, n_finished: int) -> None:
-    write_csv(small_table(spark, [(n_finished,)], _PROGRESS_SCHEMA), f"{output_path}/progress")
+    Input that has been cleared away since the first stage read it counts as unchanged.
+    """
+    names, path, current = list(stages), f"{output_path}/progress", (_identity(spark, input_path), settings)
+    n_finished, *origin = read_csv(spark, path, _PROGRESS_SCHEMA).first() if is_complete(spark, path) else (0, *current)
+    if only is None and [current[0] or origin[0], settings] != origin:
+        logger.info("the input or the settings have changed, so all stages run again")
+        n_finished = 0
+    if only is not None and only not in names[: n_finished + 1]:
+        raise ValueError(f"cannot run stage {only!r}; the stages that can run now are {names[: n_finished + 1]}")
+
+    def record(count: int) -> None:
+        write_csv(small_table(spark, [(count, *origin)], _PROGRESS_SCHEMA), path)
+
+    for number in range(n_finished, len(names)) if only is None else [names.index(only)]:
+        if is_complete(spark, path):
+            record(number)
+        logger.info("running stage %s", names[number])
+        stages[names[number]]()
+        n_finished, origin = number + 1, origin if number else current
+        record(n_finished)
+    return n_finished == len(names)
+
+
+def _identity(spark: SparkSession, input_path: Paths) -> str | None:
+    """A checksum of the paths, sizes and change times of the input's files; None if it is gone."""
+    paths = [input_path] if isinstance(input_path, str) else list(input_path)
+    if not all(exists(spark, path) for path in paths):
+        return None
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
 def _engineer(spark: SparkSession, output_path: str) -> None:
@@ -79,42 +149,31 @@ def _engineer(spark: SparkSession, output_path: str) -> None:
 
 
 def _train(spark: SparkSession, output_path: str) -> None:
-    rows = stored(read_engineered(spark, f"{output_path}/engineered", DELIVERED_TRACKS, [TRAIN]), "engineered")
-    rows = hold_out_validation(rows.withColumnRenamed("turn_binary", "label"), DELIVERED_TRACKS)
+    rows = stored(read_engineered(spark, f"{output_path}/engineered", [TRAIN]), "engineered")
+    rows = turn_models.hold_out_validation(rows.withColumnRenamed("turn_binary", "label"))
     weights = balanced_weights(count_classes(rows))
-    model, history = train_on_tracks(rows, TURN_FEATURES, weights, ENGINEERED_SCHEDULE, DELIVERED_TRACKS)
+    model, history = turn_models.train_on_tracks(rows, TURN_FEATURES, weights, turn_models.ENGINEERED_SCHEDULE)
     write_csv(history, f"{output_path}/history")
     save_model(spark, model, f"{output_path}/model", Scaler.load(spark, f"{output_path}/engineered/scaler"))
 
 
-def _numbered(spark: SparkSession, output_path: str, *sides: str) -> DataFrame:
-    """Repeated records share a frame, so a track's rows are told apart by ``row_no``."""
-    rows = read_engineered(spark, f"{output_path}/engineered", DELIVERED_TRACKS, sides)
-    return along_tracks(rows, numbered_rows(), spec=DELIVERED_TRACKS)
-
-
 def _monitor(spark: SparkSession, output_path: str) -> None:
-    """Stream the test tracks past the reloaded model. The stream is new each time, as the model may be."""
-    model = load_sequence_model(spark, f"{output_path}/model")
-    rows = stored(_numbered(spark, output_path, TEST), "test-rows")
+    """Stream the saved test table past the reloaded model. The stream is new each time, as the model may be."""
     running = scratch_path(spark, "monitor")
+    paths = f"{output_path}/model", f"{output_path}/engineered/{TEST}", running
+    monitor_engineered_features(spark, *paths, interval=None).awaitTermination()
 
-    def start(inbox: str) -> StreamingQuery:
-        feed = watch_folder(spark, inbox, rows.schema)
-        return monitor_engineered_rows(model, feed, DELIVERED_TRACKS.key, "row_no", running, interval=None)
-
-    replay(rows, ["frame", *DELIVERED_TRACKS.key, "row_no"], start)
-
-    def publish(name: str) -> None:
+    def keep(name: str) -> None:
         write_parquet(read_batches(spark, f"{running}/{name}"), f"{output_path}/monitor/{name}")
 
-    run_together(spark, *[partial(publish, name) for name in ("scores", "report", "confusion_matrix")])
+    run_together(spark, *[partial(keep, name) for name in ("scores", "report", "confusion_matrix")])
 
 
 def _track_outcomes(spark: SparkSession, output_path: str) -> DataFrame:
     key = list(DELIVERED_TRACKS.key)
     ends_window = F.col("row_no") >= WINDOW_LENGTH - 1
-    tracks = _numbered(spark, output_path, TRAIN, TEST).groupBy(*key, "split").agg(
+    rows = along_tracks(read_engineered(spark, f"{output_path}/engineered"), numbered_rows(), spec=DELIVERED_TRACKS)
+    tracks = rows.groupBy(*key, "split").agg(
         F.count("*").alias("n_rows"),
         F.count_if(ends_window).alias("n_windows"),
         F.count_if(ends_window & (F.col("turn_binary") == 1)).alias("n_positive"),

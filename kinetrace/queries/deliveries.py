@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kinetrace.operators.profiling import label_crosstab
-from kinetrace.plans import ingest
-from kinetrace.plans.workflow import turn_workflow
+from kinetrace.plans import ingest, workflow
 from kinetrace.queries.sql_parts import FRAME, LABEL_COUNTS, TRACK, TURN_LABEL
 from kinetrace.queries.tables import table_path
 from kinetrace.schemas import FRAME_KEY, URBAN_MEASURES, header_name
@@ -12,6 +11,8 @@ from kinetrace.sources.deliveries import REQUIRED_HEADERS, load_delivery
 from kinetrace.sources.lines import read_lines
 from kinetrace.sources.storage import scratch_path
 from kinetrace.streaming import deliveries as watching
+from kinetrace.streaming import monitor
+from kinetrace.streaming.batches import read_batches
 
 
 def _lines_path(data_dir: str) -> str:
@@ -154,4 +155,17 @@ FROM verdicts LEFT JOIN loaded USING (file_name) GROUP BY ALL
 
 def turn_workflow_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered track's windows, turns and detected turns after import, training and monitoring."""
-    return turn_workflow(spark, _lines_path(data_dir), scratch_path(spark, "turn-workflow"))
+    return workflow.turn_workflow(spark, _lines_path(data_dir), scratch_path(spark, "turn-workflow"))
+
+
+def train_turn_models_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered record's scores by boosted trees and a sequence model, trained on four fifths of the tracks."""
+    return workflow.train_turn_models_from_files(spark, _lines_path(data_dir), scratch_path(spark, "turn-models"))
+
+
+def monitor_track_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered file's status, and how the stored turn detector did on its windows."""
+    output = scratch_path(spark, "monitored-delivery")
+    paths = table_path(data_dir, "turn_model_weights"), _lines_path(data_dir), output
+    monitor.monitor_track_files(spark, *paths, interval=None).awaitTermination()
+    return read_batches(spark, f"{output}/files")

@@ -1,7 +1,5 @@
 """Queries that derive and scale per-frame features."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kinetrace.operators import features
@@ -11,27 +9,22 @@ from kinetrace.operators.tracks import along_tracks
 from kinetrace.operators.turns import heading_change
 from kinetrace.plans import features as jobs
 from kinetrace.queries.frames import SANITIZE_NON_FINITE_SQL
-from kinetrace.queries.sql_parts import ALONG_TRACK, FINITE_FRAMES, FRAME, LABELLED_FRAMES, RECORDING_SPLIT, TRACK, each
+from kinetrace.queries.sql_parts import (
+    ALONG_TRACK,
+    FINITE_FRAMES,
+    FRAME,
+    LABELLED_FRAMES,
+    RECORDING_SPLIT,
+    TRACK,
+    each,
+    robustly_scaled,
+    scaled,
+)
 from kinetrace.queries.tables import urban_path, urban_tracks
 from kinetrace.schemas import FRAME_KEY, URBAN_MEASURES, URBAN_MOTION
 from kinetrace.sources.storage import scratch_path
 
 
-def _scaled(source: str, kept: str, columns: Sequence[str], centre: str, spread: str, fitted_on: str) -> str:
-    return f"""
-    WITH unscaled AS MATERIALIZED ({source}),
-    fit AS (
-        SELECT {each(f"{centre} AS #_centre, coalesce(nullif({spread}, 0), 1) AS #_spread", columns)}
-        FROM unscaled WHERE {fitted_on})
-    SELECT {kept}, {each("(# - (SELECT #_centre FROM fit)) / (SELECT #_spread FROM fit) AS #", columns)} FROM unscaled
-    """
-
-
-def _robustly_scaled(source: str, kept: str, columns: Sequence[str], fitted_on: str = "split = 'train'") -> str:
-    spread = "quantile_cont(#, 0.75) - quantile_cont(#, 0.25)"
-    return _scaled(source, kept, columns, "quantile_cont(#, 0.5)", spread, fitted_on)
-
-
 def kinematic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed, acceleration magnitude, heading change and its rate, turning radius and angular velocity."""
     rows = along_tracks(urban_tracks(spark, data_dir), heading_change(), features.kinematics())
@@ -107,7 +100,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _SPLIT_FRAMES = f"SELECT *, {RECORDING_SPLIT} FROM ({FINITE_FRAMES})"
-STANDARD_SCALE_SQL = _scaled(
+STANDARD_SCALE_SQL = scaled(
     _SPLIT_FRAMES, f"{FRAME}, split", URBAN_MOTION, "avg(#)", "stddev_pop(#)", "split = 'train'"
 )
 
@@ -120,7 +113,7 @@ def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.robust_scale(spark, urban_path(data_dir), scratch_path(spark, "robust-scale"))
 
 
-ROBUST_SCALE_SQL = _robustly_scaled(_SPLIT_FRAMES, f"{FRAME}, split", URBAN_MEASURES)
+ROBUST_SCALE_SQL = robustly_scaled(_SPLIT_FRAMES, f"{FRAME}, split", URBAN_MEASURES)
 
 
 def robust_scale_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +130,7 @@ def engineer_turn_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _CURVATURE_AND_ROLLING = f"JOIN ({PATH_CURVATURE_SQL}) USING ({FRAME}) JOIN ({ROLLING_FEATURES_SQL}) USING ({FRAME})"
-ENGINEER_TURN_FEATURES_SQL = _robustly_scaled(
+ENGINEER_TURN_FEATURES_SQL = robustly_scaled(
     f"""
     SELECT *, {RECORDING_SPLIT} FROM ({LABELLED_FRAMES}) {_CURVATURE_AND_ROLLING}
     JOIN (SELECT {FRAME}, turning_radius FROM ({KINEMATIC_FEATURES_SQL})) USING ({FRAME})
@@ -153,16 +146,12 @@ def engineer_features_unsmoothed(spark: SparkSession, data_dir: str) -> DataFram
     return jobs.engineer_features_unsmoothed(spark, urban_path(data_dir), scratch_path(spark, "turn-features"))
 
 
-_UNSMOOTHED = _robustly_scaled(
-    f"""
-    SELECT *, (abs(heading_change) > 10)::INT AS turn_binary
-    FROM (SELECT DISTINCT * FROM ({SANITIZE_NON_FINITE_SQL})) {_CURVATURE_AND_ROLLING}
-    JOIN ({KINEMATIC_FEATURES_SQL}) USING ({FRAME})
-    """,
-    f"{FRAME}, turn_binary",
-    features.UNSMOOTHED_FEATURES,
-    fitted_on="true",
-)
+UNSCALED_FEATURES_SQL = f"""
+SELECT *, (abs(heading_change) > 10)::INT AS turn_binary
+FROM (SELECT DISTINCT * FROM ({SANITIZE_NON_FINITE_SQL})) {_CURVATURE_AND_ROLLING}
+JOIN ({KINEMATIC_FEATURES_SQL}) USING ({FRAME})
+"""
+_UNSMOOTHED = robustly_scaled(UNSCALED_FEATURES_SQL, f"{FRAME}, turn_binary", features.UNSMOOTHED_FEATURES, "true")
 ENGINEER_FEATURES_UNSMOOTHED_SQL = f"""
 SELECT * REPLACE ({each("coalesce(#, 0) AS #", features.UNSMOOTHED_FEATURES)}) FROM ({_UNSMOOTHED})
 """
@@ -170,8 +159,8 @@ SELECT * REPLACE ({each("coalesce(#, 0) AS #", features.UNSMOOTHED_FEATURES)}) F
 
 def engineered_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ten-row window of the 21 scaled features in single precision, labelled by its last row."""
-    scaled, _ = jobs.scaled_unsmoothed_features(urban_tracks(spark, data_dir))
-    windows = along_tracks(single_precision(scaled), sliding_windows(features.UNSMOOTHED_FEATURES, as_is=True))
+    rows, _ = jobs.scaled_unsmoothed_features(urban_tracks(spark, data_dir))
+    windows = along_tracks(single_precision(rows), sliding_windows(features.UNSMOOTHED_FEATURES, as_is=True))
     windows = windows.withColumnsRenamed({"frame": "end_frame", "turn_binary": "label"})
     return windows.select(*WINDOW_KEY, "features", "label")
 

@@ -1,36 +1,35 @@
-"""Queries that play the logged live feed through a streaming job and return its final table."""
+"""Queries that read the logged live feed as a stream and return the streaming job's final table."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kinetrace.queries.sql_parts import ALONG_TRACK, FRAME, TRACK, TURN_LABEL, finite
-from kinetrace.queries.tables import table_path
-from kinetrace.schemas import ARRIVAL_ORDER, LIVE_SCHEMA
+from kinetrace.operators.features import UNSMOOTHED_FEATURES
+from kinetrace.plans.features import scaled_unsmoothed_features
+from kinetrace.queries.features import UNSCALED_FEATURES_SQL
+from kinetrace.queries.sql_parts import ALONG_TRACK, FRAME, TRACK, TURN_LABEL, each, finite, robustly_scaled
+from kinetrace.queries.tables import table_path, urban_tracks
 from kinetrace.sources.storage import scratch_path
-from kinetrace.sources.tables import read_table
 from kinetrace.streaming import history, latest, monitor, turns
 from kinetrace.streaming.batches import read_batches
-from kinetrace.streaming.feeds import replay
 
 
-def _play(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *model_path: str) -> str:
-    """Run a streaming job over the whole log in arrival order, and return its output folder."""
+def _play(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *fitted_path: str) -> str:
+    """Run a streaming job until it has caught up with the log, and return its output folder."""
     output = scratch_path(spark, "live")
-    log = read_table(spark, table_path(data_dir, "live_frames"), LIVE_SCHEMA)
-    replay(log, ARRIVAL_ORDER, lambda inbox: job(spark, *model_path, inbox, output, interval=None))
+    job(spark, *fitted_path, table_path(data_dir, "live_frames"), output, interval=None).awaitTermination()
     return output
 
 
 _KEYED = "SELECT * FROM live_frames WHERE recording_id IS NOT NULL AND track_id IS NOT NULL AND frame IS NOT NULL"
+_ADMITTED = f"""
+SELECT * FROM ({_KEYED}) QUALIFY coalesce(frame > max(frame) OVER (
+    PARTITION BY {TRACK} ORDER BY received_at, message_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
+"""
 _ACCEPTED = f"""
 SELECT *, coalesce(heading - lag(heading) OVER w, 0) AS heading_change
-FROM (
-    SELECT {FRAME}, message_id, {finite(["heading", "x_velocity", "y_velocity"])} FROM ({_KEYED})
-    QUALIFY coalesce(frame > max(frame) OVER (
-        PARTITION BY {TRACK} ORDER BY received_at, message_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true))
-{ALONG_TRACK}
+FROM (SELECT {FRAME}, message_id, {finite(["heading", "x_velocity", "y_velocity"])} FROM ({_ADMITTED})) {ALONG_TRACK}
 """
 
 
@@ -56,6 +55,24 @@ def stream_turn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_TURN_LABELS_SQL = f"SELECT {FRAME}, message_id, heading_change, {TURN_LABEL} FROM ({_ACCEPTED})"
 
 
+def stream_turn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turn flag and 21 features of every frame that arrived in order, scaled with the archive's statistics."""
+    scaler_path = scratch_path(spark, "scaler")
+    scaled_unsmoothed_features(urban_tracks(spark, data_dir))[1].save(spark, scaler_path)
+    return turns.read_live_features(spark, _play(spark, data_dir, turns.stream_turn_features, scaler_path))
+
+
+_ARCHIVED_AND_LIVE = f"""
+SELECT *, true AS archived FROM ({UNSCALED_FEATURES_SQL}) UNION ALL BY NAME
+SELECT *, false AS archived FROM (WITH urban_tracks AS MATERIALIZED ({_ADMITTED}) {UNSCALED_FEATURES_SQL})
+"""
+STREAM_TURN_FEATURES_SQL = f"""
+SELECT {FRAME}, turn_binary, {each("coalesce(#, 0) AS #", UNSMOOTHED_FEATURES)}
+FROM ({robustly_scaled(_ARCHIVED_AND_LIVE, f"{FRAME}, turn_binary, archived", UNSMOOTHED_FEATURES, "archived")})
+WHERE NOT archived
+"""
+
+
 def stream_turn_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ten-row window of the frames that arrived in order, labelled by its last row."""
     return read_batches(spark, f"{_play(spark, data_dir, turns.stream_turn_windows)}/windows")

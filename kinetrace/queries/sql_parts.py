@@ -1,6 +1,6 @@
 """Pieces of DuckDB SQL that the statements of several queries share."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from kinetrace.schemas import URBAN_MEASURES
 
@@ -34,6 +34,23 @@ def with_every_column(values: str, columns: Iterable[str]) -> str:
     return f"({values}) UNION ALL BY NAME SELECT unnest({list(columns)}) AS column_name"
 
 
+def scaled(source: str, kept: str, columns: Sequence[str], centre: str, spread: str, fitted_on: str) -> str:
+    """The columns less their centre and over their spread, both taken from the rows that meet ``fitted_on``."""
+    return f"""
+    WITH unscaled AS MATERIALIZED ({source}),
+    fit AS (
+        SELECT {each(f"{centre} AS #_centre, coalesce(nullif({spread}, 0), 1) AS #_spread", columns)}
+        FROM unscaled WHERE {fitted_on})
+    SELECT {kept}, {each("(# - (SELECT #_centre FROM fit)) / (SELECT #_spread FROM fit) AS #", columns)} FROM unscaled
+    """
+
+
+def robustly_scaled(source: str, kept: str, columns: Sequence[str], fitted_on: str = "split = 'train'") -> str:
+    """The columns scaled by median and quartile range."""
+    spread = "quantile_cont(#, 0.75) - quantile_cont(#, 0.25)"
+    return scaled(source, kept, columns, "quantile_cont(#, 0.5)", spread, fitted_on)
+
+
 LABEL_COUNTS = each("count(*) FILTER (turn_label = '#') AS #", ("left_turn", "right_turn", "straight"))
 DISTINCT_FRAMES = f"SELECT DISTINCT ON ({FRAME}) * FROM urban_tracks"
 FINITE_FRAMES = f"SELECT * REPLACE ({finite(URBAN_MEASURES)}) FROM ({DISTINCT_FRAMES})"

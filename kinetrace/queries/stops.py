@@ -114,7 +114,7 @@ STOP_BLOCKS_SQL = _blocks(_LABELLED, TRACK)
 
 def stop_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop classifier's input: standardised, weighted blocks, split by time."""
-    rows, _ = training.stop_training_set(*_tables(spark, data_dir))
+    rows, _ = training.stop_training_set(training.labelled_motion(*_tables(spark, data_dir)))
     return rows
 
 
@@ -177,3 +177,8 @@ def stop_classifier_by_recording(spark: SparkSession, data_dir: str) -> DataFram
 def stop_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single-frame classifier's loss and accuracy after each epoch."""
     return jobs.stop_training_history(spark, *_paths(data_dir))
+
+
+def stop_workflow_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test scores of all three stop classifiers, trained from recordings that were labelled and saved once."""
+    return jobs.stop_workflow(spark, *_paths(data_dir), scratch_path(spark, "stop-workflow"))

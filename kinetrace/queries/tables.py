@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinetrace.schemas import HIGHWAY_SCHEMA, URBAN_SCHEMA
 from kinetrace.sources.tables import read_highway_tracks, read_stop_annotations, read_urban_tracks
 
 
@@ -17,12 +18,12 @@ def urban_path(data_dir: str) -> str:
 
 def urban_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The urban frames."""
-    return read_urban_tracks(spark, urban_path(data_dir))
+    return read_urban_tracks(spark, urban_path(data_dir), URBAN_SCHEMA.names)
 
 
 def highway_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highway frames."""
-    return read_highway_tracks(spark, table_path(data_dir, "highway_tracks"))
+    return read_highway_tracks(spark, table_path(data_dir, "highway_tracks"), HIGHWAY_SCHEMA.names)
 
 
 def stop_annotations(spark: SparkSession, data_dir: str) -> DataFrame:

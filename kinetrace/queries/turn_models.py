@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinetrace.plans import scoring
+from kinetrace.plans import scoring, workflow
 from kinetrace.plans import turn_models as jobs
 from kinetrace.queries.tables import table_path, urban_path
 from kinetrace.sources.storage import scratch_path
@@ -18,6 +18,11 @@ def train_turn_models_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_turn_models_ordered(spark, urban_path(data_dir), scratch_path(spark, "turn-models"))
 
 
+def turn_workflow_from_saved_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' test scores for turns of over five degrees, with labels and features handed on as saved tables."""
+    return workflow.saved_table_workflow(spark, urban_path(data_dir), scratch_path(spark, "turn-workflow"), threshold=5)
+
+
 def turn_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test scores of boosted trees with and without the inputs from which the label is made."""
     return jobs.turn_leakage_check(spark, urban_path(data_dir), scratch_path(spark, "leakage"))

@@ -4,22 +4,41 @@ Files arrive with reordered, absent and unknown columns, and some are damaged. A
 whole or not at all. All work is done line by line, so a large file is shared by many tasks.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField
+from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType
 
 from kinetrace.functions import text
 from kinetrace.operators.skew import attach
-from kinetrace.schemas import URBAN_MEASURES, URBAN_SCHEMA, header_name
+from kinetrace.schemas import URBAN_SCHEMA, header_name
 from kinetrace.sources.storage import stored
 
-OK, EMPTY, BAD_HEADER, BAD_RECORD = "ok", "empty", "bad_header", "bad_record"
+OK, EMPTY, BAD_HEADER, BAD_RECORD, MISSING_FEATURE = "ok", "empty", "bad_header", "bad_record", "missing_feature"
 
-REQUIRED_HEADERS = ("recordingId", "trackId", "frame", "trackLifetime", "heading")
+
+@dataclass(frozen=True)
+class FileRules:
+    """The columns to read from CSV files, and what makes a file sound.
+
+    A header must name the ``required`` columns, and a file that is sound otherwise must also have the ``features``.
+    ``strict`` files spell names in camel case and numbers plainly, and leave no whole number out. Others
+    may also use the schema's own names, and any value that is blank or that Spark can parse.
+    """
+
+    schema: StructType
+    required: Sequence[str]
+    features: Sequence[str] = ()
+    strict: bool = False
+
+
+RECORDINGS = FileRules(URBAN_SCHEMA, ("recording_id", "track_id", "frame", "track_lifetime", "heading"), strict=True)
+
+REQUIRED_HEADERS = tuple(map(header_name, RECORDINGS.required))
 
 
 @dataclass(frozen=True)
@@ -39,23 +58,22 @@ class Delivery:
         return self.verdicts.where(F.col("status") != OK)
 
 
-def load_delivery(lines: DataFrame) -> Delivery:
-    """Judge every file in a table of lines, and read the sound ones under the urban schema."""
-    layouts = _layouts(lines)
-    verdicts = stored(_judge(lines, layouts), "verdicts")
+def load_delivery(lines: DataFrame, rules: FileRules = RECORDINGS, *, tagged: bool = True) -> Delivery:
+    """Judge every file in a table of lines, and read the sound ones by column name.
+
+    Unless ``tagged``, the records have only the columns of the schema.
+    """
+    layouts = _layouts(lines, rules)
+    verdicts = stored(_judge(lines, layouts, rules), "verdicts")
     sound = _records(lines, verdicts.where(F.col("status") == OK))
-    records = sound.select(
-        "file_name",
-        "line_no",
-        F.substring_index("file_name", ".", 1).alias("file_id"),
-        *[_value(field).alias(field.name) for field in URBAN_SCHEMA],
-    )
-    return Delivery(verdicts.select("file_name", "status", "n_records", "first_bad_line"), records)
+    tags = ["file_name", "line_no", F.substring_index("file_name", ".", 1).alias("file_id")] if tagged else []
+    values = [_value(field, _text(number)).alias(field.name) for number, field in enumerate(rules.schema)]
+    return Delivery(verdicts.select("file_name", "status", "n_records", "first_bad_line"), sound.select(*tags, *values))
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Each file's columns, with the narrowest type that holds their values and how many are missing."""
-    layouts = _layouts(lines)
+    layouts = _layouts(lines, RECORDINGS)
     absent = F.array_repeat(F.lit(""), F.col("n_fields") - F.size("fields"))
     own_fields = F.slice(F.concat("fields", absent), 1, F.col("n_fields"))
     values = _records(lines, layouts).select("file_name", F.posexplode(own_fields).alias("place", "field"))
@@ -73,49 +91,63 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file: its ``header``, the first non-empty line, and the ``places`` of the urban columns in it."""
+def _layouts(lines: DataFrame, rules: FileRules) -> DataFrame:
+    """Per file: its ``header``, the first non-empty line, and the ``places`` of the schema's columns in it."""
+
+    def place(name: str) -> Column:
+        spellings = [header_name(name), header_name(name) if rules.strict else name]
+        return F.greatest(*(F.array_position("header", spelling) for spelling in spellings)).cast("int") - 1
+
     filled_line_no = F.when(F.col("line_text") != "", F.col("line_no"))
     firsts = lines.groupBy("file_name").agg(
         F.min(filled_line_no).alias("header_line"), F.min_by("line_text", filled_line_no).alias("header")
     )
-    places = F.array([F.array_position("header", header_name(name)).cast("int") - 1 for name in URBAN_SCHEMA.names])
+    places = F.array(list(map(place, rules.schema.names)))
     headers = firsts.withColumn("header", text.csv_fields(F.col("header")))
     return stored(headers.withColumns({"n_fields": F.size("header"), "places": places}), "layouts")
 
 
 def _records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The lines after each header, split into ``fields``, with the text of every urban column under its name."""
+    """The lines after each header, split into ``fields``."""
     lookup = layouts.select("file_name", "header_line", "n_fields", "places")
     records = attach(lines.where(F.col("line_text") != ""), lookup, ["file_name"])
     records = records.where(F.col("line_no") > F.col("header_line"))
-    texts = {name: F.get("fields", F.col("places")[number]) for number, name in enumerate(URBAN_SCHEMA.names)}
-    return records.withColumn("fields", text.csv_fields(F.col("line_text"))).withColumns(texts)
+    return records.withColumn("fields", text.csv_fields(F.col("line_text")))
+
+
+def _text(column_no: int) -> Column:
+    return F.get("fields", F.col("places")[column_no])
 
 
-def _value(field: StructField) -> Column:
-    parse = text.parse_measure if field.name in URBAN_MEASURES else text.parse_whole_number
-    return parse(F.col(field.name)).try_cast(field.dataType)
+def _value(field: StructField, written: Column) -> Column:
+    if isinstance(field.dataType, IntegralType):
+        return text.parse_whole_number(written).try_cast(field.dataType)
+    if field.dataType == StringType():
+        return written
+    return F.when(~text.is_blank(written), written.try_cast(field.dataType))
 
 
-def _is_valid(field: StructField) -> Column:
-    if field.name in URBAN_MEASURES:
-        return text.is_measure(F.col(field.name))
-    return text.is_whole_number(F.col(field.name), bits=64 if field.dataType == LongType() else 32)
+def _is_valid(field: StructField, written: Column, strict: bool) -> Column:
+    if isinstance(field.dataType, IntegralType):
+        is_whole = text.is_whole_number(written, bits=64 if field.dataType == LongType() else 32)
+        return is_whole if strict else is_whole | text.is_blank(written)
+    return text.is_measure(written) if strict else text.is_blank(written) | written.try_cast(field.dataType).isNotNull()
 
 
-def _judge(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    header_checks = [F.array_contains("header", name) for name in REQUIRED_HEADERS]
-    has_sound_header = reduce(and_, header_checks, F.size(F.array_distinct("header")) == F.col("n_fields"))
+def _judge(lines: DataFrame, layouts: DataFrame, rules: FileRules) -> DataFrame:
+    def has(names: Sequence[str]) -> Column:
+        return reduce(and_, [F.col("places")[rules.schema.names.index(name)] >= 0 for name in names], F.lit(True))
 
-    is_sound = reduce(and_, map(_is_valid, URBAN_SCHEMA), F.size("fields") <= F.col("n_fields"))
+    checks = [_is_valid(field, _text(number), rules.strict) for number, field in enumerate(rules.schema)]
+    is_sound = reduce(and_, checks, F.size("fields") <= F.col("n_fields"))
     findings = _records(lines, layouts).groupBy("file_name").agg(
         F.count("*").alias("n_records"), F.min(F.when(~is_sound, F.col("line_no"))).alias("first_bad_line")
     )
     status = (
         F.when(F.col("header_line").isNull(), EMPTY)
-        .when(~has_sound_header, BAD_HEADER)
+        .when(~has(rules.required) | (F.size(F.array_distinct("header")) < F.col("n_fields")), BAD_HEADER)
         .when(F.col("first_bad_line").isNotNull(), BAD_RECORD)
+        .when(~has(rules.features), MISSING_FEATURE)
         .otherwise(OK)
     )
     verdicts = layouts.join(findings, "file_name", "left").withColumn("status", status).na.fill({"n_records": 0})

@@ -1,19 +1,18 @@
 """Text files as a table of numbered lines: ``file_name``, ``line_no`` from 1, and ``line_text``."""
 
-from collections import Counter
-from collections.abc import Sequence
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinetrace.operators.skew import attach
 from kinetrace.schemas import LINE_SCHEMA
-from kinetrace.sources.storage import stored
-from kinetrace.sources.tables import Paths, small_table
+from kinetrace.sources.storage import copy_once, scratch_path, stored
+from kinetrace.sources.tables import Paths
 
 TRACK_FILES = "*tracks.csv"
 
+# Spark's readers pass over names that begin with _ or a dot, so such files are read from copies with this prefix.
+_SHOWN = "shown-copy-of-"
+
 _GLOB_TO_LIKE = str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_"})
 
 
@@ -21,11 +20,19 @@ def read_lines(spark: SparkSession, paths: Paths, pattern: str = TRACK_FILES) ->
     """The lines of the files whose name matches ``pattern``, in which ``*`` and ``?`` are wildcards.
 
     ``paths`` is a folder, a list of files, or a ``.parquet`` table that already holds a folder's lines.
+    A name identifies a file, so none may come twice.
     """
     if isinstance(paths, str) and paths.endswith(".parquet"):
         return matching_files(spark.read.schema(LINE_SCHEMA).parquet(paths), pattern)
-    text = spark.read.text([paths] if isinstance(paths, str) else list(paths), pathGlobFilter=pattern)
-    return number_lines(with_origin(text), file_names(text.inputFiles()))
+    paths, copies = [paths] if isinstance(paths, str) else list(paths), scratch_path(spark, "hidden-files")
+    if [path for path in paths if show_hidden_files(spark, path, pattern, copies)]:
+        paths.append(copies)
+    text = spark.read.text(paths, pathGlobFilter=with_shown_copies(pattern))
+    listed = _input_files(text).select(plain_name(F.col("value")))
+    repeated = listed.groupBy("file_name").count().where(F.col("count") > 1).first()
+    if repeated:
+        raise ValueError(f"several files share the name {repeated.file_name}")
+    return number_lines(with_origin(text), listed)
 
 
 def matching_files(lines: DataFrame, pattern: str) -> DataFrame:
@@ -33,23 +40,43 @@ def matching_files(lines: DataFrame, pattern: str) -> DataFrame:
     return lines.where(F.col("file_name").like(pattern.translate(_GLOB_TO_LIKE)))
 
 
-def file_names(urls: Sequence[str]) -> list[str]:
-    """The plain names of listed files. A name identifies a file, so none may come twice."""
-    names = [unquote(url.rsplit("/", 1)[-1]) for url in urls]
-    repeated = [name for name, count in Counter(names).items() if count > 1]
-    if repeated:
-        raise ValueError(f"several files share the name {repeated[0]}")
-    return names
+def show_hidden_files(spark: SparkSession, path: str, pattern: str, copies: str) -> bool:
+    """Copy the matching files that Spark would not see at ``path`` to ``copies``. Returns whether there are any."""
+    if path.rstrip("/").rpartition("/")[2].startswith(("_", ".")) and copy_once(spark, path, copies, _SHOWN):
+        return True
+    hidden = {"*": f"[._]{pattern}", "?": f"[._]{pattern[1:]}", "_": pattern, ".": pattern}.get(pattern[:1])
+    return hidden is not None and copy_once(spark, f"{path}/{hidden}", copies, _SHOWN)
+
+
+def with_shown_copies(pattern: str) -> str:
+    """A pattern that also matches the copies of hidden files."""
+    return f"{{,{_SHOWN}}}{pattern}"
 
 
-def with_origin(text: DataFrame) -> DataFrame:
+def plain_path(url: Column) -> Column:
+    """A file's URL without scheme, host and escapes."""
+    return F.url_decode(F.replace(F.regexp_replace(url, r"^\w+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+
+
+def plain_name(url: Column) -> Column:
+    """The name under which a file was delivered."""
+    return F.regexp_extract(plain_path(url), f"/(?:{_SHOWN}(?=[._]))?([^/]*)$", 1).alias("file_name")
+
+
+def with_origin(text: DataFrame, name_of=plain_name) -> DataFrame:
     """Tag the rows of a batch or streaming text scan with their file and its split."""
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    split = F.col("_metadata.file_block_start")
+    name, split = name_of(F.col("_metadata.file_path")), F.col("_metadata.file_block_start")
     return text.select(name.alias("file_name"), split.alias("split_start"), F.col("value").alias("line_text"))
 
 
-def number_lines(scanned: DataFrame, listed: Sequence[str] = ()) -> DataFrame:
+def _input_files(scan: DataFrame) -> DataFrame:
+    """The URLs of a scan's files, empty ones included, from the listing that the JVM already holds."""
+    spark = scan.sparkSession
+    urls = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    return DataFrame(spark._jsparkSession.createDataset(urls, spark._jvm.org.apache.spark.sql.Encoders.STRING()), spark)
+
+
+def number_lines(scanned: DataFrame, listed: DataFrame) -> DataFrame:
     """Number freshly scanned lines within their files, without sorting them or reading a file whole.
 
     A split's lines are scanned in order, so each needs only the line count of the splits before it.
@@ -63,5 +90,5 @@ def number_lines(scanned: DataFrame, listed: Sequence[str] = ()) -> DataFrame:
 
     line_no = (F.col("scan_no") + F.col("shift")).alias("line_no")
     numbered = attach(lines, shifts, split_key).select("file_name", line_no, "line_text")
-    stand_ins = small_table(scanned.sparkSession, [(name, 1, "") for name in listed], LINE_SCHEMA)
+    stand_ins = listed.select("file_name", F.lit(1).alias("line_no"), F.lit("").alias("line_text"))
     return numbered.unionByName(stand_ins.join(shifts, "file_name", "left_anti"))

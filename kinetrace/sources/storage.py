@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
 
@@ -30,11 +30,11 @@ def is_complete(spark: SparkSession, table_path: str) -> bool:
     return exists(spark, f"{table_path}/_SUCCESS")
 
 
-def empty_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the matching files that have no bytes."""
-    file_system, location = _locate(spark, pattern)
-    entries = file_system.globStatus(location) or ()
-    return [entry.getPath().getName() for entry in entries if entry.getLen() == 0 and entry.isFile()]
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -43,11 +43,38 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within one file system."""
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")
+def copy_once(spark: SparkSession, pattern: str, folder: str, prefix: str) -> bool:
+    """Copy the matching files that ``folder`` lacks into it, under prefixed names. Returns whether any matched.
+
+    A copy gets its name only when it is whole.
+    """
+    source, location = _locate(spark, pattern)
+    files = [entry.getPath() for entry in source.globStatus(location) or () if entry.isFile()]
+    for file in files:
+        target, copy = _locate(spark, f"{folder}/{prefix}{file.getName()}")
+        if not target.exists(copy):
+            unfinished = _locate(spark, f"{folder}/.{uuid.uuid4().hex}")[1]
+            spark._jvm.org.apache.hadoop.fs.FileUtil.copy(source, file, target, unfinished, False, source.getConf())
+            if not target.rename(unfinished, copy):
+                raise OSError(f"could not copy {file.toString()} to {folder}")
+    return bool(files)
+
+
+def publish(rows: DataFrame, table_path: str) -> None:
+    """Replace a table of a few rows by renaming one file, so that a reader never finds it missing or half written."""
+    spark, pending = rows.sparkSession, f"{table_path}-pending"
+    rows.coalesce(1).write.parquet(pending, mode="overwrite")
+    make_folder(spark, table_path)
+    file_system, target = _locate(spark, f"{table_path}/current.parquet")
+    written = file_system.globStatus(_locate(spark, f"{pending}/*.parquet")[1])[0].getPath()
+    # A local checksum file could not change in the same instant as its table.
+    plain = file_system.getRawFileSystem() if file_system.getScheme() == "file" else file_system
+    if not plain.rename(written, target):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        files = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        files.rename(written, target, overwrite)
 
 
 @cache

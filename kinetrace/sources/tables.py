@@ -1,13 +1,14 @@
 """Parquet and CSV tables.
 
 Readers take a Parquet table, or CSV files with a header: one file, a folder, a wildcard
-pattern or a list of these. Headers may spell columns as the schemas do or in camel case.
+pattern or a list of these. Columns may be spelled as in the schemas or in camel case.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,8 +16,10 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 
 from kinetrace.schemas import (
     ANNOTATION_SCHEMA,
+    ARRIVAL_ORDER,
     BINARY_SCORE_SCHEMA,
     CLASS_SCORE_SCHEMA,
+    FRAME_KEY,
     HIGHWAY_SCHEMA,
     URBAN_SCHEMA,
     header_name,
@@ -28,7 +31,7 @@ Paths = str | Sequence[str]
 
 # Header names that are not simply the camel-case form of their column.
 _OTHER_HEADERS = {"track_id": "id", "track_ids": "trackId"}
-_REQUIRED_COLUMNS = ("track_id", "track_ids", "frame", "message_id", "received_at", "sample_id", "model_name")
+_KEY_COLUMNS = (*FRAME_KEY, *ARRIVAL_ORDER, "track_ids", "sample_id", "model_name")
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -42,22 +45,25 @@ def union_recordings(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
-def read_table(spark: SparkSession, paths: Paths, schema: StructType, *, lenient: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, paths: Paths, schema: StructType, needed: Collection[str] = (), *, lenient: bool = False
+) -> DataFrame:
     """The columns of ``schema`` from Parquet or CSV input.
 
-    CSV files under one path must share a header, or the read fails; give other layouts
-    as further paths. Files without a recording column take the first number in their name.
+    Input that lacks a key or a ``needed`` column is refused; any other absent column is null.
+    CSV files under one path must share a header, or the read fails; give other layouts as
+    further paths. CSV files without a recording column take the first number in their name.
     A value that cannot be parsed also fails the read, or becomes null if ``lenient``.
     """
 
-    def parse(text: Column, field: StructField) -> Column:
-        return text.try_cast(field.dataType) if lenient else text.cast(field.dataType)
-
     def read(path: str) -> DataFrame:
-        if not _is_csv(spark, path):
-            return spark.read.schema(schema).parquet(path)
-        text = _read_csv_text(spark, path)
-        return text.select([parse(_text_of(field, text.columns), field).alias(field.name) for field in schema])
+        is_csv = _is_csv(spark, path)
+        found = _read_csv_text(spark, path) if is_csv else _read_parquet(spark, path, schema)
+        if found.schema == schema:
+            return found
+        values = [_values_of(field, found.columns, is_csv, field.name in needed) for field in schema]
+        typed = [(value.try_cast if lenient else value.cast)(field.dataType) for field, value in zip(schema, values)]
+        return found.select(typed).toDF(*schema.names)
 
     return union_recordings(map(read, [paths] if isinstance(paths, str) else paths))
 
@@ -71,48 +77,58 @@ def _is_csv(spark: SparkSession, path: str) -> bool:
     return path.endswith(".csv") or exists(spark, f"{path}/*.csv") or exists(spark, f"{path}/recording=*/*.csv")
 
 
+def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table under its own columns. A folder without any file has those of ``schema``."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(schema).parquet(path)
+
+
 def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, enforceSchema=False, pathGlobFilter="*.csv", **_CSV_DIALECT)
 
 
-def _text_of(field: StructField, header: Sequence[str]) -> Column:
-    """A column's text under whichever spelling the header uses. Integers may have been written as ``3.0``."""
+def _values_of(field: StructField, header: Sequence[str], is_csv: bool, is_needed: bool) -> Column:
+    """A column under whichever spelling the input uses. In CSV, integers may have been written as ``3.0``."""
     spellings = (field.name, header_name(field.name), _OTHER_HEADERS.get(field.name))
     name = next((spelling for spelling in spellings if spelling in header), None)
     if name is not None:
-        is_integer = isinstance(field.dataType, IntegralType)
+        is_integer = is_csv and isinstance(field.dataType, IntegralType)
         return F.nullif(F.regexp_replace(name, r"\.\d*$", ""), F.lit("NaN")) if is_integer else F.col(name)
-    if field.name == "recording_id":
+    if is_csv and field.name == "recording_id" and not is_needed:
         # File names are URL-encoded, and the digits of an escape are no number.
         return F.regexp_extract("_metadata.file_name", r"(?:%..|\D)*+(\d+)", 1).cast(field.dataType)
-    if field.name in _REQUIRED_COLUMNS:
-        raise ValueError(f"the header {','.join(header)} has no column for {field.name}")
+    if is_needed or field.name in _KEY_COLUMNS:
+        raise ValueError(f"the input with the columns {','.join(header)} has no column for {field.name}")
     return F.lit(None)
 
 
-def read_urban_tracks(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_urban_tracks(spark: SparkSession, paths: Paths, needed: Collection[str] = ()) -> DataFrame:
     """Road users at a junction, one row per track and frame."""
-    return read_table(spark, paths, URBAN_SCHEMA)
+    return read_table(spark, paths, URBAN_SCHEMA, needed)
 
 
-def read_highway_tracks(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_highway_tracks(spark: SparkSession, paths: Paths, needed: Collection[str] = ()) -> DataFrame:
     """Vehicles on a motorway. One frame of a vehicle may have several rows that differ."""
-    return read_table(spark, paths, HIGHWAY_SCHEMA)
+    return read_table(spark, paths, HIGHWAY_SCHEMA, needed)
 
 
 def read_stop_annotations(spark: SparkSession, paths: Paths) -> DataFrame:
     """Hand-marked frame spans in which the listed tracks wait for a pedestrian. A mistyped bound is null."""
-    return read_table(spark, paths, ANNOTATION_SCHEMA, lenient=True)
+    return read_table(spark, paths, ANNOTATION_SCHEMA, ("initial_frame", "ending_frame"), lenient=True)
 
 
 def read_binary_scores(spark: SparkSession, paths: Paths) -> DataFrame:
     """A log of each model's probability of class 1 for each sample."""
-    return read_table(spark, paths, BINARY_SCORE_SCHEMA)
+    return read_table(spark, paths, BINARY_SCORE_SCHEMA, BINARY_SCORE_SCHEMA.names)
 
 
 def read_class_scores(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet log of each model's class probabilities for each sample."""
-    return spark.read.schema(CLASS_SCORE_SCHEMA).parquet(path)
+    return read_table(spark, path, CLASS_SCORE_SCHEMA, CLASS_SCORE_SCHEMA.names)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

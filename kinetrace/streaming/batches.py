@@ -6,16 +6,25 @@ gives the same result however often it is repeated, and wherever an earlier atte
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from kinetrace.sources.storage import cached, exists, is_complete, make_folder, scratch_scope
+from kinetrace.sources.storage import exists, is_complete, make_folder, scratch_scope
 from kinetrace.sources.tables import write_parquet
 
 POLL_SECONDS = 5.0
 
+# So many batches of a table are merged into one folder once they are all done.
+BUNDLE_BATCHES = 100
+
+# A partition holds up to 1,024 consecutive tracks of up to eight consecutive recordings. Ids rise with
+# time, so a batch touches only the newest partitions even of a huge recording.
+TRACK_PARTITION = "tracks"
+PARTITION_BITS = {"recording_id": 3, "track_id": 10}
+MAX_LISTED_PARTITIONS = 1_000
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -25,32 +34,48 @@ def start_batches(stream: DataFrame, handle: BatchHandler, output_path: str, int
     The stream polls every ``interval`` seconds. With None it works off what has arrived and stops.
     """
 
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession), cached(batch):
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
             handle(batch, batch_id)
 
-    writer = stream.writeStream.foreachBatch(handle_cached).option("checkpointLocation", f"{output_path}/checkpoint")
+    writer = stream.writeStream.foreachBatch(handle_in_scope).option("checkpointLocation", f"{output_path}/checkpoint")
     trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval} seconds"}
     return writer.trigger(**trigger).start()
 
 
 def append_batch(rows: DataFrame, table_path: str, batch_id: int) -> DataFrame:
     """Add one batch's rows to a table, in a subfolder of their own, and return them as stored."""
-    return write_parquet(rows, f"{table_path}/batch={batch_id}")
+    bundle, place = divmod(batch_id, BUNDLE_BATCHES)
+    if bundle and not place:
+        _merge_bundle(rows.sparkSession, rows.schema, table_path, bundle - 1, batch_id)
+    return write_parquet(rows, f"{table_path}/bundle={bundle}/batch={batch_id}")
+
+
+def _merge_bundle(spark: SparkSession, schema: StructType, table_path: str, bundle: int, batch_id: int) -> None:
+    folder = f"{table_path}/bundle={bundle}"
+    staged = _staged(read_partitioned(spark, folder, schema).drop("batch"), table_path, batch_id)
+    if staged is not None:
+        writer = staged.hint("rebalance").withColumn("batch", F.lit(batch_id - 1)).write.partitionBy("batch")
+        writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
 
 
 def read_batches(spark: SparkSession, table_path: str) -> DataFrame:
     """All rows that ``append_batch`` has added to a table."""
-    return spark.read.parquet(table_path).drop("batch")
+    return spark.read.parquet(table_path).drop("bundle", "batch")
 
 
 def add_to_totals(counts: DataFrame, key: Sequence[str], totals_path: str, batch_id: int) -> DataFrame:
-    """The sums per key of a batch's counts and all earlier ones. Only the previous totals are read."""
+    """The sums per key of a batch's counts and all earlier ones. Two folders take turns at holding them."""
     if batch_id > 0:
-        previous = counts.sparkSession.read.schema(counts.schema).parquet(f"{totals_path}/batch={batch_id - 1}")
+        previous = counts.sparkSession.read.schema(counts.schema).parquet(f"{totals_path}/{(batch_id - 1) % 2}")
         counts = counts.unionByName(previous)
     sums = [F.sum(name).alias(name) for name in counts.columns if name not in key]
-    return append_batch(counts.groupBy(*key).agg(*sums), totals_path, batch_id)
+    return write_parquet(counts.groupBy(*key).agg(*sums), f"{totals_path}/{batch_id % 2}")
+
+
+def track_partition() -> Column:
+    """The partition of a table of tracks in which a row belongs."""
+    return F.concat_ws("_", *(F.shiftright(*field) for field in PARTITION_BITS.items())).alias(TRACK_PARTITION)
 
 
 def read_partitioned(spark: SparkSession, table_path: str, schema: StructType | str) -> DataFrame:
@@ -59,18 +84,41 @@ def read_partitioned(spark: SparkSession, table_path: str, schema: StructType |
     return spark.read.schema(schema).parquet(table_path)
 
 
-def replace_partitions(rows: DataFrame, partition: str, table_path: str, batch_id: int) -> None:
-    """Make ``rows``, which may be computed from the table itself, the new content of the partitions they fall in.
+def read_touched(table_path: str, schema: StructType, rows: DataFrame) -> DataFrame:
+    """The partitions of a table of tracks in which ``rows`` belong. If they are few, no other folder is opened."""
+    spark, touched = rows.sparkSession, rows.select(track_partition()).distinct()
+    if exists(spark, table_path):
+        listed = [f"{TRACK_PARTITION}={name}/" for (name,) in touched.take(MAX_LISTED_PARTITIONS + 1)]
+        if len(listed) > MAX_LISTED_PARTITIONS:
+            return read_partitioned(spark, table_path, schema).join(touched, TRACK_PARTITION, "left_semi")
+        folders = f"{table_path}/{{{','.join(listed)}}}"
+        if listed and exists(spark, folders):
+            return spark.read.schema(schema).option("basePath", table_path).parquet(folders)
+    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
-    They are first written to ``<table_path>-pending``. If the job stops while they replace the old
-    partitions, the repeated batch finds them there, so nothing is lost or merged twice.
-    """
+
+def is_staged(spark: SparkSession, table_path: str, batch_id: int) -> bool:
+    """Whether an attempt at this batch got as far as computing its change to the table."""
+    return is_complete(spark, f"{table_path}-pending") and exists(spark, f"{table_path}-pending/batch={batch_id}")
+
+
+def _staged(rows: DataFrame, table_path: str, batch_id: int) -> DataFrame | None:
+    """The rows, if there are any, from a copy in ``<table_path>-pending`` that only a batch's first attempt makes."""
     spark, pending = rows.sparkSession, f"{table_path}-pending"
-    staged_path = f"{pending}/batch={batch_id}"
-    if not (is_complete(spark, pending) and exists(spark, staged_path)):
+    if not is_staged(spark, table_path, batch_id):
         writer = rows.withColumn("batch", F.lit(batch_id)).write.partitionBy("batch")
         writer.option("partitionOverwriteMode", "static").parquet(pending, mode="overwrite")
-    if exists(spark, staged_path):
-        staged = spark.read.schema(rows.schema).parquet(staged_path)
+    copy = f"{pending}/batch={batch_id}"
+    return spark.read.schema(rows.schema).parquet(copy) if exists(spark, copy) else None
+
+
+def replace_partitions(rows: DataFrame, partition: str, table_path: str, batch_id: int) -> None:
+    """Make ``rows``, which may be computed from the table itself, the new content of the partitions they fall in.
+
+    They are staged first. If the job stops while they replace the old partitions,
+    the repeated batch finds them staged, so nothing is lost or merged twice.
+    """
+    staged = _staged(rows, table_path, batch_id)
+    if staged is not None:
         writer = staged.hint("rebalance", partition).write.partitionBy(partition)
         writer.option("partitionOverwriteMode", "dynamic").parquet(table_path, mode="overwrite")

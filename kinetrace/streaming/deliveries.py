@@ -7,11 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from kinetrace.schemas import TRACK_KEY
 from kinetrace.session import run_together
 from kinetrace.sources.deliveries import load_delivery
-from kinetrace.sources.lines import LINE_SCHEMA, TRACK_FILES, matching_files, number_lines, with_origin
-from kinetrace.sources.storage import empty_files
-from kinetrace.sources.tables import small_table
-from kinetrace.streaming.batches import POLL_SECONDS, append_batch, read_batches, start_batches
-from kinetrace.streaming.feeds import WATCH_OPTIONS
+from kinetrace.sources.lines import TRACK_FILES
+from kinetrace.streaming.batches import POLL_SECONDS, append_batch, read_batches
+from kinetrace.streaming.feeds import watch_lines
 
 
 def stream_track_files(
@@ -36,26 +34,7 @@ def stream_track_files(
             lambda: append_batch(delivery.verdicts, f"{output_path}/verdicts", batch_id),
         )
 
-    def load_scanned(scanned: DataFrame, batch_id: int) -> None:
-        # A file of no bytes starts a batch but adds no row to it.
-        empty = empty_files(spark, f"{input_path}/{pattern}")
-        load(number_lines(scanned, _not_yet_reported(spark, empty, output_path, batch_id)), batch_id)
-
-    reader = spark.readStream.options(**WATCH_OPTIONS)
-    if input_path.endswith(".parquet"):
-        # Only as a wildcard pattern can a single file be the source of a stream.
-        lines = reader.schema(LINE_SCHEMA).parquet(input_path.removesuffix("parquet") + "{parquet}")
-        return start_batches(matching_files(lines, pattern), load, output_path, interval)
-    text = reader.text(input_path, pathGlobFilter=pattern)
-    return start_batches(with_origin(text), load_scanned, output_path, interval)
-
-
-def _not_yet_reported(spark: SparkSession, names: list[str], output_path: str, batch_id: int) -> list[str]:
-    if not names or batch_id == 0:
-        return names
-    earlier = spark.read.parquet(f"{output_path}/verdicts").where(F.col("batch") < batch_id)
-    listed = small_table(spark, [(name,) for name in names], "file_name string")
-    return [row.file_name for row in listed.join(earlier, "file_name", "left_anti").collect()]
+    return watch_lines(spark, input_path, output_path, pattern, load, interval)
 
 
 def loaded_files(spark: SparkSession, output_path: str) -> DataFrame:

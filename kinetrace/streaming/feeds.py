@@ -1,68 +1,156 @@
-"""Where streams come from: a watched folder, or a stored table played back in order."""
+"""Watching a folder or a growing table, and accounting for every file that arrives.
 
+A batch takes everything that is there when it polls. So a backlog of any size is
+judged as a whole, and how it was cut into files cannot change a result.
+"""
+
+import json
 from collections.abc import Callable, Sequence
-from math import ceil
+from itertools import repeat
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from kinetrace.sources.storage import exists, make_folder, move, scratch_path
+from kinetrace.schemas import ARRIVAL_ORDER, FRAME_KEY, LINE_SCHEMA, LIVE_SCHEMA, header_name
+from kinetrace.session import run_together
+from kinetrace.sources.deliveries import FileRules, load_delivery
+from kinetrace.sources.lines import (
+    matching_files,
+    number_lines,
+    plain_name,
+    plain_path,
+    show_hidden_files,
+    with_origin,
+    with_shown_copies,
+)
+from kinetrace.sources.storage import make_folder, read_text
+from kinetrace.sources.tables import read_table
+from kinetrace.streaming.batches import BatchHandler, append_batch, start_batches
 
-# Limits on one batch, and with it on what a single busy track can bring to a task.
-MAX_BATCH_BYTES = 256 * 1024 * 1024
-MAX_INSTALMENT_ROWS = 2_000_000
+# The status of a Parquet file that is empty, damaged or gone.
+NO_ROWS = "no_readable_rows"
 
 # By default Spark silently skips a file that was last changed a week before the newest one.
-WATCH_OPTIONS = {"maxFileAge": "36500d", "ignoreMissingFiles": True}
+_WATCH_OPTIONS = {"maxFileAge": "36500d", "ignoreMissingFiles": True}
 
-# Small row groups let many tasks share the single file of an instalment.
-_ROW_GROUP_BYTES = 4 * 1024 * 1024
 
+def live_rules(measures: Sequence[str] = ()) -> FileRules:
+    """Files of live frames that must carry these measures."""
+    return FileRules(LIVE_SCHEMA, (*ARRIVAL_ORDER, *FRAME_KEY), measures)
 
-def watch_folder(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", *, skip_unreadable: bool = False
-) -> DataFrame:
-    """The rows of Parquet or CSV files as they appear below ``path``, oldest file first.
 
-    Files must appear whole. One that cannot be read stops the stream, so that no rows are lost
-    unnoticed, unless it is to be logged and skipped. A CSV value that cannot be parsed becomes null.
+def watch_rows(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    rules: FileRules,
+    handle: BatchHandler,
+    *,
+    file_format: str,
+    interval: float | None,
+    skip_unreadable: bool = False,
+) -> StreamingQuery:
+    """Hand the rows of Parquet or CSV files to ``handle`` as they appear below ``input_path``.
+
+    Files must appear whole, and their columns are bound by name, in snake or camel case. Every file that is
+    skipped is appended to ``rejected_files`` with its reason. A damaged Parquet file stops the stream,
+    unless ``skip_unreadable``.
     """
-    options = {
-        "recursiveFileLookup": True,
-        "maxBytesPerTrigger": MAX_BATCH_BYTES,
-        "ignoreCorruptFiles": skip_unreadable,
-    }
+
+    def accept(rows: DataFrame, rejected: DataFrame, batch_id: int) -> None:
+        run_together(
+            rows.sparkSession,
+            lambda: handle(rows, batch_id),
+            lambda: append_batch(rejected, f"{output_path}/rejected_files", batch_id),
+        )
+
+    def from_lines(lines: DataFrame, batch_id: int) -> None:
+        delivery = load_delivery(lines, rules, tagged=False)
+        accept(delivery.records, delivery.rejected, batch_id)
+
+    def from_parquet(rows: DataFrame, batch_id: int) -> None:
+        read = rows.select("_file").distinct().select(plain_path(F.col("_file")))
+        silent = _batch_files(rows.sparkSession, output_path, batch_id, plain_path).subtract(read)
+        accept(rows.drop("_file"), silent.withColumn("status", F.lit(NO_ROWS)), batch_id)
+
     if file_format == "csv":
-        options |= {"header": True, "enforceSchema": False, "positiveInf": "inf", "negativeInf": "-inf"}
-    return spark.readStream.load(path, file_format, schema, **WATCH_OPTIONS, **options)
+        return watch_lines(spark, input_path, output_path, "*.csv", from_lines, interval, subfolders=True)
+    if input_path.endswith(".parquet"):
+        read_table(spark, input_path, rules.schema, (*rules.required, *rules.features))
+    feed = _parquet_rows(spark, input_path, rules.schema, skip_unreadable)
+    return start_batches(feed, from_parquet, output_path, interval)
 
 
-def replay(
-    archive: DataFrame, order: Sequence[str], start: Callable[[str], StreamingQuery], min_instalments: int = 2
-) -> None:
-    """Feed a stored table to a streaming job in ascending ``order``, as when a log is backfilled.
+def watch_lines(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    pattern: str,
+    handle: BatchHandler,
+    interval: float | None,
+    *,
+    subfolders: bool = False,
+) -> StreamingQuery:
+    """Hand the numbered lines of the files that match ``pattern`` to ``handle`` as these appear.
 
-    ``start`` is given the folder to watch and must stop once it has caught up. It is started
-    again after each instalment and resumes from its checkpoint.
+    ``input_path`` may also be a ``.parquet`` table of lines to which whole files are added. With
+    ``subfolders``, files are named by their paths. A file whose name begins with _ or a dot does not
+    wake the stream; it is taken up after the next batch, or at the next start.
     """
-    spark = archive.sparkSession
-    folder = scratch_path(spark, "replay")
-    inbox = f"{folder}/inbox"
-    n_rows = archive.count()
-    if n_rows == 0:
-        archive.write.parquet(inbox)
-        start(inbox).awaitTermination()
-        return
-
-    # One file per instalment, which no batch boundary can cut.
-    n_instalments = max(min_instalments, ceil(n_rows / MAX_INSTALMENT_ROWS))
-    dealt = archive.repartitionByRange(n_instalments, *order).withColumn("instalment", F.spark_partition_id())
-    dealt.write.partitionBy("instalment").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{folder}/waiting")
-    make_folder(spark, inbox)
-    for number in range(n_instalments):
-        waiting = f"{folder}/waiting/instalment={number}"
-        if exists(spark, waiting):
-            move(spark, waiting, f"{inbox}/{number}")
-            start(inbox).awaitTermination()
+    if input_path.endswith(".parquet"):
+        lines = spark.readStream.load(_as_source(input_path), "parquet", LINE_SCHEMA, **_WATCH_OPTIONS)
+        return start_batches(matching_files(lines, pattern), handle, output_path, interval)
+
+    name_of, copies = plain_path if subfolders else plain_name, f"{output_path}/hidden_files"
+    options = _WATCH_OPTIONS | {"pathGlobFilter": with_shown_copies(pattern), "recursiveFileLookup": subfolders}
+
+    def numbered(scanned: DataFrame, batch_id: int) -> None:
+        handle(number_lines(scanned, _batch_files(scanned.sparkSession, output_path, batch_id, name_of)), batch_id)
+        show_hidden_files(spark, input_path, pattern, copies)
+
+    make_folder(spark, copies)
+    show_hidden_files(spark, input_path, pattern, copies)
+    scans = (spark.readStream.load(path, "text", **options) for path in (input_path, copies))
+    plain, shown = (with_origin(scan, name_of) for scan in scans)
+    return start_batches(plain.union(shown), numbered, output_path, interval)
+
+
+def _as_source(path: str) -> str:
+    """Only as a wildcard pattern can a single file be the source of a stream."""
+    return f"{path.removesuffix('parquet')}{{parquet}}" if path.endswith(".parquet") else path
+
+
+def _parquet_rows(spark: SparkSession, path: str, schema: StructType, skip_unreadable: bool) -> DataFrame:
+    types = {spelling: field.dataType for field in schema for spelling in (field.name, header_name(field.name))}
+    options = _WATCH_OPTIONS | {"recursiveFileLookup": True, "ignoreCorruptFiles": skip_unreadable}
+    either = StructType([StructField(*field) for field in types.items()])
+    columns = [F.coalesce(name, header_name(name)).alias(name) for name in schema.names]
+    scan = spark.readStream.load(_as_source(path), "parquet", either, **options)
+    return scan.select(*columns, F.col("_metadata.file_path").alias("_file"))
+
+
+def _batch_files(
+    spark: SparkSession, output_path: str, batch_id: int, name_of: Callable[[Column], Column]
+) -> DataFrame:
+    """The ``file_name`` of every file in a batch, from the stream's checkpoint.
+
+    The batch's rows cannot tell of files that gave none, and a listing of the folder would grow without end.
+    """
+    checkpoint = f"{output_path}/checkpoint"
+
+    def reached(batch: int) -> list[int]:
+        _version, _settings, *sources = read_text(spark, f"{checkpoint}/offsets/{batch}").splitlines()
+        return [-1 if offset == "-" else json.loads(offset)["logOffset"] for offset in sources]
+
+    spans = enumerate(zip(reached(batch_id - 1) if batch_id else repeat(-1), reached(batch_id)))
+    logs = [
+        f"{checkpoint}/sources/{source}/{entry}{{,.compact}}"
+        for source, (before, last) in spans
+        for entry in range(before + 1, last + 1)
+    ]
+    # Every tenth entry repeats all earlier ones.
+    is_own = F.col("batchId").cast("string") == F.substring_index("_metadata.file_name", ".", 1)
+    entries = spark.read.json(logs, "path string, batchId long")
+    return entries.where(is_own).select(name_of(F.col("path")).alias("file_name"))

@@ -9,15 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinetrace.operators.ordering import running_sum, with_running
-from kinetrace.schemas import LIVE_SCHEMA
 from kinetrace.sources.storage import stored
 from kinetrace.streaming.batches import POLL_SECONDS, read_partitioned, replace_partitions
-from kinetrace.streaming.feeds import watch_folder
+from kinetrace.streaming.monitor import OUTCOMES, outcome_counts
 from kinetrace.streaming.turns import load_live_model, start_scoring
 
-# The cells of a binary confusion matrix as (label, prediction).
-OUTCOMES = {"true_negatives": (0, 0), "false_positives": (0, 1), "false_negatives": (1, 0), "true_positives": (1, 1)}
-
 SECONDS_PER_DAY = 86_400
 
 # Beside each running count, ``new_<name>`` holds the poll's own share of it.
@@ -45,8 +41,8 @@ def monitor_poll_history(
     def handle(scored: DataFrame, batch_id: int) -> None:
         extend_history(outcomes_per_poll(scored, poll_seconds), f"{output_path}/history", batch_id)
 
-    feed = watch_folder(spark, input_path, LIVE_SCHEMA, file_format, skip_unreadable=True)
-    return start_scoring(model, feed, handle, output_path, interval)
+    watching = {"file_format": file_format, "interval": interval, "skip_unreadable": True}
+    return start_scoring(spark, model, input_path, output_path, handle, **watching)
 
 
 def read_poll_history(spark: SparkSession, output_path: str) -> DataFrame:
@@ -57,12 +53,8 @@ def read_poll_history(spark: SparkSession, output_path: str) -> DataFrame:
 
 def outcomes_per_poll(scored: DataFrame, poll_seconds: float = POLL_SECONDS) -> DataFrame:
     """The confusion counts of the windows that each poll would find new."""
-    counts = [
-        F.count_if((F.col("label") == label) & (F.col("prediction") == prediction)).alias(f"new_{name}")
-        for name, (label, prediction) in OUTCOMES.items()
-    ]
     poll_time = F.window("received_at", f"{poll_seconds} seconds")["end"].alias("poll_time")
-    polls = scored.select(poll_time, "label", "prediction").groupBy("poll_time").agg(*counts)
+    polls = scored.select(poll_time, "label", "prediction").groupBy("poll_time").agg(*outcome_counts("new_"))
     return polls.withColumn("day", F.floor(F.unix_seconds("poll_time") / SECONDS_PER_DAY))
 
 

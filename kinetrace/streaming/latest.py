@@ -1,7 +1,6 @@
 """A table of the current version of every live frame, under late, resent and corrected messages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -11,20 +10,17 @@ from kinetrace.schemas import FRAME_KEY, LIVE_SCHEMA, URBAN_SCHEMA
 from kinetrace.session import run_together
 from kinetrace.streaming.batches import (
     POLL_SECONDS,
+    TRACK_PARTITION,
     append_batch,
     read_batches,
     read_partitioned,
+    read_touched,
     replace_partitions,
-    start_batches,
+    track_partition,
 )
-from kinetrace.streaming.feeds import watch_folder
+from kinetrace.streaming.feeds import live_rules, watch_rows
 
-# A partition holds up to 1,024 consecutive tracks of one recording. Ids rise with time, so a batch
-# touches only the newest partitions even of a huge recording.
-PARTITION_BITS = 10
-MAX_LISTED_PARTITIONS = 10_000
-
-_TABLE_SCHEMA = StructType([*LIVE_SCHEMA, StructField("tracks", StringType())])
+_TABLE_SCHEMA = StructType([*LIVE_SCHEMA, StructField(TRACK_PARTITION, StringType())])
 
 
 def stream_latest_frames(
@@ -48,7 +44,7 @@ def stream_latest_frames(
             lambda: append_batch(batch.where(~all_present(FRAME_KEY)), f"{output_path}/unkeyed", batch_id),
         )
 
-    return start_batches(watch_folder(spark, input_path, LIVE_SCHEMA, file_format), handle, output_path, interval)
+    return watch_rows(spark, input_path, output_path, live_rules(), handle, file_format=file_format, interval=interval)
 
 
 def read_latest_frames(spark: SparkSession, output_path: str) -> DataFrame:
@@ -63,18 +59,7 @@ def read_unkeyed_messages(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def upsert_frames(messages: DataFrame, output_path: str, batch_id: int) -> None:
-    """Merge one batch into the table, rewriting only the partitions that it touches."""
+    """Merge one batch into the table, opening and rewriting only the partitions that it touches."""
     path = f"{output_path}/frames"
-    partition = F.concat_ws("_", "recording_id", F.shiftright("track_id", PARTITION_BITS))
-    messages = messages.withColumn("tracks", partition)
-    current = _in_same_partitions(read_partitioned(messages.sparkSession, path, _TABLE_SCHEMA), messages)
-    replace_partitions(latest_versions(current.unionByName(messages)), "tracks", path, batch_id)
-
-
-def _in_same_partitions(table: DataFrame, messages: DataFrame) -> DataFrame:
-    """A short list of partitions lets Spark skip the folders of all others."""
-    touched = messages.select("tracks").distinct()
-    listed = [row.tracks for row in touched.take(MAX_LISTED_PARTITIONS + 1)]
-    if len(listed) <= MAX_LISTED_PARTITIONS:
-        return table.where(F.col("tracks").isin(listed))
-    return table.join(touched, "tracks", "left_semi")
+    versions = read_touched(path, _TABLE_SCHEMA, messages).unionByName(messages.select("*", track_partition()))
+    replace_partitions(latest_versions(versions), TRACK_PARTITION, path, batch_id)

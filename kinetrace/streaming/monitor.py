@@ -4,25 +4,31 @@ A monitor adds each batch's confusion counts to its running totals and republish
 from those, so its work per batch does not grow with the rows it has already seen.
 """
 
-from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinetrace.models.sequence import SequenceModel
-from kinetrace.models.store import Model, load_model
-from kinetrace.operators.features import TURN_FEATURES, engineered_schema
+from kinetrace.models.store import load_model
+from kinetrace.operators.features import feature_schema
 from kinetrace.operators.metrics import class_metrics, confusion_counts, confusion_matrix, rows_where
-from kinetrace.schemas import LIVE_SCHEMA, TRACK_KEY
+from kinetrace.operators.tracks import DELIVERED_TRACKS, along_tracks
+from kinetrace.operators.turns import heading_change, turn_labels
+from kinetrace.schemas import FRAME_KEY
 from kinetrace.session import run_together
-from kinetrace.sources.tables import write_parquet
-from kinetrace.streaming.batches import POLL_SECONDS, add_to_totals, append_batch, start_batches
-from kinetrace.streaming.feeds import watch_folder
+from kinetrace.sources.deliveries import RECORDINGS, FileRules, load_delivery
+from kinetrace.sources.lines import TRACK_FILES
+from kinetrace.sources.storage import publish, stored
+from kinetrace.streaming.batches import POLL_SECONDS, add_to_totals, append_batch
+from kinetrace.streaming.feeds import watch_lines, watch_rows
 from kinetrace.streaming.tracks import TrackFollower
-from kinetrace.streaming.turns import load_live_model, start_scoring
+from kinetrace.streaming.turns import load_live_model, measures_for, start_scoring
+
+# The cells of a binary confusion matrix as (label, prediction).
+OUTCOMES = {"true_negatives": (0, 0), "false_positives": (0, 1), "false_negatives": (1, 0), "true_positives": (1, 1)}
 
 
 def monitor_turn_model(
@@ -37,54 +43,90 @@ def monitor_turn_model(
 ) -> StreamingQuery:
     """Score a live feed with a saved sequence model and keep a report over everything seen.
 
-    Publishes ``report`` and ``confusion_matrix`` after each batch. Does not start without a
-    model. Windows are as long as the model's own; a recurrent model takes any ``window_length``.
+    Publishes ``report`` and ``confusion_matrix`` after each batch, and lists ``rejected_files``. Does not start
+    without a model. Windows are as long as the model's own; a recurrent model takes any ``window_length``.
     """
-    model = load_live_model(spark, model_path)
-    if window_length not in (None, model.length):
-        if not model.recurrent:
-            raise ValueError(f"the model at {model_path} only takes windows of {model.length} rows")
-        model = replace(model, length=window_length)
-    feed = watch_folder(spark, input_path, LIVE_SCHEMA, file_format, skip_unreadable=True)
-    return start_scoring(model, feed, partial(_publish_report, output_path), output_path, interval)
+    model, report = load_live_model(spark, model_path, window_length), partial(_publish_report, output_path)
+    watching = {"file_format": file_format, "interval": interval, "skip_unreadable": True}
+    return start_scoring(spark, model, input_path, output_path, report, **watching)
 
 
-def monitor_engineered_features(
-    spark: SparkSession, model_path: str, input_path: str, output_path: str, *, interval: float | None = POLL_SECONDS
+def monitor_track_files(
+    spark: SparkSession,
+    model_path: str,
+    input_path: str,
+    output_path: str,
+    *,
+    pattern: str = TRACK_FILES,
+    window_length: int | None = None,
+    interval: float | None = POLL_SECONDS,
 ) -> StreamingQuery:
-    """Watch a folder of engineered CSV files and keep a report on a model that was trained on such features.
+    """Score each delivered CSV recording with a saved sequence model, and account for every file.
 
-    Publishes ``report`` and ``confusion_matrix`` after each batch, and appends to ``scores``.
+    Appends each file's status, windows and confusion counts to ``files``, and those that could not be scored
+    to ``rejected_files``. Publishes ``report`` and ``confusion_matrix`` over all files after each batch.
     """
-    model = load_model(spark, model_path)
-    if model.features != TURN_FEATURES:
-        raise ValueError(f"the model at {model_path} was not trained on the smoothed turn features")
-    feed = watch_folder(spark, input_path, engineered_schema(), "csv", skip_unreadable=True)
-    return monitor_engineered_rows(model, feed, TRACK_KEY, "frame", output_path, interval)
+    model = load_live_model(spark, model_path, window_length)
+    rules = replace(RECORDINGS, features=measures_for(model.features))
+
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        delivery = load_delivery(lines, rules)
+        records = stored(delivery.records.select(*DELIVERED_TRACKS.row_key, *rules.features), "records")
+        windows = along_tracks(records, heading_change(), turn_labels(), model.windows(), spec=DELIVERED_TRACKS)
+        scored = stored(model.score(windows).select("file_name", _label(), "prediction"), "scored")
+        counts = scored.groupBy("file_name").agg(F.count("*").alias("n_windows"), *outcome_counts())
+        files = delivery.verdicts.select("file_name", "status").join(counts, "file_name", "left").na.fill(0)
+        run_together(
+            lines.sparkSession,
+            lambda: append_batch(files, f"{output_path}/files", batch_id),
+            lambda: append_batch(delivery.rejected, f"{output_path}/rejected_files", batch_id),
+            lambda: _publish_report(output_path, scored, batch_id),
+        )
+
+    return watch_lines(spark, input_path, output_path, pattern, handle, interval)
 
 
-def monitor_engineered_rows(
-    model: Model, feed: DataFrame, key: Sequence[str], position: str, output_path: str, interval: float | None
+def monitor_engineered_features(
+    spark: SparkSession,
+    model_path: str,
+    input_path: str,
+    output_path: str,
+    *,
+    file_format: str = "csv",
+    interval: float | None = POLL_SECONDS,
 ) -> StreamingQuery:
-    """Monitor any stream whose rows already hold the model's features and ``turn_binary``."""
+    """Watch files that already carry ``turn_binary`` and the features that a saved model lists.
+
+    A track arrives in frame order and may span files. Records of an import are told apart by their ``file_name``
+    and ``line_no``, which are empty and 0 for other rows. Publishes ``report`` and ``confusion_matrix`` after
+    each batch, and appends to ``scores`` and ``rejected_files``.
+    """
+    model, key = load_model(spark, model_path), DELIVERED_TRACKS.row_key
+    schema = feature_schema([*key, "turn_binary"], model.features)
+    rules = FileRules(schema, (*FRAME_KEY, "turn_binary"), model.features)
+
+    def score(rows: DataFrame, batch_id: int) -> None:
+        scored = model.score(rows).select(*key, _label(), "score", "prediction")
+        labelled = append_batch(scored, f"{output_path}/scores", batch_id).where(F.col("label").isin(0, 1))
+        _publish_report(output_path, labelled, batch_id)
+
     steps = [model.windows()] if isinstance(model, SequenceModel) else []
-    follower = TrackFollower(steps, [*model.features, "turn_binary"], key, position, arrival=[position])
+    follower = TrackFollower(steps, [*model.features, "turn_binary"], DELIVERED_TRACKS, arrival=DELIVERED_TRACKS.order)
+    follow = follower.handler(output_path, score)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        label = F.col("turn_binary").cast("int").alias("label")
-        scored = model.score(follower.advance(batch)).select(*key, position, label, "score", "prediction")
-        _publish_report(output_path, append_batch(scored, f"{output_path}/scores", batch_id), batch_id)
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        follow(stored(rows.na.fill({"file_name": "", "line_no": 0}), "engineered"), batch_id)
 
-    return start_batches(follower.admit(feed), handle, output_path, interval)
+    watching = {"file_format": file_format, "interval": interval, "skip_unreadable": True}
+    return watch_rows(spark, input_path, output_path, rules, handle, **watching)
 
 
-def _publish_report(output_path: str, scored: DataFrame, batch_id: int) -> None:
-    totals = add_to_totals(confusion_counts(scored, by=()), ["label", "prediction"], f"{output_path}/totals", batch_id)
-    run_together(
-        scored.sparkSession,
-        lambda: write_parquet(binary_report(totals), f"{output_path}/report"),
-        lambda: write_parquet(confusion_matrix(totals, by=()), f"{output_path}/confusion_matrix"),
-    )
+def outcome_counts(prefix: str = "") -> list[Column]:
+    """Aggregates that count the scored rows in each cell of a binary confusion matrix."""
+    return [
+        F.count_if((F.col("label") == label) & (F.col("prediction") == prediction)).alias(f"{prefix}{name}")
+        for name, (label, prediction) in OUTCOMES.items()
+    ]
 
 
 def binary_report(counts: DataFrame) -> DataFrame:
@@ -93,3 +135,16 @@ def binary_report(counts: DataFrame) -> DataFrame:
     line = [rows_where(is_own & (F.col("prediction") == value)).alias(f"predicted_{value}") for value in (0, 1)]
     report = class_metrics(counts, (), *line)
     return report.select("class_label", "support", "predicted_0", "predicted_1", "precision", "recall", "f1")
+
+
+def _label() -> Column:
+    return F.col("turn_binary").alias("label")
+
+
+def _publish_report(output_path: str, scored: DataFrame, batch_id: int) -> None:
+    totals = add_to_totals(confusion_counts(scored, by=()), ["label", "prediction"], f"{output_path}/totals", batch_id)
+    run_together(
+        scored.sparkSession,
+        lambda: publish(binary_report(totals), f"{output_path}/report"),
+        lambda: publish(confusion_matrix(totals, by=()), f"{output_path}/confusion_matrix"),
+    )

@@ -1,94 +1,117 @@
 """Following tracks across batches.
 
-The state store remembers each track's last few rows. Whenever a track gets new rows, the
-remembered ones are handed on with them, and the batch is then an ordinary set of tracks. So the
-stream runs the very same steps as the batch jobs, and batch boundaries cannot change a result.
-
-Only the admission of a batch's rows is tied to the task that holds their state, and the batch
-size limits how many those are. The steps and any scoring spread a busy track over many tasks.
+The table ``tails`` remembers each track's last few rows. Whenever a track gets new rows, the remembered ones
+are put before them, and the batch is then an ordinary set of tracks. So the stream runs the very same steps
+as the batch jobs, splits a hot track as they do, and batch boundaries cannot change a result.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, StructField, StructType
 
 from kinetrace.functions.numeric import all_present
-from kinetrace.operators.tracks import Step, TrackSpec, along_tracks, total_reach
-from kinetrace.schemas import ARRIVAL_ORDER, TRACK_KEY
-
-ACCEPTED, REMEMBERED, LATE, UNKEYED = "accepted", "remembered", "late", "unkeyed"
-
-# Tracks with neighbouring ids share a state entry, because each entry costs a call into Python.
-BUNDLE_BITS = 6
+from kinetrace.operators.ordering import RANGE, in_ranges, running_max, with_running
+from kinetrace.operators.skew import find_hot_keys, route_around
+from kinetrace.operators.tracks import RECORDED_TRACKS, Step, TrackSpec, along_sections, along_whole_tracks, total_reach
+from kinetrace.schemas import ARRIVAL_ORDER
+from kinetrace.session import run_together
+from kinetrace.sources.storage import stored
+from kinetrace.streaming.batches import (
+    TRACK_PARTITION,
+    BatchHandler,
+    append_batch,
+    is_staged,
+    read_touched,
+    replace_partitions,
+    track_partition,
+)
+
+# 0 for a row of the current batch; for a remembered one, its place from the end of its track.
+_AGE = "age"
 
 
 @dataclass(frozen=True)
 class TrackFollower:
-    """Applies steps to a stream. They may look back but not ahead, and read only ``columns``, as doubles.
+    """Applies steps, which read only ``columns``, to a stream.
 
-    Rows are taken in ``arrival`` order. A row is accepted if it has its keys and its ``position``
-    exceeds all earlier ones of its track, so late, resent and corrected frames are dropped.
-    The last column of ``key`` is an integer. Rows are numbered from the oldest remembered one,
-    so windows must slide by one row.
+    Rows are taken in ``arrival`` order. A row is accepted if it has its keys and lies beyond all earlier ones
+    of its track, so late, resent and corrected frames are dropped. Steps that look ``ahead`` rows forward change
+    as many earlier results, which are then handed on again. Rows are numbered from the oldest remembered
+    one, so windows must slide by one row.
     """
 
     steps: Sequence[Step]
     columns: Sequence[str]
-    key: Sequence[str] = TRACK_KEY
-    position: str = "frame"
+    spec: TrackSpec = RECORDED_TRACKS
     arrival: Sequence[str] = ARRIVAL_ORDER
-
-    def admit(self, feed: DataFrame) -> DataFrame:
-        """The stream with each row's ``role``, plus the remembered rows of the tracks that moved on."""
-        values = [F.col(name).cast("double") for name in dict.fromkeys(self.columns)]
-        feed = feed.select(*dict.fromkeys([*self.key, self.position, *self.arrival]), *values)
-        is_keyed = all_present([*self.key, self.position, *self.arrival])
-        # Timestamps cross into pandas as integers, where no time zone can shift them.
-        clocks = [name for name, kind in feed.dtypes if kind == "timestamp"]
-        keyed = feed.where(is_keyed).withColumns({name: F.unix_micros(name) for name in clocks})
-
-        bundles = keyed.withColumn("bundle", F.shiftright(self.key[-1], BUNDLE_BITS)).groupBy(*self.key[:-1], "bundle")
-        judged = bundles.applyInPandasWithState(
-            self._admission(keyed.columns),
-            outputStructType=keyed.withColumn("role", F.lit(ACCEPTED)).schema,
-            stateStructType=StructType([StructField(field.name, ArrayType(field.dataType)) for field in keyed.schema]),
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-        judged = judged.withColumns({name: F.timestamp_micros(name) for name in clocks})
-        return judged.unionByName(feed.where(~is_keyed).withColumn("role", F.lit(UNKEYED)))
-
-    def advance(self, batch: DataFrame) -> DataFrame:
-        """The steps' results for the accepted rows in one batch of the admitted stream."""
-        known = batch.where(F.col("role").isin(ACCEPTED, REMEMBERED))
-        rows = along_tracks(known, *self.steps, spec=TrackSpec(tuple(self.key), (self.position,)))
-        return rows.where(F.col("role") == ACCEPTED).drop("role")
-
-    def _admission(self, columns: list[str]) -> Callable[..., Iterator[pd.DataFrame]]:
-        track, position, arrival = self.key[-1], self.position, list(self.arrival)
-        depth = max(total_reach(self.steps), 1)
-
-        def update(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            rows = fresh = pd.concat(chunks)[columns].sort_values(arrival, ignore_index=True).assign(role=ACCEPTED)
-            if state.exists:
-                remembered = pd.DataFrame(dict(zip(columns, state.get))).assign(role=REMEMBERED)
-                rows = pd.concat([remembered, fresh], ignore_index=True)
-            furthest = rows[[track]].assign(furthest=rows.groupby(track)[position].cummax())
-            is_late = furthest.duplicated()
-            rows.loc[is_late, "role"] = LATE
-
-            latest = rows[~is_late].groupby(track).tail(depth)
-            state.update(tuple(latest[name].tolist() for name in columns))
-            yield rows[rows[track].isin(fresh[track])]
-
-        return update
-
-
-def intake_counts(batch: DataFrame) -> DataFrame:
-    """How many of a batch's rows were accepted, and how many were dropped as late or unkeyed."""
-    return batch.agg(*[F.count_if(F.col("role") == role).alias(f"n_{role}") for role in (ACCEPTED, LATE, UNKEYED)])
+    ahead: int = 0
+
+    def handler(self, output_path: str, handle: BatchHandler) -> BatchHandler:
+        """A handler of raw batches that calls ``handle`` with the steps' results.
+
+        It keeps ``tails``, and appends each batch's numbers of accepted, late and unkeyed rows to ``intake``.
+        """
+        tails_path = f"{output_path}/tails"
+
+        def follow(batch: DataFrame, batch_id: int) -> None:
+            spark, is_keyed = batch.sparkSession, all_present([*self.spec.row_key, *self.arrival])
+            names = dict.fromkeys([*self.spec.row_key, *self.arrival, *self.columns])
+            fresh = batch.where(is_keyed).select(*names, F.lit(0).alias(_AGE), track_partition())
+            if is_staged(spark, tails_path, batch_id):
+                # The tails come last, so an earlier attempt has done everything else.
+                replace_partitions(fresh, TRACK_PARTITION, tails_path, batch_id)
+                return
+
+            hot = find_hot_keys(fresh, self.spec.key)
+            rows = read_touched(tails_path, fresh.schema, fresh).unionByName(fresh)
+            known = stored(route_around(rows, hot, ordinary=self._admit, hot=self._admit_in_ranges), "admitted")
+            results = route_around(
+                known,
+                hot,
+                ordinary=lambda tracks: along_whole_tracks(tracks, *self.steps, spec=self.spec),
+                hot=lambda tracks: along_sections(tracks, *self.steps, spec=self.spec),
+            )
+            run_together(
+                spark,
+                lambda: handle(results.where(F.col(_AGE) <= self.ahead).drop(_AGE, TRACK_PARTITION), batch_id),
+                lambda: append_batch(_intake(batch, is_keyed, known), f"{output_path}/intake", batch_id),
+            )
+            replace_partitions(self._tails(known), TRACK_PARTITION, tails_path, batch_id)
+
+        return follow
+
+    def _arrival_order(self) -> list:
+        return [F.desc(_AGE), *self.arrival]
+
+    def _admit(self, rows: DataFrame) -> DataFrame:
+        position = F.struct(*self.spec.order)
+        track = Window.partitionBy(*self.spec.key).orderBy(*self._arrival_order())
+        furthest = F.max(position).over(track.rowsBetween(Window.unboundedPreceding, -1))
+        advances = F.ifnull(position > furthest, F.lit(True))
+        return rows.withColumn("_advances", advances).where("_advances").drop("_advances")
+
+    def _admit_in_ranges(self, rows: DataFrame) -> DataFrame:
+        """The same for hot tracks: a frame's first message counts if no further frame came before it."""
+        first = F.min_by(F.struct(*rows.columns), F.struct(-F.col(_AGE), *self.arrival)).alias("_row")
+        firsts = rows.groupBy(*self.spec.row_key).agg(first).select("_row.*")
+        ranges = in_ranges(firsts, [*self.spec.key, *self._arrival_order()])
+        placed = ranges.withColumn("_position", F.struct(*self.spec.order))
+        running = {"_furthest": running_max("_position")}
+        swept = with_running(placed, self.spec.key, self._arrival_order(), running, stretch=F.col(RANGE))
+        return swept.where(F.col("_position") == F.col("_furthest")).select(rows.columns)
+
+    def _tails(self, known: DataFrame) -> DataFrame:
+        # Spark applies such a limit before the shuffle too, so no task receives a whole track.
+        newest_first = Window.partitionBy(*self.spec.key).orderBy(*map(F.desc, self.spec.order))
+        depth = max(total_reach(self.steps) + self.ahead, 1)
+        return known.withColumn(_AGE, F.row_number().over(newest_first)).where(F.col(_AGE) <= depth)
+
+
+def _intake(arrived: DataFrame, is_keyed: Column, known: DataFrame) -> DataFrame:
+    """One row of counts, from the rows that arrived and those that were admitted."""
+    rows = arrived.select(is_keyed.alias("keyed")).unionByName(known.select(_AGE), allowMissingColumns=True)
+    accepted, keyed = F.count_if(F.col(_AGE) == 0), F.col("keyed")
+    counts = rows.agg(accepted, F.count_if(keyed) - accepted, F.count_if(~keyed))
+    return counts.toDF("n_accepted", "n_late", "n_unkeyed")

@@ -1,24 +1,43 @@
-"""Turn labels, windows and window scores on a live feed of urban frames.
+"""Turn labels, features, windows and window scores on a live feed of urban frames.
 
-Each job watches ``input_path``, appends to a Parquet table below ``output_path``, and resumes
-where it stopped when started again with the same output folder.
+Each job watches ``input_path``, keeps a Parquet table below ``output_path``, and resumes where it stopped when
+started again with the same output folder. It counts dropped rows in ``intake`` and lists ``rejected_files``.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from kinetrace.models.sequence import SequenceModel
 from kinetrace.models.store import load_model, load_model_scaler
-from kinetrace.operators.features import WINDOW_FEATURES
+from kinetrace.operators.cleaning import fill_missing
+from kinetrace.operators.features import (
+    ROLLING_SIZE,
+    UNSMOOTHED_FEATURES,
+    UNSMOOTHED_SCHEMA,
+    WINDOW_FEATURES,
+    feature_steps,
+    without_infinite_features,
+)
+from kinetrace.operators.scaling import Scaler
 from kinetrace.operators.sequences import WINDOW_KEY, WINDOW_LENGTH, sliding_windows
 from kinetrace.operators.turns import TURN_THRESHOLD, heading_change, turn_labels
-from kinetrace.schemas import FRAME_KEY, LIVE_SCHEMA
-from kinetrace.session import run_together
-from kinetrace.streaming.batches import POLL_SECONDS, BatchHandler, append_batch, start_batches
-from kinetrace.streaming.feeds import watch_folder
-from kinetrace.streaming.tracks import TrackFollower, intake_counts
+from kinetrace.schemas import FRAME_KEY, LIVE_SCHEMA, URBAN_MEASURES
+from kinetrace.sources.storage import stored
+from kinetrace.streaming.batches import (
+    POLL_SECONDS,
+    TRACK_PARTITION,
+    BatchHandler,
+    append_batch,
+    read_partitioned,
+    read_touched,
+    replace_partitions,
+    track_partition,
+)
+from kinetrace.streaming.feeds import live_rules, watch_rows
+from kinetrace.streaming.tracks import TrackFollower
 
 
 def stream_turn_labels(
@@ -34,18 +53,49 @@ def stream_turn_labels(
 
     Appends to ``labels``, and reports each batch's accepted and dropped rows in ``intake``.
     """
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        labels = rows.select(*FRAME_KEY, "message_id", "heading_change", "turn_label", "turn_binary")
+        append_batch(labels, f"{output_path}/labels", batch_id)
+
     follower = TrackFollower([heading_change(), turn_labels(threshold)], ["heading"])
+    return _follow(spark, input_path, output_path, follower, handle, file_format=file_format, interval=interval)
+
+
+def stream_turn_features(
+    spark: SparkSession,
+    scaler_path: str,
+    input_path: str,
+    output_path: str,
+    *,
+    rolling_size: int = ROLLING_SIZE,
+    file_format: str = "parquet",
+    interval: float | None = POLL_SECONDS,
+) -> StreamingQuery:
+    """Keep the table ``features``: live frames with their turn flag and the 21 features, scaled like an archive.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = follower.advance(batch).select(*FRAME_KEY, "message_id", "heading_change", "turn_label", "turn_binary")
-        run_together(
-            batch.sparkSession,
-            lambda: append_batch(rows, f"{output_path}/labels", batch_id),
-            lambda: append_batch(intake_counts(batch), f"{output_path}/intake", batch_id),
-        )
+    Rolling statistics look ahead. A track's newest rows appear at once, with statistics over
+    the rows that exist, and are revised when the next ones arrive.
+    """
+    scaler = Scaler.load(spark, scaler_path)
+    if set(scaler.statistics) != set(UNSMOOTHED_FEATURES):
+        raise ValueError(f"the scaler at {scaler_path} was not fitted on the 21 unsmoothed features")
+
+    def upsert(rows: DataFrame, batch_id: int) -> None:
+        scaled = fill_missing(scaler.transform(without_infinite_features(rows)), UNSMOOTHED_FEATURES)
+        revised = stored(scaled.select(*UNSMOOTHED_SCHEMA.names, track_partition()), "live-features")
+        path = f"{output_path}/features"
+        unchanged = read_touched(path, revised.schema, revised).join(revised, list(FRAME_KEY), "left_anti")
+        replace_partitions(unchanged.unionByName(revised), TRACK_PARTITION, path, batch_id)
+
+    follower = TrackFollower(feature_steps(rolling_size), URBAN_MEASURES, ahead=(rolling_size - 1) // 2)
+    return _follow(spark, input_path, output_path, follower, upsert, file_format=file_format, interval=interval)
 
-    feed = watch_folder(spark, input_path, LIVE_SCHEMA, file_format)
-    return start_batches(follower.admit(feed), handle, output_path, interval)
+
+def read_live_features(spark: SparkSession, output_path: str) -> DataFrame:
+    """The table that ``stream_turn_features`` keeps below ``output_path``."""
+    schema = StructType(list(UNSMOOTHED_SCHEMA)).add(TRACK_PARTITION, "string")
+    return read_partitioned(spark, f"{output_path}/features", schema).drop(TRACK_PARTITION)
 
 
 def stream_turn_windows(
@@ -59,11 +109,11 @@ def stream_turn_windows(
 ) -> StreamingQuery:
     """Append each track's sliding windows to ``windows`` as their last rows arrive."""
 
-    def handle(windows: DataFrame, batch_id: int) -> None:
-        append_batch(windows.drop("received_at"), f"{output_path}/windows", batch_id)
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        append_batch(_windows(rows).drop("received_at"), f"{output_path}/windows", batch_id)
 
-    feed = watch_folder(spark, input_path, LIVE_SCHEMA, file_format)
-    return _start_windows(feed, WINDOW_FEATURES, window_length, handle, output_path, interval)
+    follower = _window_follower(WINDOW_FEATURES, window_length)
+    return _follow(spark, input_path, output_path, follower, handle, file_format=file_format, interval=interval)
 
 
 def stream_window_scores(
@@ -76,49 +126,52 @@ def stream_window_scores(
     interval: float | None = POLL_SECONDS,
 ) -> StreamingQuery:
     """Score each new window with a saved model and append it, with its label, to ``scores``."""
-    model = load_live_model(spark, model_path)
+    model = load_live_model(spark, model_path, allow_blank=True)
 
     def handle(scored: DataFrame, batch_id: int) -> None:
         append_batch(scored, f"{output_path}/scores", batch_id)
 
-    feed = watch_folder(spark, input_path, LIVE_SCHEMA, file_format)
-    return start_scoring(model, feed, handle, output_path, interval)
+    return start_scoring(spark, model, input_path, output_path, handle, file_format=file_format, interval=interval)
 
 
-def load_live_model(spark: SparkSession, path: str) -> SequenceModel:
-    """A saved sequence model that can score raw live frames."""
-    model = load_model(spark, path)
+def load_live_model(
+    spark: SparkSession, path: str, window_length: int | None = None, *, allow_blank: bool = False
+) -> SequenceModel:
+    """A saved sequence model that can score raw frames, in windows of its own length unless another is given."""
+    model = load_model(spark, path, allow_blank=allow_blank)
     takes_frames = isinstance(model, SequenceModel) and set(model.features) <= {*LIVE_SCHEMA.names, "heading_change"}
     if not takes_frames or load_model_scaler(spark, path):
         raise ValueError(f"the model at {path} needs engineered features, which live frames do not carry")
-    return model
+    return model if window_length is None else model.with_length(window_length)
+
+
+def measures_for(features: Sequence[str]) -> list[str]:
+    """The columns of raw frames from which labelled windows of these features are made."""
+    return list(dict.fromkeys(["heading", *(name for name in features if name != "heading_change")]))
 
 
 def start_scoring(
-    model: SequenceModel, feed: DataFrame, handle: BatchHandler, output_path: str, interval: float | None
+    spark: SparkSession, model: SequenceModel, input_path: str, output_path: str, handle: BatchHandler, **watching
 ) -> StreamingQuery:
     """Hand each batch's new windows to ``handle`` with their ``label``, ``score`` and ``prediction``."""
 
-    def score(windows: DataFrame, batch_id: int) -> None:
-        handle(model.score(windows), batch_id)
+    def score(rows: DataFrame, batch_id: int) -> None:
+        handle(model.score(_windows(rows)), batch_id)
 
-    return _start_windows(feed, model.features, model.length, score, output_path, interval)
+    return _follow(spark, input_path, output_path, _window_follower(model.features, model.length), score, **watching)
 
 
-def _start_windows(
-    feed: DataFrame,
-    features: Sequence[str],
-    length: int,
-    handle: BatchHandler,
-    output_path: str,
-    interval: float | None,
-) -> StreamingQuery:
-    measured = [name for name in features if name != "heading_change"]
-    steps = [heading_change(), turn_labels(), sliding_windows(features, length)]
-    follower = TrackFollower(steps, ["heading", *measured])
+def _window_follower(features: Sequence[str], length: int) -> TrackFollower:
+    return TrackFollower([heading_change(), turn_labels(), sliding_windows(features, length)], measures_for(features))
+
 
-    def cut(batch: DataFrame, batch_id: int) -> None:
-        windows = follower.advance(batch).withColumnsRenamed({"frame": "end_frame", "turn_binary": "label"})
-        handle(windows.select(*WINDOW_KEY, "received_at", "features", "label"), batch_id)
+def _windows(rows: DataFrame) -> DataFrame:
+    windows = rows.withColumnsRenamed({"frame": "end_frame", "turn_binary": "label"})
+    return windows.select(*WINDOW_KEY, "received_at", "features", "label")
 
-    return start_batches(follower.admit(feed), cut, output_path, interval)
+
+def _follow(
+    spark: SparkSession, input_path: str, output_path: str, follower: TrackFollower, handle: BatchHandler, **watching
+) -> StreamingQuery:
+    rules = live_rules(follower.columns)
+    return watch_rows(spark, input_path, output_path, rules, follower.handler(output_path, handle), **watching)

@@ -135,3 +135,14 @@ def test_watched_folder_loads_each_file_once_across_restarts(spark, tmp_path, od
         stream_track_files(spark, inbox, output, interval=None).awaitTermination()
     assert_same_rows(loaded_files(spark, output), run_sql(queries.STREAM_TRACK_FILES_SQL, odd_dir))
     assert_same_rows(read_batches(spark, f"{output}/records"), run_sql(queries.READ_TRACK_FILES_SQL, odd_dir))
+
+
+def test_files_load_however_their_names_begin(spark, tmp_path, output):
+    files = dict.fromkeys(["_02_tracks.csv", ".03_tracks.csv"], DELIVERED_FILES["01_tracks.csv"]) | {"_tracks.csv": []}
+    folder = write_files(tmp_path / "hidden", files)
+    expected = {name: "ok" if lines else "empty" for name, lines in files.items()}
+    assert {row.file_name: row.status for row in ingest.validate_track_files(spark, folder).collect()} == expected
+    assert ingest.read_track_files(spark, [f"{folder}/_02_tracks.csv"], output).count() == 4
+    for _ in range(2):
+        stream_track_files(spark, folder, output, interval=None).awaitTermination()
+    assert sorted(row[:2] for row in loaded_files(spark, output).collect()) == sorted(expected.items())

@@ -1,19 +1,21 @@
-"""The networks' arithmetic, training with early stopping, and saved models."""
+"""The detector's arithmetic, training with early stopping, and saved models."""
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kinetrace.models import network, store, training
-from kinetrace.models.sequence import WEIGHT_SCHEMA, SequenceModel
+from kinetrace.models import network, store
+from kinetrace.models.sequence import WEIGHT_SCHEMA, RecurrentModel
 from kinetrace.models.training import Schedule, train_sequence_model
-from kinetrace.models.trees import train_boosted_trees, train_forest
+from kinetrace.models.trees import sampling_rates, train_boosted_trees, train_forest
 from kinetrace.operators.metrics import accuracy_and_loss
 from kinetrace.operators.scaling import Scaler
 from kinetrace.operators.sequences import WINDOW_KEY
+from kinetrace.plans import scoring
 from kinetrace.queries.sql_parts import LABELLED_FRAMES
 from kinetrace.queries.turn_models import score_turn_windows
+from kinetrace.streaming.monitor import monitor_turn_model
 from tests.support import area_under_roc, assert_same_rows, detector_scores, run_sql
 
 
@@ -29,24 +31,10 @@ def noisy_windows(spark, n_windows: int = 6000, flip_validation: bool = False):
     return spark.createDataFrame(table).withColumn("weight", F.lit(1.0))
 
 
-def test_gradient_matches_finite_differences():
-    random = np.random.default_rng(0)
-    weights = {name: random.normal(0, 0.3, shape) for name, shape in network.dense_shapes(2, 3).items()}
-    inputs, labels, emphasis = random.normal(size=(20, 6)), random.integers(0, 2, 20), random.random(20)
-
-    def loss(name: str, nudge: np.ndarray) -> float:
-        scores = network.probability(weights | {name: weights[name] + nudge}, inputs)
-        return np.mean(-emphasis * np.log(np.where(labels == 1, scores, 1 - scores)))
-
-    for name, slope in network.loss_gradient(weights, inputs, labels, emphasis).items():
-        nudge = random.normal(0, 1e-7, slope.shape)
-        assert loss(name, nudge) - loss(name, -nudge) == pytest.approx(2 * np.sum(slope * nudge), rel=1e-4)
-
-
 def test_equal_inputs_get_equal_scores_wherever_they_stand_in_a_batch():
     random = np.random.default_rng(0)
-    weights = {name: random.normal(size=shape) for name, shape in network.dense_shapes(10, 1).items()}
-    for row in random.normal(size=(20, 10)):
+    weights = {name: random.normal(size=shape) for name, shape in network.recurrent_shapes(3).items()}
+    for row in random.normal(size=(20, network.LSTM_UNITS)):
         scores = np.concatenate([network.probability(weights, np.tile(row, (size, 1))) for size in (1, 7, 1001)])
         np.testing.assert_allclose(scores, scores[0], rtol=1e-12)
 
@@ -62,14 +50,22 @@ def test_recurrent_detector_matches_the_textbook_equations(spark, data_dir):
 
 def test_absent_and_non_finite_weights_are_zero(spark):
     cells = [("out_bias", 0, 0, 2.0), ("out_kernel", 3, 0, np.nan), ("out_bias", 5, 0, 9.0), ("other", 0, 0, 9.0)]
-    model = SequenceModel.from_weight_table(spark.createDataFrame(cells, WEIGHT_SCHEMA))
+    model = RecurrentModel.from_weight_table(spark.createDataFrame(cells, WEIGHT_SCHEMA))
     assert sum(np.abs(tensor).sum() for tensor in model.weights.values()) == 2
 
 
-def test_training_keeps_the_best_epoch_and_reports_its_true_fit(spark, monkeypatch):
-    monkeypatch.setattr(training, "MAX_SHARD_BYTES", 30_000)
+def test_an_empty_weight_table_scores_one_half_but_starts_no_monitor(spark, odd_dir, output):
+    weights = f"{output}/weights.parquet"
+    spark.createDataFrame([], WEIGHT_SCHEMA).write.parquet(weights)
+    scored = scoring.score_turn_windows(spark, weights, f"{odd_dir}/urban_tracks.parquet")
+    assert scored.select("score", "prediction").distinct().collect() == [(0.5, 0)]
+    with pytest.raises(ValueError, match="no cell"):
+        monitor_turn_model(spark, weights, f"{odd_dir}/live_frames.parquet", output)
+
+
+def test_training_keeps_the_best_epoch_and_reports_its_true_fit(spark):
     windows = noisy_windows(spark)
-    model, history = train_sequence_model(windows, ["a", "b"], 3, Schedule(epochs=4))
+    model, history = train_sequence_model(windows, ["a", "b"], 3, Schedule(epochs=4, max_fit_rows=2000))
     epochs = history.collect()
     (best,) = [epoch for epoch in epochs if epoch.is_best]
     assert best.validation_loss == min(epoch.validation_loss for epoch in epochs)
@@ -89,11 +85,17 @@ def test_training_stops_when_validation_gets_no_better(spark):
 def test_only_train_windows_and_their_weights_shape_the_model(spark):
     def scores(windows) -> np.ndarray:
         model, _ = train_sequence_model(windows, ["a", "b"], 3, Schedule(epochs=1))
-        return network.probability(model.weights, np.eye(6))
+        return model.score(noisy_windows(spark, 300)).orderBy("no").toPandas()["score"].to_numpy()
 
     plain = scores(noisy_windows(spark))
     np.testing.assert_allclose(scores(noisy_windows(spark, flip_validation=True).repartition(5)), plain, rtol=1e-6)
-    assert (scores(noisy_windows(spark).withColumn("weight", 1 + 9.0 * F.col("label"))) > plain).all()
+    assert scores(noisy_windows(spark).withColumn("weight", 1 + 9.0 * F.col("label"))).mean() > plain.mean() + 0.05
+
+
+def test_a_bounded_sample_keeps_a_rare_class_whole():
+    assert sampling_rates({0: 9000, 1: 100}, 1000) == {0: 0.1, 1: 1}
+    assert sampling_rates({0: 2000, 1: 5000}, 1000) == {0: 0.25, 1: 0.1}
+    assert sampling_rates({0: 20, 1: 50}, 1000) == {0: 1, 1: 1}
 
 
 def test_sequence_model_scores_the_same_after_reloading(spark, output):

@@ -1,9 +1,11 @@
 """Results stay the same when tasks fail halfway or cached data is lost."""
 
+from contextlib import nullcontext
+
 import pytest
 from pyspark import TaskContext
 
-from kinetrace.models import training
+from kinetrace.models import training, trees
 from kinetrace.operators.features import turn_features
 from kinetrace.operators.ordering import number_rows
 from kinetrace.operators.splits import split_units
@@ -38,13 +40,13 @@ def test_retried_tasks_change_nothing(spark, odd_dir, operator):
         assert_same_rows(operator(failing_once(frames)), expected)
 
 
-def test_training_recomputes_lost_shards(spark, monkeypatch):
+def test_training_recomputes_a_lost_cache(spark, monkeypatch):
     columns = "array(array(sin(id))) AS features", "int(sin(id) > 0.5) AS label", "1 AS weight", "'train' AS split"
     windows = spark.range(5000).selectExpr("id", *columns)
 
     def history():
         return training.train_sequence_model(windows, ["a"], 1, training.Schedule(epochs=2))[1]
 
-    expected, run_pass = history(), training._run_pass
-    monkeypatch.setattr(training, "_run_pass", lambda shards, *rest: run_pass(shards.unpersist(blocking=True), *rest))
+    expected = history()
+    monkeypatch.setattr(trees, "cached", nullcontext)
     assert_same_rows(history(), expected, tolerance=1e-6)

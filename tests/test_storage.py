@@ -7,7 +7,9 @@ from types import SimpleNamespace
 import pytest
 
 from kinetrace.plans.ingest import snapshot_urban_tracks
+from kinetrace.plans.turns import turn_summary
 from kinetrace.queries.tables import urban_path
+from kinetrace.schemas import header_name
 from kinetrace.session import run_together
 from kinetrace.sources import storage, tables
 from tests.support import assert_same_rows, frames, plan_of, track, write_files
@@ -58,6 +60,19 @@ def test_a_file_without_track_ids_is_refused(spark, tmp_path):
         tables.read_urban_tracks(spark, write_files(tmp_path, {"1.csv": ["frame,heading", "3,1"]}))
 
 
+def test_parquet_columns_are_bound_in_camel_case_too(spark, output):
+    rows = frames(spark, track(heading=[0.0, 20.0], x_center=[1.0, 2.0]))
+    rows.toDF(*map(header_name, rows.columns)).write.parquet(output)
+    assert_same_rows(tables.read_urban_tracks(spark, output), rows)
+
+
+def test_a_job_refuses_input_without_a_column_that_it_needs(spark, tmp_path, output):
+    frames(spark, track(heading=[0.0])).withColumnRenamed("heading", "direction").write.parquet(output)
+    for path in (output, write_files(tmp_path / "csv", {"1.csv": ["frame,trackId,Heading", "3,1,90"]})):
+        with pytest.raises(ValueError, match="no column for heading"):
+            turn_summary(spark, path)
+
+
 def test_snapshot_is_replaced_and_reads_one_recording_alone(spark, data_dir, odd_dir, output):
     snapshot_urban_tracks(spark, urban_path(data_dir), output)
     snapshot = snapshot_urban_tracks(spark, urban_path(odd_dir), output)

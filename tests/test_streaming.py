@@ -10,12 +10,32 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kinetrace.queries import live
-from kinetrace.queries.tables import table_path
-from kinetrace.schemas import FRAME_KEY, LIVE_SCHEMA
-from kinetrace.streaming import history, latest, monitor, turns
+from kinetrace.models.store import load_model
+from kinetrace.operators.features import UNSMOOTHED_FEATURES
+from kinetrace.operators.tracks import along_tracks
+from kinetrace.plans.features import scaled_unsmoothed_features
+from kinetrace.plans.turn_models import train_turn_models_ordered
+from kinetrace.queries import deliveries, live
+from kinetrace.queries.sql_parts import finite
+from kinetrace.queries.tables import table_path, urban_path, urban_tracks
+from kinetrace.schemas import FRAME_KEY, LIVE_SCHEMA, header_name
+from kinetrace.streaming import batches, history, latest, monitor, tracks, turns
 from kinetrace.streaming.batches import read_batches
-from tests.support import assert_same_rows, column, detector_scores, run_sql, track, write_files, write_rows
+from kinetrace.streaming.feeds import watch_lines
+from tests.support import (
+    as_if_huge,
+    assert_same_rows,
+    column,
+    data_folder,
+    detector_scores,
+    run_sql,
+    settings,
+    track,
+    write_files,
+    write_rows,
+)
+
+IN_FILE_TRACKS = "WINDOW w AS (PARTITION BY file_name, recording_id, track_id ORDER BY frame, line_no)"
 
 
 @pytest.fixture
@@ -131,7 +151,7 @@ def test_an_upsert_that_lost_a_partition_halfway_is_repaired_by_its_retry(spark,
     latest.upsert_frames(early, output, batch_id=0)
     latest.upsert_frames(late, output, batch_id=1)
     # As if the job had stopped after clearing a partition's folder and before refilling it.
-    log.limit(0).write.parquet(f"{output}/frames/tracks=1_0", mode="overwrite")
+    log.limit(0).write.parquet(f"{output}/frames/tracks=0_0", mode="overwrite")
     assert latest.read_latest_frames(spark, output).where("recording_id = 1").isEmpty()
     latest.upsert_frames(late, output, batch_id=1)
     assert_same_rows(latest.read_latest_frames(spark, output), run_sql(live.STREAM_LATEST_FRAMES_SQL, odd_dir))
@@ -156,7 +176,7 @@ def test_history_carries_on_past_midnight_and_a_crash(spark, odd_dir, data_dir,
     assert_history_describes(history.read_poll_history(spark, output), expected_scores(odd_dir, data_dir))
 
 
-def test_replayed_log_is_scored_and_monitored(spark, data_dir):
+def test_the_whole_log_is_scored_and_monitored(spark, data_dir):
     scored = expected_scores(data_dir, data_dir)
     found = live.stream_window_scores(spark, data_dir).orderBy("recording_id", "track_id", "end_frame")
     pd.testing.assert_frame_equal(found.toArrow().to_pandas(), scored[found.columns], check_dtype=False, rtol=1e-9)
@@ -187,6 +207,8 @@ def test_polling_monitor_outlives_empty_short_and_unreadable_input(spark, detect
         assert windows_seen() == 0
         send(inbox, range(3, 6))
         assert windows_seen() == 3
+        skipped = {Path(row.file_name).name for row in read_batches(spark, f"{output}/rejected_files").collect()}
+        assert skipped == {"100.parquet", "damaged.parquet"}
     finally:
         query.stop()
 
@@ -197,3 +219,117 @@ def test_feed_of_csv_files(spark, inbox, output):
     write_files(Path(inbox), {"feed.csv": [",".join(LIVE_SCHEMA.names), *rows]})
     turns.stream_turn_labels(spark, inbox, output, file_format="csv", interval=None).awaitTermination()
     assert column(read_batches(spark, f"{output}/labels"), "heading_change") == [0, 15, 0, 0]
+
+
+def test_a_backlog_of_files_with_overlapping_times_is_judged_as_a_whole(spark, data_dir, inbox, output):
+    log = pq.read_table(table_path(data_dir, "live_frames"))
+    for number in range(7):
+        pq.write_table(log.take(np.arange(number, len(log), 7)), f"{inbox}/{number}.parquet")
+    turns.stream_turn_labels(spark, inbox, output, interval=None).awaitTermination()
+    assert_same_rows(read_batches(spark, f"{output}/labels"), run_sql(live.STREAM_TURN_LABELS_SQL, data_dir))
+
+
+def test_hot_tracks_are_split_and_survive_a_crash_while_tails_change(spark, odd_dir, inbox, output, monkeypatch):
+    def start():
+        return turns.stream_turn_windows(spark, inbox, output, interval=None)
+
+    with as_if_huge(spark, group_rows=8):
+        play_with_crash(odd_dir, inbox, start, monkeypatch, tracks, "replace_partitions")
+    assert_same_rows(read_batches(spark, f"{output}/windows"), run_sql(live.STREAM_TURN_WINDOWS_SQL, odd_dir))
+
+
+def test_features_are_revised_as_later_rows_arrive(spark, odd_dir, inbox, output, monkeypatch):
+    def start():
+        return turns.stream_turn_features(spark, f"{output}/scaler", inbox, output, interval=None)
+
+    scaled_unsmoothed_features(urban_tracks(spark, odd_dir))[1].save(spark, f"{output}/scaler")
+    play_with_crash(odd_dir, inbox, start, monkeypatch, turns, "replace_partitions")
+    expected = run_sql(live.STREAM_TURN_FEATURES_SQL, odd_dir)
+    assert_same_rows(turns.read_live_features(spark, output), expected, tolerance=1e-6)
+
+
+def test_csv_feeds_are_bound_by_name_and_every_skipped_file_is_reported(spark, detector, inbox, output):
+    folder = data_folder("sf0.001")
+    log = pq.read_table(table_path(folder, "live_frames")).to_pandas()
+    log[0::3].rename(columns=header_name).to_csv(f"{inbox}/camel.csv", index=False)
+    log[1::3].iloc[:, ::-1].assign(remark="a, b").to_csv(f"{inbox}/_reordered.csv", index=False)
+    log[2::3].astype(dict.fromkeys(["message_id", *FRAME_KEY], float)).to_csv(f"{inbox}/floats.csv", index=False)
+    # These files are faulty on purpose.
+    log[:3].drop(columns="heading").to_csv(f"{inbox}/no heading.csv", index=False)
+    log[:3].assign(frame="soon").to_csv(f"{inbox}/words.csv", index=False)
+    write_files(Path(inbox), {"nothing.csv": [], "prose.csv": ["not a table"]})
+
+    monitor.monitor_turn_model(spark, detector, inbox, output, file_format="csv", interval=None).awaitTermination()
+    assert_report_describes(spark.read.parquet(f"{output}/report"), expected_scores(folder, folder))
+    rejected = read_batches(spark, f"{output}/rejected_files").collect()
+    reasons = {"no heading": "missing_feature", "words": "bad_record", "nothing": "empty", "prose": "bad_header"}
+    assert {Path(row.file_name).stem: row.status for row in rejected} == reasons
+
+
+def test_delivered_files_are_scored_and_accounted_for(spark, data_dir):
+    windows = run_sql(
+        f"""
+        SELECT file_name, list([x_velocity, y_velocity, change]) OVER (w ROWS 9 PRECEDING) AS features,
+            abs(change) > 10 AS label
+        FROM (SELECT *, coalesce(heading - lag(heading) OVER w, 0) AS change
+              FROM (SELECT * REPLACE ({finite(["heading", "x_velocity", "y_velocity"])})
+                    FROM ({deliveries.READ_TRACK_FILES_SQL})) {IN_FILE_TRACKS})
+        {IN_FILE_TRACKS} QUALIFY row_number() OVER w >= 10
+        """,
+        data_dir,
+    )
+    cells = 2 * windows["label"].to_numpy() + (detector_scores(data_dir, windows["features"].to_pylist()) > 0.5)
+    columns = run_sql(deliveries.INFER_FILE_SCHEMAS_SQL, data_dir).to_pandas()
+    headers = columns.groupby("file_name")["column_name"].agg(set)
+    expected = {}
+    for verdict in run_sql(deliveries.VALIDATE_TRACK_FILES_SQL, data_dir).to_pylist():
+        name, status = verdict["file_name"], verdict["status"]
+        if status == "ok" and not {"xVelocity", "yVelocity"} <= headers[name]:
+            status = "missing_feature"
+        counts = np.bincount(cells[windows["file_name"].to_numpy() == name], minlength=4) * (status == "ok")
+        expected[name] = [status, counts.sum(), *counts]
+    assert {name: rest for name, *rest in deliveries.monitor_track_files(spark, data_dir).collect()} == expected
+
+
+def test_an_engineered_feed_is_scored_by_the_models_own_feature_list(spark, odd_dir, inbox, output):
+    train_turn_models_ordered(spark, urban_path(data_folder("sf0.001")), output, n_trees=0)
+    model, (rows, _) = load_model(spark, f"{output}/model"), scaled_unsmoothed_features(urban_tracks(spark, odd_dir))
+    feed = rows.toPandas().sort_values("frame")
+    first, second = feed[: len(feed) // 2], feed[len(feed) // 2 :].astype(float).iloc[:, ::-1].assign(extra=1)
+    first.drop(columns=UNSMOOTHED_FEATURES[-1]).to_csv(f"{inbox}/short.csv", index=False)
+    for number, part in enumerate([first, second]):
+        part.to_csv(f"{inbox}/{number}.csv", index=False)
+        paths = f"{output}/model", inbox, f"{output}/monitor"
+        monitor.monitor_engineered_features(spark, *paths, interval=None).awaitTermination()
+    found = read_batches(spark, f"{output}/monitor/scores").select(*FRAME_KEY, "score")
+    assert_same_rows(found, model.score(along_tracks(rows, model.windows())).select(found.columns))
+    assert read_batches(spark, f"{output}/monitor/rejected_files").select("status").collect() == [("missing_feature",)]
+
+
+def test_a_batch_opens_only_the_partitions_that_it_touches(spark, output):
+    rows = spark.range(20).selectExpr("100 * id AS recording_id", "1L AS track_id")
+    table = rows.select("*", batches.track_partition())
+    batches.replace_partitions(table, batches.TRACK_PARTITION, output, 0)
+    touched = batches.read_touched(output, table.schema, rows.where("recording_id = 700"))
+    assert len(touched.inputFiles()) == touched.count() == 1
+
+
+def test_folders_do_not_pile_up_with_the_batches(spark, output, monkeypatch):
+    monkeypatch.setattr(batches, "BUNDLE_BATCHES", 3)
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6):
+        rows = spark.range(batch_id, batch_id + 1, numPartitions=1).selectExpr("id", "0 AS key")
+        batches.append_batch(rows, f"{output}/rows", batch_id)
+        totals = batches.add_to_totals(rows, ["key"], f"{output}/totals", batch_id)
+    assert column(read_batches(spark, f"{output}/rows"), "id", ["id"]) == list(range(7))
+    assert totals.collect() == [(0, 21)]
+    assert [len(list(Path(output).glob(folders))) for folders in ("rows/*/batch=*", "totals/*")] == [3, 2]
+
+
+def test_each_batch_knows_its_own_files_also_where_the_checkpoint_is_compacted(spark, inbox, output):
+    seen = []
+    with settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": 2}):
+        for name in "abc":
+            write_files(Path(inbox), {name: []})
+            stream = watch_lines(spark, inbox, output, "*", lambda lines, _: seen.append(lines.collect()), None)
+            stream.awaitTermination()
+    assert seen == [[(name, 1, "")] for name in "abc"]

@@ -8,16 +8,17 @@ import pytest
 
 from kinetrace.models.store import load_model
 from kinetrace.operators.features import TURN_FEATURES, UNSMOOTHED_FEATURES
-from kinetrace.plans import features, highway, scoring, stops, turn_models
+from kinetrace.plans import features, highway, scoring, stops, turn_models, workflow
 from kinetrace.queries import highway as highway_queries
 from kinetrace.queries import stops as stop_queries
 from kinetrace.queries.live import STREAM_LATEST_FRAMES_SQL
 from kinetrace.queries.tables import table_path, urban_path
 from kinetrace.queries.turns import LABEL_TURNS_SQL, TURN_WINDOWS_SQL
+from kinetrace.schemas import HIGHWAY_SCHEMA
 from kinetrace.sources.tables import read_csv
 from kinetrace.streaming import monitor
 from kinetrace.streaming.batches import read_batches
-from tests.support import area_under_roc, assert_same_rows, run_sql
+from tests.support import area_under_roc, assert_same_rows, run_sql, track, write_files, write_rows
 
 # Enough to learn from, and a tenth of the time that the full ensembles take.
 FEW_TREES = 10
@@ -59,6 +60,16 @@ def test_lane_direction_classifier(spark, data_dir, output):
     assert (tested["prediction"] == tested["lane_change"]).groupby(tested["lane_change"]).mean().mean() >= 0.7
     assert_reported(spark, output, tested, "lane_change")
     assert read_csv(spark, f"{output}/validation/metrics").first().n_rows == ceil((len(vehicles) - len(tested)) / 5)
+    metrics = read_csv(spark, f"{output}/test/metrics").first()
+    assert metrics.n_rows == len(tested)
+    assert metrics.accuracy == pytest.approx((tested["prediction"] == tested["lane_change"]).mean())
+
+
+@pytest.mark.parametrize("n_vehicles", [1, 2])
+def test_every_vehicle_is_scored_however_few_there_are(spark, tmp_path, output, n_vehicles):
+    rows = [row for n in range(n_vehicles) for row in track(n, lane_id=[2, 2 + n], y=[0.0, 3.0 * n])]
+    scored = highway.lane_change_classifier(spark, write_rows(tmp_path / "few.parquet", rows, HIGHWAY_SCHEMA), output)
+    assert [0 <= row.score <= 1 for row in scored.collect()] == [True] * n_vehicles
 
 
 def test_lane_change_classifier_starts_from_the_merged_table(spark, data_dir, output):
@@ -78,6 +89,11 @@ SELECT recording_id, track_id, start_frame, label FROM ({stop_queries.STOP_TRAIN
 TEST_FRAMES = f"SELECT recording_id, track_id, frame, label FROM ({stop_queries.CLASS_WEIGHTS_SQL}) WHERE {HELD_OUT}"
 
 
+@pytest.fixture(scope="module")
+def from_labelled_files(spark, data_dir):
+    return stop_queries.stop_workflow_end_to_end(spark, data_dir)
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
@@ -86,7 +102,7 @@ TEST_FRAMES = f"SELECT recording_id, track_id, frame, label FROM ({stop_queries.
         pytest.param(stops.stop_classifier_by_recording, TEST_FRAMES, id="by recording"),
     ],
 )
-def test_stop_classifiers(spark, data_dir, output, job, sql):
+def test_stop_classifiers(spark, data_dir, output, from_labelled_files, job, sql):
     scored = job(spark, urban_path(data_dir), table_path(data_dir, "stop_annotations"), output)
     assert_covers(scored, sql, data_dir)
     tested = scored.toPandas()
@@ -96,6 +112,26 @@ def test_stop_classifiers(spark, data_dir, output, job, sql):
     assert read_csv(spark, f"{output}/test/roc_curve").count() == tested["score"].nunique() + 1
     assert 4 <= read_csv(spark, f"{output}/history").count() <= 10
 
+    name = job.__name__.removeprefix("stop_classifier_")
+    relearned = from_labelled_files.where(from_labelled_files.model_name == name).drop("model_name")
+    assert_same_rows(relearned.toDF(*scored.columns), scored)
+    if name == "by_recording":
+        for point in read_csv(spark, f"{output}/test/precision_recall_curve").dropna().collect():
+            flagged = tested["label"][tested["score"] >= point.threshold]
+            expected = (flagged.mean() if len(flagged) else 1, flagged.sum() / tested["label"].sum())
+            assert (point.precision, point.recall) == pytest.approx(expected)
+
+
+def test_labelled_files_without_the_flag_are_refused(spark, data_dir, output):
+    with pytest.raises(ValueError, match="no column for stopped_before_pedestrian"):
+        stops.train_stop_classifiers(spark, urban_path(data_dir), output)
+
+
+def test_a_saved_feature_table_without_a_feature_is_refused(spark, tmp_path, output):
+    write_files(tmp_path / "features", {"part.csv": ["recording_id,track_id,frame,turn_binary,heading", "1,1,1,0,0"]})
+    with pytest.raises(ValueError, match="no column for heading_change"):
+        turn_models.train_on_saved_features(spark, str(tmp_path), output)
+
 
 def test_stop_training_history(spark, data_dir):
     epochs = stop_queries.stop_training_history(spark, data_dir).orderBy("epoch").collect()
@@ -135,7 +171,8 @@ def test_turn_models_start_from_saved_features_and_save_the_better_one(spark, da
 
     paths = f"{output}/model", f"{output}/features/test", f"{output}/monitor"
     monitor.monitor_engineered_features(spark, *paths, interval=None).awaitTermination()
-    assert_same_rows(read_batches(spark, f"{output}/monitor/scores"), scored.drop("model_name"))
+    monitored = read_batches(spark, f"{output}/monitor/scores").drop("file_name", "line_no")
+    assert_same_rows(monitored, scored.drop("model_name"))
     with pytest.raises(ValueError, match="needs engineered features"):
         monitor.monitor_turn_model(spark, *paths)
 
@@ -150,6 +187,19 @@ def test_turn_models_on_the_last_fifth(spark, data_dir, output):
     assert load_model(spark, f"{output}/model").features == UNSMOOTHED_FEATURES
     assert_saved_model_agrees(spark, scored.where("model_name = 'sequence'"), data_dir, output)
 
+    features.engineer_features_unsmoothed(spark, urban_path(data_dir), f"{output}/saved")
+    again = turn_models.train_on_saved_features(spark, f"{output}/saved", f"{output}/again", n_trees=FEW_TREES)
+    assert_same_rows(again, scored)
+
+
+def test_saved_labels_keep_their_threshold_and_a_small_sample_still_scores_every_row(spark, data_dir, output):
+    options = {"threshold": 5, "n_trees": FEW_TREES, "max_fit_rows": 2000}
+    assert workflow.saved_table_workflow(spark, urban_path(data_dir), output, stage="label", **options) is None
+    scored = workflow.saved_table_workflow(spark, f"{output}/no-such-input", output, **options)
+    labels = FRAME_LABELS.replace("turn_binary AS label", "(abs(heading_change) > 5)::INT AS label")
+    n_train = 4 * run_sql(labels, data_dir).num_rows // 5
+    assert_both_models(spark, scored, f"{labels} ORDER BY 1, 2, 3 OFFSET {n_train}", data_dir, f"{output}/models")
+
 
 def test_heading_features_give_the_label_away(spark, data_dir, output):
     scored = turn_models.turn_leakage_check(spark, urban_path(data_dir), output, n_trees=FEW_TREES)

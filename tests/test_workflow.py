@@ -1,4 +1,4 @@
-"""The four-stage turn workflow, with a failure on the way."""
+"""The turn workflows from delivered files, with a failure and a changed input on the way."""
 
 import pytest
 
@@ -7,7 +7,11 @@ from kinetrace.operators.features import TURN_FEATURES
 from kinetrace.plans import workflow
 from kinetrace.queries.deliveries import IMPORTED_TURN_LABELS_SQL
 from kinetrace.queries.tables import table_path
-from tests.support import assert_same_rows, data_folder, run_sql
+from kinetrace.sources.tables import read_csv
+from kinetrace.streaming.batches import read_batches
+from kinetrace.streaming.monitor import monitor_engineered_features
+from tests.odd_tables import DELIVERED_FILES
+from tests.support import area_under_roc, assert_same_rows, data_folder, run_sql, write_files
 
 TRACK_COUNTS = f"""
 SELECT file_name, recording_id, track_id, count(*) AS n_rows, count(*) FILTER (row_no >= 10) AS n_windows,
@@ -48,3 +52,31 @@ def test_workflow_continues_after_a_failure(spark, output, monkeypatch):
     assert dict(report.select("class_label", "recall").collect()) == pytest.approx(recalls)
     assert load_model(spark, f"{output}/model").features == TURN_FEATURES
     assert set(load_model_scaler(spark, f"{output}/model").statistics) == set(TURN_FEATURES)
+
+
+def test_a_changed_delivery_starts_the_workflow_afresh(spark, tmp_path, output, monkeypatch):
+    ran = []
+    for name in ("import_track_files", "_engineer", "_train", "_monitor", "_track_outcomes"):
+        monkeypatch.setattr(workflow, name, lambda *_, name=name: ran.append(name))
+    for arrivals in (list(DELIVERED_FILES)[:1], [], list(DELIVERED_FILES)[1:2]):
+        folder = write_files(tmp_path / "delivery", {name: DELIVERED_FILES[name] for name in arrivals})
+        ran.clear()
+        workflow.turn_workflow(spark, folder, output)
+        assert len(ran) == (5 if arrivals else 1)
+
+
+def test_models_from_delivered_files_can_be_monitored_on_their_own_test_table(spark, output):
+    data_dir = data_folder("sf0.1")
+    scored = workflow.train_turn_models_from_files(spark, table_path(data_dir, "track_file_lines"), output, n_trees=10)
+    records = f"SELECT file_name, line_no, turn_binary AS label FROM ({IMPORTED_TURN_LABELS_SQL})"
+    by_trees = scored.where("model_name = 'trees'").select("file_name", "line_no", "label")
+    assert_same_rows(by_trees, run_sql(records, data_dir))
+    tested = scored.where("split = 'test'")
+    assert all(area_under_roc(rows) >= 0.9 for _, rows in tested.toPandas().groupby("model_name"))
+
+    paths = f"{output}/model", f"{output}/engineered/test", f"{output}/monitor"
+    monitor_engineered_features(spark, *paths, interval=None).awaitTermination()
+    best = read_csv(spark, f"{output}/validation/comparison").where("model_rank = 1").first().model_name
+    monitored, expected = read_batches(spark, f"{output}/monitor/scores"), tested.where(tested.model_name == best)
+    assert_same_rows(monitored, expected.select(monitored.columns))
+    assert sum(row.support for row in spark.read.parquet(f"{output}/monitor/report").collect()) == expected.count()
