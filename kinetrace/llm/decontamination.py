@@ -15,7 +15,7 @@ from kinetrace.llm.relations import covered, identified_texts, is_small, merged_
 from kinetrace.sources.storage import stored
 
 # After A-Z are lowered, a word is a run of a-z, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 
 def find_contamination(
@@ -48,7 +48,7 @@ def find_contamination(
     widths = sorted(width for (width,) in shingles.select("width").distinct().collect()) or [shingle_words]
     places = _document_shingles(texts, widths)
     prefixes = side(stored(_rarest(shingles, places, side), "benchmark-prefixes"))
-    found = stored(_occurrences(texts, places, prefixes, window_words, in_place=small), "benchmark-occurrences")
+    found = stored(_occurrences(texts, places, prefixes, in_place=small), "benchmark-occurrences")
 
     hits = found.where(F.col("window").isNotNull())
     spans = merged_spans(hits.select("doc_id", "start", (F.col("start") + F.size("window")).alias("end")))
@@ -112,9 +112,7 @@ def _rarest(shingles: DataFrame, places: DataFrame, side) -> DataFrame:
     return ranked.where(F.col("rank") <= F.col("prefix_length")).select("token", "offset", "window", "width", "needed")
 
 
-def _occurrences(
-    texts: DataFrame, places: DataFrame, prefixes: DataFrame, window_words: int, *, in_place: bool
-) -> DataFrame:
+def _occurrences(texts: DataFrame, places: DataFrame, prefixes: DataFrame, *, in_place: bool) -> DataFrame:
     """The verified occurrences. Every document has a row, with a null window if need be, to carry its length.
 
     With broadcast prefixes no text moves. Otherwise shingle hashes are shuffled to the
@@ -123,16 +121,22 @@ def _occurrences(
     start = F.col("position") - F.col("offset")
     fits = (start >= 0) & (start + F.size("window") <= F.col("n_words"))
     is_candidate = (F.col("shingle") == F.col("token")) & fits
-
-    def agrees(offset: int) -> Column:
-        same = F.slice("words", start + offset + 1, "width") == F.slice("window", offset + 1, "width")
-        return F.when((start >= 0) & (offset + F.col("width") <= F.size("window")), same.cast("int")).otherwise(0)
-
-    is_contained = sum(map(agrees, range(window_words))) >= F.col("needed")
     if in_place:
-        joined = places.join(prefixes, is_candidate & is_contained, "left")
-        found = joined.where(F.col("window").isNotNull() | (F.coalesce("position", F.lit(0)) == 0))
+        carries_length = F.coalesce("position", F.lit(0)) == 0
+        candidates = places.join(prefixes, is_candidate, "left").where(F.col("window").isNotNull() | carries_length)
     else:
-        candidates = places.drop("words").join(prefixes, is_candidate).withColumnRenamed("doc_id", "holder")
-        found = texts.join(candidates, (F.col("doc_id") == F.col("holder")) & is_contained, "left")
-    return found.select("doc_id", F.size("words").alias("n_words"), start.alias("start"), "window")
+        carries_length = F.lit(True)
+        pointed = places.drop("words").join(prefixes, is_candidate)
+        candidates = texts.join(pointed, "doc_id", "left")
+
+    # Generating the span keeps the comparison from being pushed down into the loop over all words.
+    span = F.explode_outer(F.array(F.slice("words", start + 1, F.size("window")))).alias("span")
+    spans = candidates.withColumn("n_words", F.size("words")).select("*", span).drop("words")
+
+    def agrees(_: Column, offset: Column) -> Column:
+        return F.slice("span", offset + 1, "width") == F.slice("window", offset + 1, "width")
+
+    shingle_starts = F.slice("window", 1, F.size("window") - F.col("width") + 1)
+    is_contained = F.size(F.filter(shingle_starts, agrees)) >= F.col("needed")
+    window = F.when(is_contained, F.col("window")).alias("window")
+    return spans.where(is_contained | carries_length).select("doc_id", "n_words", start.alias("start"), window)
