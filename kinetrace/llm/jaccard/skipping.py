@@ -84,7 +84,8 @@ class SkipIndex:
         smallest = min(size - len(positions) + 1, self._stride)
         largest = np.minimum((size - positions) * (self._over + self._under) // self._over - size, self._stride - 1)
         lists = tokens[positions] * self._stride
-        blocks = ranges(self._blocks.searchsorted(lists + smallest), self._blocks.searchsorted(lists + largest, "right"))
+        find_block = self._blocks.searchsorted
+        blocks = ranges(find_block(lists + smallest), find_block(lists + largest, "right"))
         sizes = self._blocks[blocks] % self._stride
         last_positions = sizes - self.needed_overlap(size, sizes)
         skip_from = self._entries.searchsorted(blocks * self._stride + last_positions, "right")

@@ -56,7 +56,8 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), windows AS (
     SELECT id::VARCHAR AS item_id, least(len(words), 10) AS width,
            unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
@@ -164,7 +165,8 @@ WITH texts AS (
     SELECT doc_id, nullif(lower(trim(source)), '') AS host,
            len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-           [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+           [line FOR line IN string_split(coalesce(text, ''), chr(10))
+                 IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 3)) AS start,
@@ -176,7 +178,8 @@ WITH texts AS (
           FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1))
     GROUP BY doc_id
 ), measures AS (
-    SELECT doc_id, host, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars, n_symbols,
+    SELECT doc_id, host, n_symbols,
+           len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
            len(lines) AS n_lines, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
            coalesce(n_repeat_words, 0) AS n_repeat_words
     FROM texts LEFT JOIN repeats USING (doc_id)

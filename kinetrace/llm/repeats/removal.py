@@ -59,7 +59,8 @@ def trim_repeats(docs: DataFrame, *, min_bytes: int = MIN_REPEAT_BYTES) -> DataF
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
     marked = join_by_id(rows, repeated_spans(docs, min_bytes=min_bytes), "left")
     marked = marked.select("row", "spans", text_or_empty("row.text").cast("binary").alias("bytes"))
-    rests = marked.select("row", F.when(F.col("spans").isNotNull(), _outside_spans(whole_characters=True)).alias("rest"))
+    rest = F.when(F.col("spans").isNotNull(), _outside_spans(whole_characters=True))
+    rests = marked.select("row", rest.alias("rest"))
     trimmed = F.col("row").withField("text", F.col("rest"))
     if "n_chars" in docs.columns:
         trimmed = trimmed.withField("n_chars", F.length("rest").cast(docs.schema["n_chars"].dataType))
@@ -109,7 +110,8 @@ def _with_bytes(fragments: DataFrame, texts: DataFrame) -> DataFrame:
     def filled(fragment: Column) -> Column:
         return fragment.withField("bytes", F.substring("text", fragment["start"] + 1, fragment["size"]))
 
-    found = join_by_id(texts, stored(wanted, "wanted-fragments"), "inner").select(F.inline(F.transform("wanted", filled)))
+    holders = join_by_id(texts, stored(wanted, "wanted-fragments"), "inner")
+    found = holders.select(F.inline(F.transform("wanted", filled)))
     return found.where(F.length("bytes") == F.col("size"))
 
 

@@ -23,7 +23,7 @@ SIGNIFICANCE = 0.01
 
 STEM_CHARS = (4, 6)
 
-_VERDICT_TYPE = "struct<score: double, passages: array<struct<start: int, end: int, log_odds: double, p_value: double>>>"
+_VERDICT_TYPE = "score double, passages array<struct<start: int, end: int, log_odds: double, p_value: double>>"
 
 
 def tokens_of(words: Words) -> np.ndarray:

@@ -82,7 +82,8 @@ def _token_counts(examples: DataFrame) -> DataFrame:
             pairs, occurrences = np.unique(pairs, return_counts=True)
             starts, seen = run_starts(pairs // len(batch)), sightings(occurrences)
             toxic = seen * batch["toxic"].to_numpy(zero_copy_only=False)[pairs % len(batch)]
-            totals = [np.add.reduceat(toxic, starts), *(by.reduceat(seen - toxic, starts) for by in (np.add, np.maximum))]
+            clean = seen - toxic
+            totals = np.add.reduceat(toxic, starts), np.add.reduceat(clean, starts), np.maximum.reduceat(clean, starts)
             yield pa.record_batch([tokens, *totals], ["token", "toxic", "clean", "most_in_one"])
 
     partial = examples.mapInArrow(count, "token long, toxic long, clean long, most_in_one long")

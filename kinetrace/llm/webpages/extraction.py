@@ -32,7 +32,8 @@ def extract_main_text(pages: DataFrame, *, trust_markup: bool = True) -> DataFra
     Null or empty HTML gives an empty text, and a page without a URL is judged alone.
     """
     spark = pages.sparkSession
-    sited = pages.select("page_id", F.col("url").cast("string"), host_of(valid_text("url")).alias("site"), valid_text("html"))
+    site = host_of(valid_text("url")).alias("site")
+    sited = pages.select("page_id", F.col("url").cast("string"), site, valid_text("html"))
     trees = stored_result(spark, "style-trees", lambda: site_style_trees(sited))
     n_nodes = trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
     # Too many trees to broadcast are joined by shuffle, where Spark spreads a huge site over several tasks.
@@ -97,7 +98,8 @@ def _declarations(page: Page) -> tuple[set[Element], set[Element]]:
     marked = [element for element in page.elements if element.is_article]
     # A wrapper around the main landmark or a titled article is layout, whatever it is called.
     titles = (element.parent for element in page.elements if element.tag == "h1" and element.parent.is_article)
-    wrappers = set(_ancestry(next((element for element in marked if element.tag == "main"), None) or next(titles, None)))
+    mains = (element for element in marked if element.tag == "main")
+    wrappers = set(_ancestry(next(mains, None) or next(titles, None)))
     in_article = _branches(page, lambda element: element.is_article)
 
     def is_furniture(element: Element) -> bool:

@@ -52,7 +52,8 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     sites = nodes.where(F.col("depth") == 0).select("site", F.col("pages").alias("site_pages"))
     layout = attach(nodes, sites, ["site"]).where(F.col("pages") >= MIN_PAGE_SHARE * F.col("site_pages"))
     rated = layout.withColumns({"presentation": _entropy("style_repeats"), "content": _entropy("block_repeats")})
-    return rated.groupBy("site").applyInArrow(_rate_branches, "site string, nodes array<long>, importance array<double>")
+    schema = "site string, nodes array<long>, importance array<double>"
+    return rated.groupBy("site").applyInArrow(_rate_branches, schema)
 
 
 def _sight(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,6 +124,7 @@ def _rate_branches(layout: pa.Table) -> pa.Table:
         inherited[node["parent"]] += node["share"] * rating
         shares[node["parent"]] += node["share"]
         importance.append(rating)
-    _, reference = max(((node["content"] * node["chars"], node["content"]) for node in nodes if node["chars"]), default=(0, 0))
+    own_text = ((node["content"] * node["chars"], node["content"]) for node in nodes if node["chars"])
+    _, reference = max(own_text, default=(0, 0))
     relative = [round(rating / reference, 6) if reference > 0 else 1.0 for rating in importance]
     return pa.table({"site": [nodes[0]["site"]], "nodes": [[node["node"] for node in nodes]], "importance": [relative]})

@@ -6,7 +6,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
 from kinetrace.llm.batches import binary_array, flat_bytes, offsets_of, run_starts

@@ -49,7 +49,8 @@ def test_both_join_plans_equal_a_search_of_every_span(spark, containment):
 
     def found() -> list[set[int]]:
         rows = by_id(find_contamination(documents(spark, texts), benchmark(spark, items), min_containment=containment))
-        return [{at for span in rows[n]["spans"] for at in range(span["start"], span["end"])} for n in range(len(texts))]
+        spans = [rows[n]["spans"] for n in range(len(texts))]
+        return [{at for span in own for at in range(span["start"], span["end"])} for own in spans]
 
     assert found() == expected
     with as_if_huge(spark):

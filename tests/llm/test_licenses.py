@@ -2,8 +2,6 @@
 
 import textwrap
 
-import pytest
-
 from kinetrace.llm import queries
 from kinetrace.llm.license_templates import TEMPLATES
 from kinetrace.llm.licenses import scan_licenses
@@ -56,7 +54,8 @@ def test_size_bounds_lose_no_template(spark):
         best = max(2 * len(own & other) / (len(own) + len(other)) for other in others)
         return best if best >= 0.6 else None
 
-    table = spark.createDataFrame([*templates.items(), ("empty", None), (None, texts[0])], "license string, text string")
+    rows = [*templates.items(), ("empty", None), (None, texts[0])]
+    table = spark.createDataFrame(rows, "license string, text string")
     with as_if_huge(spark):
         found = by_id(scan_licenses(documents(spark, texts), table, min_dice=0.6))
     assert [found[n]["dice"] for n in range(len(texts))] == list(map(best_dice, texts))

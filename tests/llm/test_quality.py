@@ -25,7 +25,8 @@ def test_measures_of_hand_worked_texts(spark):
 
 def test_a_bad_host_loses_its_good_documents_and_a_small_unlucky_one_does_not(spark):
     # Documents per host as (sound, too short). The addresses are made up for the test.
-    hosts = {"https://www.Spam.example/a": (3, 20), "http://spam.example:80/b?c": (2, 20), "unlucky": (1, 2), None: (1, 9)}
+    hosts = {"https://www.Spam.example/a": (3, 20), "http://spam.example:80/b?c": (2, 20)}
+    hosts |= {"unlucky": (1, 2), None: (1, 9)}
     hosts |= {f"fine{n}": (30, n % 4) for n in range(12)}
     rows = [(text, host) for host, (good, bad) in hosts.items() for text in [prose(1, 50)] * good + ["short"] * bad]
     docs = documents(spark, [text for text, _ in rows], source=[host for _, host in rows])

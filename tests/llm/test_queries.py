@@ -14,7 +14,8 @@ OTHERS = ("toxicity", "bpe_round_trip", "sharding", "token_counts", "suffix_dedu
 def awkward_dir(tmp_path_factory):
     base = prose(1, 200)
     texts = [*ODD_TEXTS, *ODD_TEXTS, base, base.upper(), edited(base, 1, 2), f"{base}\n{base}", prose(2, 2_000)]
-    items = [None, "", "!?", "ONE", "two, three", "x " * 12, "über", *(base[start:][:120] for start in range(0, 900, 90))]
+    quotations = [base[start:][:120] for start in range(0, 900, 90)]
+    items = [None, "", "!?", "ONE", "two, three", "x " * 12, "über", *quotations]
     return write_folder(tmp_path_factory.mktemp("awkward-texts"), texts, items)
 
 

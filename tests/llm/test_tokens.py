@@ -102,7 +102,8 @@ def test_counts_of_odd_long_and_repeated_rows(spark):
     ids, path = [*range(len(texts) - 3), 99, 99, None], vocabulary_file(queries.TOKENIZER_FILE)
     count = library_counter(path)
     expected = [(key, len((text or "").encode()), n := count(text or ""), n > 1024) for key, text in zip(ids, texts)]
-    assert sorted(map(tuple, count_tokens(documents(spark, texts, ids), path).collect()), key=str) == sorted(expected, key=str)
+    found = map(tuple, count_tokens(documents(spark, texts, ids), path).collect())
+    assert sorted(found, key=str) == sorted(expected, key=str)
 
 
 def test_a_text_is_cut_only_where_no_token_can_cross():

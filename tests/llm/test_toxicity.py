@@ -36,7 +36,8 @@ def model(spark):
     texts = [f"{prose(n, 40)} {INSULT * (n % 4 == 0)} {prose(1000 + n, 40)}" for n in range(400)]
     copied = [f"{INSULT} harmless teapot"] * 200
     marks = [(n, int(n % 4 == 0 or n >= 400)) for n in range(600)]
-    return fit_toxicity(documents(spark, [*texts, *copied, None]), labels(spark, [*marks, (1, None), (None, 1), (600, 0)]))
+    odd_marks = [(1, None), (None, 1), (600, 0)]
+    return fit_toxicity(documents(spark, [*texts, *copied, None]), labels(spark, marks + odd_marks))
 
 
 @settings(deadline=None, database=None)
@@ -87,7 +88,7 @@ def test_odd_and_repeated_rows_are_scored_and_filtered_one_by_one(spark, model):
     assert kept.count() == len(texts) - 2 and kept.where(F.col("text") == INSULT).isEmpty()
 
 
-@pytest.mark.parametrize("marks", [[], [(0, 0), (1, 0)]])
+@pytest.mark.parametrize("marks", [[], [(0, 0), (1, 0)], [(2, 0)]])
 def test_without_toxic_examples_nothing_is_rejected(spark, marks):
-    docs = documents(spark, [INSULT, "calm"])
-    assert drop_toxic(docs, fit_toxicity(docs, labels(spark, marks))).count() == 2
+    docs = documents(spark, [INSULT, "calm", None])
+    assert drop_toxic(docs, fit_toxicity(docs, labels(spark, marks))).count() == 3

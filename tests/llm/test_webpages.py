@@ -20,7 +20,7 @@ def unmarked_page(number: int) -> tuple[str, str]:
     """A page whose markup says nothing about its parts, and its article."""
     title, *paragraphs = [prose(10 * number + n, 30 if n else 5) for n in range(2 + number % 3)]
     side = "".join(f"<div>Fixed box {name}</div>" for name in "ABCD") + f"<div>{prose(-number - 999, 6)}</div>"
-    body = f"<h1>{title}</h1>{''.join(f'<p>{text}' for text in paragraphs)}<p>Thanks for reading.<div>Tell a friend</div>"
+    body = f"<h1>{title}</h1><p>{'<p>'.join(paragraphs)}<p>Thanks for reading.<div>Tell a friend</div>"
     markup = f"<div><ul><li>Home<li>News</ul></div><div>{body}</div><div>{side}</div><div>Printed on day {number}</div>"
     return markup, "\n\n".join([title, *paragraphs, "Thanks for reading."])
 
@@ -30,7 +30,8 @@ def unmarked_page(number: int) -> tuple[str, str]:
     [
         ("", ""),
         ("bare  text &amp; 1 < 2", "bare text & 1 < 2"),
-        ("<title>t</title><script>'</p>'</script><p>a<b>b</b>\n c<br>d<p>&lt;e&gt;&#233;<!-- <p>x -->", "ab c d\n\n<e>é"),
+        ("<title>t</title><script>'</p>'</script><p>a<b>b</b>\n c<br>d", "ab c d"),
+        ("<p>&lt;e&gt;&#233;<!-- <p>x -->", "<e>é"),
         ('<P title="a>b">one</P>two<hr>three<div>four</span></p>five', "one\n\ntwo\n\nthree\n\nfour\n\nfive"),
         ("<header>site</header><article><header><h1>h</h1></header><p>p<footer>f</footer></article><p>x", "h\n\np"),
         ("<p>a<button>b<svg>c</svg></button>d<span hidden>e</span><form><p>f</form><div id=comments><p>g", "ad"),
