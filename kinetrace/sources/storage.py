@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -127,9 +127,29 @@ def stored(rows: DataFrame, name: str, options: Mapping[str, str] | None = None)
     Unlike a cache, the table outlives lost executors, lets later passes read only
     the columns they need, and tells the optimizer its true size.
     """
-    path = scratch_path(rows.sparkSession, name)
-    rows.write.options(**options or {}).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored_in_turn(rows, (), name, options)
+
+
+def stored_in_turn(
+    rows: DataFrame,
+    steps: Iterable[Callable[[DataFrame], DataFrame]],
+    name: str,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Store ``rows``, and then what each step makes of the table before it, which is deleted once it has served."""
+    spark = rows.sparkSession
+
+    def store(table: DataFrame) -> tuple[DataFrame, str]:
+        path = scratch_path(spark, name)
+        table.write.options(**options or {}).parquet(path)
+        return spark.read.schema(table.schema).parquet(path), path
+
+    rows, path = store(rows)
+    for step in steps:
+        file_system, served = _locate(spark, path)
+        rows, path = store(step(rows))
+        file_system.delete(served, True)
+    return rows
 
 
 def stored_result(spark: SparkSession, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
