@@ -1,5 +1,5 @@
 """Removing every long byte string that occurs twice in a corpus, by sorting suffixes.
 
-``fragments`` deals the text out so that equal strings meet, ``suffixes`` sorts a bounded collection
-column by column, and ``removal`` runs both over a corpus and cuts the repeats out.
+``fragments`` deals the text out so that equal strings meet, ``bwt`` sorts the suffixes of one collection column
+by column, ``index`` does that for all collections through files, and ``removal`` cuts the repeats out.
 """

@@ -1,6 +1,5 @@
 """Finding the repeated spans of a corpus and cutting them out."""
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,14 +7,13 @@ from pyspark.sql import functions as F
 
 from kinetrace.llm.relations import covered, identified_texts, join_by_id, merged_spans, spans_or_empty, text_or_empty
 from kinetrace.llm.repeats.fragments import cut_fragments, split_fragments, strip_widths
-from kinetrace.llm.repeats.suffixes import repeated_windows, write_index
+from kinetrace.llm.repeats.index import repeated_windows
 from kinetrace.operators.skew import attach
 from kinetrace.sources.storage import stored, stored_result
 
 MIN_REPEAT_BYTES = 400
 
-# The fragments that are sorted together on average, and the most that one key may bring.
-COLLECTION_FRAGMENTS = 8192
+# The most fragments that one key may bring to a collection.
 MAX_KEY_FRAGMENTS = 2048
 
 
@@ -81,8 +79,8 @@ def _spans(texts: DataFrame, window: int, max_key_fragments: int) -> DataFrame:
         if variants.where(is_crowded).count() == 0:
             break
         fragments = stored(split_fragments(variants.where(is_crowded), window, width), "fragments")
-    index = write_index(_in_collections(reduce(DataFrame.unionByName, sortable)), window)
-    return merged_spans(reduce(DataFrame.unionByName, [*copies, repeated_windows(index, window)]))
+    sorted_out = repeated_windows(reduce(DataFrame.unionByName, sortable), window)
+    return merged_spans(reduce(DataFrame.unionByName, copies, sorted_out))
 
 
 def _sharing_keys(fragments: DataFrame) -> DataFrame:
@@ -115,13 +113,6 @@ def _with_bytes(fragments: DataFrame, texts: DataFrame) -> DataFrame:
     return found.where(F.length("bytes") == F.col("size"))
 
 
-def _in_collections(fragments: DataFrame) -> DataFrame:
-    """Pack keys into collections. Equal windows are repeats whatever their keys, so these need not be kept apart."""
-    n_fragments, n_cores = fragments.count(), fragments.sparkSession.sparkContext.defaultParallelism
-    n_collections = max(math.ceil(n_fragments / COLLECTION_FRAGMENTS), n_cores)
-    return fragments.withColumn("collection", F.pmod("key", F.lit(n_collections)))
-
-
 def _outside_spans(*, whole_characters: bool) -> Column:
     """What is left of ``bytes`` around ``spans``, typed as a string whether or not it is valid UTF-8."""
 

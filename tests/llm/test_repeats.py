@@ -12,13 +12,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kinetrace.llm import queries
-from kinetrace.llm.batches import offsets_of
+from kinetrace.llm.repeats.bwt import END_MARKER, Transform
 from kinetrace.llm.repeats.removal import remove_repeats, repeated_spans, trim_repeats
-from kinetrace.llm.repeats.suffixes import END_MARKER, sort_suffixes
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, stored_texts
 from tests.support import as_if_huge
 
-STRINGS = st.text("abc", min_size=1, max_size=12).flatmap(lambda own: st.tuples(st.just(own), st.integers(0, len(own))))
+SYMBOLS = [b"--", b"aa", b"ab", b"ba"]
+STRINGS = st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=12), min_size=1, max_size=10)
 
 
 def counted_spans(texts: dict, window: int) -> dict[int, list[dict]]:
@@ -35,18 +35,21 @@ def counted_spans(texts: dict, window: int) -> dict[int, list[dict]]:
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(STRINGS, min_size=1, max_size=10))
-def test_every_segment_holds_its_sorted_suffixes_with_their_bwt_and_lcp(anchored):
-    strings, leads = [own.encode() for own, _ in anchored], np.array([lead for _, lead in anchored])
-    data, seen = np.frombuffer(b"".join(strings), np.uint8), 0
-    for segment in sort_suffixes(data, offsets_of(list(map(len, strings))), leads):
-        places = [(strings[number], leads[number] - segment.column) for number in segment.strings]
-        suffixes = [own[start:] for own, start in places]
-        assert suffixes == sorted(suffixes)
-        assert segment.bwt.tolist() == [own[start - 1] if start else END_MARKER for own, start in places]
-        assert segment.lcp.tolist() == [len(os.path.commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
-        seen += len(suffixes)
-    assert seen == len(data) + len(strings)
+@given(STRINGS)
+def test_inserting_columns_gives_the_sorted_suffixes_with_their_bwt_and_lcp(strings):
+    strings, alphabet = sorted(strings, key=len, reverse=True), np.array(list(map(list, SYMBOLS)), np.uint8)
+    transform = Transform.of_empty_strings(len(strings))
+    for back in range(1, len(strings[0]) + 1):
+        transform = transform.with_column(np.array([own[-back] for own in strings if len(own) >= back]), alphabet)
+
+    rows = sorted(
+        (b"".join(SYMBOLS[symbol] for symbol in own[start:]), number, len(own) - start, [END_MARKER, *own][start])
+        for number, own in enumerate(strings)
+        for start in range(len(own) + 1)
+    )
+    assert list(zip(*transform.suffix_array(), transform.bwt)) == [row[1:] for row in rows]
+    suffixes = [row[0] for row in rows]
+    assert transform.lcp.tolist() == [len(os.path.commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
 
 
 def test_the_query_equals_counting_every_window(spark, data_dir):
@@ -61,7 +64,7 @@ def test_the_query_equals_counting_every_window(spark, data_dir):
         assert tuple(found[key].values()) == (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
 
 
-@pytest.mark.parametrize("window", [1, 7, 40])
+@pytest.mark.parametrize("window", [1, 7, 19, 40])
 def test_short_windows_in_texts_of_two_letters(spark, window):
     draw = random.Random(window)
     texts = ["".join(draw.choices("aé", [window, 1], k=draw.randrange(4 * window))) for _ in range(30)]
