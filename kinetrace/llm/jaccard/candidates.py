@@ -74,7 +74,10 @@ def profile_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
 def shared_prefixes(
     texts: DataFrame, profile: DataFrame, sets: DataFrame, shingle_words: int, threshold: Fraction
 ) -> DataFrame:
-    """One row ``(doc_id, token)`` for each token in the prefix of one of ``sets`` that another document holds too."""
+    """One row for each ``token`` in the prefix of one of ``sets`` that another document holds too.
+
+    Beside the set's ``doc_id`` and ``size``, ``rest`` counts its tokens from this one on.
+    """
     n_shingles = profile.agg(F.sum("size")).first()[0] or 0
     n_cores = texts.sparkSession.sparkContext.defaultParallelism
     n_buckets = min(max(math.ceil(n_shingles / BUCKET_SHINGLES), 8 * n_cores), _MAX_BUCKETS)
@@ -84,7 +87,9 @@ def shared_prefixes(
     # The shingles that nobody else holds come first in the order, and use up their part of the prefix.
     length = F.size("tokens") - F.ceil(F.col("size") * threshold.numerator / threshold.denominator) + 1
     hopeful = shared.join(sets.select("doc_id", "size"), "doc_id").where(length > 0)
-    return hopeful.select("doc_id", F.explode(F.slice(F.sort_array("tokens"), 1, length)).alias("token"))
+    prefix = F.posexplode(F.slice(F.sort_array("tokens"), 1, length)).alias("place", "token")
+    placed = hopeful.select("doc_id", "size", F.size("tokens").alias("n_shared"), prefix)
+    return placed.select("token", "doc_id", "size", (F.col("n_shared") - F.col("place")).alias("rest"))
 
 
 def with_shingles(rows: DataFrame, shingle_words: int) -> DataFrame:

@@ -26,6 +26,9 @@ BLOCK_SHINGLES = 250_000
 # A set fills its block by so many shingles more than it has, which bounds blocks of tiny sets too.
 _SET_WEIGHT = 64
 
+# Small row groups let a reader pass over the wide rows with little memory.
+_BLOCK_FILES = {"parquet.block.size": "8388608", "parquet.page.size.row.check.min": "1"}
+
 
 def jaccard_join(
     docs: DataFrame,
@@ -95,9 +98,12 @@ class _Join:
     def _neighbourhoods(self, texts: DataFrame, profile: DataFrame, distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The sets that may have a partner, each with its ``hood``, and the pairs of hoods that share a token."""
         prefixes = stored(shared_prefixes(texts, profile, distinct, self.shingle_words, self.threshold), "prefixes")
-        lists = prefixes.groupBy("token").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        lists = stored(lists.where(F.col("first") < F.col("last")).drop("last"), "prefix-lists")
-        entries = attach(prefixes, lists, ["token"])
+        lists = prefixes.groupBy("token").agg(F.min("doc_id"), F.max("doc_id"), F.min("size"))
+        lists = lists.toDF("token", "first", "last", "smallest").where(F.col("first") < F.col("last")).drop("last")
+        # An entry must leave room for the overlap that even the smallest set of its list would need.
+        over, under = self.threshold.as_integer_ratio()
+        has_room = F.col("rest").cast("long") * (over + under) >= (F.col("size") + F.col("smallest")) * over
+        entries = attach(prefixes, stored(lists, "prefix-lists"), ["token"]).where(has_room)
         hoods = stored(entries.groupBy("doc_id").agg(F.min("first").alias("hood")), "neighbourhoods")
 
         reach = stored(attach(entries, hoods, ["doc_id"]).select("token", "hood").distinct(), "neighbourhood-tokens")
@@ -106,13 +112,15 @@ class _Join:
 
         wanted = stored(attach(distinct.drop("fingerprint"), hoods, ["doc_id"]), "wanted-sets")
         sets = with_shingles(attach(texts, wanted, ["doc_id"]), self.shingle_words)
-        return stored(sets.withColumnRenamed("doc_id", "node"), "sets").withColumn("settled", _unsettled()), neighbours
+        sets = stored(sets.withColumnRenamed("doc_id", "node"), "sets")
+        return sets.withColumn("settled", F.lit(None).cast("long")), neighbours
 
     def _components(self, sets: DataFrame, neighbours: DataFrame) -> DataFrame:
         """Connect the sets without comparing all blocks of a large family with each other.
 
-        First each block of a split hood meets only itself and the next. The large components that emerge
-        then get blocks of their own, and all blocks meet except those of the same component.
+        First each block of a split hood meets only itself, the next block and the hood's smallest set, which is the
+        likeliest partner of documents that share a long passage. The large components that emerge then get
+        blocks of their own, and all blocks meet except those of the same component.
         """
         groups = self._groups(sets)
         pairs = _group_pairs(groups, neighbours)
@@ -139,15 +147,17 @@ class _Join:
     def _groups(self, sets: DataFrame) -> DataFrame:
         """How many blocks each hood needs for its unsettled sets, and for those of each large component."""
         parts = F.least(F.ceil(_weight() / self.block_shingles), F.count("*")).alias("parts")
-        return stored(sets.groupBy(_group(), "hood", "settled").agg(parts), "block-groups")
+        hub = F.min(F.struct("size", "node"))["node"].alias("hub")
+        return stored(sets.groupBy(_group(), "hood", "settled").agg(parts, hub), "block-groups")
 
     def _compare(self, sets: DataFrame, groups: DataFrame, tiles: DataFrame) -> DataFrame:
         """For each linked set of each tile: the smallest set that it reaches there, and its partners' documents."""
-        placed = attach(sets.select("*", _group()), groups.select("group", "parts"), ["group"])
-        block = _block("group", F.pmod(F.xxhash64("node"), "parts"))
-        member = F.struct("node", "copies", "shingles")
-        blocks = placed.groupBy(block).agg(F.collect_list(member)).toDF("block", "members")
-        blocks = stored(blocks, "blocks", {"parquet.block.size": "8388608", "parquet.page.size.row.check.min": "1"})
+        placed = attach(sets.select("*", _group()), groups.select("group", "parts", "hub"), ["group"])
+        joins_all = (F.col("node") == F.col("hub")) & F.lit(not self.count_links)
+        parts = F.when(joins_all, _parts("parts")).otherwise(F.array(F.pmod(F.xxhash64("node"), "parts")))
+        members = F.collect_list(F.struct("node", "copies", "shingles"))
+        blocks = placed.withColumn("part", F.explode(parts)).groupBy(_block("group", "part")).agg(members)
+        blocks = stored(blocks.toDF("block", "members"), "blocks", _BLOCK_FILES)
         # A block that meets itself is carried once.
         alone = tiles.where(F.col("left") == F.col("right")).join(blocks.toDF("left", "probes"), "left")
         paired = tiles.where(F.col("left") != F.col("right")).join(blocks.toDF("left", "probes"), "left")
@@ -163,10 +173,6 @@ class _Join:
         return work.mapInArrow(link, "node long, root long, partners long")
 
 
-def _unsettled() -> Column:
-    return F.lit(None).cast("long")
-
-
 def _weight() -> Column:
     return F.sum(F.col("size") + _SET_WEIGHT)
 
@@ -175,10 +181,14 @@ def _group() -> Column:
     return F.concat_ws("/", "hood", "settled").alias("group")
 
 
-def _block(group: str, part: Column) -> Column:
+def _block(group: str, part: str) -> Column:
     return F.concat_ws("#", group, part)
 
 
+def _parts(count: str, first: Column | int = 0) -> Column:
+    return F.sequence(F.lit(first), F.col(count) - 1)
+
+
 def _group_pairs(groups: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Each two groups of neighbouring hoods, once."""
     left, right = (groups.toDF(*(f"{side}_{name}" for name in groups.columns)) for side in ("left", "right"))
@@ -190,18 +200,18 @@ def _all_tiles(pairs: DataFrame) -> DataFrame:
     """Each two blocks of these pairs of groups, once."""
     first_right = F.when(F.col("left_group") == F.col("right_group"), F.col("left_part")).otherwise(0)
     return (
-        pairs.withColumn("left_part", F.explode(F.sequence(F.lit(0), F.col("left_parts") - 1)))
-        .withColumn("right_part", F.explode(F.sequence(first_right, F.col("right_parts") - 1)))
-        .select(_block("left_group", F.col("left_part")), _block("right_group", F.col("right_part")))
+        pairs.withColumn("left_part", F.explode(_parts("left_parts")))
+        .withColumn("right_part", F.explode(_parts("right_parts", first_right)))
+        .select(_block("left_group", "left_part"), _block("right_group", "right_part"))
         .toDF("left", "right")
     )
 
 
 def _ring_tiles(groups: DataFrame) -> DataFrame:
     """Each block with itself and with the next of its group."""
-    parts = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    parts = groups.withColumn("part", F.explode(_parts("parts")))
     met = parts.withColumn("other", F.explode(F.array("part", (F.col("part") + 1) % F.col("parts"))))
-    return met.select(_block("group", F.col("part")), _block("group", F.col("other"))).toDF("left", "right")
+    return met.select(_block("group", "part"), _block("group", "other")).toDF("left", "right")
 
 
 def _link_tile(probes: list[dict], indexed: list[dict] | None, threshold: Fraction) -> np.ndarray:

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kinetrace.llm.jaccard import join
 from kinetrace.llm.jaccard.components import connected_components
 from kinetrace.llm.jaccard.join import drop_near_duplicates, jaccard_join
 from kinetrace.llm.jaccard.skipping import SkipIndex, similar_sets
@@ -73,13 +74,27 @@ def test_similar_sets_derive_their_overlaps_instead_of_reading_candidates_again(
 
 def test_components_and_link_counts_equal_all_pairs(spark, texts):
     found = by_id(jaccard_join(documents(spark, texts), block_shingles=2000))
-    assert {key: (row["n_shingles"], row["component_id"], row["n_links"]) for key, row in found.items()} == all_pairs(texts)
+    results = {key: (row["n_shingles"], row["component_id"], row["n_links"]) for key, row in found.items()}
+    assert results == all_pairs(texts)
 
 
 def test_hot_shingles_and_split_families_lose_no_link(spark, texts):
     with as_if_huge(spark, group_rows=20):
         found = by_id(jaccard_join(documents(spark, texts), count_links=False, block_shingles=700))
-    assert {key: row["component_id"] for key, row in found.items()} == {n: row[1] for n, row in all_pairs(texts).items()}
+    expected = {key: component for key, (_, component, _) in all_pairs(texts).items()}
+    assert {key: row["component_id"] for key, row in found.items()} == expected
+
+
+def test_blocks_meet_in_linear_numbers_for_a_huge_family_and_for_a_passage_in_many_texts(spark, monkeypatch):
+    base, passage = prose(1, 200), prose(2, 104)
+    family = [f"{base} last{n}" for n in range(300)]
+    # Only those with up to 15 words of their own reach the threshold, most of them with the first alone.
+    sharing = [f"{passage} {' '.join(f'{n}-{at}' for at in range(13 + n % 8 if n else 10))}" for n in range(600)]
+    n_tiles, compare = [], join._Join._compare
+    monkeypatch.setattr(join._Join, "_compare", lambda *given: n_tiles.append(given[3].count()) or compare(*given))
+    found = by_id(jaccard_join(documents(spark, family + sharing), count_links=False, block_shingles=2000))
+    assert [found[n]["component_id"] for n in range(900)] == [0] * 300 + [300 + n * (n % 8 > 2) for n in range(600)]
+    assert sum(n_tiles) < 130
 
 
 def test_repeated_rows_are_one_document_and_rows_without_an_id_go(spark):
