@@ -3,6 +3,7 @@
 import pytest
 
 from kinetrace.llm import queries
+from kinetrace.llm.__main__ import main
 from tests.llm.corpus import ODD_TEXTS, edited, prose, write_folder
 from tests.support import assert_same_rows, run_sql
 
@@ -29,3 +30,8 @@ def test_query_matches_its_sql(request, spark, name, folder):
 @pytest.mark.parametrize("name", [*STATED, *OTHERS])
 def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
     assert getattr(queries, name)(spark, write_folder(tmp_path, [])).collect() == []
+
+
+def test_the_command_line_writes_a_querys_result(spark, awkward_dir, output):
+    main(["token_counts", awkward_dir, output])
+    assert_same_rows(spark.read.parquet(output), queries.token_counts(spark, awkward_dir))
