@@ -47,6 +47,15 @@ def join_by_id(docs: DataFrame, details: DataFrame, how: str) -> DataFrame:
     return named.unionByName(docs.join(F.broadcast(ids), "doc_id", "left_anti"), allowMissingColumns=True)
 
 
+def with_lists(rows: DataFrame, lookup: DataFrame, key: str, lists: str) -> DataFrame:
+    """Left-join a table of lists. It is broadcast if their entries, which are counted first, are few enough.
+
+    Otherwise both sides are shuffled, and Spark spreads the rows of a hot key over several tasks.
+    """
+    n_entries = lookup.agg(F.sum(F.size(lists))).first()[0] or 0
+    return rows.join(F.broadcast(lookup) if n_entries <= max_broadcast_rows(rows.sparkSession) else lookup, key, "left")
+
+
 def merged_spans(spans: DataFrame) -> DataFrame:
     """Unite half-open spans ``(doc_id, start, end)`` that overlap or touch, into one sorted list per document."""
     earlier = Window.partitionBy("doc_id").orderBy("start", "end")

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,60 +10,71 @@ from pyspark.sql import functions as F
 
 from kinetrace.llm.batches import balanced_batches, id_field
 from kinetrace.llm.quality import host_of
-from kinetrace.llm.relations import valid_text
+from kinetrace.llm.relations import valid_text, with_lists
 from kinetrace.llm.webpages.dom import FLOW_TAGS, Block, Element, Page
 from kinetrace.llm.webpages.style_tree import site_style_trees
-from kinetrace.operators.skew import max_broadcast_rows
 from kinetrace.sources.storage import stored_result
 
-# The importance that a branch needs to stay. Within the article it goes only if it is nearly pure template.
+# What a branch needs to stay. Within the article it goes only if it is nearly pure template.
 MIN_IMPORTANCE = 0.7
+MIN_INFORMATION = 0.2
 MIN_IMPORTANCE_IN_ARTICLE = 0.25
 
 
+class Rating(NamedTuple):
+    """What a site's tree says of a branch. One that the tree lacks is the page's own, and counts in full."""
+
+    importance: float = 1.0
+    information: float = 1.0
+
+
 def extract_main_text(pages: DataFrame, *, trust_markup: bool = True) -> DataFrame:
     """Each row's ``page_id``, ``url``, main ``text`` and its ``n_chars``, from the whole ``html``.
 
-    Branches that are much the same across a host's pages go. Entropy cannot tell comments or changing adverts from
-    the article, and knows nothing of a host's only page, so with ``trust_markup`` whatever the markup itself
-    declares to be no part of the article goes too. Character references are decoded, white space within a
-    block becomes one space, and blocks are joined by a blank line.
+    Branches go that are much the same across a host's pages, or that say little. Entropy cannot tell long reader
+    comments from the article, and knows nothing of a host's only page, so with ``trust_markup`` whatever the
+    markup itself declares to be no part of the article goes too. Character references are decoded, white space
+    within a block becomes one space, and blocks are joined by a blank line.
 
     Every row gives one result and counts as a page of its host, also if it is repeated or lacks an id.
     Null or empty HTML gives an empty text, and a page without a URL is judged alone.
     """
-    spark = pages.sparkSession
     site = host_of(valid_text("url")).alias("site")
     sited = pages.select("page_id", F.col("url").cast("string"), site, valid_text("html"))
-    trees = stored_result(spark, "style-trees", lambda: site_style_trees(sited))
-    n_nodes = trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
-    # Too many trees to broadcast are joined by shuffle, where Spark spreads a huge site over several tasks.
-    with_trees = sited.join(F.broadcast(trees) if n_nodes <= max_broadcast_rows(spark) else trees, "site", "left")
+    trees = stored_result(pages.sparkSession, "style-trees", lambda: site_style_trees(sited))
+    with_trees = with_lists(sited, trees, "site", "nodes")
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in balanced_batches(batches, "html"):
-            importance, texts = {}, []
-            for row, (site, markup) in enumerate(zip(batch["site"].to_pylist(), batch["html"].to_pylist())):
-                if site not in importance:
-                    importance[site] = dict(zip(*(batch[name][row].as_py() or () for name in ("nodes", "importance"))))
-                texts.append(main_text(Page(site or "", markup), importance[site], trust_markup))
+            sites, ratings, texts = batch["site"].to_pylist(), {}, []
+            for site, row in {site: row for row, site in enumerate(sites)}.items():
+                nodes, *values = (batch[name][row].as_py() or () for name in ("nodes", *Rating._fields))
+                ratings[site] = dict(zip(nodes, map(Rating, *values)))
+            for site, markup in zip(sites, batch["html"].to_pylist()):
+                texts.append(main_text(Page(site or "", markup), ratings[site], trust_markup))
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     texts = with_trees.mapInArrow(extract, f"{id_field(pages, 'page_id')}, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def main_text(page: Page, importance: Mapping[int, float], trust_markup: bool = True) -> str:
-    """Prune one page by its site's tree. A node that the tree lacks is the page's own, and fully important."""
+def main_text(page: Page, tree: Mapping[int, Rating], trust_markup: bool = True) -> str:
+    """Prune one page by its site's tree."""
+    ratings = {element: tree.get(element.node, Rating()) for element in page.elements}
     declared, excluded = _declarations(page) if trust_markup else (set(), set())
-    body = _body([block for block in page.blocks if block.element not in excluded], importance, bool(declared))
+    body = _body([block for block in page.blocks if block.element not in excluded], ratings, bool(declared))
     article = declared or _branches(page, lambda element: element is body)
-    spine = set(_ancestry(body))
+    titles = [element for element, own in ratings.items() if element.tag == "h1" and own.importance >= MIN_IMPORTANCE]
+    spine = {*_ancestry(body), *_ancestry(next(iter(titles), None))}
 
     def is_template(element: Element) -> bool:
+        importance, information = ratings[element]
         if element in spine or (element.parent is body and element.tag in FLOW_TAGS):
             return False
-        return importance.get(element.node, 1.0) < (MIN_IMPORTANCE_IN_ARTICLE if element in article else MIN_IMPORTANCE)
+        if element in article:
+            return importance < MIN_IMPORTANCE_IN_ARTICLE
+        # Only a whole branch beside the article must say much, not each of its parts.
+        return importance < MIN_IMPORTANCE or (element.parent in spine and information < MIN_INFORMATION)
 
     removed = _branches(page, is_template) | excluded
     return "\n\n".join(block.text for block in page.blocks if block.element not in removed)
@@ -83,11 +95,11 @@ def _branches(page: Page, is_top: Callable[[Element], bool]) -> set[Element]:
     return found
 
 
-def _body(blocks: list[Block], importance: Mapping[int, float], is_declared: bool) -> Element | None:
+def _body(blocks: list[Block], ratings: Mapping[Element, Rating], is_declared: bool) -> Element | None:
     """The element with the most important running text, which stays even where other pages copy it."""
     weights = Counter()
     for element, text, link_chars in blocks:
-        rating = importance.get(element.node, 1.0)
+        rating = ratings[element].importance
         if is_declared or rating >= MIN_IMPORTANCE_IN_ARTICLE:
             weights[element.parent if element.tag in FLOW_TAGS else element] += (len(text) - link_chars) * rating
     return max(weights, key=weights.get, default=None)

@@ -1,13 +1,15 @@
 """Merging the pages of each site into a style tree, and rating its nodes by entropy.
 
 A node is a place in the site's layout. Its *presentation* matters if its children are arranged differently from
-page to page, and its *content* if its text blocks differ. A branch in which neither varies is the site's template.
+page to page, and its *content* if its text blocks differ. A branch in which neither varies is the site's template,
+and one that varies but says little, like a rotating advert, carries little of the site's information.
 Pages are merged by aggregation, so a site with a third of all pages is never gathered in one task.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -35,15 +37,17 @@ _SIGHTINGS = pa.schema(
         "depth": pa.int32(),
         "style": pa.int64(),
         "share": pa.float64(),
+        "branch_chars": pa.int64(),
         "blocks": pa.list_(pa.struct({"block": pa.int64(), "chars": pa.int32()})),
     }
 )
 
 
 def site_style_trees(pages: DataFrame) -> DataFrame:
-    """For pages (``site``, ``html``): each site's layout ``nodes`` and the ``importance`` of their branches.
+    """For pages (``site``, ``html``): each site's layout ``nodes``, and two ratings of their branches.
 
-    Importance is relative to the node that carries most of the site's own text, which has 1.
+    ``importance`` is the combined entropy, and ``information`` is that times the branch's text per page.
+    Both are relative to the node that carries most of the site's own text, which has 1.
     Sites with fewer than ``MIN_PAGES`` pages, and pages without a site, give no tree.
     """
     known = pages.where(F.col("site").isNotNull()).select("site", "html")
@@ -52,7 +56,7 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     sites = nodes.where(F.col("depth") == 0).select("site", F.col("pages").alias("site_pages"))
     layout = attach(nodes, sites, ["site"]).where(F.col("pages") >= MIN_PAGE_SHARE * F.col("site_pages"))
     rated = layout.withColumns({"presentation": _entropy("style_repeats"), "content": _entropy("block_repeats")})
-    schema = "site string, nodes array<long>, importance array<double>"
+    schema = "site string, nodes array<long>, importance array<double>, information array<double>"
     return rated.groupBy("site").applyInArrow(_rate_branches, schema)
 
 
@@ -73,19 +77,22 @@ def _nodes_of(page: Page) -> Iterator[tuple]:
             elements[element.node] = element
             children[element.parent and element.parent.node][element.node] = None
             element = element.parent
-    for node, element in elements.items():
-        parent = element.parent and element.parent.node
+    chars = Counter({node: sum(own.values()) for node, own in blocks.items()})
+    for node, element in sorted(elements.items(), key=lambda item: -item[1].depth):
+        parent, style = element.parent and element.parent.node, hash(tuple(children[node]))
         share = 1 / (len(children[parent]) + (parent in blocks))
-        yield node, parent, element.depth, hash(tuple(children[node])), share, list(blocks.get(node, {}).items())
+        chars[parent] += chars[node]
+        yield node, parent, element.depth, style, share, chars[node], list(blocks.get(node, {}).items())
 
 
 def _presentation(sightings: DataFrame) -> DataFrame:
     place = ["site", "node", "parent", "depth"]
-    styles = sightings.groupBy(*place, "style").agg(F.count("*").alias("uses"), F.sum("share").alias("share"))
+    totals = [F.sum(name).alias(name) for name in ("share", "branch_chars")]
+    styles = sightings.groupBy(*place, "style").agg(F.count("*").alias("uses"), *totals)
     nodes = styles.groupBy(*place).agg(
         F.sum("uses").alias("pages"),
         F.count("*").alias("styles"),
-        F.sum("share").alias("share"),
+        *totals,
         _mean_log("uses", weight="uses").alias("style_repeats"),
     )
     return nodes.where(F.col("pages") >= MIN_PAGES)
@@ -107,9 +114,8 @@ def _entropy(mean_log_uses: str) -> Column:
     return F.round(1 - F.col(mean_log_uses) / F.log("pages"), 9)
 
 
-def _rate_branches(layout: pa.Table) -> pa.Table:
-    """Combine one site's entropies from the leaves up. The more styles a node has, the less its children count."""
-    nodes = sorted(layout.to_pylist(), key=lambda node: (-node["depth"], node["node"]))
+def _composite_importance(nodes: list[dict]) -> list[float]:
+    """Combine one site's entropies, deepest node first. The more styles a node has, the less its children count."""
     inherited, shares, importance = defaultdict(float), defaultdict(float), []
     for node in nodes:
         own, rating = node["node"], node["content"]
@@ -124,7 +130,18 @@ def _rate_branches(layout: pa.Table) -> pa.Table:
         inherited[node["parent"]] += node["share"] * rating
         shares[node["parent"]] += node["share"]
         importance.append(rating)
-    own_text = ((node["content"] * node["chars"], node["content"]) for node in nodes if node["chars"])
-    _, reference = max(own_text, default=(0, 0))
-    relative = [round(rating / reference, 6) if reference > 0 else 1.0 for rating in importance]
-    return pa.table({"site": [nodes[0]["site"]], "nodes": [[node["node"] for node in nodes]], "importance": [relative]})
+    return importance
+
+
+def _rate_branches(layout: pa.Table) -> pa.Table:
+    nodes = sorted(layout.to_pylist(), key=lambda node: (-node["depth"], node["node"]))
+    importance = np.array(_composite_importance(nodes))
+    information = importance * [node["branch_chars"] / node["pages"] for node in nodes]
+    main = max(nodes, key=lambda node: (node["content"] or 0) * (node["chars"] or 0))
+    if main["content"]:
+        ratings = importance / main["content"], information / (main["content"] * main["chars"] / main["pages"])
+    else:
+        # A site of nothing but copies shows no difference between its parts.
+        ratings = np.ones((2, len(nodes)))
+    columns = [nodes[0]["site"], [node["node"] for node in nodes], *np.round(ratings, 6)]
+    return pa.table([[value] for value in columns], ["site", "nodes", "importance", "information"])

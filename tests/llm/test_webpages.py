@@ -69,10 +69,13 @@ def test_odd_rows_and_a_site_of_nothing_but_copies(spark):
     assert list(map(tuple, rows)) == [article, ("", 0), ("", 0), (long, len(long)), *[article] * 4]
 
 
-def test_the_query_returns_each_pages_article(spark, data_dir):
-    found = by_id(queries.html_extraction(spark, data_dir), "page_id")
-    for page in queries.table(spark, data_dir, "pages").collect():
+def test_the_query_returns_each_pages_article_and_the_style_tree_alone_nearly_all(spark, data_dir):
+    stored, articles = queries.table(spark, data_dir, "pages"), {}
+    for page in stored.collect():
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
         blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
-        assert found.pop(page.page_id)["text"] == "\n\n".join(filter(None, blocks))
-    assert not found
+        articles[page.page_id] = "\n\n".join(filter(None, blocks))
+    assert dict(queries.html_extraction(spark, data_dir).select("page_id", "text").collect()) == articles
+    # Hosts with only one or two pages have no tree.
+    unaided = extract_main_text(stored, trust_markup=False).collect()
+    assert sum(row.text == articles[row.page_id] for row in unaided) > 0.75 * len(articles)
