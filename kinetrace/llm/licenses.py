@@ -13,8 +13,10 @@ from kinetrace.llm.relations import identified_texts, is_small, text_or_empty
 from kinetrace.sources.storage import stored
 from kinetrace.sources.tables import small_table
 
-# What ends a paragraph (a line without letters or digits), a line and a sentence.
-_PASSAGE_ENDS = (r"\n[^\n\p{L}\p{N}]*+\n", "\n", r"[.!?][ \t]|\n")
+# A paragraph ends at a line without letters or digits.
+_PARAGRAPH_END = r"\n[^\n\p{L}\p{N}]*+\n"
+_SENTENCE_END = r"[.!?][ \t]"
+_WORD = r"[a-z\p{L}\p{N}]+"
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
@@ -70,24 +72,43 @@ def _normalised(text: Column) -> Column:
     return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
 
+def _words(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda word: F.xxhash64(word))
+
+
 def _with_bigrams(passages: DataFrame) -> DataFrame:
-    """Replace the normalised ``text`` by a row for each distinct ``bigram``, with its ``place`` in a set of ``size``."""
-    worded = passages.withColumn("words", F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+"), 0))
-    count = F.greatest(F.size("words") - 1, F.lit(0))
-    pairs = F.zip_with(F.slice("words", 1, count), F.slice("words", 2, count), lambda a, b: F.xxhash64(a, b))
-    sets = worded.withColumn("bigrams", F.array_distinct(pairs)).withColumn("size", F.size("bigrams"))
+    """Replace the hashed ``words`` by a row for each distinct ``bigram``, with its ``place`` in a set of ``size``."""
+    firsts = F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0)))
+    pairs = F.transform(firsts, lambda word, place: F.shiftleft(word, 1).bitwiseXOR(F.get("words", place + 1)))
+    sets = passages.withColumn("bigrams", F.array_distinct(pairs)).withColumn("size", F.size("bigrams"))
     # A plain explode would make the optimizer add a filter that builds every set a second time.
-    return sets.select("*", F.posexplode_outer("bigrams").alias("place", "bigram")).drop("text", "words", "bigrams")
+    return sets.select("*", F.posexplode_outer("bigrams").alias("place", "bigram")).drop("words", "bigrams")
 
 
 def _template_index(templates: DataFrame) -> DataFrame:
     named = templates.where(F.col("license").isNotNull())
-    texts = named.select("license", _normalised(text_or_empty()).alias("text")).distinct()
-    bigrams = _with_bigrams(texts.withColumn("template", F.xxhash64("text")))
+    texts = named.select("license", _words(_normalised(text_or_empty())).alias("words")).distinct()
+    bigrams = _with_bigrams(texts.withColumn("template", F.xxhash64("words")))
     return bigrams.where(F.col("bigram").isNotNull()).drop("place").withColumnRenamed("size", "template_size")
 
 
 def _passage_bigrams(texts: DataFrame) -> DataFrame:
-    normalised = texts.select("doc_id", _normalised(F.col("text")).alias("whole"))
-    passages = F.array_distinct(F.concat(F.array("whole"), *(F.split("whole", end) for end in _PASSAGE_ENDS)))
-    return _with_bigrams(normalised.select("doc_id", F.posexplode_outer(passages).alias("passage", "text")))
+    """Only sentences are split into words. Longer passages are put together from them, if they have several parts."""
+
+    def sentences_of(line: Column) -> Column:
+        return F.transform(F.split(line, _SENTENCE_END), _words)
+
+    def lines_of(paragraph: Column) -> Column:
+        return F.transform(F.split(paragraph, "\n"), sentences_of)
+
+    def composed(passages: Column, depth: int) -> Column:
+        joined = F.filter(passages, lambda parts: F.size(parts) > 1)
+        for _ in range(depth):
+            joined = F.transform(joined, lambda parts: F.flatten(parts))
+        return joined
+
+    split = F.transform(F.split(_normalised(F.col("text")), _PARAGRAPH_END), lines_of)
+    paragraphs, lines = F.col("paragraphs"), F.flatten("paragraphs")
+    passages = F.concat(F.flatten(lines), composed(lines, 1), composed(paragraphs, 2), composed(F.array(paragraphs), 3))
+    nested = texts.select("doc_id", split.alias("paragraphs"))
+    return _with_bigrams(nested.select("doc_id", F.posexplode_outer(passages).alias("passage", "words")))
