@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinetrace.functions.numeric import SEED, seeded_fraction
 from kinetrace.llm.batches import balanced_batches, list_array, run_starts
 from kinetrace.llm.relations import valid_text
 from kinetrace.llm.toxicity.model import ProbabilityCurve, ToxicityModel, WordOdds, evidence, sightings, tokens_of
@@ -64,7 +65,10 @@ def _examples(docs: DataFrame, labels: DataFrame, max_fit_docs: int) -> DataFram
 
     toxic = F.col("toxic").cast("int")
     marked = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg((F.max(toxic) == 1).alias("toxic"))
-    sample = stored(marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_fit_docs), "toxic-labels")
+    # Thinning them first keeps every task from offering a whole sample to the one that picks it.
+    draw = seeded_fraction(SEED, ["doc_id"])
+    thinned = marked.where(draw * marked.count() < 2 * max_fit_docs + 50)
+    sample = stored(thinned.orderBy(draw, "doc_id").limit(max_fit_docs), "toxic-labels")
     texts = attach(docs.select("doc_id", "text"), sample, ["doc_id"]).select("toxic", valid_text())
     grouped = texts.mapInArrow(families, "toxic boolean, text string, family long").groupBy("family", "toxic")
     return stored(grouped.agg(F.min("text").alias("text")).drop("family"), "toxic-examples")
