@@ -7,7 +7,7 @@ interpolation, map a constant column to 0.5, and cannot keep a null.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.operators.columns import Summary, summarise_columns
@@ -24,11 +24,14 @@ class Scaler:
 
     statistics: Mapping[str, tuple[float | None, float | None]]
 
+    def scale(self, name: str, value: Column) -> Column:
+        """A value on the scale of the named column."""
+        centre, spread = self.statistics[name]
+        return (value.cast("double") - centre) / spread
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Scale the fitted columns in place. Null, NaN and infinities stay what they are."""
-        return rows.withColumns(
-            {name: (F.col(name).cast("double") - centre) / spread for name, (centre, spread) in self.statistics.items()}
-        )
+        return rows.withColumns({name: self.scale(name, F.col(name)) for name in self.statistics})
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per column with its centre and spread."""

@@ -51,9 +51,9 @@ def sliding_windows(
     return Step(apply, reach=length - 1)
 
 
-def blocks(features: Sequence[str], label: str, length: int = WINDOW_LENGTH) -> Step:
+def blocks(features: Sequence[str], label: str, length: int = WINDOW_LENGTH, *, all_rows: bool = False) -> Step:
     """Windows that do not overlap, with the ``start_frame`` and ``label`` of their first row."""
-    windows = sliding_windows(features, length, stride=length)
+    windows = sliding_windows(features, length, stride=length, all_rows=all_rows)
 
     def apply(rows: DataFrame, track: WindowSpec) -> DataFrame:
         first = {"start_frame": "frame", "label": label}

@@ -1,16 +1,16 @@
 """The training set of the pedestrian-stop classifiers that look at blocks of frames."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.operators.cleaning import blank_non_finite, fill_missing
+from kinetrace.operators.cleaning import blank_non_finite
 from kinetrace.operators.scaling import Scaler, fit_standard_scaler
 from kinetrace.operators.sequences import BLOCK_KEY, WINDOW_LENGTH, blocks
 from kinetrace.operators.splits import HELD_OUT_SHARE, TEST, TIME_ORDER, TRAIN, in_split, ordered_split
 from kinetrace.operators.stops import STOP_FLAG, distinct_stop_frames
-from kinetrace.operators.tracks import TrackSpec, along_tracks
+from kinetrace.operators.tracks import RECORDED_TRACKS, Step, TrackSpec, along_tracks
 from kinetrace.operators.weights import weight_of
-from kinetrace.schemas import FRAME_KEY, TRACK_KEY, URBAN_MOTION
+from kinetrace.schemas import TRACK_KEY, URBAN_MOTION
 from kinetrace.sources.storage import stored
 
 STOP_WEIGHT = 10.0
@@ -21,28 +21,38 @@ def labelled_motion(frames: DataFrame, annotations: DataFrame | None = None) ->
 
     Without ``annotations`` the frames already carry their stop flag, which is taken as it stands.
     """
-    motion = blank_non_finite(frames, URBAN_MOTION)
+    return stored(_labelled(frames, annotations).withColumnRenamed(STOP_FLAG, "label"), "stop-frames")
+
+
+def _labelled(
+    frames: DataFrame, annotations: DataFrame | None, *steps: Step, spec: TrackSpec = RECORDED_TRACKS
+) -> DataFrame:
+    motion, columns = blank_non_finite(frames, URBAN_MOTION), [*spec.row_key, *URBAN_MOTION]
     if annotations is None:
-        labelled = along_tracks(motion.select(*FRAME_KEY, *URBAN_MOTION, STOP_FLAG))
-    else:
-        labelled = distinct_stop_frames(motion.select(*FRAME_KEY, *URBAN_MOTION), annotations)
-    return stored(labelled.withColumnRenamed(STOP_FLAG, "label"), "stop-frames")
+        return along_tracks(motion.select(*columns, STOP_FLAG), *steps, spec=spec)
+    return distinct_stop_frames(motion.select(columns), annotations, *steps, spec=spec)
 
 
 def stop_training_set(
-    labelled: DataFrame, length: int = WINDOW_LENGTH, stop_weight: float = STOP_WEIGHT
+    frames: DataFrame, annotations: DataFrame | None, length: int = WINDOW_LENGTH, stop_weight: float = STOP_WEIGHT
 ) -> tuple[DataFrame, Scaler]:
-    """Standardised, weighted blocks of ``labelled_motion`` with a ``split`` by time, and their scaler.
+    """Standardised, weighted blocks with a ``split`` by time, and the scaler that standardised them.
 
     The latest fifth of the frames is set aside for testing before anything is fitted or cut, so
     no statistic and no block mixes the two sides. The latest fifth of the other blocks validates.
     """
-    sided = labelled.withColumn("split", ordered_split(labelled, TIME_ORDER))
-    scaler = fit_standard_scaler(sided.where(in_split(TRAIN)), URBAN_MOTION)
-    scaled = fill_missing(scaler.transform(sided), URBAN_MOTION)
-
-    cut = along_tracks(scaled, blocks(URBAN_MOTION, "label", length), spec=TrackSpec(key=(*TRACK_KEY, "split")))
-    cut = stored(cut.select(*BLOCK_KEY, "split", "features", "label"), "stop-blocks")
+    # The cut is found from the keys alone, so that labelling and cutting blocks share one shuffle of the wide rows.
+    keys = stored(frames.select(*TIME_ORDER).distinct(), "frame-keys")
+    sided, spec = frames.withColumn("split", ordered_split(keys, TIME_ORDER)), TrackSpec(key=(*TRACK_KEY, "split"))
+    rows = _labelled(sided, annotations, blocks(URBAN_MOTION, STOP_FLAG, length, all_rows=True), spec=spec)
+    rows = stored(rows, "stop-frames")
+    scaler = fit_standard_scaler(rows.where(in_split(TRAIN)), URBAN_MOTION)
+
+    def standardised(row: Column) -> Column:
+        return F.array([F.coalesce(scaler.scale(name, row[at]), F.lit(0.0)) for at, name in enumerate(URBAN_MOTION)])
+
+    features = F.transform("features", standardised).alias("features")
+    cut = rows.where(F.col("features").isNotNull()).select(*BLOCK_KEY, "split", features, "label")
     early = ordered_split(
         cut.where(in_split(TRAIN)), ("start_frame", *TRACK_KEY), test_share=0, validation_share=HELD_OUT_SHARE
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kinetrace.functions.text import parse_track_id
 from kinetrace.operators.ordering import running_max, with_running
 from kinetrace.operators.skew import attach, route_by_size, stretch_of
-from kinetrace.operators.tracks import Step, along_sections, along_whole_tracks
+from kinetrace.operators.tracks import RECORDED_TRACKS, Step, TrackSpec, along_sections, along_whole_tracks
 from kinetrace.schemas import FRAME_KEY, TRACK_KEY
 from kinetrace.sources.storage import stored
 
@@ -58,15 +58,17 @@ def label_stops(frames: DataFrame, annotations: DataFrame) -> DataFrame:
     return route_by_size(_events(frames, annotations), TRACK_KEY, ordinary=_sweep, hot=by_lookup)
 
 
-def distinct_stop_frames(frames: DataFrame, annotations: DataFrame, *steps: Step) -> DataFrame:
+def distinct_stop_frames(
+    frames: DataFrame, annotations: DataFrame, *steps: Step, spec: TrackSpec = RECORDED_TRACKS
+) -> DataFrame:
     """The distinct frames with their stop flag. Labelling and the further steps share one shuffle."""
 
     def whole(events: DataFrame) -> DataFrame:
-        return along_whole_tracks(_sweep(events), *steps)
+        return along_whole_tracks(_sweep(events), *steps, spec=spec)
 
     def in_stretches(events: DataFrame) -> DataFrame:
         swept = _sweep(events.dropDuplicates([*FRAME_KEY, "_end"]), stretch_of(events, "frame"))
-        return along_sections(stored(swept, "long-tracks"), *steps) if steps else swept
+        return along_sections(stored(swept, "long-tracks"), *steps, spec=spec) if steps else swept
 
     return route_by_size(_events(frames, annotations), TRACK_KEY, ordinary=whole, hot=in_stretches)
 

@@ -35,6 +35,9 @@ STOP_SCHEDULE = Schedule(epochs=10, patience=3)
 
 CLASSIFIERS = ("weighted", "oversampled", "by_recording")
 
+# Frames with their annotations, or with None if they carry their stop flag already.
+Inputs = tuple[DataFrame, DataFrame | None]
+
 
 def expand_annotations(spark: SparkSession, annotations_path: Paths, output_path: str) -> DataFrame:
     """Give every annotated track id a span of its own, and list faulty entries in ``unusable_annotations``."""
@@ -90,7 +93,7 @@ def oversample_stop_blocks(
 
     Writes the Parquet tables ``synthetic``, which says how each block was made, and ``balanced``.
     """
-    blocks, _ = stop_training_set(_read_labelled(spark, tracks_path, annotations_path))
+    blocks, _ = stop_training_set(*_read_inputs(spark, tracks_path, annotations_path))
     training = blocks.where(~in_split(TEST)).select(*BLOCK_KEY, "features", "label")
     synthetic = write_parquet(synthetic_blocks(training, seed=seed, exact=exact), f"{output_path}/synthetic")
     write_parquet(balanced_blocks(training, synthetic), f"{output_path}/balanced")
@@ -109,7 +112,7 @@ def stop_classifier_weighted(
 
     Writes ``model``, the learning curves in ``history``, the test ``scores``, and reports below ``test``.
     """
-    return _weighted(_read_labelled(spark, tracks_path, annotations_path), output_path, stop_weight)
+    return _weighted(_read_inputs(spark, tracks_path, annotations_path), output_path, stop_weight)
 
 
 def stop_classifier_oversampled(
@@ -126,7 +129,7 @@ def stop_classifier_oversampled(
     Only train blocks are interpolated, so validation and test blocks are real and unseen.
     Writes ``model``, the learning curves in ``history``, the test ``scores``, and reports below ``test``.
     """
-    return _oversampled(_read_labelled(spark, tracks_path, annotations_path), output_path, exact, seed)
+    return _oversampled(_read_inputs(spark, tracks_path, annotations_path), output_path, exact, seed)
 
 
 def stop_classifier_by_recording(
@@ -141,7 +144,7 @@ def stop_classifier_by_recording(
 
     Writes ``model``, the learning curves in ``history``, the test ``scores``, and reports below ``test``.
     """
-    return _by_recording(_read_labelled(spark, tracks_path, annotations_path), output_path, test_recordings)
+    return _by_recording(_read_inputs(spark, tracks_path, annotations_path), output_path, test_recordings)
 
 
 def train_stop_classifiers(
@@ -156,8 +159,9 @@ def train_stop_classifiers(
     if unknown := set(classifiers) - set(trainers):
         raise ValueError(f"there is no stop classifier {unknown.pop()!r}; choose from {', '.join(trainers)}")
     schema = StructType(list(URBAN_SCHEMA)).add(stops.STOP_FLAG, "integer")
-    labelled = labelled_motion(read_table(spark, labelled_path, schema, (*FRAME_KEY, *URBAN_MOTION, stops.STOP_FLAG)))
-    scores = run_together(spark, *[partial(trainers[name], labelled, f"{output_path}/{name}") for name in classifiers])
+    frames = read_table(spark, labelled_path, schema, (*FRAME_KEY, *URBAN_MOTION, stops.STOP_FLAG))
+    inputs = stored(frames, "labelled-frames"), None
+    scores = run_together(spark, *[partial(trainers[name], inputs, f"{output_path}/{name}") for name in classifiers])
     return by_model({name: rows.withColumnRenamed("start_frame", "frame") for name, rows in zip(classifiers, scores)})
 
 
@@ -185,31 +189,30 @@ def stop_training_history(
     patience: int = STOP_SCHEDULE.patience,
 ) -> DataFrame:
     """The learning curves of the single-frame classifier, validated on the last fifth of the frames."""
-    frames = _read_labelled(spark, tracks_path, annotations_path)
+    frames = labelled_motion(*_read_inputs(spark, tracks_path, annotations_path))
     frames = frames.withColumn("split", ordered_split(frames, FRAME_KEY, test_share=0, validation_share=HELD_OUT_SHARE))
     examples, _ = _single_frame_examples(frames, frames.where(in_split(TRAIN)))
     return train_sequence_model(examples, URBAN_MOTION, 1, Schedule(epochs, patience))[1]
 
 
-def _read_labelled(spark: SparkSession, tracks_path: Paths, annotations_path: Paths) -> DataFrame:
-    frames = read_urban_tracks(spark, tracks_path, URBAN_MOTION)
-    return labelled_motion(frames, read_stop_annotations(spark, annotations_path))
+def _read_inputs(spark: SparkSession, tracks_path: Paths, annotations_path: Paths) -> Inputs:
+    return read_urban_tracks(spark, tracks_path, URBAN_MOTION), read_stop_annotations(spark, annotations_path)
 
 
-def _weighted(labelled: DataFrame, output_path: str, stop_weight: float = STOP_WEIGHT) -> DataFrame:
-    blocks, scaler = stop_training_set(labelled, stop_weight=stop_weight)
+def _weighted(inputs: Inputs, output_path: str, stop_weight: float = STOP_WEIGHT) -> DataFrame:
+    blocks, scaler = stop_training_set(*inputs, stop_weight=stop_weight)
     return _train_and_test(blocks, BLOCK_KEY, WINDOW_LENGTH, scaler, output_path)
 
 
-def _oversampled(labelled: DataFrame, output_path: str, exact: bool = True, seed: int = SEED) -> DataFrame:
-    blocks, scaler = stop_training_set(labelled)
+def _oversampled(inputs: Inputs, output_path: str, exact: bool = True, seed: int = SEED) -> DataFrame:
+    blocks, scaler = stop_training_set(*inputs)
     synthetic = synthetic_blocks(blocks.where(in_split(TRAIN)), seed=seed, exact=exact)
     examples = balanced_blocks(blocks, synthetic).na.fill({"split": TRAIN}).withColumn("weight", F.lit(1.0))
     return _train_and_test(stored(examples, "balanced-blocks"), BLOCK_KEY, WINDOW_LENGTH, scaler, output_path)
 
 
-def _by_recording(labelled: DataFrame, output_path: str, test_recordings: Sequence[int] | None = None) -> DataFrame:
-    frames = recording_split(labelled, test_recordings)
+def _by_recording(inputs: Inputs, output_path: str, test_recordings: Sequence[int] | None = None) -> DataFrame:
+    frames = recording_split(labelled_motion(*inputs), test_recordings)
     seen = frames.where(in_split(TRAIN))
     validated = ordered_split(seen, FRAME_KEY, test_share=0, validation_share=HELD_OUT_SHARE)
     frames = frames.withColumn("split", F.when(in_split(TRAIN), validated).otherwise(TEST))
