@@ -25,7 +25,7 @@ from kinetrace.schemas import (
     header_name,
 )
 from kinetrace.session import run_together
-from kinetrace.sources.storage import exists
+from kinetrace.sources.storage import copy_once, exists, scratch_path
 
 Paths = str | Sequence[str]
 
@@ -88,7 +88,10 @@ def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.csv(path, enforceSchema=False, pathGlobFilter="*.csv", **_CSV_DIALECT)
+    # Spark passes over names that begin with _ or a dot, so such files are read from copies.
+    copies = scratch_path(spark, "hidden-files")
+    paths = [path, copies] if copy_once(spark, f"{path}/[._]*.csv", copies, "copy") else [path]
+    return spark.read.csv(paths, enforceSchema=False, pathGlobFilter="*.csv", **_CSV_DIALECT)
 
 
 def _values_of(field: StructField, header: Sequence[str], is_csv: bool, is_needed: bool) -> Column:

@@ -37,8 +37,10 @@ _WATCH_OPTIONS = {"maxFileAge": "36500d", "ignoreMissingFiles": True}
 
 
 def live_rules(measures: Sequence[str] = ()) -> FileRules:
-    """Files of live frames that must carry these measures."""
-    return FileRules(LIVE_SCHEMA, (*ARRIVAL_ORDER, *FRAME_KEY), measures)
+    """Files of live frames. If measures are named, they must be there and no others are read."""
+    keys = (*ARRIVAL_ORDER, *FRAME_KEY)
+    schema = StructType([LIVE_SCHEMA[name] for name in (*keys, *measures)]) if measures else LIVE_SCHEMA
+    return FileRules(schema, keys, measures)
 
 
 def watch_rows(

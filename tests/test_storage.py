@@ -36,6 +36,22 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert outside.count() == 3
 
 
+def test_only_the_last_table_of_a_computation_stays(spark):
+    with storage.scratch_scope(spark):
+        doubling = [lambda rows: rows.union(rows)] * 2
+        assert storage.stored_in_turn(spark.range(3), doubling, "doubled").count() == 12
+        assert storage.stored_result(spark, "result", lambda: storage.stored(spark.range(3), "step")).count() == 3
+        left = Path(storage.scratch_path(spark, "any")).parent.iterdir()
+        assert sorted(folder.name.split("-")[1] for folder in left) == ["doubled", "result"]
+
+
+def test_a_published_table_is_one_file_that_changes_in_place(spark, output):
+    for size in (2, 3):
+        storage.publish(spark.range(size), output)
+    assert [file.name for file in Path(output).iterdir()] == ["current.parquet"]
+    assert spark.read.parquet(output).count() == 3
+
+
 def test_csv_keeps_awkward_values(spark, output):
     values = [(' a, "b" ', nan), ("\\", -inf), (None, None), ("c", 0.1 + 0.2)]
     rows = spark.createDataFrame(values, "text string, value double").selectExpr("1 AS id", "*")
@@ -49,6 +65,11 @@ def test_csv_layouts_are_united_by_name(spark, tmp_path):
     assert_same_rows(found, frames(spark, track(1, 7, frame=[3], x_center=[inf]), track(2, 8, frame=[4])))
 
 
+def test_a_folder_is_read_with_its_hidden_csv_files(spark, tmp_path):
+    folder = write_files(tmp_path, dict.fromkeys(["01_tracks.csv", "_02_tracks.csv"], ["frame,trackId", "3,1"]))
+    assert sorted(row.recording_id for row in tables.read_urban_tracks(spark, folder).collect()) == [1, 2]
+
+
 def test_a_reordered_file_cannot_swap_columns_unnoticed(spark, tmp_path):
     folder = write_files(tmp_path, {"1.csv": ["frame,trackId", "3,1"], "2.csv": ["trackId,frame", "1,3"]})
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
