@@ -119,14 +119,15 @@ class _Join:
         """Connect the sets without comparing all blocks of a large family with each other.
 
         First each block of a split hood meets only itself, the next block and the hood's smallest set, which is the
-        likeliest partner of documents that share a long passage. The large components that emerge then get
-        blocks of their own, and all blocks meet except those of the same component.
+        likeliest partner of documents that share a long passage. Two hoods meet by their first blocks. The large
+        components that emerge then get blocks of their own, and all blocks meet except those of the same component.
         """
         groups = self._groups(sets)
         pairs = _group_pairs(groups, neighbours)
-        is_split = F.greatest("left_parts", "right_parts") > 1
-        tiles = _all_tiles(pairs.where(~is_split)).union(_ring_tiles(groups.where(F.col("parts") > 1)))
+        firsts = _all_tiles(pairs.withColumns({"left_parts": F.lit(1), "right_parts": F.lit(1)}))
+        tiles = firsts.union(_ring_tiles(groups.where(F.col("parts") > 1)))
         components = connected_components(self._compare(sets, groups, tiles))
+        is_split = F.greatest("left_parts", "right_parts") > 1
         unfinished = stored(pairs.where(is_split).select("left_hood", "right_hood"), "split-neighbours")
         if unfinished.isEmpty():
             return components
