@@ -33,20 +33,6 @@ def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return kept.join(F.broadcast(ids) if is_small(ids) else ids, "doc_id", "left_anti").select("row.*")
 
 
-def join_by_id(docs: DataFrame, details: DataFrame, how: str) -> DataFrame:
-    """Join a table with one row of any width for some of the documents, as an ``inner`` or ``left`` join.
-
-    While its ids are few enough to broadcast, only the texts that it names are shuffled.
-    """
-    ids = details.select("doc_id")
-    if not is_small(ids):
-        return docs.join(details, "doc_id", how)
-    named = docs.join(F.broadcast(ids), "doc_id", "left_semi").join(details, "doc_id")
-    if how == "inner":
-        return named
-    return named.unionByName(docs.join(F.broadcast(ids), "doc_id", "left_anti"), allowMissingColumns=True)
-
-
 def with_lists(rows: DataFrame, lookup: DataFrame, key: str, lists: str) -> DataFrame:
     """Left-join a table of lists. It is broadcast if their entries, which are counted first, are few enough.
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.llm.relations import covered, identified_texts, join_by_id, merged_spans, spans_or_empty, text_or_empty
+from kinetrace.llm.relations import covered, identified_texts, merged_spans, spans_or_empty, text_or_empty, with_lists
 from kinetrace.llm.repeats.fragments import cut_fragments, split_fragments, strip_widths
 from kinetrace.llm.repeats.index import repeated_windows
 from kinetrace.operators.skew import attach
@@ -38,8 +38,8 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = MIN_REPEAT_BYTES) -> Dat
     own, so a repeated row loses its text like any other copy. Rows without an id take no part.
     """
     texts = identified_texts(docs).select("doc_id", F.col("text").cast("binary").alias("bytes"))
-    marked = join_by_id(texts, repeated_spans(docs, min_bytes=min_bytes), "left").withColumn("spans", spans_or_empty())
-    return marked.select(
+    marked = with_lists(texts, repeated_spans(docs, min_bytes=min_bytes), "doc_id", "spans")
+    return marked.withColumn("spans", spans_or_empty()).select(
         "doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
         "spans",
@@ -55,7 +55,7 @@ def trim_repeats(docs: DataFrame, *, min_bytes: int = MIN_REPEAT_BYTES) -> DataF
     column, follows the cut. Rows of which nothing is left go, as do rows without an id; all others stay as they are.
     """
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    marked = join_by_id(rows, repeated_spans(docs, min_bytes=min_bytes), "left")
+    marked = with_lists(rows, repeated_spans(docs, min_bytes=min_bytes), "doc_id", "spans")
     marked = marked.select("row", "spans", text_or_empty("row.text").cast("binary").alias("bytes"))
     rest = F.when(F.col("spans").isNotNull(), _outside_spans(whole_characters=True))
     rests = marked.select("row", rest.alias("rest"))
@@ -103,12 +103,13 @@ def _collapsed(fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_bytes(fragments: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = fragments.groupBy("doc_id").agg(F.collect_list(F.struct(*fragments.columns)).alias("wanted"))
+    lists = F.collect_list(F.struct(*fragments.columns)).alias("wanted")
+    wanted = stored(fragments.groupBy("doc_id").agg(lists), "wanted-fragments")
 
     def filled(fragment: Column) -> Column:
         return fragment.withField("bytes", F.substring("text", fragment["start"] + 1, fragment["size"]))
 
-    holders = join_by_id(texts, stored(wanted, "wanted-fragments"), "inner")
+    holders = attach(texts, wanted.select("doc_id"), ["doc_id"], "left_semi").join(wanted, "doc_id")
     found = holders.select(F.inline(F.transform("wanted", filled)))
     return found.where(F.length("bytes") == F.col("size"))
 
