@@ -17,6 +17,9 @@ from kinetrace.sources.storage import stored
 # After A-Z are lowered, a word is a run of a-z, digits and characters beyond ASCII.
 WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
+# The 64-bit words of the sieve that stands in for a benchmark too large to broadcast.
+SIEVE_WORDS = 1 << 20
+
 
 def find_contamination(
     docs: DataFrame,
@@ -39,20 +42,19 @@ def find_contamination(
     """
     if not 0 < min_containment <= 1 or min(window_words, shingle_words) < 1:
         raise ValueError("min_containment must lie in (0, 1], and windows and shingles need a word")
-    texts = identified_texts(docs).select("doc_id", _words())
+    texts = identified_texts(docs)
     windows = stored(_windows(benchmark, window_words), "benchmark-windows")
     shingles = stored(_window_shingles(windows, shingle_words, min_containment), "benchmark-shingles")
-    small = is_small(shingles) and is_small(windows)
-    side = F.broadcast if small else lambda table: table
 
     widths = sorted(width for (width,) in shingles.select("width").distinct().collect()) or [shingle_words]
     places = _document_shingles(texts, widths)
-    prefixes = side(stored(_rarest(shingles, places, side), "benchmark-prefixes"))
-    found = stored(_occurrences(texts, places, prefixes, in_place=small), "benchmark-occurrences")
+    prefixes = stored(_rarest(shingles, places), "benchmark-prefixes")
+    found = stored(_occurrences(texts, places, prefixes), "benchmark-occurrences")
 
     hits = found.where(F.col("window").isNotNull())
     spans = merged_spans(hits.select("doc_id", "start", (F.col("start") + F.size("window")).alias("end")))
-    quoted = hits.select("doc_id", "window").distinct().join(side(windows), "window")
+    sources = F.broadcast(windows) if is_small(windows) else windows
+    quoted = hits.select("doc_id", "window").distinct().join(sources, "window")
     items = quoted.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     report = found.groupBy("doc_id").agg(F.max("n_words").cast("long").alias("n_words"))
     return (
@@ -98,36 +100,54 @@ def _window_shingles(windows: DataFrame, shingle_words: int, min_containment: fl
 
 def _document_shingles(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
     # A plain explode would make the optimizer add a filter that splits every text a second time.
-    places = texts.select("*", F.posexplode_outer("words").alias("position", "word"))
+    places = texts.select("doc_id", _words()).select("*", F.posexplode_outer("words").alias("position", "word"))
     shingles = F.explode_outer(F.array(*(_shingle("words", "position", width) for width in widths)))
     return places.select("doc_id", "words", F.size("words").alias("n_words"), "position", shingles.alias("shingle"))
 
 
-def _rarest(shingles: DataFrame, places: DataFrame, side) -> DataFrame:
+def _sieved(places: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Drop most places whose shingle is not among too many tokens to broadcast, by a Bloom filter of fixed size."""
+
+    def slot(token: str) -> Column:
+        return F.pmod(F.shiftright(token, 18), F.lit(SIEVE_WORDS))
+
+    def bits(token: str) -> Column:
+        return F.expr(" | ".join(f"shiftleft(1L, int(shiftright({token}, {shift}) & 63))" for shift in (0, 6, 12)))
+
+    sieve = tokens.groupBy(slot("token").alias("slot")).agg(F.bit_or(bits("token")).alias("bits"))
+    passes = (slot("shingle") == F.col("slot")) & (F.col("bits").bitwiseAND(bits("shingle")) == bits("shingle"))
+    return places.join(F.broadcast(sieve), passes, "left_semi")
+
+
+def _rarest(shingles: DataFrame, places: DataFrame) -> DataFrame:
     """Each window's prefix, with its shingles ordered by how often they occur in the whole corpus."""
-    tokens = places.select(F.col("shingle").alias("token"))
-    counts = tokens.join(side(shingles.select("token")), "token", "left_semi").groupBy("token").count()
+    tokens = stored(shingles.select("token").distinct(), "benchmark-tokens")
+    places, tokens = (places, F.broadcast(tokens)) if is_small(tokens) else (_sieved(places, tokens), tokens)
+    counts = places.select(F.col("shingle").alias("token")).join(tokens, "token").groupBy("token").count()
     by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset")
     ranked = shingles.join(counts, "token", "left").withColumn("rank", F.row_number().over(by_rarity))
     return ranked.where(F.col("rank") <= F.col("prefix_length")).select("token", "offset", "window", "width", "needed")
 
 
-def _occurrences(texts: DataFrame, places: DataFrame, prefixes: DataFrame, *, in_place: bool) -> DataFrame:
+def _occurrences(texts: DataFrame, places: DataFrame, prefixes: DataFrame) -> DataFrame:
     """The verified occurrences. Every document has a row, with a null window if need be, to carry its length.
 
-    With broadcast prefixes no text moves. Otherwise shingle hashes are shuffled to the
+    With broadcast prefixes no text moves. Otherwise the shingles that pass a sieve are shuffled to the
     prefixes, and the few candidates are joined back to their texts.
     """
     start = F.col("position") - F.col("offset")
     fits = (start >= 0) & (start + F.size("window") <= F.col("n_words"))
     is_candidate = (F.col("shingle") == F.col("token")) & fits
-    if in_place:
+    if is_small(prefixes):
         carries_length = F.coalesce("position", F.lit(0)) == 0
-        candidates = places.join(prefixes, is_candidate, "left").where(F.col("window").isNotNull() | carries_length)
+        joined = places.join(F.broadcast(prefixes), is_candidate, "left")
+        candidates = joined.where(F.col("window").isNotNull() | carries_length)
     else:
         carries_length = F.lit(True)
-        pointed = places.drop("words").join(prefixes, is_candidate)
-        candidates = texts.join(pointed, "doc_id", "left")
+        pointed = _sieved(places.drop("words"), prefixes).join(prefixes, is_candidate)
+        listed = pointed.groupBy("doc_id").agg(F.collect_list(F.struct("position", *prefixes.columns)).alias("listed"))
+        split = texts.join(listed, "doc_id", "left").select("doc_id", "listed", _words())
+        candidates = split.select("doc_id", "words", F.inline_outer("listed"))
 
     # Generating the span keeps the comparison from being pushed down into the loop over all words.
     span = F.explode_outer(F.array(F.slice("words", start + 1, F.size("window")))).alias("span")

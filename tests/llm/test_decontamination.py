@@ -5,8 +5,9 @@ import math
 import pytest
 
 from kinetrace.llm.decontamination import find_contamination
+from kinetrace.operators.skew import BROADCAST_ROWS_SETTING
 from tests.llm.corpus import by_id, documents, edited, prose
-from tests.support import as_if_huge
+from tests.support import as_if_huge, settings
 
 
 def benchmark(spark, texts, ids=None):
@@ -57,10 +58,12 @@ def test_both_join_plans_equal_a_search_of_every_span(spark, containment):
         assert found() == expected
 
 
-def test_a_very_long_text_is_searched_to_its_end(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_a_very_long_text_is_searched_to_its_end_by_both_plans(spark, broadcast_rows):
     item = "a b c d e f g h i j"
     docs = documents(spark, [f"{prose(1, 300_000)} {item}", f"{item} " * 10_000])
-    found = by_id(find_contamination(docs, benchmark(spark, [item])))
+    with settings(spark, {BROADCAST_ROWS_SETTING: broadcast_rows, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = by_id(find_contamination(docs, benchmark(spark, [item])))
     assert [(found[n]["n_words"], found[n]["n_hit"]) for n in (0, 1)] == [(300_010, 10), (100_000, 100_000)]
 
 
