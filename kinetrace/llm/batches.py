@@ -1,12 +1,13 @@
 """Arrow batches of text inside a task: balancing them by bytes and viewing them as flat arrays."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # The text that is worked on at once. Working memory is a small multiple of it, or of the longest text.
 BATCH_BYTES = 2 << 20
@@ -14,6 +15,29 @@ BATCH_BYTES = 2 << 20
 # Rows weigh this much more than their text, which bounds batches of empty texts too.
 _ROW_BYTES = 32
 
+# Spark's own limit of 64 MB is held several times over, outside the heap, on its way to Python.
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterable[pa.RecordBatch]
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Have Spark send Python no more than two batches' worth at once, unless the session names its own limit."""
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, 2 * BATCH_BYTES)
+
+
+def map_in_arrow(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` within little memory. Python workers outlive their task, so they give back what it freed."""
+
+    def task(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    limit_transfers(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
+
 
 def id_field(rows: DataFrame, name: str = "doc_id") -> str:
     """The declaration of a column that a Python function passes through unchanged."""
@@ -33,8 +57,8 @@ def balanced_texts(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[pa
     return (texts[rows] for rows in balanced_slices(pc.binary_length(texts).to_numpy(), max_bytes))
 
 
-def balanced_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Spark's batches, which hold a fixed number of rows, into parts with about equal bytes in ``column``."""
+def balanced_batches(batches: Batches, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut Spark's batches, whatever their size, into parts with about equal bytes in ``column``."""
     for batch in batches:
         for rows in balanced_slices(pc.binary_length(batch[column]).to_numpy()):
             yield batch[rows]

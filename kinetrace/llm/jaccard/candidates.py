@@ -8,7 +8,7 @@ merely look commoner and make a needless candidate, since sets are compared by t
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.llm.batches import (
+    Batches,
     balanced_batches,
     binary_array,
     flat_bytes,
     list_array,
+    map_in_arrow,
     offsets_of,
     positions_in,
     run_starts,
@@ -30,8 +32,6 @@ from kinetrace.llm.batches import (
 from kinetrace.llm.words import shingle_sets, spaced_words
 from kinetrace.operators.skew import MAX_HOT_KEYS, max_group_rows
 
-Batches = Iterable[pa.RecordBatch]
-
 # The shingles that are counted at once.
 BUCKET_SHINGLES = 1_500_000
 
@@ -68,7 +68,7 @@ def profile_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
             )
 
     schema = "doc_id long, size long, fingerprint binary, common array<struct<shingle: long, holders: long>>"
-    return texts.mapInArrow(profile, schema)
+    return map_in_arrow(texts, profile, schema)
 
 
 def shared_prefixes(
@@ -101,7 +101,7 @@ def with_shingles(rows: DataFrame, shingle_words: int) -> DataFrame:
             packed = binary_array(np.concatenate(sets), offsets_of(list(map(len, sets))))
             yield batch.drop_columns("text").append_column("shingles", packed)
 
-    return rows.mapInArrow(shingle, rows.drop("text").withColumn("shingles", F.lit(None).cast("binary")).schema)
+    return map_in_arrow(rows, shingle, rows.drop("text").withColumn("shingles", F.lit(None).cast("binary")).schema)
 
 
 def _hot_shingles(profile: DataFrame) -> np.ndarray:
@@ -140,7 +140,7 @@ def _postings(texts: DataFrame, shingle_words: int, n_buckets: int, hot_shingles
                 }
             )
 
-    return texts.mapInArrow(post, "bucket int, keys binary, ids binary")
+    return map_in_arrow(texts, post, "bucket int, keys binary, ids binary")
 
 
 def _shared_tokens(postings: pa.Table) -> pa.Table:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinetrace.llm.batches import map_in_arrow
 from kinetrace.llm.jaccard.candidates import profile_sets, shared_prefixes, with_shingles
 from kinetrace.llm.jaccard.components import connected_components
 from kinetrace.llm.jaccard.skipping import similar_sets
@@ -171,7 +172,7 @@ class _Join:
                 found = [_link_tile(a.as_py(), b.as_py(), threshold) for a, b in zip(batch["probes"], batch["indexed"])]
                 yield pa.record_batch(list(np.concatenate(found, axis=1)), ["node", "root", "partners"])
 
-        return work.mapInArrow(link, "node long, root long, partners long")
+        return map_in_arrow(work, link, "node long, root long, partners long")
 
 
 def _weight() -> Column:

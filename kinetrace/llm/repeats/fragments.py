@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.llm.batches import balanced_batches, flat_bytes, run_starts
+from kinetrace.llm.batches import balanced_batches, flat_bytes, map_in_arrow, run_starts
 
 # The windows whose anchors are sought at once; few enough to stay in a processor's cache.
 _STRETCH = 1 << 16
@@ -50,7 +50,7 @@ def cut_fragments(texts: DataFrame, window: int) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(cut, "doc_id long, start int, size int, lead int, key long, digest long")
+    return map_in_arrow(texts, cut, "doc_id long, start int, size int, lead int, key long, digest long")
 
 
 def strip_widths(window: int) -> list[int]:

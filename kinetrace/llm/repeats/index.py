@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.llm.batches import flat_bytes, ranges, run_starts
+from kinetrace.llm.batches import flat_bytes, map_in_arrow, ranges, run_starts
 from kinetrace.llm.repeats.bwt import Transform
 from kinetrace.llm.repeats.fragments import anchor_bytes
 from kinetrace.sources.storage import stored_in_turn
@@ -62,9 +62,9 @@ def repeated_windows(fragments: DataFrame, window: int, columns_per_pass: int =
 
     members = fragments.select(F.pmod("key", F.lit(n_collections)).alias("number"), "doc_id", "start", "lead", "bytes")
     begun = members.groupBy("number").applyInArrow(transpose, _SCHEMA)
-    passes = [lambda indexes: indexes.mapInArrow(insert, _SCHEMA)] * (n_passes - 1)
+    passes = [lambda indexes: map_in_arrow(indexes, insert, _SCHEMA)] * (n_passes - 1)
     finished = stored_in_turn(begun, passes, "suffix-index", _INDEX_FILES)
-    return finished.mapInArrow(scan, "doc_id long, start int, end int")
+    return map_in_arrow(finished, scan, "doc_id long, start int, end int")
 
 
 @dataclass(frozen=True)

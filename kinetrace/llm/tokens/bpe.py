@@ -7,7 +7,7 @@ bytes are joined, and in the offsets each of those tokens spans it.
 
 import base64
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -18,19 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.llm.batches import (
+    Batches,
     balanced_batches,
     balanced_slices,
     binary_array,
     flat_bytes,
     id_field,
     list_array,
+    map_in_arrow,
     offsets_of,
 )
 from kinetrace.llm.relations import valid_text
 from kinetrace.llm.tokens.pieces import PieceMemo, byte_level_boundaries, cut
 
-Batches = Iterable[pa.RecordBatch]
-
 
 def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Each row's ``doc_id``, token ``ids``, and the ``starts`` and ``ends`` of the tokens in code points.
@@ -156,4 +156,4 @@ def _list_offsets(lists: pa.Array) -> np.ndarray:
 
 def _with_codec(rows: DataFrame, ranks_path: str, work: Callable[[Codec, Batches], Batches], columns: str) -> DataFrame:
     definition = rows.sparkSession.sparkContext.broadcast(tokenizer_from_ranks(ranks_path).to_str())
-    return rows.mapInArrow(lambda batches: work(Codec(definition.value), batches), f"{id_field(rows)}, {columns}")
+    return map_in_arrow(rows, lambda batches: work(Codec(definition.value), batches), f"{id_field(rows)}, {columns}")

@@ -12,7 +12,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.llm.batches import balanced_batches, id_field, offsets_of
+from kinetrace.llm.batches import balanced_batches, id_field, map_in_arrow, offsets_of
 from kinetrace.llm.relations import valid_text
 from kinetrace.llm.tokens.pieces import PieceMemo, byte_level_boundaries, cut, no_boundaries, space_boundaries
 
@@ -40,7 +40,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, *, limit: int = 1024) ->
             n_bytes = pc.binary_length(batch["text"]).cast(pa.int64())
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_tokens": counter(batch["text"])})
 
-    counts = docs.select("doc_id", valid_text()).mapInArrow(count, f"{id_field(docs)}, n_bytes long, n_tokens long")
+    texts = docs.select("doc_id", valid_text())
+    counts = map_in_arrow(texts, count, f"{id_field(docs)}, n_bytes long, n_tokens long")
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinetrace.llm.batches import balanced_texts, flat_bytes, list_array, positions_in
+from kinetrace.llm.batches import balanced_texts, flat_bytes, limit_transfers, list_array, positions_in
 from kinetrace.llm.relations import valid_text
 from kinetrace.llm.toxicity.segments import ExtremeValueLaw, maximal_segments
 from kinetrace.llm.words import Words, bare_words
@@ -135,6 +135,7 @@ class ToxicityModel:
 
     def verdict(self, spark: SparkSession, text: str = "text") -> Column:
         """A column with the ``score`` and ``passages`` of the named text column."""
+        limit_transfers(spark)
         model = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf(_VERDICT_TYPE)

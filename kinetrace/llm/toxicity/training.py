@@ -1,7 +1,7 @@
 """Fitting the toxicity model to labelled documents."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.functions.numeric import SEED, seeded_fraction
-from kinetrace.llm.batches import balanced_batches, list_array, run_starts
+from kinetrace.llm.batches import Batches, balanced_batches, list_array, map_in_arrow, run_starts
 from kinetrace.llm.relations import valid_text
 from kinetrace.llm.toxicity.model import ProbabilityCurve, ToxicityModel, WordOdds, evidence, sightings, tokens_of
 from kinetrace.llm.toxicity.segments import ExtremeValueLaw, maximal_segments
@@ -19,8 +19,6 @@ from kinetrace.llm.words import bare_words, shingle_sets
 from kinetrace.operators.skew import attach
 from kinetrace.sources.storage import scratch_scope, stored
 
-Batches = Iterable[pa.RecordBatch]
-
 
 def fit_toxicity(
     docs: DataFrame,
@@ -70,7 +68,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_fit_docs: int) -> DataFram
     thinned = marked.where(draw * marked.count() < 2 * max_fit_docs + 50)
     sample = stored(thinned.orderBy(draw, "doc_id").limit(max_fit_docs), "toxic-labels")
     texts = attach(docs.select("doc_id", "text"), sample, ["doc_id"]).select("toxic", valid_text())
-    grouped = texts.mapInArrow(families, "toxic boolean, text string, family long").groupBy("family", "toxic")
+    grouped = map_in_arrow(texts, families, "toxic boolean, text string, family long").groupBy("family", "toxic")
     return stored(grouped.agg(F.min("text").alias("text")).drop("family"), "toxic-examples")
 
 
@@ -90,7 +88,7 @@ def _token_counts(examples: DataFrame) -> DataFrame:
             totals = np.add.reduceat(toxic, starts), np.add.reduceat(clean, starts), np.maximum.reduceat(clean, starts)
             yield pa.record_batch([tokens, *totals], ["token", "toxic", "clean", "most_in_one"])
 
-    partial = examples.mapInArrow(count, "token long, toxic long, clean long, most_in_one long")
+    partial = map_in_arrow(examples, count, "token long, toxic long, clean long, most_in_one long")
     return partial.groupBy("token").agg(F.sum("toxic"), F.sum("clean"), F.max("most_in_one")).toDF(*partial.columns)
 
 
@@ -105,7 +103,7 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
             scores = list_array(found.score, np.searchsorted(found.text, np.arange(len(batch) + 1)))
             yield pa.record_batch({"toxic": toxic, "n_words": np.diff(words.offsets), "scores": scores})
 
-    scored = stored(examples.mapInArrow(segments, "toxic boolean, n_words long, scores array<double>"), "segments")
+    scored = stored(map_in_arrow(examples, segments, "toxic boolean, n_words long, scores array<double>"), "segments")
     total_score = F.aggregate("scores", F.lit(0.0), lambda total, score: total + score)
     clean = scored.where(~F.col("toxic")).agg(F.sum("n_words"), F.sum(F.size("scores")), F.sum(total_score))
     law = ExtremeValueLaw.fit(*(total or 0 for total in clean.first()))
@@ -116,7 +114,7 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
             surprise = law.surprise(batch["scores"].flatten().to_numpy(), batch["n_words"].to_numpy()[texts])
             yield pa.record_batch({"toxic": batch["toxic"], "evidence": evidence(texts, surprise, len(batch))})
 
-    points = scored.mapInArrow(weigh, "toxic boolean, evidence double").toArrow()
+    points = map_in_arrow(scored, weigh, "toxic boolean, evidence double").toArrow()
     points = points.sort_by([("evidence", "ascending"), ("toxic", "ascending")])
     return replace(model, law=law, curve=_platt_curve(points["evidence"].to_numpy(), points["toxic"].to_numpy()))
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.llm.batches import balanced_batches, id_field
+from kinetrace.llm.batches import balanced_batches, id_field, map_in_arrow
 from kinetrace.llm.quality import host_of
 from kinetrace.llm.relations import valid_text, with_lists
 from kinetrace.llm.webpages.dom import FLOW_TAGS, Block, Element, Page
@@ -54,7 +54,7 @@ def extract_main_text(pages: DataFrame, *, trust_markup: bool = True) -> DataFra
                 texts.append(main_text(Page(site or "", markup), ratings[site], trust_markup))
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    texts = with_trees.mapInArrow(extract, f"{id_field(pages, 'page_id')}, url string, text string")
+    texts = map_in_arrow(with_trees, extract, f"{id_field(pages, 'page_id')}, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from kinetrace.llm.batches import balanced_batches
+from kinetrace.llm.batches import balanced_batches, map_in_arrow
 from kinetrace.llm.webpages.dom import Page
 from kinetrace.operators.skew import attach
 from kinetrace.sources.storage import stored
@@ -51,7 +51,7 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     Sites with fewer than ``MIN_PAGES`` pages, and pages without a site, give no tree.
     """
     known = pages.where(F.col("site").isNotNull()).select("site", "html")
-    sightings = stored(known.mapInArrow(_sight, from_arrow_schema(_SIGHTINGS)), "page-nodes")
+    sightings = stored(map_in_arrow(known, _sight, from_arrow_schema(_SIGHTINGS)), "page-nodes")
     nodes = stored(_presentation(sightings).join(_content(sightings), "node", "left"), "site-nodes")
     sites = nodes.where(F.col("depth") == 0).select("site", F.col("pages").alias("site_pages"))
     layout = attach(nodes, sites, ["site"]).where(F.col("pages") >= MIN_PAGE_SHARE * F.col("site_pages"))
