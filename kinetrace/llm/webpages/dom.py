@@ -7,8 +7,10 @@ from typing import NamedTuple
 
 import xxhash
 
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 # Blocks of running text. Pages differ in how many of these they have, so equal siblings count as one element.
-FLOW_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr pre blockquote caption figcaption summary".split())
+FLOW_TAGS = _HEADING_TAGS | frozenset("p li dt dd tr pre blockquote caption figcaption summary".split())
 
 _CONTAINER_TAGS = frozenset(
     "address article aside center details dialog div dl fieldset figure footer form header hgroup legend main "
@@ -29,6 +31,8 @@ _ENDED_BY = {
     "tbody": {"td", "th", "tr", "thead"},
 }
 
+_NAMING_ATTRIBUTES = ("class", "id", "role")
+
 # Words in a class, id or role that name something other than the article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -118,7 +122,9 @@ class Page:
         elif self._muted_depth:
             self._muted_depth += tag == self._muted_by
         elif tag not in _VOID_TAGS and not attributes.endswith("/"):
-            if tag in _CONTROL_TAGS or (attributes and _is_furniture(_attributes(attributes))):
+            # In a listing, a class such as "comment" only colours the code.
+            naming = ("role",) if self._open_tags["pre"] else _NAMING_ATTRIBUTES
+            if tag in _CONTROL_TAGS or (attributes and _is_furniture(_attributes(attributes), naming)):
                 self._muted_by, self._muted_depth, self._muted_at = tag, 1, len(self._open)
 
     def _end_tag(self, tag: str) -> None:
@@ -144,9 +150,9 @@ def _attributes(source: str) -> dict[str, str]:
     return {name: "".join(value) for name, *value in _ATTRIBUTE.findall(source.lower())}
 
 
-def _is_furniture(attributes: dict[str, str]) -> bool:
-    """Whether an element is hidden, or named as a menu, advert, comment or the like."""
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+def _is_furniture(attributes: dict[str, str], naming: tuple[str, ...]) -> bool:
+    """Whether an element is hidden, or its ``naming`` attributes call it a menu, advert, comment or the like."""
+    names = " ".join(attributes.get(name, "") for name in naming).split()
     own = (name for name in names if not name.startswith(("has-", "with-", "no-", "tag-", "category-")))
     return (
         any(word in _FURNITURE_WORDS for name in own for word in re.split("[^a-z]+", name))
@@ -164,4 +170,6 @@ def _element(parent: Element, tag: str, source: str) -> Element:
     # Numbers in a name usually belong to the page, not to the layout.
     name = re.sub(r"\d+", "", ".".join([tag, attributes.get("id", ""), *sorted(attributes.get("class", "").split())]))
     is_article = is_article or attributes.get("role") in ("article", "main")
-    return Element(parent, tag, name, is_article, is_furniture or _is_furniture(attributes))
+    # A heading's id is an anchor made of its own words, such as "related-work".
+    naming = ("class", "role") if tag in _HEADING_TAGS else _NAMING_ATTRIBUTES
+    return Element(parent, tag, name, is_article, is_furniture or _is_furniture(attributes, naming))

@@ -40,6 +40,8 @@ def unmarked_page(number: int) -> tuple[str, str]:
         ("<table><tr><td>a<td>b<tr><td>c</table><ul><li>d<ul><li>e</ul><li>f</ul>", "\n\n".join("abcdef")),
         ("<nav>a</nav><article></article><div>b</div>", ""),
         ("<p>a<script>never closed", "a"),
+        ("<h2 id=related-work>a</h2><p>b<h2 class=related>c</h2>", "a\n\nb"),
+        ("<pre>a <span class=hljs-comment># b</span><i hidden>c</i></pre><p>d<span class=ad>e</span>", "a # b\n\nd"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
     ],
 )
