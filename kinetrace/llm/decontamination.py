@@ -11,7 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinetrace.llm.relations import covered, identified_texts, is_small, merged_spans, spans_or_empty, text_or_empty
+from kinetrace.llm.relations import (
+    covered,
+    identified_texts,
+    is_small,
+    merged_spans,
+    spans_or_empty,
+    text_or_empty,
+    without_surplus_copies,
+)
 from kinetrace.sources.storage import stored
 
 # After A-Z are lowered, a word is a run of a-z, digits and characters beyond ASCII.
@@ -42,7 +50,7 @@ def find_contamination(
     """
     if not 0 < min_containment <= 1 or min(window_words, shingle_words) < 1:
         raise ValueError("min_containment must lie in (0, 1], and windows and shingles need a word")
-    texts = identified_texts(docs)
+    texts = without_surplus_copies(identified_texts(docs))
     windows = stored(_windows(benchmark, window_words), "benchmark-windows")
     shingles = stored(_window_shingles(windows, shingle_words, min_containment), "benchmark-shingles")
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinetrace.operators.skew import max_broadcast_rows
+from kinetrace.operators.skew import MAX_HOT_KEYS, Transform, attach, max_broadcast_rows, max_group_rows
+from kinetrace.sources.storage import stored
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -21,6 +22,44 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text_or_empty())
 
 
+def without_surplus_copies(texts: DataFrame, needed: int = 1) -> DataFrame:
+    """Every distinct row, ``needed`` times at most, for steps to whose result further copies add nothing.
+
+    Such steps gather by ``doc_id``, where all copies of a row would meet in one task.
+    """
+
+    def thinned(rows: DataFrame) -> DataFrame:
+        copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(needed))))
+        return rows.groupBy(texts.columns).count().withColumn("copy", copies).select(texts.columns)
+
+    return _merge_repeated_ids(texts, thinned)
+
+
+def longest_per_id(texts: DataFrame) -> DataFrame:
+    """Each ``doc_id`` once, with the ``text`` that is greatest ``by_length`` and the number of its rows, ``n_rows``."""
+
+    def longest(rows: DataFrame) -> DataFrame:
+        text = F.max(by_length("text"))["text"].alias("text")
+        return rows.groupBy("doc_id").agg(text, F.count("*").alias("n_rows"))
+
+    return _merge_repeated_ids(texts.withColumn("n_rows", F.lit(1).cast("long")), longest)
+
+
+def by_length(name: str) -> Column:
+    """Orders texts by their length, and equally long ones by their bytes."""
+    return F.struct(F.octet_length(text_or_empty(name)).alias("length"), text_or_empty(name).alias("text"))
+
+
+def _merge_repeated_ids(texts: DataFrame, merge: Transform) -> DataFrame:
+    """Replace the rows that share their id by what ``merge`` makes of them. If there are none, only ids are read."""
+    repeated = texts.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    if repeated.count() == 0:
+        return texts
+    repeated = stored(repeated, "repeated-ids")
+    merged = stored(merge(attach(texts, repeated, ["doc_id"], "left_semi")), "repeated-rows")
+    return attach(texts, repeated, ["doc_id"], "left_anti").unionByName(merged)
+
+
 def is_small(lookup: DataFrame) -> bool:
     """Whether a narrow table, which is counted for this, may be sent to every executor."""
     return lookup.count() <= max_broadcast_rows(lookup.sparkSession)
@@ -36,10 +75,24 @@ def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def with_lists(rows: DataFrame, lookup: DataFrame, key: str, lists: str) -> DataFrame:
     """Left-join a table of lists. It is broadcast if their entries, which are counted first, are few enough.
 
-    Otherwise both sides are shuffled, and Spark spreads the rows of a hot key over several tasks.
+    Otherwise both sides are shuffled. The rows of a hot key are dealt into parts by the task that read them,
+    and each part gets a copy of the key's lists. Rows without a key match nothing, and are spread likewise.
     """
     n_entries = lookup.agg(F.sum(F.size(lists))).first()[0] or 0
-    return rows.join(F.broadcast(lookup) if n_entries <= max_broadcast_rows(rows.sparkSession) else lookup, key, "left")
+    if n_entries <= max_broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), key, "left")
+    hot_keys = F.broadcast(_parts_of_hot_keys(rows, key))
+    task, n_parts = F.spark_partition_id(), F.coalesce("_n_parts", F.lit(1))
+    dealt = rows.join(hot_keys, key, "left").withColumn("_part", F.when(F.isnull(key), task).otherwise(task % n_parts))
+    copies = lookup.join(hot_keys, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return dealt.drop("_n_parts").join(copies.drop("_n_parts"), [key, "_part"], "left").drop("_part")
+
+
+def _parts_of_hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys with too many rows for one task. Each has over 1/``MAX_HOT_KEYS`` of all, which bounds their number."""
+    limit = max(max_group_rows(rows.sparkSession), rows.count() // MAX_HOT_KEYS)
+    hot = rows.groupBy(key).count().where(F.col("count") > limit)
+    return stored(hot.select(key, F.ceil(F.col("count") / limit).cast("int").alias("_n_parts")), "hot-keys")
 
 
 def merged_spans(spans: DataFrame) -> DataFrame:

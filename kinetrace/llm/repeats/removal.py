@@ -5,7 +5,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.llm.relations import covered, identified_texts, merged_spans, spans_or_empty, text_or_empty, with_lists
+from kinetrace.llm.relations import (
+    covered,
+    identified_texts,
+    merged_spans,
+    spans_or_empty,
+    text_or_empty,
+    with_lists,
+    without_surplus_copies,
+)
 from kinetrace.llm.repeats.fragments import cut_fragments, split_fragments, strip_widths
 from kinetrace.llm.repeats.index import repeated_windows
 from kinetrace.operators.skew import attach
@@ -35,7 +43,8 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = MIN_REPEAT_BYTES) -> Dat
     """Each row's ``doc_id``, ``n_bytes``, ``spans`` as in ``repeated_spans``, ``n_removed`` and ``kept`` bytes.
 
     A null or short text has nothing to remove. Every row with an id gives one result and is a document of its
-    own, so a repeated row loses its text like any other copy. Rows without an id take no part.
+    own, so a repeated row loses its text like any other copy. Rows without an id take no part. Spans belong
+    to an id, so different texts under one id all lose the spans of any of them.
     """
     texts = identified_texts(docs).select("doc_id", F.col("text").cast("binary").alias("bytes"))
     marked = with_lists(texts, repeated_spans(docs, min_bytes=min_bytes), "doc_id", "spans")
@@ -68,6 +77,8 @@ def trim_repeats(docs: DataFrame, *, min_bytes: int = MIN_REPEAT_BYTES) -> DataF
 
 def _spans(texts: DataFrame, window: int, max_key_fragments: int) -> DataFrame:
     """Enter equal fragments once, split crowded keys until none is left, and sort the suffixes under all keys."""
+    # A second copy already makes all of a row's windows repeats.
+    texts = without_surplus_copies(texts, needed=2)
     fragments = stored_result(texts.sparkSession, "fragments", lambda: _sharing_keys(cut_fragments(texts, window)))
     copies, sortable = [], []
     for width in [*strip_widths(window), None]:
