@@ -50,7 +50,7 @@ def sets_of(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 
 
 def profile_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Each row's set ``size`` and ``fingerprint``. A batch's last row also lists the batch's ``common`` shingles."""
+    """Replace ``text`` by its set's ``size`` and ``fingerprint``. A batch's last row lists its ``common`` shingles."""
 
     def profile(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in balanced_batches(batches):
@@ -61,14 +61,15 @@ def profile_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
+                    "n_rows": batch["n_rows"],
                     "size": pa.array(map(len, sets), pa.int64()),
                     "fingerprint": pa.array((xxhash.xxh3_128_digest(own.data) for own in sets), pa.binary()),
                     "common": list_array(common, np.append(np.zeros(len(batch), int), len(common))),
                 }
             )
 
-    schema = "doc_id long, size long, fingerprint binary, common array<struct<shingle: long, holders: long>>"
-    return map_in_arrow(texts, profile, schema)
+    columns = "size long, fingerprint binary, common array<struct<shingle: long, holders: long>>"
+    return map_in_arrow(texts, profile, f"doc_id long, n_rows long, {columns}")
 
 
 def shared_prefixes(

@@ -18,7 +18,7 @@ from kinetrace.llm.batches import map_in_arrow
 from kinetrace.llm.jaccard.candidates import profile_sets, shared_prefixes, with_shingles
 from kinetrace.llm.jaccard.components import connected_components
 from kinetrace.llm.jaccard.skipping import similar_sets
-from kinetrace.llm.relations import identified_texts, without_ids
+from kinetrace.llm.relations import by_length, identified_texts, longest_per_id, without_ids
 from kinetrace.operators.skew import attach
 from kinetrace.sources.storage import stored, stored_result
 
@@ -44,8 +44,8 @@ def jaccard_join(
     Words lie between ASCII white space, with A-Z lowered, and shingles are compared by 64-bit hashes. A text
     of too few words is one shingle; a null or wordless one has none and links with nothing. Returns ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest id that links reach), ``n_rows`` and ``n_links`` (the
-    documents linked directly). Repeated rows are one document, which ``n_rows`` counts; rows without an id
-    give no result.
+    documents linked directly). The ``n_rows`` rows that share an id are one document, and if their texts differ,
+    the longest stands for it. Rows without an id give no result.
 
     Counting links compares all blocks of a family of near copies with each other. With ``count_links`` off,
     ``n_links`` is left out and blocks that are connected already are skipped, so that even a family with a
@@ -54,11 +54,14 @@ def jaccard_join(
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must lie in (0, 1], and a shingle needs a word")
     join = _Join(shingle_words, Fraction(threshold).limit_denominator(1_000_000), count_links, block_shingles)
-    return stored_result(docs.sparkSession, "jaccard-join", lambda: join.run(identified_texts(docs)))
+    return stored_result(docs.sparkSession, "jaccard-join", lambda: join.run(longest_per_id(identified_texts(docs))))
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep one row of each component of ``jaccard_join``, that with the smallest id. Rows without an id go."""
+    """Keep one row of each component of ``jaccard_join``, that with the smallest id. Rows without an id go.
+
+    Of several rows under that id, the one with the longest text stays. Their content breaks ties, never their order.
+    """
     groups = jaccard_join(docs, shingle_words=shingle_words, threshold=threshold, count_links=False)
     leads, is_repeated = F.col("doc_id") == F.col("component_id"), F.col("n_rows") > 1
     kept = without_ids(docs, groups.where(~leads | is_repeated))
@@ -66,7 +69,8 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold:
     if repeated.isEmpty():
         return kept
     rows = attach(docs.select("doc_id", F.struct("*").alias("row")), repeated, ["doc_id"], "left_semi")
-    return kept.union(rows.dropDuplicates(["doc_id"]).select("row.*"))
+    longest = F.max_by("row", F.struct(by_length("row.text"), F.to_json("row"))).alias("row")
+    return kept.union(rows.groupBy("doc_id").agg(longest).select("row.*"))
 
 
 @dataclass(frozen=True)
@@ -78,10 +82,10 @@ class _Join:
 
     def run(self, texts: DataFrame) -> DataFrame:
         profile = stored(profile_sets(texts, self.shingle_words), "set-profile")
-        docs = stored(profile.groupBy("doc_id", "size", "fingerprint").agg(F.count("*").alias("n_rows")), "set-holders")
+        docs = profile.drop("common")
         distinct = docs.where(F.col("size") > 0).groupBy("fingerprint", "size")
         distinct = stored(distinct.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "distinct-sets")
-        sets, neighbours = self._neighbourhoods(texts, profile, distinct)
+        sets, neighbours = self._neighbourhoods(texts.drop("n_rows"), profile, distinct)
 
         copied = distinct.where(F.col("copies") > 1).select("fingerprint", "copies", F.col("doc_id").alias("node"))
         members = attach(docs, copied, ["fingerprint"], "left").withColumn("node", F.coalesce("node", "doc_id"))
@@ -218,8 +222,7 @@ def _ring_tiles(groups: DataFrame) -> DataFrame:
 
 def _link_tile(probes: list[dict], indexed: list[dict] | None, threshold: Fraction) -> np.ndarray:
     """Three rows: the linked sets of a tile, the smallest set that each reaches, and the documents of its partners."""
-    # A repeated row brings its set along twice.
-    probes, indexed = (list({tuple(entry.values()) for entry in side or ()}) for side in (probes, indexed))
+    probes, indexed = ([tuple(entry.values()) for entry in side or ()] for side in (probes, indexed))
     nodes, copies, packed = zip(*probes, *indexed)
     nodes, copies, sets = np.array(nodes), np.array(copies), [np.frombuffer(own, np.int64) for own in packed]
     roots, partners = nodes.copy(), np.zeros(len(nodes), np.int64)

@@ -112,6 +112,12 @@ def test_repeated_rows_are_one_document_and_rows_without_an_id_go(spark):
     assert sorted(by_id(kept)) == [-3, 1, 2, 7]
 
 
+def test_the_longest_of_an_ids_texts_stands_for_it_and_stays(spark):
+    texts, sources = ["a b", "a b", "c d e", "c d e", None, "c d e"], list("uzyxzw")
+    kept = by_id(drop_near_duplicates(documents(spark, texts, [3, 7, 7, 7, 7, 9], source=sources)))
+    assert {key: (row["text"], row["source"]) for key, row in kept.items()} == {3: ("a b", "u"), 7: ("c d e", "y")}
+
+
 def test_a_shuffled_path_becomes_one_component(spark):
     path = np.random.default_rng(0).permutation(24).tolist()
     edges = spark.createDataFrame([sorted(pair, reverse=True) for pair in zip(path, path[1:])], "node long, root long")
