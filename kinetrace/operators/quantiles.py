@@ -10,6 +10,7 @@ is small enough, which is after one or two passes at any size.
 from collections import defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -26,6 +27,9 @@ RANK_TOLERANCE = Fraction(1, 1000)
 CELLS_PER_OCTAVE = 64
 CELLS_PER_SPLIT = 65_536
 
+# The JVM only interprets a method of over 8,000 bytes, which the tests of more columns would fill.
+COLUMNS_PER_SCAN = 14
+
 # Just below the binary logarithm of the smallest positive double.
 _LOWEST_OCTAVE = -1075
 
@@ -91,11 +95,16 @@ def _values_in(rows: DataFrame, columns: Sequence[str], cells: Sequence[Row], fr
     tests = defaultdict(set)
     for cell in cells:
         tests[cell.column].add(f"double(`{columns[cell.column]}`) BETWEEN {cell.low!r}D AND {cell.high!r}D")
-    inside = [f"if({' OR '.join(sorted(own))}, double(`{columns[column]}`), NULL)" for column, own in tests.items()]
-    picked = rows.select(frequency, F.expr(f"array({', '.join(inside)})").alias("values"))
-    values = picked.select("frequency", F.posexplode(F.when(F.array_max("values").isNotNull(), F.col("values"))))
-    column = F.lit(list(tests))[F.col("pos")].alias("column")
-    return values.where(F.col("col").isNotNull()).select("frequency", column, F.col("col").alias("value"))
+
+    def scan(numbers: list[int]) -> DataFrame:
+        inside = [f"if({' OR '.join(sorted(tests[number]))}, double(`{columns[number]}`), NULL)" for number in numbers]
+        picked = rows.select(frequency, F.expr(f"array({', '.join(inside)})").alias("values"))
+        values = picked.select("frequency", F.posexplode(F.when(F.array_max("values").isNotNull(), F.col("values"))))
+        column = F.lit(numbers)[F.col("pos")].alias("column")
+        return values.where(F.col("col").isNotNull()).select("frequency", column, F.col("col").alias("value"))
+
+    scans = [scan(list(tests)[first : first + COLUMNS_PER_SCAN]) for first in range(0, len(tests), COLUMNS_PER_SCAN)]
+    return reduce(DataFrame.union, scans)
 
 
 def _split_cells(values: DataFrame, cells: Sequence[Row]) -> list[Row]:

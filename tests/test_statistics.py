@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinetrace.operators import profiling, scaling
-from kinetrace.operators.quantiles import QUARTILES, quantiles
+from kinetrace.operators.quantiles import COLUMNS_PER_SCAN, QUARTILES, quantiles
 from kinetrace.plans import features as feature_jobs
 from kinetrace.queries import features as feature_queries
 from kinetrace.queries import profiling as profiling_queries
@@ -46,6 +46,13 @@ def test_exact_quantiles_match_numpy(spark, spreads):
         assert found[name] == list(np.quantile(values[np.isfinite(values)], np.array(FRACTIONS, float))), name
 
 
+def test_quantiles_of_more_columns_than_one_scan_takes(spark):
+    values = np.random.default_rng(0).normal(100, size=(2 * COLUMNS_PER_SCAN + 1, 501))
+    names = [f"c{number}" for number in range(len(values))]
+    found = quantiles(spark.createDataFrame(pa.table(list(values), names)), names)
+    assert list(found.values()) == np.quantile(values, [0.25, 0.5, 0.75], axis=1).T.tolist()
+
+
 def test_approximate_quantiles_keep_their_rank_tolerance(spark, spreads):
     found = quantiles(spark.createDataFrame(pa.table(spreads)), list(spreads), FRACTIONS, exact=False)
     for name, values in spreads.items():
