@@ -133,7 +133,8 @@ def fit_learner(learner: Estimator, examples: DataFrame, width: int, n_classes:
     n_tasks = max(1, ceil(min(sum(counts.values()), max_fit_rows) / TASK_ROWS))
     # Boosting cuts its growing lineage with checkpoints, for which the context needs a folder.
     shared_folder(spark)
-    with cached(sample.repartition(n_tasks, "draw").sortWithinPartitions("draw")) as dealt:
+    # The sample gets one too, so that losing an executor never means drawing it from all rows again.
+    with cached(sample.repartition(n_tasks, "draw").sortWithinPartitions("draw").checkpoint()) as dealt:
         if dealt.count():
             return learner.fit(dealt)
     one_per_class = spark.range(n_classes, numPartitions=1).toDF("label")
