@@ -63,13 +63,16 @@ def label_pedestrian_stops(
     if recordings is not None:
         is_wanted = F.col("recording_id").isin(list(recordings))
         frames, annotations = frames.where(is_wanted), annotations.where(is_wanted)
-    labelled = stored(stops.label_stops(frames, annotations), "stop-labels")
-    run_together(
-        spark,
-        lambda: replace_recordings_csv(labelled, f"{output_path}/labelled"),
-        lambda: replace_recordings_csv(_annotation_report(frames, annotations), f"{output_path}/unusable_annotations"),
-    )
-    return labelled
+
+    def label() -> DataFrame:
+        labelled = stored(stops.label_stops(frames, annotations), "stop-labels")
+        replace_recordings_csv(labelled, f"{output_path}/labelled")
+        return labelled
+
+    def report() -> None:
+        replace_recordings_csv(_annotation_report(frames, annotations), f"{output_path}/unusable_annotations")
+
+    return run_together(spark, label, report)[0]
 
 
 def _annotation_report(frames: DataFrame, annotations: DataFrame) -> DataFrame:
