@@ -1,23 +1,29 @@
 """Recognising licences by the Dice coefficient of word bigrams, in Spark SQL alone.
 
-A licence may be a whole file, a paragraph, a line or one sentence, so all of these passages are compared with
-the templates. The coefficient ``2 |A & B| / (|A| + |B|)`` can reach a threshold only if the two sets are close
-in size, which rules out most templates before any of their bigrams are counted.
+A licence may be anything from one sentence to many paragraphs, so a passage is any run of consecutive sentences,
+across line and paragraph ends. The coefficient ``2 |A & B| / (|A| + |B|)`` can reach a threshold only if the whole
+text holds enough of a template's bigrams, and if passage and template are close in size. The first bound rules out
+most texts before they are split, and the second ends each run. Neither loses a match.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.llm.license_templates import TEMPLATES
-from kinetrace.llm.relations import identified_texts, is_small, text_or_empty
+from kinetrace.llm.relations import identified_texts, is_small, text_or_empty, with_lists
+from kinetrace.operators.skew import attach
 from kinetrace.sources.storage import stored
 from kinetrace.sources.tables import small_table
 
-# A paragraph ends at a line without letters or digits.
-_PARAGRAPH_END = r"\n[^\n\p{L}\p{N}]*+\n"
-_SENTENCE_END = r"[.!?][ \t]"
+_SENTENCE_END = r"[.!?][ \t]|\n"
 _WORD = r"[a-z\p{L}\p{N}]+"
 
+# Passages are half-open spans of words. Dice and shared bigrams are negated, so that the closest match sorts first.
+_RUNS = "array<struct<start:int,bigrams:array<long>>>"
+_MATCHES = "array<struct<distance:struct<dice:double,shared:int,license:string>,start:int,end:int>>"
+
 
 def standard_templates(spark: SparkSession) -> DataFrame:
     """The built-in templates as ``license`` and ``text``. A licence may have several."""
@@ -27,9 +33,10 @@ def standard_templates(spark: SparkSession) -> DataFrame:
 def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, *, min_dice: float = 0.8) -> DataFrame:
     """The licences that each document states, by ``templates`` (``license``, ``text``) or the built-in ones.
 
-    A passage states the licence whose template is closest to it, if that reaches ``min_dice``. Returns
-    ``doc_id``, the closest ``license`` with its ``dice`` (both null if there is none) and all ``licenses``,
-    sorted. Ties go to the match with more shared bigrams and then to the first name.
+    A passage states the licence whose template is closest to it, if that reaches ``min_dice`` and no closer match
+    covers most of the passage. So a part of one licence is not taken for a similar one. Returns ``doc_id``, the
+    closest ``license`` with its ``dice`` (both null if there is none) and all ``licenses``, sorted. Ties go to the
+    match with more shared bigrams and then to the first name.
 
     Case, punctuation, line wrapping and the spelling "licence" are ignored. A null text, or one of fewer than
     two words, matches nothing, and neither does such a template or one without a name. Rows that share an id
@@ -40,18 +47,11 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, *, min_di
     texts = identified_texts(docs)
     templates = standard_templates(docs.sparkSession) if templates is None else templates
     index = stored(_template_index(templates), "license-bigrams")
-    sizes = F.col("size") + F.col("template_size")
-    can_reach = 2 * F.least("size", "template_size") / sizes >= min_dice
-    shared = (
-        _passage_bigrams(texts)
-        .join(F.broadcast(index) if is_small(index) else index, "bigram")
-        .where(can_reach)
-        .groupBy("doc_id", "passage", "size", "template", "template_size", "license")
-        .agg(F.size(F.collect_set("place")).alias("shared"))
-    )
-    matches = shared.withColumn("dice", 2 * F.col("shared") / sizes).where(F.col("dice") >= min_dice)
-    distance = F.struct((-F.col("dice")).alias("dice"), -F.col("shared"), "license")
-    stated = matches.groupBy("doc_id", "passage").agg(F.min(distance).alias("closest"))
+    candidates = stored(_candidates(texts, index, min_dice), "license-candidates")
+    suspects = attach(texts, candidates.select("doc_id"), ["doc_id"], "left_semi")
+    matches = _matches(_sentences(F.col("text")), F.col("templates"), min_dice)
+    matched = with_lists(suspects, candidates, "doc_id", "templates").select("doc_id", matches.alias("matches"))
+    stated = matched.select("doc_id", F.explode_outer(_stated(F.col("matches"))).alias("closest"))
     found = stated.groupBy("doc_id").agg(
         F.min("closest").alias("closest"), F.sort_array(F.collect_set("closest.license")).alias("licenses")
     )
@@ -76,39 +76,124 @@ def _words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda word: F.xxhash64(word))
 
 
-def _with_bigrams(passages: DataFrame) -> DataFrame:
-    """Replace the hashed ``words`` by a row for each distinct ``bigram``, with its ``place`` in a set of ``size``."""
-    firsts = F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0)))
-    pairs = F.transform(firsts, lambda word, place: F.shiftleft(word, 1).bitwiseXOR(F.get("words", place + 1)))
-    sets = passages.withColumn("bigrams", F.array_distinct(pairs)).withColumn("size", F.size("bigrams"))
-    # A plain explode would make the optimizer add a filter that builds every set a second time.
-    return sets.select("*", F.posexplode_outer("bigrams").alias("place", "bigram")).drop("words", "bigrams")
+def _sentences(text: Column) -> Column:
+    """The words of each sentence that has any. A line end closes a sentence too."""
+    return F.filter(F.transform(F.split(_normalised(text), _SENTENCE_END), _words), lambda words: F.size(words) > 0)
+
+
+def _bigram(first: Column, second: Column) -> Column:
+    return F.shiftleft(first, 1).bitwiseXOR(second)
+
+
+def _bigrams(words: Column) -> Column:
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
+    return F.array_distinct(F.transform(firsts, lambda word, place: _bigram(word, F.get(words, place + 1))))
+
+
+def _dice(shared: Column, size: Column, other_size: Column) -> Column:
+    return 2 * shared / (size + other_size)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _template_index(templates: DataFrame) -> DataFrame:
+    """A row for each distinct ``bigram`` of each ``template``, with the template's ``license`` and ``size``."""
     named = templates.where(F.col("license").isNotNull())
-    texts = named.select("license", _words(_normalised(text_or_empty())).alias("words")).distinct()
-    bigrams = _with_bigrams(texts.withColumn("template", F.xxhash64("words")))
-    return bigrams.where(F.col("bigram").isNotNull()).drop("place").withColumnRenamed("size", "template_size")
+    texts = named.select(F.col("license").cast("string"), _words(_normalised(text_or_empty())).alias("words"))
+    sets = texts.distinct().withColumns({"template": F.xxhash64("words"), "bigrams": _bigrams(F.col("words"))})
+    return sets.select("license", "template", F.size("bigrams").alias("size"), F.explode("bigrams").alias("bigram"))
+
+
+def _candidates(texts: DataFrame, index: DataFrame, min_dice: float) -> DataFrame:
+    """The ``templates`` that some passage of a document might match, each with those bigrams that the text holds."""
+    # A plain explode would make the optimizer add a filter that builds every set a second time.
+    bigrams = F.explode_outer(_once(_words(_normalised(F.col("text"))), _bigrams))
+    return (
+        texts.select("doc_id", bigrams.alias("bigram"))
+        .join(F.broadcast(index) if is_small(index) else index, "bigram")
+        .groupBy("doc_id", "license", "template", "size")
+        .agg(F.collect_set("bigram").alias("held"))
+        .where(_dice(F.size("held"), F.size("held"), F.col("size")) >= min_dice)
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("license", "size", "held")).alias("templates"))
+    )
+
+
+def _closest(bigrams: Column, templates: Column, min_dice: float) -> Column:
+    """The distance from a passage to its closest template, or null if none reaches ``min_dice``."""
+    size = F.size(bigrams)
+
+    def distance(template: Column) -> Column:
+        def of(shared: Column) -> Column:
+            dice = _dice(shared, size, template["size"])
+            negated = (-dice).alias("dice"), (-shared).alias("shared")
+            return F.when(dice >= min_dice, F.struct(*negated, template["license"].alias("license")))
+
+        can_reach = _dice(F.least(size, template["size"]), size, template["size"]) >= min_dice
+        return F.when(can_reach, _once(F.size(F.array_intersect(bigrams, template["held"])), of))
+
+    return F.array_min(F.transform(templates, distance))
+
+
+def _matches(sentences: Column, templates: Column, min_dice: float) -> Column:
+    """The passages that reach a template, closest first, from one walk over the sentences.
+
+    Each sentence lengthens the open runs and opens a new one. A run ends when it has outgrown every template, or
+    when it has the same bigrams as a shorter one, which then stands for it. So few are open even in repetitive text.
+    """
+    largest = F.array_max(templates["size"])
+
+    def run_of(start: Column, bigrams: Column) -> Column:
+        return F.struct(start.alias("start"), bigrams.alias("bigrams"))
+
+    def still_open(runs: Column) -> Column:
+        def is_open(run: Column, place: Column) -> Column:
+            size, next_size = F.size(run["bigrams"]), F.size(F.get(runs, place + 1)["bigrams"])
+            return (_dice(largest, size, largest) >= min_dice) & ~size.eqNullSafe(next_size)
+
+        return F.filter(runs, is_open)
+
+    def state_of(n_words: Column, last_word: Column, runs: Column, matches: Column) -> Column:
+        place = n_words.alias("n_words"), last_word.alias("last_word")
+        return F.struct(*place, runs.alias("runs"), matches.alias("matches"))
+
+    def step(state: Column, words: Column) -> Column:
+        end, bridge = state["n_words"] + F.size(words), _bigram(state["last_word"], words[0])
+
+        def lengthened(own: Column) -> Column:
+            added = F.array_append(own, bridge)
+            runs = F.transform(state["runs"], lambda run: run_of(run["start"], F.array_union(run["bigrams"], added)))
+            return _once(F.concat(runs, F.array(run_of(state["n_words"], own))), still_open)
+
+        def match_of(run: Column) -> Column:
+            distance = _closest(run["bigrams"], templates, min_dice)
+            return F.struct(distance.alias("distance"), run["start"].alias("start"), end.alias("end"))
+
+        def compared(runs: Column) -> Column:
+            found = F.filter(F.transform(runs, match_of), lambda match: match["distance"].isNotNull())
+            return state_of(end, F.element_at(words, -1), runs, F.concat(state["matches"], found))
+
+        return _once(_once(_bigrams(words), lengthened), compared)
+
+    first = state_of(F.lit(0), F.lit(0).cast("long"), F.array().cast(_RUNS), F.array().cast(_MATCHES))
+    return F.aggregate(sentences, first, step, lambda state: F.sort_array(state["matches"]))
 
 
-def _passage_bigrams(texts: DataFrame) -> DataFrame:
-    """Only sentences are split into words. Longer passages are put together from them, if they have several parts."""
+def _stated(matches: Column) -> Column:
+    """The least distance of each licence that has a match of which no closer one covers more than half."""
 
-    def sentences_of(line: Column) -> Column:
-        return F.transform(F.split(line, _SENTENCE_END), _words)
+    def stands(match: Column) -> Column:
+        def outdoes(other: Column) -> Column:
+            overlap = F.least(match["end"], other["end"]) - F.greatest(match["start"], other["start"])
+            return (2 * overlap > match["end"] - match["start"]) & (other["distance"] < match["distance"])
 
-    def lines_of(paragraph: Column) -> Column:
-        return F.transform(F.split(paragraph, "\n"), sentences_of)
+        return ~F.exists(matches, outdoes)
 
-    def composed(passages: Column, depth: int) -> Column:
-        joined = F.filter(passages, lambda parts: F.size(parts) > 1)
-        for _ in range(depth):
-            joined = F.transform(joined, lambda parts: F.flatten(parts))
-        return joined
+    def closest(name: Column) -> Column:
+        own = F.filter(matches, lambda match: match["distance"]["license"] == name)
+        return F.when(F.exists(own, stands), own[0]["distance"])
 
-    split = F.transform(F.split(_normalised(F.col("text")), _PARAGRAPH_END), lines_of)
-    paragraphs, lines = F.col("paragraphs"), F.flatten("paragraphs")
-    passages = F.concat(F.flatten(lines), composed(lines, 1), composed(paragraphs, 2), composed(F.array(paragraphs), 3))
-    nested = texts.select("doc_id", split.alias("paragraphs"))
-    return _with_bigrams(nested.select("doc_id", F.posexplode_outer(passages).alias("passage", "words")))
+    return F.transform(F.array_distinct(matches["distance"]["license"]), closest)

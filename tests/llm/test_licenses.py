@@ -1,6 +1,8 @@
 """Licence matching against hand-worked cases and a comparison with every template."""
 
+import random
 import textwrap
+from itertools import combinations, pairwise
 
 from kinetrace.llm import queries
 from kinetrace.llm.license_templates import TEMPLATES
@@ -59,3 +61,38 @@ def test_size_bounds_lose_no_template(spark):
     with as_if_huge(spark):
         found = by_id(scan_licenses(documents(spark, texts), table, min_dice=0.6))
     assert [found[n]["dice"] for n in range(len(texts))] == list(map(best_dice, texts))
+
+
+def test_a_licence_of_several_paragraphs_or_lines_is_found_inside_a_long_document(spark):
+    full = {name: " ".join(text.split()) for name, text in reversed(TEMPLATES)}
+    cases = [(name, width) for name in ("BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "MIT") for width in (20, 72, 2000)]
+
+    def laid_out(name: str, width: int) -> str:
+        return ".\n\n".join(textwrap.fill(clause, width) for clause in full[name].split(". "))
+
+    texts = [f"{prose(1, 400)}. {laid_out(*case)} {prose(2, 400)}" for case in cases]
+    both = f"All rights reserved.\n{laid_out('BSD-3-Clause', 72)}\n{laid_out('BSD-2-Clause', 72)}\n{prose(3, 400)}"
+    found = by_id(scan_licenses(documents(spark, [*texts, both, "All rights reserved.\n" * 5000])))
+    assert [(found[n]["licenses"], found[n]["dice"]) for n in range(len(found))] == [
+        *(([name], 1) for name, _ in cases),
+        (["BSD-2-Clause", "BSD-3-Clause", "LicenseRef-All-Rights-Reserved"], 1),
+        (["LicenseRef-All-Rights-Reserved"], 1),
+    ]
+
+
+def test_no_run_of_sentences_is_lost(spark):
+    draw = random.Random(1)
+    templates = {f"L{size}": draw.choices("abcdefg", k=size) for size in (9, 12, 14, 20, 30)}
+    docs = [[draw.choices("abcdefg"[: 3 + n % 5], k=draw.randrange(5)) for _ in range(n % 40)] for n in range(200)]
+
+    def best_dice(sentences: list[list[str]]) -> float | None:
+        runs = [set(pairwise(sum(sentences[a:b], []))) for a, b in combinations(range(len(sentences) + 1), 2)]
+        others = [set(pairwise(words)) for words in templates.values()]
+        best = max((2 * len(run & other) / (len(run) + len(other)) for run in runs for other in others), default=0)
+        return best if best >= 0.5 else None
+
+    texts = ["".join(" ".join(words) + draw.choice([". ", "\n", "\n\n"]) for words in doc) for doc in docs]
+    rows = [(name, " ".join(words)) for name, words in templates.items()]
+    table = spark.createDataFrame(rows, "license string, text string")
+    found = by_id(scan_licenses(documents(spark, texts), table, min_dice=0.5))
+    assert [found[n]["dice"] for n in range(len(texts))] == list(map(best_dice, docs))
