@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from kinetrace.llm.batches import balanced_batches, id_field, map_in_arrow
 from kinetrace.llm.quality import host_of
-from kinetrace.llm.relations import valid_text, with_lists
+from kinetrace.llm.relations import is_small, valid_text, with_lists
 from kinetrace.llm.webpages.dom import FLOW_TAGS, Block, Element, Page
-from kinetrace.llm.webpages.style_tree import site_style_trees
-from kinetrace.sources.storage import stored_result
+from kinetrace.llm.webpages.style_tree import page_ratings
+from kinetrace.sources.storage import stored, stored_result
 
 # What a branch needs to stay. Within the article it goes only if it is nearly pure template.
 MIN_IMPORTANCE = 0.7
@@ -41,23 +41,35 @@ def extract_main_text(pages: DataFrame, *, trust_markup: bool = True) -> DataFra
     """
     site = host_of(valid_text("url")).alias("site")
     sited = pages.select("page_id", F.col("url").cast("string"), site, valid_text("html"))
-    trees = stored_result(pages.sparkSession, "style-trees", lambda: site_style_trees(sited))
-    with_trees = with_lists(sited, trees, "site", "nodes")
+    # Ids may be missing or repeated, so a page finds its ratings by its content.
+    keyed = sited.withColumn("page", F.xxhash64("site", "html"))
+    ratings = stored_result(pages.sparkSession, "page-ratings", lambda: page_ratings(keyed))
+    rated = _with_ratings(keyed, ratings)
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in balanced_batches(batches, "html"):
-            sites, ratings, texts = batch["site"].to_pylist(), {}, []
-            for site, row in {site: row for row, site in enumerate(sites)}.items():
-                nodes, *values = (batch[name][row].as_py() or () for name in ("nodes", *Rating._fields))
-                ratings[site] = dict(zip(nodes, map(Rating, *values)))
-            for site, markup in zip(sites, batch["html"].to_pylist()):
-                texts.append(main_text(Page(site or "", markup), ratings[site], trust_markup))
+            texts = []
+            for site, markup, nodes in zip(*(batch[name].to_pylist() for name in ("site", "html", "ratings"))):
+                tree = {own["node"]: Rating(own["importance"], own["information"]) for own in nodes or ()}
+                texts.append(main_text(Page(site or "", markup), tree, trust_markup))
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    texts = map_in_arrow(with_trees, extract, f"{id_field(pages, 'page_id')}, url string, text string")
+    texts = map_in_arrow(rated, extract, f"{id_field(pages, 'page_id')}, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _with_ratings(pages: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Left-join each page's ratings, moving its HTML once at most.
+
+    While a key per page can be broadcast, pages with the same nodes share one list, and the HTML seldom moves at all.
+    """
+    if not is_small(ratings):
+        return with_lists(pages, ratings, "page", "ratings")
+    ratings = ratings.withColumn("layout", F.xxhash64("ratings.node"))
+    layouts = stored(ratings.drop("page").distinct(), "layouts")
+    return with_lists(pages.join(F.broadcast(ratings.drop("ratings")), "page", "left"), layouts, "layout", "ratings")
+
+
 def main_text(page: Page, tree: Mapping[int, Rating], trust_markup: bool = True) -> str:
     """Prune one page by its site's tree."""
     ratings = {element: tree.get(element.node, Rating()) for element in page.elements}

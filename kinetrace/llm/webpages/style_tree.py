@@ -3,13 +3,12 @@
 A node is a place in the site's layout. Its *presentation* matters if its children are arranged differently from
 page to page, and its *content* if its text blocks differ. A branch in which neither varies is the site's template,
 and one that varies but says little, like a rotating advert, carries little of the site's information.
-Pages are merged by aggregation, so a site with a third of all pages is never gathered in one task.
+Pages are merged by aggregation and nodes are rated by joins, so no task gathers a site's pages or its tree.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -19,18 +18,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from kinetrace.llm.batches import balanced_batches, map_in_arrow
 from kinetrace.llm.webpages.dom import Page
 from kinetrace.operators.skew import attach
-from kinetrace.sources.storage import stored
+from kinetrace.sources.storage import stored, stored_in_turn
 
-# A node belongs to a site's layout if it is on so many of its pages, and on such a share of them. So
-# a site's tree has at most a hundred times the nodes of its average page, however many pages there are.
+# A node belongs to a site's layout if it is on so many of its pages.
 MIN_PAGES = 3
-MIN_PAGE_SHARE = 0.01
 
 # How much of its children's importance a node with a single style inherits.
 ATTENUATION = 0.9
 
 _SIGHTINGS = pa.schema(
     {
+        "page": pa.int64(),
         "site": pa.string(),
         "node": pa.int64(),
         "parent": pa.int64(),
@@ -43,27 +41,26 @@ _SIGHTINGS = pa.schema(
 )
 
 
-def site_style_trees(pages: DataFrame) -> DataFrame:
-    """For pages (``site``, ``html``): each site's layout ``nodes``, and two ratings of their branches.
+def page_ratings(pages: DataFrame) -> DataFrame:
+    """For pages (``page``, ``site``, ``html``): the ``ratings`` of the layout nodes found under each ``page`` key.
 
-    ``importance`` is the combined entropy, and ``information`` is that times the branch's text per page.
-    Both are relative to the node that carries most of the site's own text, which has 1.
-    Sites with fewer than ``MIN_PAGES`` pages, and pages without a site, give no tree.
+    A ``node``'s ``importance`` is the combined entropy of its branch, and its ``information`` is that times the
+    branch's text per page. Both are relative to the node that carries most of the site's own text, which has 1.
+    Pages without a site, and those of a site with fewer than ``MIN_PAGES`` pages, give no row.
     """
-    known = pages.where(F.col("site").isNotNull()).select("site", "html")
+    known = pages.where(F.col("site").isNotNull()).select("page", "site", "html")
     sightings = stored(map_in_arrow(known, _sight, from_arrow_schema(_SIGHTINGS)), "page-nodes")
-    nodes = stored(_presentation(sightings).join(_content(sightings), "node", "left"), "site-nodes")
-    sites = nodes.where(F.col("depth") == 0).select("site", F.col("pages").alias("site_pages"))
-    layout = attach(nodes, sites, ["site"]).where(F.col("pages") >= MIN_PAGE_SHARE * F.col("site_pages"))
-    rated = layout.withColumns({"presentation": _entropy("style_repeats"), "content": _entropy("block_repeats")})
-    schema = "site string, nodes array<long>, importance array<double>, information array<double>"
-    return rated.groupBy("site").applyInArrow(_rate_branches, schema)
+    nodes = _presentation(sightings).join(_content(sightings), "node", "left")
+    nodes = nodes.withColumns({"presentation": _entropy("style_repeats"), "content": _entropy("block_repeats")})
+    ratings = stored(_rate_branches(stored(nodes, "site-nodes")), "node-ratings")
+    rated = attach(sightings.select("page", "node"), ratings, ["node"])
+    return rated.groupBy("page").agg(F.sort_array(F.collect_set(F.struct(*ratings.columns))).alias("ratings"))
 
 
 def _sight(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in balanced_batches(batches, "html"):
-        pages = zip(batch["site"].to_pylist(), batch["html"].to_pylist())
-        if rows := [(site, *node) for site, markup in pages for node in _nodes_of(Page(site, markup))]:
+        pages = zip(*(batch[name].to_pylist() for name in ("page", "site", "html")))
+        if rows := [(page, site, *node) for page, site, markup in pages for node in _nodes_of(Page(site, markup))]:
             yield pa.record_batch(list(map(list, zip(*rows))), schema=_SIGHTINGS)
 
 
@@ -114,34 +111,50 @@ def _entropy(mean_log_uses: str) -> Column:
     return F.round(1 - F.col(mean_log_uses) / F.log("pages"), 9)
 
 
-def _composite_importance(nodes: list[dict]) -> list[float]:
-    """Combine one site's entropies, deepest node first. The more styles a node has, the less its children count."""
-    inherited, shares, importance = defaultdict(float), defaultdict(float), []
-    for node in nodes:
-        own, rating = node["node"], node["content"]
-        if own in shares:
-            text_share = 0.0 if rating is None else max(node["pages"] - shares[own], 0.0)
-            below = (inherited[own] + text_share * (rating or 0.0)) / (shares[own] + text_share)
-            trust = ATTENUATION ** node["styles"]
-            rating = (1 - trust) * node["presentation"] + trust * below
-        elif rating is None:
-            # All that lies below is too varied to be layout.
-            rating = 1.0
-        inherited[node["parent"]] += node["share"] * rating
-        shares[node["parent"]] += node["share"]
-        importance.append(rating)
-    return importance
-
-
-def _rate_branches(layout: pa.Table) -> pa.Table:
-    nodes = sorted(layout.to_pylist(), key=lambda node: (-node["depth"], node["node"]))
-    importance = np.array(_composite_importance(nodes))
-    information = importance * [node["branch_chars"] / node["pages"] for node in nodes]
-    main = max(nodes, key=lambda node: (node["content"] or 0) * (node["chars"] or 0))
-    if main["content"]:
-        ratings = importance / main["content"], information / (main["content"] * main["chars"] / main["pages"])
-    else:
+def _own_importance(nodes: DataFrame) -> DataFrame:
+    """Each node's ``importance`` before its children add theirs, and the ``weight`` that it has in its ``parent``.
+
+    The more styles a node has, the less its children count.
+    """
+    shares = nodes.groupBy(F.col("parent").alias("node")).agg(F.sum("share").alias("shares"))
+    content, trust = F.col("content"), F.pow(F.lit(ATTENUATION), "styles")
+    text_share = F.when(content.isNull(), 0.0).otherwise(F.greatest(F.col("pages") - F.col("shares"), F.lit(0.0)))
+    per_share = trust / (F.col("shares") + text_share)
+    of_branch = (1 - trust) * F.col("presentation") + per_share * text_share * F.coalesce(content, F.lit(0.0))
+    # A leaf without text counts in full: all that lies below it is too varied to be layout.
+    importance = F.coalesce(of_branch, content, F.lit(1.0)).alias("importance")
+    own = nodes.join(shares, "node", "left").select("node", "parent", "share", importance, per_share.alias("per_share"))
+    own = stored(own, "own-importance")
+    weighed = attach(own.drop("per_share"), own.select(F.col("node").alias("parent"), "per_share"), ["parent"], "left")
+    return weighed.select("node", "importance", "parent", (F.col("share") * F.col("per_share")).alias("weight"))
+
+
+def _inherit(nodes: DataFrame) -> DataFrame:
+    """Add each node's weighted importance to that of its ``parent``, and then link it to the parent's parent.
+
+    Every step doubles the levels that an importance covers, so even thousands of unclosed tags take few steps.
+    """
+    gains = nodes.groupBy(F.col("parent").alias("node")).agg(F.sum(F.col("weight") * F.col("importance")).alias("gain"))
+    above = nodes.select("node", "parent", "weight").toDF("parent", "next_parent", "next_weight")
+    linked = attach(nodes.where(F.col("parent").isNotNull()), above, ["parent"])
+    links = linked.select("node", "next_parent", F.col("weight") * F.col("next_weight"))
+    importance = (F.col("importance") + F.coalesce("gain", F.lit(0.0))).alias("importance")
+    raised = nodes.join(gains, "node", "left").select("node", importance)
+    return raised.join(links.toDF("node", "parent", "weight"), "node", "left")
+
+
+def _rate_branches(nodes: DataFrame) -> DataFrame:
+    n_steps = (nodes.agg(F.max("depth")).first()[0] or 0).bit_length()
+    composite = stored_in_turn(_own_importance(nodes), [_inherit] * n_steps, "importance")
+    own_text = F.coalesce(F.col("content") * F.col("chars"), F.lit(0.0))
+    units = F.struct(F.col("content").alias("importance"), (own_text / F.col("pages")).alias("information"))
+    mains = nodes.groupBy("site").agg(F.max_by(units, F.struct(own_text, "depth", -F.col("node"))).alias("main"))
+    rated = attach(nodes, stored(mains, "main-nodes"), ["site"]).join(composite.select("node", "importance"), "node")
+    rated = rated.withColumn("information", F.col("importance") * F.col("branch_chars") / F.col("pages"))
+
+    def relative(name: str) -> Column:
+        ratio = F.round(F.col(name) / F.col("main")[name], 6)
         # A site of nothing but copies shows no difference between its parts.
-        ratings = np.ones((2, len(nodes)))
-    columns = [nodes[0]["site"], [node["node"] for node in nodes], *np.round(ratings, 6)]
-    return pa.table([[value] for value in columns], ["site", "nodes", "importance", "information"])
+        return F.when(F.col("main.importance") != 0, ratio).otherwise(1.0).alias(name)
+
+    return rated.select("node", relative("importance"), relative("information"))

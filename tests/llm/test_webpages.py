@@ -62,6 +62,14 @@ def test_the_style_tree_alone_removes_a_sites_template(spark):
         assert texts() == articles
 
 
+@pytest.mark.parametrize("depth", [1, 70])
+def test_a_layout_that_few_of_a_sites_pages_have_loses_its_template_too(spark, depth):
+    markup, articles = zip(*map(unmarked_page, range(700)))
+    markup = ["<div class=archive>" * depth * (n < 6) + page for n, page in enumerate(markup)]
+    found = by_id(extract_main_text(pages(spark, markup, ["https://big.example/"] * 700)), "page_id")
+    assert tuple(found[n]["text"] for n in range(700)) == articles
+
+
 def test_odd_rows_and_a_site_of_nothing_but_copies(spark):
     copy, long = "<nav>menu</nav><article><h1>title</h1><p>body</article>", prose(1, 300_000)
     markup, ids = [None, "", f"<p>{long}", *[copy] * 5], [0, 1, 2, 3, 3, 4, 5, None]
