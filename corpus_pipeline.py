@@ -19,6 +19,9 @@ from kinetrace.llm.toxicity.model import drop_toxic
 from kinetrace.llm.toxicity.training import fit_toxicity
 from kinetrace.sources.storage import stored, stored_result
 
+# Short enough for a shared passage of just over 50 words, which usually has 300 to 350 bytes.
+MIN_PASSAGE_BYTES = 250
+
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model, fitted to the data folder's labelled documents, finds toxic."""
@@ -31,8 +34,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 400 bytes that occur twice, and drop the documents of which nothing is left."""
-    return trim_repeats(docs)
+    """Cut out every ``MIN_PASSAGE_BYTES`` that occur twice, and drop the documents of which nothing is left."""
+    return trim_repeats(docs, min_bytes=MIN_PASSAGE_BYTES)
 
 
 def reject_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

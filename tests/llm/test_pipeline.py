@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from kinetrace.llm.queries import table
 from kinetrace.sources.storage import stored
-from tests.llm.corpus import CLASHING_NAMES, by_id, edited, prose, write_folder
+from tests.llm.corpus import CLASHING_NAMES, by_id, documents, edited, prose, write_folder
 
 
 def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
@@ -43,5 +43,14 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
         assert row["decoded_sha256"] == hashlib.sha256((final[key] or "").encode()).hexdigest()
 
 
+def test_a_shared_passage_of_51_words_is_cut_and_a_shared_sentence_stays(spark, tmp_path):
+    passage, sentence = f"[{prose(1, 51)}]", prose(2, 20)
+    assert len(passage.encode()) < 400
+    first, second = f"{sentence} {prose(3, 80)}", f"{prose(4, 80)} {sentence}"
+    docs = documents(spark, [first + passage, passage + second])
+    kept = by_id(corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)))
+    assert [kept[n]["text"] for n in range(2)] == [first, second]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, [])).collect() == []
