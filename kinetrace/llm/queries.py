@@ -101,8 +101,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates: five-word shingles, linked from a Jaccard similarity of 0.8."""
-    return jaccard_join(table(spark, data_dir, "documents"), count_links=False).drop("n_rows")
+    """Each document's group and number of near duplicates: five-word shingles, from a Jaccard similarity of 0.8."""
+    return jaccard_join(table(spark, data_dir, "documents")).drop("n_rows")
 
 
 JACCARD_COMPONENTS_SQL = r"""
@@ -127,8 +127,11 @@ WITH RECURSIVE texts AS (
     SELECT doc_id, doc_id AS reached FROM texts
     UNION
     SELECT doc_id, other FROM reach JOIN links ON reached = one
+), partners AS (
+    SELECT one AS doc_id, count(*) AS n_partners FROM links WHERE one <> other GROUP BY one
 )
-SELECT doc_id, n_shingles, min(reached) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(reached) AS component_id, coalesce(n_partners, 0) AS n_links
+FROM sizes JOIN reach USING (doc_id) LEFT JOIN partners USING (doc_id) GROUP BY ALL
 """
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from kinetrace.llm import queries
 from kinetrace.llm.__main__ import main
-from tests.llm.corpus import ODD_TEXTS, edited, prose, write_folder
+from tests.llm.corpus import ODD_TEXTS, by_id, edited, prose, write_folder
 from tests.support import assert_same_rows, run_sql
 
 STATED = ("decontamination", "jaccard_components", "quality_rules")
@@ -32,6 +32,14 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
     assert getattr(queries, name)(spark, write_folder(tmp_path, [])).collect() == []
 
 
+def test_near_duplicates_come_with_their_number_of_direct_links(spark, tmp_path):
+    words = prose(1, 120).split()
+    chain = [" ".join(words[start : start + 104]) for start in (0, 8, 16, 16)]
+    found = by_id(queries.jaccard_components(spark, write_folder(tmp_path, [*chain, prose(2, 50), None])))
+    assert [found[n]["component_id"] for n in range(6)] == [0, 0, 0, 0, 4, 5]
+    assert [found[n]["n_links"] for n in range(6)] == [1, 3, 2, 2, 0, 0]
+
+
 def test_the_command_line_writes_a_querys_result(spark, awkward_dir, output):
     main(["token_counts", awkward_dir, output])
     assert_same_rows(spark.read.parquet(output), queries.token_counts(spark, awkward_dir))
