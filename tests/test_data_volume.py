@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kinetrace.operators import buckets
 from kinetrace.operators.features import turn_features
 from kinetrace.operators.tracks import TRACK_HASH
-from kinetrace.plans import turn_models, workflow
+from kinetrace.plans import features, turn_models, workflow
 from kinetrace.queries.tables import urban_path, urban_tracks
 from kinetrace.schemas import URBAN_SCHEMA
 from kinetrace.sources.tables import read_table, write_csv
@@ -60,3 +60,10 @@ def test_the_saved_table_workflow_compresses_its_tables_and_trains_in_place(spar
     assert SHUFFLE not in plan_of(windows[0])
     assert_compressed(f"{output}/labels/labelled")
     assert_compressed(f"{output}/engineered/features")
+
+
+def test_the_train_and_test_features_are_compressed_without_losing_a_digit(spark, odd_dir, output):
+    rows = features.engineer_turn_features(spark, urban_path(odd_dir), output)
+    assert_compressed(f"{output}/train")
+    assert_compressed(f"{output}/test")
+    assert_same_rows(features.read_engineered(spark, output), rows, tolerance=0)
