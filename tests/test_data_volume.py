@@ -67,3 +67,10 @@ def test_the_train_and_test_features_are_compressed_without_losing_a_digit(spark
     assert_compressed(f"{output}/train")
     assert_compressed(f"{output}/test")
     assert_same_rows(features.read_engineered(spark, output), rows, tolerance=0)
+
+
+def test_turn_models_are_trained_and_scored_without_shuffling_the_features(spark, data_dir, output, monkeypatch):
+    windows = first_arguments(monkeypatch, turn_models, "train_sequence_model")
+    scores = first_arguments(monkeypatch, turn_models, "write_parquet")
+    turn_models.train_turn_models(spark, urban_path(data_dir), output, n_trees=1, epochs=1, max_fit_rows=500)
+    assert SHUFFLE not in plan_of(windows[0]) + plan_of(scores[0])
