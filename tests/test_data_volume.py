@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from kinetrace.operators import buckets
 from kinetrace.operators.features import turn_features
 from kinetrace.operators.tracks import TRACK_HASH
-from kinetrace.plans import features, turn_models, workflow
-from kinetrace.queries.tables import urban_path, urban_tracks
+from kinetrace.plans import features, stops, turn_models, workflow
+from kinetrace.queries.tables import table_path, urban_path, urban_tracks
 from kinetrace.schemas import URBAN_SCHEMA
 from kinetrace.sources.tables import read_table, write_csv
 from tests.support import as_if_huge, assert_same_rows, plan_of
@@ -74,3 +74,11 @@ def test_turn_models_are_trained_and_scored_without_shuffling_the_features(spark
     scores = first_arguments(monkeypatch, turn_models, "write_parquet")
     turn_models.train_turn_models(spark, urban_path(data_dir), output, n_trees=1, epochs=1, max_fit_rows=500)
     assert SHUFFLE not in plan_of(windows[0]) + plan_of(scores[0])
+
+
+def test_the_stop_workflow_compresses_its_labels_and_cuts_blocks_once(spark, data_dir, output, monkeypatch):
+    cut_from = first_arguments(monkeypatch, stops, "stop_training_set")
+    monkeypatch.setattr(stops, "_train_and_test", lambda examples, key, *_: examples.select(*key))
+    stops.stop_workflow(spark, urban_path(data_dir), table_path(data_dir, "stop_annotations"), output)
+    assert [TRACK_HASH in frames.columns for frames in cut_from] == [True]
+    assert_compressed(f"{output}/labelled")
