@@ -13,6 +13,7 @@ from kinetrace.plans import features, stops, turn_models, workflow
 from kinetrace.queries.tables import table_path, urban_path, urban_tracks
 from kinetrace.schemas import URBAN_SCHEMA
 from kinetrace.sources.tables import read_table, write_csv
+from kinetrace.streaming import turns as live
 from tests.support import as_if_huge, assert_same_rows, plan_of
 
 SHUFFLE = "Exchange hashpartitioning"
@@ -82,3 +83,10 @@ def test_the_stop_workflow_compresses_its_labels_and_cuts_blocks_once(spark, dat
     stops.stop_workflow(spark, urban_path(data_dir), table_path(data_dir, "stop_annotations"), output)
     assert [TRACK_HASH in frames.columns for frames in cut_from] == [True]
     assert_compressed(f"{output}/labelled")
+
+
+def test_a_stream_cuts_windows_where_it_stored_the_admitted_rows(spark, data_dir, output, monkeypatch):
+    plans = []
+    monkeypatch.setattr(live, "append_batch", lambda rows, *_: plans.append(plan_of(rows)))
+    live.stream_turn_windows(spark, table_path(data_dir, "live_frames"), output, interval=None).awaitTermination()
+    assert "Window" in plans[0] and SHUFFLE not in plans[0]
