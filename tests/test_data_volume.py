@@ -90,3 +90,9 @@ def test_a_stream_cuts_windows_where_it_stored_the_admitted_rows(spark, data_dir
     monkeypatch.setattr(live, "append_batch", lambda rows, *_: plans.append(plan_of(rows)))
     live.stream_turn_windows(spark, table_path(data_dir, "live_frames"), output, interval=None).awaitTermination()
     assert "Window" in plans[0] and SHUFFLE not in plans[0]
+
+
+def test_the_unsmoothed_features_are_compressed_without_losing_a_digit(spark, odd_dir, output):
+    rows = features.engineer_features_unsmoothed(spark, urban_path(odd_dir), output)
+    assert_compressed(f"{output}/features")
+    assert_same_rows(read_table(spark, f"{output}/features", rows.schema), rows, tolerance=0)
