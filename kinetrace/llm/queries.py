@@ -7,7 +7,7 @@ from kinetrace.llm.decontamination import find_contamination
 from kinetrace.llm.jaccard.join import jaccard_join
 from kinetrace.llm.licenses import scan_licenses
 from kinetrace.llm.quality import apply_quality_rules
-from kinetrace.llm.repeats.removal import remove_repeats
+from kinetrace.llm.repeats.removal import MIN_PASSAGE_BYTES, remove_repeats, repeated_spans, with_covered_bytes
 from kinetrace.llm.sharding import write_shards
 from kinetrace.llm.tokens.bpe import round_trip
 from kinetrace.llm.tokens.counts import count_tokens
@@ -208,14 +208,21 @@ FROM judged LEFT JOIN rates USING (host)
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in a 400-byte string that occurs twice, and a digest of the rest."""
-    return remove_repeats(table(spark, data_dir, "documents")).select(
+    """How much of each document lies in a 400-byte string that occurs twice, and a digest of the rest.
+
+    A repeated passage of just over 50 words is too short to be removed. ``n_passage_bytes`` reports it all the
+    same: it counts the bytes in any 250-byte string that occurs twice.
+    """
+    docs = table(spark, data_dir, "documents")
+    passages = repeated_spans(docs, min_bytes=MIN_PASSAGE_BYTES)
+    digests = remove_repeats(docs, within=passages).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return with_covered_bytes(digests, passages, "n_passage_bytes")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,9 @@ from kinetrace.sources.storage import stored, stored_result
 
 MIN_REPEAT_BYTES = 400
 
+# Nearly all passages of over 50 words are at least this long, though few of the shortest reach ``MIN_REPEAT_BYTES``.
+MIN_PASSAGE_BYTES = 250
+
 # The most fragments that one key may bring to a collection.
 MAX_KEY_FRAGMENTS = 2048
 
@@ -39,15 +42,19 @@ def repeated_spans(
     return stored_result(docs.sparkSession, "repeated-spans", lambda: _spans(texts, min_bytes, max_key_fragments))
 
 
-def remove_repeats(docs: DataFrame, *, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, *, min_bytes: int = MIN_REPEAT_BYTES, within: DataFrame | None = None) -> DataFrame:
     """Each row's ``doc_id``, ``n_bytes``, ``spans`` as in ``repeated_spans``, ``n_removed`` and ``kept`` bytes.
 
     A null or short text has nothing to remove. Every row with an id gives one result and is a document of its
     own, so a repeated row loses its text like any other copy. Rows without an id take no part. Spans belong
     to an id, so different texts under one id all lose the spans of any of them.
+
+    ``within`` takes the ``repeated_spans`` of the same documents for a shorter length. Every longer repeat lies
+    inside these, so the result is the same, but only documents with a long enough span are searched again.
     """
+    searched = docs if within is None else _holders(docs, within, min_bytes)
     texts = identified_texts(docs).select("doc_id", F.col("text").cast("binary").alias("bytes"))
-    marked = with_lists(texts, repeated_spans(docs, min_bytes=min_bytes), "doc_id", "spans")
+    marked = with_lists(texts, repeated_spans(searched, min_bytes=min_bytes), "doc_id", "spans")
     return marked.withColumn("spans", spans_or_empty()).select(
         "doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
@@ -57,6 +64,11 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = MIN_REPEAT_BYTES) -> Dat
     )
 
 
+def with_covered_bytes(rows: DataFrame, spans: DataFrame, name: str) -> DataFrame:
+    """Add, as ``name``, how many bytes of each row's document lie in its ``repeated_spans``."""
+    return attach(rows, spans.select("doc_id", covered("spans").alias(name)), ["doc_id"], "left").na.fill({name: 0})
+
+
 def trim_repeats(docs: DataFrame, *, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
     """The rows with all their columns, and with the repeats cut out of ``text``.
 
@@ -75,6 +87,12 @@ def trim_repeats(docs: DataFrame, *, min_bytes: int = MIN_REPEAT_BYTES) -> DataF
     return rests.where(~F.col("rest").eqNullSafe("")).select(row.alias("row")).select("row.*")
 
 
+def _holders(docs: DataFrame, spans: DataFrame, min_bytes: int) -> DataFrame:
+    """The texts that have a span of ``min_bytes`` or more."""
+    ids = spans.where(F.exists("spans", lambda span: span["end"] - span["start"] >= min_bytes)).select("doc_id")
+    return stored(attach(identified_texts(docs), ids, ["doc_id"], "left_semi"), "holders")
+
+
 def _spans(texts: DataFrame, window: int, max_key_fragments: int) -> DataFrame:
     """Enter equal fragments once, split crowded keys until none is left, and sort the suffixes under all keys."""
     # A second copy already makes all of a row's windows repeats.

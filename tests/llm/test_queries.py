@@ -40,6 +40,14 @@ def test_near_duplicates_come_with_their_number_of_direct_links(spark, tmp_path)
     assert [found[n]["n_links"] for n in range(6)] == [1, 3, 2, 2, 0, 0]
 
 
+def test_a_repeated_passage_too_short_to_remove_is_still_reported(spark, tmp_path):
+    short, long = (" ".join(f"{stem}{number:02}" for number in range(n)) for stem, n in (("abc", 51), ("xyz", 80)))
+    texts = [f"({short})", f"[{short}]", f"<{long}>", f"/{long}/", prose(1, 200), None]
+    found = by_id(queries.suffix_dedup(spark, write_folder(tmp_path, texts)))
+    assert [found[n]["n_removed"] for n in range(6)] == [0, 0, 479, 479, 0, 0]
+    assert [found[n]["n_passage_bytes"] for n in range(6)] == [305, 305, 479, 479, 0, 0]
+
+
 def test_the_command_line_writes_a_querys_result(spark, awkward_dir, output):
     main(["token_counts", awkward_dir, output])
     assert_same_rows(spark.read.parquet(output), queries.token_counts(spark, awkward_dir))

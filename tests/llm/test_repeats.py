@@ -56,12 +56,15 @@ def test_the_query_equals_counting_every_window(spark, data_dir):
     texts = stored_texts(data_dir)
     expected, found = counted_spans(texts, 400), by_id(queries.suffix_dedup(spark, data_dir))
     assert expected and found.keys() == texts.keys()
+    passages = counted_spans(texts, 250)
     for key, text in texts.items():
         spans, kept = expected.get(key, []), bytearray(text.encode())
         for span in reversed(spans):
             del kept[span["start"] : span["end"]]
         size = len(text.encode())
-        assert tuple(found[key].values()) == (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        removal = key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+        in_passages = sum(span["end"] - span["start"] for span in passages.get(key, []))
+        assert tuple(found[key].values()) == (*removal, in_passages)
 
 
 @pytest.mark.parametrize("window", [1, 7, 19, 40])
