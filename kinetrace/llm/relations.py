@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from kinetrace.operators.skew import MAX_HOT_KEYS, Transform, attach, max_broadcast_rows, max_group_rows
 from kinetrace.sources.storage import stored
 
+# The 64-bit words of a Bloom filter: few enough to broadcast, and enough to tell some ten million ids from the rest.
+SIEVE_WORDS = 500_000
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A text column with the empty text for null."""
@@ -72,6 +75,27 @@ def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return kept.join(F.broadcast(ids) if is_small(ids) else ids, "doc_id", "left_anti").select("row.*")
 
 
+def with_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is named in ``wanted``. Even if that takes a shuffle, most others stay out of it."""
+    ids = wanted.select("doc_id")
+    if is_small(ids):
+        return rows.join(F.broadcast(ids), "doc_id", "left_semi")
+    return attach(sifted(rows, ids)[0], ids, ["doc_id"], "left_semi")
+
+
+def sifted(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc_id`` may be named in ``wanted``, and those whose id surely is not, without shuffling any.
+
+    Every wanted id sets three bits in one word of a Bloom filter. The fuller that is, the more other rows pass too.
+    """
+    word = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), SIEVE_WORDS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(bigint(doc_id), {seed}) & 63)" for seed in range(3)))
+    sieve = stored(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")), "sieve")
+    marked = rows.withColumn("_word", word).join(F.broadcast(sieve), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).drop("_word", "_bits"), marked.where(~passes).drop("_word", "_bits")
+
+
 def with_lists(rows: DataFrame, lookup: DataFrame, key: str, lists: str) -> DataFrame:
     """Left-join a table of lists. It is broadcast if their entries, which are counted first, are few enough.
 

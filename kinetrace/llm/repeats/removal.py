@@ -2,21 +2,24 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinetrace.llm.relations import (
     covered,
     identified_texts,
+    is_small,
     merged_spans,
+    sifted,
     spans_or_empty,
     text_or_empty,
+    with_ids,
     with_lists,
     without_surplus_copies,
 )
 from kinetrace.llm.repeats.fragments import cut_fragments, split_fragments, strip_widths
 from kinetrace.llm.repeats.index import repeated_windows
-from kinetrace.operators.skew import attach
+from kinetrace.operators.skew import MAX_HOT_KEYS, attach
 from kinetrace.sources.storage import stored, stored_result
 
 MIN_REPEAT_BYTES = 400
@@ -54,7 +57,7 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = MIN_REPEAT_BYTES, within
     """
     searched = docs if within is None else _holders(docs, within, min_bytes)
     texts = identified_texts(docs).select("doc_id", F.col("text").cast("binary").alias("bytes"))
-    marked = with_lists(texts, repeated_spans(searched, min_bytes=min_bytes), "doc_id", "spans")
+    marked = _with_spans(texts, repeated_spans(searched, min_bytes=min_bytes))
     return marked.withColumn("spans", spans_or_empty()).select(
         "doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
@@ -76,7 +79,7 @@ def trim_repeats(docs: DataFrame, *, min_bytes: int = MIN_REPEAT_BYTES) -> DataF
     column, follows the cut. Rows of which nothing is left go, as do rows without an id; all others stay as they are.
     """
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    marked = with_lists(rows, repeated_spans(docs, min_bytes=min_bytes), "doc_id", "spans")
+    marked = _with_spans(rows, repeated_spans(docs, min_bytes=min_bytes))
     marked = marked.select("row", "spans", text_or_empty("row.text").cast("binary").alias("bytes"))
     rest = F.when(F.col("spans").isNotNull(), _outside_spans(whole_characters=True))
     rests = marked.select("row", rest.alias("rest"))
@@ -87,48 +90,78 @@ def trim_repeats(docs: DataFrame, *, min_bytes: int = MIN_REPEAT_BYTES) -> DataF
     return rests.where(~F.col("rest").eqNullSafe("")).select(row.alias("row")).select("row.*")
 
 
+def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """Left-join the spans. Even if they are too many to broadcast, most rows without any stay where they are."""
+    if is_small(spans.select(F.explode("spans"))):
+        return rows.join(F.broadcast(spans), "doc_id", "left")
+    likely, others = sifted(rows, spans)
+    return with_lists(likely, spans, "doc_id", "spans").unionByName(others, allowMissingColumns=True)
+
+
 def _holders(docs: DataFrame, spans: DataFrame, min_bytes: int) -> DataFrame:
     """The texts that have a span of ``min_bytes`` or more."""
     ids = spans.where(F.exists("spans", lambda span: span["end"] - span["start"] >= min_bytes)).select("doc_id")
-    return stored(attach(identified_texts(docs), ids, ["doc_id"], "left_semi"), "holders")
+    return stored(with_ids(identified_texts(docs), ids), "holders")
 
 
 def _spans(texts: DataFrame, window: int, max_key_fragments: int) -> DataFrame:
     """Enter equal fragments once, split crowded keys until none is left, and sort the suffixes under all keys."""
     # A second copy already makes all of a row's windows repeats.
     texts = without_surplus_copies(texts, needed=2)
-    fragments = stored_result(texts.sparkSession, "fragments", lambda: _sharing_keys(cut_fragments(texts, window)))
+    fragments = cut_fragments(texts, window)
     copies, sortable = [], []
     for width in [*strip_widths(window), None]:
-        copied, variants = _collapsed(fragments)
+        copied, variants = _collapsed(fragments, max_key_fragments)
         copies.append(copied.select("doc_id", "start", (F.col("start") + F.col("size")).alias("end")))
         variants = stored(variants if "bytes" in variants.columns else _with_bytes(variants, texts), "variants")
         is_crowded = (F.col("variants") > max_key_fragments) & F.lit(width is not None)
         sortable.append(variants.where(~is_crowded))
         if variants.where(is_crowded).count() == 0:
             break
-        fragments = stored(split_fragments(variants.where(is_crowded), window, width), "fragments")
+        fragments = split_fragments(variants.where(is_crowded), window, width)
     sorted_out = repeated_windows(reduce(DataFrame.unionByName, sortable), window)
     return merged_spans(reduce(DataFrame.unionByName, copies, sorted_out))
 
 
-def _sharing_keys(fragments: DataFrame) -> DataFrame:
-    """Leave out the fragments that are alone under their key, since none of their windows can repeat."""
+def _collapsed(fragments: DataFrame, max_key_fragments: int) -> tuple[DataFrame, DataFrame]:
+    """The fragments that met an exact copy, and one of each variant under the keys that copies do not settle.
+
+    The parts of a hot key do not see each other, so each of them passes on all its variants.
+    """
+    compared = stored_result(
+        fragments.sparkSession, "fragments", lambda: _compared(_in_parts(fragments, max_key_fragments))
+    )
+    variants = compared.where(F.isnotnull("variants"))
+    of_hot_keys = F.broadcast(variants.where(F.isnotnull("part")).groupBy("key").count())
+    counted = variants.join(of_hot_keys, "key", "left").withColumn("variants", F.coalesce("count", "variants"))
+    return compared.where("is_copied"), counted.drop("is_copied", "part", "count")
+
+
+def _in_parts(fragments: DataFrame, max_key_fragments: int) -> DataFrame:
+    """Deal the fragments of hot keys, which are fewer than ``MAX_HOT_KEYS``, into parts. All others get no ``part``."""
     fragments = stored(fragments, "all-fragments")
-    shared = stored(fragments.groupBy("key").count().where(F.col("count") > 1).select("key"), "shared-keys")
-    return attach(fragments, shared, ["key"], "left_semi")
+    limit = max(max_key_fragments, fragments.count() // MAX_HOT_KEYS, 1)
+    hot_keys = F.broadcast(stored(fragments.groupBy("key").count().where(F.col("count") > limit), "hot-keys"))
+    part = F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("count") / limit))
+    return fragments.join(hot_keys, "key", "left").withColumn("part", part).drop("count")
 
 
-def _collapsed(fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The fragments that have an exact copy, and one of each variant under the keys that copies do not settle."""
-    identity = ["key", "digest"]
-    place = F.struct(*(name for name in fragments.columns if name not in identity))
-    variants = fragments.groupBy(*identity).agg(F.count("*").alias("copies"), F.min(place).alias("place"))
-    variants = stored(variants.select(*identity, "copies", "place.*"), "fragment-variants")
-    copied = attach(fragments, variants.where(F.col("copies") > 1).select(*identity), identity, "left_semi")
-    keys = variants.groupBy("key").agg(F.count("*").alias("variants"), F.min("copies").alias("fewest"))
-    unsettled = stored(keys.where((F.col("variants") > 1) & (F.col("fewest") == 1)).drop("fewest"), "unsettled-keys")
-    return copied, attach(variants.drop("digest", "copies"), unsettled, ["key"])
+def _compared(fragments: DataFrame) -> DataFrame:
+    """Keep a fragment if it ``is_copied``, or if it is to be indexed as one of its part's so many ``variants``.
+
+    Sorting makes neighbours of equal fragments, so one shuffle tells both, and nothing has to be joined back.
+    A fragment that is alone under its key is left out, since none of its windows can repeat.
+    """
+    together, is_hot = Window.partitionBy("key", "part"), F.isnotnull("part")
+    in_order = together.orderBy("digest", "doc_id", "start")
+    sides = {"before": F.lag("digest").over(in_order), "after": F.lead("digest").over(in_order)}
+    shared = fragments.withColumns(sides).where(is_hot | F.coalesce(*sides).isNotNull())
+    is_first, is_last = (~F.col("digest").eqNullSafe(F.col(side)) for side in sides)
+    is_single = is_first & is_last
+    n_variants = F.count_if(is_first).over(together)
+    is_unsettled = is_hot | ((n_variants > 1) & F.bool_or(is_single).over(together))
+    marked = shared.withColumns({"is_copied": ~is_single, "variants": F.when(is_first & is_unsettled, n_variants)})
+    return marked.where(F.col("is_copied") | F.isnotnull("variants")).drop("digest", *sides)
 
 
 def _with_bytes(fragments: DataFrame, texts: DataFrame) -> DataFrame:
@@ -138,7 +171,7 @@ def _with_bytes(fragments: DataFrame, texts: DataFrame) -> DataFrame:
     def filled(fragment: Column) -> Column:
         return fragment.withField("bytes", F.substring("text", fragment["start"] + 1, fragment["size"]))
 
-    holders = attach(texts, wanted.select("doc_id"), ["doc_id"], "left_semi").join(wanted, "doc_id")
+    holders = with_ids(texts, wanted).join(wanted, "doc_id")
     found = holders.select(F.inline(F.transform("wanted", filled)))
     return found.where(F.length("bytes") == F.col("size"))
 

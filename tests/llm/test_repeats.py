@@ -11,11 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kinetrace.llm import queries
+from kinetrace.llm import queries, relations
+from kinetrace.llm.repeats import removal
 from kinetrace.llm.repeats.bwt import END_MARKER, Transform
 from kinetrace.llm.repeats.removal import remove_repeats, repeated_spans, trim_repeats
+from kinetrace.sources.storage import stored_result
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, stored_texts
-from tests.support import as_if_huge
+from tests.support import as_if_huge, plan_of
 
 SYMBOLS = [b"--", b"aa", b"ab", b"ba"]
 STRINGS = st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=12), min_size=1, max_size=10)
@@ -99,3 +101,44 @@ def test_trimming_keeps_whole_characters_and_all_columns(spark):
     assert trimmed.dtypes == docs.dtypes
     found = {key: (row["text"], row["n_chars"]) for key, row in by_id(trimmed).items()}
     assert found == {0: ("12", 2), 1: ("34", 2), 3: ("untouched", 99), 4: (None, 99), 5: ("", 99)}
+
+
+def test_a_large_corpus_compares_fragments_in_one_shuffle_and_joins_only_texts_with_a_repeat(spark, monkeypatch):
+    plans, joined = {}, []
+
+    def stored_with_plan(spark, name, compute):
+        rows = compute()
+        plans[name] = plan_of(rows)
+        return stored_result(spark, name, lambda: rows)
+
+    def counting(join):
+        return lambda rows, *given: joined.append(rows.count()) or join(rows, *given)
+
+    monkeypatch.setattr(removal, "stored_result", stored_with_plan)
+    monkeypatch.setattr(removal, "with_lists", counting(removal.with_lists))
+    monkeypatch.setattr(relations, "attach", counting(relations.attach))
+    texts = [random.Random(n).randbytes(500).hex() for n in range(40)]
+    texts.append(f"<{texts[0][:600]}>")
+    with as_if_huge(spark):
+        found = by_id(remove_repeats(documents(spark, texts)))
+    assert [found[n]["n_removed"] for n in range(41)] == [600, *[0] * 39, 600]
+    assert plans["fragments"].count("Exchange hashpartitioning") == 1
+    assert joined == [2, 2]
+
+
+def test_a_crowded_sieve_loses_and_repeats_no_row(spark, monkeypatch):
+    monkeypatch.setattr(relations, "SIEVE_WORDS", 1)
+    texts = [f"{n:02}-same part-{n:02}" if n % 2 else f"{n:02}" for n in range(60)]
+    docs = documents(spark, [*texts, None, "twice over", "twice over", "no id"], [*range(61), 61, 61, None])
+    spans = counted_spans(dict(enumerate(texts)), 8)
+    with as_if_huge(spark):
+        found = sorted(map(tuple, trim_repeats(docs, min_bytes=8).select("doc_id", "text").collect()))
+    for key, (span,) in spans.items():
+        texts[key] = texts[key][: span["start"]] + texts[key][span["end"] :]
+    assert found == list(enumerate([*texts, None]))
+
+
+def test_copies_that_are_dealt_into_different_parts_still_meet(spark):
+    texts = [*[random.Random(n).randbytes(4).hex() for n in range(20)] * 2, "unlike the rest"]
+    found = by_id(repeated_spans(documents(spark, texts), min_bytes=6, max_key_fragments=1))
+    assert {key: row["spans"] for key, row in found.items()} == counted_spans(dict(enumerate(texts)), 6)
